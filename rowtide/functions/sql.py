@@ -1,0 +1,91 @@
+"""Safe spelling of names, values and common shapes in Spark SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime
+
+Value = str | int | bool | bytes | date | datetime | None
+
+
+def quoted(name: str) -> str:
+    """A column or field name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: Value) -> str:
+    """A constant. A ``datetime`` is taken as a time without zone."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, int):
+        return str(value)
+    if isinstance(value, bytes):
+        return f"X'{value.hex()}'"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ'{value.isoformat()}'"
+    if isinstance(value, date):
+        return f"DATE'{value.isoformat()}'"
+    # The dollar sign is escaped so that Spark does not take ${...} for a variable.
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def is_in(value: str, choices: Iterable[Value]) -> str:
+    """Whether ``value`` is one of the constants; false if there are none."""
+    listed = ", ".join(map(literal, choices))
+    return f"{value} IN ({listed})" if listed else "false"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    return " AND ".join(f"({condition})" for condition in conditions) or "true"
+
+
+def none_null(values: Iterable[str]) -> str:
+    return all_of(f"{value} IS NOT NULL" for value in values)
+
+
+def only_if(condition: str, value: str) -> str:
+    """``value`` where the condition holds and null elsewhere."""
+    return f"CASE WHEN {condition} THEN {value} END"
+
+
+def first_that_applies(conditions: Mapping[str, str]) -> str:
+    """The label of the first condition that holds, or null."""
+    branches = (f"WHEN {condition} THEN {literal(label)}" for label, condition in conditions.items())
+    return f"CASE {' '.join(branches)} END"
+
+
+def all_that_apply(conditions: Mapping[str, str]) -> str:
+    """The labels of the conditions that hold, joined by commas; empty if none does."""
+    labels = [only_if(condition, literal(label)) for label, condition in conditions.items()]
+    return f"concat_ws(',', {', '.join(labels)})" if labels else "''"
+
+
+def differing_fields(left: str, right: str, names: Iterable[str]) -> str:
+    """The fields in which two structs differ, joined by commas. Two nulls are equal."""
+    return all_that_apply(
+        {name: f"NOT {left}.{quoted(name)} <=> {right}.{quoted(name)}" for name in names}
+    )
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether the whole text matches a regular expression."""
+    whole = rf"\A(?:{pattern})\z"
+    return f"{text} RLIKE {literal(whole)}"
+
+
+def struct(values: Iterable[str]) -> str:
+    return f"struct({', '.join(values)})"
+
+
+def named(values: Mapping[str, str]) -> list[str]:
+    """A select list that gives each expression its name."""
+    return [f"{value} AS {quoted(name)}" for name, value in values.items()]
+
+
+def struct_type(fields: Mapping[str, str]) -> str:
+    return "struct<" + ", ".join(f"{quoted(name)}: {kind}" for name, kind in fields.items()) + ">"
+
+
+def floor_to(number: str, step: int) -> str:
+    """The greatest multiple of ``step`` not above an integer, without a detour through floats."""
+    return f"({number} - pmod({number}, {step}))"
