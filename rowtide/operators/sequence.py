@@ -1,0 +1,117 @@
+"""Window functions along each key's rows that never put a whole key into one task.
+
+``Window.partitionBy(key)`` sorts all rows of a key in one task, and one row of a source table can
+have a third of all changes. Here the rows are cut into slices of about equal size along key and
+order, so a hot key spans many. Each function is computed within the slices. Then only the first and
+last row of each slice meet, to pass values across the cuts. The plan is a single chain, so its
+input is read once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowtide.functions import sql
+from rowtide.functions.ordering import Order
+
+SLICE = "_slice"
+
+_UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_EVERYTHING = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+
+@dataclass(frozen=True)
+class Neighbour:
+    """A value of the adjacent row, which for the row at a slice's ``edge`` is in another slice."""
+
+    value: str
+    function: str
+    edge: str
+
+
+@dataclass(frozen=True)
+class Accumulation:
+    """An aggregate over a frame of the row's slice, combined with a frame of the key's slices."""
+
+    value: str
+    function: str
+    row_frame: str
+    slice_frame: str
+    combine: str
+
+
+def previous(value: str) -> Neighbour:
+    return Neighbour(value, "lag", "_first")
+
+
+def following(value: str) -> Neighbour:
+    return Neighbour(value, "lead", "_last")
+
+
+def running_sum(value: str) -> Accumulation:
+    """The sum up to and including the row. ``value`` must not be null."""
+    return Accumulation(value, "sum", _UP_TO_HERE, _BEFORE_HERE, "{own} + coalesce({carried}, 0)")
+
+
+def running_max(value: str) -> Accumulation:
+    """The greatest value up to and including the row."""
+    return Accumulation(value, "max", _UP_TO_HERE, _BEFORE_HERE, "greatest({own}, {carried})")
+
+
+def whole_key(function: str, value: str) -> Accumulation:
+    """``sum``, ``min`` or ``max`` over all rows of the key."""
+    return Accumulation(value, function, _UP_TO_HERE, _EVERYTHING, "{carried}")
+
+
+@dataclass(frozen=True)
+class Sequences:
+    """Rows grouped by ``keys`` and sorted by ``order``, nulls first. No two rows may tie."""
+
+    keys: Sequence[str]
+    order: Order
+
+    def sliced(self, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Number the slices: by sampled ranges, or ``by`` an expression that follows the order."""
+        if by:
+            return rows.selectExpr("*", f"{by} AS {SLICE}")
+        ranges = rows.repartitionByRange(*map(F.expr, (*self.keys, *self.order)))
+        return ranges.selectExpr("*", f"spark_partition_id() AS {SLICE}")
+
+    def annotate(self, rows: DataFrame, **columns: Neighbour | Accumulation) -> DataFrame:
+        """Add the named columns. The slices stay, so the result can be filtered and annotated."""
+        if SLICE not in rows.columns:
+            rows = self.sliced(rows)
+        keys = ", ".join(self.keys)
+        inside = f"PARTITION BY {keys}, {SLICE} ORDER BY {', '.join(self.order)}"
+        # Edge rows of all of a key's slices share a partition; inner rows stay with their slice.
+        across = f"PARTITION BY {keys}, IF(_first OR _last, NULL, {SLICE}) ORDER BY {SLICE}, _last"
+
+        within_slices = {
+            "_first": f"lag(1) OVER ({inside}) IS NULL",
+            "_last": f"lead(1) OVER ({inside}) IS NULL",
+        }
+        across_cuts, results = {}, {}
+        for name, column in columns.items():
+            own, passed = f"_own_{name}", f"_passed_{name}"
+            call = f"{column.function}({column.value})"
+            if isinstance(column, Neighbour):
+                within_slices[own] = f"{call} OVER ({inside})"
+                across_cuts[passed] = f"{call} OVER ({across})"
+                results[name] = f"IF({column.edge}, {passed}, {own})"
+            else:
+                within_slices[own] = f"{call} OVER ({inside} {column.row_frame})"
+                slice_results = f"{column.function}(IF(_last, {own}, NULL))"
+                across_cuts[passed] = f"{slice_results} OVER ({across} {column.slice_frame})"
+                carried = f"first({passed}) OVER ({inside} {_UP_TO_HERE})"
+                results[name] = column.combine.format(own=own, carried=carried)
+
+        return (
+            rows.selectExpr("*", *sql.named(within_slices))
+            .selectExpr("*", *sql.named(across_cuts))
+            .selectExpr(*map(sql.quoted, rows.columns), *sql.named(results))
+        )

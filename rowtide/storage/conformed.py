@@ -1,0 +1,32 @@
+"""The typed table and the rejects that conforming a table gives."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rowtide.plans.tables import TableSpec
+from rowtide.storage.table import ParquetTable
+
+
+class ConformedTables:
+    """``typed`` has the definition's columns; ``rejects`` also has the failures and raw values."""
+
+    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec) -> None:
+        self.spec = spec
+        self.typed = ParquetTable(spark, f"{folder}/typed")
+        self.rejects = ParquetTable(spark, f"{folder}/rejects")
+
+    def replace(self, conformed: DataFrame) -> ConformedTables:
+        """Fill both tables from the output of ``conform``, which is read and cast only once."""
+        outcomes = conformed.selectExpr("*", "int(failed_casts > 0) AS _is_rejected")
+        staged = self.typed.stage_each(outcomes, "_is_rejected")
+        accepted, rejected = ([staged[flag]] if flag in staged else [] for flag in (0, 1))
+        typed_schema = conformed.selectExpr(*(column.sql for column in self.spec.columns)).schema
+        self.rejects.commit(rejected, schema=conformed.schema)
+        self.typed.commit(accepted, schema=typed_schema)
+        return self
+
+    def read(self) -> DataFrame:
+        """The rows of both tables, with ``bad_columns`` and ``failed_casts``."""
+        accepted = self.typed.read().selectExpr("*", "'' AS bad_columns", "0 AS failed_casts")
+        return accepted.unionByName(self.rejects.read().drop("raw"))

@@ -1,0 +1,82 @@
+"""Tables that take a batch at a cost that depends on the batch and not on the table.
+
+A *fold* reduces rows in a way that can be done piecemeal and in any order: the newest row per key,
+sums per group, unions of intervals. A batch is folded by itself and appended; reading folds the
+segments together, and so does the occasional tidying. Batch cuts therefore cannot change a result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rowtide.functions import sql
+from rowtide.operators.joins import with_keys_in
+from rowtide.operators.latest import latest_per_key
+from rowtide.storage.table import Batch, Fold, ParquetTable
+
+MAX_BROADCAST_SEGMENT_BYTES = 32 * 2**20
+
+
+class FoldedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, fold: Fold) -> None:
+        self.table = ParquetTable(spark, path).create(schema)
+        self.fold = fold
+
+    def add(self, folded_rows: DataFrame, batch: Batch | None = None) -> None:
+        """Commit rows that are already folded. A batch that was committed before is skipped."""
+        if batch and self.table.has(batch):
+            return
+        self.table.append(folded_rows, batch.mark if batch else None)
+        self.table.tidy(self.fold)
+
+    def read(self) -> DataFrame:
+        segments = self.table.segments
+        rows = self.table.scan(segments)
+        return self.fold(rows) if len(segments) > 1 else rows
+
+    def compact(self) -> None:
+        """Fold everything into one segment, which readers then scan as it is."""
+        if len(self.table.segments) > 1:
+            self.table.commit([self.table.stage(self.read())])
+
+
+def distinct_rows(spark: SparkSession, path: str, schema: StructType | str) -> FoldedTable:
+    """A table that holds each row once, however many batches bring it."""
+    return FoldedTable(spark, path, schema, lambda rows: rows.distinct())
+
+
+class KeyedTable(FoldedTable):
+    """Holds, for each value of ``keys``, the row with the greatest ``_order``."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
+    ) -> None:
+        super().__init__(spark, path, schema, self._newest)
+        self.keys = list(keys)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        keys, columns = (list(map(sql.quoted, names)) for names in (self.keys, rows.columns))
+        return latest_per_key(rows, keys, ("_order",), columns)
+
+    def read(self) -> DataFrame:
+        """While little has come after a large first segment, only the touched keys are shuffled."""
+        segments = self.table.segments
+        recent_size = sum(segment.size for segment in segments[1:])
+        if len(segments) < 2 or not recent_size <= MAX_BROADCAST_SEGMENT_BYTES < segments[0].size:
+            return super().read()
+        bulk, recent = self.table.scan(segments[:1]), self.table.scan(segments[1:])
+        key = sql.struct(map(sql.quoted, self.keys))
+        touched = F.broadcast(recent.selectExpr(f"{key} AS _touched"))
+        is_touched = F.expr(f"{key} = _touched")
+        contested = bulk.join(touched, is_touched, "left_semi").unionByName(recent)
+        return bulk.join(touched, is_touched, "left_anti").unionByName(self.fold(contested))
+
+    def read_only(self, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys``, a cached frame of some or all of the key columns."""
+        segments = self.table.segments
+        rows = self.table.scan(segments)
+        return self.fold(with_keys_in(rows, keys)) if segments else rows
