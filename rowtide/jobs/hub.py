@@ -1,0 +1,125 @@
+"""Server ``hub1``: its replicated tables and the input tables that the jobs read."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rowtide.plans.catalog import ReplicationPlan, listed_tables, plan_replication
+from rowtide.plans.tables import ColumnSpec, TableId, TableSpec
+from rowtide.session import apply_defaults
+from rowtide.sources.extracts import COMMIT_SCHEMA, RECORD_SCHEMA, Extracts
+from rowtide.sources.topics import RecordedTopics
+from rowtide.storage.scratch import run_folder
+
+SERVER = "hub1"
+DEFAULT_DB = "shop"
+
+
+def _table(dotted: str, *columns: ColumnSpec) -> TableSpec:
+    return TableSpec(TableId.parse(dotted, SERVER, DEFAULT_DB), columns)
+
+
+def _key(name: str, type_name: str = "bigint") -> ColumnSpec:
+    return ColumnSpec(name, type_name, key=True, nullable=False)
+
+
+CUSTOMERS = _table(
+    "dbo.customers",
+    _key("id"),
+    ColumnSpec("first_name", "varchar", 255, nullable=False),
+    ColumnSpec("last_name", "varchar", 255, nullable=False),
+    ColumnSpec("email", "varchar", 255, nullable=False),
+)
+CUSTOMERS_WITH_PHONE = CUSTOMERS.widened([ColumnSpec("phone", "varchar", 32)])
+ORDERS = _table(
+    "dbo.orders",
+    _key("id"),
+    ColumnSpec("order_date", "date", nullable=False),
+    ColumnSpec("purchaser", "bigint", nullable=False),
+    ColumnSpec("quantity", "int", nullable=False),
+    ColumnSpec("product_id", "bigint", nullable=False),
+)
+PRODUCTS = _table(
+    "dbo.products",
+    _key("id"),
+    ColumnSpec("name", "varchar", 255, nullable=False),
+    ColumnSpec("description", "varchar", 512),
+    ColumnSpec("weight", "float"),
+)
+STOCK = _table(
+    "dbo.products_on_hand",
+    _key("product_id"),
+    ColumnSpec("quantity", "int", nullable=False),
+)
+PARCELS = _table(
+    "depot.ops.parcels",
+    _key("order_id"),
+    _key("parcel_no", "smallint"),
+    ColumnSpec("tracking_uid", "uniqueidentifier", nullable=False),
+    ColumnSpec("carrier", "nvarchar", 20, nullable=False),
+    ColumnSpec("fragile", "bit", nullable=False),
+    ColumnSpec("priority", "tinyint"),
+    ColumnSpec("weight_kg", "real"),
+    ColumnSpec("fee", "money"),
+    ColumnSpec("ship_date", "date"),
+    ColumnSpec("packed_at", "datetime", nullable=False),
+    ColumnSpec("scanned_at", "datetime2"),
+    ColumnSpec("promised_at", "datetimeoffset"),
+    ColumnSpec("pickup_time", "time"),
+    ColumnSpec("seal", "varbinary"),
+    ColumnSpec("manifest", "xml"),
+)
+
+SHOP_TABLES = (CUSTOMERS, ORDERS, PRODUCTS, STOCK)
+REPLICATED_TABLES = (*SHOP_TABLES, PARCELS)
+
+INPUT_SCHEMAS = {
+    "topic_records": RECORD_SCHEMA,
+    "sink_commits": COMMIT_SCHEMA,
+    "customers_ct": (
+        "start_lsn binary, seqval binary, command_id int, op_code int, update_mask binary, "
+        + CUSTOMERS.ddl
+    ),
+    "commit_times": "start_lsn binary, commit_time timestamp_ntz",
+    "connector_offsets": (
+        "stored_at timestamp_ntz, server_name string, db_name string, "
+        "commit_lsn string, change_lsn string"
+    ),
+    "captured_tables": "table_ref string",
+    "source_columns": (
+        "db_name string, schema_name string, table_name string, ordinal_no int, "
+        "column_name string, type_name string, column_size int, column_scale int, "
+        "is_nullable boolean, is_key boolean"
+    ),
+    "src_customers": CUSTOMERS.ddl,
+    "src_orders": ORDERS.ddl,
+    "brz_customers": CUSTOMERS.ddl,
+    "brz_orders": ORDERS.ddl,
+}
+
+
+class Hub(Extracts):
+    """The input tables in ``data_dir``. They are only ever read."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        super().__init__(apply_defaults(spark), data_dir, INPUT_SCHEMAS)
+
+    @property
+    def records(self) -> DataFrame:
+        """The records of all topics."""
+        return self.read("topic_records")
+
+    @property
+    def topics(self) -> RecordedTopics:
+        """The same records as a source of streams."""
+        return RecordedTopics(self.spark, self.path("topic_records"))
+
+    def captured(self) -> list[TableId]:
+        return listed_tables(self.read("captured_tables"), SERVER, DEFAULT_DB)
+
+    def plan(self) -> ReplicationPlan:
+        return plan_replication(self.captured(), self.read("source_columns"))
+
+
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    return out_dir.rstrip("/") if out_dir else run_folder(spark, "run")
