@@ -1,36 +1,56 @@
-"""Change capture: publishing a source's change table as envelopes, from where it last stopped."""
+"""Capture: publishing a source's tables and change tables as topics of envelopes."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowtide.execution import cached, side_by_side
+from rowtide.execution import cached, run_for_each, run_together
 from rowtide.operators import change_table
-from rowtide.operators.encode import to_records
-from rowtide.plans.tables import TableSpec
-from rowtide.storage.folded import distinct_rows
-from rowtide.storage.table import ParquetTable
-
+from rowtide.operators.change_table import Position
+from rowtide.operators.encode import snapshot_records, to_records
+from rowtide.plans.records import RECORD_SCHEMA
+from rowtide.plans.tables import TableId, TableSpec
+from rowtide.sources.database import SourceDatabase
+from rowtide.storage.incremental import distinct_rows
+from rowtide.storage.table import ParquetTable, Segment
+
+SNAPSHOT_MARK = "snapshot"
 POSITION_MARK = "position"
 
-# The names under which the source database itself exposes a change table's own columns.
-NATIVE_COLUMNS = {
-    "__$start_lsn": "start_lsn",
-    "__$end_lsn": "end_lsn",
-    "__$seqval": "seqval",
-    "__$operation": "op_code",
-    "__$update_mask": "update_mask",
-    "__$command_id": "command_id",
-}
+#: A record before the broker has given it a place.
+PUBLISHED_SCHEMA = StructType(
+    [RECORD_SCHEMA[name] for name in ("topic", "record_key", "record_content")]
+)
+
 
-Position = Mapping[str, str | None]
+def publish_snapshot(
+    database: SourceDatabase, specs: Sequence[TableSpec], folder: str, require_still: bool = False
+) -> dict[TableId, ParquetTable]:
+    """Write each table as snapshot events to ``folder/<topic>``, replacing an earlier snapshot.
+
+    The position is read before any row, so replaying the changes after it repairs whatever was
+    written during the reads. With ``require_still`` nothing is published if the log moved at all.
+    No topic is committed before all are written.
+    """
+    point = database.now()
+    topics = {spec.id: ParquetTable(database.spark, f"{folder}/{spec.topic}") for spec in specs}
 
+    def stage(spec: TableSpec) -> Segment:
+        records = snapshot_records(database.read(spec), spec, point.ts_ms, point.commit_lsn)
+        return topics[spec.id].stage(records)
 
-def from_native_names(rows: DataFrame) -> DataFrame:
-    """A change table that was read straight from the source, under this library's column names."""
-    return rows.withColumnsRenamed(NATIVE_COLUMNS)
+    segments = run_for_each(database.spark, specs, stage)
+    if require_still and database.now().commit_lsn != point.commit_lsn:
+        raise RuntimeError("the source changed while its snapshot was read")
+    marks = {SNAPSHOT_MARK: point._asdict()}
+    for topic, segment in zip(topics.values(), segments, strict=True):
+        topic.commit(topic.current(), [segment], marks=marks, schema=PUBLISHED_SCHEMA)
+    return topics
 
 
 class ChangeCapture:
@@ -41,18 +61,20 @@ class ChangeCapture:
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec) -> None:
-        self.spec = spec
-        self.topic = ParquetTable(spark, f"{folder}/{spec.topic}")
+        self._spark = spark
+        self._spec = spec
         self._quarantine_path = f"{folder}/quarantine/{spec.topic}"
+        self.topic = ParquetTable(spark, f"{folder}/{spec.topic}").create(PUBLISHED_SCHEMA)
 
     @property
     def position(self) -> Position | None:
-        """The ``commit_lsn`` and ``change_lsn`` of the last change sent."""
-        return self.topic.marks.get(POSITION_MARK)
+        """The position of the last change sent."""
+        stored = self.topic.current().marks.get(POSITION_MARK)
+        return stored and Position(*stored)
 
     def quarantined(self) -> DataFrame:
         """Halves of updates and rows with unknown codes, each once and with its reason."""
-        return ParquetTable(self.topic.spark, self._quarantine_path).read().distinct()
+        return ParquetTable(self._spark, self._quarantine_path).read().distinct()
 
     def send(
         self,
@@ -64,26 +86,30 @@ class ChangeCapture:
 
         ``start_after`` only counts while no position is stored.
         """
-        if position := self.position or start_after:
-            change_rows = change_table.after_position(
-                change_rows, position["commit_lsn"], position["change_lsn"]
-            )
-        with cached(change_table.pair_up(change_rows, self.spec)) as changes:
+        base, start = self.topic.current(), self.position or start_after
+        pending = change_table.after_position(change_rows, start or Position())
+        with cached(change_table.pair_up(pending, self._spec)) as changes:
             events = changes.where("op IS NOT NULL")
-            position = change_table.last_position(events) or position
-            if commit_times is not None:
-                events = change_table.with_commit_times(events, commit_times)
-            numbered = events.selectExpr(
-                "*", "IF(op = 'u', 2L, 1L) AS event_serial_no", "command_id AS total_order"
-            )
-            records = to_records(numbered, self.spec)
-            segment, _ = side_by_side(
-                self.topic.spark, lambda: self.topic.stage(records), lambda: self._set_aside(changes)
+            end = change_table.last_position(events)
+            segment, _ = run_together(
+                self._spark,
+                lambda: self.topic.stage(self._records(events, commit_times)),
+                lambda: self._set_aside(changes.where("op IS NULL").drop("op")),
             )
-        self.topic.commit([*self.topic.segments, segment], {POSITION_MARK: position}, records.schema)
-        self.topic.tidy()
-        return self.topic.scan([segment])
-
-    def _set_aside(self, changes: DataFrame) -> None:
-        unusable = changes.where("op IS NULL").drop("op")
-        distinct_rows(self.topic.spark, self._quarantine_path, unusable.schema).add(unusable)
+        self.topic.commit(base, [*base.segments, segment], marks={POSITION_MARK: end or start})
+        self.topic.compact_recent()
+        return base.read([segment])
+
+    def _records(self, events: DataFrame, commit_times: DataFrame | None) -> DataFrame:
+        if commit_times is not None:
+            events = change_table.with_commit_times(events, commit_times)
+        header = {
+            "processed_ts_ms": F.lit(time.time_ns() // 1_000_000),
+            # An event is numbered after the last of its rows in the change table.
+            "event_serial_no": F.when(F.col("op") == "u", 2).otherwise(1),
+            "total_order": F.col("command_id"),
+        }
+        return to_records(events.withColumns(header), self._spec)
+
+    def _set_aside(self, unusable: DataFrame) -> None:
+        distinct_rows(self._spark, self._quarantine_path, unusable.schema).add(unusable)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.execution import side_by_side
-from rowtide.operators.decode import POSITION, key_paths
+from rowtide.execution import run_together
+from rowtide.functions.ordering import BROKER_POSITION
+from rowtide.operators.decode import of_tables
 from rowtide.operators.joins import lookup
-from rowtide.operators.latest import aggregate
 from rowtide.operators.retention import deleted_keys, record_owners
 from rowtide.storage.scratch import Scratch
 from rowtide.storage.table import ParquetTable
@@ -21,30 +22,32 @@ def erase_deleted(landing: ParquetTable, target: Target, report: ParquetTable) -
     table is committed last, so a run that fails can be repeated from the same evidence. The
     replaced files remain until they are purged; ``unused_folders`` of each table lists them.
     """
-    spec, scratch = target.spec, Scratch(landing.spark)
-    keys = [column.sql for column in spec.keys]
-    records, rows = landing.read(), target.read()
+    spec, scratch, base = target.spec, Scratch(landing.spark), landing.current()
+    records, rows = base.read(), target.read()
 
     owners = scratch.save(record_owners(records, spec))
-    held = aggregate(rows, keys, "count(*) AS rows_held")
-    erased = report.append(
-        lookup(deleted_keys(owners, spec), held, spec.key_names).selectExpr(
-            *keys,
+    held = rows.groupBy(*spec.key_refs).agg(F.count("*").alias("rows_held"))
+    findings = deleted_keys(owners, spec).join(held, spec.key_names, "left")
+    reported = report.append(
+        findings.select(
+            *spec.key_refs,
             "deleted_at_ms",
-            "records_owned AS records_removed",
-            "coalesce(rows_held, 0) AS target_rows_removed",
+            F.col("records_owned").alias("records_removed"),
+            F.zeroifnull("rows_held").alias("target_rows_removed"),
         )
     )
-
-    erased_keys = erased.selectExpr(*keys)
-    on_key = {f"_key{index}": name for index, name in enumerate(spec.key_names)}
-    owned = owners.selectExpr(*POSITION, *key_paths(spec)).toDF(*POSITION, *on_key)
-    doomed = lookup(owned, erased_keys, on_key, "left_semi").select(*POSITION)
-    kept_records, _ = side_by_side(
+    erased = report.current().read(reported)
+
+    keys = erased.select(*spec.key_refs)
+    on_owner = dict(zip(spec.key_names, spec.keys_in("key"), strict=True))
+    doomed = lookup(owners, keys, on_owner, "left_semi").select(*BROKER_POSITION)
+    kept = of_tables(records, [spec]).join(doomed, list(BROKER_POSITION), "left_anti")
+    other_topics = records.where(F.col("topic") != spec.topic)
+    segment, _ = run_together(
         landing.spark,
-        lambda: landing.stage(records.join(doomed, list(POSITION), "left_anti")),
-        lambda: target.replace(lookup(rows, erased_keys, spec.key_names, "left_anti")),
+        lambda: landing.stage(other_topics.unionByName(kept)),
+        lambda: target.replace(lookup(rows, keys, spec.key_names, "left_anti")),
     )
-    landing.commit([kept_records])
+    landing.commit(base, [segment])
     scratch.drop(owners)
     return erased

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowtide.execution import side_by_side
-from rowtide.functions.times import time_of_micros
+from rowtide.execution import run_together
+from rowtide.functions.times import utc_time
 from rowtide.operators.counting import count_records
-from rowtide.operators.decode import POSITION, RECORD_COLUMNS
-from rowtide.operators.latest import aggregate
-from rowtide.operators.monitor import PARTITION, with_start_offsets
-from rowtide.sources.extracts import RECORD_SCHEMA
+from rowtide.operators.monitor import if_pending, with_start_offsets
+from rowtide.plans.records import PARTITION, POSITION, RECORD_COLUMNS, RECORD_SCHEMA
 from rowtide.storage.table import ParquetTable
 
 
@@ -24,7 +23,7 @@ class CommittedLanding:
 
     def commits(self) -> DataFrame:
         """The log that was given, followed by the commits of this landing's own runs."""
-        if not self._runs.version:
+        if not self._runs.exists():
             return self._earlier_commits
         own = self._runs.read().where("records_landed > 0")
         return self._earlier_commits.unionByName(own.select(self._earlier_commits.columns))
@@ -35,33 +34,37 @@ class CommittedLanding:
         The offsets are committed after the records. Records that a crash between the two, or a
         rewind, brings back are recognised by their position and not landed again.
         """
-        commits = self.commits()
+        runs, landed, commits = self._runs.current(), self.records.current(), self.commits()
         placed = with_start_offsets(records, commits)
-        pending = placed.where("is_pending").selectExpr(*RECORD_COLUMNS)
-        if self.records.segments:
-            pending = pending.join(self.records.read().select(*POSITION), list(POSITION), "left_anti")
+        pending = placed.where("is_pending").select(*RECORD_COLUMNS).distinct()
+        if landed.segments:
+            pending = pending.join(landed.read().select(*POSITION), list(POSITION), "left_anti")
 
-        now = time_of_micros("unix_micros(current_timestamp())")
-        not_before_any_commit = commits.selectExpr(f"greatest(max(committed_at), {now})").scalar()
-        report = _progress(placed).withColumn("committed_at", not_before_any_commit)
-        _, run = side_by_side(
+        # A clock that is behind must not make this run's commits lose to older ones.
+        now = commits.select(F.greatest(F.max("committed_at"), utc_time(F.now()))).scalar()
+        report = _progress(placed).withColumn("committed_at", now)
+        _, run = run_together(
             records.sparkSession,
-            lambda: self.records.append(pending.distinct()),
+            lambda: self.records.append(pending),
             lambda: self._runs.stage(report),
         )
-        self._runs.commit([*self._runs.segments, run], schema=report.schema)
-        for table in (self.records, self._runs):
-            table.tidy()
-        return self._runs.scan([run]).drop("committed_at")
+        runs = self._runs.commit(runs, [*runs.segments, run], schema=report.schema)
+        self.records.compact_recent()
+        self._runs.compact_recent()
+        return runs.read([run]).drop("committed_at")
 
 
 def _progress(placed: DataFrame) -> DataFrame:
     partition = [*PARTITION, "start_offset"]
-    extremes = {"first_offset": ("min", "offset_no"), "last_offset": ("max", "offset_no")}
-    return aggregate(
-        count_records(placed, [*partition, "is_pending"], extremes),
-        partition,
-        "sum(IF(is_pending, records, 0)) AS records_landed",
-        "min(IF(is_pending, first_offset, NULL)) AS first_offset",
-        "max(IF(is_pending, last_offset, NULL)) AS last_offset",
-    ).selectExpr("*", "coalesce(last_offset + 1, start_offset) AS next_offset")
+    sides = count_records(
+        placed, [*partition, "is_pending"], first=(F.min, "offset_no"), last=(F.max, "offset_no")
+    )
+    return (
+        sides.groupBy(*partition)
+        .agg(
+            F.coalesce(F.sum(if_pending("records")), F.lit(0)).alias("records_landed"),
+            F.min(if_pending("first")).alias("first_offset"),
+            F.max(if_pending("last")).alias("last_offset"),
+        )
+        .withColumn("next_offset", F.coalesce(F.col("last_offset") + 1, "start_offset"))
+    )

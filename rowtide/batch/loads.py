@@ -6,14 +6,15 @@ from collections.abc import Callable, Iterable, Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowtide.execution import for_each, small_table, union_all
-from rowtide.functions import sql
+from rowtide.execution import run_for_each, small_table, union_all
+from rowtide.functions.columns import named
+from rowtide.functions.names import value_text
 from rowtide.functions.ordering import LOG_ORDER
-from rowtide.operators.decode import ALL_OPS, SNAPSHOT, decode_images, only_events, untyped_envelopes
-from rowtide.operators.latest import aggregate
+from rowtide.operators.decode import ALL_OPS, SNAPSHOT, typed_events, untyped_envelopes
 from rowtide.operators.load import bootstrap
-from rowtide.plans.tables import ColumnSpec, TableSpec
+from rowtide.plans.tables import TableSpec
 from rowtide.storage.scratch import Scratch
 from rowtide.storage.targets import GuardedTarget, Target
 
@@ -23,52 +24,48 @@ Loaded = TypeVar("Loaded")
 def bootstrap_tables(records: DataFrame, specs: Sequence[TableSpec], folder: str) -> list[Target]:
     """Create or replace one target per table from its snapshot rows, with text cut to size."""
 
-    def load(decoded: DataFrame, spec: TableSpec) -> Target:
+    def load(events: DataFrame, spec: TableSpec) -> Target:
         target = Target(records.sparkSession, f"{folder}/{spec.id}", spec)
-        return target.replace(bootstrap(decoded, spec, cut_text=True))
+        return target.replace(bootstrap(events, spec, cut_text=True))
 
     return _for_each_table(records, specs, SNAPSHOT, load)
 
 
-def resync_tables(records: DataFrame, specs: Sequence[TableSpec], folder: str) -> list[GuardedTarget]:
+def resync_tables(
+    records: DataFrame, specs: Sequence[TableSpec], folder: str
+) -> list[GuardedTarget]:
     """Rebuild one target per table from each key's last event in log order.
 
     A table that fails keeps its old content and does not keep the others from being rebuilt.
     """
 
-    def load(decoded: DataFrame, spec: TableSpec) -> GuardedTarget:
+    def load(events: DataFrame, spec: TableSpec) -> GuardedTarget:
         target = GuardedTarget(records.sparkSession, f"{folder}/{spec.id}", spec, LOG_ORDER)
-        return target.rebuild(only_events(decoded))
+        return target.rebuild(events)
 
     return _for_each_table(records, specs, ALL_OPS, load)
 
 
 def column_counts(spark: SparkSession, targets: Sequence[Target]) -> DataFrame:
     """Per target and column, the exact numbers of rows, nulls and distinct values."""
-    names = [(str(target.spec.id), name, 0) for target in targets for name in target.spec.names]
-    cells = [small_table(spark, names, "table_id string, column_name string, copies bigint")]
-    cells[0] = cells[0].selectExpr("*", "string(NULL) AS value")
-    for target in targets:
-        pairs = (f"{sql.literal(column.name)}, {_as_text(column)}" for column in target.spec.columns)
-        cells.append(
-            target.read().selectExpr(
-                f"{sql.literal(str(target.spec.id))} AS table_id",
-                f"stack({len(target.spec.columns)}, {', '.join(pairs)}) AS (column_name, value)",
-                "1L AS copies",
-            )
+    # A weightless cell per column makes an empty target report zeros.
+    blanks = [(str(each.spec.id), name, None, 0) for each in targets for name in each.spec.names]
+    schema = "table_id string, column_name string, value string, weight bigint"
+    return (
+        union_all([small_table(spark, blanks, schema), *map(_cells, targets)])
+        .groupBy("table_id", "column_name")
+        .agg(
+            F.sum("weight").alias("row_count"),
+            F.sum(F.when(F.isnull("value"), F.col("weight"))).alias("null_count"),
+            F.count_distinct("value").alias("distinct_count"),
         )
-    return aggregate(
-        union_all(cells),
-        ["table_id", "column_name"],
-        "sum(copies) AS row_count",
-        "sum(IF(value IS NULL, copies, 0)) AS null_count",
-        "count(DISTINCT value) AS distinct_count",
     )
 
 
-def _as_text(column: ColumnSpec) -> str:
-    # In a zone with daylight saving, two instants can be spelled alike.
-    return f"string(unix_micros({column.sql}))" if column.spark_type == "timestamp" else f"string({column.sql})"
+def _cells(target: Target) -> DataFrame:
+    texts = {column.name: value_text(column.ref, column) for column in target.spec.columns}
+    cells = target.read().select(*named(texts)).unpivot([], None, "column_name", "value")
+    return cells.withColumns({"table_id": F.lit(str(target.spec.id)), "weight": F.lit(1)})
 
 
 def _for_each_table(
@@ -77,10 +74,12 @@ def _for_each_table(
     ops: Iterable[str],
     load: Callable[[DataFrame, TableSpec], Loaded],
 ) -> list[Loaded]:
-    """Split the envelopes by topic once, so that a hundred tables do not scan them a hundred times."""
-    scratch = Scratch(records.sparkSession)
-    by_topic = scratch.save(untyped_envelopes(records, specs).where(sql.is_in("op", ops)), "topic")
+    """Split the envelopes by topic once, so that each table then reads only its own."""
+    spark = records.sparkSession
+    scratch = Scratch(spark)
+    envelopes = untyped_envelopes(records, specs).where(F.col("op").isin(*ops))
+    by_topic = scratch.save(envelopes, "topic")
     try:
-        return for_each(records.sparkSession, specs, lambda spec: load(decode_images(by_topic, spec), spec))
+        return run_for_each(spark, specs, lambda spec: load(typed_events(by_topic, spec), spec))
     finally:
         scratch.drop(by_topic)

@@ -1,4 +1,4 @@
-"""Small helpers for running Spark actions: side by side, from a cache, or within a size bound."""
+"""Small helpers for running Spark actions: concurrently, from a cache, or within a size bound."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def for_each(
+def run_for_each(
     spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]
 ) -> list[Result]:
     """Run an action per item, several at a time, so that small tables do not idle the cluster.
@@ -32,9 +32,9 @@ def for_each(
     return [future.result() for future in futures]
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at the same time."""
-    return for_each(spark, steps, lambda step: step())
+    return run_for_each(spark, steps, lambda step: step())
 
 
 @contextmanager
@@ -55,9 +55,11 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few Python rows as a DataFrame that Spark can read without starting Python workers."""
-    schema = StructType.fromDDL(ddl)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 

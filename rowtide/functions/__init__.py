@@ -1,6 +1 @@
-"""Scalar building blocks.
-
-Each function takes and returns Spark SQL expression text, ready for ``selectExpr``, ``where`` or
-``F.expr``. A table's whole projection then reaches the JVM in one call instead of one per
-operator, which matters for wide tables and for plans that are rebuilt for every micro-batch.
-"""
+"""Column expressions: casts, wire formats, times, log positions and event orders."""

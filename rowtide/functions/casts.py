@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from rowtide.functions.sql import matches, only_if
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from rowtide.plans.source_types import Encoding
 from rowtide.plans.tables import ColumnSpec
 
@@ -20,40 +24,35 @@ _TEXT_FORMS = {
     Encoding.EPOCH_MICROS: rf"{_DATE} {_CLOCK}(\.\d{{1,7}})?",
     Encoding.ISO_INSTANT: rf"{_DATE} {_CLOCK} [+-]\d\d:\d\d",
     Encoding.DAY_MILLIS: rf"{_CLOCK}\.\d{{3}}",
-    Encoding.BYTES: r"0x\p{XDigit}*",
+    Encoding.BYTES: r"0x(?:\p{XDigit}{2})*+",
 }
 
 
-def integer_in_range(number: str, column: ColumnSpec) -> str:
-    """Narrow a 64-bit integer to the column's type if the source type can hold it."""
-    if column.type.bounds is None:
-        return number
-    low, high = column.type.bounds
-    return only_if(f"{number} BETWEEN {low} AND {high}", f"try_cast({number} AS {column.spark_type})")
-
-
-def finite(number: str) -> str:
-    return only_if(f"abs({number}) < double('Infinity')", number)
+def if_spelled(text: Column, pattern: str) -> Column:
+    """The text if all of it matches a regular expression, and otherwise null."""
+    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
 
 
-def cut_to_size(value: str, column: ColumnSpec) -> str:
+def cut_to_size(value: Column, column: ColumnSpec) -> Column:
     """Cut text to the column's declared number of code points; leave other values alone."""
-    return f"substring({value}, 1, {column.max_length})" if column.max_length else value
+    return F.substring(value, 1, column.max_length) if column.max_length else value
 
 
-def from_typed(value: str, column: ColumnSpec) -> str:
-    """Cast a value of any type. Decimals are rounded half away from zero."""
-    if column.encoding is Encoding.INTEGER:
-        return integer_in_range(f"try_cast({value} AS BIGINT)", column)
-    cast = f"try_cast({value} AS {column.spark_type})"
-    return finite(cast) if column.encoding is Encoding.FLOAT else cut_to_size(cast, column)
+def from_typed(value: Column, column: ColumnSpec) -> Column:
+    """Cast a value of any type. Decimals lose surplus digits half away from zero."""
+    cast = value.try_cast(column.data_type)
+    if bounds := column.source_type.bounds:
+        return F.when(cast.between(*bounds), cast)
+    if column.encoding is Encoding.FLOAT:
+        return F.when(F.abs(cast) < math.inf, cast)
+    return cut_to_size(cast, column)
 
 
-def from_text(text: str, column: ColumnSpec) -> str:
+def from_text(text: Column, column: ColumnSpec) -> Column:
     """Cast text that is spelled exactly as an export spells the column's type."""
     if column.encoding is Encoding.TEXT:
         return cut_to_size(text, column)
-    well_spelled = matches(text, _TEXT_FORMS[column.encoding])
+    well_spelled = if_spelled(text, _TEXT_FORMS[column.encoding])
     if column.encoding is Encoding.BYTES:
-        return only_if(f"{well_spelled} AND length({text}) % 2 = 0", f"unhex(substring({text}, 3))")
-    return only_if(well_spelled, from_typed(text, column))
+        return F.unhex(F.substr(well_spelled, F.lit(3)))
+    return from_typed(well_spelled, column)

@@ -6,13 +6,18 @@ sort alike.
 
 from __future__ import annotations
 
-from rowtide.functions.sql import only_if
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from rowtide.functions.columns import ColumnOrName
 
-def lsn_text(lsn: str) -> str:
+_PARTS = ((1, 4), (5, 4), (9, 2))  # first byte and number of bytes
+
+
+def lsn_text(lsn: ColumnOrName) -> Column:
     """The envelope spelling of a binary LSN."""
-    parts = (f"hex(substring({lsn}, {start}, {size}))" for start, size in ((1, 4), (5, 4), (9, 2)))
-    return "lower(concat(" + ", ':', ".join(parts) + "))"
+    first, second, third = (F.hex(F.substring(lsn, start, size)) for start, size in _PARTS)
+    return F.lower(F.concat(first, F.lit(":"), second, F.lit(":"), third))
 
 
 def lsn_bytes(text: str) -> bytes:
@@ -23,8 +28,8 @@ def lsn_bytes(text: str) -> bytes:
     return lsn
 
 
-def mask_flags(mask: str, column_index: int) -> str:
+def mask_flags(mask: ColumnOrName, column_index: int) -> Column:
     """Whether an update mask flags a column. Column 0 is the lowest bit of the last byte."""
-    from_end, bit = column_index // 8 + 1, column_index % 8
-    byte = f"CAST(conv(hex(substring({mask}, -{from_end}, 1)), 16, 10) AS INT)"
-    return f"({only_if(f'length({mask}) >= {from_end}', f'getbit({byte}, {bit})')} <=> 1)"
+    from_end, bit = divmod(column_index, 8)
+    byte = F.conv(F.hex(F.substring(mask, -1 - from_end, 1)), 16, 10).cast("int")
+    return F.getbit(byte, F.lit(bit)).eqNullSafe(1)

@@ -1,13 +1,49 @@
-"""Topic names taken apart row by row. ``TableId`` does the same for configuration."""
+"""Names built row by row: landing tables from topics, and text from keys."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 
-def name_part(dotted: str, from_right: int) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from rowtide.functions.columns import ColumnOrName, as_column, none_null
+from rowtide.plans.source_types import Encoding
+from rowtide.plans.tables import ColumnSpec, TableSpec
+
+
+def name_part(dotted: ColumnOrName, from_right: int) -> Column:
     """A part of ``server.db.schema.table``; the table is part 1. Empty if there is none."""
-    return f"split_part({dotted}, '.', -{from_right})"
+    return F.split_part(dotted, F.lit("."), F.lit(-from_right))
 
 
-def landing_table_of(topic: str) -> str:
+def landing_table_of(topic: ColumnOrName) -> Column:
     """A topic's landing table: the upper-cased schema, an underscore and the table name."""
-    return f"concat(upper({name_part(topic, 2)}), '_', {name_part(topic, 1)})"
+    return F.concat_ws("_", F.upper(name_part(topic, 2)), name_part(topic, 1))
+
+
+def value_text(value: ColumnOrName, column: ColumnSpec) -> Column:
+    """A value as text that no other value of the column has."""
+    match column.encoding:
+        case Encoding.BYTES:
+            return F.hex(value)
+        case Encoding.ISO_INSTANT:
+            # In a zone with daylight saving, two instants can be spelled alike.
+            return F.unix_micros(value).cast("string")
+    return as_column(value).cast("string")
+
+
+def key_text(spec: TableSpec, values: Sequence[ColumnOrName]) -> Column:
+    """Key values joined by colons, or null if one is null.
+
+    Colons in text are escaped, so that different keys stay different.
+    """
+    parts = [value_text(value, column) for value, column in zip(values, spec.keys, strict=True)]
+    if len(parts) == 1:
+        return parts[0]
+    escaped = (
+        F.regexp_replace(part, r"[\\:]", r"\\$0") if column.data_type == StringType() else part
+        for part, column in zip(parts, spec.keys, strict=True)
+    )
+    return F.when(none_null(values), F.concat_ws(":", *escaped))

@@ -1,38 +1,39 @@
 """The orders that decide which of a key's events counts.
 
-An order lists expressions over event columns, most significant first. The greatest event wins and
-nulls sort lowest. Every order ends in the record's place on the broker, so only copies of one
+An order lists SQL expressions over event columns, most significant first. The greatest event wins
+and nulls sort lowest. Every order ends in the record's place on the broker, so only copies of one
 record can tie and results never depend on row order.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 Order = tuple[str, ...]
 
 SOURCE_POSITION: Order = ("commit_lsn", "change_lsn", "event_serial_no")
 BROKER_POSITION: Order = ("partition_no", "offset_no")
 
-#: The order in which things happened in the source database.
-LOG_ORDER: Order = ("source_ts_ms", *SOURCE_POSITION, *BROKER_POSITION)
-
 #: What events of one key share when they are the same source change, sent more than once.
 CHANGE_IDENTITY = ("op", "source_ts_ms", *SOURCE_POSITION)
 
-# The weight of the processing time in the combined merge number.
-_PROCESSING_TIME_WEIGHT = 10**14
-
-
-def by_processing_time(then: str) -> Order:
-    """Order by ``processed_ts_ms * 10^14 + then``, a decimal since it exceeds 64 bits."""
-    combined = f"CAST(processed_ts_ms AS DECIMAL(19, 0)) * {_PROCESSING_TIME_WEIGHT}BD + {then}"
-    return (combined, *SOURCE_POSITION, *BROKER_POSITION)
+#: The order in which things happened in the source database.
+LOG_ORDER: Order = ("source_ts_ms", *SOURCE_POSITION, *BROKER_POSITION)
 
+# The processing time weighs 10^14 in a combined number, which is a decimal as it exceeds 64 bits.
+_PROCESSING_TIME = "CAST(processed_ts_ms AS DECIMAL(19, 0)) * 100000000000000BD"
 
 #: The change that capture handled last wins.
-MERGE_ORDER: Order = by_processing_time("source_ts_ms")
+MERGE_ORDER: Order = (f"{_PROCESSING_TIME} + source_ts_ms", *SOURCE_POSITION, *BROKER_POSITION)
 
 #: The same, for sources that send a numeric log position. Needs the ``source_pos`` column.
-POSITION_ORDER: Order = by_processing_time("source_pos")
+POSITION_ORDER: Order = (f"{_PROCESSING_TIME} + source_pos", *SOURCE_POSITION, *BROKER_POSITION)
 
 #: Bootstrap, then merge: snapshot rows fill the table, and any change outranks them.
 SNAPSHOT_THEN_CHANGES: Order = ("op <> 'r'", *MERGE_ORDER)
+
+
+def sort_key(order: Order) -> Column:
+    """One value per row that compares as the order says."""
+    return F.struct(*map(F.expr, order))

@@ -2,59 +2,66 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
-from rowtide.functions.sql import floor_to, only_if
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rowtide.functions.columns import ColumnOrName, as_column, floor_div
 
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
 
-# The days 0001-01-01 and 9999-12-31, counted from 1970-01-01. Anything outside reads as null.
-FIRST_DAY = -719_162
-LAST_DAY = 2_932_896
-
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def _in_calendar(count: str, per_day: int) -> str:
-    return f"{count} BETWEEN {FIRST_DAY * per_day} AND {(LAST_DAY + 1) * per_day - 1}"
-
-
 def day_number(day: date) -> int:
     """Days since 1970-01-01."""
     return (day - date(1970, 1, 1)).days
 
 
-def date_of_days(days: str) -> str:
-    return only_if(_in_calendar(days, 1), f"date_from_unix_date(CAST({days} AS INT))")
+def time_literal(moment: datetime | None) -> Column:
+    """A constant time without zone. ``F.lit`` would take it for a time in this machine's zone."""
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+
+
+def date_of_days(days: ColumnOrName) -> Column:
+    """The date of a day number. Like all times here, it is null outside the years 1 to 9999."""
+    return F.date_from_unix_date(_within_calendar(days, 1).cast("int"))
+
+
+def time_of_millis(millis: ColumnOrName) -> Column:
+    return F.timestamp_add("MILLISECOND", _within_calendar(millis, DAY_MS), F.expr(_EPOCH))
 
 
-def time_of_millis(millis: str) -> str:
-    return only_if(_in_calendar(millis, DAY_MS), f"timestampadd(MILLISECOND, {millis}, {_EPOCH})")
+def time_of_micros(micros: ColumnOrName) -> Column:
+    return F.timestamp_add("MICROSECOND", _within_calendar(micros, DAY_MS * 1000), F.expr(_EPOCH))
 
 
-def time_of_micros(micros: str) -> str:
-    moment = f"timestampadd(MICROSECOND, {micros}, {_EPOCH})"
-    return only_if(_in_calendar(micros, DAY_MS * 1000), moment)
+def utc_time(instant: ColumnOrName) -> Column:
+    """What a clock in UTC shows at an instant."""
+    return time_of_micros(F.unix_micros(instant))
 
 
-def days_of_millis(millis: str) -> str:
-    """The number of the UTC day that holds an epoch millisecond."""
-    return f"({floor_to(millis, DAY_MS)} DIV {DAY_MS})"
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    # timestamp_diff would read times without zone in the session's zone.
+    microsecond = F.expr("INTERVAL '0.000001' SECOND")
+    return F.call_function("div", as_column(end) - as_column(start), microsecond)
 
 
-def _whole_units(start: str, end: str, per_second: int) -> str:
-    # timestampdiff is avoided: it reads times without zone in the session's zone.
-    return f"CAST(floor(CAST({end} - {start} AS DECIMAL(18, 6)) * {per_second}) AS BIGINT)"
+def millis_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return floor_div(micros_between(start, end), 1000)
 
 
-def millis_between(start: str, end: str) -> str:
-    return _whole_units(start, end, 1000)
+def epoch_micros(moment: ColumnOrName) -> Column:
+    return micros_between(F.expr(_EPOCH), moment)
 
 
-def epoch_millis(moment: str) -> str:
-    return _whole_units(_EPOCH, moment, 1000)
+def epoch_millis(moment: ColumnOrName) -> Column:
+    return millis_between(F.expr(_EPOCH), moment)
 
 
-def epoch_micros(moment: str) -> str:
-    return _whole_units(_EPOCH, moment, 1_000_000)
+def _within_calendar(count: ColumnOrName, per_day: int) -> Column:
+    count = as_column(count)
+    first, last = day_number(date.min) * per_day, (day_number(date.max) + 1) * per_day - 1
+    return F.when(count.between(first, last), count)

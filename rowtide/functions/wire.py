@@ -5,39 +5,45 @@ Decoding never raises: a value that is not in its type's form or range becomes n
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from rowtide.functions import times
-from rowtide.functions.casts import finite, integer_in_range
-from rowtide.functions.sql import matches, only_if
+from rowtide.functions.casts import from_typed, if_spelled
 from rowtide.plans.source_types import Encoding
 from rowtide.plans.tables import ColumnSpec
 
-_ISO_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)"
-_BASE64 = r"[A-Za-z0-9+/]*={0,2}"
+_ISO_INSTANT = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)"
+_BASE64 = r"(?:[A-Za-z0-9+/]{4})*+([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
 _REDUNDANT_SIGN_BYTES = "^(00)+(?=[0-7])|^(FF)+(?=[89A-F])"
-_WORD = f"{2**64}BD"
+_WORD = Decimal(2**64)
 
 
-def json_type(column: ColumnSpec) -> str:
-    """The Spark type in which the JSON reader should hand over the column's raw value."""
+def json_type(column: ColumnSpec) -> T.DataType:
+    """The type in which the JSON reader should hand over the column's raw value."""
     match column.encoding:
         case Encoding.BOOLEAN:
-            return "boolean"
+            return T.BooleanType()
         case Encoding.FLOAT:
-            return "double"
-        case Encoding.TEXT | Encoding.BYTES | Encoding.DECIMAL | Encoding.ISO_INSTANT:
-            return "string"
-    return "bigint"
+            return T.DoubleType()
+        case Encoding.TEXT | Encoding.ISO_INSTANT:
+            return T.StringType()
+        case Encoding.BYTES | Encoding.DECIMAL:
+            # Read as strings, the JSON values 1234 and true would pass for base64.
+            return T.VariantType()
+    return T.LongType()
 
 
-def from_wire(value: str, column: ColumnSpec) -> str:
+def from_wire(value: Column, column: ColumnSpec) -> Column:
     """The typed value of a raw one that was read as ``json_type(column)``."""
     match column.encoding:
-        case Encoding.INTEGER:
-            return integer_in_range(value, column)
-        case Encoding.FLOAT:
-            return finite(value)
+        case Encoding.INTEGER | Encoding.FLOAT:
+            return from_typed(value, column)
         case Encoding.DECIMAL:
-            return _decimal_of_base64(value, column)
+            return _decimal_of_bytes(_bytes_of_base64(value), column.data_type)
         case Encoding.EPOCH_DAYS:
             return times.date_of_days(value)
         case Encoding.EPOCH_MILLIS:
@@ -45,63 +51,65 @@ def from_wire(value: str, column: ColumnSpec) -> str:
         case Encoding.EPOCH_MICROS:
             return times.time_of_micros(value)
         case Encoding.ISO_INSTANT:
-            return only_if(matches(value, _ISO_INSTANT), f"try_cast({value} AS TIMESTAMP)")
+            text = if_spelled(value, _ISO_INSTANT)
+            return F.regexp_replace(text, r"(?<=T..:..)(?!:)", ":00").try_cast(column.data_type)
         case Encoding.DAY_MILLIS:
-            clock = (
-                f"format_string('%02d:%02d:%02d.%03d', {value} DIV 3600000, "
-                f"{value} DIV 60000 % 60, {value} DIV 1000 % 60, {value} % 1000)"
-            )
-            return only_if(f"{value} BETWEEN 0 AND {times.DAY_MS - 1}", clock)
+            return F.when(value.between(0, times.DAY_MS - 1), _clock(value))
         case Encoding.BYTES:
-            return only_if(_is_base64(value), f"unbase64({value})")
+            return _bytes_of_base64(value)
     return value
 
 
-def to_wire(value: str, column: ColumnSpec) -> str:
+def to_wire(value: Column, column: ColumnSpec) -> Column:
     """The inverse of ``from_wire``: what ``to_json`` must be given for a typed value."""
     match column.encoding:
         case Encoding.DECIMAL:
-            return _base64(_bytes_of_decimal(value, column))
+            return _base64(_bytes_of_decimal(value, column.data_type))
         case Encoding.EPOCH_DAYS:
-            return f"unix_date({value})"
+            return F.unix_date(value)
         case Encoding.EPOCH_MILLIS:
             return times.epoch_millis(value)
         case Encoding.EPOCH_MICROS:
             return times.epoch_micros(value)
         case Encoding.ISO_INSTANT:
-            utc = times.time_of_micros(f"unix_micros({value})")
-            return f"concat(replace(CAST({utc} AS STRING), ' ', 'T'), 'Z')"
+            return F.concat(F.translate(times.utc_time(value).cast("string"), " ", "T"), F.lit("Z"))
         case Encoding.DAY_MILLIS:
-            return times.epoch_millis(f"try_cast(concat('1970-01-01 ', {value}) AS TIMESTAMP_NTZ)")
+            on_first_day = F.concat(F.lit("1970-01-01 "), value).try_cast("timestamp_ntz")
+            return times.epoch_millis(on_first_day)
         case Encoding.BYTES:
             return _base64(value)
     return value
 
 
-def _is_base64(text: str) -> str:
-    return f"length({text}) % 4 = 0 AND {matches(text, _BASE64)}"
+def _clock(millis: Column) -> Column:
+    hours, minutes, seconds = (F.floor(millis / unit) % 60 for unit in (3_600_000, 60_000, 1000))
+    return F.format_string("%02d:%02d:%02d.%03d", hours, minutes, seconds, millis % 1000)
+
+
+def _bytes_of_base64(variant: Column) -> Column:
+    text = F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
+    return F.unbase64(if_spelled(text, _BASE64))
 
 
-def _base64(binary: str) -> str:
+def _base64(binary: Column) -> Column:
     """Base64 on one line; Spark breaks it into lines of 76 characters."""
-    return rf"replace(base64({binary}), '\r\n', '')"
+    return F.replace(F.base64(binary), F.lit("\r\n"))
 
 
-def _decimal_of_base64(text: str, column: ColumnSpec) -> str:
+def _decimal_of_bytes(binary: Column, decimal: T.DecimalType) -> Column:
     """Read a big-endian two's-complement count of the smallest unit as two 64-bit words."""
-    digits = f"hex(unbase64({text}))"
-    extended = f"lpad({digits}, 32, IF({digits} >= '8', 'F', '0'))"
-    high = f"CAST(conv(left({extended}, 16), 16, -10) AS DECIMAL(19, 0))"
-    low = f"CAST(conv(substring({extended}, 17), 16, 10) AS DECIMAL(20, 0))"
-    units = f"CAST(try_add(try_multiply({high}, {_WORD}), {low}) AS STRING)"
-    number = f"try_cast(concat({units}, 'E-{column.decimal_scale}') AS {column.spark_type})"
-    return only_if(_is_base64(text), only_if(f"length({digits}) BETWEEN 2 AND 32", number))
-
-
-def _bytes_of_decimal(number: str, column: ColumnSpec) -> str:
-    plain = f"translate(format_number({number}, {column.decimal_scale}), ',.', '')"
-    units = f"CAST({plain} AS DECIMAL(38, 0))"
-    low = f"pmod({units}, {_WORD})"
-    high = f"({units} DIV {_WORD} - IF({units} % {_WORD} < 0, 1, 0))"
-    digits = f"lpad(hex({high}), 16, '0') || lpad(conv(CAST({low} AS STRING), 10, 16), 16, '0')"
-    return f"unhex(regexp_replace({digits}, '{_REDUNDANT_SIGN_BYTES}', ''))"
+    digits = if_spelled(F.hex(binary), ".{2,32}")
+    extended = F.lpad(digits, 32, F.when(digits >= "8", "F").otherwise("0"))
+    high = F.conv(F.substring(extended, 1, 16), 16, -10).cast("decimal(19,0)")
+    low = F.conv(F.substring(extended, 17, 16), 16, 10).cast("decimal(20,0)")
+    units = F.try_add(F.try_multiply(high, F.lit(_WORD)), low)
+    return F.concat(units.cast("string"), F.lit(f"E-{decimal.scale}")).try_cast(decimal)
+
+
+def _bytes_of_decimal(number: Column, decimal: T.DecimalType) -> Column:
+    units = F.translate(F.format_number(number, decimal.scale), ",.", "").cast("decimal(38,0)")
+    word = F.lit(_WORD)
+    high = F.hex(F.call_function("div", units, word) - (units % word < 0).cast("int"))
+    low = F.conv(F.pmod(units, word).cast("string"), 10, 16)
+    digits = F.concat(F.lpad(high, 16, "0"), F.lpad(low, 16, "0"))
+    return F.unhex(F.regexp_replace(digits, _REDUNDANT_SIGN_BYTES, ""))

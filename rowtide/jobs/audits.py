@@ -4,37 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.jobs.hub import CUSTOMERS, REPLICATED_TABLES, Hub
+from rowtide.jobs.inputs import Inputs
+from rowtide.jobs.tables import CUSTOMERS, REPLICATED_TABLES
 from rowtide.operators import audit
-from rowtide.operators.decode import CHANGES, decode_keys, events_of, only_events
+from rowtide.operators.decode import CHANGES, decode_keys, events_of, is_event
 
 
 def capture_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the source's customer changes that never reached the topic: lost, or still to come."""
-    hub = Hub(spark, data_dir)
-    delivered = events_of(hub.records, CUSTOMERS.only(), CHANGES)
-    return audit.undelivered(hub.read("customers_ct"), delivered, CUSTOMERS)
+    inputs = Inputs(spark, data_dir)
+    delivered = events_of(inputs.records, CUSTOMERS.only(), CHANGES)
+    return audit.undelivered(inputs.read("customers_ct"), delivered, CUSTOMERS)
 
 
 def image_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customer events whose before image shows that an update was lost or damaged."""
-    events = events_of(Hub(spark, data_dir).records, CUSTOMERS, before=True)
+    events = events_of(Inputs(spark, data_dir).records, CUSTOMERS, before=True)
     return audit.continuity_breaks(events, CUSTOMERS)
 
 
 def operation_sequence_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find impossible sequences of operations per key, such as an update of an absent row."""
-    keyed = decode_keys(Hub(spark, data_dir).records, REPLICATED_TABLES)
-    return audit.impossible_operations(only_events(keyed))
+    keyed = decode_keys(Inputs(spark, data_dir).records, REPLICATED_TABLES)
+    return audit.impossible_operations(keyed.where(is_event()))
 
 
 def merge_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers that a merge by processing time leaves with the wrong change."""
-    changes = events_of(Hub(spark, data_dir).records, CUSTOMERS, CHANGES)
+    changes = events_of(Inputs(spark, data_dir).records, CUSTOMERS, CHANGES)
     return audit.order_conflicts(changes, CUSTOMERS)
 
 
 def overtaken_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customer changes that arrived after a newer one, which an unguarded merge misapplies."""
-    changes = events_of(Hub(spark, data_dir).records, CUSTOMERS.only(), CHANGES)
+    changes = events_of(Inputs(spark, data_dir).records, CUSTOMERS.only(), CHANGES)
     return audit.overtaken(changes, CUSTOMERS)

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowtide.batch.capture import ChangeCapture
+from rowtide.batch.capture import PUBLISHED_SCHEMA, ChangeCapture, publish_snapshot
 from rowtide.execution import small_table, union_all
-from rowtide.functions import sql
+from rowtide.functions.columns import ColumnOrName
 from rowtide.functions.lsn import lsn_text
-from rowtide.jobs.hub import CUSTOMERS, ORDERS, SERVER, Hub, output_folder
+from rowtide.jobs.inputs import EXTRACTED_AT_MS, Inputs, output_folder
+from rowtide.jobs.tables import CUSTOMERS, DEFAULT_DB, ORDERS, SERVER
 from rowtide.operators import change_table
 from rowtide.operators.decode import TOTAL_ORDER, both_images, decode, read_envelopes, row_image
 from rowtide.operators.monitor import stored_positions
-from rowtide.sources.database import ExtractedDatabase, JdbcDatabase, LogPosition, publish_snapshot
-
-#: When the source tables were extracted: 2025-04-01 00:00 UTC.
-EXTRACTED_AT_MS = 1_743_465_600_000
-
-_EVENT = ("commit_lsn", "change_lsn", "int(total_order) AS command_id", "op")
+from rowtide.plans.tables import TableSpec
+from rowtide.sources.database import ExtractedDatabase, JdbcDatabase, SnapshotPoint
 
 
 def capture_snapshot_orders(
@@ -29,16 +27,17 @@ def capture_snapshot_orders(
 
     Returns the written records beside the values that their envelopes hold.
     """
-    source = _extracted_shop(Hub(spark, data_dir), LogPosition(None, ts_ms))
+    extract = {ORDERS.id: Inputs(spark, data_dir).path("src_orders")}
+    source = ExtractedDatabase(spark, extract, SnapshotPoint(None, ts_ms))
     topic = publish_snapshot(source, [ORDERS], output_folder(spark, out_dir))[ORDERS.id]
-    return decode(topic.read(), ORDERS).selectExpr(
+    return decode(topic.read(), ORDERS).select(
         "key.id",
         "topic",
         "record_key",
         "record_content",
         "op",
         "source_ts_ms",
-        "unix_date(after.order_date) AS order_day",
+        F.unix_date("after.order_date").alias("order_day"),
         "after.purchaser",
         "after.quantity",
         "after.product_id",
@@ -54,52 +53,51 @@ def snapshot_from_live_database(
 ) -> DataFrame:
     """Snapshot the captured tables in parallel, at one log position per database.
 
-    ``jdbc_urls`` maps database names to connections. Without it the extracts in ``data_dir`` stand
-    in for the shop database. Returns one row per published event.
+    ``jdbc_urls`` maps database names to connections. Without it the ``src_`` extracts in
+    ``data_dir`` stand in for the shop database. Returns one row per published event.
     """
-    hub, folder = Hub(spark, data_dir), output_folder(spark, out_dir)
-    specs = hub.plan().described
-    if jdbc_urls:
-        sources = [
-            (JdbcDatabase(spark, url, jdbc_properties or {}), [s for s in specs if s.id.db == db])
-            for db, url in jdbc_urls.items()
-        ]
-    else:
-        last_commit = hub.read("commit_times").selectExpr(lsn_text("max(start_lsn)")).first()[0]
-        shop = _extracted_shop(hub, LogPosition(last_commit, EXTRACTED_AT_MS))
-        sources = [(shop, [spec for spec in specs if spec.id in shop.paths])]
-
-    published = [small_table(spark, [], "topic string, record_key string, record_content string")]
-    for database, tables in sources:
-        published += [topic.read() for topic in publish_snapshot(database, tables, folder).values()]
-    return read_envelopes(union_all(published)).selectExpr(
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    specs = inputs.plan().described
+    topics = {}
+    for db, url in (jdbc_urls or {}).items():
+        database = JdbcDatabase(spark, url, jdbc_properties or {})
+        topics |= publish_snapshot(database, [spec for spec in specs if spec.id.db == db], folder)
+    if not jdbc_urls:
+        shop = _extracted_shop(inputs, specs)
+        topics = publish_snapshot(shop, [spec for spec in specs if spec.id in shop.paths], folder)
+
+    published = [small_table(spark, [], PUBLISHED_SCHEMA), *(t.read() for t in topics.values())]
+    return read_envelopes(union_all(published)).select(
         "topic", "record_key", "op", "source_ts_ms", "commit_lsn"
     )
 
 
-def capture_change_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def capture_change_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish the customers change table as create, update and delete events with commit times.
 
     Halves of updates and unknown rows are quarantined. Returns the events as the topic holds them.
     """
-    hub = Hub(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
     capture = ChangeCapture(spark, output_folder(spark, out_dir), CUSTOMERS)
-    capture.send(hub.read("customers_ct"), hub.read("commit_times"))
-    events = decode(capture.topic.read(), CUSTOMERS, before=True, extra=TOTAL_ORDER)
-    return events.selectExpr(*_EVENT, "key.id", *both_images(CUSTOMERS), "source_ts_ms")
+    capture.send(inputs.read("customers_ct"), inputs.read("commit_times"))
+    return _as_sent(capture.topic.read(), "key.id", *both_images(CUSTOMERS), "source_ts_ms")
 
 
 def capture_resume_from_offset(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Restart capture at the stored log position and return only the events that this run sent."""
-    hub = Hub(spark, data_dir)
-    positions = stored_positions(hub.read("connector_offsets"), SERVER)
-    stored = positions.where(f"db_name = {sql.literal(CUSTOMERS.id.db)}").drop("db_name").first()
+    inputs = Inputs(spark, data_dir)
+    positions = stored_positions(inputs.read("connector_offsets"), SERVER)
+    stored = positions.where(F.col("db_name") == CUSTOMERS.id.db).drop("db_name").first()
     sent = ChangeCapture(spark, output_folder(spark, out_dir), CUSTOMERS).send(
-        hub.read("customers_ct"), hub.read("commit_times"), stored.asDict() if stored else None
+        inputs.read("customers_ct"),
+        inputs.read("commit_times") if inputs.has("commit_times") else None,
+        start_after=stored and change_table.Position(*stored),
     )
-    return decode(sent, CUSTOMERS, extra=TOTAL_ORDER).selectExpr(*_EVENT, *row_image(CUSTOMERS))
+    return _as_sent(sent, *row_image(CUSTOMERS))
 
 
 def change_table_lsn_range(
@@ -109,26 +107,36 @@ def change_table_lsn_range(
     to_lsn: str | None = "0x00000480000000000000",
 ) -> DataFrame:
     """Read the change rows between two log positions, old update images included."""
-    rows = change_table.in_lsn_range(Hub(spark, data_dir).read("customers_ct"), from_lsn, to_lsn)
-    return rows.distinct().selectExpr(
-        *change_table.POSITION_AS_TEXT,
+    rows = change_table.in_lsn_range(Inputs(spark, data_dir).read("customers_ct"), from_lsn, to_lsn)
+    return rows.distinct().select(
+        *change_table.position_columns(),
         "command_id",
         "op_code",
-        "lower(hex(update_mask)) AS mask_hex",
+        F.lower(F.hex("update_mask")).alias("mask_hex"),
         *CUSTOMERS.names,
     )
 
 
 def change_table_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the change table to one net create, update or delete per customer."""
-    return change_table.net_changes(Hub(spark, data_dir).read("customers_ct"), CUSTOMERS)
+    return change_table.net_changes(Inputs(spark, data_dir).read("customers_ct"), CUSTOMERS)
 
 
 def change_table_mask_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each update's mask of changed columns against its old and new image."""
-    return change_table.audit_masks(Hub(spark, data_dir).read("customers_ct"), CUSTOMERS)
+    return change_table.audit_masks(Inputs(spark, data_dir).read("customers_ct"), CUSTOMERS)
+
+
+def _as_sent(records: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    events = decode(records, CUSTOMERS, before=True, extra=TOTAL_ORDER)
+    command_id = F.col("total_order").cast("int").alias("command_id")
+    return events.select("commit_lsn", "change_lsn", command_id, "op", *columns)
 
 
-def _extracted_shop(hub: Hub, position: LogPosition) -> ExtractedDatabase:
-    paths = {spec.id: hub.path(f"src_{spec.id.name}") for spec in (CUSTOMERS, ORDERS)}
-    return ExtractedDatabase(hub.spark, paths, position)
+def _extracted_shop(inputs: Inputs, specs: Sequence[TableSpec]) -> ExtractedDatabase:
+    names = {spec.id: f"src_{spec.id.name}" for spec in specs if spec.id.db == DEFAULT_DB}
+    paths = {table: inputs.path(name) for table, name in names.items() if inputs.has(name)}
+    last_commit = None
+    if inputs.has("commit_times"):
+        last_commit = inputs.read("commit_times").select(lsn_text(F.max("start_lsn"))).first()[0]
+    return ExtractedDatabase(inputs.spark, paths, SnapshotPoint(last_commit, EXTRACTED_AT_MS))

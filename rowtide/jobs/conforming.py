@@ -4,39 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.jobs.hub import DEFAULT_DB, PARCELS, SERVER, Hub, output_folder
+from rowtide.batch.conforming import ConformedTables
+from rowtide.jobs.inputs import Inputs, output_folder
+from rowtide.jobs.tables import define_table
 from rowtide.operators.conform import conform, failures_per_column
-from rowtide.plans.tables import ColumnSpec, TableId, TableSpec
-from rowtide.storage.conformed import ConformedTables
+from rowtide.plans.tables import ColumnSpec
 from rowtide.storage.table import ParquetTable
 
-EXPORTED_PARCELS = PARCELS.resized(tracking_uid=36).only(
-    "tracking_uid",
-    "carrier",
-    "fragile",
-    "priority",
-    "weight_kg",
-    "fee",
-    "ship_date",
-    "packed_at",
-    "promised_at",
-    "seal",
+EXPORTED_PARCELS = define_table(
+    "depot.ops.parcels",
+    ColumnSpec("order_id", "bigint"),
+    ColumnSpec("parcel_no", "smallint"),
+    ColumnSpec("tracking_uid", "uniqueidentifier", 36),
+    ColumnSpec("carrier", "nvarchar", 20),
+    ColumnSpec("fragile", "bit"),
+    ColumnSpec("priority", "tinyint"),
+    ColumnSpec("weight_kg", "real"),
+    ColumnSpec("fee", "money"),
+    ColumnSpec("ship_date", "date"),
+    ColumnSpec("packed_at", "datetime"),
+    ColumnSpec("promised_at", "datetimeoffset"),
+    ColumnSpec("seal", "varbinary"),
 )
-LINE_ITEMS = TableSpec(
-    TableId.parse("dbo.lineitem", SERVER, DEFAULT_DB),
-    (
-        ColumnSpec("l_orderkey", "bigint"),
-        ColumnSpec("l_partkey", "bigint"),
-        ColumnSpec("l_suppkey", "bigint"),
-        ColumnSpec("l_linenumber", "smallint"),
-        ColumnSpec("l_quantity", "money"),
-        ColumnSpec("l_extendedprice", "money"),
-        ColumnSpec("l_discount", "smallmoney"),
-        ColumnSpec("l_tax", "smallmoney"),
-        ColumnSpec("l_returnflag", "char", 1),
-        ColumnSpec("l_linestatus", "char", 1),
-        ColumnSpec("l_shipdate", "date"),
-    ),
+LINE_ITEMS = define_table(
+    "dbo.lineitem",
+    ColumnSpec("l_orderkey", "bigint"),
+    ColumnSpec("l_partkey", "bigint"),
+    ColumnSpec("l_suppkey", "bigint"),
+    ColumnSpec("l_linenumber", "smallint"),
+    ColumnSpec("l_quantity", "money"),
+    ColumnSpec("l_extendedprice", "money"),
+    ColumnSpec("l_discount", "smallmoney"),
+    ColumnSpec("l_tax", "smallmoney"),
+    ColumnSpec("l_returnflag", "char", 1),
+    ColumnSpec("l_linestatus", "char", 1),
+    ColumnSpec("l_shipdate", "date"),
 )
 
 
@@ -48,16 +50,16 @@ def conform_parcels_export(
     Also writes the number of failures per column. With ``strict`` any failure stops the job before
     anything is committed. Returns all rows with the names of their failed columns.
     """
-    export, folder = Hub(spark, data_dir).read("parcels_export"), output_folder(spark, out_dir)
-    tables = ConformedTables(spark, folder, EXPORTED_PARCELS)
+    export, folder = Inputs(spark, data_dir).read("parcels_export"), output_folder(spark, out_dir)
+    tables = ConformedTables(spark, f"{folder}/parcels", EXPORTED_PARCELS)
     tables.replace(conform(export, EXPORTED_PARCELS, exported_text=True, strict=strict))
-    ParquetTable(spark, f"{folder}/failures").replace(failures_per_column(tables.rejects.read()))
+    ParquetTable(spark, f"{folder}/failures").replace(failures_per_column(tables.rejects()))
     return tables.read().drop("failed_casts")
 
 
 def conform_failures_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, without writing anything, the values in each column of the export that would fail."""
-    export = Hub(spark, data_dir).read("parcels_export")
+    export = Inputs(spark, data_dir).read("parcels_export")
     return failures_per_column(conform(export, EXPORTED_PARCELS, exported_text=True))
 
 
@@ -65,6 +67,6 @@ def conform_lineitem(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Cast line items to money, small integer, date and sized text columns, counting failures."""
-    conformed = conform(Hub(spark, data_dir).read("lineitem"), LINE_ITEMS, strict=strict)
+    conformed = conform(Inputs(spark, data_dir).read("lineitem"), LINE_ITEMS, strict=strict)
     tables = ConformedTables(spark, output_folder(spark, out_dir), LINE_ITEMS)
     return tables.replace(conformed).read().drop("bad_columns")

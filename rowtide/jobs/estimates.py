@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.jobs.hub import ORDERS, Hub
+from rowtide.jobs.inputs import Inputs
+from rowtide.jobs.tables import ORDERS
 from rowtide.operators import sketches
 from rowtide.operators.forecast import hourly_forecast
 from rowtide.operators.reconcile import estimate_drift
@@ -14,29 +15,31 @@ from rowtide.operators.reconcile import estimate_drift
 
 def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct keys that each topic touches per day and per trailing week."""
-    return sketches.distinct_keys_per_day(Hub(spark, data_dir).records)
+    return sketches.distinct_keys_per_day(Inputs(spark, data_dir).records)
 
 
 def approx_delivery_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of the delay from commit to arrival at the broker, per topic."""
-    return sketches.delivery_lag_quantiles(Hub(spark, data_dir).records, (500, 900, 990, 999))
+    return sketches.delivery_lag_quantiles(Inputs(spark, data_dir).records, (500, 900, 990, 999))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Find the keys that carry at least a share of all traffic, without counting every key."""
-    return sketches.frequent_keys(Hub(spark, data_dir).records, share)
+    return sketches.frequent_keys(Inputs(spark, data_dir).records, share)
 
 
 def approx_snapshot_split_points(spark: SparkSession, data_dir: str, ranges: int = 32) -> DataFrame:
     """Cut the sparse order ids into ranges of nearly equal row count, for a parallel snapshot."""
-    orders = Hub(spark, data_dir).read("src_orders")
+    orders = Inputs(spark, data_dir).read("src_orders")
     return sketches.rows_up_to(orders, "id", sketches.split_points(orders, "id", ranges))
 
 
-def estimate_drift_by_sample(spark: SparkSession, data_dir: str, sample_rows: int = 50_000) -> DataFrame:
+def estimate_drift_by_sample(
+    spark: SparkSession, data_dir: str, sample_rows: int = 50_000
+) -> DataFrame:
     """Estimate from a sample of ids what share of the orders the replica lacks or holds wrongly."""
-    hub = Hub(spark, data_dir)
-    return estimate_drift(hub.read("src_orders"), hub.read("brz_orders"), ORDERS, sample_rows)
+    inputs = Inputs(spark, data_dir)
+    return estimate_drift(inputs.read("src_orders"), inputs.read("brz_orders"), ORDERS, sample_rows)
 
 
 def forecast_hourly_changes(
@@ -47,5 +50,5 @@ def forecast_hourly_changes(
     forecast_days: int = 7,
 ) -> DataFrame:
     """Learn each topic's daily and weekly rhythm, and forecast its hourly change volume."""
-    records = Hub(spark, data_dir).records
+    records = Inputs(spark, data_dir).records
     return hourly_forecast(records, date.fromisoformat(first_day), training_days, forecast_days)

@@ -7,17 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.functions.ordering import LOG_ORDER
-from rowtide.functions.times import time_of_millis
-from rowtide.jobs.hub import CUSTOMERS, CUSTOMERS_WITH_PHONE, ORDERS, STOCK, Hub, output_folder
+from rowtide.jobs.inputs import Inputs, output_folder
+from rowtide.jobs.tables import CUSTOMERS, CUSTOMERS_WITH_PHONE, ORDERS, STOCK
 from rowtide.operators import history
-from rowtide.operators.decode import events_of, key_paths
+from rowtide.operators.decode import events_of
 from rowtide.operators.latest import earliest_per_key
 from rowtide.storage.table import ParquetTable
 
 
-def history_customers_scd2(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def history_customers_scd2(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write every version of every customer with its interval of validity."""
-    versions = history.versions(events_of(Hub(spark, data_dir).records, CUSTOMERS), CUSTOMERS)
+    versions = history.versions(events_of(Inputs(spark, data_dir).records, CUSTOMERS), CUSTOMERS)
     return ParquetTable(spark, output_folder(spark, out_dir)).replace(versions).read()
 
 
@@ -25,7 +27,7 @@ def orders_as_of_instant(
     spark: SparkSession, data_dir: str, instant_ms: int = 1_742_040_000_000
 ) -> DataFrame:
     """Reconstruct the orders as they stood at an instant, by default 2025-03-15 12:00 UTC."""
-    return history.as_of(events_of(Hub(spark, data_dir).records, ORDERS), ORDERS, instant_ms)
+    return history.as_of(events_of(Inputs(spark, data_dir).records, ORDERS), ORDERS, instant_ms)
 
 
 def stock_closing_by_day(
@@ -36,42 +38,42 @@ def stock_closing_by_day(
     last_day: str = "2025-03-30",
 ) -> DataFrame:
     """Write each day's closing stock to a folder of its own, carrying unchanged rows forward."""
-    events = events_of(Hub(spark, data_dir).records, STOCK)
+    events = events_of(Inputs(spark, data_dir).records, STOCK)
     closings = history.daily_closing(events, STOCK, *map(date.fromisoformat, (first_day, last_day)))
     table = ParquetTable(spark, output_folder(spark, out_dir))
-    return table.replace(closings, partition_by=["closing_day"]).read().selectExpr(*closings.columns)
+    return table.replace(closings, partition_by=["closing_day"]).read().select(closings.columns)
 
 
-def soft_delete_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def soft_delete_customers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write a customers replica that keeps deleted rows, flagged and with their last values."""
-    events = events_of(Hub(spark, data_dir).records, CUSTOMERS, before=True)
+    events = events_of(Inputs(spark, data_dir).records, CUSTOMERS, before=True)
     flagged = history.with_deleted_rows(events, CUSTOMERS)
     return ParquetTable(spark, output_folder(spark, out_dir)).replace(flagged).read()
 
 
 def recover_deleted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover deleted orders from the before images of their delete events."""
-    events = events_of(Hub(spark, data_dir).records, ORDERS, before=True)
-    return history.deleted_rows(events, ORDERS).selectExpr(
-        *ORDERS.names, f"{time_of_millis('deleted_at_ms')} AS deleted_at"
-    )
+    events = events_of(Inputs(spark, data_dir).records, ORDERS, before=True)
+    return history.deleted_rows(events, ORDERS)
 
 
 def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce an audit trail of customers: one row per changed column, with old and new value."""
-    updates = events_of(Hub(spark, data_dir).records, CUSTOMERS_WITH_PHONE, ["u"], before=True)
+    updates = events_of(Inputs(spark, data_dir).records, CUSTOMERS_WITH_PHONE, ["u"], before=True)
     return history.column_changes(updates, CUSTOMERS_WITH_PHONE)
 
 
 def orders_with_customer_at_creation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each new order its customer's row as it stood when the order was committed."""
-    records = Hub(spark, data_dir).records
+    records = Inputs(spark, data_dir).records
     created = earliest_per_key(
         events_of(records, ORDERS.only("purchaser"), ["c"]).where("source_ts_ms IS NOT NULL"),
-        key_paths(ORDERS),
+        ["key.id"],
         LOG_ORDER,
-        ["key.id AS order_id", "source_ts_ms AS created_ms", "after.purchaser"],
-    )
+        ["key.id", "source_ts_ms", "after.purchaser"],
+    ).toDF("order_id", "created_ms", "purchaser")
     customers = CUSTOMERS.only("last_name", "email")
     matched = history.with_version_at(
         created, events_of(records, customers), customers, "purchaser", "created_ms"

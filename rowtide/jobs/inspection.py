@@ -3,56 +3,65 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.functions.ordering import BROKER_POSITION, SOURCE_POSITION
 from rowtide.functions.times import time_of_millis
-from rowtide.jobs.hub import CUSTOMERS, REPLICATED_TABLES, SERVER, Hub, output_folder
+from rowtide.jobs.inputs import Inputs, output_folder
+from rowtide.jobs.tables import CUSTOMERS, REPLICATED_TABLES, SERVER
 from rowtide.operators import discovery
 from rowtide.operators.decode import both_images, decode, decode_keys
-from rowtide.operators.latest import max_commit_time_per_key
-from rowtide.operators.validate import SUSPECT, rejected, with_reason
+from rowtide.operators.validate import rejected, with_reason
+from rowtide.plans.records import POSITION
 from rowtide.storage.table import ParquetTable
 
 
 def decode_customer_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each well-formed customer record into both row images and its log metadata."""
-    decoded = decode(Hub(spark, data_dir).records, CUSTOMERS, before=True)
-    return decoded.selectExpr(
+    decoded = decode(Inputs(spark, data_dir).records, CUSTOMERS, before=True)
+    return decoded.select(
         *BROKER_POSITION,
         "op",
         "key.id",
         *both_images(CUSTOMERS),
-        f"{time_of_millis('source_ts_ms')} AS source_time",
+        time_of_millis("source_ts_ms").alias("source_time"),
         "processed_ts_ms",
         *SOURCE_POSITION,
     ).distinct()
 
 
 def max_timestamp_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the latest commit time of every key of every replicated table."""
-    latest = max_commit_time_per_key(decode_keys(Hub(spark, data_dir).records, REPLICATED_TABLES))
-    return latest.selectExpr("*", f"{time_of_millis('max_ts_ms')} AS max_time")
+    """Find the latest commit time of every key of every replicated table. All operations count."""
+    return (
+        decode_keys(Inputs(spark, data_dir).records, REPLICATED_TABLES)
+        .where("has_key")
+        .groupBy("topic", "key_text")
+        .agg(F.max("source_ts_ms").alias("max_ts_ms"))
+        .withColumn("max_time", time_of_millis("max_ts_ms"))
+    )
 
 
-def quarantine_bad_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_bad_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Set aside, with their raw content and a reason, the records that a merge would mishandle."""
-    decoded = decode_keys(Hub(spark, data_dir).records, REPLICATED_TABLES, keep_malformed=True)
+    decoded = decode_keys(Inputs(spark, data_dir).records, REPLICATED_TABLES, keep_malformed=True)
     quarantine = ParquetTable(spark, output_folder(spark, out_dir))
-    quarantine.replace(rejected(with_reason(decoded, SUSPECT)))
-    return quarantine.read().selectExpr("topic", *BROKER_POSITION, "reason")
+    quarantine.replace(rejected(with_reason(decoded, suspect_events=True)))
+    return quarantine.read().select(*POSITION, "reason")
 
 
 def profile_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields each topic's after images hold, and with what kinds of values."""
-    return discovery.profile_fields(Hub(spark, data_dir).records)
+    return discovery.profile_fields(Inputs(spark, data_dir).records)
 
 
 def infer_table_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each table's columns, and their versions, from the schema blocks in its records."""
-    return discovery.described_columns(Hub(spark, data_dir).records)
+    return discovery.described_columns(Inputs(spark, data_dir).records)
 
 
 def schema_drift_vs_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns that tables have gained or lost since the catalog was read."""
-    hub = Hub(spark, data_dir)
-    return discovery.drift_from_catalog(hub.records, hub.read("source_columns"), SERVER)
+    inputs = Inputs(spark, data_dir)
+    return discovery.drift_from_catalog(inputs.records, inputs.read("source_columns"), SERVER)

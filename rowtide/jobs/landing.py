@@ -5,14 +5,17 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.batch.landing import CommittedLanding
-from rowtide.jobs.hub import CUSTOMERS, Hub, output_folder
+from rowtide.functions.ordering import BROKER_POSITION
+from rowtide.jobs.inputs import Inputs, output_folder
+from rowtide.jobs.tables import CUSTOMERS
 from rowtide.operators.counting import count_records
-from rowtide.operators.decode import POSITION
-from rowtide.operators.latest import aggregate
+from rowtide.plans.records import PARTITION, POSITION
 from rowtide.sources.topics import FlushLimits, KafkaTopics, StartOffsets
-from rowtide.streaming.landing import UNROUTED, Landing, TextCopy, first_seen
+from rowtide.streaming.landing import UNROUTED, Landing, text_copy
+from rowtide.streaming.stateful import first_seen
 
 
 def land_topics(
@@ -20,21 +23,21 @@ def land_topics(
     data_dir: str,
     out_dir: str | None = None,
     flush_records: int = FlushLimits.records,
-    flush_seconds: int = FlushLimits.seconds,
+    flush_seconds: float = FlushLimits.seconds,
     flush_bytes: int = FlushLimits.bytes,
 ) -> DataFrame:
     """Stream all topics into one landing table per captured table, and set other records aside.
 
     Returns each landed record once, with its landing table or null.
     """
-    hub, landing = Hub(spark, data_dir), Landing(spark, output_folder(spark, out_dir))
+    inputs, landing = Inputs(spark, data_dir), Landing(spark, output_folder(spark, out_dir))
     limits = FlushLimits(flush_records, flush_seconds, flush_bytes)
-    landing.job(hub.topics.stream(limits=limits), hub.captured(), limits).catch_up()
-    landed = landing.read().selectExpr(
+    landing.job(inputs.topics.stream(limits=limits), inputs.captured(), limits).catch_up()
+    landed = landing.read().select(
         *POSITION,
-        f"nullif(landing_table, '{UNROUTED}') AS landing_table",
+        F.nullif("landing_table", F.lit(UNROUTED)).alias("landing_table"),
         "record_key",
-        "bigint(octet_length(record_content)) AS content_bytes",
+        F.octet_length("record_content").cast("long").alias("content_bytes"),
     )
     return landed.distinct()
 
@@ -46,28 +49,32 @@ def land_from_live_broker(
     bootstrap_servers: str | None = None,
     start_offsets: StartOffsets | None = None,
 ) -> DataFrame:
-    """Subscribe to the captured tables' topics, from the start or from given offsets, and land them.
+    """Subscribe to the captured tables' topics, from the start or from offsets, and land them.
 
     Without ``bootstrap_servers`` the recorded topics in ``data_dir`` stand in for the broker.
     Returns what the landing tables hold of each partition.
     """
-    hub, landing = Hub(spark, data_dir), Landing(spark, output_folder(spark, out_dir))
-    broker = KafkaTopics(spark, bootstrap_servers) if bootstrap_servers else hub.topics
-    tables = hub.captured()
+    inputs, landing = Inputs(spark, data_dir), Landing(spark, output_folder(spark, out_dir))
+    broker = KafkaTopics(spark, bootstrap_servers) if bootstrap_servers else inputs.topics
     subscription = replace(broker, start_offsets=start_offsets or {})
-    records = subscription.stream([table.topic for table in tables], FlushLimits())
-    landing.job(records, tables).catch_up()
-    extremes = {"first_offset": ("min", "offset_no"), "last_offset": ("max", "offset_no")}
-    return count_records(landing.read(), ["landing_table", "topic", "partition_no"], extremes)
+    tables, limits = inputs.captured(), FlushLimits()
+    records = subscription.stream([table.topic for table in tables], limits)
+    landing.job(records, tables, limits).catch_up()
+    return count_records(
+        landing.read(),
+        ["landing_table", *PARTITION],
+        first_offset=(F.min, "offset_no"),
+        last_offset=(F.max, "offset_no"),
+    )
 
 
 def land_resume_from_commits(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Land what follows each partition's committed offset, and report what was caught up."""
-    hub = Hub(spark, data_dir)
-    landing = CommittedLanding(spark, output_folder(spark, out_dir), hub.read("sink_commits"))
-    return landing.catch_up(hub.records)
+    inputs = Inputs(spark, data_dir)
+    landing = CommittedLanding(spark, output_folder(spark, out_dir), inputs.read("sink_commits"))
+    return landing.catch_up(inputs.records)
 
 
 def tee_topic_to_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,9 +84,10 @@ def tee_topic_to_text(spark: SparkSession, data_dir: str, out_dir: str | None =
     distinct line in the files and how often it occurs.
     """
     folder, limits = output_folder(spark, out_dir), FlushLimits()
-    records = Hub(spark, data_dir).topics.stream([CUSTOMERS.topic], limits)
+    records = Inputs(spark, data_dir).topics.stream([CUSTOMERS.topic], limits)
     landing = Landing(spark, f"{folder}/landing")
-    landing.job(first_seen(records, POSITION[1:]), [CUSTOMERS.id], limits).catch_up()
-    text = TextCopy(landing.stream(CUSTOMERS.id), f"{folder}/text")
-    text.job.catch_up()
-    return aggregate(text.read(), ["sha2(line, 256) AS line_sha256"], "count(*) AS occurrences")
+    landing.job(first_seen(records, BROKER_POSITION), [CUSTOMERS.id], limits).catch_up()
+    text = text_copy(landing.stream(CUSTOMERS.id), f"{folder}/text")
+    text.catch_up()
+    by_hash = text.read().groupBy(F.sha2("line", 256).alias("line_sha256"))
+    return by_hash.agg(F.count("*").alias("occurrences"))

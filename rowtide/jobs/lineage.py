@@ -4,31 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.jobs.hub import CUSTOMERS, SHOP_TABLES, Hub
+from rowtide.jobs.inputs import Inputs
+from rowtide.jobs.tables import CUSTOMERS, SHOP_TABLES
 from rowtide.operators import lineage
-from rowtide.operators.decode import CHANGES, TOTAL_ORDER, decode_keys, events_of, only_events
+from rowtide.operators.decode import CHANGES, TOTAL_ORDER, decode_keys, events_of, is_event
 
 
 def reassemble_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regroup the shop's row changes into their transactions and flag incomplete ones."""
-    keyed = decode_keys(Hub(spark, data_dir).records, SHOP_TABLES, extra=TOTAL_ORDER)
-    return lineage.transactions(only_events(keyed, CHANGES))
+    keyed = decode_keys(Inputs(spark, data_dir).records, SHOP_TABLES, extra=TOTAL_ORDER)
+    return lineage.transactions(keyed.where(is_event(CHANGES)))
 
 
 def transaction_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the shop's transactions into groups that share no row and can be replayed in parallel."""
-    keyed = decode_keys(Hub(spark, data_dir).records, SHOP_TABLES)
-    return lineage.conflict_groups(only_events(keyed, CHANGES))
+    """Split the shop's transactions into groups that share no row, for replay in parallel."""
+    keyed = decode_keys(Inputs(spark, data_dir).records, SHOP_TABLES)
+    return lineage.conflict_groups(keyed.where(is_event(CHANGES)))
 
 
 def resolve_key_change_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow changes of customer ids from each old id to the final one."""
-    changes = events_of(Hub(spark, data_dir).records, CUSTOMERS.only(), ["c", "d"])
+    changes = events_of(Inputs(spark, data_dir).records, CUSTOMERS.only(), ["c", "d"])
     return lineage.key_change_chains(changes, CUSTOMERS)
 
 
 def link_customers_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer ids that ever shared an email, to trace accounts across re-creation."""
     spec = CUSTOMERS.only("email")
-    events = events_of(Hub(spark, data_dir).records, spec, before=True)
+    events = events_of(Inputs(spark, data_dir).records, spec, before=True)
     return lineage.keys_sharing_a_value(events, spec, "email")

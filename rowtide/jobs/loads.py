@@ -3,48 +3,57 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.batch.loads import bootstrap_tables, column_counts, resync_tables
-from rowtide.execution import side_by_side, small_table, union_all
-from rowtide.functions import sql
-from rowtide.jobs.hub import CUSTOMERS, ORDERS, PRODUCTS, Hub, output_folder
-from rowtide.operators.decode import decode, events_of, key_text
+from rowtide.execution import run_together, small_table, union_all
+from rowtide.functions.names import key_text
+from rowtide.jobs.inputs import Inputs, output_folder
+from rowtide.jobs.tables import CUSTOMERS, ORDERS, PRODUCTS
+from rowtide.operators.decode import decode, events_of
 from rowtide.operators.load import bootstrap, live_rows, rows_at_latest_commit
 from rowtide.storage.table import Batch, ParquetTable
-from rowtide.storage.targets import Target
+from rowtide.storage.targets import GuardedTarget, Target
 
-_RESYNCED_SCHEMA = (
+#: Loading snapshot rows under this mark makes a second run of the load do nothing.
+FIRST_LOAD = Batch("bootstrap", 0)
+
+_DECIDING_RECORDS = (
     "table_id string, key_text string, source_ts_ms bigint, partition_no bigint, offset_no bigint"
 )
 
 
-def bootstrap_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def bootstrap_customers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Create the customers target and append the distinct rows of all snapshots, once."""
-    rows = bootstrap(decode(Hub(spark, data_dir).records, CUSTOMERS), CUSTOMERS)
+    rows = bootstrap(decode(Inputs(spark, data_dir).records, CUSTOMERS), CUSTOMERS)
     target = Target(spark, output_folder(spark, out_dir), CUSTOMERS).create()
-    return target.append(rows, Batch("bootstrap", 0)).read()
+    return target.append(rows, FIRST_LOAD).read()
 
 
 def bootstrap_create_products(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Create or replace the products target from snapshot rows, with text cut to the source's sizes."""
-    rows = bootstrap(decode(Hub(spark, data_dir).records, PRODUCTS), PRODUCTS, cut_text=True)
+    """Create or replace the products target from snapshot rows, with text cut to its sizes."""
+    rows = bootstrap(decode(Inputs(spark, data_dir).records, PRODUCTS), PRODUCTS, cut_text=True)
     return Target(spark, output_folder(spark, out_dir), PRODUCTS).replace(rows).read()
 
 
-def bootstrap_all_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def bootstrap_all_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Create and load a typed target for every captured table, from the catalog alone.
 
     Listed tables that the catalog lacks go to the table ``undescribed``. Returns the numbers of
     rows, nulls and distinct values in each column of the written targets.
     """
-    hub, folder = Hub(spark, data_dir), output_folder(spark, out_dir)
-    plan = hub.plan()
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    plan = inputs.plan()
     lacking = small_table(spark, [[str(table)] for table in plan.undescribed], "table_id string")
-    targets, _ = side_by_side(
+    targets, _ = run_together(
         spark,
-        lambda: bootstrap_tables(hub.records, plan.described, folder),
+        lambda: bootstrap_tables(inputs.records, plan.described, folder),
         lambda: ParquetTable(spark, f"{folder}/undescribed").replace(lacking),
     )
     return column_counts(spark, targets)
@@ -52,29 +61,28 @@ def bootstrap_all_tables(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def resync_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the customers target from each id's latest records, ties and deletes included."""
-    rows = rows_at_latest_commit(decode(Hub(spark, data_dir).records, CUSTOMERS), CUSTOMERS)
+    rows = rows_at_latest_commit(decode(Inputs(spark, data_dir).records, CUSTOMERS), CUSTOMERS)
     return Target(spark, output_folder(spark, out_dir), CUSTOMERS).replace(rows).read()
 
 
 def resync_orders_live(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the orders target with exactly one row per live order."""
-    rows = live_rows(events_of(Hub(spark, data_dir).records, ORDERS), ORDERS)
+    rows = live_rows(events_of(Inputs(spark, data_dir).records, ORDERS), ORDERS)
     return Target(spark, output_folder(spark, out_dir), ORDERS).replace(rows).read()
 
 
 def resync_all_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild every captured table that has a key, and return each live key's deciding record."""
-    hub = Hub(spark, data_dir)
-    reports = [small_table(spark, [], _RESYNCED_SCHEMA)]
-    for target in resync_tables(hub.records, hub.plan().keyed, output_folder(spark, out_dir)):
-        spec = target.spec
-        reports.append(
-            target.read("_order").selectExpr(
-                f"{sql.literal(str(spec.id))} AS table_id",
-                f"{key_text(spec, [column.sql for column in spec.keys])} AS key_text",
-                "_order.source_ts_ms",
-                "_order.partition_no",
-                "_order.offset_no",
-            )
-        )
-    return union_all(reports)
+    inputs = Inputs(spark, data_dir)
+    targets = resync_tables(inputs.records, inputs.plan().keyed, output_folder(spark, out_dir))
+    return union_all([small_table(spark, [], _DECIDING_RECORDS), *map(_deciding_records, targets)])
+
+
+def _deciding_records(target: GuardedTarget) -> DataFrame:
+    return target.read("_order").select(
+        F.lit(str(target.spec.id)).alias("table_id"),
+        key_text(target.spec, target.spec.key_refs).alias("key_text"),
+        "_order.source_ts_ms",
+        "_order.partition_no",
+        "_order.offset_no",
+    )

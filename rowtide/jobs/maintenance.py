@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.batch.erasure import erase_deleted
-from rowtide.functions import sql
 from rowtide.functions.ordering import BROKER_POSITION
-from rowtide.jobs.capture import EXTRACTED_AT_MS
-from rowtide.jobs.hub import CUSTOMERS, ORDERS, Hub, output_folder
+from rowtide.functions.times import time_literal
+from rowtide.jobs.inputs import EXTRACTED_AT_MS, Inputs, output_folder
+from rowtide.jobs.tables import CUSTOMERS, ORDERS
 from rowtide.operators.audit import absent_from_snapshot
 from rowtide.operators.decode import CHANGES, events_of, of_tables
 from rowtide.operators.encode import as_landed, rows_to_records
 from rowtide.operators.merge import undoing
 from rowtide.operators.reconcile import repair_changes
 from rowtide.operators.retention import compacted
-from rowtide.sources.extracts import RECORD_SCHEMA
+from rowtide.plans.records import RECORD_SCHEMA
 from rowtide.storage.table import ParquetTable
 from rowtide.storage.targets import Target
 
@@ -28,10 +31,10 @@ def rollback_orders(
     until_ms: int = 1_742_601_600_000,
 ) -> DataFrame:
     """Undo the changes that orders had in a period, by default 2025-03-20 and 21 (UTC)."""
-    hub = Hub(spark, data_dir)
-    changes = events_of(hub.records, ORDERS, CHANGES, before=True)
-    in_period = changes.where(f"source_ts_ms >= {from_ms} AND source_ts_ms < {until_ms}")
-    target = Target(spark, output_folder(spark, out_dir), ORDERS).create(hub.path("brz_orders"))
+    inputs = Inputs(spark, data_dir)
+    changes = events_of(inputs.records, ORDERS, CHANGES, before=True)
+    in_period = changes.where(F.col("source_ts_ms").between(from_ms, until_ms - 1))
+    target = Target(spark, output_folder(spark, out_dir), ORDERS).create(inputs.path("brz_orders"))
     return target.merge(undoing(in_period, ORDERS)).compact().read()
 
 
@@ -42,19 +45,18 @@ def repair_events_from_diff(
 
     The events carry the extract's time, and are returned as a merge would read them.
     """
-    hub = Hub(spark, data_dir)
-    repairs = repair_changes(hub.read("src_orders"), hub.read("brz_orders"), ORDERS)
+    inputs = Inputs(spark, data_dir)
+    repairs = repair_changes(inputs.read("src_orders"), inputs.read("brz_orders"), ORDERS)
     written = ParquetTable(spark, output_folder(spark, out_dir))
-    written.replace(as_landed(rows_to_records(repairs, ORDERS, "_op", str(ts_ms))))
-    values = [f"after.{name}" for name in ORDERS.value_names]
-    return events_of(written.read(), ORDERS).selectExpr("key.id", "op", *values)
+    written.replace(as_landed(rows_to_records(repairs, ORDERS, F.col("_op"), F.lit(ts_ms))))
+    return events_of(written.read(), ORDERS).select("key.id", "op", *ORDERS.values_in("after"))
 
 
 def resnapshot_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the customers that the latest snapshot no longer holds, and write a delete for each."""
     keys = CUSTOMERS.only()
-    vanished = absent_from_snapshot(events_of(Hub(spark, data_dir).records, keys), keys)
-    deletes = rows_to_records(vanished, keys, "'d'", "snapshot_ts_ms")
+    vanished = absent_from_snapshot(events_of(Inputs(spark, data_dir).records, keys), keys)
+    deletes = rows_to_records(vanished, keys, F.lit("d"), F.col("snapshot_ts_ms"))
     ParquetTable(spark, output_folder(spark, out_dir)).replace(as_landed(deletes))
     return vanished
 
@@ -63,19 +65,21 @@ def compact_landing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_hours: int = 48
 ) -> DataFrame:
     """Shrink the customers' landing table to its recent records and each id's last older event."""
-    records = of_tables(Hub(spark, data_dir).records, [CUSTOMERS])
-    horizon = records.selectExpr(f"max(append_time) - INTERVAL {keep_hours} HOURS").first()[0]
+    records = of_tables(Inputs(spark, data_dir).records, [CUSTOMERS])
+    newest = records.select(F.max("append_time")).first()[0]
+    horizon = newest and newest - timedelta(hours=keep_hours)
     landing = ParquetTable(spark, output_folder(spark, out_dir))
-    landing.replace(compacted(records, CUSTOMERS.only(), horizon))
-    is_recent = f"append_time >= {sql.literal(horizon)} AS is_recent"
-    return landing.read().selectExpr(*BROKER_POSITION, "append_time", "record_key", is_recent)
+    landing.replace(compacted(records, CUSTOMERS, horizon))
+    is_recent = (F.col("append_time") >= time_literal(horizon)).alias("is_recent")
+    return landing.read().select(*BROKER_POSITION, "append_time", "record_key", is_recent)
 
 
-def erase_deleted_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def erase_deleted_customers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Remove every record and replica row of deleted customers, and report what was removed."""
-    hub, folder = Hub(spark, data_dir), output_folder(spark, out_dir)
-    return erase_deleted(
-        ParquetTable(spark, f"{folder}/landing").create(RECORD_SCHEMA, hub.path("topic_records")),
-        Target(spark, f"{folder}/target", CUSTOMERS).create(hub.path("brz_customers")),
-        ParquetTable(spark, f"{folder}/erased"),
-    )
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    landing = ParquetTable(spark, f"{folder}/landing")
+    landing.create(RECORD_SCHEMA, inputs.path("topic_records"))
+    target = Target(spark, f"{folder}/target", CUSTOMERS).create(inputs.path("brz_customers"))
+    return erase_deleted(landing, target, ParquetTable(spark, f"{folder}/erased"))

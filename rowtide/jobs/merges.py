@@ -4,43 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.batch.capture import POSITION_MARK
-from rowtide.functions import times
-from rowtide.functions.ordering import BROKER_POSITION, MERGE_ORDER, POSITION_ORDER
-from rowtide.jobs.hub import CUSTOMERS, ORDERS, PARCELS, Hub, output_folder
-from rowtide.operators import change_table
-from rowtide.operators.decode import CHANGES, SOURCE_POS, decode, events_of, key_paths, row_image
-from rowtide.operators.latest import last_events, latest_per_key
+from rowtide.batch.merges import merge_arrival_days, merge_change_table
+from rowtide.execution import cached
+from rowtide.functions.ordering import BROKER_POSITION, MERGE_ORDER, POSITION_ORDER, Order
+from rowtide.jobs.inputs import Inputs, output_folder
+from rowtide.jobs.loads import FIRST_LOAD
+from rowtide.jobs.tables import CUSTOMERS, ORDERS, PARCELS
+from rowtide.operators.decode import CHANGES, SOURCE_POS, events_of, is_event
+from rowtide.operators.latest import last_events
 from rowtide.operators.load import bootstrap
 from rowtide.operators.merge import plan_merge
-from rowtide.storage.table import Batch
+from rowtide.plans.tables import TableSpec
 from rowtide.storage.targets import Target
 
-ARRIVAL_DAY_FEED = "arrival_day"
-
 
 def latest_change_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the customers' changes to the newest per id, which is what a merge applies."""
-    changes = events_of(Hub(spark, data_dir).records, CUSTOMERS, CHANGES)
-    values = [f"after.{name}" for name in CUSTOMERS.value_names]
-    columns = ["key.id", "op", *values, "source_ts_ms", "processed_ts_ms", *BROKER_POSITION]
-    return latest_per_key(_without_deleted_values(changes), key_paths(CUSTOMERS), MERGE_ORDER, columns)
+    changes = events_of(Inputs(spark, data_dir).records, CUSTOMERS, CHANGES)
+    return _newest_with_origin(changes, CUSTOMERS, MERGE_ORDER, "source_ts_ms", "processed_ts_ms")
 
 
 def latest_parcel_change_by_pos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each parcel's newest change by processing time and the source's numeric log position."""
     spec = PARCELS.only("carrier")
-    changes = events_of(Hub(spark, data_dir).records, spec, CHANGES, extra=SOURCE_POS)
-    columns = [*key_paths(spec), "op", "after.carrier", "source_pos", *BROKER_POSITION]
-    return latest_per_key(_without_deleted_values(changes), key_paths(spec), POSITION_ORDER, columns)
+    changes = events_of(Inputs(spark, data_dir).records, spec, CHANGES, extra=SOURCE_POS)
+    return _newest_with_origin(changes, spec, POSITION_ORDER, "source_pos")
 
 
 def merge_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all changes of customers, as one batch, into a copy of the existing replica."""
-    hub = Hub(spark, data_dir)
-    changes = last_events(events_of(hub.records, CUSTOMERS, CHANGES), CUSTOMERS, order=MERGE_ORDER)
+    inputs = Inputs(spark, data_dir)
+    changes = events_of(inputs.records, CUSTOMERS, CHANGES)
     target = Target(spark, output_folder(spark, out_dir), CUSTOMERS)
-    return target.create(hub.path("brz_customers")).merge(changes).compact().read()
+    target.create(inputs.path("brz_customers"))
+    return target.merge(last_events(changes, CUSTOMERS, order=MERGE_ORDER)).compact().read()
 
 
 def merge_orders_daily_batches(
@@ -48,33 +45,23 @@ def merge_orders_daily_batches(
 ) -> DataFrame:
     """Merge the orders' changes one arrival day after the other; a later day always overwrites.
 
-    Each day is committed with its number, and a restart reads only the days after the last one. So
-    run it on complete days.
+    Each day is committed with its number, and a restart goes on after the last one.
     """
-    hub = Hub(spark, data_dir)
-    target = Target(spark, output_folder(spark, out_dir), ORDERS).create(hub.path("brz_orders"))
-    records = hub.records.selectExpr("*", "unix_date(date(append_time)) AS _day")
-    if (last_day := target.table.marks.get(ARRIVAL_DAY_FEED)) is not None:
-        next_midnight = times.time_of_millis(str((last_day + 1) * times.DAY_MS))
-        records = records.where(f"append_time >= {next_midnight}")
-    daily_changes = latest_per_key(
-        events_of(records, ORDERS, CHANGES),
-        [*key_paths(ORDERS), "_day"],
-        MERGE_ORDER,
-        [*row_image(ORDERS), "op AS _op", "_day"],
-    )
-    return target.merge_batches(daily_changes, ARRIVAL_DAY_FEED, "_day").compact().read()
+    inputs = Inputs(spark, data_dir)
+    target = Target(spark, output_folder(spark, out_dir), ORDERS).create(inputs.path("brz_orders"))
+    return merge_arrival_days(inputs.records, target).read()
 
 
 def bootstrap_then_merge_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load an empty orders target from each order's newest snapshot row, then merge all changes."""
-    records = Hub(spark, data_dir).records
-    snapshot = bootstrap(decode(records, ORDERS), ORDERS, one_per_key=True)
-    changes = last_events(events_of(records, ORDERS, CHANGES), ORDERS, order=MERGE_ORDER)
     target = Target(spark, output_folder(spark, out_dir), ORDERS)
-    return target.append(snapshot, Batch("bootstrap", 0)).merge(changes).compact().read()
+    events = events_of(Inputs(spark, data_dir).records, ORDERS).drop("record_content")
+    with cached(events):
+        target.append(bootstrap(events, ORDERS, one_per_key=True), FIRST_LOAD)
+        target.merge(last_events(events.where(is_event(CHANGES)), ORDERS, order=MERGE_ORDER))
+    return target.compact().read()
 
 
 def merge_change_table_direct(
@@ -84,22 +71,22 @@ def merge_change_table_direct(
 
     The last position applied is committed with the rows, and a rerun reads only what follows it.
     """
-    hub = Hub(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
     target = Target(spark, output_folder(spark, out_dir), CUSTOMERS)
-    rows = change_table.applicable(hub.read("customers_ct"))
-    if applied := target.create(hub.path("brz_customers")).table.marks.get(POSITION_MARK):
-        rows = change_table.after_position(rows, **applied)
-    if position := change_table.last_position(rows):
-        target.merge(change_table.last_changes(rows, CUSTOMERS), marks={POSITION_MARK: position})
-    return target.compact().read()
+    target.create(inputs.path("brz_customers"))
+    return merge_change_table(inputs.read("customers_ct"), target).read()
 
 
 def merge_action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what a merge would do to each changed order, without writing anything."""
-    hub = Hub(spark, data_dir)
-    changes = last_events(events_of(hub.records, ORDERS, CHANGES), ORDERS, order=MERGE_ORDER)
-    return plan_merge(hub.read("brz_orders"), changes, ORDERS)
+    inputs = Inputs(spark, data_dir)
+    changes = last_events(events_of(inputs.records, ORDERS, CHANGES), ORDERS, order=MERGE_ORDER)
+    return plan_merge(inputs.read("brz_orders"), changes, ORDERS)
 
 
-def _without_deleted_values(changes: DataFrame) -> DataFrame:
-    return changes.selectExpr("* EXCEPT (after)", "IF(op = 'd', NULL, after) AS after")
+def _newest_with_origin(
+    changes: DataFrame, spec: TableSpec, order: Order, *shown: str
+) -> DataFrame:
+    origin = [*shown, *BROKER_POSITION]
+    newest = last_events(changes, spec, "op", *origin, order=order)
+    return newest.select(*spec.key_refs, "op", *spec.value_refs, *origin)

@@ -2,45 +2,49 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.jobs.hub import SERVER, Hub, output_folder
+from rowtide.jobs.inputs import Inputs, output_folder
+from rowtide.jobs.tables import SERVER
 from rowtide.operators import monitor
 from rowtide.streaming import traffic
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of offsets that are missing from each topic partition."""
-    return monitor.missing_offsets(Hub(spark, data_dir).records)
+    return monitor.missing_offsets(Inputs(spark, data_dir).records)
 
 
 def replication_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per topic how far landing is behind the broker, in records, bytes and time."""
-    hub = Hub(spark, data_dir)
-    return monitor.backlog(hub.records, hub.read("sink_commits"))
+    inputs = Inputs(spark, data_dir)
+    return monitor.backlog(inputs.records, inputs.read("sink_commits"))
 
 
 def connector_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per database how many records a restart of capture would send again."""
-    hub = Hub(spark, data_dir)
-    return monitor.beyond_stored_positions(hub.records, hub.read("connector_offsets"), SERVER)
+    inputs = Inputs(spark, data_dir)
+    return monitor.beyond_stored_positions(inputs.records, inputs.read("connector_offsets"), SERVER)
 
 
 def capture_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report exact daily statistics of the delay between commit and capture, per topic."""
-    return monitor.daily_capture_lag(Hub(spark, data_dir).records)
+    return monitor.daily_capture_lag(Inputs(spark, data_dir).records)
 
 
 def busiest_keys(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """List the keys with the most records in each topic, to find what skews a merge."""
-    return monitor.top_keys(Hub(spark, data_dir).records, top)
+    return monitor.top_keys(Inputs(spark, data_dir).records, top)
 
 
 def stream_hourly_change_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep count of each topic's snapshot rows, creates, updates and deletes per commit hour."""
-    counts = traffic.hourly_counts(Hub(spark, data_dir).topics.stream(), output_folder(spark, out_dir))
+    records = Inputs(spark, data_dir).topics.stream()
+    counts = traffic.hourly_counts(records, output_folder(spark, out_dir))
     counts.job.catch_up()
     return counts.table.read()
 
@@ -49,7 +53,7 @@ def stream_partition_activity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_pause_minutes: int = 60
 ) -> DataFrame:
     """Track each partition's unbroken stretches of arrivals; outages are the gaps between them."""
-    records = Hub(spark, data_dir).topics.stream()
-    activity = traffic.activity_stretches(records, output_folder(spark, out_dir), max_pause_minutes)
+    records, folder = Inputs(spark, data_dir).topics.stream(), output_folder(spark, out_dir)
+    activity = traffic.activity_stretches(records, folder, timedelta(minutes=max_pause_minutes))
     activity.job.catch_up()
     return activity.table.read()

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowtide.jobs.hub import CUSTOMERS, ORDERS, PRODUCTS, Hub
-from rowtide.operators import reconcile
+from rowtide.jobs.inputs import Inputs
+from rowtide.jobs.tables import CUSTOMERS, ORDERS, PRODUCTS
+from rowtide.operators import constraints, reconcile
 from rowtide.operators.decode import events_of
 from rowtide.operators.latest import last_events
 from rowtide.operators.load import live_rows
@@ -13,14 +15,15 @@ from rowtide.operators.load import live_rows
 
 def reconcile_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every customer id on which the source and the replica disagree."""
-    hub = Hub(spark, data_dir)
-    return reconcile.disagreements(hub.read("src_customers"), hub.read("brz_customers"), CUSTOMERS)
+    inputs = Inputs(spark, data_dir)
+    source, target = inputs.read("src_customers"), inputs.read("brz_customers")
+    return reconcile.disagreements(source, target, CUSTOMERS)
 
 
 def reconcile_order_ranges(spark: SparkSession, data_dir: str, width: int = 50) -> DataFrame:
     """Compare source and replica by ranges of order ids, so that only bad ranges are reloaded."""
-    hub = Hub(spark, data_dir)
-    source, target = hub.read("src_orders"), hub.read("brz_orders")
+    inputs = Inputs(spark, data_dir)
+    source, target = inputs.read("src_orders"), inputs.read("brz_orders")
     return reconcile.compare_ranges(source, target, ORDERS, width, "quantity")
 
 
@@ -28,24 +31,24 @@ def detect_target_desync(
     spark: SparkSession, data_dir: str, loaded_at_ms: int = 1_742_601_600_000
 ) -> DataFrame:
     """Check the orders replica against the events before its last load, 2025-03-22 by default."""
-    hub = Hub(spark, data_dir)
-    events = events_of(hub.records, ORDERS).where(f"source_ts_ms < {loaded_at_ms}")
-    expected = last_events(events, ORDERS, "source_ts_ms AS _source_ts_ms")
-    return reconcile.desynced_keys(expected, hub.read("brz_orders"), ORDERS)
+    inputs = Inputs(spark, data_dir)
+    events = events_of(inputs.records, ORDERS).where(F.col("source_ts_ms") < loaded_at_ms)
+    expected = last_events(events, ORDERS, F.col("source_ts_ms").alias("_source_ts_ms"))
+    return reconcile.desynced_keys(expected, inputs.read("brz_orders"), ORDERS)
 
 
 def target_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the not-null, unique and length rules that the customers replica does not enforce."""
-    replica = Hub(spark, data_dir).read("brz_customers")
-    return reconcile.constraint_violations(replica, CUSTOMERS, unique=["id", "email"])
+    replica = Inputs(spark, data_dir).read("brz_customers")
+    return constraints.constraint_violations(replica, CUSTOMERS, unique=["id", "email"])
 
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the live orders whose customer or product is deleted or was never seen."""
-    records = Hub(spark, data_dir).records
+    records = Inputs(spark, data_dir).records
     parents = {"purchaser": CUSTOMERS.only(), "product_id": PRODUCTS.only()}
     orders = ORDERS.only(*parents)
-    return reconcile.broken_foreign_keys(
+    return constraints.broken_foreign_keys(
         live_rows(events_of(records, orders), orders).withColumnRenamed("id", "order_id"),
         {column: last_events(events_of(records, spec), spec) for column, spec in parents.items()},
     )

@@ -6,20 +6,12 @@ from contextlib import suppress
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowtide.execution import for_each, small_table, union_all
-from rowtide.functions import sql
+from rowtide.execution import run_for_each, small_table, union_all
 from rowtide.functions.ordering import LOG_ORDER, MERGE_ORDER, SNAPSHOT_THEN_CHANGES
-from rowtide.jobs.hub import (
-    CUSTOMERS,
-    ORDERS,
-    PARCELS,
-    PRODUCTS,
-    REPLICATED_TABLES,
-    SHOP_TABLES,
-    Hub,
-    output_folder,
-)
+from rowtide.jobs.inputs import Inputs, output_folder
+from rowtide.jobs.tables import CUSTOMERS, ORDERS, PARCELS, PRODUCTS, REPLICATED_TABLES, SHOP_TABLES
 from rowtide.operators.decode import CHANGES
 from rowtide.storage.targets import GuardedTarget, Target
 from rowtide.streaming.evolution import WideningMerge
@@ -46,32 +38,33 @@ def replicate_database(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Returns the rows of all four targets, side by side in one set of columns.
     """
-    topics = Hub(spark, data_dir).topics
+    topics = Inputs(spark, data_dir).topics
     replication = Replication(spark, topics, SHOP_TABLES, output_folder(spark, out_dir))
     replication.catch_up()
-    tables = (
-        target.read().selectExpr(
-            f"{sql.literal(table.name)} AS table_name", f"{target.spec.keys[0].sql} AS _key", "*"
-        )
-        for table, target in replication.targets.items()
-    )
-    return union_all(tables).selectExpr("table_name", "_key AS id", *_SHOP_COLUMNS)
+    tables = []
+    for table, target in replication.targets.items():
+        (key,) = target.spec.key_refs
+        labels = {"table_name": F.lit(table.name), "id": F.col(key)}
+        tables.append(target.read().withColumns(labels))
+    return union_all(tables).select("table_name", "id", *_SHOP_COLUMNS)
 
 
 def replicate_parcels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replicate parcels, a table with a two-column key and the full range of source types."""
-    records, folder = Hub(spark, data_dir).topics.stream(), output_folder(spark, out_dir)
+    records, folder = Inputs(spark, data_dir).topics.stream(), output_folder(spark, out_dir)
     target = GuardedTarget(spark, f"{folder}/target", PARCELS, SNAPSHOT_THEN_CHANGES, cut_text=True)
     guarded_merge(records, target, folder).catch_up()
     return target.read()
 
 
-def stream_merge_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_merge_customers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep a copy of the customers replica current, safe against late events and replays."""
-    hub, folder = Hub(spark, data_dir), output_folder(spark, out_dir)
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
     target = GuardedTarget(spark, f"{folder}/target", CUSTOMERS, MERGE_ORDER)
-    target.start_from(hub.read("brz_customers"))
-    guarded_merge(hub.topics.stream(), target, folder, CHANGES).catch_up()
+    target.start_from(inputs.read("brz_customers"))
+    guarded_merge(inputs.topics.stream(), target, folder, CHANGES).catch_up()
     return target.read()
 
 
@@ -82,50 +75,53 @@ def stream_merge_orders_unguarded(
 
     Nothing is remembered per key, so this is the cheaper merge where events arrive in order.
     """
-    hub, folder = Hub(spark, data_dir), output_folder(spark, out_dir)
-    target = Target(spark, f"{folder}/target", ORDERS).create(hub.path("brz_orders"))
-    batch_wise_merge(hub.topics.stream(), target, folder).catch_up()
-    return target.read()
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    target = Target(spark, f"{folder}/target", ORDERS).create(inputs.path("brz_orders"))
+    batch_wise_merge(inputs.topics.stream(), target, folder).catch_up()
+    return target.compact().read()
 
 
 def stream_merge_with_new_column(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Replicate customers while the source gains columns, and return them with their phone."""
-    records, folder = Hub(spark, data_dir).topics.stream(), output_folder(spark, out_dir)
+    records, folder = Inputs(spark, data_dir).topics.stream(), output_folder(spark, out_dir)
     target = GuardedTarget(spark, f"{folder}/target", CUSTOMERS, LOG_ORDER)
     WideningMerge(records, target, folder).job.catch_up()
-    phone = "phone" if "phone" in target.spec.names else "NULL"
-    return target.read().selectExpr(*CUSTOMERS.names, f"string({phone}) AS phone")
+    phone = F.col("phone") if "phone" in target.spec.names else F.lit(None)
+    return target.read().select(*CUSTOMERS.names, phone.cast("string").alias("phone"))
 
 
 def reset_offsets_and_replay(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stop the products' replication, forget its read positions and replay into the same target."""
-    records, folder = Hub(spark, data_dir).topics.stream(), output_folder(spark, out_dir)
+    records, folder = Inputs(spark, data_dir).topics.stream(), output_folder(spark, out_dir)
     target = GuardedTarget(spark, f"{folder}/target", PRODUCTS, LOG_ORDER)
     job = guarded_merge(records, target, folder)
     job.catch_up()
     job.stop()
     job.reset_positions()
     job.catch_up()
-    return target.read("_source_ts_ms AS source_ts_ms")
+    return target.read(F.col("_source_ts_ms").alias("source_ts_ms"))
 
 
-def job_lifecycle_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def job_lifecycle_status(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Take each captured table's job through its life cycle, and report its state and progress.
 
     A job is created suspended, catches up, and is resumed, paused, restarted and stopped. A listed
     table that has no definition is reported as failed.
     """
-    hub = Hub(spark, data_dir)
-    listed = hub.captured()
+    inputs = Inputs(spark, data_dir)
+    listed = inputs.captured()
     specs = [spec for spec in REPLICATED_TABLES if spec.id in listed]
-    replication = Replication(spark, hub.topics, specs, output_folder(spark, out_dir))
+    replication = Replication(spark, inputs.topics, specs, output_folder(spark, out_dir))
     replication.landing_job.catch_up()
 
-    outcomes = dict(zip(replication.merges, for_each(spark, replication.merges.values(), _drill)))
+    merges = replication.merges
+    outcomes = dict(zip(merges, run_for_each(spark, merges.values(), _cycle), strict=True))
     undefined = (State.FAILED, State.FAILED, "the table has no definition")
     jobs = small_table(
         spark,
@@ -135,7 +131,7 @@ def job_lifecycle_status(spark: SparkSession, data_dir: str, out_dir: str | None
     return jobs.join(replication.progress(), "table_id", "left").fillna(0)
 
 
-def _drill(job: StreamJob) -> tuple[str, str, str | None]:
+def _cycle(job: StreamJob) -> tuple[str, str, str | None]:
     states = [job.state]
     for step in (job.catch_up, job.resume, job.pause, job.restart, job.stop):
         with suppress(StreamingQueryException):

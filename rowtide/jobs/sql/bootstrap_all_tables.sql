@@ -15,7 +15,8 @@ WITH target_rows AS (
     UNION ALL
     SELECT 'products_on_hand', to_json(t) FROM (
         SELECT DISTINCT id AS product_id,
-            TRY_CAST(regexp_extract((new->'quantity')::VARCHAR, '^-?[0-9]+$') AS INTEGER) AS quantity
+            TRY_CAST(regexp_extract((new->'quantity')::VARCHAR, '^-?[0-9]+$') AS INTEGER)
+                AS quantity
         FROM log_events WHERE table_name = 'products_on_hand' AND op = 'r') t
     UNION ALL
     SELECT 'parcels', to_json(t) FROM (

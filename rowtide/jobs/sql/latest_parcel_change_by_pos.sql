@@ -1,4 +1,4 @@
-SELECT id AS order_id, parcel_no, op, carrier,
+SELECT id AS order_id, parcel_no, op, if(op = 'd', NULL, carrier) AS carrier,
     TRY_CAST(regexp_extract((payload->'$.source.pos')::VARCHAR, '^-?[0-9]+$') AS BIGINT)
         AS source_pos,
     partition_no, offset_no

@@ -1,4 +1,6 @@
-WITH given AS (SELECT nullif(regexp_replace(COLUMNS(*), '^ +| +$', '', 'g'), '') FROM parcels_export),
+WITH given AS (
+    SELECT nullif(regexp_replace(COLUMNS(*), '^ +| +$', '', 'g'), '') FROM parcels_export
+),
 typed AS (
     SELECT g AS raw,
         TRY_CAST(regexp_extract(g.order_id, '^-?\d+$') AS BIGINT) AS order_id,
@@ -15,9 +17,11 @@ typed AS (
         TRY_CAST(regexp_extract(g.ship_date, '^\d{4}-\d\d-\d\d$') AS DATE) AS ship_date,
         try_strptime(regexp_extract(g.packed_at, '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}$'),
                      '%Y-%m-%d %H:%M:%S.%g') AS packed_at,
-        try_strptime(regexp_extract(g.promised_at, '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d [+-]\d\d:\d\d$'),
+        try_strptime(regexp_extract(g.promised_at,
+                                    '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d [+-]\d\d:\d\d$'),
                      '%Y-%m-%d %H:%M:%S %z') AS promised_at,
-        CASE WHEN regexp_full_match(g.seal, '0x([0-9a-fA-F]{2})*') THEN unhex(g.seal[3:]) END AS seal
+        CASE WHEN regexp_full_match(g.seal, '0x([0-9a-fA-F]{2})*')
+             THEN unhex(g.seal[3:]) END AS seal
     FROM given g
 )
 SELECT * EXCLUDE (raw),

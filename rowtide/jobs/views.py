@@ -4,35 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.functions import sql
+from rowtide.functions.columns import none_null
 from rowtide.functions.ordering import CHANGE_IDENTITY
 from rowtide.functions.times import HOUR_MS
-from rowtide.jobs.hub import (
-    CUSTOMERS,
-    ORDERS,
-    PARCELS,
-    PRODUCTS,
-    REPLICATED_TABLES,
-    STOCK,
-    Hub,
-    output_folder,
-)
+from rowtide.jobs.inputs import Inputs, output_folder
+from rowtide.jobs.tables import CUSTOMERS, ORDERS, PARCELS, PRODUCTS, REPLICATED_TABLES, STOCK
 from rowtide.operators.decode import events_of
 from rowtide.plans.tables import TableSpec
 from rowtide.streaming.history import VersionHistory
-from rowtide.streaming.stateful import AppendedTable, CurrentRows, distinct_events, matched_within
+from rowtide.streaming.job import FileJob
+from rowtide.streaming.stateful import CurrentRows, distinct_events, matched_within
 from rowtide.streaming.views import Link, LiveTotals, WideView
 
 
-def stream_current_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_current_stock(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep each product's stock as stream state, and return the last state published for it."""
-    stock = CurrentRows(Hub(spark, data_dir).topics.stream(), STOCK, output_folder(spark, out_dir))
+    records = Inputs(spark, data_dir).topics.stream()
+    stock = CurrentRows(records, STOCK, output_folder(spark, out_dir))
     stock.job.catch_up()
     return stock.published.read().selectExpr(
-        "product_id",
-        "_op = 'd' AS is_deleted",
-        "IF(_op = 'd', NULL, quantity) AS quantity",
-        "_source_ts_ms AS source_ts_ms",
+        "product_id", "_op = 'd' AS is_deleted", "quantity", "_source_ts_ms AS source_ts_ms"
     )
 
 
@@ -40,15 +33,18 @@ def stream_dedupe_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, remember_for: str | None = None
 ) -> DataFrame:
     """Turn the at-least-once topics into a table that holds each source change exactly once."""
-    events = distinct_events(Hub(spark, data_dir).topics.stream(), REPLICATED_TABLES, remember_for)
-    clean = AppendedTable("distinct events", events, output_folder(spark, out_dir))
-    clean.job.catch_up()
-    return clean.read().selectExpr("topic", "key_text", *CHANGE_IDENTITY)
+    records = Inputs(spark, data_dir).topics.stream()
+    events = distinct_events(records, REPLICATED_TABLES, remember_for)
+    clean = FileJob("distinct events", events, output_folder(spark, out_dir), compression="zstd")
+    clean.catch_up()
+    return clean.read().select("topic", "key_text", *CHANGE_IDENTITY)
 
 
-def stream_history_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_history_products(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Maintain the products' version history, correcting intervals when events arrive late."""
-    records = Hub(spark, data_dir).topics.stream()
+    records = Inputs(spark, data_dir).topics.stream()
     history = VersionHistory(records, PRODUCTS, output_folder(spark, out_dir))
     history.job.catch_up()
     return history.read()
@@ -58,7 +54,7 @@ def stream_units_per_product(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the live orders and units per product current as orders change, move and go."""
-    records = Hub(spark, data_dir).topics.stream()
+    records = Inputs(spark, data_dir).topics.stream()
     units = LiveTotals(records, ORDERS, "product_id", "quantity", output_folder(spark, out_dir))
     units.job.catch_up()
     return units.totals.read().toDF("product_id", "live_orders", "units")
@@ -70,7 +66,8 @@ def stream_orders_view(spark: SparkSession, data_dir: str, out_dir: str | None =
         Link("purchaser", CUSTOMERS, {"last_name": "last_name", "email": "email"}),
         Link("product_id", PRODUCTS, {"name": "product_name"}),
     ]
-    view = WideView(Hub(spark, data_dir).topics.stream(), ORDERS, links, output_folder(spark, out_dir))
+    records = Inputs(spark, data_dir).topics.stream()
+    view = WideView(records, ORDERS, links, output_folder(spark, out_dir))
     view.job.catch_up()
     return view.read().selectExpr(
         "id AS order_id",
@@ -88,17 +85,17 @@ def stream_match_orders_to_parcels(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, within_hours: int = 72
 ) -> DataFrame:
     """Match new orders with the parcels that the depot created for them within a time limit."""
-    records = Hub(spark, data_dir).topics.stream()
-    orders = _creations(records, ORDERS).toDF("order_id", "order_ts_ms")
-    parcels = _creations(records, PARCELS).toDF("order_id", "parcel_no", "parcel_ts_ms")
-    pairs = matched_within(
-        orders, parcels, "order_id", "order_ts_ms", "parcel_ts_ms", within_hours * HOUR_MS
-    ).selectExpr("order_id", "order_ts_ms", "parcel_no", "parcel_ts_ms - order_ts_ms AS wait_ms")
-    matches = AppendedTable("orders and parcels", pairs, output_folder(spark, out_dir))
-    matches.job.catch_up()
+    records = Inputs(spark, data_dir).topics.stream()
+    orders = _creations(records, ORDERS).toDF("order_id", "earlier_ms")
+    parcels = _creations(records, PARCELS).toDF("order_id", "parcel_no", "later_ms")
+    pairs = matched_within(orders, parcels, "order_id", within_hours * HOUR_MS).selectExpr(
+        "order_id", "earlier_ms AS order_ts_ms", "parcel_no", "later_ms - earlier_ms AS wait_ms"
+    )
+    matches = FileJob("orders and parcels", pairs, output_folder(spark, out_dir))
+    matches.catch_up()
     return matches.read()
 
 
 def _creations(records: DataFrame, spec: TableSpec) -> DataFrame:
-    columns = [*(f"after.{column.sql}" for column in spec.keys), "source_ts_ms"]
-    return events_of(records, spec.only(), ["c"]).where(sql.none_null(columns)).selectExpr(*columns)
+    columns = [*spec.keys_in("after"), "source_ts_ms"]
+    return events_of(records, spec.only(), ["c"]).where(none_null(columns)).select(*columns)

@@ -3,33 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowtide.execution import union_all
-from rowtide.functions import sql
-from rowtide.functions.ordering import BROKER_POSITION, CHANGE_IDENTITY, LOG_ORDER, MERGE_ORDER
+from rowtide.functions.columns import differing_fields
+from rowtide.functions.ordering import (
+    BROKER_POSITION,
+    CHANGE_IDENTITY,
+    LOG_ORDER,
+    MERGE_ORDER,
+    sort_key,
+)
 from rowtide.operators import change_table
-from rowtide.operators.decode import POSITION, key_paths
-from rowtide.operators.history import first_copies
-from rowtide.operators.latest import aggregate, latest_per_key
-from rowtide.operators.sequence import Sequences, previous, running_max
+from rowtide.operators.decode import row_image
+from rowtide.operators.latest import first_copies, latest_per_key
+from rowtide.operators.sliced_window import SlicedWindow, previous, running_max
+from rowtide.plans.records import POSITION
 from rowtide.plans.tables import TableSpec
 from rowtide.storage.scratch import Scratch
 
 
 def continuity_breaks(events: DataFrame, spec: TableSpec) -> DataFrame:
     """Updates and deletes whose before image is not the after image of the event before them."""
-    keys = key_paths(spec)
+    keys = spec.keys_in("key")
     changes = first_copies(events, keys, "key", "before", "after")
+    differing = differing_fields(F.col("before"), F.col("earlier.after"), spec.value_names)
     return (
-        Sequences(keys, LOG_ORDER)
-        .annotate(changes, earlier=previous("struct(op, source_ts_ms, after)"))
+        SlicedWindow(keys, LOG_ORDER)
+        .annotate(changes, earlier=previous(F.struct("op", "source_ts_ms", "after")))
         .where("op IN ('u', 'd') AND earlier.op <> 'd'")
-        .selectExpr(
+        .select(
             *BROKER_POSITION,
             *keys,
             "source_ts_ms",
-            "earlier.source_ts_ms AS previous_ts_ms",
-            f"{sql.differing_fields('before', 'earlier.after', spec.value_names)} AS differing_columns",
+            F.col("earlier.source_ts_ms").alias("previous_ts_ms"),
+            differing.alias("differing_columns"),
         )
         .where("differing_columns <> ''")
     )
@@ -38,75 +46,67 @@ def continuity_breaks(events: DataFrame, spec: TableSpec) -> DataFrame:
 def impossible_operations(keyed_events: DataFrame) -> DataFrame:
     """Creates of live rows, and updates and deletes of absent ones, in any number of tables."""
     keys = ["topic", "key_text"]
-    was_absent = "(previous_op IS NULL OR previous_op = 'd')"
-    anomaly = sql.first_that_applies(
-        {
-            "create_on_live": f"op = 'c' AND NOT {was_absent}",
-            "update_on_absent": f"op = 'u' AND {was_absent}",
-            "delete_on_absent": f"op = 'd' AND {was_absent}",
-        }
+    op, was_absent = F.col("op"), F.isnull("previous_op") | (F.col("previous_op") == "d")
+    anomaly = (
+        F.when((op == "c") & ~was_absent, "create_on_live")
+        .when((op == "u") & was_absent, "update_on_absent")
+        .when((op == "d") & was_absent, "delete_on_absent")
     )
     return (
-        Sequences(keys, LOG_ORDER)
+        SlicedWindow(keys, LOG_ORDER)
         .annotate(first_copies(keyed_events, keys, *keys), previous_op=previous("op"))
-        .selectExpr(*POSITION, "key_text", f"{anomaly} AS anomaly", "previous_op")
+        .select(*POSITION, "key_text", anomaly.alias("anomaly"), "previous_op")
         .where("anomaly IS NOT NULL")
     )
 
 
 def order_conflicts(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys for which a merge by processing time keeps another change than the source did."""
-    values = sql.struct(["true", *(f"after.{column.sql}" for column in spec.values)])
-    candidate = f"struct({sql.struct(CHANGE_IDENTITY)} AS change, {values} AS content)"
-    winners = aggregate(
-        changes,
-        key_paths(spec),
-        f"max_by({candidate}, {sql.struct(MERGE_ORDER)}) AS _merged",
-        f"max_by({candidate}, {sql.struct(LOG_ORDER)}) AS _logged",
+    candidate = F.struct(
+        F.struct(*CHANGE_IDENTITY).alias("change"), F.struct(*row_image(spec)).alias("row")
+    )
+    winners = changes.groupBy(*spec.keys_in("key")).agg(
+        F.max_by(candidate, sort_key(MERGE_ORDER)).alias("_merged"),
+        F.max_by(candidate, sort_key(LOG_ORDER)).alias("_logged"),
     )
     return winners.where("NOT _merged.change <=> _logged.change").selectExpr(
-        *(column.sql for column in spec.keys),
+        *spec.key_refs,
         "_merged.change.op AS merge_op",
         "_merged.change.source_ts_ms AS merge_ts_ms",
         "_logged.change.op AS log_op",
         "_logged.change.source_ts_ms AS log_ts_ms",
-        "NOT _merged.content <=> _logged.content AS values_differ",
+        "NOT _merged.row <=> _logged.row AS values_differ",
     )
 
 
 def overtaken(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Changes that arrived strictly after a change of their key that was committed later."""
-    keys = key_paths(spec)
+    keys = spec.keys_in("key")
     # Equal arrivals are sorted by commit time, so they never overtake one another.
     arrival_order = ("append_time", "source_ts_ms", *BROKER_POSITION)
-    arrivals = changes.where("source_ts_ms IS NOT NULL").selectExpr("key", "op", *arrival_order)
+    arrivals = changes.where("source_ts_ms IS NOT NULL").select("key", "op", *arrival_order)
+    behind = F.try_subtract("newest_ms", "source_ts_ms")
     return (
-        Sequences(keys, arrival_order)
+        SlicedWindow(keys, arrival_order)
         .annotate(arrivals.distinct(), newest_ms=running_max("source_ts_ms"))
         .where("newest_ms > source_ts_ms")
-        .selectExpr(
-            *BROKER_POSITION,
-            *keys,
-            "op",
-            "source_ts_ms",
-            "try_subtract(newest_ms, source_ts_ms) AS behind_ms",
-        )
+        .select(*BROKER_POSITION, *keys, "op", "source_ts_ms", behind.alias("behind_ms"))
     )
 
 
 def absent_from_snapshot(events: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys that the log shows as live although the latest snapshot did not hold them."""
-    keys = key_paths(spec)
+    keys, committed = spec.keys_in("key"), F.col("source_ts_ms")
     last = Scratch(events.sparkSession).save(
         latest_per_key(
-            events.where("source_ts_ms IS NOT NULL"),
+            events.where(committed.isNotNull()),
             keys,
             LOG_ORDER,
-            [*keys, "op AS last_op", "source_ts_ms AS last_ts_ms"],
-            "max(IF(op = 'r', source_ts_ms, NULL)) AS snapshot_ts_ms",
+            [*keys, F.col("op").alias("last_op"), committed.alias("last_ts_ms")],
+            snapshot_ts_ms=F.max(F.when(F.col("op") == "r", committed)),
         )
     )
-    latest_snapshot = last.selectExpr("max(snapshot_ts_ms)").scalar()
+    latest_snapshot = last.select(F.max("snapshot_ts_ms")).scalar()
     return last.withColumn("snapshot_ts_ms", latest_snapshot).where(
         "last_op <> 'd' AND last_ts_ms < snapshot_ts_ms"
     )
@@ -114,19 +114,19 @@ def absent_from_snapshot(events: DataFrame, spec: TableSpec) -> DataFrame:
 
 def undelivered(change_rows: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """A change table's changes that the topic lacks: ``lost`` behind its head, else ``pending``."""
-    ops = {"d": change_table.DELETE, "c": change_table.INSERT, "u": change_table.AFTER_UPDATE}
-    op = sql.first_that_applies({op: f"op_code = {code}" for op, code in ops.items()})
-    keys = [column.sql for column in spec.keys]
-    identity = ["commit_lsn", "change_lsn", "op", *keys]
-    delivered = Scratch(changes.sparkSession).save(
-        changes.selectExpr("commit_lsn", "change_lsn", "op", *key_paths(spec), "true AS _delivered")
+    identity = ["commit_lsn", "change_lsn", "op", "key"]
+    delivered = Scratch(changes.sparkSession).save(changes.select(*identity))
+    made = change_table.with_outcome(change_rows).select(
+        *change_table.position_columns(),
+        F.col("_op").alias("op"),
+        F.struct(*spec.key_refs).alias("key"),
     )
-    made = change_rows.selectExpr(
-        *change_table.POSITION_AS_TEXT, f"{op} AS op", *keys, "false AS _delivered"
-    ).where("op IS NOT NULL")
+    is_lost = F.col("commit_lsn") <= delivered.select(F.max("commit_lsn")).scalar()
     return (
-        aggregate(union_all([made, delivered]), identity, "bool_or(_delivered) AS _delivered")
-        .where("NOT _delivered")
-        .withColumn("_head", delivered.selectExpr("max(commit_lsn)").scalar())
-        .selectExpr(*identity, "IF(commit_lsn <= _head, 'lost', 'pending') AS status")
+        union_all([made, delivered.withColumn("delivered", F.lit(True))])
+        .groupBy(*identity)
+        .agg(F.count("delivered").alias("deliveries"))
+        .where("deliveries = 0")
+        .select("commit_lsn", "change_lsn", "op", "key.*")
+        .withColumn("status", F.when(is_lost, "lost").otherwise("pending"))
     )

@@ -7,50 +7,92 @@ that share the first three.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
 
-from rowtide.functions import sql
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rowtide.functions.columns import differing_fields, names_where, none_null
 from rowtide.functions.lsn import lsn_bytes, lsn_text, mask_flags
+from rowtide.functions.ordering import sort_key
 from rowtide.functions.times import epoch_millis
 from rowtide.operators.joins import lookup
-from rowtide.operators.latest import aggregate, latest_per_key
+from rowtide.operators.latest import latest_per_key
 from rowtide.plans.tables import TableSpec
 
 # The values of op_code.
 DELETE, INSERT, BEFORE_UPDATE, AFTER_UPDATE = 1, 2, 3, 4
 
-CHANGE = ("start_lsn", "seqval", "command_id")
-ROW_ORDER = (*CHANGE, "op_code")
-POSITION_AS_TEXT = (f"{lsn_text('start_lsn')} AS commit_lsn", f"{lsn_text('seqval')} AS change_lsn")
+# The names under which the source database itself exposes a change table's own columns.
+NATIVE_COLUMNS = {
+    "__$start_lsn": "start_lsn",
+    "__$end_lsn": "end_lsn",
+    "__$seqval": "seqval",
+    "__$operation": "op_code",
+    "__$update_mask": "update_mask",
+    "__$command_id": "command_id",
+}
+
+_CHANGE = ("start_lsn", "seqval", "command_id")
+_ROW_ORDER = (*_CHANGE, "op_code")
+
+
+class Position(NamedTuple):
+    """A place in the source's log, as envelopes spell it. A missing part sorts lowest."""
+
+    commit_lsn: str | None = None
+    change_lsn: str | None = None
+
+
+def from_native_names(rows: DataFrame) -> DataFrame:
+    """A change table that was read straight from the source, under this library's column names."""
+    return rows.withColumnsRenamed(NATIVE_COLUMNS)
+
+
+def position_columns() -> list[Column]:
+    """A row's ``commit_lsn`` and ``change_lsn``."""
+    return [lsn_text("start_lsn").alias("commit_lsn"), lsn_text("seqval").alias("change_lsn")]
 
 
-def in_lsn_range(rows: DataFrame, from_lsn: str | None = None, to_lsn: str | None = None) -> DataFrame:
+def outcome() -> Column:
+    """The operation of a row that says what a target should hold, and null for any other row."""
+    code = F.col("op_code")
+    return F.when(code == DELETE, "d").when(code == INSERT, "c").when(code == AFTER_UPDATE, "u")
+
+
+def with_outcome(rows: DataFrame) -> DataFrame:
+    """The deletes, inserts and new update images, each with its operation as ``_op``."""
+    is_applicable = F.col("op_code").isin(DELETE, INSERT, AFTER_UPDATE)
+    return rows.where(is_applicable).withColumn("_op", outcome())
+
+
+def in_lsn_range(
+    rows: DataFrame, from_lsn: str | None = None, to_lsn: str | None = None
+) -> DataFrame:
     """The rows committed between two positions, both included. The bounds reach the file scan."""
-    low, high = (lsn_bytes(bound) if bound else None for bound in (from_lsn, to_lsn))
-    if low and high and low > high:
+    if from_lsn and to_lsn and lsn_bytes(from_lsn) > lsn_bytes(to_lsn):
         raise ValueError(f"from_lsn {from_lsn} is above to_lsn {to_lsn}")
-    bounds = {">=": low, "<=": high}
-    return rows.where(
-        sql.all_of(f"start_lsn {sign} {sql.literal(lsn)}" for sign, lsn in bounds.items() if lsn)
-    )
+    if from_lsn:
+        rows = rows.where(F.col("start_lsn") >= lsn_bytes(from_lsn))
+    if to_lsn:
+        rows = rows.where(F.col("start_lsn") <= lsn_bytes(to_lsn))
+    return rows
 
 
-def after_position(rows: DataFrame, commit_lsn: str | None, change_lsn: str | None) -> DataFrame:
-    """The rows strictly above a stored position. A missing part sorts lowest."""
-    if commit_lsn is None:
-        return rows
-    rest = in_lsn_range(rows, from_lsn=commit_lsn)
-    if change_lsn is None:
+def after_position(rows: DataFrame, position: Position) -> DataFrame:
+    """The rows strictly above a position."""
+    rest = in_lsn_range(rows, from_lsn=position.commit_lsn)
+    if not all(position):
         return rest
-    commit, change = sql.literal(lsn_bytes(commit_lsn)), sql.literal(lsn_bytes(change_lsn))
-    return rest.where(f"start_lsn > {commit} OR seqval > {change}")
+    commit, change = map(lsn_bytes, position)
+    return rest.where((F.col("start_lsn") > commit) | (F.col("seqval") > change))
 
 
-def last_position(rows: DataFrame) -> dict[str, str] | None:
-    """The greatest ``commit_lsn`` and ``change_lsn`` among the rows; None if there are none."""
-    top = rows.selectExpr("max(struct(start_lsn, seqval)) AS top").selectExpr("top.*")
-    position = top.selectExpr(*POSITION_AS_TEXT).first().asDict()
-    return position if position["commit_lsn"] else None
+def last_position(rows: DataFrame) -> Position | None:
+    """The greatest position among the rows; None if there are none."""
+    top = rows.select("start_lsn", "seqval").orderBy(F.desc("start_lsn"), F.desc("seqval")).limit(1)
+    found = top.select(*position_columns()).first()
+    return Position(*found) if found else None
 
 
 def pair_up(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -58,84 +100,68 @@ def pair_up(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     Half an update, or a row with an unknown code, has a ``reason`` instead of an ``op``.
     """
-    row = sql.struct(column.sql for column in spec.columns)
-    is_before = f"op_code IN ({DELETE}, {BEFORE_UPDATE})"
-    changes = aggregate(
-        rows,
-        [*CHANGE, f"IF(op_code = {AFTER_UPDATE}, {BEFORE_UPDATE}, op_code) AS _kind"],
-        f"any_value(IF({is_before}, {row}, NULL), true) AS before",
-        f"any_value(IF({is_before}, NULL, {row}), true) AS after",
-        "max(op_code) AS op_code",
-        "max_by(update_mask, op_code) AS update_mask",
-    )
-    op = sql.first_that_applies(
-        {
-            "d": f"_kind = {DELETE}",
-            "c": f"_kind = {INSERT}",
-            "u": "before IS NOT NULL AND after IS NOT NULL",
-        }
+    code, row = F.col("op_code"), F.struct(*spec.refs)
+    is_before, is_half = code.isin(DELETE, BEFORE_UPDATE), code.isin(BEFORE_UPDATE, AFTER_UPDATE)
+    changes = rows.groupBy(*_CHANGE, F.when(~is_half, code).alias("_kind")).agg(
+        F.any_value(F.when(is_before, row), ignoreNulls=True).alias("before"),
+        F.any_value(F.when(~is_before, row), ignoreNulls=True).alias("after"),
+        F.max(code).alias("op_code"),
+        F.max_by("update_mask", code).alias("update_mask"),
     )
-    reason = sql.only_if("op IS NULL", f"IF(_kind = {BEFORE_UPDATE}, 'unpaired', 'unknown_op_code')")
-    return changes.selectExpr("*", f"{op} AS op", *POSITION_AS_TEXT).selectExpr(
-        "* EXCEPT (_kind)", f"{reason} AS reason"
+    is_unpaired = is_half & ~none_null(["before", "after"])
+    reason = F.when(is_unpaired, "unpaired").when(outcome().isNull(), "unknown_op_code")
+    op = F.when(~is_unpaired, outcome())
+    return changes.drop("_kind").select(
+        "*", *position_columns(), op.alias("op"), reason.alias("reason")
     )
 
 
 def with_commit_times(changes: DataFrame, commit_times: DataFrame) -> DataFrame:
     """Add ``source_ts_ms``, which is null for a transaction whose commit time is not known."""
-    times = commit_times.selectExpr("start_lsn", f"{epoch_millis('commit_time')} AS source_ts_ms")
+    times = commit_times.select("start_lsn", epoch_millis("commit_time").alias("source_ts_ms"))
     return lookup(changes, times, ["start_lsn"])
 
 
-def applicable(rows: DataFrame) -> DataFrame:
-    """The rows that say what a target should hold: deletes, inserts and new update images."""
-    return rows.where(sql.is_in("op_code", (DELETE, INSERT, AFTER_UPDATE)))
-
-
 def last_changes(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each key's last applicable row, ready to be merged."""
-    op = f"CASE op_code WHEN {DELETE} THEN 'd' WHEN {INSERT} THEN 'c' ELSE 'u' END AS _op"
-    keys = [column.sql for column in spec.keys]
-    return latest_per_key(applicable(rows), keys, ROW_ORDER, [*map(sql.quoted, spec.names), op])
+    """Each key's last delete, insert or new update image, ready to be merged."""
+    return latest_per_key(with_outcome(rows), spec.key_refs, _ROW_ORDER, [*spec.refs, "_op"])
 
 
 def net_changes(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """What all rows of a key amount to. A key that came and went again gives nothing."""
-    known = rows.where(f"op_code BETWEEN {DELETE} AND {AFTER_UPDATE}")
-    columns = [column.sql for column in spec.columns]
-    keys = [column.sql for column in spec.keys]
+    known = rows.where(F.col("op_code").between(DELETE, AFTER_UPDATE))
     folded = latest_per_key(
-        known.selectExpr(*ROW_ORDER, *columns).distinct(),
-        keys,
-        ROW_ORDER,
-        [*columns, "start_lsn", f"op_code <> {DELETE} AS _exists"],
-        f"min_by(op_code, {sql.struct(ROW_ORDER)}) <> {INSERT} AS _existed",
-        "count(*) AS rows_folded",
+        known.select(*_ROW_ORDER, *spec.refs).distinct(),
+        spec.key_refs,
+        _ROW_ORDER,
+        [*spec.refs, "start_lsn", "op_code"],
+        _first_code=F.min_by("op_code", sort_key(_ROW_ORDER)),
+        rows_folded=F.count("*"),
     )
-    net_op = sql.first_that_applies({"c": "NOT _existed", "d": "NOT _exists", "u": "true"})
-    return folded.where("_existed OR _exists").selectExpr(
-        *keys,
-        f"{net_op} AS net_op",
-        *(column.sql for column in spec.values),
-        f"{lsn_text('start_lsn')} AS last_commit_lsn",
+    existed, exists = F.col("_first_code") != INSERT, F.col("op_code") != DELETE
+    return folded.where(existed | exists).select(
+        *spec.key_refs,
+        F.when(~existed, "c").when(~exists, "d").otherwise("u").alias("net_op"),
+        *spec.value_refs,
+        lsn_text("start_lsn").alias("last_commit_lsn"),
         "rows_folded",
     )
 
 
 def audit_masks(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Per update, the columns that its mask flags and those that really changed."""
-    halves = rows.where(sql.is_in("op_code", (BEFORE_UPDATE, AFTER_UPDATE)))
+    halves = rows.where(F.col("op_code").isin(BEFORE_UPDATE, AFTER_UPDATE))
     flags = {name: mask_flags("update_mask", index) for index, name in enumerate(spec.names)}
     return (
         pair_up(halves, spec)
         .where("op = 'u'")
-        .selectExpr(
+        .select(
             "commit_lsn",
             "change_lsn",
             "command_id",
-            *(f"after.{column.sql}" for column in spec.keys),
-            f"{sql.all_that_apply(flags)} AS flagged",
-            f"{sql.differing_fields('before', 'after', spec.names)} AS changed",
+            *spec.keys_in("after"),
+            names_where(flags).alias("flagged"),
+            differing_fields(F.col("before"), F.col("after"), spec.names).alias("changed"),
         )
-        .selectExpr("*", "flagged = changed AS agrees")
+        .withColumn("agrees", F.col("flagged") == F.col("changed"))
     )

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions import sql
 from rowtide.functions.casts import from_text, from_typed
-from rowtide.operators.latest import aggregate
+from rowtide.functions.columns import named, names_where
 from rowtide.plans.tables import TableSpec
 
 
@@ -20,33 +20,39 @@ def conform(
     the first failure stops the job instead. With ``exported_text`` all values are text: spaces
     around them are stripped, empty text is null, and only the export's exact spellings are read.
     """
+    given = {column.name: F.col(column.ref) for column in spec.columns}
+    if exported_text:
+        given = {name: F.nullif(F.trim(text), F.lit("")) for name, text in given.items()}
     cast = from_text if exported_text else from_typed
-    columns = [column.sql for column in spec.columns]
-    given = {name: f"nullif(trim({name}), '')" if exported_text else name for name in columns}
-    typed = rows.selectExpr(
-        *(f"{cast(given[column.sql], column)} AS {column.sql}" for column in spec.columns),
-        *(f"{value} IS NOT NULL AS _given{index}" for index, value in enumerate(given.values())),
-        f"{sql.struct(columns)} AS _raw",
+    typed = rows.select(
+        *(cast(given[column.name], column).alias(column.name) for column in spec.columns),
+        F.struct(*named(given)).alias("_given"),
+        F.struct(*spec.refs).alias("_raw"),
     )
+
     failed = {
-        column.name: f"_given{index} AND {column.sql} IS NULL"
-        for index, column in enumerate(spec.columns)
+        column.name: F.isnotnull(f"_given.{column.ref}") & F.isnull(column.ref)
+        for column in spec.columns
     }
-    failures = " + ".join(f"int({condition})" for condition in failed.values())
-    conformed = typed.selectExpr("*", f"{failures} AS failed_casts").selectExpr(
-        *columns,
-        f"IF(failed_casts > 0, {sql.all_that_apply(failed)}, '') AS bad_columns",
+    counted = typed.withColumn("failed_casts", sum(flag.cast("int") for flag in failed.values()))
+    has_failed = F.col("failed_casts") > 0
+    conformed = counted.select(
+        *spec.refs,
+        F.when(has_failed, names_where(failed)).otherwise("").alias("bad_columns"),
         "failed_casts",
-        "IF(failed_casts > 0, _raw, NULL) AS raw",
+        F.when(has_failed, F.col("_raw")).alias("raw"),
     )
     if not strict:
         return conformed
-    message = f"concat({sql.literal(f'cannot conform {spec.id}: ')}, bad_columns)"
-    return conformed.where(f"assert_true(failed_casts = 0, {message}) IS NULL")
+    message = F.concat(F.lit(f"cannot conform {spec.id}: "), "bad_columns")
+    return conformed.where(F.assert_true(~has_failed, message).isNull())
 
 
 def failures_per_column(conformed: DataFrame) -> DataFrame:
     """``column_name`` and ``failures`` for each column that failed at least once."""
-    failed = conformed.where("bad_columns <> ''")
-    names = failed.selectExpr("explode(split(bad_columns, ',')) AS column_name")
-    return aggregate(names, ["column_name"], "count(*) AS failures")
+    return (
+        conformed.select(F.explode(F.split("bad_columns", ",")).alias("column_name"))
+        .where("column_name <> ''")
+        .groupBy("column_name")
+        .agg(F.count("*").alias("failures"))
+    )

@@ -2,32 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.operators.latest import aggregate
+from rowtide.functions.columns import ColumnOrName
+from rowtide.plans.records import PARTITION
 
+#: ``F.min`` or ``F.max``, and the value to take it of.
+Extreme = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
-def count_records(
-    rows: DataFrame, by: Sequence[str], extremes: Mapping[str, tuple[str, str]] | None = None
-) -> DataFrame:
-    """Per group, the number of distinct broker positions as ``records``.
+
+def count_records(rows: DataFrame, by: Sequence[str], **extremes: Extreme) -> DataFrame:
+    """Per group, the number of distinct broker positions as ``records``, and any extremes.
 
     Offsets are dense, so each task packs 64 of them into a word of bits. Copies of a record set the
-    same bit, and only words are shuffled. ``extremes`` maps further result columns to ``min`` or
-    ``max`` and a value, which copies cannot change either.
+    same bit, and only words are shuffled.
     """
-    extremes = extremes or {}
-    words = aggregate(
-        rows,
-        list(dict.fromkeys([*by, "topic", "partition_no", "shiftright(offset_no, 6) AS _word"])),
-        "bit_or(shiftleft(1L, CAST(offset_no & 63 AS INT))) AS _bits",
-        *(f"{function}({value}) AS {name}" for name, (function, value) in extremes.items()),
+    word = F.shiftright("offset_no", 6)
+    bit = F.expr("shiftleft(1L, int(offset_no & 63))")
+    words = rows.groupBy(*dict.fromkeys([*by, *PARTITION]), word).agg(
+        F.bit_or(bit).alias("_bits"),
+        *(function(value).alias(name) for name, (function, value) in extremes.items()),
     )
-    return aggregate(
-        words,
-        by,
-        "sum(bit_count(_bits)) AS records",
-        *(f"{function}({name}) AS {name}" for name, (function, _) in extremes.items()),
+    return words.groupBy(*by).agg(
+        F.sum(F.bit_count("_bits")).alias("records"),
+        *(function(name).alias(name) for name, (function, _) in extremes.items()),
     )

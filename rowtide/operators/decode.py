@@ -1,9 +1,8 @@
 """Broker records to typed events.
 
-A *record* has ``topic``, ``partition_no``, ``offset_no``, ``append_time``, ``record_key`` and
-``record_content``. Decoding keeps those columns and adds the header columns below, the row images
-``before`` and ``after``, and ``key``, each of whose columns is before's value, else after's. An
-*event* is a well-formed record with a known operation and a whole key.
+Decoding keeps a record's columns and adds the header columns below, the row images ``before`` and
+``after``, and ``key``, each of whose columns is before's value, else after's. An *event* is a
+well-formed record with a known operation and a whole key.
 
 Parsing JSON is the main cost of nearly every job. So each record is parsed once, against a schema
 that holds only the fields the caller asked for.
@@ -12,91 +11,67 @@ that holds only the fields the caller asked for.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
 from rowtide.execution import union_all
-from rowtide.functions import sql
 from rowtide.functions.casts import cut_to_size
+from rowtide.functions.columns import named, none_null
+from rowtide.functions.names import key_text
 from rowtide.functions.wire import from_wire, json_type
+from rowtide.operators.parsing import parse, with_evaluated, with_json_object
+from rowtide.plans.records import POSITION
 from rowtide.plans.tables import ColumnSpec, TableSpec
 
-POSITION = ("topic", "partition_no", "offset_no")
-RECORD_COLUMNS = (*POSITION, "append_time", "record_key", "record_content")
-
 SNAPSHOT = ("r",)
 CHANGES = ("c", "u", "d")
 ALL_OPS = SNAPSHOT + CHANGES
 
-#: Column name to its dotted path in the envelope and its Spark type.
-Fields = Mapping[str, tuple[str, str]]
 
-HEADER: Fields = {
-    "op": ("payload.op", "string"),
-    "processed_ts_ms": ("payload.ts_ms", "bigint"),
-    "source_ts_ms": ("payload.source.ts_ms", "bigint"),
-    "commit_lsn": ("payload.source.commit_lsn", "string"),
-    "change_lsn": ("payload.source.change_lsn", "string"),
-    "event_serial_no": ("payload.source.event_serial_no", "bigint"),
-}
-SOURCE_POS: Fields = {"source_pos": ("payload.source.pos", "bigint")}
-TOTAL_ORDER: Fields = {"total_order": ("payload.transaction.total_order", "bigint")}
-_IMAGES_AS_JSON: Fields = {
-    "before_json": ("payload.before", "string"),
-    "after_json": ("payload.after", "string"),
-}
+class Field(NamedTuple):
+    """A dotted path into the envelope, and the type to read its value as."""
 
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', '_flaw')"
-)
-_END = "_end_of_content"
+    path: str
+    data_type: DataType
 
 
-def with_json_object(
-    rows: DataFrame, text: str, fields: Mapping[str, str], name: str, keep_malformed: bool
-) -> DataFrame:
-    """Add the struct column ``name``, which is null unless all of ``text`` is one JSON object.
+HEADER = {
+    "op": Field("payload.op", StringType()),
+    "processed_ts_ms": Field("payload.ts_ms", LongType()),
+    "source_ts_ms": Field("payload.source.ts_ms", LongType()),
+    "commit_lsn": Field("payload.source.commit_lsn", StringType()),
+    "change_lsn": Field("payload.source.change_lsn", StringType()),
+    "event_serial_no": Field("payload.source.event_serial_no", LongType()),
+}
+SOURCE_POS = {"source_pos": Field("payload.source.pos", LongType())}
+TOTAL_ORDER = {"total_order": Field("payload.transaction.total_order", LongType())}
+_IMAGES_AS_JSON = {
+    "before_json": Field("payload.before", StringType()),
+    "after_json": Field("payload.after", StringType()),
+}
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first
-    item of a list, whose second item, a marker, is only reached if nothing stands in between. The
-    parser flags broken syntax and mistyped fields alike; the few flagged texts are parsed again
-    without fields, where only syntax can fail. The generators keep Catalyst from copying the
-    parse into every later filter.
-    """
-    opening, closing = sql.literal('{"items":['), sql.literal(f',{{"{_END}":true}}]}}')
-    item_type = sql.struct_type({**fields, _END: "boolean"})
-    schema = sql.literal(f"items array<{item_type}>, _flaw string")
-    parsed = f"from_json(concat({opening}, {text}, {closing}), {schema}, {_STRICT_JSON})"
-    well_formed = (
-        f"size(_items) = 2 AND get(_items, 0) IS NOT NULL AND get(_items, 1).{_END} AND "
-        f"(_flaw IS NULL OR from_json({text}, '_flaw string', {_STRICT_JSON})._flaw IS NULL)"
-    )
-    generator = "explode_outer" if keep_malformed else "explode"
-    return (
-        rows.selectExpr("*", f"inline(array({parsed})) AS (_items, _flaw)")
-        .selectExpr("*", f"{generator}(IF({well_formed}, array(get(_items, 0)), NULL)) AS {name}")
-        .drop("_items", "_flaw")
-    )
+
+def of_tables(records: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
+    return records.where(F.col("topic").isin([spec.topic for spec in specs]))
 
 
 def read_envelopes(
-    records: DataFrame, fields: Fields | None = None, keep_malformed: bool = False
+    records: DataFrame, fields: Mapping[str, Field] | None = None, keep_malformed: bool = False
 ) -> DataFrame:
-    """Add the header and any further paths to records of any topic.
+    """Add the header, and a column for each further field, to records of any topic.
 
     A field that is missing or of another type is null and spoils no other. Tombstones and
     malformed records are dropped, or kept with ``well_formed`` false.
     """
     fields = {**HEADER, **(fields or {})}
-    columns = {
-        name: ".".join(map(sql.quoted, ["_envelope", *path.split(".")]))
-        for name, (path, _) in fields.items()
-    }
-    schema = _nest({tuple(path.split(".")): kind for path, kind in fields.values()})
+    schema = _nest({tuple(path.split(".")): data_type for path, data_type in fields.values()})
+    columns = named({name: f"_envelope.{field.path}" for name, field in fields.items()})
     return (
         with_json_object(records, "record_content", schema, "_envelope", keep_malformed)
-        .selectExpr("*", "_envelope IS NOT NULL AS well_formed", *sql.named(columns))
+        .select("*", F.isnotnull("_envelope").alias("well_formed"), *columns)
         .drop("_envelope")
     )
 
@@ -106,66 +81,62 @@ def decode(
     spec: TableSpec,
     *,
     before: bool = False,
-    extra: Fields | None = None,
+    extra: Mapping[str, Field] | None = None,
     keep_malformed: bool = False,
 ) -> DataFrame:
     """Type the records of one table's topic, whatever their operation.
 
     The ``before`` image holds only the key columns unless it is asked for.
     """
-    before_columns = spec.columns if before else spec.keys or spec.columns
-    images = {
-        "_before": ("payload.before", _image_type(before_columns)),
-        "_after": ("payload.after", _image_type(spec.columns)),
-    }
-    envelopes = read_envelopes(of_tables(records, [spec]), {**images, **(extra or {})}, keep_malformed)
+    before_columns = spec.columns if before or not spec.keys else spec.keys
+    fields = {**_raw_images(before_columns, spec.columns), **(extra or {})}
+    envelopes = read_envelopes(of_tables(records, [spec]), fields, keep_malformed)
     return _with_typed_images(envelopes, spec, before_columns)
 
 
+def is_event(ops: Iterable[str] = ALL_OPS) -> Column:
+    """Whether a decoded record is an event with one of the operations."""
+    return F.col("has_key") & F.col("op").isin(*ops)
+
+
 def events_of(
     records: DataFrame,
     spec: TableSpec,
     ops: Iterable[str] = ALL_OPS,
     *,
     before: bool = False,
-    extra: Fields | None = None,
+    extra: Mapping[str, Field] | None = None,
 ) -> DataFrame:
     """One table's events with the given operations."""
-    return only_events(decode(records, spec, before=before, extra=extra), ops)
-
-
-def only_events(decoded: DataFrame, ops: Iterable[str] = ALL_OPS) -> DataFrame:
-    return decoded.where(f"has_key AND {sql.is_in('op', ops)}")
+    return decode(records, spec, before=before, extra=extra).where(is_event(ops))
 
 
 def untyped_envelopes(records: DataFrame, specs: Iterable[TableSpec], *kept: str) -> DataFrame:
     """The position, header and ``kept`` columns of tables' records, with the images left as JSON.
 
     This lets many tables, or a table whose columns are not known yet, share one pass over the
-    records. ``decode_images`` finishes the work for each.
+    records. ``typed_events`` finishes the work for each.
     """
     envelopes = read_envelopes(of_tables(records, specs), _IMAGES_AS_JSON)
-    return envelopes.selectExpr(*POSITION, *HEADER, *_IMAGES_AS_JSON, *kept)
+    return envelopes.select(*POSITION, *HEADER, *_IMAGES_AS_JSON, *kept)
 
 
-def decode_images(envelopes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Type the images of one table's rows of ``untyped_envelopes``."""
+def typed_events(envelopes: DataFrame, spec: TableSpec) -> DataFrame:
+    """One table's events, from the output of ``untyped_envelopes``."""
     before_columns = spec.keys or spec.columns
-    images = {
-        f"_{image}": f"from_json({image}_json, {sql.literal(_image_type(columns))}, {_STRICT_JSON})"
-        for image, columns in (("before", before_columns), ("after", spec.columns))
-    }
-    parsed = of_tables(envelopes, [spec]).selectExpr(
-        "*", f"inline(array({sql.struct(sql.named(images))}))"
+    images = F.struct(
+        parse("before_json", _raw_type(before_columns)).alias("_before"),
+        parse("after_json", _raw_type(spec.columns)).alias("_after"),
     )
-    return _with_typed_images(parsed, spec, before_columns)
+    parsed = with_evaluated(of_tables(envelopes, [spec]), images)
+    return _with_typed_images(parsed, spec, before_columns).where(is_event())
 
 
 def decode_keys(
     records: DataFrame,
     specs: Sequence[TableSpec],
     *,
-    extra: Fields | None = None,
+    extra: Mapping[str, Field] | None = None,
     keep_malformed: bool = False,
 ) -> DataFrame:
     """Decode the records of many tables in one pass, as far as their keys.
@@ -175,13 +146,16 @@ def decode_keys(
     """
     frames = []
     for group in _sharing_key_types(specs):
-        image = _image_type(column for spec in group for column in spec.keys)
-        fields = {"_before": ("payload.before", image), "_after": ("payload.after", image)}
-        by_topic = (f"WHEN {sql.literal(spec.topic)} THEN {_whole_key_text(spec)}" for spec in group)
+        keys = {column.name: column for spec in group for column in spec.keys}.values()
+        fields = {**_raw_images(keys, keys), **(extra or {})}
+        texts = (
+            F.when(F.col("topic") == spec.topic, key_text(spec, list(_key_values(spec).values())))
+            for spec in group
+        )
         frames.append(
-            read_envelopes(of_tables(records, group), {**fields, **(extra or {})}, keep_malformed)
-            .selectExpr("*", f"CASE topic {' '.join(by_topic)} END AS key_text")
-            .selectExpr("*", "key_text IS NOT NULL AS has_key", "_after IS NOT NULL AS has_after")
+            read_envelopes(of_tables(records, group), fields, keep_malformed)
+            .withColumn("key_text", F.coalesce(*texts))
+            .withColumns({"has_key": F.isnotnull("key_text"), "has_after": F.isnotnull("_after")})
             .drop("_before", "_after")
         )
     return union_all(frames)
@@ -189,89 +163,64 @@ def decode_keys(
 
 def with_record_key(records: DataFrame, spec: TableSpec, name: str) -> DataFrame:
     """Add the typed key that ``record_key`` spells. Tombstones and broken records have one too."""
-    fields = {column.name: json_type(column) for column in spec.keys}
-    return (
-        with_json_object(records, "record_key", fields, "_record_key", keep_malformed=True)
-        .selectExpr("*", f"{_typed_image('_record_key', spec.keys)} AS {name}")
-        .drop("_record_key")
-    )
-
-
-def of_tables(records: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
-    return records.where(sql.is_in("topic", [spec.topic for spec in specs]))
-
-
-def key_paths(spec: TableSpec) -> list[str]:
-    """An event's key columns."""
-    if not spec.keys:
-        raise ValueError(f"{spec.id} has no key")
-    return [f"key.{column.sql}" for column in spec.keys]
-
-
-def key_text(spec: TableSpec, values: Sequence[str]) -> str:
-    """Key values joined by colons. Colons in text are escaped, so different keys stay different."""
-    parts = (
-        rf"replace(replace({value}, '\\', '\\\\'), ':', '\\:')"
-        if column.spark_type == "string" and len(values) > 1
-        else f"hex({value})"
-        if column.spark_type == "binary"
-        else f"CAST({value} AS STRING)"
-        for column, value in zip(spec.keys, values, strict=True)
-    )
-    return "concat(" + ", ':', ".join(parts) + ")"
+    parsed = with_json_object(records, "record_key", _raw_type(spec.keys), name, True)
+    return parsed.withColumn(name, _typed_image(name, spec.keys))
 
 
-def row_image(spec: TableSpec, image: str = "after", cut_text: bool = False) -> list[str]:
+def row_image(spec: TableSpec, image: str = "after", cut_text: bool = False) -> list[Column]:
     """A select list for the table's row: keys from ``key``, the other columns from one image."""
-    values = {}
+    values = []
     for column in spec.columns:
-        value = f"{'key' if column.key else image}.{column.sql}"
-        values[column.name] = cut_to_size(value, column) if cut_text else value
-    return sql.named(values)
+        value = F.col(f"{'key' if column.key else image}.{column.ref}")
+        values.append((cut_to_size(value, column) if cut_text else value).alias(column.name))
+    return values
 
 
-def both_images(spec: TableSpec) -> list[str]:
+def both_images(spec: TableSpec) -> list[Column]:
     """A select list for the non-key columns of both images, prefixed ``before_`` and ``after_``."""
-    return sql.named(
-        {
-            f"{image}_{column.name}": f"{image}.{column.sql}"
-            for image in ("before", "after")
-            for column in spec.values
-        }
-    )
+    return [
+        F.col(f"{image}.{column.ref}").alias(f"{image}_{column.name}")
+        for image in ("before", "after")
+        for column in spec.values
+    ]
 
 
-def _nest(leaves: Mapping[tuple[str, ...], str]) -> dict[str, str]:
-    """The top-level field types of the struct that has the given leaves."""
-    fields = {}
+def _nest(leaves: Mapping[tuple[str, ...], DataType]) -> StructType:
+    """The struct type that has the given leaves."""
+    struct = StructType()
     for head in dict.fromkeys(path[0] for path in leaves):
-        below = {path[1:]: kind for path, kind in leaves.items() if path[0] == head}
-        fields[head] = below[()] if () in below else sql.struct_type(_nest(below))
-    return fields
+        below = {path[1:]: data_type for path, data_type in leaves.items() if path[0] == head}
+        struct.add(head, below[()] if () in below else _nest(below))
+    return struct
+
+
+def _raw_type(columns: Iterable[ColumnSpec]) -> StructType:
+    return StructType([StructField(column.name, json_type(column)) for column in columns])
+
+
+def _raw_images(before: Iterable[ColumnSpec], after: Iterable[ColumnSpec]) -> dict[str, Field]:
+    return {
+        "_before": Field("payload.before", _raw_type(before)),
+        "_after": Field("payload.after", _raw_type(after)),
+    }
 
 
-def _image_type(columns: Iterable[ColumnSpec]) -> str:
-    return sql.struct_type({column.name: json_type(column) for column in columns})
+def _typed_value(raw_image: str, column: ColumnSpec) -> Column:
+    return from_wire(F.col(f"{raw_image}.{column.ref}"), column)
 
 
-def _typed_image(raw: str, columns: Iterable[ColumnSpec]) -> str:
-    values = {column.name: from_wire(f"{raw}.{column.sql}", column) for column in columns}
-    return sql.only_if(f"{raw} IS NOT NULL", sql.struct(sql.named(values)))
+def _typed_image(raw_image: str, columns: Iterable[ColumnSpec]) -> Column:
+    values = (_typed_value(raw_image, column).alias(column.name) for column in columns)
+    return F.when(F.isnotnull(raw_image), F.struct(*values))
 
 
-def _key_values(spec: TableSpec) -> dict[str, str]:
+def _key_values(spec: TableSpec) -> dict[str, Column]:
     return {
-        column.name: "coalesce({}, {})".format(
-            from_wire(f"_before.{column.sql}", column), from_wire(f"_after.{column.sql}", column)
-        )
+        column.name: F.coalesce(_typed_value("_before", column), _typed_value("_after", column))
         for column in spec.keys
     }
 
 
-def _whole_key_text(spec: TableSpec) -> str:
-    return key_text(spec, list(_key_values(spec).values()))
-
-
 def _with_typed_images(
     envelopes: DataFrame, spec: TableSpec, before_columns: Iterable[ColumnSpec]
 ) -> DataFrame:
@@ -279,14 +228,15 @@ def _with_typed_images(
     added = {
         "before": _typed_image("_before", before_columns),
         "after": _typed_image("_after", spec.columns),
-        "key": sql.struct(sql.named(key)),
-        "has_key": sql.none_null(key.values()),
+        "key": F.struct(*named(key)),
+        "has_key": none_null(key.values()),
+        "has_after": F.isnotnull("_after"),
     }
-    return envelopes.selectExpr("* EXCEPT (_before, _after)", *sql.named(added))
+    return envelopes.withColumns(added).drop("_before", "_after")
 
 
 def _sharing_key_types(specs: Sequence[TableSpec]) -> list[list[TableSpec]]:
-    """Group tables so that one JSON schema reads all keys of a group. Usually there is one group."""
+    """Group tables so that one JSON schema reads all keys of a group. Usually there is one."""
     groups: list[tuple[dict, list[TableSpec]]] = []
     for spec in specs:
         fields = {column.name.lower(): (column.name, json_type(column)) for column in spec.keys}

@@ -2,149 +2,143 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, VariantType
 
 from rowtide.execution import union_all
-from rowtide.functions import sql
+from rowtide.functions.columns import named
 from rowtide.operators.counting import count_records
-from rowtide.operators.decode import read_envelopes
-from rowtide.operators.latest import aggregate
+from rowtide.operators.decode import Field, read_envelopes
+from rowtide.operators.parsing import parse
+from rowtide.plans.records import POSITION
 
-# The kinds of JSON value, each with a test of the type name that Spark gives a variant.
-_KINDS = {
-    "nulls": "value IS NULL OR type = 'VOID'",
-    "strings": "type = 'STRING'",
-    "booleans": "type = 'BOOLEAN'",
-    "nested": "startswith(type, 'OBJECT') OR startswith(type, 'ARRAY')",
-    "numbers": "true",
-}
-_DESCRIPTION = "field string, type string, name string, optional boolean, parameters struct<scale: string>"
+_KINDS = ("nulls", "strings", "numbers", "booleans", "nested")
+_ANY_AFTER_IMAGE = {"after": Field("payload.after", MapType(StringType(), VariantType()))}
+_SCHEMA_BLOCK = {"block": Field("schema.fields", StringType())}
+_DESCRIPTION = (
+    "field string, type string, name string, optional boolean, parameters struct<scale: string>"
+)
 
 
 def profile_fields(records: DataFrame) -> DataFrame:
     """Per topic and field of the after image, how many records hold which kind of JSON value."""
-    images = read_envelopes(records, {"after": ("payload.after", "map<string, variant>")})
     # Each record also gets an entry without a name, which counts the records of its topic.
-    entries = "inline(array_append(map_entries(after), NULL)) AS (field_name, value)"
+    entries = F.inline(F.array_append(F.map_entries("after"), None)).alias("field_name", "value")
+    type_name = F.schema_of_variant("value")
+    kind = (
+        F.when(F.isnull("value") | F.is_variant_null("value"), "nulls")
+        .when(F.col("type") == "STRING", "strings")
+        .when(F.col("type") == "BOOLEAN", "booleans")
+        .when(F.col("type").endswith(">"), "nested")
+        .otherwise("numbers")
+    )
     values = (
-        images.where("after IS NOT NULL")
-        .selectExpr("topic", "partition_no", "offset_no", entries)
-        .selectExpr("*", "schema_of_variant(value) AS type")
-        .selectExpr(
-            "*",
-            f"{sql.first_that_applies(_KINDS)} AS kind",
-            "IF(type = 'STRING', length(CAST(value AS STRING)), NULL) AS characters",
-        )
+        read_envelopes(records, _ANY_AFTER_IMAGE)
+        .select(*POSITION, entries)
+        .withColumn("type", type_name)
+        .withColumn("kind", kind)
     )
-    counted = count_records(values, ["topic", "field_name", "kind"], {"longest": ("max", "characters")})
-    kinds = ("nulls", "strings", "numbers", "booleans", "nested")
-    fields = aggregate(
-        counted,
-        ["topic", "field_name"],
-        *(f"sum(IF(kind = '{kind}', records, 0)) AS `{kind}`" for kind in kinds),
-        "sum(records) AS present",
-        "max(longest) AS max_length",
+    length = F.when(F.col("kind") == "strings", F.length(F.col("value").cast("string")))
+    counts = {
+        each: F.sum(F.when(F.col("kind") == each, F.col("records")).otherwise(0)) for each in _KINDS
+    }
+    fields = (
+        count_records(values, ["topic", "field_name", "kind"], longest=(F.max, length))
+        .groupBy("topic", "field_name")
+        .agg(*named(counts), F.sum("records").alias("seen"), F.max("longest").alias("max_length"))
     )
-    topic_records = "max(IF(field_name IS NULL, present, NULL)) OVER (PARTITION BY topic)"
-    return fields.selectExpr(
-        "* EXCEPT (present, max_length)", f"{topic_records} - present AS absent", "max_length"
-    ).where("field_name IS NOT NULL")
+    absent = F.max("seen").over(Window.partitionBy("topic")) - F.col("seen")
+    profile = fields.select("topic", "field_name", *_KINDS, absent.alias("absent"), "max_length")
+    return profile.where("field_name IS NOT NULL")
 
 
 def schema_versions(records: DataFrame) -> DataFrame:
     """One row per topic and distinct schema block that describes an after image.
 
-    Columns: ``columns``, the list of descriptions; ``records``; ``first_ts_ms``; and ``newest``, the
-    commit time and broker position of the last record. Every record repeats its block, so records
-    are grouped by its text and only the few distinct texts are taken apart.
+    Columns: ``columns``, the list of descriptions; ``records``; ``first_ts_ms``; and ``newest``,
+    the commit time and broker position of the last record. Every record repeats its block, so
+    records are grouped by its text and only the few distinct texts are taken apart.
     """
-    blocks = read_envelopes(records, {"block": ("schema.fields", "string")})
+    blocks = read_envelopes(records, _SCHEMA_BLOCK)
     versions = count_records(
-        blocks.where("source_ts_ms IS NOT NULL AND startswith(block, '[')"),
+        blocks.where("source_ts_ms IS NOT NULL AND block IS NOT NULL"),
         ["topic", "block"],
-        {
-            "first_ts_ms": ("min", "source_ts_ms"),
-            "newest": ("max", "struct(source_ts_ms, partition_no, offset_no)"),
-        },
+        first_ts_ms=(F.min, "source_ts_ms"),
+        newest=(F.max, F.struct("source_ts_ms", "partition_no", "offset_no")),
     )
     return (
-        versions.selectExpr("*", f"{_after_image('block')} AS image")
-        .where("image IS NOT NULL")
-        .selectExpr("* EXCEPT (block, image)", f"{_json_list('image.fields', _DESCRIPTION)} AS columns")
+        versions.withColumn("image", F.explode(_after_images(F.col("block"))))
+        .withColumn("columns", _json_list(F.col("image.fields"), _DESCRIPTION))
+        .drop("block", "image")
     )
 
 
 def described_columns(records: DataFrame) -> DataFrame:
     """Each distinct column description of each topic, with how often and when it was sent."""
     description = {
-        "topic": "topic",
-        "ordinal_no": "place + 1",
+        "ordinal_no": F.col("place") + 1,
         "column_name": "entry.field",
         "wire_type": "entry.type",
         "logical_type": "entry.name",
         "is_optional": "entry.optional",
     }
-    return aggregate(
-        schema_versions(records).selectExpr("*", "posexplode(columns) AS (place, entry)"),
-        sql.named(description),
-        "sum(records) AS records",
-        "min(first_ts_ms) AS first_ts_ms",
-        "max(newest.source_ts_ms) AS last_ts_ms",
+    return (
+        schema_versions(records)
+        .select("*", F.posexplode("columns").alias("place", "entry"))
+        .groupBy("topic", *named(description))
+        .agg(
+            F.sum("records").alias("records"),
+            F.min("first_ts_ms").alias("first_ts_ms"),
+            F.max("newest.source_ts_ms").alias("last_ts_ms"),
+        )
     )
 
 
 def drift_from_catalog(records: DataFrame, catalog: DataFrame, server: str) -> DataFrame:
     """The columns that a table's newest record has ``added`` to the catalog or ``dropped``."""
-    topic = f"concat_ws('.', {sql.literal(server)}, db_name, schema_name, table_name)"
-    declared = catalog.selectExpr(f"{topic} AS topic", "column_name", "true AS is_declared")
+    whole_topic = Window.partitionBy("topic")
+    topic = F.concat_ws(".", F.lit(server), "db_name", "schema_name", "table_name")
+    declared = catalog.select(topic.alias("topic"), "column_name", F.lit(True).alias("is_declared"))
     sent = (
         schema_versions(records)
-        .selectExpr("*", "newest = max(newest) OVER (PARTITION BY topic) AS is_current")
-        .selectExpr(
-            "topic",
-            "explode_outer(columns.field) AS column_name",
-            "is_current",
-            "first_ts_ms",
-            "newest.source_ts_ms AS last_ts_ms",
-        )
-    )
-    columns = aggregate(
-        union_all([declared, sent]),
-        ["topic", "column_name"],
-        "bool_or(is_declared) IS TRUE AS is_declared",
-        "bool_or(is_current) IS TRUE AS is_current",
-        "min(first_ts_ms) AS first_ts_ms",
-        "max(last_ts_ms) AS last_ts_ms",
+        .withColumn("is_current", F.col("newest") == F.max("newest").over(whole_topic))
+        .withColumn("column_name", F.explode_outer("columns.field"))
     )
-    on_both_sides = sql.all_of(
-        f"bool_or({side}) OVER (PARTITION BY topic)" for side in ("is_declared", "is_current")
+    columns = (
+        union_all([declared, sent])
+        .groupBy("topic", "column_name")
+        .agg(
+            (F.count_if("is_declared") > 0).alias("is_declared"),
+            (F.count_if("is_current") > 0).alias("is_current"),
+            F.min("first_ts_ms").alias("first_ts_ms"),
+            F.max("newest.source_ts_ms").alias("last_ts_ms"),
+        )
     )
+    is_in_catalog = F.bool_or("is_declared").over(whole_topic)
+    is_described = F.bool_or("is_current").over(whole_topic)
+    drift = F.when(F.col("is_current"), "added").otherwise("dropped")
     return (
-        columns.selectExpr("*", f"{on_both_sides} AS is_comparable")
+        columns.withColumn("is_comparable", is_in_catalog & is_described)
         .where("is_comparable AND is_declared <> is_current AND column_name IS NOT NULL")
-        .selectExpr(
-            "topic",
-            "column_name",
-            "IF(is_current, 'added', 'dropped') AS drift",
-            "first_ts_ms",
-            "last_ts_ms",
-        )
+        .select("topic", "column_name", drift.alias("drift"), "first_ts_ms", "last_ts_ms")
     )
 
 
-def description_of(content: str, column_name: str) -> str:
-    """An expression for what one record's schema block says about a column, or null."""
-    image = _after_image(f"get_json_object({content}, '$.schema.fields')")
-    columns = _json_list(f"{image}.fields", _DESCRIPTION)
-    return f"get(filter({columns}, described -> described.field = {column_name}), 0)"
+def description_of(content: Column, column_name: Column) -> Column:
+    """What one record's schema block says about a column, or null."""
+    image = F.get(_after_images(F.get_json_object(content, "$.schema.fields")), 0)
+    columns = _json_list(image["fields"], _DESCRIPTION)
+    return F.get(F.filter(columns, lambda described: described["field"] == column_name), 0)
 
 
-def _after_image(block: str) -> str:
+def _after_images(block: Column) -> Column:
+    """A list of at most one item: the block's first entry for the after image."""
     entries = _json_list(block, "field string, fields string")
-    return f"get(filter({entries}, entry -> entry.field = 'after'), 0)"
+    return F.slice(F.filter(entries, lambda entry: entry["field"] == "after"), 1, 1)
 
 
-def _json_list(text: str, item_schema: str) -> str:
+def _json_list(text: Column, item_schema: str) -> Column:
     """The items of a JSON list, each parsed by itself, so that an odd one spoils no other."""
-    items = sql.only_if(f"startswith({text}, '[')", f"from_json({text}, 'array<string>')")
-    return f"transform({items}, item -> from_json(item, {sql.literal(item_schema)}))"
+    items = F.when(text.startswith("["), parse(text, "array<string>"))
+    return F.transform(items, lambda item: parse(item, item_schema))

@@ -5,16 +5,16 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions import sql
+from rowtide.functions.columns import named
 from rowtide.functions.wire import to_wire
 from rowtide.operators.decode import HEADER
+from rowtide.plans.records import RECORD_COLUMNS
 from rowtide.plans.source_types import Encoding
 from rowtide.plans.tables import ColumnSpec, TableSpec
 
-_KEEP_NULLS = "map('ignoreNullFields', 'false')"
-
 
 def to_records(events: DataFrame, spec: TableSpec) -> DataFrame:
     """One ``topic``, ``record_key`` and one-line ``record_content`` per event.
@@ -22,104 +22,104 @@ def to_records(events: DataFrame, spec: TableSpec) -> DataFrame:
     Events need ``op`` and the images ``before`` and ``after``. Header columns that they lack are
     sent as null, and so is the transaction unless they have a ``total_order``.
     """
-    header = {
-        name: name if name in events.columns else f"CAST(NULL AS {kind})"
-        for name, (_, kind) in HEADER.items()
-    }
+    null = F.lit(None).cast("string")
+    events = events.withColumns({name: null for name in HEADER if name not in events.columns})
     source = {
-        "name": sql.literal(spec.id.server),
-        "ts_ms": header["source_ts_ms"],
-        "snapshot": "IF(op = 'r', 'true', 'false')",
-        "db": sql.literal(spec.id.db),
-        "schema": sql.literal(spec.id.schema),
-        "table": sql.literal(spec.id.name),
-        "change_lsn": header["change_lsn"],
-        "commit_lsn": header["commit_lsn"],
-        "event_serial_no": header["event_serial_no"],
+        "name": F.lit(spec.id.server),
+        "ts_ms": "source_ts_ms",
+        "snapshot": (F.col("op") == "r").cast("string"),
+        "db": F.lit(spec.id.db),
+        "schema": F.lit(spec.id.schema),
+        "table": F.lit(spec.id.name),
+        "change_lsn": "change_lsn",
+        "commit_lsn": "commit_lsn",
+        "event_serial_no": "event_serial_no",
     }
+    transaction = F.struct(F.col("commit_lsn").alias("id"), "total_order")
     payload = {
-        "before": sql.only_if("before IS NOT NULL", _wire_image("before", spec.columns)),
-        "after": sql.only_if("after IS NOT NULL", _wire_image("after", spec.columns)),
-        "source": sql.struct(sql.named(source)),
+        "before": _wire_image(F.col("before"), spec.columns),
+        "after": _wire_image(F.col("after"), spec.columns),
+        "source": F.struct(*named(source)),
         "op": "op",
-        "ts_ms": header["processed_ts_ms"],
-        "transaction": (
-            "struct(commit_lsn AS id, total_order)"
-            if "total_order" in events.columns
-            else "CAST(NULL AS STRING)"
-        ),
+        "ts_ms": "processed_ts_ms",
+        "transaction": transaction if "total_order" in events.columns else null,
     }
-    # The schema block is the same in every record, so it is written out once, as a constant.
-    opening = sql.literal(f'{{"schema":{schema_block(spec)},"payload":')
-    content = f"concat({opening}, to_json({sql.struct(sql.named(payload))}, {_KEEP_NULLS}), '}}')"
-    key = f"to_json({_wire_image('coalesce(before, after)', spec.keys)}, {_KEEP_NULLS})"
-    return events.selectExpr(
-        f"{sql.literal(spec.topic)} AS topic",
-        f"{key if spec.keys else 'CAST(NULL AS STRING)'} AS record_key",
-        f"{content} AS record_content",
+    # The schema block is the same in every record, so it is spelled out once, as a constant.
+    opening = F.lit(f'{{"schema":{schema_block(spec)},"payload":')
+    content = F.concat(opening, _json(F.struct(*named(payload))), F.lit("}"))
+    key = _json(_wire_image(F.coalesce("before", "after"), spec.keys)) if spec.keys else null
+    return events.select(
+        F.lit(spec.topic).alias("topic"), key.alias("record_key"), content.alias("record_content")
     )
 
 
 def rows_to_records(
-    rows: DataFrame, spec: TableSpec, op: str, ts_ms: str, commit_lsn: str | None = None
+    rows: DataFrame, spec: TableSpec, op: Column, ts_ms: Column, commit_lsn: str | None = None
 ) -> DataFrame:
-    """Publish flat rows. ``op`` and ``ts_ms`` are expressions; a delete's row is its before image."""
-    row = sql.struct(f"CAST({each.sql} AS {each.spark_type}) AS {each.sql}" for each in spec.columns)
-    events = rows.selectExpr(
-        f"{op} AS op",
-        f"IF({op} = 'd', {row}, NULL) AS before",
-        f"IF({op} = 'd', NULL, {row}) AS after",
-        f"CAST({ts_ms} AS BIGINT) AS source_ts_ms",
-        f"CAST({ts_ms} AS BIGINT) AS processed_ts_ms",
-        f"CAST({sql.literal(commit_lsn)} AS STRING) AS commit_lsn",
-    )
-    return to_records(events, spec)
+    """Publish flat rows as events. A delete's row is its before image."""
+    row = F.struct(*spec.refs).cast(spec.schema)
+    event = {
+        "op": op,
+        "before": F.when(op == "d", row),
+        "after": F.when(op != "d", row),
+        "source_ts_ms": ts_ms,
+        "processed_ts_ms": ts_ms,
+        "commit_lsn": F.lit(commit_lsn).cast("string"),
+    }
+    return to_records(rows.select(*named(event)), spec)
 
 
 def snapshot_records(
     rows: DataFrame, spec: TableSpec, ts_ms: int, commit_lsn: str | None = None
 ) -> DataFrame:
     """Every row of a source table as a snapshot event of one time and log position."""
-    return rows_to_records(rows, spec, "'r'", str(ts_ms), commit_lsn)
+    return rows_to_records(rows, spec, F.lit("r"), F.lit(ts_ms), commit_lsn)
 
 
 def as_landed(records: DataFrame) -> DataFrame:
     """Give records that never passed a broker a position, so that they can be merged directly.
 
-    The offset is a hash of the content: it is stable under retries and only ever breaks ties.
+    The position is a 128-bit hash of the content: it is stable under retries and only breaks ties.
     """
-    return records.selectExpr(
-        "topic",
-        "-1L AS partition_no",
-        "xxhash64(record_content) AS offset_no",
-        "CAST(NULL AS TIMESTAMP_NTZ) AS append_time",
-        "record_key",
-        "record_content",
-    )
+    position = {
+        "partition_no": F.xxhash64("topic", "record_content"),
+        "offset_no": F.xxhash64("record_content"),
+        "append_time": F.lit(None).cast("timestamp_ntz"),
+    }
+    return records.withColumns(position).select(*RECORD_COLUMNS)
 
 
 def schema_block(spec: TableSpec) -> str:
     """The self-description that each of the table's envelopes carries, as JSON."""
     columns = [_describe(column) for column in spec.columns]
     image = {"type": "struct", "fields": columns, "optional": True, "name": f"{spec.topic}.Value"}
-    fields = [
-        {**image, "field": "before"},
-        {**image, "field": "after"},
-        {"type": "string", "optional": False, "field": "op"},
-        {"type": "int64", "optional": True, "field": "ts_ms"},
-    ]
-    block = {"type": "struct", "fields": fields, "optional": False, "name": f"{spec.topic}.Envelope"}
+    block = {
+        "type": "struct",
+        "fields": [
+            {**image, "field": "before"},
+            {**image, "field": "after"},
+            {"type": "string", "optional": False, "field": "op"},
+            {"type": "int64", "optional": True, "field": "ts_ms"},
+        ],
+        "optional": False,
+        "name": f"{spec.topic}.Envelope",
+    }
     return json.dumps(block, separators=(",", ":"))
 
 
 def _describe(column: ColumnSpec) -> dict:
-    description = {"type": column.type.wire_type, "optional": column.nullable}
-    if column.type.logical_type:
-        description["name"] = column.type.logical_type
+    description = {"type": column.source_type.wire_type, "optional": column.nullable}
+    if column.source_type.logical_type:
+        description["name"] = column.source_type.logical_type
     if column.encoding is Encoding.DECIMAL:
-        description["parameters"] = {"scale": str(column.decimal_scale)}
+        description["parameters"] = {"scale": str(column.data_type.scale)}
     return {**description, "field": column.name}
 
 
-def _wire_image(image: str, columns: Iterable[ColumnSpec]) -> str:
-    return sql.struct(f"{to_wire(f'{image}.{each.sql}', each)} AS {each.sql}" for each in columns)
+def _wire_image(image: Column, columns: Iterable[ColumnSpec]) -> Column:
+    values = (to_wire(image[column.name], column).alias(column.name) for column in columns)
+    return F.when(image.isNotNull(), F.struct(*values))
+
+
+def _json(struct: Column) -> Column:
+    return F.to_json(struct, {"ignoreNullFields": "false"})

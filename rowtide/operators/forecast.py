@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from rowtide.functions import sql, times
+from rowtide.functions import times
+from rowtide.functions.columns import floor_div
 from rowtide.operators.decode import CHANGES, read_envelopes
-from rowtide.operators.latest import aggregate
 
 # An hour counts for at most this many times its usual volume, so that the burst after an outage
 # does not become part of the daily rhythm.
 _BURST_FACTOR = 2
+_SATURDAY = 5
 
 
 def hourly_forecast(
@@ -22,44 +24,56 @@ def hourly_forecast(
 
     A prediction is the median volume of a day of its kind, working day or weekend, times the share
     of a day that its hour usually carries. After one aggregation, each topic has one row per
-    training hour, however many records it has.
+    hour, however many records it has.
     """
-    start = datetime.combine(first_day, time())
-    begin, end = sql.literal(start), sql.literal(start + timedelta(days=training_days))
-    training = read_envelopes(records.where(f"append_time >= {begin} AND append_time < {end}"))
-    volumes = aggregate(
-        training.where(sql.is_in("op", CHANGES)),
-        ["topic", f"int({times.millis_between(begin, 'append_time')} DIV {times.HOUR_MS}) AS hour_no"],
-        "count(*) AS volume",
+    volume = F.col("volume")
+    usual = F.median(volume).over(_per_topic("is_weekend", "hour"))
+    calm = F.when(volume.isNotNull(), F.least(volume, _BURST_FACTOR * (usual + 1)))
+    level = F.coalesce(
+        F.median("day_volume").over(_per_topic("is_weekend")),
+        F.median("day_volume").over(_per_topic()),
     )
-    topics = aggregate(
-        volumes,
-        ["topic"],
-        "sum(volume) AS training_rows",
-        "map_from_entries(collect_list(struct(hour_no, volume))) AS volumes",
-    )
-    hours = topics.selectExpr(
-        "*", f"explode(sequence(0, {24 * (training_days + forecast_days) - 1})) AS hour_no"
-    ).selectExpr(
-        "topic",
-        "training_rows",
-        "hour_no",
-        f"IF(hour_no < {24 * training_days}, coalesce(volumes[hour_no], 0), NULL) AS volume",
-        f"(hour_no DIV 24 + {first_day.weekday()}) % 7 >= 5 AS is_weekend",
+    share = F.sum("calm").over(_per_topic("hour")) / F.sum("calm").over(_per_topic())
+    return (
+        _hourly_volumes(records, datetime.combine(first_day, time()), training_days, forecast_days)
+        .withColumns({"calm": calm, "day_volume": F.sum(volume).over(_per_topic("day"))})
+        .withColumn("predicted", level * share)
+        .where(volume.isNull())
+        .select("topic", "hour_start", "training_rows", "predicted")
     )
 
-    def over(*columns: str) -> str:
-        return f"OVER (PARTITION BY {', '.join(['topic', *columns])})"
 
-    usual = f"median(volume) {over('is_weekend', 'hour_no % 24')}"
-    calm = f"IF(volume IS NULL, NULL, least(volume, {_BURST_FACTOR} * ({usual} + 1)))"
-    level = f"coalesce(median(day_volume) {over('is_weekend')}, median(day_volume) {over()})"
-    share = f"sum(calm) {over('hour_no % 24')} / sum(calm) {over()}"
-    return (
-        hours.selectExpr("*", f"{calm} AS calm", f"sum(volume) {over('hour_no DIV 24')} AS day_volume")
-        .selectExpr("*", f"{level} * {share} AS predicted")
-        .where("volume IS NULL")
-        .selectExpr(
-            "topic", f"timestampadd(HOUR, hour_no, {begin}) AS hour_start", "training_rows", "predicted"
+def _hourly_volumes(
+    records: DataFrame, start: datetime, training_days: int, forecast_days: int
+) -> DataFrame:
+    """One row per topic and hour, with the ``volume`` of a training hour and null after those."""
+    begin, end = map(times.time_literal, (start, start + timedelta(days=training_days)))
+    arrived, hour_no = F.col("append_time"), F.col("hour_no")
+    topics = (
+        read_envelopes(records.where((arrived >= begin) & (arrived < end)))
+        .where(F.col("op").isin(*CHANGES))
+        .withColumn("hour_no", floor_div(times.millis_between(begin, arrived), times.HOUR_MS))
+        .groupBy("topic", hour_no)
+        .count()
+        .groupBy("topic")
+        .agg(
+            F.sum("count").alias("training_rows"),
+            F.map_from_entries(F.collect_list(F.struct(hour_no, "count"))).alias("volumes"),
         )
     )
+    all_hours = F.sequence(F.lit(0), F.lit(24 * (training_days + forecast_days) - 1))
+    hour_start = F.timestamp_add("HOUR", hour_no, begin)
+    observed = F.zeroifnull(F.try_element_at("volumes", hour_no))
+    return topics.withColumn("hour_no", F.explode(all_hours)).withColumns(
+        {
+            "hour_start": hour_start,
+            "day": hour_start.cast("date"),
+            "hour": hour_no % 24,
+            "is_weekend": F.weekday(hour_start.cast("date")) >= _SATURDAY,
+            "volume": F.when(hour_start < end, observed),
+        }
+    )
+
+
+def _per_topic(*columns: str) -> WindowSpec:
+    return Window.partitionBy("topic", *columns)

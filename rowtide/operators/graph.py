@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowtide.operators.joins import lookup
-from rowtide.operators.latest import aggregate
 from rowtide.storage.scratch import Scratch
 
 
@@ -24,25 +22,22 @@ def connected_members(holdings: DataFrame) -> DataFrame:
     component analysis", 2020).
     """
     scratch = Scratch(holdings.sparkSession)
-    holdings = scratch.save(holdings.selectExpr("member", "token").distinct())
-    hubs = aggregate(holdings, ["token"], "min(member) AS b", "count(*) AS holders")
+    holdings = scratch.save(holdings.select("member", "token").distinct())
+    hubs = holdings.groupBy("token").agg(F.min("member").alias("b"), F.count("*").alias("holders"))
     stars = lookup(holdings, hubs.where("holders > 1"), ["token"], "inner")
-    edges = scratch.save(stars.selectExpr("member AS a", "b").where("a <> b"))
-
-    merges = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        merges.append(scratch.save(_least_neighbours(edges, seed)))
-        contracted = scratch.save(_contract(edges, merges[-1]))
+    edges = scratch.save(stars.select(F.col("member").alias("a"), "b").where("a <> b"))
+
+    labelings = [holdings.selectExpr("member AS node", "member AS label").distinct()]
+    while not edges.isEmpty():
+        labelings.append(scratch.save(_least_neighbours(edges, seed=len(labelings))))
+        contracted = scratch.save(_contract(edges, labelings[-1]))
         scratch.drop(edges)
         edges = contracted
 
-    labelled = holdings.selectExpr("member AS node", "member AS label").distinct()
     # Later passes hold ever fewer nodes, so composing from the end joins small tables first.
-    composed = None
-    for merge in reversed([labelled, *merges]):
-        composed = merge if composed is None else _relabel(merge, composed)
+    composed = labelings.pop()
+    while labelings:
+        composed = _relabel(labelings.pop(), composed)
     return composed.toDF("member", "component")
 
 
@@ -57,14 +52,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     paths = scratch.save(links.selectExpr("origin", "destination", "1L AS hops", "false AS ended"))
     still_open, were_open = paths.count(), None
     while still_open not in (0, were_open):
-        onward = paths.selectExpr("origin AS destination", "struct(destination, hops, ended) AS onward")
-        doubled = lookup(paths.where("NOT ended"), onward, ["destination"]).selectExpr(
-            "origin",
-            "coalesce(onward.destination, destination) AS destination",
-            "hops + coalesce(onward.hops, 0) AS hops",
-            "coalesce(onward.ended, true) AS ended",
-        )
-        longer = scratch.save(paths.where("ended").unionByName(doubled))
+        longer = scratch.save(_doubled(paths))
         scratch.drop(paths)
         paths = longer
         still_open, were_open = paths.where("NOT ended").count(), still_open
@@ -74,18 +62,33 @@ def follow_links(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lesser = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lesser} AS label")
-    return aggregate(offers, ["node"], f"min_by(label, xxhash64({seed}, label)) AS label")
+    a, b, label = (F.xxhash64(F.lit(seed), node) for node in ("a", "b", "label"))
+    lesser_end = F.when(a <= b, F.col("a")).otherwise(F.col("b"))
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("label"))
+        .groupBy("node")
+        .agg(F.min_by("label", label).alias("label"))
+    )
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        edges = lookup(edges, merge.toDF(end, f"new_{end}"), [end], "inner")
+        edges = lookup(edges, labels.toDF(end, f"new_{end}"), [end], "inner")
     ends = ("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
     return edges.where("new_a <> new_b").selectExpr(*ends).distinct()
 
 
 def _relabel(nodes: DataFrame, later: DataFrame) -> DataFrame:
     followed = lookup(nodes, later.toDF("label", "later_label"), ["label"])
-    return followed.selectExpr("node", "coalesce(later_label, label) AS label")
+    return followed.select("node", F.coalesce("later_label", "label").alias("label"))
+
+
+def _doubled(paths: DataFrame) -> DataFrame:
+    onward = paths.select("origin", F.struct("destination", "hops", "ended").alias("onward"))
+    extended = lookup(paths.where("NOT ended"), onward, {"origin": "destination"}).selectExpr(
+        "origin",
+        "coalesce(onward.destination, destination) AS destination",
+        "hops + coalesce(onward.hops, 0) AS hops",
+        "coalesce(onward.ended, true) AS ended",
+    )
+    return paths.where("ended").unionByName(extended)

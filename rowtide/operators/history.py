@@ -4,15 +4,24 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from rowtide.execution import union_all
-from rowtide.functions import sql, times
-from rowtide.functions.ordering import BROKER_POSITION, CHANGE_IDENTITY, LOG_ORDER
-from rowtide.operators.decode import key_paths, row_image
-from rowtide.operators.latest import earliest_per_key, last_events, latest_per_key
+from rowtide.functions import times
+from rowtide.functions.columns import floor_div, named, quoted
+from rowtide.functions.names import value_text
+from rowtide.functions.ordering import BROKER_POSITION, LOG_ORDER
+from rowtide.operators.decode import row_image
+from rowtide.operators.latest import first_copies, latest_per_key
 from rowtide.operators.load import live_rows
-from rowtide.operators.sequence import Sequences, following, previous, running_max, running_sum
+from rowtide.operators.sliced_window import (
+    SlicedWindow,
+    following,
+    previous,
+    running_max,
+    running_sum,
+)
 from rowtide.plans.tables import TableSpec
 
 
@@ -22,33 +31,29 @@ def versions(events: DataFrame, spec: TableSpec) -> DataFrame:
     An event opens a version unless it repeats the values of a live row. A version ends at the next
     event that opens one or deletes the row.
     """
-    keys = key_paths(spec)
-    log = Sequences(keys, LOG_ORDER)
-    values = sql.struct(["true AS _live", *(f"after.{column.sql}" for column in spec.values)])
-    states = events.selectExpr("key", *LOG_ORDER, f"IF(op = 'd', NULL, {values}) AS state").distinct()
-    turns = log.annotate(states, earlier=previous("state")).where("NOT state <=> earlier")
-    return (
-        log.annotate(
-            turns,
-            version_no=running_sum("int(state IS NOT NULL)"),
-            ending=following("struct(source_ts_ms)"),
-        )
-        .where("state IS NOT NULL")
-        .selectExpr(
-            *keys,
-            "version_no",
-            *(f"state.{column.sql}" for column in spec.values),
-            "source_ts_ms AS valid_from_ms",
-            "ending.source_ts_ms AS valid_to_ms",
-            "ending IS NULL AS is_current",
-        )
+    log = SlicedWindow(spec.keys_in("key"), LOG_ORDER)
+    row = F.when(F.col("op") != "d", F.struct(*row_image(spec)))
+    states = events.select("key", *LOG_ORDER, row.alias("row")).distinct()
+    turns = log.annotate(states, row_before=previous("row")).where("NOT row <=> row_before")
+    numbered = log.annotate(
+        turns,
+        version_no=running_sum(F.isnotnull("row").cast("int")),
+        ending=following(F.struct("source_ts_ms")),
+    )
+    return numbered.where("row IS NOT NULL").select(
+        *spec.keys_in("row"),
+        "version_no",
+        *spec.values_in("row"),
+        F.col("source_ts_ms").alias("valid_from_ms"),
+        F.col("ending.source_ts_ms").alias("valid_to_ms"),
+        F.isnull("ending").alias("is_current"),
     )
 
 
 def as_of(events: DataFrame, spec: TableSpec, instant_ms: int) -> DataFrame:
     """The table as it stood in the source at an instant, with each row's ``version_ts_ms``."""
-    committed = events.where(f"source_ts_ms <= {instant_ms}")
-    return live_rows(committed, spec, "source_ts_ms AS version_ts_ms")
+    committed = F.col("source_ts_ms")
+    return live_rows(events.where(committed <= instant_ms), spec, committed.alias("version_ts_ms"))
 
 
 def with_version_at(
@@ -60,24 +65,21 @@ def with_version_at(
     Rows and versions are sorted into one timeline per key, along which the newest version is
     carried. No row is ever paired with more than one version.
     """
-    (key,) = key_paths(spec)
-    version = sql.struct(["source_ts_ms AS _source_ts_ms", "op AS _op", *row_image(spec)])
+    (key,) = spec.keys_in("key")
+    version = F.struct(*named({"_source_ts_ms": "source_ts_ms", "_op": "op"}), *row_image(spec))
     last_per_instant = latest_per_key(
         events.where("source_ts_ms IS NOT NULL"),
         [key, "source_ts_ms"],
         LOG_ORDER,
-        [f"{key} AS _key", "source_ts_ms AS _at", f"{version} AS _version"],
-    )
-    probes = rows.selectExpr(
-        f"{sql.quoted(foreign_key)} AS _key", f"{sql.quoted(instant_ms)} AS _at", "struct(*) AS _row"
+        named({"_key": key, "_at": "source_ts_ms", "_version": version}),
     )
+    probe = {"_key": quoted(foreign_key), "_at": quoted(instant_ms), "_row": F.struct("*")}
     # A version has no _row, so it sorts before the rows of its own instant.
-    timeline = Sequences(["_key"], ("_at", "_row")).annotate(
-        union_all([last_per_instant, probes]), _newest=running_max("_version")
-    )
-    return timeline.where("_row IS NOT NULL").selectExpr(
-        "_row.*", "IF(_newest._op <> 'd', _newest, NULL) AS version"
+    timeline = SlicedWindow(["_key"], ["_at", "_row"]).annotate(
+        union_all([last_per_instant, rows.select(*named(probe))]), _newest=running_max("_version")
     )
+    if_live = F.when(F.col("_newest._op") != "d", F.col("_newest"))
+    return timeline.where("_row IS NOT NULL").select("_row.*", if_live.alias("version"))
 
 
 def daily_closing(events: DataFrame, spec: TableSpec, first_day: date, last_day: date) -> DataFrame:
@@ -87,68 +89,67 @@ def daily_closing(events: DataFrame, spec: TableSpec, first_day: date, last_day:
     key as the period has days.
     """
     first, last = times.day_number(first_day), times.day_number(last_day)
-    dated = events.selectExpr("*", f"{times.days_of_millis('source_ts_ms')} AS _day")
+    dated = (
+        events.withColumn("_committed", floor_div("source_ts_ms", times.DAY_MS))
+        .withColumn("_from", F.greatest("_committed", F.lit(first)))
+        .where(F.isnotnull("_committed") & (F.col("_from") <= last))
+    )
     closings = latest_per_key(
-        dated.where(f"greatest(_day, {first}) <= {last} AND _day IS NOT NULL"),
-        [*key_paths(spec), f"greatest(_day, {first})"],
+        dated,
+        [*spec.keys_in("key"), "_from"],
         LOG_ORDER,
-        [*row_image(spec), "op AS _op", "_day"],
+        [*row_image(spec), F.col("op").alias("_op"), "_committed", "_from"],
     )
-    keys = [column.sql for column in spec.keys]
-    next_change = f"lead(_day, 1, {last + 1}) OVER (PARTITION BY {', '.join(keys)} ORDER BY _day)"
+    by_day = Window.partitionBy(*spec.key_refs).orderBy("_from")
     return (
-        closings.selectExpr("*", f"{next_change} - 1 AS _until")
+        closings.withColumn("_until", F.lead("_from", default=last + 1).over(by_day) - 1)
         .where("_op <> 'd'")
-        .selectExpr("*", f"explode(sequence(greatest(_day, {first}), _until)) AS _closing")
-        .selectExpr(
-            *keys,
-            f"{times.date_of_days('_closing')} AS closing_day",
-            *(column.sql for column in spec.values),
-            "try_cast(_closing - _day AS INT) AS days_unchanged",
+        .withColumn("_day", F.explode(F.sequence("_from", "_until")))
+        .select(
+            *spec.key_refs,
+            times.date_of_days("_day").alias("closing_day"),
+            *spec.value_refs,
+            (F.col("_day") - F.col("_committed")).try_cast("int").alias("days_unchanged"),
         )
     )
 
 
 def with_deleted_rows(events: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key ever seen. A deleted row is flagged and keeps its last before image."""
+    is_deleted = F.col("op") == "d"
+    last_known = F.when(is_deleted, F.col("before")).otherwise(F.col("after"))
     return latest_per_key(
-        events,
-        key_paths(spec),
+        events.withColumn("last_known", last_known),
+        spec.keys_in("key"),
         LOG_ORDER,
-        [*row_image(spec, "IF(op = 'd', before, after)"), "op = 'd' AS is_deleted"],
-        "min(source_ts_ms) AS first_seen_ms",
-        "max(source_ts_ms) AS last_seen_ms",
+        [*row_image(spec, "last_known"), is_deleted.alias("is_deleted")],
+        first_seen_ms=F.min("source_ts_ms"),
+        last_seen_ms=F.max("source_ts_ms"),
     )
 
 
 def deleted_rows(events: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows whose last event is a delete, as that event saw them, with ``deleted_at_ms``."""
-    last = last_events(events, spec, "source_ts_ms AS deleted_at_ms", image="before")
-    return last.where("_op = 'd'").drop("_op")
-
-
-def first_copies(events: DataFrame, keys: list[str], *columns: str) -> DataFrame:
-    """Each source change once, as its first record on the broker: order columns and ``columns``."""
-    kept = list(dict.fromkeys(["op", *LOG_ORDER, *columns]))
-    return earliest_per_key(events, [*keys, *CHANGE_IDENTITY], BROKER_POSITION, kept)
+    """The rows whose last event is a delete, as that event saw them, with ``deleted_at``."""
+    deleted = with_deleted_rows(events, spec).where("is_deleted")
+    return deleted.select(*spec.refs, times.time_of_millis("last_seen_ms").alias("deleted_at"))
 
 
 def column_changes(events: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per update and column that it changed, with the old and new value as text."""
     updates = events.where("op = 'u' AND before IS NOT NULL AND after IS NOT NULL")
     cells = (
-        {
-            "column_name": sql.literal(column.name),
-            "old_value": f"CAST(before.{column.sql} AS STRING)",
-            "new_value": f"CAST(after.{column.sql} AS STRING)",
-            "_same": f"before.{column.sql} <=> after.{column.sql}",
-        }
+        F.struct(
+            F.lit(column.name).alias("column_name"),
+            value_text(f"before.{column.ref}", column).alias("old_value"),
+            value_text(f"after.{column.ref}", column).alias("new_value"),
+        )
         for column in spec.values
     )
-    unpivoted = f"inline(array({', '.join(sql.struct(sql.named(cell)) for cell in cells)}))"
-    return (
-        first_copies(updates, key_paths(spec), "key", "before", "after")
-        .selectExpr("*", unpivoted)
-        .where("NOT _same")
-        .selectExpr(*BROKER_POSITION, "column_name", "key.*", "source_ts_ms", "old_value", "new_value")
+    changed = (
+        first_copies(updates, spec.keys_in("key"), "key", "before", "after")
+        .select("*", F.inline(F.array(*cells)))
+        .where("NOT old_value <=> new_value")
+    )
+    return changed.select(
+        *BROKER_POSITION, "column_name", "key.*", "source_ts_ms", "old_value", "new_value"
     )

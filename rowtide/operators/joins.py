@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions import sql
+from rowtide.functions.columns import all_of, none_null, quoted
 
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def lookup(
@@ -17,27 +17,29 @@ def lookup(
 ) -> DataFrame:
     """Join rows with possibly hot keys to a table that has at most a few rows per key.
 
-    ``on`` lists shared column names, or maps columns of ``rows`` to those of ``table``. The
-    table's key columns are left out of the result, and null keys match nothing.
+    ``on`` lists shared column names, or maps the table's columns to columns or struct fields of
+    ``rows``. The table's key columns are left out of the result, and null keys match nothing.
 
     Adaptive execution broadcasts the table if it turns out small and otherwise splits a hot key
     over many tasks, but it only splits a join whose inputs both come straight from a shuffle. An
     input that was just grouped by the key has none. Null-safe equality joins on derived keys,
     which brings that shuffle back, and only where the join is not a broadcast.
     """
-    pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
-    aliases = {own: f"_lookup{index}" for index, own in enumerate(pairs)}
-    renamed = table.withColumnsRenamed({pairs[own]: alias for own, alias in aliases.items()})
-    condition = sql.all_of(f"{sql.quoted(own)} <=> {alias}" for own, alias in aliases.items())
-    keyed = renamed.where(sql.none_null(aliases.values()))
-    return rows.join(keyed, F.expr(condition), how).drop(*aliases.values())
+    pairs = on if isinstance(on, Mapping) else {name: quoted(name) for name in on}
+    aliases = {name: f"_lookup{index}" for index, name in enumerate(pairs)}
+    keyed = table.withColumnsRenamed(aliases).where(none_null(aliases.values()))
+    matches = all_of(F.equal_null(own, aliases[name]) for name, own in pairs.items())
+    return rows.join(keyed, matches, how).drop(*aliases.values())
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count stored or cached keys, and have them broadcast only if there are few."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
 def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of ``keys`` in all its columns. ``keys`` is counted: cache it.
+    """The rows that match one of the distinct ``keys`` in all its columns.
 
-    A few keys are broadcast, so that a large table is filtered where it lies; more are joined.
+    With a small batch of keys, a large table is filtered where it lies.
     """
-    is_small = keys.count() <= MAX_BROADCAST_KEYS
-    distinct = keys.distinct()
-    return lookup(rows, F.broadcast(distinct) if is_small else distinct, keys.columns, "left_semi")
+    return lookup(rows, broadcast_if_few(keys), keys.columns, "left_semi")

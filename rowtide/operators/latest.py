@@ -6,60 +6,59 @@ shuffled, so a key with a third of all rows costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions import sql
-from rowtide.functions.ordering import LOG_ORDER, Order
-from rowtide.operators.decode import key_paths, row_image
+from rowtide.functions.columns import ColumnOrName, named
+from rowtide.functions.ordering import BROKER_POSITION, CHANGE_IDENTITY, LOG_ORDER, Order, sort_key
+from rowtide.operators.decode import row_image
 from rowtide.plans.tables import TableSpec
 
-
-def aggregate(rows: DataFrame, keys: Sequence[str], *results: str) -> DataFrame:
-    """``groupBy(...).agg(...)`` for expression text."""
-    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, results))
+Columns = Sequence[ColumnOrName]
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str], *also: str
+    rows: DataFrame, keys: Columns, order: Order, columns: Columns, **aggregates: Column
 ) -> DataFrame:
-    """The ``columns`` of each key's greatest row, followed by the aggregates in ``also``."""
-    return _pick("max_by", rows, keys, order, columns, also)
+    """The ``columns`` of each key's greatest row, followed by any aggregates over all its rows."""
+    return _one_per_key(rows, keys, F.max_by(F.struct(*columns), sort_key(order)), aggregates)
 
 
 def earliest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str], *also: str
+    rows: DataFrame, keys: Columns, order: Order, columns: Columns, **aggregates: Column
 ) -> DataFrame:
-    """The ``columns`` of each key's least row, followed by the aggregates in ``also``."""
-    return _pick("min_by", rows, keys, order, columns, also)
+    """The ``columns`` of each key's least row, followed by any aggregates over all its rows."""
+    return _one_per_key(rows, keys, F.min_by(F.struct(*columns), sort_key(order)), aggregates)
 
 
 def last_events(
-    events: DataFrame, spec: TableSpec, *extra: str, order: Order = LOG_ORDER, image: str = "after"
+    events: DataFrame,
+    spec: TableSpec,
+    *extra: ColumnOrName,
+    order: Order = LOG_ORDER,
+    cut_text: bool = False,
 ) -> DataFrame:
-    """Each key's deciding event as a flat row, with its operation as ``_op`` and any ``extra``."""
-    columns = [*row_image(spec, image), "op AS _op", *extra]
-    return latest_per_key(events, key_paths(spec), order, columns)
+    """Each key's deciding event as a flat row, with its operation as ``_op`` and any ``extra``.
+
+    The row is the event's after image; that of a delete has only its key.
+    """
+    outcomes = events.withColumn("after", F.when(F.col("op") != "d", F.col("after")))
+    columns = [*row_image(spec, cut_text=cut_text), F.col("op").alias("_op"), *extra]
+    return latest_per_key(outcomes, spec.keys_in("key"), order, columns)
 
 
-def max_commit_time_per_key(keyed: DataFrame) -> DataFrame:
-    """The greatest commit time per topic and ``key_text``, whatever the operation."""
-    return aggregate(keyed.where("has_key"), ["topic", "key_text"], "max(source_ts_ms) AS max_ts_ms")
+def first_copies(
+    events: DataFrame, keys: Columns, *columns: str, **aggregates: Column
+) -> DataFrame:
+    """Each source change once, as its first record on the broker: op, log order and ``columns``."""
+    kept = ["op", *LOG_ORDER, *columns]
+    return earliest_per_key(events, [*keys, *CHANGE_IDENTITY], BROKER_POSITION, kept, **aggregates)
 
 
-def _pick(
-    function: str,
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    columns: Sequence[str],
-    also: Sequence[str],
+def _one_per_key(
+    rows: DataFrame, keys: Columns, winner: Column, aggregates: Mapping[str, Column]
 ) -> DataFrame:
-    groups = {f"_group{index}": key for index, key in enumerate(keys)}
-    prepared = rows.selectExpr(
-        "*", f"{sql.struct(columns)} AS _row", f"{sql.struct(order)} AS _rank", *sql.named(groups)
-    )
-    picked = aggregate(prepared, list(groups), f"{function}(_row, _rank) AS _row", *also)
-    return picked.selectExpr("_row.*", "*").drop("_row", *groups)
+    grouped = rows.groupBy(*keys).agg(winner.alias("_winner"), *named(aggregates))
+    return grouped.select("_winner.*", *aggregates)

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from rowtide.functions import sql
-from rowtide.functions.ordering import SOURCE_POSITION
-from rowtide.operators.decode import key_paths
+from rowtide.functions.columns import named, none_null, quoted
 from rowtide.operators.graph import connected_members, follow_links
 from rowtide.operators.joins import lookup
-from rowtide.operators.latest import aggregate, latest_per_key
-from rowtide.operators.sequence import Sequences, running_sum, whole_key
+from rowtide.operators.latest import latest_per_key
+from rowtide.operators.sliced_window import SlicedWindow, running_sum, whole_key
 from rowtide.plans.tables import TableSpec
 from rowtide.storage.scratch import Scratch
 
+_COUNTED_OPS = {"creates": "c", "updates": "u", "deletes": "d"}
+
 
 def transactions(keyed_changes: DataFrame) -> DataFrame:
     """One row per source transaction, from changes that were decoded with ``TOTAL_ORDER``.
@@ -23,29 +24,33 @@ def transactions(keyed_changes: DataFrame) -> DataFrame:
     ``has_hole`` tells whether a change is missing before the last one seen. Distinct values are
     spread over the cluster before they are counted, so a bulk transaction is no hot spot.
     """
-    change = sql.struct(["topic", "key_text", "op", *SOURCE_POSITION])
-    return aggregate(
-        keyed_changes.where("commit_lsn IS NOT NULL"),
-        ["commit_lsn"],
-        "min(source_ts_ms) AS commit_ts_ms",
-        f"count(DISTINCT {change}) FILTER (WHERE op = 'c') AS creates",
-        f"count(DISTINCT {change}) FILTER (WHERE op = 'u') AS updates",
-        f"count(DISTINCT {change}) FILTER (WHERE op = 'd') AS deletes",
-        "int(count(DISTINCT topic)) AS tables_touched",
-        "max(total_order) > count(DISTINCT total_order) AS has_hole",
+    change = F.struct("topic", "key_text", "change_lsn", "event_serial_no")
+    counts = {
+        name: F.count_distinct(F.when(F.col("op") == op, change))
+        for name, op in _COUNTED_OPS.items()
+    }
+    return (
+        keyed_changes.where("commit_lsn IS NOT NULL")
+        .groupBy("commit_lsn")
+        .agg(
+            F.min("source_ts_ms").alias("commit_ts_ms"),
+            *named(counts),
+            F.count_distinct("topic").cast("int").alias("tables_touched"),
+            (F.max("total_order") > F.count_distinct("total_order")).alias("has_hole"),
+        )
     )
 
 
 def conflict_groups(keyed_changes: DataFrame) -> DataFrame:
     """Group transactions that touch a common row, and number each group's in commit order."""
-    touches = keyed_changes.where("commit_lsn IS NOT NULL").selectExpr(
-        "commit_lsn AS member", "concat(topic, ' ', key_text) AS token"
+    touches = keyed_changes.where("commit_lsn IS NOT NULL").select(
+        F.col("commit_lsn").alias("member"), F.concat_ws(" ", "topic", "key_text").alias("token")
     )
-    ranked = Sequences(["component"], ("member",)).annotate(
+    ranked = SlicedWindow(["component"], ["member"]).annotate(
         connected_members(touches),
-        group_lsn=whole_key("min", "member"),
-        group_size=whole_key("sum", "1"),
-        replay_no=running_sum("1"),
+        group_lsn=whole_key(F.min, "member"),
+        group_size=whole_key(F.sum, F.lit(1)),
+        replay_no=running_sum(F.lit(1)),
     )
     return ranked.selectExpr("member AS commit_lsn", "group_lsn", "group_size", "replay_no")
 
@@ -56,14 +61,18 @@ def keys_sharing_a_value(events: DataFrame, spec: TableSpec, column: str) -> Dat
     Outer spaces and the case of A to Z do not count, and empty text links nothing. A group is
     named after its least key.
     """
-    (key,) = key_paths(spec)
-    held = f"explode(array(before.{sql.quoted(column)}, after.{sql.quoted(column)})) AS text"
-    token = f"nullif(translate(trim(text), '{ascii_uppercase}', '{ascii_lowercase}'), '')"
-    holdings = events.selectExpr(f"{key} AS member", held).selectExpr("member", f"{token} AS token")
-    members = connected_members(holdings)
-    groups = aggregate(members, ["component"], "min(member) AS group_id", "count(*) AS group_size")
-    return lookup(members, groups, ["component"]).selectExpr(
-        f"member AS {spec.keys[0].sql}", "group_id", "group_size"
+    (key,) = spec.keys
+    in_both_images = F.array(f"before.{quoted(column)}", f"after.{quoted(column)}")
+    token = F.nullif(F.translate(F.trim("text"), ascii_uppercase, ascii_lowercase), F.lit(""))
+    holdings = events.withColumn("text", F.explode(in_both_images)).select(
+        F.col(f"key.{key.ref}").alias("member"), token.alias("token")
+    )
+    members = Scratch(events.sparkSession).save(connected_members(holdings))
+    groups = members.groupBy("component").agg(
+        F.min("member").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return lookup(members, groups, ["component"]).select(
+        F.col("member").alias(key.name), "group_id", "group_size"
     )
 
 
@@ -73,19 +82,23 @@ def key_change_chains(changes: DataFrame, spec: TableSpec) -> DataFrame:
     A key change is a delete and a create at the same log position. Of a key's several links the
     latest counts, then the one to the greatest key.
     """
-    (key,) = key_paths(spec)
+    (key,) = spec.keys_in("key")
     position = ["commit_lsn", "change_lsn"]
     halves = Scratch(changes.sparkSession).save(
-        changes.where(f"op IN ('c', 'd') AND {sql.none_null(position)}")
-        .selectExpr(*position, "op", f"{key} AS id")
+        changes.where(F.col("op").isin("c", "d") & none_null(position))
+        .select(*position, "op", F.col(key).alias("id"))
         .distinct()
     )
-    # The greatest created key may be the deleted one itself, but then the second greatest is not.
-    place = "row_number() OVER (PARTITION BY commit_lsn, change_lsn ORDER BY id DESC) AS place"
-    created = halves.where("op = 'c'").selectExpr(*position, "id AS destination", place)
-    deleted = halves.where("op = 'd'").selectExpr(*position, "id AS origin")
+    deleted = halves.where("op = 'd'").select(*position, F.col("id").alias("origin"))
+    # Only the greatest created key can count, or the second greatest if that is the deleted one.
+    place = F.row_number().over(Window.partitionBy(*position).orderBy(F.desc("id")))
+    created = (
+        halves.where("op = 'c'")
+        .select(*position, F.col("id").alias("destination"), place.alias("place"))
+        .where("place <= 2")
+    )
     links = latest_per_key(
-        lookup(deleted, created.where("place <= 2"), position, "inner").where("origin <> destination"),
+        lookup(deleted, created, position, "inner").where("origin <> destination"),
         ["origin"],
         (*position, "destination"),
         ["origin", "destination"],

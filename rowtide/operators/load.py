@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from rowtide.functions import sql
+from rowtide.functions.columns import ColumnOrName
 from rowtide.functions.ordering import LOG_ORDER
-from rowtide.operators.decode import SNAPSHOT, key_paths, only_events, row_image
-from rowtide.operators.latest import aggregate, last_events, latest_per_key
+from rowtide.operators.decode import SNAPSHOT, is_event, row_image
+from rowtide.operators.latest import last_events, latest_per_key
 from rowtide.plans.tables import TableSpec
 
 
@@ -15,11 +16,11 @@ def bootstrap(
     decoded: DataFrame, spec: TableSpec, *, cut_text: bool = False, one_per_key: bool = False
 ) -> DataFrame:
     """The distinct rows of all snapshots, or with ``one_per_key`` each key's newest."""
-    snapshot = only_events(decoded, SNAPSHOT)
+    snapshot = decoded.where(is_event(SNAPSHOT))
     row = row_image(spec, cut_text=cut_text)
     if one_per_key:
-        return latest_per_key(snapshot, key_paths(spec), LOG_ORDER, row)
-    return snapshot.selectExpr(*row).distinct()
+        return latest_per_key(snapshot, spec.keys_in("key"), LOG_ORDER, row)
+    return snapshot.select(*row).distinct()
 
 
 def rows_at_latest_commit(decoded: DataFrame, spec: TableSpec) -> DataFrame:
@@ -29,18 +30,17 @@ def rows_at_latest_commit(decoded: DataFrame, spec: TableSpec) -> DataFrame:
     with null values. ``live_rows`` is the strict form. Tasks drop all but their own latest rows
     per key before the ranking, and the log is read once instead of being joined with its maxima.
     """
-    timed = decoded.where("has_key AND source_ts_ms IS NOT NULL")
-    rows = timed.selectExpr(*row_image(spec), "source_ts_ms AS _committed")
-    columns = [column.sql for column in spec.columns]
-    keys = ", ".join(map(sql.quoted, spec.key_names))
+    latest_first = Window.partitionBy(*spec.key_refs).orderBy(F.desc("_committed"))
     return (
-        aggregate(rows, columns, "max(_committed) AS _committed")
-        .selectExpr("*", f"rank() OVER (PARTITION BY {keys} ORDER BY _committed DESC) AS _place")
+        decoded.where("has_key AND source_ts_ms IS NOT NULL")
+        .groupBy(*row_image(spec))
+        .agg(F.max("source_ts_ms").alias("_committed"))
+        .withColumn("_place", F.rank().over(latest_first))
         .where("_place = 1")
-        .selectExpr(*columns)
+        .select(*spec.refs)
     )
 
 
-def live_rows(events: DataFrame, spec: TableSpec, *extra: str) -> DataFrame:
+def live_rows(events: DataFrame, spec: TableSpec, *extra: ColumnOrName) -> DataFrame:
     """Exactly one row per key whose last event in log order is not a delete."""
     return last_events(events, spec, *extra).where("_op <> 'd'").drop("_op")

@@ -7,10 +7,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions import sql
 from rowtide.functions.ordering import LOG_ORDER
-from rowtide.operators.decode import key_paths, row_image
+from rowtide.operators.decode import row_image
 from rowtide.operators.joins import lookup
 from rowtide.operators.latest import earliest_per_key, latest_per_key
 from rowtide.operators.reconcile import compare_by_key
@@ -21,7 +21,7 @@ def with_cleared_flag(changes: DataFrame) -> DataFrame:
     """Make sure of ``_cleared``: whether a change begins by removing all rows of its key."""
     if "_cleared" in changes.columns:
         return changes
-    return changes.selectExpr("*", "_op = 'd' AS _cleared")
+    return changes.withColumn("_cleared", F.col("_op") == "d")
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
@@ -34,19 +34,20 @@ def apply_changes(target: DataFrame, changes: DataFrame, spec: TableSpec) -> Dat
     broadcast nor split. With a small batch only the target's key column is ever shuffled. The
     changes are read twice, so they should be stored or cached.
     """
-    columns = [column.sql for column in spec.columns]
-    keys = [column.sql for column in spec.keys]
-    packed = with_cleared_flag(changes).selectExpr(
-        *keys, f"{sql.struct(columns)} AS _new", "_op", "_cleared"
+    row = F.struct(*spec.refs)
+    packed = with_cleared_flag(changes).select(*spec.key_refs, row.alias("_new"), "_op", "_cleared")
+    kept = (
+        lookup(target, packed, spec.key_names)
+        .where("_cleared IS NOT TRUE")
+        .select(F.coalesce("_new", row).alias("_new"))
     )
-
-    overwritten = (f"IF(_op IS NULL, {name}, _new.{name}) AS {name}" for name in columns)
-    kept = lookup(target, packed, spec.key_names).where("_cleared IS NOT TRUE")
-    present = target.selectExpr(*keys, "true AS _present").distinct()
-    inserted = lookup(packed, present, spec.key_names).where(
-        "_op <> 'd' AND (_cleared OR _present IS NULL)"
+    present = target.select(*spec.key_refs).distinct().withColumn("_present", F.lit(True))
+    inserted = (
+        packed.join(present, spec.key_names, "left")
+        .where("_op <> 'd' AND (_cleared OR _present IS NULL)")
+        .select("_new")
     )
-    return kept.selectExpr(*overwritten).unionByName(inserted.selectExpr("_new.*"))
+    return kept.unionByName(inserted).select("_new.*")
 
 
 def net_of_batches(changes: DataFrame, spec: TableSpec, batch_column: str) -> DataFrame:
@@ -57,33 +58,34 @@ def net_of_batches(changes: DataFrame, spec: TableSpec, batch_column: str) -> Da
     """
     return latest_per_key(
         with_cleared_flag(changes),
-        [column.sql for column in spec.keys],
+        spec.key_refs,
         (batch_column,),
-        [*(column.sql for column in spec.columns), "_op", batch_column],
-        "bool_or(_cleared) AS _cleared",
+        [*spec.refs, "_op", batch_column],
+        _cleared=F.bool_or("_cleared"),
     )
 
 
 def undoing(events: DataFrame, spec: TableSpec) -> DataFrame:
     """The changes that put each key back as it was before its first event. Needs before images."""
-    undo = [*row_image(spec, "before"), "IF(op = 'c', 'd', 'c') AS _op", "true AS _cleared"]
-    return earliest_per_key(events, key_paths(spec), LOG_ORDER, undo)
+    inverse = F.when(F.col("op") == "c", "d").otherwise("c")
+    undo = [*row_image(spec, "before"), inverse.alias("_op"), F.lit(True).alias("_cleared")]
+    return earliest_per_key(events, spec.keys_in("key"), LOG_ORDER, undo)
 
 
 def plan_merge(target: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """A dry run: per change, the branch that a merge would take and how many rows it would alter."""
-    action = sql.first_that_applies(
-        {
-            "delete": "expected._op = 'd' AND target_rows > 0",
-            "ignore": "expected._op = 'd'",
-            "update": "target_rows > 0",
-            "insert": "true",
-        }
-    )
-    altered = "CASE action WHEN 'update' THEN differing_rows WHEN 'insert' THEN 1 ELSE target_rows END"
+    """A dry run: per change, the branch that a merge would take and the rows it would alter."""
+    op, is_matched = F.col("expected._op"), F.col("target_rows") > 0
+    on_delete = F.when(is_matched, "delete").otherwise("ignore")
+    action = F.when(op == "d", on_delete).when(is_matched, "update").otherwise("insert")
+    altered = F.when(op == "d", F.col("target_rows")).when(is_matched, F.col("differing_rows"))
     return (
         compare_by_key(changes, target, spec)
         .where("expected IS NOT NULL")
-        .selectExpr("key.*", "expected._op AS op", "target_rows", f"{action} AS action", "differing_rows")
-        .selectExpr("* EXCEPT (differing_rows)", f"{altered} AS rows_altered")
+        .select(
+            "key.*",
+            op.alias("op"),
+            "target_rows",
+            action.alias("action"),
+            altered.otherwise(1).alias("rows_altered"),
+        )
     )

@@ -4,28 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from rowtide.functions import sql, times
+from rowtide.functions import times
+from rowtide.functions.columns import floor_div, none_null
 from rowtide.operators.counting import count_records
-from rowtide.operators.decode import CHANGES, POSITION, read_envelopes
+from rowtide.operators.decode import CHANGES, Field, read_envelopes
 from rowtide.operators.joins import lookup
-from rowtide.operators.latest import aggregate, latest_per_key
-from rowtide.operators.sequence import Sequences, previous, running_sum, whole_key
-
-PARTITION = ["topic", "partition_no"]
+from rowtide.operators.latest import latest_per_key
+from rowtide.operators.sliced_window import SlicedWindow, previous, running_sum, whole_key
+from rowtide.plans.records import PARTITION, POSITION
 
 # Distinct integers are sliced by their leading bits, which bounds a slice at 2^18 rows.
 _SLICE_BITS = 18
 
+_ORIGIN = {
+    "server_name": Field("payload.source.name", StringType()),
+    "db_name": Field("payload.source.db", StringType()),
+}
+
 
 def missing_offsets(records: DataFrame) -> DataFrame:
     """Each run of absent offsets between two present ones, and when the partition resumed."""
-    offsets = Sequences(PARTITION, ("offset_no",))
-    present = records.selectExpr(*POSITION, "append_time").distinct()
-    sliced = offsets.sliced(present, by=f"shiftright(offset_no, {_SLICE_BITS})")
+    present = records.select(*POSITION, "append_time").distinct()
     return (
-        offsets.annotate(sliced, offset_before=previous("offset_no"))
+        SlicedWindow(PARTITION, ["offset_no"], slice_by=F.shiftright("offset_no", _SLICE_BITS))
+        .annotate(present, offset_before=previous("offset_no"))
         .where("offset_no - 1 > offset_before")
         .selectExpr(
             *PARTITION,
@@ -42,35 +48,34 @@ def with_start_offsets(records: DataFrame, commits: DataFrame) -> DataFrame:
 
     The last commit counts even if it is a rewind. Without one, the whole partition is pending.
     """
-    positions = latest_per_key(
-        commits, PARTITION, ("committed_at", "next_offset"), [*PARTITION, "next_offset AS start_offset"]
-    )
-    return lookup(records, positions, PARTITION).selectExpr(
-        "*", "start_offset IS NULL OR offset_no >= start_offset AS is_pending"
-    )
+    start = [*PARTITION, F.col("next_offset").alias("start_offset")]
+    positions = latest_per_key(commits, PARTITION, ("committed_at", "next_offset"), start)
+    is_pending = F.expr("start_offset IS NULL OR offset_no >= start_offset")
+    return lookup(records, positions, PARTITION).withColumn("is_pending", is_pending)
+
+
+def if_pending(name: str) -> Column:
+    return F.when(F.col("is_pending"), F.col(name))
 
 
 def backlog(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Per topic, the records that are not landed yet: how many, how large and how old."""
-    sized = records.selectExpr(*POSITION, "append_time", "octet_length(record_content) AS bytes")
+    sized = records.select(*POSITION, "append_time", F.octet_length("record_content").alias("size"))
     # Landed records collapse to one row per partition; only pending ones are told apart.
-    once = aggregate(
-        with_start_offsets(sized, commits),
-        [*PARTITION, "is_pending", "IF(is_pending, offset_no, NULL) AS pending_offset"],
-        "max(append_time) AS append_time",
-        "max(bytes) AS bytes",
+    once = (
+        with_start_offsets(sized, commits)
+        .groupBy(*PARTITION, "is_pending", if_pending("offset_no"))
+        .agg(F.max("append_time").alias("append_time"), F.max("size").alias("size"))
     )
-    topics = aggregate(
-        once,
-        ["topic"],
-        "count(DISTINCT IF(is_pending, partition_no, NULL)) AS partitions_behind",
-        "count_if(is_pending) AS pending_records",
-        "coalesce(sum(IF(is_pending, bytes, 0)), 0) AS pending_bytes",
-        "min(IF(is_pending, append_time, NULL)) AS oldest_pending",
+    topics = once.groupBy("topic").agg(
+        F.count_distinct(if_pending("partition_no")).alias("partitions_behind"),
+        F.count_if("is_pending").alias("pending_records"),
+        F.coalesce(F.sum(if_pending("size")), F.lit(0)).alias("pending_bytes"),
+        F.min(if_pending("append_time")).alias("oldest_pending"),
     )
-    behind = f"coalesce({times.millis_between('oldest_pending', '_newest')}, 0) AS behind_ms"
-    newest = records.selectExpr("max(append_time)").scalar()
-    return topics.withColumn("_newest", newest).selectExpr("* EXCEPT (_newest)", behind)
+    behind = F.coalesce(times.millis_between("oldest_pending", "newest"), F.lit(0))
+    newest = records.select(F.max("append_time")).scalar()
+    return topics.withColumn("newest", newest).withColumn("behind_ms", behind).drop("newest")
 
 
 def daily_capture_lag(records: DataFrame, percentiles: Sequence[int] = (50, 95, 99)) -> DataFrame:
@@ -78,57 +83,61 @@ def daily_capture_lag(records: DataFrame, percentiles: Sequence[int] = (50, 95,
 
     A percentile is read off the running total of a histogram, so no group's lags are collected.
     """
-    day = ["topic", "commit_day"]
-    lags = (
+    day, lag = ["topic", "commit_day"], F.col("lag_ms")
+    histogram = (
         read_envelopes(records)
-        .where(sql.is_in("op", CHANGES))
-        .selectExpr(
+        .where(F.col("op").isin(*CHANGES))
+        .select(
             *POSITION,
-            f"{times.date_of_days(times.days_of_millis('source_ts_ms'))} AS commit_day",
-            "try_subtract(processed_ts_ms, source_ts_ms) AS lag_ms",
+            times.date_of_days(floor_div("source_ts_ms", times.DAY_MS)).alias("commit_day"),
+            F.try_subtract("processed_ts_ms", "source_ts_ms").alias("lag_ms"),
         )
-        .where("lag_ms IS NOT NULL")
+        .where(lag.isNotNull())
+        .distinct()
+        .groupBy(*day, lag)
+        .agg(F.count("*").alias("records"))
     )
-    histogram = aggregate(lags.distinct(), [*day, "lag_ms"], "count(*) AS records")
-    ascending = Sequences(day, ("lag_ms",))
-    cumulative = ascending.annotate(
-        ascending.sliced(histogram, by=f"shiftright(lag_ms, {_SLICE_BITS})"),
-        up_to_here=running_sum("records"),
-        in_all=whole_key("sum", "records"),
+    cumulative = SlicedWindow(day, ["lag_ms"], slice_by=F.shiftright(lag, _SLICE_BITS)).annotate(
+        histogram, up_to_here=running_sum("records"), in_all=whole_key(F.sum, "records")
     )
-    return aggregate(
-        cumulative,
-        day,
-        "sum(records) AS records",
-        "min(lag_ms) AS min_lag_ms",
-        "max(lag_ms) AS max_lag_ms",
-        "double(sum(CAST(lag_ms AS DECIMAL(19, 0)) * records)) / sum(records) AS mean_lag_ms",
-        *(f"min(IF(up_to_here * 100 >= in_all * {p}, lag_ms, NULL)) AS p{p}_lag_ms" for p in percentiles),
+
+    def percentile(percent: int) -> Column:
+        is_reached = F.col("up_to_here") * 100 >= F.col("in_all") * percent
+        return F.min(F.when(is_reached, lag)).alias(f"p{percent}_lag_ms")
+
+    total_lag = F.sum(lag.cast("decimal(19,0)") * F.col("records")).cast("double")
+    return cumulative.groupBy(*day).agg(
+        F.sum("records").alias("records"),
+        F.min(lag).alias("min_lag_ms"),
+        F.max(lag).alias("max_lag_ms"),
+        (total_lag / F.sum("records")).alias("mean_lag_ms"),
+        *map(percentile, percentiles),
     )
 
 
 def top_keys(records: DataFrame, top: int) -> DataFrame:
     """The ``top`` keys with the most records in each topic, and their share of it."""
     keyed = records.where("record_key IS NOT NULL")
-    keys = aggregate(
-        count_records(keyed, [*PARTITION, "record_key"]),
-        ["topic", "record_key"],
-        "sum(records) AS records",
-        "count(*) AS partitions_used",
-    )
+    busiest_first = Window.partitionBy("topic").orderBy(F.desc("records"), "record_key")
     # Spark applies the limit in every task first, so a topic's keys never meet in one.
-    rank = "row_number() OVER (PARTITION BY topic ORDER BY records DESC, record_key) AS rank_no"
-    leaders = keys.selectExpr("*", rank).where(f"rank_no <= {top}")
-    totals = count_records(keyed, ["topic"]).toDF("topic", "topic_records")
-    return leaders.join(totals, "topic").selectExpr(
-        "topic", "rank_no", "record_key", "records", "records / topic_records AS share", "partitions_used"
+    leaders = (
+        count_records(keyed, [*PARTITION, "record_key"])
+        .groupBy("topic", "record_key")
+        .agg(F.sum("records").alias("records"), F.count("*").alias("partitions_used"))
+        .withColumn("rank_no", F.row_number().over(busiest_first))
+        .where(F.col("rank_no") <= top)
+    )
+    totals = count_records(keyed, ["topic"]).withColumnRenamed("records", "topic_records")
+    share = (F.col("records") / F.col("topic_records")).alias("share")
+    return leaders.join(totals, "topic").select(
+        "topic", "rank_no", "record_key", "records", share, "partitions_used"
     )
 
 
 def stored_positions(offsets: DataFrame, server: str) -> DataFrame:
     """The ``commit_lsn`` and ``change_lsn`` that capture stored last for each ``db_name``."""
     return latest_per_key(
-        offsets.where(f"server_name = {sql.literal(server)}"),
+        offsets.where(F.col("server_name") == server),
         ["db_name"],
         ("stored_at", "commit_lsn", "change_lsn"),
         ["db_name", "commit_lsn", "change_lsn"],
@@ -137,25 +146,25 @@ def stored_positions(offsets: DataFrame, server: str) -> DataFrame:
 
 def beyond_stored_positions(records: DataFrame, offsets: DataFrame, server: str) -> DataFrame:
     """Per database, the topics' head, the stored position and the records between the two."""
-    origin = {"server": ("payload.source.name", "string"), "db_name": ("payload.source.db", "string")}
-    changes = read_envelopes(records, origin).where(
-        f"{sql.is_in('op', CHANGES)} AND server = {sql.literal(server)} "
-        "AND db_name IS NOT NULL AND commit_lsn IS NOT NULL"
-    )
-    position = "struct(commit_lsn, change_lsn)"
-    stored = stored_positions(offsets, server).selectExpr("db_name", f"{position} AS stored")
-    placed = lookup(changes, stored, ["db_name"]).selectExpr(
-        "*", f"stored IS NULL OR {position} > stored AS is_beyond"
-    )
-    sides = count_records(placed, ["db_name", "stored", "is_beyond"], {"top": ("max", position)})
-    databases = aggregate(
-        sides, ["db_name", "stored"], "max(top) AS top", "sum(IF(is_beyond, records, 0)) AS beyond"
+    changes = read_envelopes(records, _ORIGIN).where(
+        F.col("op").isin(*CHANGES)
+        & (F.col("server_name") == server)
+        & none_null(["db_name", "commit_lsn"])
     )
-    return databases.selectExpr(
-        "db_name",
-        "top.commit_lsn AS top_commit_lsn",
-        "top.change_lsn AS top_change_lsn",
-        "stored.commit_lsn AS stored_commit_lsn",
-        "stored.change_lsn AS stored_change_lsn",
-        "beyond AS records_beyond",
+    position = F.struct("commit_lsn", "change_lsn")
+    stored = stored_positions(offsets, server).select("db_name", position.alias("stored"))
+    is_beyond = F.isnull("stored") | (position > F.col("stored"))
+    placed = lookup(changes, stored, ["db_name"]).withColumn("is_beyond", is_beyond)
+    return (
+        count_records(placed, ["db_name", "stored", "is_beyond"], top=(F.max, position))
+        .groupBy("db_name", "stored")
+        .agg(F.max("top").alias("top"), F.expr("sum(IF(is_beyond, records, 0)) AS records_beyond"))
+        .selectExpr(
+            "db_name",
+            "top.commit_lsn AS top_commit_lsn",
+            "top.change_lsn AS top_change_lsn",
+            "stored.commit_lsn AS stored_commit_lsn",
+            "stored.change_lsn AS stored_change_lsn",
+            "records_beyond",
+        )
     )

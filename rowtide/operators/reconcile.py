@@ -1,20 +1,17 @@
-"""Checks of a target against its source, its own log and its declared constraints.
+"""Comparing a target with its source or with its own log.
 
-A target enforces nothing, so it can hold null keys and any number of rows per key. Each check
-therefore groups the target before it joins it.
+A target enforces nothing, so it can hold null keys and any number of rows per key. The two sides
+are therefore stacked and grouped rather than joined: hot keys and null keys then shrink in the
+tasks that read them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.execution import union_all
-from rowtide.functions import sql
-from rowtide.operators.joins import lookup
-from rowtide.operators.latest import aggregate
+from rowtide.functions.columns import differing_fields, floor_to, named, none_null
 from rowtide.plans.tables import TableSpec
 
 MAX_SAMPLE_ROWS = 1_000_000
@@ -25,106 +22,103 @@ def compare_by_key(expected: DataFrame, target: DataFrame, spec: TableSpec) -> D
 
     Columns: ``key``; ``expected``, that row as a struct, or null; ``target_rows``;
     ``differing_rows``, how many of them are not the expected row; and ``actual``, one of them.
-    Both sides are stacked and grouped, first by whole row and then by key. Without a join, hot
-    keys and null keys shrink in the tasks that read them.
     """
-    columns = [column.sql for column in spec.columns]
-    sides = union_all(
-        [
-            expected.selectExpr(*columns, "0L AS _copies", "struct(*) AS _expected"),
-            target.selectExpr(*columns, "1L AS _copies"),
-        ]
+    sides = [expected.withColumn("_expected", F.struct("*")), target.select(*spec.refs)]
+    the_expected_row = F.any_value("_expected", ignoreNulls=True)
+    distinct_rows = (
+        union_all(sides)
+        .groupBy(*spec.refs)
+        .agg(F.count_if(F.isnull("_expected")).alias("_held"), the_expected_row.alias("_expected"))
     )
-    rows = aggregate(sides, columns, "sum(_copies) AS _copies", "any_value(_expected, true) AS _expected")
-    keys = [column.sql for column in spec.keys]
+    held = F.col("_held")
     results = {
-        "expected": "any_value(_expected, true)",
-        "target_rows": "sum(_copies)",
-        "differing_rows": "sum(IF(_expected IS NULL, _copies, 0))",
-        "actual": f"any_value(IF(_copies > 0, {sql.struct(columns)}, NULL), true)",
+        "key": F.struct(*spec.key_refs),
+        "expected": the_expected_row,
+        "target_rows": F.sum(held),
+        "differing_rows": F.sum(F.when(F.isnull("_expected"), held).otherwise(0)),
+        "actual": F.any_value(F.when(held > 0, F.struct(*spec.refs)), ignoreNulls=True),
     }
-    per_key = aggregate(rows, keys, f"{sql.struct(sql.named(results))} AS _results")
-    return per_key.selectExpr(f"{sql.struct(keys)} AS key", "_results.*")
+    per_key = distinct_rows.groupBy(*spec.key_refs).agg(F.struct(*named(results)).alias("_results"))
+    return per_key.select("_results.*")
 
 
 def disagreements(source: DataFrame, target: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys that are missing, extra, repeated or different in the target."""
-    status = sql.first_that_applies(
-        {
-            "missing": "target_rows = 0",
-            "extra": "expected IS NULL",
-            "repeated": "target_rows > 1",
-            "different": "differing_rows > 0",
-        }
+    status = (
+        F.when(F.col("target_rows") == 0, "missing")
+        .when(F.isnull("expected"), "extra")
+        .when(F.col("target_rows") > 1, "repeated")
+        .when(F.col("differing_rows") > 0, "different")
     )
-    differing = sql.differing_fields("expected", "actual", spec.value_names)
+    differing = differing_fields(F.col("expected"), F.col("actual"), spec.value_names)
     return (
         compare_by_key(source, target, spec)
-        .selectExpr("*", f"{status} AS status")
-        .where("status IS NOT NULL")
-        .selectExpr(
+        .where(status.isNotNull())
+        .select(
             "key.*",
-            "status",
+            status.alias("status"),
             "target_rows",
-            f"IF(status = 'different', {differing}, NULL) AS differing_columns",
+            F.when(status == "different", differing).alias("differing_columns"),
         )
     )
 
 
 def repair_changes(source: DataFrame, target: DataFrame, spec: TableSpec) -> DataFrame:
     """The fewest changes whose merge makes each key of the target agree with the source."""
-    op = sql.first_that_applies(
-        {"c": "target_rows = 0", "d": "expected IS NULL", "u": "differing_rows > 0"}
+    op = (
+        F.when(F.col("target_rows") == 0, "c")
+        .when(F.isnull("expected"), "d")
+        .when(F.col("differing_rows") > 0, "u")
     )
-    values = [f"expected.{column.sql}" for column in spec.values]
     return (
-        compare_by_key(source, _with_whole_key(target, spec), spec)
-        .selectExpr("key.*", f"{op} AS _op", *values)
-        .where("_op IS NOT NULL")
+        compare_by_key(source, target.where(none_null(spec.key_refs)), spec)
+        .where(op.isNotNull())
+        .select("key.*", op.alias("_op"), *spec.values_in("expected"))
     )
 
 
 def desynced_keys(last_events: DataFrame, target: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys on which a target contradicts their last events, given with ``_source_ts_ms``."""
-    problem = sql.first_that_applies(
-        {
-            "unknown": "expected IS NULL",
-            "ghost": "expected._op = 'd' AND target_rows > 0",
-            "missing": "expected._op <> 'd' AND target_rows = 0",
-            "stale": "differing_rows > 0",
-        }
+    is_deleted, is_held = F.col("expected._op") == "d", F.col("target_rows") > 0
+    problem = (
+        F.when(F.isnull("expected"), "unknown")
+        .when(is_deleted & is_held, "ghost")
+        .when(~is_deleted & ~is_held, "missing")
+        .when(F.col("differing_rows") > 0, "stale")
     )
+    last_ts_ms = F.col("expected._source_ts_ms").alias("last_ts_ms")
     return (
-        compare_by_key(last_events, _with_whole_key(target, spec), spec)
-        .selectExpr(
-            "key.*", f"{problem} AS problem", "target_rows", "expected._source_ts_ms AS last_ts_ms"
-        )
-        .where("problem IS NOT NULL")
+        compare_by_key(last_events, target.where(none_null(spec.key_refs)), spec)
+        .where(problem.isNotNull())
+        .select("key.*", problem.alias("problem"), "target_rows", last_ts_ms)
     )
 
 
+def range_start(spec: TableSpec, width: int) -> Column:
+    """The start of the range of the first key column that a row lies in."""
+    return floor_to(spec.key_refs[0], width).alias("range_start")
+
+
 def compare_ranges(
-    source: DataFrame, target: DataFrame, spec: TableSpec, width: int, measure: str
+    source: DataFrame, target: DataFrame, spec: TableSpec, width: int, *measures: str
 ) -> DataFrame:
     """Per range of the first key column: both sides' rows and sums, and whether they are equal.
 
     Equality is exact and not a checksum: each distinct row must occur equally often on both sides.
     """
-    columns, key = [column.sql for column in spec.columns], spec.keys[0].sql
-    sides = source.selectExpr(*columns, "true AS _in_source").unionByName(
-        target.where(f"{key} IS NOT NULL").selectExpr(*columns, "false AS _in_source")
-    )
-    rows = aggregate(
-        sides, columns, "count_if(_in_source) AS _source", "count_if(NOT _in_source) AS _target"
+    sides = {"source": source, "target": target.where(F.isnotnull(spec.key_refs[0]))}
+    distinct_rows = (
+        union_all(rows.withColumn("_side", F.lit(side)) for side, rows in sides.items())
+        .groupBy(*spec.refs)
+        .agg(*(F.count_if(F.col("_side") == side).alias(f"_{side}") for side in sides))
     )
-    results = {
-        "source_rows": "sum(_source)",
-        "target_rows": "sum(_target)",
-        f"source_{measure}": f"coalesce(sum({sql.quoted(measure)} * _source), 0)",
-        f"target_{measure}": f"coalesce(sum({sql.quoted(measure)} * _target), 0)",
-        "in_sync": "bool_and(_source = _target)",
-    }
-    return aggregate(rows, [f"{sql.floor_to(key, width)} AS range_start"], *sql.named(results))
+    results = {f"{side}_rows": F.sum(f"_{side}") for side in sides}
+    for measure in map(spec.column, measures):
+        for side in sides:
+            total = F.sum(F.col(measure.ref) * F.col(f"_{side}"))
+            results[f"{side}_{measure.name}"] = F.coalesce(total, F.lit(0))
+    results["in_sync"] = F.bool_and(F.col("_source") == F.col("_target"))
+    return distinct_rows.groupBy(range_start(spec, width)).agg(*named(results))
 
 
 def estimate_drift(
@@ -133,76 +127,30 @@ def estimate_drift(
     """Estimate the shares of source rows that the target lacks or holds wrongly.
 
     The sample is the at most ``sample_rows`` keys with the least hashes, so it is repeatable and
-    blind to where faults cluster. It is broadcast, and the target is never shuffled.
+    blind to where faults cluster. Its keys and row hashes are broadcast, and the target is never
+    shuffled.
     """
     if not 0 < sample_rows <= MAX_SAMPLE_ROWS:
         raise ValueError(f"sample_rows must be between 1 and {MAX_SAMPLE_ROWS}")
-    source_rows = source.count()
-    keys = [column.sql for column in spec.keys]
-    row = sql.struct(column.sql for column in spec.columns)
-    # A threshold on the hash leaves each task only its share of the candidates to rank.
+    keys, source_rows = spec.key_refs, source.count()
+    draw = F.shiftrightunsigned(F.xxhash64(*keys), 1)
+    # Hashing skips nulls, so their places are hashed as well.
+    row_hash = F.xxhash64(*spec.refs, *map(F.isnull, spec.refs))
+    # A threshold on the draw leaves each task only its share of the candidates to rank.
     threshold = min(2 * sample_rows * 2**63 // max(source_rows, 1), 2**63 - 1)
     sample = (
-        source.selectExpr(*keys, f"{row} AS _row", f"xxhash64({', '.join(keys)}) >>> 1 AS _draw")
-        .where(f"_draw <= {threshold}")
-        .orderBy("_draw", *keys)
+        source.where(draw <= threshold)
+        .select(*keys, row_hash.alias("_expected"))
+        .orderBy(draw, *keys)
         .limit(sample_rows)
     )
-    found = target.join(F.broadcast(sample), spec.key_names)
-    outcomes = sample.selectExpr(*keys, "false AS _found", "false AS _right").unionByName(
-        found.selectExpr(*keys, "true AS _found", f"{row} <=> _row AS _right")
-    )
-    per_key = aggregate(outcomes, keys, "bool_or(_found) AS _found", "bool_or(_right) AS _right")
-    return per_key.selectExpr(
-        f"{source_rows}L AS source_rows",
-        "count(*) AS sampled_rows",
-        "avg(int(NOT _found)) AS missing_share",
-        "avg(int(_found AND NOT _right)) AS wrong_share",
-    )
-
-
-def constraint_violations(target: DataFrame, spec: TableSpec, unique: Sequence[str]) -> DataFrame:
-    """One row per distinct target row and not-null, unique or length rule that it breaks."""
-    columns = [column.sql for column in spec.columns]
-    rows = aggregate(target, columns, "count(*) AS copies")
-    required = [column.sql for column in spec.columns if not column.nullable]
-    fitting = [f"length({c.sql}) <= {c.max_length}" for c in spec.columns if c.max_length]
-    broken = {
-        "not_null": f"NOT ({sql.none_null(required)})",
-        "max_length": f"NOT ({sql.all_of(fitting)})",
-    }
-    for index, name in enumerate(unique):
-        flag = f"_repeated{index}"
-        repeated = aggregate(target, [sql.quoted(name)], f"count(*) > 1 AS {flag}").where(flag)
-        rows = lookup(rows, repeated, [name])
-        broken[f"unique_{name}"] = flag
-    rules = ", ".join(sql.only_if(test, sql.literal(rule)) for rule, test in broken.items())
-    return rows.selectExpr(*columns, f"explode(array({rules})) AS rule_name", "copies").where(
-        "rule_name IS NOT NULL"
+    found = target.join(F.broadcast(sample), spec.key_names).select(
+        *keys, (row_hash == F.col("_expected")).alias("_is_right")
     )
-
-
-def broken_foreign_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per row and foreign key whose parent row was deleted or never seen.
-
-    ``parents`` maps each foreign-key column to its parent table's last events, as the key column
-    and ``_op``. The other columns of ``rows`` are kept.
-    """
-    kept = [sql.quoted(name) for name in rows.columns if name not in parents]
-    links = []
-    for index, (column, parent) in enumerate(parents.items()):
-        op = f"_parent_op{index}"
-        rows = lookup(rows, parent.toDF(column, op), [column])
-        link = {
-            "column_name": sql.literal(column),
-            "referenced_id": sql.quoted(column),
-            "cause": sql.first_that_applies({"never_seen": f"{op} IS NULL", "deleted": f"{op} = 'd'"}),
-        }
-        links.append(sql.struct(sql.named(link)))
-    return rows.selectExpr(*kept, f"inline(array({', '.join(links)}))").where(
-        "referenced_id IS NOT NULL AND cause IS NOT NULL"
+    per_key = union_all([sample, found]).groupBy(*keys).agg(F.bool_or("_is_right").alias("_right"))
+    return per_key.select(
+        F.lit(source_rows).cast("long").alias("source_rows"),
+        F.count("*").alias("sampled_rows"),
+        F.avg(F.isnull("_right").cast("int")).alias("missing_share"),
+        F.avg(F.col("_right").eqNullSafe(False).cast("int")).alias("wrong_share"),
     )
-
-
-def _with_whole_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    return rows.where(sql.none_null(column.sql for column in spec.keys))

@@ -5,19 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions import sql
+from rowtide.functions.columns import none_null
 from rowtide.functions.ordering import LOG_ORDER
-from rowtide.operators.decode import (
-    ALL_OPS,
-    POSITION,
-    RECORD_COLUMNS,
-    decode,
-    events_of,
-    key_paths,
-    with_record_key,
-)
+from rowtide.functions.times import time_literal
+from rowtide.operators.decode import decode, events_of, is_event, with_record_key
 from rowtide.operators.latest import latest_per_key
+from rowtide.plans.records import RECORD_COLUMNS
 from rowtide.plans.tables import TableSpec
 
 
@@ -26,39 +21,36 @@ def compacted(records: DataFrame, spec: TableSpec, horizon: datetime | None) ->
 
     Each key's last event in log order survives, so a rebuild gives the same table as before.
     """
-    is_recent = f"append_time >= {sql.literal(horizon)}"
-    older_events = events_of(records.where(f"NOT {is_recent}"), spec)
-    last_older = latest_per_key(older_events, key_paths(spec), LOG_ORDER, RECORD_COLUMNS)
-    return records.where(is_recent).selectExpr(*RECORD_COLUMNS).distinct().unionByName(last_older)
+    is_recent = F.col("append_time") >= time_literal(horizon)
+    older_events = events_of(records.where(~is_recent), spec.only())
+    last_older = latest_per_key(older_events, spec.keys_in("key"), LOG_ORDER, RECORD_COLUMNS)
+    return records.where(is_recent).select(*RECORD_COLUMNS).distinct().unionByName(last_older)
 
 
 def record_owners(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each record of a table once, with the ``key`` it belongs to, its log order and ``event_op``.
+    """Each record of a table once, with the ``key`` it belongs to, its log order and ``_op``.
 
-    The key is the one in the content, else the one in ``record_key``; records with neither are left
-    out. ``event_op`` is null unless the record is an event.
+    The key is the one in the content, else the one in ``record_key``, so that tombstones and broken
+    records have one too. ``_op`` is null unless the record is an event.
     """
     decoded = decode(records, spec.only(), keep_malformed=True)
+    key = F.when(F.col("has_key"), F.col("key")).otherwise(F.col("sent_key"))
     return (
-        with_record_key(decoded, spec, "_sent_key")
-        .selectExpr(
-            *dict.fromkeys([*POSITION, *LOG_ORDER]),
-            "IF(has_key, key, _sent_key) AS key",
-            f"IF(has_key AND {sql.is_in('op', ALL_OPS)}, op, NULL) AS event_op",
-        )
-        .where(sql.none_null(key_paths(spec)))
+        with_record_key(decoded, spec, "sent_key")
+        .select(key.alias("key"), *LOG_ORDER, F.when(is_event(), F.col("op")).alias("_op"))
+        .where(none_null(spec.keys_in("key")))
         .distinct()
     )
 
 
 def deleted_keys(owners: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys whose last event is a delete, with its time and the number of records they own."""
-    keys = key_paths(spec)
+    keys = spec.keys_in("key")
     last = latest_per_key(
         owners,
         keys,
-        ("event_op IS NOT NULL", *LOG_ORDER),
-        [*keys, "event_op", "source_ts_ms AS deleted_at_ms"],
-        "count(*) AS records_owned",
+        ("_op IS NOT NULL", *LOG_ORDER),
+        [*keys, "_op", F.col("source_ts_ms").alias("deleted_at_ms")],
+        records_owned=F.count("*"),
     )
-    return last.where("event_op = 'd'").drop("event_op")
+    return last.where("_op = 'd'").drop("_op")

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
 
-from rowtide.execution import small_table
-from rowtide.functions import sql, times
+from rowtide.functions.times import epoch_millis
 from rowtide.operators.decode import CHANGES, read_envelopes
-from rowtide.operators.latest import aggregate
 
 # 2^14 registers: a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
@@ -20,39 +19,36 @@ _RANK_SKETCH_SIZE = 8192
 # A frequent-items sketch of this many entries per 1 / share is off by under share * n / 5.
 _FREQUENT_ITEMS_PER_SHARE = 15
 # Sketches of the whole input are merged in this many groups first, not all in one task.
-_MERGE_GROUP = "pmod(spark_partition_id(), 256) AS merge_group"
+_MERGE_GROUPS = 256
 
 
 def distinct_keys_per_day(records: DataFrame) -> DataFrame:
     """Per topic and arrival day: its rows, and the distinct keys of the day and trailing week."""
-    days = aggregate(
-        records.where("record_key IS NOT NULL"),
-        ["topic", "CAST(append_time AS DATE) AS arrival_day"],
-        "count(*) AS row_count",
-        f"hll_sketch_agg(xxhash64(record_key), {_DISTINCT_SKETCH_BITS}) AS keys",
-    )
-    week = "PARTITION BY topic ORDER BY unix_date(arrival_day) RANGE 6 PRECEDING"
-    return days.selectExpr(
-        "* EXCEPT (keys)",
-        "hll_sketch_estimate(keys) AS day_keys",
-        f"hll_sketch_estimate(hll_union_agg(keys) OVER ({week})) AS week_keys",
+    keys = F.hll_sketch_agg(F.xxhash64("record_key"), _DISTINCT_SKETCH_BITS)
+    week = Window.partitionBy("topic").orderBy(F.unix_date("arrival_day")).rangeBetween(-6, 0)
+    return (
+        records.where("record_key IS NOT NULL")
+        .groupBy("topic", F.col("append_time").cast("date").alias("arrival_day"))
+        .agg(F.count("*").alias("row_count"), keys.alias("keys"))
+        .withColumn("day_keys", F.hll_sketch_estimate("keys"))
+        .withColumn("week_keys", F.hll_sketch_estimate(F.hll_union_agg("keys").over(week)))
+        .drop("keys")
     )
 
 
 def delivery_lag_quantiles(records: DataFrame, permilles: Sequence[int]) -> DataFrame:
     """Per topic, quantiles of the time from a change's commit to its arrival at the broker."""
-    lag = f"try_subtract({times.epoch_millis('append_time')}, source_ts_ms) AS lag_ms"
-    lags = read_envelopes(records).where(sql.is_in("op", CHANGES)).selectExpr("topic", lag)
-    fractions = ", ".join(f"{permille / 1000}D" for permille in permilles)
-    topics = aggregate(
-        lags.where("lag_ms IS NOT NULL"),
-        ["topic"],
-        "count(*) AS row_count",
-        f"percentile_approx(lag_ms, array({fractions}), {_QUANTILE_ACCURACY}) AS quantiles",
-    )
-    pairs = f"inline(arrays_zip(array({', '.join(map(str, permilles))}), quantiles))"
-    return topics.selectExpr("*", f"{pairs} AS (permille, lag_ms)").selectExpr(
-        "topic", "permille", "row_count", "lag_ms"
+    fractions = [permille / 1000 for permille in permilles]
+    quantiles = F.percentile_approx("lag_ms", fractions, _QUANTILE_ACCURACY)
+    pairs = F.arrays_zip(F.lit(list(permilles)), "quantiles")
+    return (
+        read_envelopes(records)
+        .withColumn("lag_ms", F.try_subtract(epoch_millis("append_time"), "source_ts_ms"))
+        .where(F.col("op").isin(*CHANGES) & F.isnotnull("lag_ms"))
+        .groupBy("topic")
+        .agg(F.count("*").alias("row_count"), quantiles.alias("quantiles"))
+        .select("*", F.inline(pairs).alias("permille", "lag_ms"))
+        .select("topic", "permille", "row_count", "lag_ms")
     )
 
 
@@ -61,25 +57,24 @@ def frequent_keys(records: DataFrame, share: float) -> DataFrame:
 
     The sketch's error bound is a guarantee, whatever the order of the rows.
     """
-    entries = int(_FREQUENT_ITEMS_PER_SHARE / share)
-    items = records.where("record_key IS NOT NULL").selectExpr(
-        "concat(length(topic), ':', topic, record_key) AS item", _MERGE_GROUP
-    )
-    groups = aggregate(
-        items, ["merge_group"], f"approx_top_k_accumulate(item, {entries}) AS sketch", "count(*) AS n"
-    )
-    whole = groups.selectExpr(f"approx_top_k_combine(sketch, {entries}) AS sketch", "sum(n) AS n")
+    entries = F.lit(int(_FREQUENT_ITEMS_PER_SHARE / share))
+    item = F.to_json(F.struct("topic", "record_key"))
+    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(int(2 / share)))
     return (
-        whole.where("n > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {int(2 / share)})) AS (item, estimate)", "n")
-        .where(f"estimate >= {0.75 * share} * n")
-        .selectExpr("*", "int(split_part(item, ':', 1)) AS size", "instr(item, ':') + 1 AS start")
-        .selectExpr(
-            "substring(item, start, size) AS topic",
-            "substring(item, start + size) AS record_key",
-            "estimate AS estimated_rows",
-            "n AS total_rows",
+        _in_merge_groups(records.where("record_key IS NOT NULL"))
+        .agg(
+            F.call_function("approx_top_k_accumulate", item, entries).alias("sketch"),
+            F.count("*").alias("rows"),
         )
+        .agg(
+            F.call_function("approx_top_k_combine", "sketch", entries).alias("sketch"),
+            F.sum("rows").alias("total_rows"),
+        )
+        .where("total_rows > 0")
+        .select(F.inline(leaders).alias("item", "estimated_rows"), "total_rows")
+        .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
+        .withColumn("item", F.from_json("item", "topic string, record_key string"))
+        .select("item.*", "estimated_rows", "total_rows")
     )
 
 
@@ -91,24 +86,24 @@ def split_points(rows: DataFrame, key: str, ranges: int) -> list[int]:
     """
     if ranges < 2:
         return []
-    groups = aggregate(
-        rows.selectExpr(f"bigint({sql.quoted(key)}) AS key", _MERGE_GROUP).where("key IS NOT NULL"),
-        ["merge_group"],
-        f"kll_sketch_agg_bigint(key, {_RANK_SKETCH_SIZE}) AS sketch",
-    )
-    fractions = ", ".join(f"{number / ranges}D" for number in range(1, ranges))
-    points = f"kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(sketch), array({fractions}))"
-    return groups.selectExpr(f"IF(count(*) > 0, {points}, array())").first()[0]
+    sketch = F.kll_sketch_agg_bigint(F.col(key).cast("long"), _RANK_SKETCH_SIZE)
+    groups = _in_merge_groups(rows.where(F.isnotnull(key))).agg(sketch.alias("sketch"))
+    fractions = F.lit([number / ranges for number in range(1, ranges)])
+    points = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), fractions)
+    return groups.select(F.when(F.count("*") > 0, points)).first()[0] or []
 
 
 def rows_up_to(rows: DataFrame, key: str, points: Sequence[int]) -> DataFrame:
     """For each split point, the exact number of rows at or below it, counted in one pass."""
-    columns = "split_no int, upper_id bigint, rows_up_to bigint, total_rows bigint"
-    if not points:
-        return small_table(rows.sparkSession, [], columns)
-    splits = (
-        f"named_struct('split_no', {number}, 'upper_id', {point}L, "
-        f"'rows_up_to', count_if({sql.quoted(key)} <= {point}), 'total_rows', count(*))"
-        for number, point in enumerate(points, start=1)
+    counts = F.array(*(F.count_if(F.col(key) <= point) for point in points)).cast("array<bigint>")
+    upper_ids = F.lit(list(points)).cast("array<bigint>")
+    return (
+        rows.agg(counts.alias("counts"), F.count("*").alias("total_rows"))
+        .select(F.posexplode("counts").alias("place", "rows_up_to"), "total_rows")
+        .withColumns({"split_no": F.col("place") + 1, "upper_id": F.get(upper_ids, "place")})
+        .select("split_no", "upper_id", "rows_up_to", "total_rows")
     )
-    return rows.selectExpr(f"array({', '.join(splits)}) AS splits").selectExpr("inline(splits)")
+
+
+def _in_merge_groups(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")

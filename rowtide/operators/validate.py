@@ -2,39 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions import sql
-from rowtide.operators.decode import ALL_OPS, RECORD_COLUMNS
-
-#: Records that are not events, so that a merge cannot apply them. The first rule that holds counts.
-UNUSABLE = {
-    "malformed": "NOT well_formed",
-    "bad_op": f"({sql.is_in('op', ALL_OPS)}) IS NOT TRUE",
-    "no_key": "NOT has_key",
-}
-
-#: Those, and events that a merge would turn into empty rows or put in the wrong order.
-SUSPECT = {
-    **UNUSABLE,
-    "no_after": "op <> 'd' AND NOT has_after",
-    "no_time": "source_ts_ms IS NULL OR processed_ts_ms IS NULL",
-}
+from rowtide.operators.decode import ALL_OPS
+from rowtide.plans.records import RECORD_COLUMNS
 
 
-def with_reason(decoded: DataFrame, rules: Mapping[str, str] = UNUSABLE) -> DataFrame:
-    """Add ``reason`` to records that were decoded with ``keep_malformed``.
+def with_reason(decoded: DataFrame, *, suspect_events: bool = False) -> DataFrame:
+    """Add the first ``reason`` that applies to records decoded with ``keep_malformed``.
 
-    Only records with a reason keep their raw content, so the result is small enough to cache.
+    Every record that is not an event has one. With ``suspect_events``, so do events that a merge
+    would turn into empty rows or put in the wrong order. Only records with a reason keep their raw
+    content, so the result is small enough to cache.
     """
-    reason = sql.only_if("record_content IS NOT NULL", sql.first_that_applies(rules))
-    return decoded.selectExpr("*", f"{reason} AS reason").selectExpr(
-        "* EXCEPT (record_content)", "IF(reason IS NULL, NULL, record_content) AS record_content"
+    op = F.col("op")
+    reason = (
+        F.when(F.isnull("record_content"), None)
+        .when(~F.col("well_formed"), "malformed")
+        .when(op.isNull() | ~op.isin(*ALL_OPS), "bad_op")
+        .when(~F.col("has_key"), "no_key")
     )
+    if suspect_events:
+        reason = reason.when((op != "d") & ~F.col("has_after"), "no_after")
+        reason = reason.when(F.isnull("source_ts_ms") | F.isnull("processed_ts_ms"), "no_time")
+    raw_if_unfit = F.when(F.isnotnull("reason"), F.col("record_content"))
+    return decoded.withColumn("reason", reason).withColumn("record_content", raw_if_unfit)
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """Each record that has a reason, once, as it was landed."""
-    return checked.where("reason IS NOT NULL").selectExpr(*RECORD_COLUMNS, "reason").distinct()
+    return checked.where("reason IS NOT NULL").select(*RECORD_COLUMNS, "reason").distinct()

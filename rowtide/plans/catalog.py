@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowtide.execution import collect_at_most
-from rowtide.functions.sql import is_in
 from rowtide.plans.tables import ColumnSpec, TableId, TableSpec
 
 MAX_TABLES = 10_000
@@ -34,31 +34,29 @@ class ReplicationPlan:
 
 def listed_tables(captured: DataFrame, server: str, default_db: str) -> list[TableId]:
     """The distinct tables that the ``table_ref`` column names, however each is spelled."""
-    rows = collect_at_most(captured.select("table_ref"), MAX_TABLES, "captured tables")
+    rows = collect_at_most(captured.select("table_ref").distinct(), MAX_TABLES, "captured tables")
     return sorted({TableId.parse(row.table_ref, server, default_db) for row in rows})
 
 
 def plan_replication(tables: Sequence[TableId], catalog: DataFrame) -> ReplicationPlan:
     """Look the tables up in a catalog that has one row per source column. Names match exactly."""
-    is_listed = is_in("concat_ws('.', db_name, schema_name, table_name)", map(str, tables))
+    is_listed = F.concat_ws(".", "db_name", "schema_name", "table_name").isin(*map(str, tables))
     rows = collect_at_most(catalog.where(is_listed), MAX_CATALOG_COLUMNS, "catalog columns")
-    columns = defaultdict(list)
-    for row in sorted(set(rows), key=lambda row: (row.ordinal_no, row.column_name)):
-        columns[row.db_name, row.schema_name, row.table_name].append(
-            ColumnSpec(
-                row.column_name,
-                row.type_name,
-                size=row.column_size,
-                scale=row.asDict().get("column_scale") or 0,
-                key=row.is_key,
-                nullable=row.is_nullable,
-            )
+    columns = defaultdict(dict)
+    for row in sorted(rows, key=lambda row: (row.ordinal_no, row.column_name)):
+        columns[row.db_name, row.schema_name, row.table_name][row.column_name] = ColumnSpec(
+            row.column_name,
+            row.type_name,
+            size=row.column_size,
+            scale=row.asDict().get("column_scale") or 0,
+            key=row.is_key,
+            nullable=row.is_nullable,
         )
 
     described, undescribed = [], []
     for table in tables:
         if found := columns.get((table.db, table.schema, table.name)):
-            described.append(TableSpec(table, tuple(found)))
+            described.append(TableSpec(table, tuple(found.values())))
         else:
             log.warning("%s is listed for capture, but the catalog does not describe it", table)
             undescribed.append(table)

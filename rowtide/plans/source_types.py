@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from enum import Enum, auto
 
+from pyspark.sql import types as T
+
 
 class Encoding(Enum):
     """How a value is written in JSON."""
@@ -24,50 +26,49 @@ class Encoding(Enum):
 
 @dataclass(frozen=True)
 class SourceType:
-    """``wire_type`` and ``logical_type`` are what an envelope's schema block calls the type."""
+    """``wire_type`` and ``logical_type`` are what an envelope's schema block calls the type.
+
+    ``data_type`` is None for decimals whose precision and scale each column chooses.
+    """
 
-    spark_type: str
+    data_type: T.DataType | None
     encoding: Encoding
     wire_type: str
     logical_type: str | None = None
-    bounds: tuple[int, int] | None = None
-    digits: tuple[int, int] | None = None  # precision and scale, where the type fixes them
-
-
-def _decimal(digits: tuple[int, int] | None = None) -> SourceType:
-    return SourceType("decimal", Encoding.DECIMAL, "bytes", "cdc.data.Decimal", digits=digits)
+    bounds: tuple[int, int] | None = None  # where the Spark type holds more than the source's
 
 
-_INT = SourceType("int", Encoding.INTEGER, "int32", bounds=(-(2**31), 2**31 - 1))
-_DATETIME = SourceType("timestamp_ntz", Encoding.EPOCH_MILLIS, "int64", "cdc.time.Timestamp")
-_BYTES = SourceType("binary", Encoding.BYTES, "bytes")
-_TEXT = SourceType("string", Encoding.TEXT, "string")
+_INT = SourceType(T.IntegerType(), Encoding.INTEGER, "int32")
+_DECIMAL = SourceType(None, Encoding.DECIMAL, "bytes", "cdc.data.Decimal")
+_DATETIME = SourceType(T.TimestampNTZType(), Encoding.EPOCH_MILLIS, "int64", "cdc.time.Timestamp")
+_BYTES = SourceType(T.BinaryType(), Encoding.BYTES, "bytes")
+_TEXT = SourceType(T.StringType(), Encoding.TEXT, "string")
 
 # The source database's types that are not text. Every other type is read as text: char, nchar,
 # varchar, nvarchar, text, ntext, uniqueidentifier, hierarchyid, sql_variant, xml, geometry,
 # geography, and any name unknown here.
 SOURCE_TYPES = {
-    "bit": SourceType("boolean", Encoding.BOOLEAN, "boolean"),
-    "bigint": SourceType("bigint", Encoding.INTEGER, "int64"),
+    "bit": SourceType(T.BooleanType(), Encoding.BOOLEAN, "boolean"),
+    "bigint": SourceType(T.LongType(), Encoding.INTEGER, "int64"),
     "int": _INT,
     "integer": _INT,
-    "smallint": SourceType("smallint", Encoding.INTEGER, "int16", bounds=(-(2**15), 2**15 - 1)),
-    "tinyint": SourceType("smallint", Encoding.INTEGER, "int16", bounds=(0, 255)),
-    "float": SourceType("double", Encoding.FLOAT, "double"),
-    "real": SourceType("double", Encoding.FLOAT, "float"),
-    "decimal": _decimal(),
-    "numeric": _decimal(),
-    "money": _decimal((19, 4)),
-    "smallmoney": _decimal((10, 4)),
-    "date": SourceType("date", Encoding.EPOCH_DAYS, "int32", "cdc.time.Date"),
-    "time": SourceType("string", Encoding.DAY_MILLIS, "int32", "cdc.time.Time"),
+    "smallint": SourceType(T.ShortType(), Encoding.INTEGER, "int16"),
+    "tinyint": SourceType(T.ShortType(), Encoding.INTEGER, "int16", bounds=(0, 255)),
+    "float": SourceType(T.DoubleType(), Encoding.FLOAT, "double"),
+    "real": SourceType(T.DoubleType(), Encoding.FLOAT, "float"),
+    "decimal": _DECIMAL,
+    "numeric": _DECIMAL,
+    "money": SourceType(T.DecimalType(19, 4), Encoding.DECIMAL, "bytes", "cdc.data.Decimal"),
+    "smallmoney": SourceType(T.DecimalType(10, 4), Encoding.DECIMAL, "bytes", "cdc.data.Decimal"),
+    "date": SourceType(T.DateType(), Encoding.EPOCH_DAYS, "int32", "cdc.time.Date"),
+    "time": SourceType(T.StringType(), Encoding.DAY_MILLIS, "int32", "cdc.time.Time"),
     "datetime": _DATETIME,
     "smalldatetime": _DATETIME,
     "datetime2": SourceType(
-        "timestamp_ntz", Encoding.EPOCH_MICROS, "int64", "cdc.time.MicroTimestamp"
+        T.TimestampNTZType(), Encoding.EPOCH_MICROS, "int64", "cdc.time.MicroTimestamp"
     ),
     "datetimeoffset": SourceType(
-        "timestamp", Encoding.ISO_INSTANT, "string", "cdc.time.ZonedTimestamp"
+        T.TimestampType(), Encoding.ISO_INSTANT, "string", "cdc.time.ZonedTimestamp"
     ),
     "binary": _BYTES,
     "varbinary": _BYTES,

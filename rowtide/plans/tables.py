@@ -1,11 +1,13 @@
-"""Definitions of replicated tables. They drive every operator; no operator names a table."""
+"""Definitions of replicated tables. Operators take one of these; none names a table itself."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from rowtide.functions.sql import quoted
+from pyspark.sql.types import DataType, DecimalType, StructField, StructType
+
+from rowtide.functions.columns import quoted
 from rowtide.plans.source_types import Encoding, SourceType, source_type
 
 DEFAULT_SCHEMA = "defaultSchema"
@@ -52,27 +54,22 @@ class ColumnSpec:
     nullable: bool = True
 
     @property
-    def type(self) -> SourceType:
-        return source_type(self.type_name)
-
-    @property
-    def encoding(self) -> Encoding:
-        return self.type.encoding
+    def ref(self) -> str:
+        """The name in the form that ``select`` and ``col`` take."""
+        return quoted(self.name)
 
     @property
-    def sql(self) -> str:
-        """The name as it is written in an expression."""
-        return quoted(self.name)
+    def source_type(self) -> SourceType:
+        return source_type(self.type_name)
 
     @property
-    def decimal_scale(self) -> int:
-        return self._digits[1]
+    def encoding(self) -> Encoding:
+        return self.source_type.encoding
 
     @property
-    def spark_type(self) -> str:
-        if self.encoding is Encoding.DECIMAL:
-            return "decimal({},{})".format(*self._digits)
-        return self.type.spark_type
+    def data_type(self) -> DataType:
+        precision = self.size if 0 < (self.size or 0) <= _MAX_PRECISION else _MAX_PRECISION
+        return self.source_type.data_type or DecimalType(precision, self.scale)
 
     @property
     def max_length(self) -> int | None:
@@ -80,11 +77,6 @@ class ColumnSpec:
         is_limited = self.encoding is Encoding.TEXT and (self.size or 0) > 0
         return self.size if is_limited else None
 
-    @property
-    def _digits(self) -> tuple[int, int]:
-        has_precision = 0 < (self.size or 0) <= _MAX_PRECISION
-        return self.type.digits or (self.size if has_precision else _MAX_PRECISION, self.scale)
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -102,8 +94,8 @@ class TableSpec:
         return self.id.topic
 
     @property
-    def names(self) -> list[str]:
-        return [column.name for column in self.columns]
+    def schema(self) -> StructType:
+        return StructType([StructField(column.name, column.data_type) for column in self.columns])
 
     @property
     def keys(self) -> list[ColumnSpec]:
@@ -113,6 +105,10 @@ class TableSpec:
     def values(self) -> list[ColumnSpec]:
         return [column for column in self.columns if not column.key]
 
+    @property
+    def names(self) -> list[str]:
+        return [column.name for column in self.columns]
+
     @property
     def key_names(self) -> list[str]:
         return [column.name for column in self.keys]
@@ -122,9 +118,27 @@ class TableSpec:
         return [column.name for column in self.values]
 
     @property
-    def ddl(self) -> str:
-        """The typed table's schema."""
-        return ", ".join(f"{column.sql} {column.spark_type}" for column in self.columns)
+    def refs(self) -> list[str]:
+        return [column.ref for column in self.columns]
+
+    @property
+    def key_refs(self) -> list[str]:
+        """The key columns to group by. Without any, a whole table would pass for one row."""
+        if not self.keys:
+            raise ValueError(f"{self.id} has no key")
+        return [column.ref for column in self.keys]
+
+    @property
+    def value_refs(self) -> list[str]:
+        return [column.ref for column in self.values]
+
+    def keys_in(self, struct: str) -> list[str]:
+        """The key columns as fields of a struct column."""
+        return [f"{struct}.{ref}" for ref in self.key_refs]
+
+    def values_in(self, struct: str) -> list[str]:
+        """The other columns as fields of a struct column."""
+        return [f"{struct}.{ref}" for ref in self.value_refs]
 
     def column(self, name: str) -> ColumnSpec:
         return self.columns[self.names.index(name)]
@@ -138,7 +152,3 @@ class TableSpec:
 
     def widened(self, added: Iterable[ColumnSpec]) -> TableSpec:
         return replace(self, columns=(*self.columns, *added))
-
-    def resized(self, **sizes: int) -> TableSpec:
-        columns = (replace(c, size=sizes.get(c.name, c.size)) for c in self.columns)
-        return replace(self, columns=tuple(columns))

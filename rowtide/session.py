@@ -20,6 +20,17 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings that only take effect before a session starts.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the call site of every expression slows down plans that are rebuilt per batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One pass over many tables' batches generates more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine."""
@@ -40,12 +51,5 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("rowtide").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.session.timeZone": "UTC",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("rowtide").config(map={**_AT_START, **(settings or {})})
     return apply_defaults((builder.master(master) if master else builder).getOrCreate())

@@ -1,4 +1,4 @@
-"""Snapshots of source tables, from a live database or from extracts of one."""
+"""Source databases to take snapshots of: a live one, or extracts of one."""
 
 from __future__ import annotations
 
@@ -10,18 +10,15 @@ from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowtide.execution import collect_at_most, for_each
+from rowtide.execution import collect_at_most
 from rowtide.functions.lsn import lsn_text
-from rowtide.operators.encode import snapshot_records
 from rowtide.plans.source_types import Encoding
 from rowtide.plans.tables import TableId, TableSpec
-from rowtide.storage.table import ParquetTable
 
-SNAPSHOT_MARK = "snapshot"
 
-
-class LogPosition(NamedTuple):
+class SnapshotPoint(NamedTuple):
     """The last commit that a snapshot is known to hold, and the time it was taken."""
 
     commit_lsn: str | None
@@ -31,9 +28,11 @@ class LogPosition(NamedTuple):
 class SourceDatabase(Protocol):
     spark: SparkSession
 
-    def position(self) -> LogPosition: ...
+    def now(self) -> SnapshotPoint:
+        """Where the database's log stands."""
 
-    def read(self, spec: TableSpec) -> DataFrame: ...
+    def read(self, spec: TableSpec) -> DataFrame:
+        """All rows of a table."""
 
 
 @dataclass(frozen=True)
@@ -42,13 +41,13 @@ class ExtractedDatabase:
 
     spark: SparkSession
     paths: Mapping[TableId, str]
-    taken_at: LogPosition
+    taken_at: SnapshotPoint
 
-    def position(self) -> LogPosition:
+    def now(self) -> SnapshotPoint:
         return self.taken_at
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.ddl).parquet(self.paths[spec.id])
+        return self.spark.read.schema(spec.schema).parquet(self.paths[spec.id])
 
 
 @dataclass(frozen=True)
@@ -56,14 +55,14 @@ class JdbcDatabase:
     """One live database, each of whose tables is read over ``connections`` parallel connections."""
 
     spark: SparkSession
-    url: str
+    url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 32
     position_query: str = "SELECT sys.fn_cdc_get_max_lsn() AS lsn"
 
-    def position(self) -> LogPosition:
-        commit_lsn = self._query(self.position_query).selectExpr(lsn_text("lsn")).first()[0]
-        return LogPosition(commit_lsn, time.time_ns() // 1_000_000)
+    def now(self) -> SnapshotPoint:
+        commit_lsn = self._query(self.position_query).select(lsn_text("lsn")).first()[0]
+        return SnapshotPoint(commit_lsn, time.time_ns() // 1_000_000)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table in ranges of its first key column that hold equally many rows.
@@ -72,62 +71,39 @@ class JdbcDatabase:
         with sparse keys to one connection.
         """
         table = f"{_identifier(spec.id.schema)}.{_identifier(spec.id.name)}"
-        predicates = None
-        if spec.keys:
-            key = _identifier(spec.keys[0].name)
-            tiles = f"SELECT {key} AS k, NTILE({self.connections}) OVER (ORDER BY {key}) AS t FROM {table}"
-            bounds = self._query(f"SELECT t, MAX(k) AS k FROM ({tiles}) tiles GROUP BY t")
-            ends = sorted(collect_at_most(bounds, self.connections, "key ranges"))
-            predicates = range_predicates(key, [end for _, end in ends[:-1] if end is not None])
-        columns = (
-            f"date_format({column.sql}, 'HH:mm:ss.SSS') AS {column.sql}"
-            if column.encoding is Encoding.DAY_MILLIS
-            else column.sql
+        split_by = _identifier((spec.keys or spec.columns)[0].name)
+        rows = self.load(table, range_predicates(split_by, self._upper_bounds(table, split_by)))
+        times_of_day = {
+            column.name: F.date_format(column.ref, "HH:mm:ss.SSS")
             for column in spec.columns
-        )
-        return self._load(table, predicates).selectExpr(*columns)
-
-    def _query(self, query: str) -> DataFrame:
-        return self._load(f"({query}) answer", None)
+            if column.encoding is Encoding.DAY_MILLIS
+        }
+        return rows.withColumns(times_of_day).select(*spec.refs)
 
-    def _load(self, table: str, predicates: list[str] | None) -> DataFrame:
+    def load(self, table: str, predicates: list[str] | None = None) -> DataFrame:
+        """A table or aliased subquery, with one connection per predicate."""
         properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
         return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
 
+    def _query(self, query: str) -> DataFrame:
+        return self.load(f"({query}) answer")
+
+    def _upper_bounds(self, table: str, column: str) -> list:
+        tile = f"NTILE({self.connections}) OVER (ORDER BY {column})"
+        tiles = f"SELECT {column} AS bound, {tile} AS tile FROM {table} WHERE {column} IS NOT NULL"
+        ends = self._query(f"SELECT tile, MAX(bound) AS bound FROM ({tiles}) tiles GROUP BY tile")
+        return [bound for _, bound in sorted(collect_at_most(ends, self.connections, "tiles"))[:-1]]
+
 
 def range_predicates(column: str, upper_bounds: Sequence) -> list[str]:
     """Standard SQL conditions of which every row meets exactly one, given ascending bounds."""
-    bounds = [_constant(bound) for bound in dict.fromkeys(upper_bounds)]
+    bounds = list(dict.fromkeys(map(_constant, upper_bounds)))
     if not bounds:
         return ["1 = 1"]
     between = (f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(bounds))
     return [f"{column} <= {bounds[0]} OR {column} IS NULL", *between, f"{column} > {bounds[-1]}"]
 
 
-def publish_snapshot(
-    database: SourceDatabase, specs: Sequence[TableSpec], folder: str, require_still: bool = False
-) -> dict[TableId, ParquetTable]:
-    """Write each table as snapshot events to ``folder/<topic>``, replacing an earlier snapshot.
-
-    The position is read before any row, so replaying the changes after it repairs whatever was
-    written during the reads. With ``require_still`` nothing is published if the log moved at all.
-    No topic is committed before all are written.
-    """
-    position = database.position()
-    topics = {spec.id: ParquetTable(database.spark, f"{folder}/{spec.topic}") for spec in specs}
-
-    def stage(spec: TableSpec) -> tuple:
-        records = snapshot_records(database.read(spec), spec, position.ts_ms, position.commit_lsn)
-        return topics[spec.id].stage(records), records.schema
-
-    staged = for_each(database.spark, specs, stage)
-    if require_still and database.position().commit_lsn != position.commit_lsn:
-        raise RuntimeError("the source changed while its snapshot was read")
-    for spec, (segment, schema) in zip(specs, staged, strict=True):
-        topics[spec.id].commit([segment], {SNAPSHOT_MARK: position._asdict()}, schema)
-    return topics
-
-
 def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 

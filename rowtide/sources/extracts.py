@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-RECORD_SCHEMA = (
-    "topic string, partition_no bigint, offset_no bigint, append_time timestamp_ntz, "
-    "record_key string, record_content string"
-)
-COMMIT_SCHEMA = "topic string, partition_no bigint, next_offset bigint, committed_at timestamp_ntz"
+from rowtide.storage.files import FileSystem
 
 
 class Extracts:
     """Tables are read with their declared schema where ``schemas`` has one."""
 
-    def __init__(self, spark: SparkSession, folder: str, schemas: dict[str, str] | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schemas: Mapping[str, StructType | str]
+    ) -> None:
         self.spark = spark
         self._folder = folder.rstrip("/")
-        self._schemas = schemas or {}
+        self._schemas = schemas
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return FileSystem(self.spark).exists(self.path(name))
+
     def read(self, name: str) -> DataFrame:
         reader = self.spark.read
         if name in self._schemas:

@@ -9,9 +9,11 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowtide.functions import sql, times
-from rowtide.sources.extracts import RECORD_SCHEMA
+from rowtide.functions.times import utc_time
+from rowtide.plans.records import RECORD_SCHEMA
 
 # A batch gives each core at most this many bytes of files, so a long backlog is committed in steps.
 BATCH_BYTES_PER_CORE = 256 * 2**20
@@ -25,39 +27,44 @@ class FlushLimits:
     """When landing writes out what it has buffered: per task, at whichever limit comes first."""
 
     records: int = 10_000
-    seconds: int = 60
+    seconds: float = 60
     bytes: int = 5_000_000
 
 
 class Topics(Protocol):
-    def stream(self, topics: Sequence[str] | None = None, limits: FlushLimits | None = None) -> DataFrame:
+    def stream(
+        self, topics: Sequence[str] | None = None, limits: FlushLimits | None = None
+    ) -> DataFrame:
         """The records of the named topics, or of all, as a stream."""
 
 
 @dataclass(frozen=True)
 class RecordedTopics:
-    """Records in Parquet: a single file, or a folder that gains files. A record may be repeated."""
+    """Records in Parquet: a single file, or a folder that gains files. A record may be repeated.
+
+    A partition that ``start_offsets`` does not list is read from its beginning.
+    """
 
     spark: SparkSession
     path: str
     start_offsets: StartOffsets = field(default_factory=dict)
 
-    def stream(self, topics: Sequence[str] | None = None, limits: FlushLimits | None = None) -> DataFrame:
+    def stream(
+        self, topics: Sequence[str] | None = None, limits: FlushLimits | None = None
+    ) -> DataFrame:
         # A file stream wants a folder, but it accepts a single file that is named by a pattern.
-        folder, slash, name = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path.rstrip("/")).rpartition("/")
-        per_core = limits.bytes if limits else BATCH_BYTES_PER_CORE
-        records = stream_parquet(self.spark, f"{folder}{slash}{{{name}}}", RECORD_SCHEMA, per_core)
+        escaped = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", self.path.rstrip("/"))
+        pattern = re.sub(r"[^/]+$", r"{\g<0>}", escaped)
+        bytes_per_core = limits.bytes if limits else BATCH_BYTES_PER_CORE
+        records = stream_parquet(self.spark, pattern, RECORD_SCHEMA, bytes_per_core)
         if topics is not None:
-            records = records.where(sql.is_in("topic", topics))
+            records = records.where(F.col("topic").isin(*topics))
         if not self.start_offsets:
             return records
-        starts = (
-            f"WHEN {sql.literal(topic)} THEN "
-            f"map({', '.join(f'{partition}L, {offset}L' for partition, offset in offsets.items())})"
-            for topic, offsets in self.start_offsets.items()
-        )
-        start = f"try_element_at(CASE topic {' '.join(starts)} END, partition_no)"
-        return records.where(f"(offset_no < {start}) IS NOT TRUE")
+        listed = F.lit(json.dumps(self.start_offsets))
+        starts = F.from_json(listed, "map<string, map<string, bigint>>")
+        start = starts[F.col("topic")][F.col("partition_no").cast("string")]
+        return records.where(start.isNull() | (F.col("offset_no") >= start))
 
 
 @dataclass(frozen=True)
@@ -71,7 +78,7 @@ class KafkaTopics:
     spark: SparkSession
     bootstrap_servers: str
     start_offsets: StartOffsets = field(default_factory=dict)
-    extra_options: Mapping[str, str] = field(default_factory=dict)
+    extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def options(self, topics: Sequence[str] | None, limits: FlushLimits | None) -> dict[str, str]:
         options = {
@@ -80,31 +87,36 @@ class KafkaTopics:
             # Lets Spark split the offsets of a hot partition over several tasks.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
-        options |= {"subscribePattern": "[^_].*"} if topics is None else {"subscribe": ",".join(topics)}
+        if topics is None:
+            options["subscribePattern"] = "[^_].*"  # the broker's own topics start with _
+        else:
+            options["subscribe"] = ",".join(topics)
         if limits:
             options["minOffsetsPerTrigger"] = str(limits.records)
-            options["maxTriggerDelay"] = f"{limits.seconds}s"
+            options["maxTriggerDelay"] = f"{int(limits.seconds * 1000)}ms"
         return {**options, **self.extra_options}
 
-    def stream(self, topics: Sequence[str] | None = None, limits: FlushLimits | None = None) -> DataFrame:
+    def stream(
+        self, topics: Sequence[str] | None = None, limits: FlushLimits | None = None
+    ) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.options(topics, limits))
         return records_of_messages(reader.load())
 
 
 def records_of_messages(messages: DataFrame) -> DataFrame:
     """The rows of Spark's Kafka source as records."""
-    return messages.selectExpr(
+    return messages.select(
         "topic",
-        "bigint(`partition`) AS partition_no",
-        "`offset` AS offset_no",
-        f"{times.time_of_micros('unix_micros(`timestamp`)')} AS append_time",
-        "string(key) AS record_key",
-        "string(value) AS record_content",
+        F.col("partition").cast("long").alias("partition_no"),
+        F.col("offset").alias("offset_no"),
+        utc_time("timestamp").alias("append_time"),
+        F.col("key").cast("string").alias("record_key"),
+        F.col("value").cast("string").alias("record_content"),
     )
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, bytes_per_core: int = BATCH_BYTES_PER_CORE
+    spark: SparkSession, path: str, schema: StructType, bytes_per_core: int = BATCH_BYTES_PER_CORE
 ) -> DataFrame:
     """New Parquet files as a stream, in batches whose size grows with the cluster."""
     batch_bytes = bytes_per_core * spark.sparkContext.defaultParallelism

@@ -14,15 +14,12 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class FileSystem:
-    """Hadoop's file API, configured as the session is."""
+    """Hadoop's file API, configured as the session is. It only removes what it made itself."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-
-    def _locate(self, path: str) -> tuple[Any, Any]:
-        location = self._path_class(path)
-        return location.getFileSystem(self._configuration), location
+        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
@@ -33,10 +30,6 @@ class FileSystem:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
-    def make_folder(self, path: str) -> None:
-        system, location = self._locate(path)
-        system.mkdirs(location)
-
     def names_in(self, folder: str) -> list[str]:
         system, location = self._locate(folder)
         return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -45,6 +38,23 @@ class FileSystem:
         system, location = self._locate(path)
         return system.getContentSummary(location).getLength()
 
+    def make_folder(self, path: str) -> None:
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
+    def new_folder(self, parent: str) -> str:
+        """Name a folder that nothing else uses, and that ``remove_if_own`` may remove."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        self._own_folders.add(folder)
+        return folder
+
+    def remove_if_own(self, folder: str) -> None:
+        """Remove a folder that came from ``new_folder``, or a subfolder of one. Leave any other."""
+        if not self._own_folders.isdisjoint([folder, folder.rpartition("/")[0]]):
+            system, location = self._locate(folder)
+            system.delete(location, True)
+            self._own_folders.discard(folder)
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)
@@ -66,28 +76,9 @@ class FileSystem:
             system.delete(draft, False)
             raise ConcurrentWriteError(f"{path} was written by someone else")
 
-
-class OwnFolders:
-    """Hands out fresh folder names, and removes a folder only if it handed it out itself."""
-
-    def __init__(self, files: FileSystem, parent: str) -> None:
-        self._files = files
-        self._parent = parent
-        self._handed_out: set[str] = set()
-
-    def __contains__(self, folder: str) -> bool:
-        return folder in self._handed_out or folder.rpartition("/")[0] in self._handed_out
-
-    def new(self) -> str:
-        folder = f"{self._parent}/{uuid.uuid4().hex}"
-        self._handed_out.add(folder)
-        return folder
-
-    def remove_if_own(self, folder: str) -> None:
-        if folder in self:
-            system, location = self._files._locate(folder)
-            system.delete(location, True)
-            self._handed_out.discard(folder)
+    def _locate(self, path: str) -> tuple[Any, Any]:
+        location = self._path_class(path)
+        return location.getFileSystem(self._configuration), location
 
 
 class Journal:
@@ -98,9 +89,6 @@ class Journal:
         self._folder = folder
         self._last: tuple[int, dict] = (0, {})
 
-    def _entry(self, number: int) -> str:
-        return f"{self._folder}/{number:012d}.json"
-
     def last(self) -> tuple[int, dict]:
         """The last number and document, or 0 and an empty one. Probes rather than lists."""
         number, stride = self._last[0], 1
@@ -114,6 +102,10 @@ class Journal:
         return self._last
 
     def write(self, number: int, document: dict) -> None:
+        """Add a document. Raises ``ConcurrentWriteError`` if its number is taken."""
         text = json.dumps(document)
         self._files.publish_text(self._entry(number), text)
         self._last = (number, json.loads(text))
+
+    def _entry(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.session import is_local
-from rowtide.storage.files import FileSystem, OwnFolders
+from rowtide.storage.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,11 +34,12 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folders = OwnFolders(FileSystem(spark), run_folder(spark, "scratch"))
+        self._files = FileSystem(spark)
+        self._folder = run_folder(spark, "scratch")
         self._saved: dict[DataFrame, str] = {}
 
     def save(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        folder = self._folders.new()
+        folder = self._files.new_folder(self._folder)
         rows.write.partitionBy(*partition_by).parquet(folder)
         saved = self._spark.read.schema(rows.schema).parquet(folder)
         self._saved[saved] = folder
@@ -46,4 +47,4 @@ class Scratch:
 
     def drop(self, saved: DataFrame) -> None:
         """Remove a table that ``save`` returned and that nothing will read again."""
-        self._folders.remove_if_own(self._saved.pop(saved))
+        self._files.remove_if_own(self._saved.pop(saved))

@@ -3,7 +3,7 @@
 Spark cannot overwrite a folder that it is reading, and a failed overwrite loses the old rows. So
 each write goes to a new folder, a *segment*, and a small JSON commit then names the segments that
 make up the table. A commit also carries *marks*, such as the last batch or log position applied,
-so that rows and progress can never disagree. A table has one writer at a time.
+so that rows and progress can never disagree.
 """
 
 from __future__ import annotations
@@ -11,19 +11,20 @@ from __future__ import annotations
 import time
 from collections import deque
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowtide.execution import small_table
-from rowtide.storage.files import FileSystem, Journal, OwnFolders
+from rowtide.storage.files import FileSystem, Journal
 
 MAX_SEGMENTS = 16
 RETENTION_SECONDS = 24 * 3600
 
 Marks = Mapping[str, Any]
-Fold = Callable[[DataFrame], DataFrame]
+Combine = Callable[[DataFrame], DataFrame]
 
 
 class Segment(NamedTuple):
@@ -37,14 +38,35 @@ class Batch(NamedTuple):
     feed: str
     number: int
 
-    @property
-    def mark(self) -> Marks:
-        return {self.feed: self.number}
+
+@dataclass(frozen=True)
+class Version:
+    """A table as of one commit, its segments oldest first. Number 0 is before the first commit."""
+
+    spark: SparkSession
+    number: int
+    schema: StructType | None
+    segments: tuple[Segment, ...]
+    marks: Marks
+
+    def holds(self, batch: Batch | None) -> bool:
+        """Whether this batch, or a later one of its feed, is committed."""
+        return bool(batch and batch.feed in self.marks and batch.number <= self.marks[batch.feed])
+
+    def read(self, segments: Sequence[Segment] | None = None) -> DataFrame:
+        """All rows, or those of some segments. Columns added after a segment are null in it."""
+        paths = [segment.path for segment in (self.segments if segments is None else segments)]
+        if not paths:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class ParquetTable:
-    """Segments that this object wrote and later replaced are removed after ``retention_seconds``,
-    which leaves running readers time to finish. Files of earlier runs are never removed."""
+    """Of two writers that start from the same version, the second to commit fails.
+
+    Segments that this object wrote and later replaced are removed after ``retention_seconds``,
+    which leaves running readers time to finish. Files of earlier runs are never removed.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, retention_seconds: float = RETENTION_SECONDS
@@ -53,131 +75,119 @@ class ParquetTable:
         self._files = FileSystem(spark)
         self.path = self._files.qualified(path)
         self._commits = Journal(self._files, f"{self.path}/commits")
-        self._folders = OwnFolders(self._files, f"{self.path}/data")
         self._retention_seconds = retention_seconds
         self._replaced: deque[tuple[float, str]] = deque()
 
-    @property
-    def version(self) -> int:
-        """The number of commits; 0 if the table does not exist yet."""
-        return self._commits.last()[0]
-
-    @property
-    def state(self) -> tuple[list[Segment], Marks]:
-        """The segments, oldest first, and the marks of one and the same commit."""
-        _, commit = self._commits.last()
-        return [Segment(*entry) for entry in commit.get("segments", [])], commit.get("marks", {})
-
-    @property
-    def segments(self) -> list[Segment]:
-        return self.state[0]
-
-    @property
-    def marks(self) -> Marks:
-        return self.state[1]
-
-    @property
-    def schema(self) -> StructType:
-        version, commit = self._commits.last()
-        if not version:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return StructType.fromJson(commit["schema"])
+    def current(self) -> Version:
+        number, commit = self._commits.last()
+        if not number:
+            return Version(self.spark, 0, None, (), {})
+        schema = StructType.fromJson(commit["schema"])
+        segments = tuple(Segment(*entry) for entry in commit["segments"])
+        return Version(self.spark, number, schema, segments, commit["marks"])
 
-    def has(self, batch: Batch) -> bool:
-        """Whether this batch, or a later one of its feed, is committed."""
-        last = self.marks.get(batch.feed)
-        return last is not None and batch.number <= last
+    def exists(self) -> bool:
+        return self.current().number > 0
 
     def read(self) -> DataFrame:
-        return self.scan(self.segments)
-
-    def scan(self, segments: Sequence[Segment]) -> DataFrame:
-        """The rows of some segments. Columns added after one was written are null in it."""
-        if not segments:
-            return small_table(self.spark, [], self.schema.toDDL())
-        return self.spark.read.schema(self.schema).parquet(*(each.path for each in segments))
+        version = self.current()
+        if not version.number:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return version.read()
 
-    def create(self, schema: StructType | str, initial_path: str | None = None) -> ParquetTable:
+    def create(self, schema: StructType, initial_path: str | None = None) -> ParquetTable:
         """Create the table unless it exists: empty, or from Parquet data that is only ever read."""
-        if not self.version:
-            initial = [self.segment_at(initial_path)] if initial_path else []
-            self.commit(initial, schema=StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        base = self.current()
+        if not base.number:
+            initial = [self._segment_at(initial_path)] if initial_path else []
+            self.commit(base, initial, schema=schema)
         return self
 
     def replace(
         self, rows: DataFrame, marks: Marks | None = None, partition_by: Sequence[str] = ()
     ) -> ParquetTable:
         """Create or replace the table. If the write fails, the old content stays."""
-        self.commit([self.stage(rows, partition_by)], marks, rows.schema)
+        base = self.current()
+        self.commit(base, [self.stage(rows, partition_by)], marks=marks, schema=rows.schema)
         return self
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Add rows, matching columns by name, and return them as written."""
-        schema = self.schema if self.version else rows.schema
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, marks: Marks | None = None
+    ) -> list[Segment]:
+        """Add rows by column name, unless ``batch`` was committed before. Returns what it added."""
+        base = self.current()
+        if base.holds(batch):
+            return []
+        schema = base.schema or rows.schema
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"cannot append columns {rows.columns} to {schema.names}")
         segment = self.stage(rows.to(schema))
-        self.commit([*self.segments, segment], marks, schema)
-        return self.scan([segment])
+        self.commit(base, [*base.segments, segment], batch, marks, schema)
+        return [segment]
 
-    def tidy(self, fold: Fold | None = None, skip: int = 0) -> None:
-        """Keep the segments after the first ``skip`` few, by folding the newest ones into one.
+    def compact_recent(self, combine: Combine | None = None, skip: int = 0) -> None:
+        """Keep the segments after the first ``skip`` few, by rewriting the newest ones as one.
 
-        A segment is only rewritten once as much data has come after it, so a row is rewritten a
-        logarithmic number of times and a small batch never causes a rewrite of a large table.
+        A segment is only rewritten once as much data has come after it, so a small batch never
+        causes a rewrite of a large table.
         """
-        segments = self.segments
-        if len(segments) - skip <= MAX_SEGMENTS:
+        base = self.current()
+        sizes = [segment.size for segment in base.segments]
+        if len(sizes) - skip <= MAX_SEGMENTS:
             return
-        sizes = [segment.size for segment in segments]
         outgrown = (at for at in range(skip, len(sizes) - 1) if sizes[at] <= sum(sizes[at + 1 :]))
-        start = next(outgrown, len(segments) - 2)
-        rows = self.scan(segments[start:])
-        self.commit([*segments[:start], self.stage(fold(rows) if fold else rows)])
+        start = next(outgrown, len(sizes) - 2)
+        rows = base.read(base.segments[start:])
+        self.commit(base, [*base.segments[:start], self.stage(combine(rows) if combine else rows)])
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Segment:
         """Write a segment that readers do not see until a commit names it."""
-        folder = self._folders.new()
+        folder = self._files.new_folder(f"{self.path}/data")
         rows.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
-        return self.segment_at(folder)
+        return self._segment_at(folder)
 
     def stage_each(self, rows: DataFrame, by: str) -> dict[int, Segment]:
         """Write one segment per value of an integer column, in a single pass over the rows."""
         folder = self.stage(rows, [by]).path
         return {
-            int(name.removeprefix(f"{by}=")): self.segment_at(f"{folder}/{name}")
+            int(name.removeprefix(f"{by}=")): self._segment_at(f"{folder}/{name}")
             for name in self._files.names_in(folder)
             if name.startswith(f"{by}=")
         }
 
-    def segment_at(self, path: str) -> Segment:
-        """Existing Parquet data as a segment."""
-        return Segment(self._files.qualified(path), self._files.size_of(path))
-
     def commit(
         self,
+        base: Version,
         segments: Sequence[Segment],
+        batch: Batch | None = None,
         marks: Marks | None = None,
         schema: StructType | None = None,
-    ) -> None:
-        """Make ``segments`` the table's content. Marks that are not given keep their values."""
-        replaced = [old.path for old in self.segments if old not in segments]
-        self._commits.write(
-            self.version + 1,
-            {
-                "schema": (schema or self.schema).toNullable().jsonValue(),
-                "segments": list(segments),
-                "marks": {**self.marks, **(marks or {})},
-            },
-        )
-        now = time.monotonic()
-        self._replaced.extend((now, path) for path in replaced)
-        while self._replaced and now - self._replaced[0][0] >= self._retention_seconds:
-            self._folders.remove_if_own(self._replaced.popleft()[1])
+    ) -> Version:
+        """Make ``segments`` the content that follows ``base``. Other marks keep their values."""
+        batch_mark = {batch.feed: batch.number} if batch else {}
+        commit = {
+            "schema": (schema or base.schema).toNullable().jsonValue(),
+            "segments": list(segments),
+            "marks": {**base.marks, **(marks or {}), **batch_mark},
+        }
+        self._commits.write(base.number + 1, commit)
+        self._retire([old for old in base.segments if old not in segments])
+        schema = StructType.fromJson(commit["schema"])
+        return Version(self.spark, base.number + 1, schema, tuple(segments), commit["marks"])
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer reads, for whoever manages retention."""
         data = f"{self.path}/data"
         names = self._files.names_in(data) if self._files.exists(data) else []
-        used = {each.path.removeprefix(f"{data}/").partition("/")[0] for each in self.segments}
+        paths = (segment.path for segment in self.current().segments)
+        used = {path.removeprefix(f"{data}/").partition("/")[0] for path in paths}
         return [f"{data}/{name}" for name in names if name not in used]
+
+    def _segment_at(self, path: str) -> Segment:
+        return Segment(self._files.qualified(path), self._files.size_of(path))
+
+    def _retire(self, segments: Sequence[Segment]) -> None:
+        now = time.monotonic()
+        self._replaced.extend((now, segment.path) for segment in segments)
+        while self._replaced and now - self._replaced[0][0] >= self._retention_seconds:
+            self._files.remove_if_own(self._replaced.popleft()[1])

@@ -8,18 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from rowtide.functions import sql
-from rowtide.functions.ordering import BROKER_POSITION, Order
-from rowtide.operators.decode import HEADER, SOURCE_POS, key_paths, row_image
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from rowtide.execution import small_table
+from rowtide.functions.columns import ColumnOrName
+from rowtide.functions.ordering import Order, sort_key
+from rowtide.operators.decode import HEADER, SOURCE_POS
 from rowtide.operators.joins import lookup
-from rowtide.operators.latest import latest_per_key
+from rowtide.operators.latest import last_events
 from rowtide.operators.merge import apply_changes, net_of_batches, with_cleared_flag
+from rowtide.plans.records import RECORD_SCHEMA
 from rowtide.plans.tables import ColumnSpec, TableSpec
-from rowtide.storage.folded import KeyedTable
-from rowtide.storage.table import Batch, Marks, ParquetTable, Segment
+from rowtide.storage.incremental import UpsertTable
+from rowtide.storage.table import Batch, Marks, ParquetTable, Segment, Version
 
 # The mark that tells where a target's segments of changes begin; null while it has only rows.
 _FIRST_CHANGES = "first_segment_of_changes"
@@ -37,9 +40,10 @@ class Target:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spec = spec
         self.table = ParquetTable(spark, path)
-        self._columns = [column.sql for column in spec.columns]
-        self._schema = StructType.fromDDL(
-            f"{spec.ddl}, _op string, _cleared boolean, _batch struct<version: bigint, no: bigint>"
+        self._schema = (
+            spec.schema.add("_op", "string")
+            .add("_cleared", "boolean")
+            .add("_batch", StructType().add("version", "long").add("number", "long"))
         )
 
     def create(self, initial_path: str | None = None) -> Target:
@@ -48,35 +52,36 @@ class Target:
         return self
 
     def read(self) -> DataFrame:
-        segments, marks = self.table.state
-        first_changes = marks.get(_FIRST_CHANGES)
-        rows = self.table.scan(segments[:first_changes]).selectExpr(*self._columns)
+        version = self.table.current()
+        first_changes = version.marks.get(_FIRST_CHANGES)
+        rows = version.read(version.segments[:first_changes]).select(*self.spec.refs)
         if first_changes is None:
             return rows
-        changes = self.table.scan(segments[first_changes:])
-        is_one_batch = len(segments) == first_changes + 1
-        return apply_changes(rows, changes if is_one_batch else self._net(changes), self.spec)
+        batches = version.segments[first_changes:]
+        changes = version.read(batches)
+        return apply_changes(rows, self._net(changes) if len(batches) > 1 else changes, self.spec)
 
     def replace(self, rows: DataFrame) -> Target:
-        """Replace the whole content. If the write fails, the old content stays."""
-        segment = self.table.stage(self._by_name(rows))
-        self.table.commit([segment], {_FIRST_CHANGES: None}, self._schema)
+        """Create the table or replace its content. If the write fails, the old content stays."""
+        self._replace(self.table.current(), rows)
         return self
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Target:
         """Add rows by column name, unless ``batch`` was committed before."""
-        if not (batch and self.table.has(batch)):
-            self.create().compact()
-            segment = self.table.stage(self._by_name(rows))
-            self.table.commit([*self.table.segments, segment], batch.mark if batch else None)
+        base = self.create().compact().table.current()
+        if not base.holds(batch):
+            self.table.commit(base, [*base.segments, self.table.stage(self._typed(rows))], batch)
         return self
 
-    def merge(self, changes: DataFrame, batch: Batch | None = None, marks: Marks | None = None) -> Target:
+    def merge(
+        self, changes: DataFrame, batch: Batch | None = None, marks: Marks | None = None
+    ) -> Target:
         """Commit at most one change per key, unless ``batch`` was committed before."""
-        if not (batch and self.table.has(batch)):
-            segment = self.create().table.stage(self._numbered(changes, "0"))
-            self._commit_changes(segment, {**(marks or {}), **(batch.mark if batch else {})})
-            self.table.tidy(self._net, skip=self.table.marks[_FIRST_CHANGES])
+        base = self.create().table.current()
+        if not base.holds(batch):
+            segment = self.table.stage(self._numbered(changes, base, F.lit(0)))
+            merged = self._commit_changes(base, segment, batch, marks)
+            self.table.compact_recent(self._net, skip=merged.marks[_FIRST_CHANGES])
         return self
 
     def merge_batches(self, changes: DataFrame, feed: str, number: str) -> Target:
@@ -85,65 +90,73 @@ class Target:
         All are written in one pass, and each is then committed by itself with its mark. Batches up
         to the feed's last committed one are skipped.
         """
-        if (last := self.create().table.marks.get(feed)) is not None:
-            changes = changes.where(f"{number} > {last}")
-        numbered = self._numbered(changes, number).selectExpr("*", "_batch.no AS _number")
-        for batch_number, segment in sorted(self.table.stage_each(numbered, "_number").items()):
-            self._commit_changes(segment, Batch(feed, batch_number).mark)
+        version = self.create().table.current()
+        if feed in version.marks:
+            changes = changes.where(F.col(number) > version.marks[feed])
+        numbered = self._numbered(changes, version, F.col(number))
+        staged = self.table.stage_each(numbered.withColumn("_no", F.col("_batch.number")), "_no")
+        for batch_number, segment in sorted(staged.items()):
+            version = self._commit_changes(version, segment, Batch(feed, batch_number))
         return self
 
     def compact(self) -> Target:
         """Write the outcome of all merges back as plain rows."""
-        return self if self.table.marks.get(_FIRST_CHANGES) is None else self.replace(self.read())
+        base = self.table.current()
+        if base.marks.get(_FIRST_CHANGES) is not None:
+            self._replace(base, self.read())
+        return self
+
+    def _replace(self, base: Version, rows: DataFrame) -> None:
+        segment = self.table.stage(self._typed(rows))
+        self.table.commit(base, [segment], marks={_FIRST_CHANGES: None}, schema=self._schema)
 
-    def _by_name(self, rows: DataFrame, *extra: str) -> DataFrame:
-        typed = (f"CAST({each.sql} AS {each.spark_type}) AS {each.sql}" for each in self.spec.columns)
-        return rows.selectExpr(*typed, *extra)
+    def _typed(self, rows: DataFrame, *extra: ColumnOrName) -> DataFrame:
+        casts = (F.col(column.ref).cast(column.data_type) for column in self.spec.columns)
+        return rows.select(*casts, *extra)
 
-    def _numbered(self, changes: DataFrame, number: str) -> DataFrame:
-        batch = f"named_struct('version', {self.table.version}L, 'no', bigint({number})) AS _batch"
-        return self._by_name(with_cleared_flag(changes), "_op", "_cleared", batch)
+    def _numbered(self, changes: DataFrame, base: Version, number: Column) -> DataFrame:
+        batch = F.struct(F.lit(base.number), number).cast(self._schema["_batch"].dataType)
+        return self._typed(with_cleared_flag(changes), "_op", "_cleared", batch.alias("_batch"))
 
     def _net(self, changes: DataFrame) -> DataFrame:
         return net_of_batches(changes, self.spec, "_batch")
 
-    def _commit_changes(self, segment: Segment, marks: Marks) -> None:
-        segments, old_marks = self.table.state
-        first_changes = old_marks.get(_FIRST_CHANGES)
-        first_changes = len(segments) if first_changes is None else first_changes
-        self.table.commit([*segments, segment], {**marks, _FIRST_CHANGES: first_changes})
+    def _commit_changes(
+        self, base: Version, segment: Segment, batch: Batch | None, marks: Marks | None = None
+    ) -> Version:
+        marks = dict(marks or {})
+        if base.marks.get(_FIRST_CHANGES) is None:
+            marks[_FIRST_CHANGES] = len(base.segments)
+        return self.table.commit(base, [*base.segments, segment], batch, marks)
 
 
 class GuardedTarget:
     """A typed table in which each key's greatest event in ``order`` holds.
 
-    A deleted key keeps a hidden row, so that an older update cannot bring it back.
+    ``deciding`` stores that event per key: the row, ``_op``, ``_source_ts_ms`` and ``_order``. A
+    deleted key keeps its entry, so that an older update cannot bring it back.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, spec: TableSpec, order: Order, cut_text: bool = False
     ) -> None:
         self.spec = spec
-        self.order = order
+        self._order = order
         self._cut_text = cut_text
         self._initial = ParquetTable(spark, f"{path}/initial")
-        self.deciding = KeyedTable(spark, path, self._stored_schema(spark), spec.key_names)
+        self.deciding = UpsertTable(spark, path, self._stored_schema(), spec.key_names)
+        self.widen([])
 
     def start_from(self, rows: DataFrame) -> GuardedTarget:
         """Copy in existing rows, once. They stay as they are until their key has an event."""
-        if not self._initial.version:
-            self._initial.replace(rows.selectExpr(*(column.sql for column in self.spec.columns)))
+        if not self._initial.exists():
+            self._initial.replace(rows.select(*self.spec.refs))
         return self
 
     def winners(self, events: DataFrame) -> DataFrame:
         """Each key's greatest event, in the form in which it is stored."""
-        columns = [
-            *row_image(self.spec, cut_text=self._cut_text),
-            "op AS _op",
-            "source_ts_ms AS _source_ts_ms",
-            f"{sql.struct(self.order)} AS _order",
-        ]
-        return latest_per_key(events, key_paths(self.spec), self.order, columns)
+        hidden = self._hidden_columns()
+        return last_events(events, self.spec, *hidden, order=self._order, cut_text=self._cut_text)
 
     def merge(self, events: DataFrame, batch: Batch | None = None) -> None:
         self.deciding.add(self.winners(events), batch)
@@ -156,23 +169,26 @@ class GuardedTarget:
     def widen(self, added: Sequence[ColumnSpec], marks: Marks | None = None) -> None:
         """Add columns without touching a row; older rows read null in them."""
         self.spec = self.spec.widened(added)
-        table = self.deciding.table
-        if not set(self.spec.names) <= set(table.schema.names):
-            table.commit(table.segments, marks, self._stored_schema(table.spark))
+        base = self.deciding.table.current()
+        if not set(self.spec.names) <= set(base.schema.names):
+            schema = self._stored_schema()
+            self.deciding.table.commit(base, base.segments, marks=marks, schema=schema)
 
-    def read(self, *extra: str) -> DataFrame:
-        """The live rows. ``extra`` may select the hidden ``_op`` and ``_source_ts_ms``."""
+    def read(self, *hidden: ColumnOrName) -> DataFrame:
+        """The live rows, and any of the deciding events' hidden columns."""
         live = self.deciding.read().where("_op <> 'd'")
-        if self._initial.version and not self.deciding.table.marks.get(_REBUILT):
-            keys = self.deciding.table.read().selectExpr(*(column.sql for column in self.spec.keys))
-            untouched = lookup(self._initial.read(), keys, self.spec.key_names, "left_anti")
+        version = self.deciding.table.current()
+        if self._initial.exists() and not version.marks.get(_REBUILT):
+            decided = version.read().select(*self.spec.key_refs)
+            untouched = lookup(self._initial.read(), decided, self.spec.key_names, "left_anti")
             live = live.unionByName(untouched, allowMissingColumns=True)
-        return live.selectExpr(*(column.sql for column in self.spec.columns), *extra)
-
-    def _stored_schema(self, spark: SparkSession) -> StructType:
-        kinds = {name: kind for name, (_, kind) in {**HEADER, **SOURCE_POS}.items()}
-        kinds |= dict.fromkeys(BROKER_POSITION, "bigint")
-        event = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in kinds.items())
-        order = spark.sql(f"SELECT {sql.struct(self.order)} FROM (SELECT {event})")
-        schema = StructType.fromDDL(f"{self.spec.ddl}, _op string, _source_ts_ms bigint")
-        return schema.add("_order", order.schema[0].dataType)
+        return live.select(*self.spec.refs, *hidden)
+
+    def _hidden_columns(self) -> list[Column]:
+        return [F.col("source_ts_ms").alias("_source_ts_ms"), sort_key(self._order).alias("_order")]
+
+    def _stored_schema(self) -> StructType:
+        header = (StructField(name, kind) for name, (_, kind) in (HEADER | SOURCE_POS).items())
+        no_events = small_table(self._initial.spark, [], StructType([*RECORD_SCHEMA, *header]))
+        hidden = no_events.select(F.col("op").alias("_op"), *self._hidden_columns()).schema
+        return StructType([*self.spec.schema, *hidden])

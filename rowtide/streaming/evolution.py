@@ -3,26 +3,24 @@
 from __future__ import annotations
 
 import logging
-import re
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from rowtide.execution import collect_at_most
-from rowtide.functions import sql
-from rowtide.operators.decode import POSITION, decode_images, only_events, untyped_envelopes
+from rowtide.functions.ordering import BROKER_POSITION
+from rowtide.operators.decode import typed_events, untyped_envelopes
 from rowtide.operators.discovery import description_of
 from rowtide.operators.latest import earliest_per_key
 from rowtide.plans.source_types import type_name_of_wire
 from rowtide.plans.tables import ColumnSpec
 from rowtide.storage.table import Batch
 from rowtide.storage.targets import GuardedTarget
-from rowtide.streaming.job import StreamJob
+from rowtide.streaming.job import BatchJob, on_cached_rows
 
 MAX_NEW_COLUMNS = 1024
 _ADDED_MARK = "added_columns"
-# A leading underscore is kept for hidden columns, and Spark would expand ${...} in a name.
-_UNUSABLE_NAME = re.compile(r"^$|^_|\$\{")
 
 log = logging.getLogger(__name__)
 
@@ -36,48 +34,52 @@ class WideningMerge:
 
     def __init__(self, records: DataFrame, target: GuardedTarget, folder: str) -> None:
         self.target = target
-        target.widen([column for column in self.added_columns if column.name not in target.spec.names])
+        target.widen([each for each in self.added_columns if each.name not in target.spec.names])
         spec = target.spec
-        known = ", ".join(map(sql.literal, spec.names))
+        # Only records with unknown fields keep their content, for the sake of its schema block.
         envelopes = (
             untyped_envelopes(records, [spec], "record_content")
-            .selectExpr("*", f"array_except(json_object_keys(after_json), array({known})) AS unknown")
-            .selectExpr(
-                "* EXCEPT (record_content)",
-                "IF(size(unknown) > 0, record_content, NULL) AS record_content",
-            )
-        )
-        self.job = StreamJob.for_each_batch(
-            f"widening merge {spec.id}", folder, envelopes, self.apply, replay_safe=True
+            .withColumn("fields", F.json_object_keys("after_json"))
+            .withColumn("fields", F.array_except("fields", F.lit(spec.names)))
+            .withColumn("record_content", F.when(F.size("fields") > 0, F.col("record_content")))
         )
+        handler = on_cached_rows(self._apply)
+        self.job = BatchJob(f"widen {spec.id}", envelopes, folder, handler, replay_safe=True)
 
     @property
     def added_columns(self) -> list[ColumnSpec]:
         """The log of added columns, oldest first. It is committed with the target's schema."""
-        return [ColumnSpec(**entry) for entry in self.target.deciding.table.marks.get(_ADDED_MARK, [])]
+        marks = self.target.deciding.table.current().marks
+        return [ColumnSpec(**entry) for entry in marks.get(_ADDED_MARK, [])]
 
-    def apply(self, envelopes: DataFrame, batch: Batch) -> None:
-        if added := self._new_columns(only_events(decode_images(envelopes, self.target.spec.only()))):
+    def _apply(self, envelopes: DataFrame, batch: Batch) -> None:
+        if added := self._new_columns(typed_events(envelopes, self.target.spec.only())):
             self.target.widen(added, {_ADDED_MARK: list(map(asdict, self.added_columns + added))})
-            for column in added:
-                log.warning("%s gains column %s %s", self.target.spec.id, column.name, column.spark_type)
-        self.target.merge(only_events(decode_images(envelopes, self.target.spec)), batch)
+        for column in added:
+            log.warning("%s gains column %s %s", self.target.spec.id, column.name, column.type_name)
+        self.target.merge(typed_events(envelopes, self.target.spec), batch)
 
     def _new_columns(self, events: DataFrame) -> list[ColumnSpec]:
-        taken = {name.lower() for name in self.target.spec.names}
-        sightings = events.selectExpr("*", "explode(unknown) AS field").where(
-            f"NOT {sql.is_in('lower(field)', sorted(taken))}"
-        )
-        first = earliest_per_key(sightings, ["field"], POSITION, ["field", "record_content"])
-        described = first.selectExpr("field", f"{description_of('record_content', 'field')} AS entry")
+        stored = self.target.deciding.table.current().schema.names
+        field = F.col("field")
+        sightings = events.withColumn("field", F.explode("fields")).where(~field.isin(stored))
+        first = earliest_per_key(sightings, [field], BROKER_POSITION, [field, "record_content"])
+        described = first.select(field, description_of(F.col("record_content"), field))
 
-        added = []
+        # Parquet has no place for an empty name, or for names that differ only in case.
+        taken, added = {"", *map(str.lower, stored)}, []
         for name, entry in sorted(collect_at_most(described, MAX_NEW_COLUMNS, "new columns")):
-            if name.lower() in taken or _UNUSABLE_NAME.search(name):
+            if name.lower() in taken:
                 log.warning("%s cannot have a column named %r", self.target.spec.id, name)
-                continue
-            taken.add(name.lower())
-            type_name = type_name_of_wire(entry.type, entry.name) if entry else "varchar"
-            scale = entry.parameters.scale if entry and entry.parameters else None
-            added.append(ColumnSpec(name, type_name, scale=int(scale) if (scale or "").isdecimal() else 0))
+            else:
+                taken.add(name.lower())
+                added.append(_column_described(name, entry))
         return added
+
+
+def _column_described(name: str, entry: Row | None) -> ColumnSpec:
+    if entry is None:
+        return ColumnSpec(name, "varchar")
+    scale = (entry.parameters and entry.parameters.scale) or ""
+    type_name = type_name_of_wire(entry.type, entry.name)
+    return ColumnSpec(name, type_name, scale=int(scale) if scale.isdecimal() else 0)

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowtide.execution import cached, union_all
-from rowtide.functions import sql
-from rowtide.functions.ordering import BROKER_POSITION, CHANGE_IDENTITY, LOG_ORDER
+from rowtide.execution import cached
+from rowtide.functions.ordering import CHANGE_IDENTITY, LOG_ORDER
 from rowtide.operators.decode import events_of
 from rowtide.operators.joins import lookup
-from rowtide.operators.latest import aggregate, earliest_per_key
-from rowtide.operators.sequence import Sequences, following, running_sum, whole_key
+from rowtide.operators.latest import first_copies
+from rowtide.operators.sliced_window import SlicedWindow, following, running_sum, whole_key
 from rowtide.plans.tables import TableSpec
-from rowtide.storage.folded import KeyedTable
+from rowtide.storage.incremental import UpsertTable
 from rowtide.storage.table import Batch
-from rowtide.streaming.job import StreamJob
+from rowtide.streaming.job import BatchJob, on_cached_rows
 
 _EVENT = ("key", "after", "op", *LOG_ORDER)
-_EARLIEST_MS = -(2**63)
 
 
 class VersionHistory:
@@ -30,63 +30,67 @@ class VersionHistory:
 
     def __init__(self, records: DataFrame, spec: TableSpec, folder: str) -> None:
         self._spec = spec
-        events = events_of(records, spec).selectExpr(*_EVENT)
-        schema = f"{events.schema.toDDL()}, version_no bigint, valid_to_ms bigint, ended_by string, _order bigint"
-        self._events = KeyedTable(
-            records.sparkSession, f"{folder}/history", schema, ["key", *CHANGE_IDENTITY]
+        events = events_of(records, spec).select(*_EVENT)
+        schema = (
+            StructType([*events.schema])
+            .add("version_no", "long")
+            .add("valid_to_ms", "long")
+            .add("ended_by", "string")
+            .add("_order", "long")
         )
-        self.job = StreamJob.for_each_batch(
-            f"history of {spec.id}", folder, events, self.apply, replay_safe=True
+        self._events = UpsertTable(
+            records.sparkSession, f"{folder}/history", schema, ["key", *CHANGE_IDENTITY]
         )
+        handler = on_cached_rows(self._apply)
+        self.job = BatchJob(f"history of {spec.id}", events, folder, handler, replay_safe=True)
 
     def read(self) -> DataFrame:
-        return (
-            self._events.read()
-            .where("op <> 'd'")
-            .selectExpr(
-                "key.*",
-                "version_no",
-                *(f"after.{column.sql}" for column in self._spec.values),
-                "source_ts_ms AS valid_from_ms",
-                "valid_to_ms",
-                "ended_by",
-            )
+        versions = self._events.read().where("op <> 'd'")
+        return versions.select(
+            "key.*",
+            "version_no",
+            *self._spec.values_in("after"),
+            F.col("source_ts_ms").alias("valid_from_ms"),
+            "valid_to_ms",
+            "ended_by",
         )
 
-    def apply(self, events: DataFrame, batch: Batch) -> None:
-        earliest = f"min(coalesce(source_ts_ms, {_EARLIEST_MS})) AS since_ms"
-        with cached(aggregate(events, ["key"], earliest)) as touched:
-            tails = [events.selectExpr("*", "bigint(NULL) AS versions_before")]
-            if self._events.table.segments:
-                tails.append(self._stored_tails(touched))
-            self._events.add(self._renumber(union_all(tails)), batch)
+    def _apply(self, events: DataFrame, batch: Batch) -> None:
+        earliest = F.min(_nulls_lowest("source_ts_ms")).alias("since_ms")
+        tails = events.withColumn("versions_before", F.lit(None).cast("long"))
+        with cached(events.groupBy("key").agg(earliest)) as touched:
+            if not self._events.is_empty():
+                tails = tails.unionByName(self._stored_tails(touched))
+            self._events.overwrite(_renumbered(tails), batch)
 
     def _stored_tails(self, touched: DataFrame) -> DataFrame:
-        stored = self._events.read_only(touched.selectExpr("key"))
+        stored = self._events.read_matching(touched.select("key"))
         return (
             lookup(stored, touched, ["key"])
-            .where(f"ended_by IS NULL OR coalesce(valid_to_ms, {_EARLIEST_MS}) >= since_ms")
-            .selectExpr(*_EVENT, "version_no - int(op <> 'd') AS versions_before")
+            .where(F.isnull("ended_by") | (_nulls_lowest("valid_to_ms") >= F.col("since_ms")))
+            .select(*_EVENT, (F.col("version_no") - _opened_versions()).alias("versions_before"))
         )
 
-    def _renumber(self, tails: DataFrame) -> DataFrame:
-        changes = earliest_per_key(
-            tails,
-            ["key", *CHANGE_IDENTITY],
-            BROKER_POSITION,
-            _EVENT,
-            "min(versions_before) AS versions_before",
-        )
-        numbered = Sequences(["key"], LOG_ORDER).annotate(
-            changes,
-            before_tail=whole_key("min", "versions_before"),
-            within_tail=running_sum("int(op <> 'd')"),
-            ending=following(sql.struct(["source_ts_ms", "op"])),
-        )
-        return numbered.selectExpr(
-            *_EVENT,
-            "coalesce(before_tail, 0) + within_tail AS version_no",
-            "ending.source_ts_ms AS valid_to_ms",
-            "ending.op AS ended_by",
-            f"{self._events.table.version}L AS _order",
-        )
+
+def _renumbered(tails: DataFrame) -> DataFrame:
+    changes = first_copies(tails, ["key"], "key", "after", versions_before=F.min("versions_before"))
+    numbered = SlicedWindow(["key"], LOG_ORDER).annotate(
+        changes,
+        before_tail=whole_key(F.min, "versions_before"),
+        within_tail=running_sum(_opened_versions()),
+        ending=following(F.struct("source_ts_ms", "op")),
+    )
+    return numbered.select(
+        *_EVENT,
+        (F.zeroifnull("before_tail") + F.col("within_tail")).alias("version_no"),
+        F.col("ending.source_ts_ms").alias("valid_to_ms"),
+        F.col("ending.op").alias("ended_by"),
+    )
+
+
+def _opened_versions() -> Column:
+    return (F.col("op") != "d").cast("int")
+
+
+def _nulls_lowest(millis: str) -> Column:
+    return F.coalesce(millis, F.lit(-(2**63)))

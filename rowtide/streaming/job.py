@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Callable
 from enum import StrEnum
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowtide.execution import cached
-from rowtide.storage.files import FileSystem, Journal, OwnFolders
+from rowtide.storage.files import FileSystem, Journal
 from rowtide.storage.table import Batch
 
 DEFAULT_INTERVAL_SECONDS = 60
@@ -40,46 +42,22 @@ class Status(NamedTuple):
 class StreamJob:
     """A streaming query that is created suspended and keeps its read positions in ``folder``.
 
-    ``writer`` is given the name of the current set of positions. Batch numbers start again with
-    each set, so that name is the feed under which tables remember their batches.
+    ``replay_safe`` says that reading the whole stream again would do its tables no harm.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        folder: str,
-        writer: Callable[[str], DataStreamWriter],
-        *,
-        interval_seconds: float = DEFAULT_INTERVAL_SECONDS,
-        replay_safe: bool = False,
+        self, name: str, stream: DataFrame, folder: str, *, replay_safe: bool = False
     ) -> None:
         self.name = name
-        self.interval_seconds = interval_seconds
-        self._writer = writer
+        self.interval_seconds: float = DEFAULT_INTERVAL_SECONDS
+        self._stream = stream
         self._replay_safe = replay_safe
-        files = FileSystem(spark)
-        self._positions = Journal(files, f"{folder}/positions")
-        self._checkpoints = OwnFolders(files, f"{files.qualified(folder)}/checkpoints")
+        self._files = FileSystem(stream.sparkSession)
+        self._folder = self._files.qualified(folder)
+        self._positions = Journal(self._files, f"{self._folder}/positions")
         self._query: StreamingQuery | None = None
         self._halted: State | None = State.SUSPENDED
 
-    @classmethod
-    def for_each_batch(
-        cls, name: str, folder: str, stream: DataFrame, handler: BatchHandler, **options
-    ) -> StreamJob:
-        """A job that hands each batch, cached, to ``handler``. Batches without rows are skipped."""
-
-        def writer(feed: str) -> DataStreamWriter:
-            def handle(rows: DataFrame, number: int) -> None:
-                with cached(rows):
-                    if rows.count():
-                        handler(rows, Batch(feed, number))
-
-            return stream.writeStream.outputMode("update").foreachBatch(handle)
-
-        return cls(stream.sparkSession, name, folder, writer, **options)
-
     @property
     def state(self) -> State:
         if self._halted is not None:
@@ -106,20 +84,17 @@ class StreamJob:
 
     def pause(self) -> None:
         """Let the batch in progress finish, then halt."""
-        if self.state is not State.RUNNING:
-            return
         batch_before = self.status().last_batch
-        while self._query.status["isTriggerActive"] and self.status().last_batch == batch_before:
-            time.sleep(_POLL_SECONDS)
-        if self.state is State.RUNNING:
-            self._query.stop()
-            self._halted = State.PAUSED
+        while self.state is State.RUNNING:
+            is_idle = not self._query.status["isTriggerActive"]
+            if is_idle or self.status().last_batch != batch_before:
+                self._halt(State.PAUSED)
+            else:
+                time.sleep(_POLL_SECONDS)
 
     def stop(self) -> None:
         """Halt at once. A batch that is cut short is done again at the next start."""
-        if self._query is not None:
-            self._query.stop()
-        self._halted = State.STOPPED
+        self._halt(State.STOPPED)
 
     def restart(self) -> None:
         self.stop()
@@ -137,7 +112,7 @@ class StreamJob:
         number, positions = self._positions.last()
         if positions:
             self._positions.write(number + 1, {})
-            self._checkpoints.remove_if_own(positions["checkpoint"])
+            self._files.remove_if_own(positions["checkpoint"])
 
     def status(self) -> Status:
         """The state, and the progress or failure of the latest start."""
@@ -152,12 +127,97 @@ class StreamJob:
             failure=str(self._query.exception()) if state is State.FAILED else None,
         )
 
-    def _start(self, **trigger) -> StreamingQuery:
+    def _writer(self, feed: str) -> DataStreamWriter:
+        """The sink. Batch numbers start again with each set of positions, which ``feed`` names."""
+        raise NotImplementedError
+
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
         number, positions = self._positions.last()
         if not positions:
-            positions = {"checkpoint": self._checkpoints.new(), "feed": f"batch-{uuid.uuid4().hex}"}
+            checkpoint = self._files.new_folder(f"{self._folder}/checkpoints")
+            positions = {"checkpoint": checkpoint, "feed": f"batch-{uuid.uuid4().hex}"}
             self._positions.write(number + 1, positions)
         writer = self._writer(positions["feed"]).queryName(f"{self.name} ({positions['feed']})")
         self._query = writer.trigger(**trigger).start(checkpointLocation=positions["checkpoint"])
         self._halted = None
         return self._query
+
+    def _halt(self, state: State) -> None:
+        if self._query is not None:
+            self._query.stop()
+        self._halted = state
+
+
+class FileJob(StreamJob):
+    """Appends a stream to files in ``path``. Spark's file sink commits each batch exactly once."""
+
+    def __init__(
+        self,
+        name: str,
+        stream: DataFrame,
+        folder: str,
+        file_format: str = "parquet",
+        partition_by: str | None = None,
+        **options: str | int,
+    ) -> None:
+        super().__init__(name, stream, folder)
+        self.path = rows_path(folder)
+        self._format = file_format
+        self._partition_by = [partition_by] if partition_by else []
+        self._options = options
+
+    def read(self) -> DataFrame:
+        """The rows of all committed batches."""
+        reader = self._stream.sparkSession.read.schema(self._stream.schema)
+        return reader.load(self.path, self._format, **self._options)
+
+    def _writer(self, feed: str) -> DataStreamWriter:
+        writer = self._stream.writeStream.format(self._format).partitionBy(*self._partition_by)
+        return writer.options(path=self.path, **self._options)
+
+
+class BatchJob(StreamJob):
+    """Hands each batch to ``handler``, which must have no effect when it gets a batch again."""
+
+    def __init__(
+        self,
+        name: str,
+        stream: DataFrame,
+        folder: str,
+        handler: BatchHandler,
+        *,
+        replay_safe: bool = False,
+    ) -> None:
+        super().__init__(name, stream, folder, replay_safe=replay_safe)
+        self._handler = handler
+        self._handling = threading.Lock()
+
+    def _writer(self, feed: str) -> DataStreamWriter:
+        writer = self._stream.writeStream.outputMode("update")
+        return writer.foreachBatch(partial(self._handle, feed))
+
+    def _handle(self, feed: str, rows: DataFrame, number: int) -> None:
+        with self._handling:
+            self._handler(rows, Batch(feed, number))
+
+    def _halt(self, state: State) -> None:
+        super()._halt(state)
+        # Stopping a query does not stop the Python thread that handles its batch.
+        with self._handling:
+            pass
+
+
+def rows_path(folder: str) -> str:
+    """Where the ``FileJob`` in a folder writes."""
+    return f"{folder}/rows"
+
+
+def on_cached_rows(handler: BatchHandler) -> BatchHandler:
+    """Wrap a handler that reads its batch more than once. Batches without rows are skipped."""
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            if rows.count():
+                handler(rows, batch)
+
+    return handle

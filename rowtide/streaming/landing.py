@@ -2,97 +2,76 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowtide.functions import sql
 from rowtide.functions.names import landing_table_of
-from rowtide.operators.decode import RECORD_COLUMNS
+from rowtide.plans.records import RECORD_COLUMNS, RECORD_SCHEMA
 from rowtide.plans.tables import TableId
-from rowtide.sources.extracts import RECORD_SCHEMA
 from rowtide.sources.topics import FlushLimits, stream_parquet
 from rowtide.storage.files import FileSystem
-from rowtide.streaming.job import StreamJob
+from rowtide.streaming.job import FileJob, rows_path
 
 #: The folder of records whose topic is not captured. No landing table's name lacks an underscore.
 UNROUTED = "unrouted"
 
-_LANDED_SCHEMA = f"{RECORD_SCHEMA}, landing_table string"
+_LANDED_SCHEMA = StructType([*RECORD_SCHEMA]).add("landing_table", "string")
 
 
 def route(records: DataFrame, tables: Iterable[TableId]) -> DataFrame:
     """Add each record's ``landing_table``, or ``UNROUTED``."""
-    is_captured = sql.is_in("topic", [table.topic for table in tables])
-    landing_table = f"IF({is_captured}, {landing_table_of('topic')}, '{UNROUTED}')"
-    return records.selectExpr(*RECORD_COLUMNS, f"{landing_table} AS landing_table")
-
-
-def first_seen(stream: DataFrame, identity: Sequence[str], remember_for: str | None = None) -> DataFrame:
-    """Drop the rows of a stream whose ``identity`` was seen before. No row is dropped for lateness.
-
-    The state holds one small entry per identity. ``remember_for``, such as ``"7 days"``, bounds it
-    by forgetting an entry that long after it was read.
-    """
-    if remember_for is None:
-        return stream.dropDuplicates(list(identity))
-    timed = stream.selectExpr("*", "current_timestamp() AS _read_at")
-    watermarked = timed.withWatermark("_read_at", remember_for)
-    return watermarked.dropDuplicatesWithinWatermark(list(identity)).drop("_read_at")
+    is_captured = F.col("topic").isin([table.topic for table in tables])
+    landing_table = F.when(is_captured, landing_table_of("topic")).otherwise(UNROUTED)
+    return records.select(*RECORD_COLUMNS, landing_table.alias("landing_table"))
 
 
 class Landing:
-    """The landing tables, one subfolder each. Spark's file sink commits each batch exactly once."""
+    """The landing tables, one subfolder each."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self.path = f"{folder}/tables"
+        self.path = rows_path(folder)
         # With the sink's log in place from the start, readers only ever see committed files.
         FileSystem(spark).make_folder(f"{self.path}/_spark_metadata")
 
-    def job(
-        self, records: DataFrame, tables: Iterable[TableId], limits: FlushLimits = FlushLimits()
-    ) -> StreamJob:
+    def job(self, records: DataFrame, tables: Iterable[TableId], limits: FlushLimits) -> FileJob:
         """The job that lands a stream. It does not shuffle: each task writes what it reads."""
-        writer = (
-            route(records, tables)
-            .writeStream.format("parquet")
-            .partitionBy("landing_table")
-            .options(path=self.path, maxRecordsPerFile=limits.records, compression="zstd")
-        )
-        return StreamJob(
-            self._spark, "landing", self._folder, lambda _: writer, interval_seconds=limits.seconds
+        job = FileJob(
+            "landing",
+            route(records, tables),
+            self._folder,
+            partition_by="landing_table",
+            maxRecordsPerFile=limits.records,
+            compression="zstd",
         )
+        job.interval_seconds = limits.seconds
+        return job
 
     def read(self, table: TableId | None = None) -> DataFrame:
         """Everything landed, or one table's records, for which only its folder is read."""
-        return self._of(table, self._spark.read.schema(_LANDED_SCHEMA).parquet(self.path))
+        return _only(table, self._spark.read.schema(_LANDED_SCHEMA).parquet(self.path))
 
     def stream(self, table: TableId | None = None) -> DataFrame:
         """The same as a stream of newly landed records."""
-        return self._of(table, stream_parquet(self._spark, self.path, _LANDED_SCHEMA))
+        return _only(table, stream_parquet(self._spark, self.path, _LANDED_SCHEMA))
 
-    @staticmethod
-    def _of(table: TableId | None, landed: DataFrame) -> DataFrame:
-        if table is None:
-            return landed
-        # Tables of the same name in two databases share a landing table.
-        name, topic = sql.literal(table.landing_table), sql.literal(table.topic)
-        return landed.where(f"landing_table = {name} AND topic = {topic}").drop("landing_table")
 
-
-class TextCopy:
+def text_copy(records: DataFrame, folder: str) -> FileJob:
     """Records as lines of UTF-8 text files: line breaks become spaces, and a tombstone ``null``."""
-
-    def __init__(self, records: DataFrame, folder: str) -> None:
-        self._spark = records.sparkSession
-        self.path = f"{folder}/lines"
-        lines = records.selectExpr(
-            r"coalesce(replace(replace(record_content, '\r', ' '), '\n', ' '), 'null') AS value"
-        )
-        writer = lines.writeStream.format("text").option("path", self.path)
-        self.job = StreamJob(self._spark, "text copy", folder, lambda _: writer)
-
-    def read(self) -> DataFrame:
-        return self._spark.read.text(self.path, lineSep="\n").toDF("line")
+    line = F.col("record_content")
+    for line_break in ("\r", "\n"):
+        line = F.replace(line, F.lit(line_break), F.lit(" "))
+    lines = records.select(F.coalesce(line, F.lit("null")).alias("line"))
+    return FileJob("text copy", lines, folder, "text", lineSep="\n")
+
+
+def _only(table: TableId | None, landed: DataFrame) -> DataFrame:
+    if table is None:
+        return landed
+    # Tables of the same name in two databases share a landing table.
+    is_own = (F.col("landing_table") == table.landing_table) & (F.col("topic") == table.topic)
+    return landed.where(is_own).drop("landing_table")

@@ -2,36 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowtide.execution import side_by_side
+from rowtide.execution import cached, run_together
 from rowtide.functions.ordering import MERGE_ORDER
-from rowtide.operators.decode import ALL_OPS, CHANGES, SOURCE_POS, decode, only_events
+from rowtide.operators.decode import ALL_OPS, CHANGES, SOURCE_POS, decode, is_event
 from rowtide.operators.latest import last_events
 from rowtide.operators.validate import rejected, with_reason
+from rowtide.plans.records import RECORD_SCHEMA
 from rowtide.plans.tables import TableSpec
-from rowtide.sources.extracts import RECORD_SCHEMA
-from rowtide.storage.folded import FoldedTable, distinct_rows
+from rowtide.storage.incremental import IncrementalTable, distinct_rows
 from rowtide.storage.table import Batch
 from rowtide.storage.targets import GuardedTarget, Target
-from rowtide.streaming.job import BatchHandler, StreamJob
+from rowtide.streaming.job import BatchHandler, BatchJob
 
+_QUARANTINE_SCHEMA = StructType([*RECORD_SCHEMA]).add("reason", "string")
 
-def quarantine_table(spark: SparkSession, folder: str) -> FoldedTable:
+
+def quarantine_table(spark: SparkSession, folder: str) -> IncrementalTable:
     """The records that the job in ``folder`` set aside, each once and with its reason."""
-    return distinct_rows(spark, f"{folder}/quarantine", f"{RECORD_SCHEMA}, reason string")
+    return distinct_rows(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
 
 
 def guarded_merge(
-    records: DataFrame, target: GuardedTarget, folder: str, ops: Iterable[str] = ALL_OPS
-) -> StreamJob:
+    records: DataFrame, target: GuardedTarget, folder: str, ops: Sequence[str] = ALL_OPS
+) -> BatchJob:
     """Keep a target current whatever the order of arrival. The job can be replayed at any time."""
-    return _merge_job(records, target.spec, folder, tuple(ops), target.merge, replay_safe=True)
+    return _merge_job(records, target.spec, folder, ops, target.merge, replay_safe=True)
 
 
-def batch_wise_merge(records: DataFrame, target: Target, folder: str) -> StreamJob:
+def batch_wise_merge(records: DataFrame, target: Target, folder: str) -> BatchJob:
     """Merge each batch's newest change per key, without comparing it with earlier batches."""
 
     def merge(changes: DataFrame, batch: Batch) -> None:
@@ -44,22 +48,21 @@ def _merge_job(
     records: DataFrame,
     spec: TableSpec,
     folder: str,
-    ops: tuple[str, ...],
+    ops: Sequence[str],
     merge: BatchHandler,
     replay_safe: bool,
-) -> StreamJob:
+) -> BatchJob:
     quarantine = quarantine_table(records.sparkSession, folder)
 
     def handle(checked: DataFrame, batch: Batch) -> None:
-        def apply_events() -> None:
-            if not (events := only_events(checked, ops)).isEmpty():
-                merge(events, batch)
-
-        def set_rejects_aside() -> None:
-            if not checked.where("reason IS NOT NULL").isEmpty():
-                quarantine.add(rejected(checked), batch)
-
-        side_by_side(checked.sparkSession, apply_events, set_rejects_aside)
+        with cached(checked):
+            events, rejects = checked.agg(F.count_if(is_event(ops)), F.count("reason")).first()
+            steps = []
+            if events:
+                steps.append(lambda: merge(checked.where(is_event(ops)), batch))
+            if rejects:
+                steps.append(lambda: quarantine.add(rejected(checked), batch))
+            run_together(checked.sparkSession, *steps)
 
     stream = with_reason(decode(records, spec, extra=SOURCE_POS, keep_malformed=True))
-    return StreamJob.for_each_batch(f"merge {spec.id}", folder, stream, handle, replay_safe=replay_safe)
+    return BatchJob(f"merge {spec.id}", stream, folder, handle, replay_safe=replay_safe)

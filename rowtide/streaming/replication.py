@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowtide.execution import for_each, small_table, union_all
-from rowtide.functions import sql
+from rowtide.execution import run_for_each, small_table, union_all
 from rowtide.functions.ordering import SNAPSHOT_THEN_CHANGES, Order
-from rowtide.operators.latest import aggregate
 from rowtide.plans.tables import TableId, TableSpec
 from rowtide.sources.topics import FlushLimits, Topics
 from rowtide.storage.targets import GuardedTarget
@@ -17,6 +16,8 @@ from rowtide.streaming.job import Status, StreamJob
 from rowtide.streaming.landing import Landing
 from rowtide.streaming.merge import guarded_merge, quarantine_table
 
+_PLACES = ("landed_rows", "quarantined_rows", "live_rows")
+
 
 class Replication:
     """One job lands the raw records of all tables, and one job per table merges them.
@@ -36,8 +37,9 @@ class Replication:
         *,
         order: Order = SNAPSHOT_THEN_CHANGES,
         cut_text: bool = False,
-        limits: FlushLimits = FlushLimits(),
+        limits: FlushLimits | None = None,
     ) -> None:
+        limits = limits or FlushLimits()
         self._spark = spark
         self._folder = folder
         self.landing = Landing(spark, f"{folder}/landing")
@@ -46,11 +48,11 @@ class Replication:
 
         def prepare(spec: TableSpec) -> tuple[GuardedTarget, StreamJob]:
             target = GuardedTarget(spark, f"{folder}/targets/{spec.id}", spec, order, cut_text)
-            job = guarded_merge(self.landing.stream(spec.id), target, f"{folder}/merges/{spec.id}")
+            job = guarded_merge(self.landing.stream(spec.id), target, self._merge_folder(spec.id))
             job.interval_seconds = limits.seconds
             return target, job
 
-        prepared = for_each(spark, specs, prepare)
+        prepared = run_for_each(spark, specs, prepare)
         self.targets = {target.spec.id: target for target, _ in prepared}
         self.merges = {target.spec.id: job for target, job in prepared}
 
@@ -61,7 +63,7 @@ class Replication:
     def catch_up(self) -> None:
         """Land and merge everything that the topics hold now."""
         self.landing_job.catch_up()
-        for_each(self._spark, self.merges.values(), StreamJob.catch_up)
+        run_for_each(self._spark, self.merges.values(), StreamJob.catch_up)
 
     def resume(self) -> None:
         for job in self.jobs:
@@ -75,21 +77,20 @@ class Replication:
         return [job.status() for job in self.jobs]
 
     def quarantined(self, table: TableId) -> DataFrame:
-        return quarantine_table(self._spark, f"{self._folder}/merges/{table}").read()
+        return quarantine_table(self._spark, self._merge_folder(table)).read()
 
     def progress(self) -> DataFrame:
-        """Per ``table_id`` with any data, how many rows are landed, quarantined and live."""
-        places = [small_table(self._spark, [], "table_id string, place string")]
+        """Per ``table_id``, how many rows are landed, quarantined and live."""
+        tables = [(str(table), None) for table in self.targets]
+        labelled = [small_table(self._spark, tables, "table_id string, place string")]
         for table, target in self.targets.items():
-            contents = {
-                "landed_rows": self.landing.read(table),
-                "quarantined_rows": self.quarantined(table),
-                "live_rows": target.read(),
-            }
-            places += [
-                rows.selectExpr(f"{sql.literal(str(table))} AS table_id", f"'{place}' AS place")
-                for place, rows in contents.items()
+            contents = (self.landing.read(table), self.quarantined(table), target.read())
+            labelled += [
+                rows.select(F.lit(str(table)).alias("table_id"), F.lit(place).alias("place"))
+                for place, rows in zip(_PLACES, contents, strict=True)
             ]
-        counted = ("landed_rows", "quarantined_rows", "live_rows")
-        counts = (f"count_if(place = '{place}') AS {place}" for place in counted)
-        return aggregate(union_all(places), ["table_id"], *counts)
+        counts = (F.count_if(F.col("place") == place).alias(place) for place in _PLACES)
+        return union_all(labelled).groupBy("table_id").agg(*counts)
+
+    def _merge_folder(self, table: TableId) -> str:
+        return f"{self._folder}/merges/{table}"

@@ -1,40 +1,22 @@
-"""Jobs that live in Spark's stream state: current rows, exactly-once events and matched inserts."""
+"""What lives in Spark's stream state: current rows, exactly-once events and matched inserts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions import sql
-from rowtide.functions.ordering import CHANGE_IDENTITY, LOG_ORDER
-from rowtide.operators.decode import (
-    RECORD_COLUMNS,
-    decode_keys,
-    events_of,
-    key_paths,
-    only_events,
-    row_image,
-)
-from rowtide.operators.latest import latest_per_key
+from rowtide.functions.columns import floor_div, named
+from rowtide.functions.ordering import CHANGE_IDENTITY, LOG_ORDER, sort_key
+from rowtide.operators.decode import decode_keys, events_of, is_event
+from rowtide.operators.latest import last_events
+from rowtide.plans.records import RECORD_COLUMNS
 from rowtide.plans.tables import TableSpec
-from rowtide.storage.folded import KeyedTable
-from rowtide.streaming.job import StreamJob
-from rowtide.streaming.landing import first_seen
-
-
-class AppendedTable:
-    """The rows of a stream in Parquet. Spark's file sink commits each batch exactly once."""
-
-    def __init__(self, name: str, stream: DataFrame, folder: str) -> None:
-        self._stream = stream
-        self.path = f"{folder}/rows"
-        writer = stream.writeStream.format("parquet").options(path=self.path, compression="zstd")
-        self.job = StreamJob(stream.sparkSession, name, folder, lambda _: writer)
-
-    def read(self) -> DataFrame:
-        return self._stream.sparkSession.read.schema(self._stream.schema).parquet(self.path)
+from rowtide.storage.incremental import UpsertTable
+from rowtide.streaming.job import BatchJob, on_cached_rows
 
 
 class CurrentRows:
@@ -46,47 +28,83 @@ class CurrentRows:
     def __init__(self, records: DataFrame, spec: TableSpec, folder: str) -> None:
         # The current time is that of the batch, also when it is retried. A copy of the stored event
         # loses to it, and so only keys with a new winner carry the time of the batch in progress.
-        now = "unix_micros(current_timestamp())"
-        events = events_of(records, spec).selectExpr("*", f"{now} AS _seen")
-        columns = [
-            *row_image(spec),
-            "op AS _op",
-            "source_ts_ms AS _source_ts_ms",
-            f"{sql.struct(LOG_ORDER)} AS _order",
-            "_seen",
-        ]
-        states = latest_per_key(events, key_paths(spec), (*LOG_ORDER, "-_seen"), columns)
-        changed = states.where(f"_seen = {now}").drop("_seen")
-        self.published = KeyedTable(
+        this_batch = F.unix_micros(F.current_timestamp())
+        events = events_of(records, spec).withColumn("_seen", this_batch)
+        hidden = named({"_source_ts_ms": "source_ts_ms", "_order": sort_key(LOG_ORDER)})
+        states = last_events(events, spec, *hidden, "_seen", order=(*LOG_ORDER, "-_seen"))
+        changed = states.where(F.col("_seen") == this_batch).drop("_seen")
+        self.published = UpsertTable(
             records.sparkSession, f"{folder}/published", changed.schema, spec.key_names
         )
-        self.job = StreamJob.for_each_batch(
-            f"current {spec.id}", folder, changed, self.published.add, replay_safe=True
-        )
+        publish = on_cached_rows(self.published.add)
+        self.job = BatchJob(f"current {spec.id}", changed, folder, publish, replay_safe=True)
+
+
+def first_seen(
+    stream: DataFrame, identity: Sequence[str], remember_for: str | None = None
+) -> DataFrame:
+    """Drop the rows of a stream whose ``identity`` was seen before. None is dropped for lateness.
+
+    The state holds one small entry per identity. ``remember_for``, such as ``"7 days"``, bounds it
+    by forgetting an entry that long after it was read.
+    """
+    thinned = stream.where(_is_first_in_chunk(F.to_json(F.struct(*identity))))
+    if remember_for is None:
+        return thinned.dropDuplicates(list(identity))
+    return (
+        thinned.withColumn("_read_at", F.current_timestamp())
+        .withWatermark("_read_at", remember_for)
+        .dropDuplicatesWithinWatermark(list(identity))
+        .drop("_read_at")
+    )
 
 
 def distinct_events(
     records: DataFrame, specs: Sequence[TableSpec], remember_for: str | None = None
 ) -> DataFrame:
     """The first record seen of each source change, with the values that identify the change."""
-    identity = ["topic", "key_text", *CHANGE_IDENTITY]
-    events = only_events(decode_keys(records, specs))
-    return first_seen(events.selectExpr(*RECORD_COLUMNS, *identity[1:]), identity, remember_for)
+    change = ["key_text", *CHANGE_IDENTITY]
+    events = decode_keys(records, specs).where(is_event()).select(*RECORD_COLUMNS, *change)
+    return first_seen(events, ["topic", *change], remember_for)
 
 
 def matched_within(
-    earlier: DataFrame, later: DataFrame, on: str, earlier_ms: str, later_ms: str, limit_ms: int
+    earlier: DataFrame, later: DataFrame, on: str, limit_ms: int, salts: int = 4
 ) -> DataFrame:
     """Pairs of two streams' distinct rows with equal ``on``, the later within ``limit_ms``.
 
-    Time is cut into spans of the limit, which become part of the join key: a row only meets those
-    of its own span and the next, not all rows of its key. There is no watermark, because either
-    side may arrive arbitrarily late.
+    The times are ``earlier_ms`` and ``later_ms``. Time is cut into spans of the limit, which become
+    part of the join key: a later row only meets those of its own span and the one before, not all
+    rows of its key. Stream joins do not adapt to skew, so the later rows of a key and span are also
+    spread over ``salts`` tasks. There is no watermark, as either side may be arbitrarily late.
     """
-    span_ms = limit_ms + 1
-    own_span = sql.floor_to(earlier_ms, span_ms)
-    spans = f"explode(array({own_span}, try_add({own_span}, {span_ms}))) AS _span"
-    left = earlier.distinct().selectExpr("*", spans)
-    right = later.distinct().selectExpr("*", f"{sql.floor_to(later_ms, span_ms)} AS _span")
-    in_time = F.expr(f"{later_ms} - {earlier_ms} BETWEEN 0 AND {limit_ms}")
-    return left.join(right, [on, "_span"]).where(in_time).drop("_span")
+    left = (
+        first_seen(earlier, earlier.columns)
+        .withColumn("_span", floor_div("earlier_ms", limit_ms + 1))
+        .withColumn("_salt", F.explode(F.lit(list(range(salts)))))
+    )
+    own_span = floor_div("later_ms", limit_ms + 1)
+    right = (
+        first_seen(later, later.columns)
+        .withColumn("_salt", F.pmod(F.hash(*later.columns), F.lit(salts)))
+        .withColumn("_span", F.explode(F.array(own_span, own_span - 1)))
+    )
+    in_time = (F.col("later_ms") - F.col("earlier_ms")).between(0, limit_ms)
+    return left.join(right, [on, "_span", "_salt"]).where(in_time).drop("_span", "_salt")
+
+
+def _is_first_in_chunk(identity: Column) -> Column:
+    """Whether no earlier row of the same Arrow batch has this identity.
+
+    A streaming ``dropDuplicates`` shuffles every row, so all copies of a hot identity would meet in
+    one task. This leaves one copy in ten thousand, and only the identities pass through Python.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first(identities: pa.Array) -> pa.Array:
+        codes = identities.dictionary_encode().indices.to_numpy()
+        flags = np.zeros(len(codes), dtype=bool)
+        flags[np.unique(codes, return_index=True)[1]] = True
+        return pa.array(flags)
+
+    return is_first.asNondeterministic()(identity)

@@ -2,73 +2,83 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+from functools import partial
 
-from rowtide.functions import sql, times
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from rowtide.functions import times
+from rowtide.functions.columns import floor_to, named
 from rowtide.operators.decode import ALL_OPS, read_envelopes
-from rowtide.operators.latest import aggregate
-from rowtide.operators.monitor import PARTITION
-from rowtide.storage.folded import FoldedTable
-from rowtide.storage.table import Fold
-from rowtide.streaming.job import StreamJob
+from rowtide.plans.records import PARTITION
+from rowtide.storage.incremental import IncrementalTable
+from rowtide.storage.table import Batch, Combine
+from rowtide.streaming.job import BatchJob
 
 _COUNTED_OPS = {"snapshot_rows": "r", "creates": "c", "updates": "u", "deletes": "d"}
 
 
 class Summary:
-    """A table that holds the fold of all rows of a stream so far."""
+    """A table that holds ``combine`` of all rows of a stream so far."""
+
+    def __init__(self, name: str, stream: DataFrame, combine: Combine, folder: str) -> None:
+        spark = stream.sparkSession
+        self.table = IncrementalTable(spark, f"{folder}/summary", stream.schema, combine)
+        self.job = BatchJob(name, stream, folder, self._add)
 
-    def __init__(self, name: str, stream: DataFrame, fold: Fold, folder: str) -> None:
-        self.table = FoldedTable(stream.sparkSession, f"{folder}/summary", stream.schema, fold)
-        self.job = StreamJob.for_each_batch(
-            name, folder, stream, lambda rows, batch: self.table.add(fold(rows), batch)
-        )
+    def _add(self, rows: DataFrame, batch: Batch) -> None:
+        self.table.add(self.table.combine(rows), batch)
 
 
 def hourly_counts(records: DataFrame, folder: str) -> Summary:
     """Per topic and UTC hour of commit time, the records of each operation and the last arrival."""
-    hour = times.time_of_millis(sql.floor_to("source_ts_ms", times.HOUR_MS))
-    ones = (
+    op, hour = F.col("op"), times.time_of_millis(floor_to("source_ts_ms", times.HOUR_MS))
+    ones = {name: (op == counted).cast("long") for name, counted in _COUNTED_OPS.items()}
+    singles = (
         read_envelopes(records)
-        .where(f"{sql.is_in('op', ALL_OPS)} AND source_ts_ms IS NOT NULL")
-        .selectExpr(
-            "topic",
-            f"{hour} AS hour_start",
-            *(f"bigint(op = '{op}') AS {name}" for name, op in _COUNTED_OPS.items()),
-            "append_time AS last_arrival",
-        )
+        .where(op.isin(*ALL_OPS) & F.isnotnull("source_ts_ms"))
+        .select("topic", *named({"hour_start": hour, **ones, "last_arrival": "append_time"}))
     )
+    return Summary("hourly counts", singles, _add_up_hours, folder)
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        sums = (f"sum({name}) AS {name}" for name in _COUNTED_OPS)
-        return aggregate(counts, ["topic", "hour_start"], *sums, "max(last_arrival) AS last_arrival")
-
-    return Summary("hourly counts", ones, add_up, folder)
 
-
-def activity_stretches(records: DataFrame, folder: str, max_pause_minutes: int) -> Summary:
+def activity_stretches(records: DataFrame, folder: str, max_pause: timedelta) -> Summary:
     """Per partition, the stretches in which no two consecutive arrivals are further apart."""
     instants = records.selectExpr(
         *PARTITION, "append_time AS started_at", "append_time AS ended_at", "1L AS row_count"
     )
-    return Summary(
-        "partition activity", instants, lambda rows: unite_stretches(rows, max_pause_minutes), folder
-    )
+    unite = partial(unite_stretches, max_pause=max_pause)
+    return Summary("partition activity", instants, unite, folder)
 
 
-def unite_stretches(stretches: DataFrame, max_pause_minutes: int) -> DataFrame:
+def unite_stretches(stretches: DataFrame, max_pause: timedelta) -> DataFrame:
     """Unite each partition's stretches that overlap or lie at most the pause apart.
 
     Stretches that start within one pause-long slot belong together, so they are aggregated first.
     The windows then see one row per slot, however many records the partition has.
     """
-    united = ("min(started_at) AS started_at", "max(ended_at) AS ended_at", "sum(row_count) AS row_count")
-    slot = sql.floor_to(times.epoch_micros("started_at"), max(max_pause_minutes * 60_000_000, 1))
-    slots = aggregate(stretches.selectExpr("*", f"{slot} AS slot"), [*PARTITION, "slot"], *united)
-
-    in_order = f"PARTITION BY {', '.join(PARTITION)} ORDER BY slot"
-    reach = f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    numbered = slots.selectExpr(
-        "*", f"started_at - {reach} > INTERVAL {max_pause_minutes} MINUTES AS follows_pause"
-    ).selectExpr("*", f"count_if(follows_pause) OVER ({in_order}) AS stretch_no")
-    return aggregate(numbered, [*PARTITION, "stretch_no"], *united).drop("stretch_no")
+    pause_micros = max_pause // timedelta(microseconds=1)
+    united = (
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("row_count").alias("row_count"),
+    )
+    slot = floor_to(times.epoch_micros("started_at"), max(pause_micros, 1))
+    in_order = Window.partitionBy(*PARTITION).orderBy("slot")
+    reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.groupBy(*PARTITION, slot.alias("slot"))
+        .agg(*united)
+        .withColumn("follows_pause", times.micros_between(reach, "started_at") > pause_micros)
+        .withColumn("stretch_no", F.count_if("follows_pause").over(in_order))
+        .groupBy(*PARTITION, "stretch_no")
+        .agg(*united)
+        .drop("stretch_no")
+    )
+
+
+def _add_up_hours(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in _COUNTED_OPS)
+    last_arrival = F.max("last_arrival").alias("last_arrival")
+    return counts.groupBy("topic", "hour_start").agg(*sums, last_arrival)

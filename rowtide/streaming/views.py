@@ -6,24 +6,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowtide.execution import cached, for_each, union_all
-from rowtide.functions import sql
+from rowtide.execution import cached, run_for_each, union_all
+from rowtide.functions.columns import named, quoted
 from rowtide.functions.ordering import LOG_ORDER
-from rowtide.operators.decode import (
-    decode_images,
-    events_of,
-    key_paths,
-    only_events,
-    untyped_envelopes,
-)
+from rowtide.operators.decode import events_of, typed_events, untyped_envelopes
 from rowtide.operators.joins import lookup, with_keys_in
-from rowtide.operators.latest import aggregate
 from rowtide.plans.tables import TableSpec
-from rowtide.storage.folded import FoldedTable, KeyedTable
+from rowtide.storage.incremental import IncrementalTable, UpsertTable
 from rowtide.storage.table import Batch
 from rowtide.storage.targets import GuardedTarget
-from rowtide.streaming.job import StreamJob
+from rowtide.streaming.job import BatchJob, on_cached_rows
 
 
 class LiveTotals:
@@ -37,34 +32,32 @@ class LiveTotals:
         self, records: DataFrame, spec: TableSpec, group: str, measure: str, folder: str
     ) -> None:
         spark, spec = records.sparkSession, spec.only(group, measure)
-        self._group, self._measure = spec.column(group), spec.column(measure)
+        self._group, self._measure = quoted(group), quoted(measure)
         self._replica = GuardedTarget(spark, f"{folder}/replica", spec, LOG_ORDER)
-        schema = f"{self._group.sql} {self._group.spark_type}, live_rows bigint, total bigint"
-        self.totals = FoldedTable(spark, f"{folder}/totals", schema, self._add_up)
-        events = events_of(records, spec).selectExpr("key", "after", "op", *LOG_ORDER)
-        self.job = StreamJob.for_each_batch(f"totals of {spec.id}", folder, events, self.apply)
+        schema = StructType([spec.schema[group]]).add("live_rows", "long").add("total", "long")
+        self.totals = IncrementalTable(spark, f"{folder}/totals", schema, self._add_up)
+        events = events_of(records, spec).select("key", "after", "op", *LOG_ORDER)
+        self.job = BatchJob(f"totals of {spec.id}", events, folder, self._apply)
 
-    def apply(self, events: DataFrame, batch: Batch) -> None:
+    def _apply(self, events: DataFrame, batch: Batch) -> None:
         stored = self._replica.deciding
         winners = self._replica.winners(events)
-        keys = winners.selectExpr(*map(sql.quoted, stored.keys))
-        with cached(winners), cached(stored.read_only(keys)) as before:
-            after = stored.fold(before.unionByName(winners))
+        keys = winners.select(*self._replica.spec.key_refs)
+        with cached(winners), cached(stored.read_matching(keys)) as before:
+            after = stored.combine(before.unionByName(winners))
             difference = self._contributions(after, 1).unionByName(self._contributions(before, -1))
             # The totals go first: a retry must still find the replica as it was before the batch.
             self.totals.add(self._add_up(difference), batch)
             stored.add(winners, batch)
 
     def _contributions(self, rows: DataFrame, sign: int) -> DataFrame:
-        return rows.where("_op <> 'd'").selectExpr(
-            self._group.sql,
-            f"{sign}L AS live_rows",
-            f"{sign}L * coalesce({self._measure.sql}, 0) AS total",
-        )
+        weight = F.lit(sign).cast("long")
+        amounts = {"live_rows": weight, "total": weight * F.zeroifnull(self._measure)}
+        return rows.where("_op <> 'd'").select(self._group, *named(amounts))
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
-        sums = aggregate(rows, [self._group.sql], "sum(live_rows) AS live_rows", "sum(total) AS total")
-        return sums.where("live_rows <> 0 OR total <> 0")
+        sums = (F.sum(name).alias(name) for name in ("live_rows", "total"))
+        return rows.groupBy(self._group).agg(*sums).where("live_rows <> 0 OR total <> 0")
 
 
 @dataclass(frozen=True)
@@ -75,6 +68,11 @@ class Link:
     parent: TableSpec
     columns: Mapping[str, str]
 
+    @property
+    def parent_key(self) -> str:
+        (name,) = self.parent.key_names
+        return name
+
 
 class WideView:
     """A table's live rows beside columns of the live rows that they point to."""
@@ -83,67 +81,56 @@ class WideView:
         self, records: DataFrame, spec: TableSpec, links: Sequence[Link], folder: str
     ) -> None:
         spark = records.sparkSession
-        self._spec, self._links = spec, links
+        self._spec = spec
         self._main = GuardedTarget(spark, f"{folder}/replica", spec, LOG_ORDER)
-        self._parents = [
-            GuardedTarget(
-                spark, f"{folder}/parents/{link.foreign_key}", link.parent.only(*link.columns), LOG_ORDER
-            )
-            for link in links
-        ]
-        shown = (
-            f"{sql.quoted(alias)} {link.parent.column(name).spark_type}"
-            for link in links
-            for name, alias in link.columns.items()
-        )
-        schema = ", ".join([spec.ddl, *shown, "_op string", "_order bigint"])
-        self._view = KeyedTable(spark, f"{folder}/view", schema, spec.key_names)
+        self._parents: list[tuple[Link, GuardedTarget]] = []
+        schema = spec.schema
+        for link in links:
+            path, shown = f"{folder}/parents/{link.foreign_key}", link.parent.only(*link.columns)
+            self._parents.append((link, GuardedTarget(spark, path, shown, LOG_ORDER)))
+            for name, alias in link.columns.items():
+                schema.add(alias, shown.column(name).data_type)
+        schema.add("_op", "string").add("_order", "long")
+        self._view = UpsertTable(spark, f"{folder}/view", schema, spec.key_names)
 
         envelopes = untyped_envelopes(records, [spec, *(link.parent for link in links)])
-        self.job = StreamJob.for_each_batch(
-            f"view of {spec.id}", folder, envelopes, self.apply, replay_safe=True
-        )
+        handler = on_cached_rows(self._apply)
+        self.job = BatchJob(f"view of {spec.id}", envelopes, folder, handler, replay_safe=True)
 
     def read(self) -> DataFrame:
         return self._view.read().where("_op <> 'd'").drop("_op", "_order")
 
-    def apply(self, envelopes: DataFrame, batch: Batch) -> None:
-        """Merge the batch into all replicas, then rebuild the view's rows that it can have changed."""
-        events = {
-            replica: only_events(decode_images(envelopes, replica.spec))
-            for replica in (self._main, *self._parents)
-        }
-        for_each(envelopes.sparkSession, events, lambda replica: replica.merge(events[replica], batch))
-
-        if not self._view.table.segments:
-            parents = [parent.deciding.read() for parent in self._parents]
-            self._view.add(self._widen(self._main.deciding.read(), parents), batch)
+    def _apply(self, envelopes: DataFrame, batch: Batch) -> None:
+        """Merge the batch into all replicas, then rebuild the rows that it can have changed."""
+        replicas = [self._main, *(parent for _, parent in self._parents)]
+        events = {replica: typed_events(envelopes, replica.spec) for replica in replicas}
+        run_for_each(envelopes.sparkSession, replicas, lambda each: each.merge(events[each], batch))
+
+        if self._view.is_empty():
+            self._view.overwrite(self._widened(self._main.deciding.read(), are_all=True), batch)
             return
-        with cached(self._touched_keys(events)) as keys, cached(self._main.deciding.read_only(keys)) as rows:
-            parents = [
-                parent.deciding.read_only(_as_key_of(parent.spec, rows, link.foreign_key))
-                for link, parent in zip(self._links, self._parents, strict=True)
-            ]
-            self._view.add(self._widen(rows, parents), batch)
+        with (
+            cached(self._touched_keys(events)) as keys,
+            cached(self._main.deciding.read_matching(keys)) as rows,
+        ):
+            self._view.overwrite(self._widened(rows, are_all=False), batch)
 
     def _touched_keys(self, events: Mapping[GuardedTarget, DataFrame]) -> DataFrame:
         """The keys with an event, and those with a stored version whose parent has one."""
-        touched = [events[self._main].selectExpr(*key_paths(self._spec))]
+        touched = [events[self._main].select("key.*")]
         versions = self._main.deciding.table.read()
-        for link, parent in zip(self._links, self._parents, strict=True):
-            changed = events[parent].selectExpr(*key_paths(parent.spec)).toDF(link.foreign_key)
-            pointing = with_keys_in(versions, changed)
-            touched.append(pointing.selectExpr(*(column.sql for column in self._spec.keys)))
+        for link, parent in self._parents:
+            changed = events[parent].select("key.*").toDF(link.foreign_key).distinct()
+            touched.append(with_keys_in(versions, changed).select(*self._spec.key_refs))
         return union_all(touched).distinct()
 
-    def _widen(self, rows: DataFrame, parents: Sequence[DataFrame]) -> DataFrame:
-        wide = rows.selectExpr(*(column.sql for column in self._spec.columns), "_op")
-        for link, parent in zip(self._links, parents, strict=True):
-            names = {link.parent.key_names[0]: link.foreign_key, **link.columns}
-            shown = sql.named({alias: sql.quoted(name) for name, alias in names.items()})
-            wide = lookup(wide, parent.where("_op <> 'd'").selectExpr(*shown), [link.foreign_key])
-        return wide.selectExpr("*", f"{self._view.table.version}L AS _order")
-
-
-def _as_key_of(parent: TableSpec, rows: DataFrame, foreign_key: str) -> DataFrame:
-    return rows.selectExpr(f"{sql.quoted(foreign_key)} AS {parent.keys[0].sql}")
+    def _widened(self, rows: DataFrame, are_all: bool) -> DataFrame:
+        wide = rows.select(*self._spec.refs, "_op")
+        for link, parent in self._parents:
+            foreign_key = quoted(link.foreign_key)
+            wanted = rows.select(foreign_key).toDF(link.parent_key).distinct()
+            found = parent.deciding.read() if are_all else parent.deciding.read_matching(wanted)
+            shown = named({alias: quoted(name) for name, alias in link.columns.items()})
+            live = found.where("_op <> 'd'").select(quoted(link.parent_key), *shown)
+            wide = lookup(wide, live, {link.parent_key: foreign_key})
+        return wide
