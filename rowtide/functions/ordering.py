@@ -30,8 +30,11 @@ MERGE_ORDER: Order = (f"{_PROCESSING_TIME} + source_ts_ms", *SOURCE_POSITION, *B
 #: The same, for sources that send a numeric log position. Needs the ``source_pos`` column.
 POSITION_ORDER: Order = (f"{_PROCESSING_TIME} + source_pos", *SOURCE_POSITION, *BROKER_POSITION)
 
-#: Bootstrap, then merge: snapshot rows fill the table, and any change outranks them.
-SNAPSHOT_THEN_CHANGES: Order = ("op <> 'r'", *MERGE_ORDER)
+#: Put before an order, this lets snapshot rows fill a table while any change outranks them.
+CHANGES_FIRST: Order = ("op <> 'r'",)
+
+#: Bootstrap, then merge.
+SNAPSHOT_THEN_CHANGES: Order = CHANGES_FIRST + MERGE_ORDER
 
 
 def sort_key(order: Order) -> Column:

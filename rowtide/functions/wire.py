@@ -102,7 +102,9 @@ def _decimal_of_bytes(binary: Column, decimal: T.DecimalType) -> Column:
     extended = F.lpad(digits, 32, F.when(digits >= "8", "F").otherwise("0"))
     high = F.conv(F.substring(extended, 1, 16), 16, -10).cast("decimal(19,0)")
     low = F.conv(F.substring(extended, 17, 16), 16, 10).cast("decimal(20,0)")
-    units = F.try_add(F.try_multiply(high, F.lit(_WORD)), low)
+    # Moving one word over keeps the product of a negative number within 38 digits.
+    moved = (digits >= "8").cast("int")
+    units = F.try_add(F.try_multiply(high + moved, F.lit(_WORD)), low - moved * _WORD)
     return F.concat(units.cast("string"), F.lit(f"E-{decimal.scale}")).try_cast(decimal)
 
 

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.joins import lookup
 from rowtide.storage.scratch import Scratch
 
+# A task looks at this many Arrow batches of edges at a time: a million edges by default.
+_BATCHES_PER_CHUNK = 100
+
 
 def connected_members(holdings: DataFrame) -> DataFrame:
     """Group members that share a token, directly or through other members.
@@ -17,19 +25,20 @@ def connected_members(holdings: DataFrame) -> DataFrame:
 
     The holders of a token are tied to its least holder rather than to each other, so a token that
     millions hold gives millions of edges and not their square. Each pass then merges every node
-    into the neighbour with the least hash. A fresh hash per pass shrinks any graph, even a chain
-    of ascending ids, by a constant factor (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    into the one with the least hash that it is seen to reach, at worst a neighbour. A fresh hash
+    per pass shrinks any graph, even a chain of ascending ids, by a constant factor (Bögeholz,
+    Brand and Todor, "In-database connected component analysis", 2020).
     """
     scratch = Scratch(holdings.sparkSession)
     holdings = scratch.save(holdings.select("member", "token").distinct())
-    hubs = holdings.groupBy("token").agg(F.min("member").alias("b"), F.count("*").alias("holders"))
-    stars = lookup(holdings, hubs.where("holders > 1"), ["token"], "inner")
+    linking = holdings.where("token IS NOT NULL")
+    hubs = linking.groupBy("token").agg(F.min("member").alias("b"), F.count("*").alias("holders"))
+    stars = lookup(linking, hubs.where("holders > 1"), ["token"], "inner")
     edges = scratch.save(stars.select(F.col("member").alias("a"), "b").where("a <> b"))
 
     labelings = [holdings.selectExpr("member AS node", "member AS label").distinct()]
     while not edges.isEmpty():
-        labelings.append(scratch.save(_least_neighbours(edges, seed=len(labelings))))
+        labelings.append(scratch.save(_least_reached(edges, seed=len(labelings))))
         contracted = scratch.save(_contract(edges, labelings[-1]))
         scratch.drop(edges)
         edges = contracted
@@ -61,13 +70,30 @@ def follow_links(links: DataFrame) -> DataFrame:
     )
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    a, b, label = (F.xxhash64(F.lit(seed), node) for node in ("a", "b", "label"))
-    lesser_end = F.when(a <= b, F.col("a")).otherwise(F.col("b"))
+def _least_reached(edges: DataFrame, seed: int) -> DataFrame:
+    """Label each node with the least-hashed one that it reaches within any chunk of the edges."""
+
+    # Defined here so that it is shipped by value, and executors need not have this package.
+    def label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in map(pa.concat_batches, batched(batches, _BATCHES_PER_CHUNK)):
+            ends = pa.concat_arrays([chunk["a"], chunk["b"]]).dictionary_encode()
+            codes, hashes = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+            hashes[codes] = np.concatenate([chunk["hash_a"], chunk["hash_b"]])
+            by_hash = np.argsort(hashes)
+            nodes, pairs = ends.dictionary.take(by_hash), np.argsort(by_hash)[codes].reshape(2, -1)
+
+            root = np.arange(len(nodes))
+            while (pairs := root[pairs[:, root[pairs[0]] != root[pairs[1]]]]).size:
+                np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+                while not np.array_equal(root, root[root]):
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "label": nodes.take(root)})
+
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("label"))
+        hashed.mapInArrow(label_chunks, edges.toDF("node", "label").schema)
         .groupBy("node")
-        .agg(F.min_by("label", label).alias("label"))
+        .agg(F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label"))
     )
 
 

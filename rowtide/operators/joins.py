@@ -33,7 +33,7 @@ def lookup(
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count stored or cached keys, and have them broadcast only if there are few."""
+    """Count a narrow frame, and have it broadcast only if it has few rows."""
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 

@@ -43,7 +43,7 @@ def with_json_object(
     wrapper = StructType().add("_items", ArrayType(item)).add("_flaw", "string")
 
     is_one_value = F.expr("size(_items) = 2 AND get(_items, 1)._is_marker")
-    has_valid_syntax = F.isnull("_flaw") | parse(text, "_flaw string")["_flaw"].isNull()
+    has_valid_syntax = F.isnull("_flaw") | parse("_flaw", "_flaw string")["_flaw"].isNull()
     value = F.get("_items", 0)
     if_object = F.when(is_one_value & value.isNotNull() & has_valid_syntax, F.array(value))
 

@@ -12,13 +12,11 @@ from rowtide.operators.decode import CHANGES, read_envelopes
 
 # 2^14 registers: a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
-# A quantile's rank is off by at most n / 10,000.
-_QUANTILE_ACCURACY = 10_000
-# A split point's rank is off by about n / 2,700 at worst.
-_RANK_SKETCH_SIZE = 8192
+# In 99 runs of 100, a quantile's rank is off by less than n / 5,000.
+_RANK_SKETCH_SIZE = 16_384
 # A frequent-items sketch of this many entries per 1 / share is off by under share * n / 5.
 _FREQUENT_ITEMS_PER_SHARE = 15
-# Sketches of the whole input are merged in this many groups first, not all in one task.
+# The tasks' sketches are merged in this many groups first, not all in one task.
 _MERGE_GROUPS = 256
 
 
@@ -36,17 +34,34 @@ def distinct_keys_per_day(records: DataFrame) -> DataFrame:
     )
 
 
+def quantiles(
+    rows: DataFrame, column: str, fractions: Sequence[float], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group with any value in an integer column, its ``row_count`` and list of ``quantiles``.
+
+    The sketch keeps 64-bit values as they are, where ``percentile_approx`` would turn them into
+    doubles and return values that do not occur.
+    """
+    sketch = F.kll_sketch_agg_bigint(F.col(column).cast("long"), _RANK_SKETCH_SIZE)
+    merged = F.kll_merge_agg_bigint("sketch", _RANK_SKETCH_SIZE)
+    values = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(fractions)))
+    return (
+        _in_merge_groups(rows.where(F.isnotnull(column)), *by)
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(*by)
+        .agg(merged.alias("sketch"), F.sum("rows").alias("row_count"))
+        .where("row_count > 0")
+        .select(*by, "row_count", values.alias("quantiles"))
+    )
+
+
 def delivery_lag_quantiles(records: DataFrame, permilles: Sequence[int]) -> DataFrame:
     """Per topic, quantiles of the time from a change's commit to its arrival at the broker."""
-    fractions = [permille / 1000 for permille in permilles]
-    quantiles = F.percentile_approx("lag_ms", fractions, _QUANTILE_ACCURACY)
+    changes = read_envelopes(records).where(F.col("op").isin(*CHANGES))
+    lags = changes.withColumn("lag_ms", F.try_subtract(epoch_millis("append_time"), "source_ts_ms"))
     pairs = F.arrays_zip(F.lit(list(permilles)), "quantiles")
     return (
-        read_envelopes(records)
-        .withColumn("lag_ms", F.try_subtract(epoch_millis("append_time"), "source_ts_ms"))
-        .where(F.col("op").isin(*CHANGES) & F.isnotnull("lag_ms"))
-        .groupBy("topic")
-        .agg(F.count("*").alias("row_count"), quantiles.alias("quantiles"))
+        quantiles(lags, "lag_ms", [permille / 1000 for permille in permilles], by=["topic"])
         .select("*", F.inline(pairs).alias("permille", "lag_ms"))
         .select("topic", "permille", "row_count", "lag_ms")
     )
@@ -66,11 +81,12 @@ def frequent_keys(records: DataFrame, share: float) -> DataFrame:
             F.call_function("approx_top_k_accumulate", item, entries).alias("sketch"),
             F.count("*").alias("rows"),
         )
+        # Without a grouping key an empty partition sends an empty sketch, on which Spark fails.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", "sketch", entries).alias("sketch"),
             F.sum("rows").alias("total_rows"),
         )
-        .where("total_rows > 0")
         .select(F.inline(leaders).alias("item", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
         .withColumn("item", F.from_json("item", "topic string, record_key string"))
@@ -79,18 +95,10 @@ def frequent_keys(records: DataFrame, share: float) -> DataFrame:
 
 
 def split_points(rows: DataFrame, key: str, ranges: int) -> list[int]:
-    """Values of an integer column that cut the rows into ``ranges`` nearly equal ranges.
-
-    The sketch keeps 64-bit values as they are, where ``percentile_approx`` would turn them into
-    doubles and return keys that do not exist.
-    """
-    if ranges < 2:
-        return []
-    sketch = F.kll_sketch_agg_bigint(F.col(key).cast("long"), _RANK_SKETCH_SIZE)
-    groups = _in_merge_groups(rows.where(F.isnotnull(key))).agg(sketch.alias("sketch"))
-    fractions = F.lit([number / ranges for number in range(1, ranges)])
-    points = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), fractions)
-    return groups.select(F.when(F.count("*") > 0, points)).first()[0] or []
+    """Values of an integer column that cut the rows into ``ranges`` nearly equal ranges."""
+    fractions = [number / ranges for number in range(1, ranges)]
+    found = quantiles(rows, key, fractions).first() if fractions else None
+    return found.quantiles if found else []
 
 
 def rows_up_to(rows: DataFrame, key: str, points: Sequence[int]) -> DataFrame:
@@ -105,5 +113,5 @@ def rows_up_to(rows: DataFrame, key: str, points: Sequence[int]) -> DataFrame:
     )
 
 
-def _in_merge_groups(rows: DataFrame) -> GroupedData:
-    return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+def _in_merge_groups(rows: DataFrame, *by: str) -> GroupedData:
+    return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(*by, "_group")

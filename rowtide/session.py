@@ -27,8 +27,8 @@ _AT_START = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every expression slows down plans that are rebuilt per batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One pass over many tables' batches generates more classes than the default of 100.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # One batch of each of several tables generates more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "500",
 }
 
 
