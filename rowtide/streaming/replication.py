@@ -12,7 +12,7 @@ from rowtide.functions.ordering import SNAPSHOT_THEN_CHANGES, Order
 from rowtide.plans.tables import TableId, TableSpec
 from rowtide.sources.topics import FlushLimits, Topics
 from rowtide.storage.targets import GuardedTarget
-from rowtide.streaming.job import Status, StreamJob
+from rowtide.streaming.job import State, Status, StreamJob
 from rowtide.streaming.landing import Landing
 from rowtide.streaming.merge import guarded_merge, quarantine_table
 
@@ -73,6 +73,15 @@ class Replication:
         for job in self.jobs:
             job.stop()
 
+    def restart_failed(self) -> list[Status]:
+        """Start each failed job again, and return what it had failed with."""
+        failures = []
+        for job in self.jobs:
+            if job.state is State.FAILED:
+                failures.append(job.status())
+                job.restart()
+        return failures
+
     def status(self) -> list[Status]:
         return [job.status() for job in self.jobs]
 
