@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from rowtide.session import build_session
 from tests.support.awkward import write_awkward_tables
+from tests.support.records import Broker
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +56,8 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory, tiny_dir: str) -> str:
 @pytest.fixture
 def out_dir(tmp_path: Path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def broker(spark: SparkSession, tmp_path: Path) -> Broker:
+    return Broker(spark, tmp_path / "topics")

@@ -1,12 +1,13 @@
 """Every job that has a SQL definition returns exactly what the definition says."""
 
-from __future__ import annotations
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rowtide.jobs import all_jobs
 from rowtide.jobs.sql import definitions
-from tests.support.results import assert_matches_definition
+from tests.support.results import assert_matches_definition, bag, rows_of
 
 
 @pytest.mark.parametrize("job", definitions())
@@ -17,3 +18,27 @@ def test_on_sample_tables(spark, small_dir, job):
 @pytest.mark.parametrize("job", definitions())
 def test_on_awkward_tables(spark, awkward_dir, job):
     assert_matches_definition(all_jobs()[job](spark, awkward_dir), job, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory, awkward_dir):
+    """The table list and the catalog, and no row in any other table."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(awkward_dir).iterdir():
+        rows = pq.read_table(path)
+        is_kept = path.stem in ("captured_tables", "source_columns")
+        pq.write_table(rows if is_kept else rows.slice(0, 0), folder / path.name)
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", all_jobs())
+def test_on_empty_tables(spark, empty_dir, job):
+    result = all_jobs()[job](spark, empty_dir)
+    if job in definitions():
+        assert_matches_definition(result, job, empty_dir)
+    elif job == "estimate_drift_by_sample":
+        assert rows_of(result) == bag((0, 0, None, None))
+    elif job == "job_lifecycle_status":
+        assert set(rows_of(result.select("landed_rows", "live_rows"))) == {(0, 0)}
+    else:
+        assert result.isEmpty()

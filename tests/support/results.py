@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rowtide.execution import small_table
 from rowtide.jobs.sql import definitions
 
 
@@ -22,6 +25,20 @@ def bag(*rows: Sequence) -> Counter:
     return Counter(map(tuple, rows))
 
 
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, data_type: str
+) -> list:
+    """What a column expression makes of each value."""
+    rows = small_table(spark, [[value] for value in values], f"value {data_type}")
+    return rows.select(function(F.col("value"))).toArrow().column(0).to_pylist()
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a frame and describe the physical plan that adaptive execution settled on."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
@@ -53,6 +70,13 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def wait_until(condition: Callable[[], bool], seconds: float = 60) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "timed out"
+        time.sleep(0.1)
+
+
 def _multiset(table: pa.Table) -> Counter:
     def comparable(value: object) -> object:
         return float(f"{value:.12g}") if isinstance(value, float) else value
