@@ -1,8 +1,9 @@
-"""Loading or rebuilding every table of a replication plan from one pass over the mixed topics."""
+"""Loading or rebuilding many tables from one pass over the mixed topics."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
+from itertools import batched
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from rowtide.execution import run_for_each, small_table, union_all
 from rowtide.functions.columns import named
 from rowtide.functions.names import value_text
 from rowtide.functions.ordering import LOG_ORDER
-from rowtide.operators.decode import ALL_OPS, SNAPSHOT, typed_events, untyped_envelopes
+from rowtide.operators.decode import ALL_OPS, SNAPSHOT, decode_jointly, events_among
 from rowtide.operators.load import bootstrap
 from rowtide.plans.tables import TableSpec
 from rowtide.storage.scratch import Scratch
@@ -20,6 +21,9 @@ from rowtide.storage.targets import GuardedTarget, Target
 
 Loaded = TypeVar("Loaded")
 
+# More tables per pass would save scans, but make every decoded row wider.
+_TABLES_PER_PASS = 25
+
 
 def bootstrap_tables(records: DataFrame, specs: Sequence[TableSpec], folder: str) -> list[Target]:
     """Create or replace one target per table from its snapshot rows, with text cut to size."""
@@ -71,15 +75,21 @@ def _cells(target: Target) -> DataFrame:
 def _for_each_table(
     records: DataFrame,
     specs: Sequence[TableSpec],
-    ops: Iterable[str],
+    ops: Sequence[str],
     load: Callable[[DataFrame, TableSpec], Loaded],
 ) -> list[Loaded]:
-    """Split the envelopes by topic once, so that each table then reads only its own."""
-    spark = records.sparkSession
+    """Decode the records and split them by topic once, so that each table reads only its own."""
+    spark, passes = records.sparkSession, list(batched(specs, _TABLES_PER_PASS))
     scratch = Scratch(spark)
-    envelopes = untyped_envelopes(records, specs).where(F.col("op").isin(*ops))
-    by_topic = scratch.save(envelopes, "topic")
+    saved = [
+        scratch.save(decode_jointly(records, tables).where(F.col("op").isin(*ops)), "topic")
+        for tables in passes
+    ]
+    decoded = {spec: rows for tables, rows in zip(passes, saved, strict=True) for spec in tables}
     try:
-        return run_for_each(spark, specs, lambda spec: load(typed_events(by_topic, spec), spec))
+        return run_for_each(
+            spark, specs, lambda spec: load(events_among(decoded[spec], spec), spec)
+        )
     finally:
-        scratch.drop(by_topic)
+        for rows in saved:
+            scratch.drop(rows)

@@ -11,7 +11,7 @@ from rowtide.jobs.inputs import Inputs, output_folder
 from rowtide.jobs.tables import CUSTOMERS, REPLICATED_TABLES, SERVER
 from rowtide.operators import discovery
 from rowtide.operators.decode import both_images, decode, decode_keys
-from rowtide.operators.validate import rejected, with_reason
+from rowtide.operators.validate import rejected, value_problems, with_reason
 from rowtide.plans.records import POSITION
 from rowtide.storage.table import ParquetTable
 
@@ -51,6 +51,17 @@ def quarantine_bad_records(
     return quarantine.read().select(*POSITION, "reason")
 
 
+def audit_column_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per captured column, the values that are bad, missing or longer than declared.
+
+    A merge turns a bad value into null without a word, so this is where such losses show.
+    """
+    inputs = Inputs(spark, data_dir)
+    if not (specs := inputs.plan().described):
+        raise ValueError("the catalog describes none of the captured tables")
+    return value_problems(inputs.records, specs)
+
+
 def profile_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields each topic's after images hold, and with what kinds of values."""
     return discovery.profile_fields(Inputs(spark, data_dir).records)

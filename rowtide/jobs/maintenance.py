@@ -16,9 +16,10 @@ from rowtide.operators.audit import absent_from_snapshot
 from rowtide.operators.decode import CHANGES, events_of, of_tables
 from rowtide.operators.encode import as_landed, rows_to_records
 from rowtide.operators.merge import undoing
-from rowtide.operators.reconcile import repair_changes
+from rowtide.operators.reconcile import compare_ranges, repair_changes, with_ranges_reloaded
 from rowtide.operators.retention import compacted
 from rowtide.plans.records import RECORD_SCHEMA
+from rowtide.storage.scratch import Scratch
 from rowtide.storage.table import ParquetTable
 from rowtide.storage.targets import Target
 
@@ -52,6 +53,22 @@ def repair_events_from_diff(
     return events_of(written.read(), ORDERS).select("key.id", "op", *ORDERS.values_in("after"))
 
 
+def reload_order_ranges(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, width: int = 50
+) -> DataFrame:
+    """Reload the ranges of order ids that are out of sync, and return the repaired replica.
+
+    Unlike a merge of repair events, this also removes repeated rows.
+    """
+    inputs, scratch = Inputs(spark, data_dir), Scratch(spark)
+    target = Target(spark, output_folder(spark, out_dir), ORDERS).create(inputs.path("brz_orders"))
+    source, held = inputs.read("src_orders"), target.read()
+    stale = scratch.save(compare_ranges(source, held, ORDERS, width).where("NOT in_sync"))
+    target.replace(with_ranges_reloaded(source, held, ORDERS, width, stale))
+    scratch.drop(stale)
+    return target.read()
+
+
 def resnapshot_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the customers that the latest snapshot no longer holds, and write a delete for each."""
     keys = CUSTOMERS.only()

@@ -19,10 +19,10 @@ from pyspark.sql.types import DataType, LongType, StringType, StructField, Struc
 
 from rowtide.execution import union_all
 from rowtide.functions.casts import cut_to_size
-from rowtide.functions.columns import named, none_null
+from rowtide.functions.columns import named, none_null, quoted
 from rowtide.functions.names import key_text
 from rowtide.functions.wire import from_wire, json_type
-from rowtide.operators.parsing import parse, with_evaluated, with_json_object
+from rowtide.operators.parsing import with_json_object
 from rowtide.plans.records import POSITION
 from rowtide.plans.tables import ColumnSpec, TableSpec
 
@@ -48,10 +48,6 @@ HEADER = {
 }
 SOURCE_POS = {"source_pos": Field("payload.source.pos", LongType())}
 TOTAL_ORDER = {"total_order": Field("payload.transaction.total_order", LongType())}
-_IMAGES_AS_JSON = {
-    "before_json": Field("payload.before", StringType()),
-    "after_json": Field("payload.after", StringType()),
-}
 
 
 def of_tables(records: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
@@ -88,10 +84,9 @@ def decode(
 
     The ``before`` image holds only the key columns unless it is asked for.
     """
-    before_columns = spec.columns if before or not spec.keys else spec.keys
-    fields = {**_raw_images(before_columns, spec.columns), **(extra or {})}
+    fields = {**_raw_images([spec], before), **(extra or {})}
     envelopes = read_envelopes(of_tables(records, [spec]), fields, keep_malformed)
-    return _with_typed_images(envelopes, spec, before_columns)
+    return envelopes.withColumns(_typed_columns(spec, before)).drop("_before", "_after")
 
 
 def is_event(ops: Iterable[str] = ALL_OPS) -> Column:
@@ -111,25 +106,27 @@ def events_of(
     return decode(records, spec, before=before, extra=extra).where(is_event(ops))
 
 
-def untyped_envelopes(records: DataFrame, specs: Iterable[TableSpec], *kept: str) -> DataFrame:
-    """The position, header and ``kept`` columns of tables' records, with the images left as JSON.
+def decode_jointly(records: DataFrame, specs: Sequence[TableSpec], *kept: str) -> DataFrame:
+    """Decode the records of several tables in one pass.
 
-    This lets many tables, or a table whose columns are not known yet, share one pass over the
-    records. ``typed_events`` finishes the work for each.
+    The result has the position, the header, any ``kept`` columns and, per table, a struct that is
+    named after its topic and null in other tables' rows. ``events_among`` picks one table out.
     """
-    envelopes = read_envelopes(of_tables(records, specs), _IMAGES_AS_JSON)
-    return envelopes.select(*POSITION, *HEADER, *_IMAGES_AS_JSON, *kept)
+    frames = []
+    for group in _sharing_field_types(specs):
+        typed = {
+            spec.topic: F.when(F.col("topic") == spec.topic, F.struct(*named(_typed_columns(spec))))
+            for spec in group
+        }
+        envelopes = read_envelopes(of_tables(records, group), _raw_images(group))
+        frames.append(envelopes.select(*POSITION, *HEADER, *kept, *named(typed)))
+    return union_all(frames)
 
 
-def typed_events(envelopes: DataFrame, spec: TableSpec) -> DataFrame:
-    """One table's events, from the output of ``untyped_envelopes``."""
-    before_columns = spec.keys or spec.columns
-    images = F.struct(
-        parse("before_json", _raw_type(before_columns)).alias("_before"),
-        parse("after_json", _raw_type(spec.columns)).alias("_after"),
-    )
-    parsed = with_evaluated(of_tables(envelopes, [spec]), images)
-    return _with_typed_images(parsed, spec, before_columns).where(is_event())
+def events_among(joint: DataFrame, spec: TableSpec) -> DataFrame:
+    """One table's events, from the output of ``decode_jointly``."""
+    own = of_tables(joint, [spec]).select(*POSITION, *HEADER, f"{quoted(spec.topic)}.*")
+    return own.where(is_event())
 
 
 def decode_keys(
@@ -145,9 +142,8 @@ def decode_keys(
     ``has_after``.
     """
     frames = []
-    for group in _sharing_key_types(specs):
-        keys = {column.name: column for spec in group for column in spec.keys}.values()
-        fields = {**_raw_images(keys, keys), **(extra or {})}
+    for group in _sharing_field_types([spec.only() for spec in specs]):
+        fields = {**_raw_images(group), **(extra or {})}
         texts = (
             F.when(F.col("topic") == spec.topic, key_text(spec, list(_key_values(spec).values())))
             for spec in group
@@ -195,10 +191,17 @@ def _nest(leaves: Mapping[tuple[str, ...], DataType]) -> StructType:
 
 
 def _raw_type(columns: Iterable[ColumnSpec]) -> StructType:
-    return StructType([StructField(column.name, json_type(column)) for column in columns])
+    fields = {column.name: StructField(column.name, json_type(column)) for column in columns}
+    return StructType(list(fields.values()))
 
 
-def _raw_images(before: Iterable[ColumnSpec], after: Iterable[ColumnSpec]) -> dict[str, Field]:
+def _before_columns(spec: TableSpec, whole: bool) -> Sequence[ColumnSpec]:
+    return spec.columns if whole or not spec.keys else spec.keys
+
+
+def _raw_images(specs: Sequence[TableSpec], whole_before: bool = False) -> dict[str, Field]:
+    before = (column for spec in specs for column in _before_columns(spec, whole_before))
+    after = (column for spec in specs for column in spec.columns)
     return {
         "_before": Field("payload.before", _raw_type(before)),
         "_after": Field("payload.after", _raw_type(after)),
@@ -221,25 +224,22 @@ def _key_values(spec: TableSpec) -> dict[str, Column]:
     }
 
 
-def _with_typed_images(
-    envelopes: DataFrame, spec: TableSpec, before_columns: Iterable[ColumnSpec]
-) -> DataFrame:
+def _typed_columns(spec: TableSpec, whole_before: bool = False) -> dict[str, Column]:
     key = _key_values(spec)
-    added = {
-        "before": _typed_image("_before", before_columns),
+    columns = {
+        "before": _typed_image("_before", _before_columns(spec, whole_before)),
         "after": _typed_image("_after", spec.columns),
-        "key": F.struct(*named(key)),
-        "has_key": none_null(key.values()),
         "has_after": F.isnotnull("_after"),
+        "has_key": none_null(key.values()),
     }
-    return envelopes.withColumns(added).drop("_before", "_after")
+    return {**columns, "key": F.struct(*named(key))} if key else columns
 
 
-def _sharing_key_types(specs: Sequence[TableSpec]) -> list[list[TableSpec]]:
-    """Group tables so that one JSON schema reads all keys of a group. Usually there is one."""
+def _sharing_field_types(specs: Sequence[TableSpec]) -> list[list[TableSpec]]:
+    """Group tables so that one JSON schema reads all images of a group. Usually there is one."""
     groups: list[tuple[dict, list[TableSpec]]] = []
     for spec in specs:
-        fields = {column.name.lower(): (column.name, json_type(column)) for column in spec.keys}
+        fields = {field.name.lower(): field for field in _raw_type(spec.columns)}
         for known, members in groups:
             if all(known.get(name, field) == field for name, field in fields.items()):
                 known.update(fields)

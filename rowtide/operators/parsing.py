@@ -20,14 +20,6 @@ def parse(text: ColumnOrName, schema: DataType | str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
-def with_evaluated(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of an expensive struct, which is then computed once per row.
-
-    Catalyst copies a projected expression into every later filter on it, but not a generator's.
-    """
-    return rows.select("*", F.inline(F.array(struct)))
-
-
 def with_json_object(
     rows: DataFrame, text: str, schema: StructType, name: str, keep_malformed: bool
 ) -> DataFrame:
@@ -47,9 +39,10 @@ def with_json_object(
     value = F.get("_items", 0)
     if_object = F.when(is_one_value & value.isNotNull() & has_valid_syntax, F.array(value))
 
+    # Catalyst would copy a projected parse into every later filter; a generator runs it once.
     explode = F.explode_outer if keep_malformed else F.explode
     return (
-        with_evaluated(rows, parse(wrapped, wrapper))
+        rows.select("*", F.inline(F.array(parse(wrapped, wrapper))))
         .select("*", explode(if_object).alias(name))
         .drop("_items", "_flaw")
     )

@@ -7,11 +7,12 @@ tasks that read them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.execution import union_all
 from rowtide.functions.columns import differing_fields, floor_to, named, none_null
+from rowtide.operators.joins import lookup
 from rowtide.plans.tables import TableSpec
 
 MAX_SAMPLE_ROWS = 1_000_000
@@ -94,11 +95,6 @@ def desynced_keys(last_events: DataFrame, target: DataFrame, spec: TableSpec) ->
     )
 
 
-def range_start(spec: TableSpec, width: int) -> Column:
-    """The start of the range of the first key column that a row lies in."""
-    return floor_to(spec.key_refs[0], width).alias("range_start")
-
-
 def compare_ranges(
     source: DataFrame, target: DataFrame, spec: TableSpec, width: int, *measures: str
 ) -> DataFrame:
@@ -118,7 +114,20 @@ def compare_ranges(
             total = F.sum(F.col(measure.ref) * F.col(f"_{side}"))
             results[f"{side}_{measure.name}"] = F.coalesce(total, F.lit(0))
     results["in_sync"] = F.bool_and(F.col("_source") == F.col("_target"))
-    return distinct_rows.groupBy(range_start(spec, width)).agg(*named(results))
+    range_start = floor_to(spec.key_refs[0], width).alias("range_start")
+    return distinct_rows.groupBy(range_start).agg(*named(results))
+
+
+def with_ranges_reloaded(
+    source: DataFrame, target: DataFrame, spec: TableSpec, width: int, ranges: DataFrame
+) -> DataFrame:
+    """The target with the source's rows in place of its own in each ``range_start`` given."""
+
+    def part_of(rows: DataFrame, how: str) -> DataFrame:
+        placed = rows.withColumn("_range", floor_to(spec.key_refs[0], width))
+        return lookup(placed, ranges, {"range_start": "_range"}, how).select(*spec.refs)
+
+    return part_of(target, "left_anti").unionByName(part_of(source, "left_semi"))
 
 
 def estimate_drift(

@@ -1,20 +1,26 @@
-"""Why a landed record is unfit for a merge. Tombstones carry no content and are fine."""
+"""What is wrong with landed records, and with the values in them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.decode import ALL_OPS
+from rowtide.functions.columns import quoted
+from rowtide.operators.counting import count_records
+from rowtide.operators.decode import ALL_OPS, decode_jointly
+from rowtide.operators.parsing import parse
 from rowtide.plans.records import RECORD_COLUMNS
+from rowtide.plans.tables import TableSpec
 
 
 def with_reason(decoded: DataFrame, *, suspect_events: bool = False) -> DataFrame:
     """Add the first ``reason`` that applies to records decoded with ``keep_malformed``.
 
-    Every record that is not an event has one. With ``suspect_events``, so do events that a merge
-    would turn into empty rows or put in the wrong order. Only records with a reason keep their raw
-    content, so the result is small enough to cache.
+    Every record that is neither an event nor a tombstone has one. With ``suspect_events``, so do
+    events that a merge would turn into empty rows or put in the wrong order. Only records with a
+    reason keep their raw content, so the result is small enough to cache.
     """
     op = F.col("op")
     reason = (
@@ -33,3 +39,38 @@ def with_reason(decoded: DataFrame, *, suspect_events: bool = False) -> DataFram
 def rejected(checked: DataFrame) -> DataFrame:
     """Each record that has a reason, once, as it was landed."""
     return checked.where("reason IS NOT NULL").select(*RECORD_COLUMNS, "reason").distinct()
+
+
+def value_problems(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """Count the values in events' after images that a target would not hold as they were meant.
+
+    A ``problem`` is ``bad`` (sent, but read as null), ``missing`` (from a column that needs a
+    value) or ``overlong``. Telling the first two apart takes a second, untyped parse.
+    """
+    as_text = parse("record_content", "payload struct<after: map<string, string>>")
+    problems = (
+        decode_jointly(records, specs, "record_content")
+        .where("op IN ('r', 'c', 'u')")
+        .withColumn("sent", as_text["payload"]["after"])
+        .select("*", F.inline(F.coalesce(*map(_problem_per_column, specs))))
+        .where("problem IS NOT NULL")
+    )
+    return count_records(
+        problems,
+        ["topic", "column_name", "problem"],
+        first_ts_ms=(F.min, "source_ts_ms"),
+        last_ts_ms=(F.max, "source_ts_ms"),
+    )
+
+
+def _problem_per_column(spec: TableSpec) -> Column:
+    decoded, cells = F.col(quoted(spec.topic)), []
+    for column in spec.columns:
+        sent, typed = F.col("sent")[column.name], decoded["after"][column.name]
+        problem = F.when(typed.isNull() & sent.isNotNull(), "bad")
+        if not column.nullable:
+            problem = problem.when(typed.isNull(), "missing")
+        if column.max_length:
+            problem = problem.when(F.length(typed) > column.max_length, "overlong")
+        cells.append(F.struct(F.lit(column.name).alias("column_name"), problem.alias("problem")))
+    return F.when(decoded["has_key"] & decoded["has_after"], F.array(*cells))

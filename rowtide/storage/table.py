@@ -83,7 +83,10 @@ class ParquetTable:
         if not number:
             return Version(self.spark, 0, None, (), {})
         schema = StructType.fromJson(commit["schema"])
-        segments = tuple(Segment(*entry) for entry in commit["segments"])
+        segments = tuple(
+            Segment(f"{self.path}/{path}" if path.startswith("data/") else path, size)
+            for path, size in commit["segments"]
+        )
         return Version(self.spark, number, schema, segments, commit["marks"])
 
     def exists(self) -> bool:
@@ -167,7 +170,8 @@ class ParquetTable:
         batch_mark = {batch.feed: batch.number} if batch else {}
         commit = {
             "schema": (schema or base.schema).toNullable().jsonValue(),
-            "segments": list(segments),
+            # Paths inside the table are kept relative, so that it can be copied or moved.
+            "segments": [(path.removeprefix(f"{self.path}/"), size) for path, size in segments],
             "marks": {**base.marks, **(marks or {}), **batch_mark},
         }
         self._commits.write(base.number + 1, commit)

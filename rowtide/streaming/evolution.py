@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from rowtide.execution import collect_at_most
 from rowtide.functions.ordering import BROKER_POSITION
-from rowtide.operators.decode import typed_events, untyped_envelopes
+from rowtide.operators.decode import events_of, of_tables
 from rowtide.operators.discovery import description_of
 from rowtide.operators.latest import earliest_per_key
+from rowtide.operators.parsing import parse
 from rowtide.plans.source_types import type_name_of_wire
 from rowtide.plans.tables import ColumnSpec
 from rowtide.storage.table import Batch
 from rowtide.storage.targets import GuardedTarget
-from rowtide.streaming.job import BatchJob, on_cached_rows
+from rowtide.streaming.job import BatchJob
 
 MAX_NEW_COLUMNS = 1024
 _ADDED_MARK = "added_columns"
@@ -35,16 +36,8 @@ class WideningMerge:
     def __init__(self, records: DataFrame, target: GuardedTarget, folder: str) -> None:
         self.target = target
         target.widen([each for each in self.added_columns if each.name not in target.spec.names])
-        spec = target.spec
-        # Only records with unknown fields keep their content, for the sake of its schema block.
-        envelopes = (
-            untyped_envelopes(records, [spec], "record_content")
-            .withColumn("fields", F.json_object_keys("after_json"))
-            .withColumn("fields", F.array_except("fields", F.lit(spec.names)))
-            .withColumn("record_content", F.when(F.size("fields") > 0, F.col("record_content")))
-        )
-        handler = on_cached_rows(self._apply)
-        self.job = BatchJob(f"widen {spec.id}", envelopes, folder, handler, replay_safe=True)
+        own = of_tables(records, [target.spec])
+        self.job = BatchJob(f"widen {target.spec.id}", own, folder, self._apply, replay_safe=True)
 
     @property
     def added_columns(self) -> list[ColumnSpec]:
@@ -52,17 +45,19 @@ class WideningMerge:
         marks = self.target.deciding.table.current().marks
         return [ColumnSpec(**entry) for entry in marks.get(_ADDED_MARK, [])]
 
-    def _apply(self, envelopes: DataFrame, batch: Batch) -> None:
-        if added := self._new_columns(typed_events(envelopes, self.target.spec.only())):
+    def _apply(self, records: DataFrame, batch: Batch) -> None:
+        if added := self._new_columns(records):
             self.target.widen(added, {_ADDED_MARK: list(map(asdict, self.added_columns + added))})
         for column in added:
             log.warning("%s gains column %s %s", self.target.spec.id, column.name, column.type_name)
-        self.target.merge(typed_events(envelopes, self.target.spec), batch)
-
-    def _new_columns(self, events: DataFrame) -> list[ColumnSpec]:
-        stored = self.target.deciding.table.current().schema.names
-        field = F.col("field")
-        sightings = events.withColumn("field", F.explode("fields")).where(~field.isin(stored))
+        self.target.merge(events_of(records, self.target.spec), batch)
+
+    def _new_columns(self, records: DataFrame) -> list[ColumnSpec]:
+        stored, field = self.target.deciding.table.current().schema.names, F.col("field")
+        untyped = parse("record_content", "payload struct<after: map<string, string>>")
+        unknown = F.array_except(F.map_keys(untyped["payload"]["after"]), F.lit(stored))
+        candidates = records.withColumn("field", F.explode(unknown))
+        sightings = events_of(candidates, self.target.spec.only())
         first = earliest_per_key(sightings, [field], BROKER_POSITION, [field, "record_content"])
         described = first.select(field, description_of(F.col("record_content"), field))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from rowtide.execution import cached, run_for_each, union_all
 from rowtide.functions.columns import named, quoted
 from rowtide.functions.ordering import LOG_ORDER
-from rowtide.operators.decode import events_of, typed_events, untyped_envelopes
+from rowtide.operators.decode import decode_jointly, events_among, events_of
 from rowtide.operators.joins import lookup, with_keys_in
 from rowtide.plans.tables import TableSpec
 from rowtide.storage.incremental import IncrementalTable, UpsertTable
@@ -93,18 +94,18 @@ class WideView:
         schema.add("_op", "string").add("_order", "long")
         self._view = UpsertTable(spark, f"{folder}/view", schema, spec.key_names)
 
-        envelopes = untyped_envelopes(records, [spec, *(link.parent for link in links)])
+        decoded = decode_jointly(records, _needed_columns(spec, links))
         handler = on_cached_rows(self._apply)
-        self.job = BatchJob(f"view of {spec.id}", envelopes, folder, handler, replay_safe=True)
+        self.job = BatchJob(f"view of {spec.id}", decoded, folder, handler, replay_safe=True)
 
     def read(self) -> DataFrame:
         return self._view.read().where("_op <> 'd'").drop("_op", "_order")
 
-    def _apply(self, envelopes: DataFrame, batch: Batch) -> None:
+    def _apply(self, decoded: DataFrame, batch: Batch) -> None:
         """Merge the batch into all replicas, then rebuild the rows that it can have changed."""
         replicas = [self._main, *(parent for _, parent in self._parents)]
-        events = {replica: typed_events(envelopes, replica.spec) for replica in replicas}
-        run_for_each(envelopes.sparkSession, replicas, lambda each: each.merge(events[each], batch))
+        events = {replica: events_among(decoded, replica.spec) for replica in replicas}
+        run_for_each(decoded.sparkSession, replicas, lambda each: each.merge(events[each], batch))
 
         if self._view.is_empty():
             self._view.overwrite(self._widened(self._main.deciding.read(), are_all=True), batch)
@@ -134,3 +135,12 @@ class WideView:
             live = found.where("_op <> 'd'").select(quoted(link.parent_key), *shown)
             wide = lookup(wide, live, {link.parent_key: foreign_key})
         return wide
+
+
+def _needed_columns(spec: TableSpec, links: Sequence[Link]) -> list[TableSpec]:
+    """Each table of a view once, although several links may point to it."""
+    shown: dict[TableSpec, list[str]] = defaultdict(list)
+    shown[spec] += spec.names
+    for link in links:
+        shown[link.parent] += link.columns
+    return [table.only(*names) for table, names in shown.items()]

@@ -41,6 +41,7 @@ REPEATABLE_JOBS = [
     "merge_orders_daily_batches",
     "merge_change_table_direct",
     "rollback_orders",
+    "reload_order_ranges",
     "quarantine_bad_records",
     "conform_parcels_export",
 ]

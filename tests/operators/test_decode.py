@@ -6,12 +6,12 @@ from rowtide.operators.decode import (
     CHANGES,
     Field,
     decode,
+    decode_jointly,
     decode_keys,
+    events_among,
     events_of,
     read_envelopes,
     row_image,
-    typed_events,
-    untyped_envelopes,
 )
 from rowtide.operators.validate import with_reason
 from rowtide.plans.tables import ColumnSpec
@@ -79,7 +79,7 @@ def test_columns_may_have_any_name(spark):
     names = ["a.b", "c`d", "e f", "${x}", "op", "*"]
     spec = table(*(ColumnSpec(name, "int", key=name == "a.b") for name in names))
     frame = records(spark, envelope("c", after=dict(zip(names, range(6), strict=True))), spec=spec)
-    for events in (events_of(frame, spec), typed_events(untyped_envelopes(frame, [spec]), spec)):
+    for events in (events_of(frame, spec), events_among(decode_jointly(frame, [spec]), spec)):
         row = events.select(*row_image(spec))
         assert (row.columns, rows_of(row)) == (names, bag(range(6)))
 
@@ -91,6 +91,17 @@ def test_tables_whose_keys_share_a_name_but_not_a_type(spark):
     keys = decode_keys(both, [ITEMS, texts]).where("has_key").select("topic", "key_text")
     assert rows_of(keys) == bag((ITEMS.topic, "7"), (texts.topic, "7"), (texts.topic, "seven"))
 
+    joint = decode_jointly(both, [ITEMS, texts])
+    assert rows_of(events_among(joint, ITEMS).select("key.id")) == bag([7])
+    assert rows_of(events_among(joint, texts).select("key.id")) == bag(["7"], ["seven"])
+
+
+def test_an_image_must_be_an_object_and_not_text_that_spells_one(spark):
+    image = {"id": 1, "label": "a"}
+    frame = records(spark, *(envelope("c", after=each) for each in (json.dumps(image), [image])))
+    assert events_of(frame, ITEMS).isEmpty()
+    assert events_among(decode_jointly(frame, [ITEMS]), ITEMS).isEmpty()
+
 
 def test_a_record_gets_the_first_reason_that_applies(spark):
     reasons = {

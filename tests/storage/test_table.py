@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pytest
@@ -24,6 +25,13 @@ def test_a_table_can_be_replaced_by_a_function_of_itself(spark, out_dir):
     assert rows_of(ParquetTable(spark, out_dir).read()) == bag([10], [11])
 
 
+def test_a_copy_of_a_table_reads_its_own_files(spark, out_dir):
+    ParquetTable(spark, out_dir).replace(spark.range(2))
+    copy = ParquetTable(spark, shutil.copytree(out_dir, f"{out_dir}-copy")).read()
+    assert copy.count() == 2
+    assert all("-copy/" in name for name in copy.inputFiles())
+
+
 def test_a_failed_write_leaves_rows_and_marks_as_they_were(spark, out_dir):
     table = ParquetTable(spark, out_dir).replace(spark.range(2), {"at": 1})
     failing = spark.range(1000).where(F.assert_true(F.col("id") < 999, "last row").isNull())
