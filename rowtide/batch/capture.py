@@ -88,6 +88,8 @@ class ChangeCapture:
         """
         base, start = self.topic.current(), self.position or start_after
         pending = change_table.after_position(change_rows, start or Position())
+        if start and commit_times is not None:
+            commit_times = change_table.in_lsn_range(commit_times, from_lsn=start.commit_lsn)
         with cached(change_table.pair_up(pending, self._spec)) as changes:
             events = changes.where("op IS NOT NULL")
             end = change_table.last_position(events)

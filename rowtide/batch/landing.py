@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.execution import run_together
 from rowtide.functions.times import utc_time
 from rowtide.operators.counting import count_records
-from rowtide.operators.monitor import if_pending, with_start_offsets
+from rowtide.operators.monitor import with_start_offsets
+from rowtide.operators.pruning import skipping_older_files
 from rowtide.plans.records import PARTITION, POSITION, RECORD_COLUMNS, RECORD_SCHEMA
 from rowtide.storage.table import ParquetTable
 
@@ -36,9 +37,10 @@ class CommittedLanding:
         """
         runs, landed, commits = self._runs.current(), self.records.current(), self.commits()
         placed = with_start_offsets(records, commits)
-        pending = placed.where("is_pending").select(*RECORD_COLUMNS).distinct()
+        pending = skipping_older_files(placed.where("is_pending"))
+        pending = pending.select(*RECORD_COLUMNS).distinct()
         if landed.segments:
-            pending = pending.join(landed.read().select(*POSITION), list(POSITION), "left_anti")
+            pending = pending.join(landed.read(), list(POSITION), "left_anti")
 
         # A clock that is behind must not make this run's commits lose to older ones.
         now = commits.select(F.greatest(F.max("committed_at"), utc_time(F.now()))).scalar()
@@ -62,9 +64,13 @@ def _progress(placed: DataFrame) -> DataFrame:
     return (
         sides.groupBy(*partition)
         .agg(
-            F.coalesce(F.sum(if_pending("records")), F.lit(0)).alias("records_landed"),
-            F.min(if_pending("first")).alias("first_offset"),
-            F.max(if_pending("last")).alias("last_offset"),
+            F.coalesce(F.sum(_if_pending("records")), F.lit(0)).alias("records_landed"),
+            F.min(_if_pending("first")).alias("first_offset"),
+            F.max(_if_pending("last")).alias("last_offset"),
         )
         .withColumn("next_offset", F.coalesce(F.col("last_offset") + 1, "start_offset"))
     )
+
+
+def _if_pending(name: str) -> Column:
+    return F.when(F.col("is_pending"), F.col(name))

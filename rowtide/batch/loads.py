@@ -50,6 +50,12 @@ def resync_tables(
     return _for_each_table(records, specs, ALL_OPS, load)
 
 
+def events_per_table(records: DataFrame, *specs: TableSpec) -> list[DataFrame]:
+    """The events of each of a few tables, for the price of one scan of the mixed topics."""
+    decoded = Scratch(records.sparkSession).save(decode_jointly(records, specs), "topic")
+    return [events_among(decoded, spec) for spec in specs]
+
+
 def column_counts(spark: SparkSession, targets: Sequence[Target]) -> DataFrame:
     """Per target and column, the exact numbers of rows, nulls and distinct values."""
     # A weightless cell per column makes an empty target report zeros.

@@ -11,6 +11,7 @@ from rowtide.functions.ordering import MERGE_ORDER
 from rowtide.operators import change_table
 from rowtide.operators.decode import CHANGES, events_of, row_image
 from rowtide.operators.latest import latest_per_key
+from rowtide.operators.pruning import skipping_older_files
 from rowtide.storage.targets import Target
 
 ARRIVAL_DAY_FEED = "arrival_day"
@@ -25,7 +26,7 @@ def merge_arrival_days(records: DataFrame, target: Target) -> Target:
     spec = target.spec
     if (last_day := target.table.current().marks.get(ARRIVAL_DAY_FEED)) is not None:
         next_midnight = times.time_of_millis(F.lit((last_day + 1) * times.DAY_MS))
-        records = records.where(F.col("append_time") >= next_midnight)
+        records = skipping_older_files(records.where(F.col("append_time") >= next_midnight))
     dated = records.withColumn("_day", F.unix_date(F.col("append_time").cast("date")))
     daily_changes = latest_per_key(
         events_of(dated, spec, CHANGES),

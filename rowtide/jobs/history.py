@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.batch.loads import events_per_table
 from rowtide.functions.ordering import LOG_ORDER
 from rowtide.jobs.inputs import Inputs, output_folder
 from rowtide.jobs.tables import CUSTOMERS, CUSTOMERS_WITH_PHONE, ORDERS, STOCK
@@ -67,17 +68,15 @@ def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_with_customer_at_creation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each new order its customer's row as it stood when the order was committed."""
-    records = Inputs(spark, data_dir).records
+    records, shown = Inputs(spark, data_dir).records, CUSTOMERS.only("last_name", "email")
+    orders, customers = events_per_table(records, ORDERS.only("purchaser"), shown)
     created = earliest_per_key(
-        events_of(records, ORDERS.only("purchaser"), ["c"]).where("source_ts_ms IS NOT NULL"),
+        orders.where("op = 'c' AND source_ts_ms IS NOT NULL"),
         ["key.id"],
         LOG_ORDER,
         ["key.id", "source_ts_ms", "after.purchaser"],
     ).toDF("order_id", "created_ms", "purchaser")
-    customers = CUSTOMERS.only("last_name", "email")
-    matched = history.with_version_at(
-        created, events_of(records, customers), customers, "purchaser", "created_ms"
-    )
+    matched = history.with_version_at(created, customers, shown, "purchaser", "created_ms")
     return matched.selectExpr(
         *created.columns,
         "version._source_ts_ms AS customer_version_ms",

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.batch.loads import events_per_table
 from rowtide.jobs.inputs import Inputs
 from rowtide.jobs.tables import CUSTOMERS, ORDERS, PRODUCTS
 from rowtide.operators import constraints, reconcile
 from rowtide.operators.decode import events_of
 from rowtide.operators.latest import last_events
-from rowtide.operators.load import live_rows
 
 
 def reconcile_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +45,9 @@ def target_constraint_violations(spark: SparkSession, data_dir: str) -> DataFram
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the live orders whose customer or product is deleted or was never seen."""
-    records = Inputs(spark, data_dir).records
-    parents = {"purchaser": CUSTOMERS.only(), "product_id": PRODUCTS.only()}
-    orders = ORDERS.only(*parents)
-    return constraints.broken_foreign_keys(
-        live_rows(events_of(records, orders), orders).withColumnRenamed("id", "order_id"),
-        {column: last_events(events_of(records, spec), spec) for column, spec in parents.items()},
-    )
+    specs = (ORDERS.only("purchaser", "product_id"), CUSTOMERS.only(), PRODUCTS.only())
+    events = events_per_table(Inputs(spark, data_dir).records, *specs)
+    orders, customers, products = map(last_events, events, specs)
+    live_orders = orders.where("_op <> 'd'").drop("_op").withColumnRenamed("id", "order_id")
+    parents = {"purchaser": customers, "product_id": products}
+    return constraints.broken_foreign_keys(live_orders, parents)

@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import named, none_null, quoted
+from rowtide.functions.columns import none_null, quoted
 from rowtide.operators.graph import connected_members, follow_links
 from rowtide.operators.joins import lookup
 from rowtide.operators.latest import latest_per_key
@@ -15,8 +15,6 @@ from rowtide.operators.sliced_window import SlicedWindow, running_sum, whole_key
 from rowtide.plans.tables import TableSpec
 from rowtide.storage.scratch import Scratch
 
-_COUNTED_OPS = {"creates": "c", "updates": "u", "deletes": "d"}
-
 
 def transactions(keyed_changes: DataFrame) -> DataFrame:
     """One row per source transaction, from changes that were decoded with ``TOTAL_ORDER``.
@@ -24,17 +22,16 @@ def transactions(keyed_changes: DataFrame) -> DataFrame:
     ``has_hole`` tells whether a change is missing before the last one seen. Distinct values are
     spread over the cluster before they are counted, so a bulk transaction is no hot spot.
     """
-    change = F.struct("topic", "key_text", "change_lsn", "event_serial_no")
-    counts = {
-        name: F.count_distinct(F.when(F.col("op") == op, change))
-        for name, op in _COUNTED_OPS.items()
-    }
+    change = F.struct("topic", "key_text", "op", "change_lsn", "event_serial_no")
     return (
         keyed_changes.where("commit_lsn IS NOT NULL")
+        .withColumn("change", change)
         .groupBy("commit_lsn")
         .agg(
             F.min("source_ts_ms").alias("commit_ts_ms"),
-            *named(counts),
+            F.expr("count(DISTINCT change) FILTER (WHERE op = 'c') AS creates"),
+            F.expr("count(DISTINCT change) FILTER (WHERE op = 'u') AS updates"),
+            F.expr("count(DISTINCT change) FILTER (WHERE op = 'd') AS deletes"),
             F.count_distinct("topic").cast("int").alias("tables_touched"),
             (F.max("total_order") > F.count_distinct("total_order")).alias("has_hole"),
         )

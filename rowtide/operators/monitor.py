@@ -14,6 +14,7 @@ from rowtide.operators.counting import count_records
 from rowtide.operators.decode import CHANGES, Field, read_envelopes
 from rowtide.operators.joins import broadcast_if_few, lookup
 from rowtide.operators.latest import latest_per_key
+from rowtide.operators.pruning import skipping_older_files
 from rowtide.operators.sliced_window import SlicedWindow, previous, running_sum, whole_key
 from rowtide.plans.records import PARTITION, POSITION
 
@@ -56,28 +57,29 @@ def with_start_offsets(records: DataFrame, commits: DataFrame) -> DataFrame:
     return placed.withColumn("is_pending", is_pending)
 
 
-def if_pending(name: str) -> Column:
-    return F.when(F.col("is_pending"), F.col(name))
-
-
 def backlog(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Per topic, the records that are not landed yet: how many, how large and how old."""
-    sized = records.select(*POSITION, "append_time", F.octet_length("record_content").alias("size"))
-    # Landed records collapse to one row per partition; only pending ones are told apart.
-    once = (
-        with_start_offsets(sized, commits)
-        .groupBy(*PARTITION, "is_pending", if_pending("offset_no"))
-        .agg(F.max("append_time").alias("append_time"), F.max("size").alias("size"))
+    pending = (
+        skipping_older_files(with_start_offsets(records, commits).where("is_pending"))
+        .select(*POSITION, "append_time", F.octet_length("record_content").alias("size"))
+        .distinct()
+        .groupBy("topic")
+        .agg(
+            F.count_distinct("partition_no").alias("partitions_behind"),
+            F.count("*").alias("pending_records"),
+            F.sum("size").alias("pending_bytes"),
+            F.min("append_time").alias("oldest_pending"),
+        )
     )
-    topics = once.groupBy("topic").agg(
-        F.count_distinct(if_pending("partition_no")).alias("partitions_behind"),
-        F.count_if("is_pending").alias("pending_records"),
-        F.coalesce(F.sum(if_pending("size")), F.lit(0)).alias("pending_bytes"),
-        F.min(if_pending("append_time")).alias("oldest_pending"),
+    return (
+        records.select("topic")
+        .distinct()
+        .join(pending, "topic", "left")
+        .withColumn("newest", records.select(F.max("append_time")).scalar())
+        .withColumn("behind_ms", times.millis_between("oldest_pending", "newest"))
+        .drop("newest")
+        .fillna(0)
     )
-    behind = F.coalesce(times.millis_between("oldest_pending", "newest"), F.lit(0))
-    newest = records.select(F.max("append_time")).scalar()
-    return topics.withColumn("newest", newest).withColumn("behind_ms", behind).drop("newest")
 
 
 def daily_capture_lag(records: DataFrame, percentiles: Sequence[int] = (50, 95, 99)) -> DataFrame:

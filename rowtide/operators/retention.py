@@ -12,6 +12,7 @@ from rowtide.functions.ordering import LOG_ORDER
 from rowtide.functions.times import time_literal
 from rowtide.operators.decode import decode, events_of, is_event, with_record_key
 from rowtide.operators.latest import latest_per_key
+from rowtide.operators.pruning import skipping_older_files
 from rowtide.plans.records import RECORD_COLUMNS
 from rowtide.plans.tables import TableSpec
 
@@ -24,7 +25,8 @@ def compacted(records: DataFrame, spec: TableSpec, horizon: datetime | None) ->
     is_recent = F.col("append_time") >= time_literal(horizon)
     older_events = events_of(records.where(~is_recent), spec.only())
     last_older = latest_per_key(older_events, spec.keys_in("key"), LOG_ORDER, RECORD_COLUMNS)
-    return records.where(is_recent).select(*RECORD_COLUMNS).distinct().unionByName(last_older)
+    recent = skipping_older_files(records.where(is_recent)).select(*RECORD_COLUMNS)
+    return recent.distinct().unionByName(last_older)
 
 
 def record_owners(records: DataFrame, spec: TableSpec) -> DataFrame:

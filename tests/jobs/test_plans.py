@@ -1,12 +1,17 @@
 """Properties of physical plans on which the cost at scale depends."""
 
+import os
 import re
+from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
+from rowtide.execution import small_table
 from rowtide.jobs import all_jobs
-from rowtide.jobs.inputs import Inputs
-from rowtide.operators.monitor import with_start_offsets
+from rowtide.jobs.inputs import INPUT_SCHEMAS, Inputs
+from rowtide.operators.monitor import backlog, with_start_offsets
+from tests.support.records import ITEMS, record_table
 from tests.support.results import final_plan, settings
 
 
@@ -65,3 +70,20 @@ def test_records_are_not_shuffled_to_meet_a_large_log_of_commits(spark, tiny_dir
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(with_start_offsets(inputs.records, inputs.read("sink_commits")))
     assert "BroadcastHashJoin" in plan
+
+
+def test_the_backlog_does_not_read_the_content_of_landed_files(spark, tmp_path):
+    landed, arrival = tmp_path / "landed.parquet", datetime(2025, 3, 2)
+    pq.write_table(record_table(["old"]), landed, use_dictionary=False)
+    newer = record_table(["newer"], first_offset=1).set_column(3, "append_time", [[arrival]])
+    pq.write_table(newer, tmp_path / "pending.parquet")
+    # Deliberate damage for the test: reading this file's content column would fail.
+    content = pq.read_metadata(landed).row_group(0).column(5)
+    with landed.open("r+b") as file:
+        file.seek(content.data_page_offset)
+        file.write(b"\xff" * content.total_compressed_size)
+    os.utime(landed, (0, 0))
+
+    commits = small_table(spark, [(ITEMS.topic, 0, 1, arrival)], INPUT_SCHEMAS["sink_commits"])
+    (report,) = backlog(spark.read.parquet(str(tmp_path)), commits).collect()
+    assert (report.pending_records, report.pending_bytes) == (1, 5)
