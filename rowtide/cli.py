@@ -77,6 +77,13 @@ def status(arguments: argparse.Namespace) -> None:
     replication.progress().orderBy("table_id").show(len(replication.targets), truncate=False)
 
 
+def resync(arguments: argparse.Namespace) -> None:
+    """Rebuild a stopped target from its landing table, with the configured columns and order."""
+    config = ReplicationConfig.load(arguments.config)
+    replication = config.replication(_session(arguments))
+    replication.resync(_table(arguments.table, config, replication))
+
+
 def compact(arguments: argparse.Namespace) -> None:
     """Rewrite each stopped target as one segment, and list the folders that none needs any more."""
     spark = _session(arguments)
@@ -100,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     parsers = {}
-    for command in (list_jobs, run, replicate, status, compact, export):
+    for command in (list_jobs, run, replicate, status, resync, compact, export):
         name, summary = command.__name__.removeprefix("list_"), command.__doc__
         parsers[name] = commands.add_parser(name, help=summary, description=summary)
         parsers[name].set_defaults(command=command)
@@ -110,12 +117,13 @@ def _parser() -> argparse.ArgumentParser:
     parsers["run"].add_argument("parameters", nargs="*", type=_parameter, metavar="name=value")
     parsers["run"].add_argument("--save", metavar="PATH", help="write the result to a new folder")
     parsers["run"].add_argument("--rows", type=int, default=20, help="rows to show otherwise")
-    for name in ("replicate", "status", "compact", "export"):
+    for name in ("replicate", "status", "resync", "compact", "export"):
         parsers[name].add_argument("config", type=Path, help="TOML file of the replication")
     parsers["replicate"].add_argument("--once", action="store_true", help="catch up and exit")
     parsers["replicate"].add_argument(
         "--replay", action="append", default=[], metavar="TABLE", help="merge it from the start"
     )
+    parsers["resync"].add_argument("table")
     parsers["export"].add_argument("table")
     parsers["export"].add_argument("path")
     return parser

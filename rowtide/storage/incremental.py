@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from rowtide.functions.columns import quoted
 from rowtide.operators.joins import broadcast_if_few, with_keys_in
 from rowtide.operators.latest import latest_per_key
-from rowtide.storage.table import Batch, Combine, ParquetTable
+from rowtide.storage.table import Batch, Combine, Marks, ParquetTable
 
 # A first segment that is this many times larger than all others is worth keeping out of a shuffle.
 _BULK_FACTOR = 10
@@ -31,9 +31,9 @@ class IncrementalTable:
         self.table = ParquetTable(spark, path).create(schema)
         self.combine = combine
 
-    def add(self, combined_rows: DataFrame, batch: Batch | None = None) -> None:
+    def add(self, rows: DataFrame, batch: Batch | None = None, marks: Marks | None = None) -> None:
         """Commit rows that are already combined. A batch that was committed before is skipped."""
-        self.table.append(combined_rows, batch)
+        self.table.append(rows, batch, marks)
         self.table.compact_recent(self.combine)
 
     def is_empty(self) -> bool:

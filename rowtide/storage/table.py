@@ -43,7 +43,7 @@ class Batch(NamedTuple):
 class Version:
     """A table as of one commit, its segments oldest first. Number 0 is before the first commit."""
 
-    spark: SparkSession
+    table: ParquetTable
     number: int
     schema: StructType | None
     segments: tuple[Segment, ...]
@@ -55,10 +55,12 @@ class Version:
 
     def read(self, segments: Sequence[Segment] | None = None) -> DataFrame:
         """All rows, or those of some segments. Columns added after a segment are null in it."""
+        if not self.number:
+            raise FileNotFoundError(f"no table at {self.table.path}")
         paths = [segment.path for segment in (self.segments if segments is None else segments)]
         if not paths:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            return small_table(self.table.spark, [], self.schema)
+        return self.table.spark.read.schema(self.schema).parquet(*paths)
 
 
 class ParquetTable:
@@ -81,22 +83,19 @@ class ParquetTable:
     def current(self) -> Version:
         number, commit = self._commits.last()
         if not number:
-            return Version(self.spark, 0, None, (), {})
+            return Version(self, 0, None, (), {})
         schema = StructType.fromJson(commit["schema"])
         segments = tuple(
             Segment(f"{self.path}/{path}" if path.startswith("data/") else path, size)
             for path, size in commit["segments"]
         )
-        return Version(self.spark, number, schema, segments, commit["marks"])
+        return Version(self, number, schema, segments, commit["marks"])
 
     def exists(self) -> bool:
         return self.current().number > 0
 
     def read(self) -> DataFrame:
-        version = self.current()
-        if not version.number:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return version.read()
+        return self.current().read()
 
     def create(self, schema: StructType, initial_path: str | None = None) -> ParquetTable:
         """Create the table unless it exists: empty, or from Parquet data that is only ever read."""
@@ -177,7 +176,7 @@ class ParquetTable:
         self._commits.write(base.number + 1, commit)
         self._retire([old for old in base.segments if old not in segments])
         schema = StructType.fromJson(commit["schema"])
-        return Version(self.spark, base.number + 1, schema, tuple(segments), commit["marks"])
+        return Version(self, base.number + 1, schema, tuple(segments), commit["marks"])
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer reads, for whoever manages retention."""

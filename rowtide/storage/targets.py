@@ -28,6 +28,8 @@ from rowtide.storage.table import Batch, Marks, ParquetTable, Segment, Version
 _FIRST_CHANGES = "first_segment_of_changes"
 # The mark that tells that a guarded target's initial rows no longer count.
 _REBUILT = "rebuilt"
+# The mark that tells by which order a guarded target's stored events were chosen.
+_ORDER = "order"
 
 
 class Target:
@@ -145,7 +147,6 @@ class GuardedTarget:
         self._cut_text = cut_text
         self._initial = ParquetTable(spark, f"{path}/initial")
         self.deciding = UpsertTable(spark, path, self._stored_schema(), spec.key_names)
-        self.widen([])
 
     def start_from(self, rows: DataFrame) -> GuardedTarget:
         """Copy in existing rows, once. They stay as they are until their key has an event."""
@@ -159,11 +160,15 @@ class GuardedTarget:
         return last_events(events, self.spec, *hidden, order=self._order, cut_text=self._cut_text)
 
     def merge(self, events: DataFrame, batch: Batch | None = None) -> None:
-        self.deciding.add(self.winners(events), batch)
+        """Commit a batch of events, after adding any columns that the definition has gained."""
+        if tuple(self.deciding.table.current().marks.get(_ORDER, self._order)) != self._order:
+            raise ValueError(f"{self.spec.id} was merged in another order and needs a rebuild")
+        self.widen([])
+        self.deciding.add(self.winners(events), batch, {_ORDER: self._order})
 
     def rebuild(self, events: DataFrame) -> GuardedTarget:
         """Replace the content by the outcome of a whole log. If that fails, the old one stays."""
-        self.deciding.table.replace(self.winners(events), {_REBUILT: True})
+        self.deciding.table.replace(self.winners(events), {_REBUILT: True, _ORDER: self._order})
         return self
 
     def widen(self, added: Sequence[ColumnSpec], marks: Marks | None = None) -> None:
@@ -182,7 +187,9 @@ class GuardedTarget:
             decided = version.read().select(*self.spec.key_refs)
             untouched = lookup(self._initial.read(), decided, self.spec.key_names, "left_anti")
             live = live.unionByName(untouched, allowMissingColumns=True)
-        return live.select(*self.spec.refs, *hidden)
+        unstored = (field for field in self.spec.schema if field.name not in version.schema.names)
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in unstored}
+        return live.withColumns(nulls).select(*self.spec.refs, *hidden)
 
     def _hidden_columns(self) -> list[Column]:
         return [F.col("source_ts_ms").alias("_source_ts_ms"), sort_key(self._order).alias("_order")]

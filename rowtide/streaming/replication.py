@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.execution import run_for_each, small_table, union_all
 from rowtide.functions.ordering import SNAPSHOT_THEN_CHANGES, Order
+from rowtide.operators.decode import SOURCE_POS, events_of
 from rowtide.plans.tables import TableId, TableSpec
 from rowtide.sources.topics import FlushLimits, Topics
 from rowtide.storage.targets import GuardedTarget
@@ -82,6 +83,13 @@ class Replication:
                 job.restart()
         return failures
 
+    def resync(self, table: TableId) -> None:
+        """Rebuild a target from everything in its landing table."""
+        if self.merges[table].state is State.RUNNING:
+            raise RuntimeError(f"stop the merge of {table} before rebuilding it")
+        target = self.targets[table]
+        target.rebuild(events_of(self.landing.read(table), target.spec, extra=SOURCE_POS))
+
     def status(self) -> list[Status]:
         return [job.status() for job in self.jobs]
 

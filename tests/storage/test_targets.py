@@ -68,6 +68,7 @@ def test_a_definition_that_has_gained_a_column_widens_its_target(spark, out_dir)
     GuardedTarget(spark, out_dir, ITEMS, LOG_ORDER).merge(events(spark, item("c", 1, "a")))
     wider = ITEMS.widened([ColumnSpec("size", "int")])
     target = GuardedTarget(spark, out_dir, wider, LOG_ORDER)
+    assert rows_of(target.read()) == bag((1, "a", None))
     target.merge(events_of(records(spark, envelope("c", after={"id": 2, "size": 5})), wider))
     assert rows_of(target.read()) == bag((1, "a", None), (2, None, 5))
 

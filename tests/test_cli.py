@@ -2,6 +2,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rowtide.cli import main
 from rowtide.config import ReplicationConfig
@@ -60,6 +61,20 @@ def test_a_configured_replication_from_start_to_export(spark, broker, config, tm
     assert rows_of(spark.read.parquet(str(tmp_path / "export"))) == bag((1, "fir"))
 
 
+def test_a_change_of_order_is_refused_until_a_resync(spark, broker, config, tmp_path):
+    broker.send(item("u", 1, "new", ts=2, processed=3), item("u", 1, "old", ts=1, processed=4))
+    main(["replicate", str(config), "--once"])
+    config.write_text(config.read_text().replace('"log"', '"processing_time"'))
+    broker.send(item("c", 2, "two"))
+    with pytest.raises(StreamingQueryException, match="another order"):
+        main(["replicate", str(config), "--once"])
+
+    main(["resync", str(config), "dbo.items"])
+    main(["replicate", str(config), "--once"])
+    main(["export", str(config), "dbo.items", str(tmp_path / "export")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "export"))) == bag((1, "old"), (2, "two"))
+
+
 @pytest.mark.parametrize(
     ("right", "wrong", "message"),
     [
