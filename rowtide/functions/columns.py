@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import and_
 
@@ -26,6 +26,15 @@ def named(values: Mapping[str, ColumnOrName]) -> list[Column]:
     return [as_column(value).alias(name) for name, value in values.items()]
 
 
+def through(value: Column, *steps: Callable[[Column], Column]) -> Column:
+    """Pass a value through steps that may each use their input many times.
+
+    Nesting the steps would copy each one's whole expression into every use, and Spark does not
+    share the copies that lie in conditional branches. Here each is computed once.
+    """
+    return F.get(reduce(F.transform, steps, F.array(value)), 0)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """Whether every condition holds; true if there are none."""
     return reduce(and_, list(conditions) or [F.lit(True)])

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from rowtide.functions import times
 from rowtide.functions.casts import from_typed, if_spelled
+from rowtide.functions.columns import through
 from rowtide.plans.source_types import Encoding
 from rowtide.plans.tables import ColumnSpec
 
@@ -43,7 +44,8 @@ def from_wire(value: Column, column: ColumnSpec) -> Column:
         case Encoding.INTEGER | Encoding.FLOAT:
             return from_typed(value, column)
         case Encoding.DECIMAL:
-            return _decimal_of_bytes(_bytes_of_base64(value), column.data_type)
+            units = through(value, _text_of, _bytes_of_base64, _as_128_bits, _signed_number)
+            return F.concat(units, F.lit(f"E-{column.data_type.scale}")).try_cast(column.data_type)
         case Encoding.EPOCH_DAYS:
             return times.date_of_days(value)
         case Encoding.EPOCH_MILLIS:
@@ -56,7 +58,7 @@ def from_wire(value: Column, column: ColumnSpec) -> Column:
         case Encoding.DAY_MILLIS:
             return F.when(value.between(0, times.DAY_MS - 1), _clock(value))
         case Encoding.BYTES:
-            return _bytes_of_base64(value)
+            return through(value, _text_of, _bytes_of_base64)
     return value
 
 
@@ -86,8 +88,11 @@ def _clock(millis: Column) -> Column:
     return F.format_string("%02d:%02d:%02d.%03d", hours, minutes, seconds, millis % 1000)
 
 
-def _bytes_of_base64(variant: Column) -> Column:
-    text = F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
+def _text_of(variant: Column) -> Column:
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
+
+
+def _bytes_of_base64(text: Column) -> Column:
     return F.unbase64(if_spelled(text, _BASE64))
 
 
@@ -96,16 +101,19 @@ def _base64(binary: Column) -> Column:
     return F.replace(F.base64(binary), F.lit("\r\n"))
 
 
-def _decimal_of_bytes(binary: Column, decimal: T.DecimalType) -> Column:
-    """Read a big-endian two's-complement count of the smallest unit as two 64-bit words."""
-    digits = if_spelled(F.hex(binary), ".{2,32}")
-    extended = F.lpad(digits, 32, F.when(digits >= "8", "F").otherwise("0"))
-    high = F.conv(F.substring(extended, 1, 16), 16, -10).cast("decimal(19,0)")
-    low = F.conv(F.substring(extended, 17, 16), 16, 10).cast("decimal(20,0)")
+def _as_128_bits(binary: Column) -> Column:
+    """A big-endian two's-complement number as 32 hex digits."""
+    sign = F.when(binary >= b"\x80", "F").otherwise("0")
+    return F.when(F.length(binary).between(1, 16), F.lpad(F.hex(binary), 32, sign))
+
+
+def _signed_number(digits: Column) -> Column:
+    """Such digits in decimal, read as two 64-bit words."""
+    high = F.conv(F.substring(digits, 1, 16), 16, -10).cast("decimal(19,0)")
+    low = F.conv(F.substring(digits, 17, 16), 16, 10).cast("decimal(20,0)")
     # Moving one word over keeps the product of a negative number within 38 digits.
     moved = (digits >= "8").cast("int")
-    units = F.try_add(F.try_multiply(high + moved, F.lit(_WORD)), low - moved * _WORD)
-    return F.concat(units.cast("string"), F.lit(f"E-{decimal.scale}")).try_cast(decimal)
+    return F.try_add(F.try_multiply(high + moved, F.lit(_WORD)), low - moved * _WORD).cast("string")
 
 
 def _bytes_of_decimal(number: Column, decimal: T.DecimalType) -> Column:

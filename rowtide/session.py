@@ -11,6 +11,10 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, which the casts of a wide table would otherwise fill.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A small cached batch should not be spread over every shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Write a few partition folders side by side instead of sorting whole envelopes first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Stream state grows with the keys, so it belongs on disk and not on the heap.

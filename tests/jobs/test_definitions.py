@@ -1,5 +1,7 @@
 """Every job that has a SQL definition returns exactly what the definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,16 +12,6 @@ from rowtide.jobs.sql import definitions
 from tests.support.results import assert_matches_definition, bag, rows_of
 
 
-@pytest.mark.parametrize("job", definitions())
-def test_on_sample_tables(spark, small_dir, job):
-    assert_matches_definition(all_jobs()[job](spark, small_dir), job, small_dir)
-
-
-@pytest.mark.parametrize("job", definitions())
-def test_on_awkward_tables(spark, awkward_dir, job):
-    assert_matches_definition(all_jobs()[job](spark, awkward_dir), job, awkward_dir)
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory, awkward_dir):
     """The table list and the catalog, and no row in any other table."""
@@ -31,9 +23,34 @@ def empty_dir(tmp_path_factory, awkward_dir):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """One small job leaves most cores idle, so the selected jobs run several at a time."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+
+    @cache
+    def runs(data_dir):
+        return {job: pool.submit(all_jobs()[job], spark, data_dir) for job in selected}
+
+    yield lambda job, data_dir: runs(data_dir)[job].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", definitions())
+def test_on_sample_tables(result_of, small_dir, job):
+    assert_matches_definition(result_of(job, small_dir), job, small_dir)
+
+
+@pytest.mark.parametrize("job", definitions())
+def test_on_awkward_tables(result_of, awkward_dir, job):
+    assert_matches_definition(result_of(job, awkward_dir), job, awkward_dir)
+
+
 @pytest.mark.parametrize("job", all_jobs())
-def test_on_empty_tables(spark, empty_dir, job):
-    result = all_jobs()[job](spark, empty_dir)
+def test_on_empty_tables(result_of, empty_dir, job):
+    result = result_of(job, empty_dir)
     if job in definitions():
         assert_matches_definition(result, job, empty_dir)
     elif job == "estimate_drift_by_sample":

@@ -1,4 +1,5 @@
 import json
+from random import Random
 
 from pyspark.sql.types import StringType
 
@@ -37,6 +38,43 @@ def test_only_one_whole_json_object_is_well_formed(spark):
     assert rows_of(flags) == {(False,): len(malformed), (True,): len(well_formed)}
 
 
+def read_by_python(content):
+    """The operation, commit time, id and label of a well-formed record; None for any other."""
+
+    def field(value, *path):
+        for name in path:
+            value = value.get(name) if isinstance(value, dict) else None
+        return value
+
+    def integer(value):
+        return value if type(value) is int and -(2**63) <= value < 2**63 else None
+
+    try:
+        document = json.loads(content)
+    except ValueError:
+        return None
+    payload = field(document, "payload")
+    numbers = (integer(field(payload, *path)) for path in (("source", "ts_ms"), ("after", "id")))
+    return field(payload, "op"), *numbers, field(payload, "after", "label")
+
+
+def test_randomly_damaged_records_read_as_an_independent_parser_reads_them(spark):
+    random, contents = Random(17), []
+    pieces = [*'{}[]",:\\ \n-.0e', "", "", "null", '"x":', "\\u00", "/*", "\0"]
+    for _ in range(20_000):
+        text = random.choice([GOOD, MISTYPED, envelope("u", [{"a": [1]}], {"id": [2]}, ts={})])
+        for _ in range(random.randint(1, 2)):
+            at = random.randrange(len(text) + 1)
+            text = text[:at] + random.choice(pieces) + text[at + random.randint(0, 1) :]
+        contents.append(text)
+
+    decoded = decode(records(spark, *contents), ITEMS)
+    found = decoded.select("offset_no", "op", "source_ts_ms", "after.*").collect()
+    expected = {offset: row for offset, row in enumerate(map(read_by_python, contents)) if row}
+    assert {row[0]: row[1:] for row in found} == expected
+    assert len(expected) > 2000
+
+
 def test_a_bad_field_spoils_no_other(spark):
     payload = {
         "ts_ms": {"nested": [1, {"op": "d"}]},
