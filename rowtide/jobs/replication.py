@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.execution import run_for_each, small_table, union_all
+from rowtide.functions.columns import named
 from rowtide.functions.ordering import LOG_ORDER, MERGE_ORDER, SNAPSHOT_THEN_CHANGES
 from rowtide.jobs.inputs import Inputs, output_folder
 from rowtide.jobs.tables import CUSTOMERS, ORDERS, PARCELS, PRODUCTS, REPLICATED_TABLES, SHOP_TABLES
@@ -36,17 +37,14 @@ _SHOP_COLUMNS = (
 def replicate_database(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replicate the shop database end to end: land, quarantine, bootstrap and merge.
 
-    Returns the rows of all four targets, side by side in one set of columns.
+    Returns the rows of all four targets in one set of columns: each row's key as ``id``, and the
+    values of the after image that decided it.
     """
     topics = Inputs(spark, data_dir).topics
     replication = Replication(spark, topics, SHOP_TABLES, output_folder(spark, out_dir))
     replication.catch_up()
-    tables = []
-    for table, target in replication.targets.items():
-        (key,) = target.spec.key_refs
-        labels = {"table_name": F.lit(table.name), "id": F.col(key)}
-        tables.append(target.read().withColumns(labels))
-    return union_all(tables).select("table_name", "id", *_SHOP_COLUMNS)
+    rows = union_all(map(_labelled_images, replication.targets.values()))
+    return rows.select("table_name", F.col("key").alias("id"), *_SHOP_COLUMNS)
 
 
 def replicate_parcels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,6 +129,12 @@ def job_lifecycle_status(
     return jobs.join(replication.progress(), "table_id", "left").fillna(0)
 
 
+def _labelled_images(target: GuardedTarget) -> DataFrame:
+    (key,) = target.spec.key_refs
+    labels = named({"table_name": F.lit(target.spec.id.name), "key": key})
+    return target.read("_after_key").select(*labels, "_after_key.*", *target.spec.value_refs)
+
+
 def _cycle(job: StreamJob) -> tuple[str, str, str | None]:
     states = [job.state]
     for step in (job.catch_up, job.resume, job.pause, job.restart, job.stop):

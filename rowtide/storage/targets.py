@@ -135,8 +135,9 @@ class Target:
 class GuardedTarget:
     """A typed table in which each key's greatest event in ``order`` holds.
 
-    ``deciding`` stores that event per key: the row, ``_op``, ``_source_ts_ms`` and ``_order``. A
-    deleted key keeps its entry, so that an older update cannot bring it back.
+    ``deciding`` stores that event per key: the row and the hidden ``_op``, ``_source_ts_ms``,
+    ``_order`` and ``_after_key``, the key columns as the after image had them. A deleted key keeps
+    its entry, so that an older update cannot bring it back.
     """
 
     def __init__(
@@ -192,10 +193,15 @@ class GuardedTarget:
         return live.withColumns(nulls).select(*self.spec.refs, *hidden)
 
     def _hidden_columns(self) -> list[Column]:
-        return [F.col("source_ts_ms").alias("_source_ts_ms"), sort_key(self._order).alias("_order")]
+        return [
+            F.col("source_ts_ms").alias("_source_ts_ms"),
+            sort_key(self._order).alias("_order"),
+            F.struct(*self.spec.keys_in("after")).alias("_after_key"),
+        ]
 
     def _stored_schema(self) -> StructType:
         header = (StructField(name, kind) for name, (_, kind) in (HEADER | SOURCE_POS).items())
-        no_events = small_table(self._initial.spark, [], StructType([*RECORD_SCHEMA, *header]))
+        event = StructType([*RECORD_SCHEMA, *header]).add("after", self.spec.schema)
+        no_events = small_table(self._initial.spark, [], event)
         hidden = no_events.select(F.col("op").alias("_op"), *self._hidden_columns()).schema
         return StructType([*self.spec.schema, *hidden])

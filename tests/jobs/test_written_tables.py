@@ -4,6 +4,7 @@ import json
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from rowtide.functions.ordering import MERGE_ORDER
 from rowtide.functions.times import day_number, time_literal
 from rowtide.jobs import capture, conforming, history, landing, maintenance, replication
 from rowtide.jobs.inputs import EXTRACTED_AT_MS, Inputs
-from rowtide.jobs.tables import CUSTOMERS, ORDERS
+from rowtide.jobs.tables import CUSTOMERS, ORDERS, STOCK
 from rowtide.operators.audit import absent_from_snapshot
 from rowtide.operators.decode import CHANGES, decode, events_of, of_tables
 from rowtide.operators.latest import last_events
@@ -24,7 +25,8 @@ from rowtide.operators.reconcile import repair_changes
 from rowtide.plans.records import POSITION
 from rowtide.storage.table import ParquetTable
 from rowtide.storage.targets import Target
-from tests.support.results import assert_matches_definition, rows_of
+from tests.support.records import envelope, record_table
+from tests.support.results import assert_matches_definition, bag, rows_of
 
 
 def test_a_snapshot_is_published_once_as_plain_json(spark, awkward_dir, out_dir):
@@ -103,6 +105,14 @@ def test_an_unguarded_stream_of_one_batch_equals_a_batch_merge(spark, awkward_di
     assert rows_of(streamed) == rows_of(apply_changes(inputs.read("brz_orders"), changes, ORDERS))
 
 
+def test_an_update_without_an_after_image_leaves_only_the_key(spark, tmp_path):
+    whole, damaged = ({"product_id": key, "quantity": 5} for key in (1, 2))
+    updates = record_table([envelope("u", whole, whole), envelope("u", damaged, None)], STOCK)
+    pq.write_table(updates, tmp_path / "topic_records.parquet")
+    rows = replication.replicate_database(spark, str(tmp_path))
+    assert rows_of(rows.select("id", "product_id", "quantity")) == bag((1, 1, 5), (2, None, None))
+
+
 def test_merging_the_repair_events_leaves_nothing_to_repair(spark, awkward_dir, out_dir):
     inputs = Inputs(spark, awkward_dir)
     assert not maintenance.repair_events_from_diff(spark, awkward_dir, out_dir).isEmpty()
