@@ -7,6 +7,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,21 +74,25 @@ def follow_links(links: DataFrame) -> DataFrame:
 def _least_reached(edges: DataFrame, seed: int) -> DataFrame:
     """Label each node with the least-hashed one that it reaches within any chunk of the edges."""
 
-    # Defined here so that it is shipped by value, and executors need not have this package.
+    # These are defined here so that they are shipped by value to executors without this package.
+    def least_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+        """Hook each edge's greater root onto the lesser and flatten, until no edge joins two."""
+        root = np.arange(node_count)
+        while not np.array_equal(root[a], root[b]):
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+        return root
+
     def label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in map(pa.concat_batches, batched(batches, _BATCHES_PER_CHUNK)):
-            ends = pa.concat_arrays([chunk["a"], chunk["b"]]).dictionary_encode()
-            codes, hashes = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
-            hashes[codes] = np.concatenate([chunk["hash_a"], chunk["hash_b"]])
-            by_hash = np.argsort(hashes)
-            nodes, pairs = ends.dictionary.take(by_hash), np.argsort(by_hash)[codes].reshape(2, -1)
-
-            root = np.arange(len(nodes))
-            while (pairs := root[pairs[:, root[pairs[0]] != root[pairs[1]]]]).size:
-                np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
-                while not np.array_equal(root, root[root]):
-                    root = root[root]
-            yield pa.record_batch({"node": nodes, "label": nodes.take(root)})
+            ends = pa.concat_arrays([chunk["a"], chunk["b"]])
+            hashes = np.concatenate([chunk["hash_a"], chunk["hash_b"]])
+            # Nodes are numbered in the order of their hashes.
+            nodes = ends.take(np.argsort(hashes)).unique()
+            a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+            labels = nodes.take(least_connected(a, b, len(nodes)))
+            yield pa.record_batch({"node": nodes, "label": labels})
 
     hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
     return (

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import all_of, none_null, quoted
 
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+# What a hash table needs for a row, besides its values.
+_ROW_OVERHEAD_BYTES = 64
 
 
 def lookup(
@@ -32,9 +34,11 @@ def lookup(
     return rows.join(keyed, matches, how).drop(*aliases.values())
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count a narrow frame, and have it broadcast only if it has few rows."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure rows that are cheap to compute again, and have them broadcast only if they fit."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    size = rows.select(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
 def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -42,4 +46,4 @@ def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     With a small batch of keys, a large table is filtered where it lies.
     """
-    return lookup(rows, broadcast_if_few(keys), keys.columns, "left_semi")
+    return lookup(rows, broadcast_if_small(keys), keys.columns, "left_semi")

@@ -12,7 +12,7 @@ from rowtide.functions import times
 from rowtide.functions.columns import floor_div, none_null
 from rowtide.operators.counting import count_records
 from rowtide.operators.decode import CHANGES, Field, read_envelopes
-from rowtide.operators.joins import broadcast_if_few, lookup
+from rowtide.operators.joins import broadcast_if_small, lookup
 from rowtide.operators.latest import latest_per_key
 from rowtide.operators.pruning import skipping_older_files
 from rowtide.operators.sliced_window import SlicedWindow, previous, running_sum, whole_key
@@ -53,7 +53,7 @@ def with_start_offsets(records: DataFrame, commits: DataFrame) -> DataFrame:
     positions = latest_per_key(commits, PARTITION, ("committed_at", "next_offset"), start)
     is_pending = F.expr("start_offset IS NULL OR offset_no >= start_offset")
     # The log of commits is large and its outcome is not, which the planner cannot know in advance.
-    placed = lookup(records, broadcast_if_few(positions), PARTITION)
+    placed = lookup(records, broadcast_if_small(positions), PARTITION)
     return placed.withColumn("is_pending", is_pending)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.functions.columns import quoted
-from rowtide.operators.joins import broadcast_if_few, with_keys_in
+from rowtide.operators.joins import broadcast_if_small, with_keys_in
 from rowtide.operators.latest import latest_per_key
 from rowtide.storage.table import Batch, Combine, Marks, ParquetTable
 
@@ -76,7 +76,7 @@ class UpsertTable(IncrementalTable):
             return super().read()
         bulk, recent = version.read(first), version.read(later)
         key = F.struct(*self._key_refs)
-        touched = broadcast_if_few(recent.select(key.alias("_touched")))
+        touched = broadcast_if_small(recent.select(key.alias("_touched")))
         is_touched = key == F.col("_touched")
         contested = bulk.join(touched, is_touched, "left_semi").unionByName(recent)
         return bulk.join(touched, is_touched, "left_anti").unionByName(self.combine(contested))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from rowtide.execution import cached
 from rowtide.functions.ordering import CHANGE_IDENTITY, LOG_ORDER
 from rowtide.operators.decode import events_of
-from rowtide.operators.joins import lookup
+from rowtide.operators.joins import broadcast_if_small, lookup
 from rowtide.operators.latest import first_copies
 from rowtide.operators.sliced_window import SlicedWindow, following, running_sum, whole_key
 from rowtide.plans.tables import TableSpec
@@ -56,20 +56,32 @@ class VersionHistory:
         )
 
     def _apply(self, events: DataFrame, batch: Batch) -> None:
-        earliest = F.min(_nulls_lowest("source_ts_ms")).alias("since_ms")
-        tails = events.withColumn("versions_before", F.lit(None).cast("long"))
-        with cached(events.groupBy("key").agg(earliest)) as touched:
-            if not self._events.is_empty():
-                tails = tails.unionByName(self._stored_tails(touched))
-            self._events.overwrite(_renumbered(tails), batch)
-
-    def _stored_tails(self, touched: DataFrame) -> DataFrame:
-        stored = self._events.read_matching(touched.select("key"))
-        return (
-            lookup(stored, touched, ["key"])
-            .where(F.isnull("ended_by") | (_nulls_lowest("valid_to_ms") >= F.col("since_ms")))
-            .select(*_EVENT, (F.col("version_no") - _opened_versions()).alias("versions_before"))
-        )
+        arrivals = events.withColumn("versions_before", F.lit(None).cast("long"))
+        if self._events.is_empty():
+            self._events.overwrite(_renumbered(arrivals), batch)
+            return
+        stored = self._events.table.read()
+        with cached(_tail_starts(stored, events)) as starts:
+            # Cutting comes before combining, so that a hot key's long past is never shuffled.
+            tails = self._events.combine(
+                lookup(stored, broadcast_if_small(starts), ["key"], "inner").where(
+                    F.isnull("tail_ms") | (_commit_time() >= F.col("tail_ms"))
+                )
+            )
+            before = (F.col("version_no") - _opened_versions()).alias("versions_before")
+            rewritten = _renumbered(arrivals.unionByName(tails.select(*_EVENT, before)))
+            self._events.overwrite(rewritten, batch)
+
+
+def _tail_starts(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """Per stored key with new events, the time of the last stored event before them, or null."""
+    touched = events.groupBy("key").agg(F.min(_commit_time()).alias("since_ms"))
+    if_earlier = F.when(_commit_time() < F.col("since_ms"), _commit_time())
+    return (
+        lookup(stored, broadcast_if_small(touched), ["key"], "inner")
+        .groupBy("key")
+        .agg(F.max(if_earlier).alias("tail_ms"))
+    )
 
 
 def _renumbered(tails: DataFrame) -> DataFrame:
@@ -92,5 +104,6 @@ def _opened_versions() -> Column:
     return (F.col("op") != "d").cast("int")
 
 
-def _nulls_lowest(millis: str) -> Column:
-    return F.coalesce(millis, F.lit(-(2**63)))
+def _commit_time() -> Column:
+    """An event without one sorts lowest."""
+    return F.coalesce("source_ts_ms", F.lit(-(2**63)))

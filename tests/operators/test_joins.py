@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from rowtide.execution import small_table
@@ -28,10 +29,13 @@ def test_a_hot_key_is_split_even_against_a_table_that_was_just_grouped(spark):
     assert "skew=true" in plan
 
 
-def test_keys_are_broadcast_only_up_to_the_bound(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
+@pytest.mark.parametrize(
+    ("count", "width", "is_broadcast"), [(10, 3, True), (200, 3, False), (10, 1000, False)]
+)
+def test_keys_are_broadcast_only_if_few_and_short(spark, monkeypatch, count, width, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5000)
+    rows, keys = (spark.range(n).select(F.lpad("id", width, "0").alias("k")) for n in (300, count))
     with settings(spark, AS_IF_LARGE):
-        for count, is_broadcast in ((10, True), (11, False)):
-            matching = with_keys_in(spark.range(100), spark.range(count))
-            assert ("BroadcastHashJoin" in final_plan(matching)) == is_broadcast
-            assert matching.count() == count
+        matching = with_keys_in(rows, keys)
+        assert ("BroadcastHashJoin" in final_plan(matching)) == is_broadcast
+        assert matching.count() == count

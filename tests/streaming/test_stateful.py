@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.operators.decode import events_of
+from rowtide.storage.table import ParquetTable
 from rowtide.streaming.history import VersionHistory
 from rowtide.streaming.job import FileJob
 from rowtide.streaming.stateful import CurrentRows, distinct_events, first_seen, matched_within
@@ -66,3 +67,13 @@ def test_a_late_event_splits_the_version_that_it_falls_into(broker, out_dir):
         (1, 3, "c", 30, 40, "d"),
         (1, 4, "d", 50, None, None),
     )
+
+
+def test_an_event_in_order_rewrites_one_row_of_a_long_history(spark, broker, out_dir):
+    history = VersionHistory(broker.topics.stream(), ITEMS, out_dir)
+    for instants in (range(100), [100]):
+        broker.send(*(item("u", 1, ts=ts) for ts in instants))
+        history.job.catch_up()
+    version = ParquetTable(spark, f"{out_dir}/history").current()
+    last_write = version.read(version.segments[-1:]).select("version_no", "valid_to_ms")
+    assert rows_of(last_write) == bag((100, 100), (101, None))
