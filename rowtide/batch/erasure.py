@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.execution import run_together
 from rowtide.functions.ordering import BROKER_POSITION
 from rowtide.operators.decode import of_tables
-from rowtide.operators.joins import lookup
+from rowtide.operators.joins import lookup, salted_lookup
 from rowtide.operators.retention import deleted_keys, record_owners
 from rowtide.storage.scratch import Scratch
 from rowtide.storage.table import ParquetTable
@@ -46,7 +46,7 @@ def erase_deleted(landing: ParquetTable, target: Target, report: ParquetTable) -
     segment, _ = run_together(
         landing.spark,
         lambda: landing.stage(other_topics.unionByName(kept)),
-        lambda: target.replace(lookup(rows, keys, spec.key_names, "left_anti")),
+        lambda: target.replace(salted_lookup(rows, keys, spec.key_names, "left_anti")),
     )
     landing.commit(base, [segment])
     scratch.drop(owners)

@@ -19,6 +19,8 @@ from rowtide.plans.tables import TableId
 from rowtide.session import build_session
 from rowtide.streaming.replication import Replication
 
+_RESTART_CHECK_SECONDS = 60
+
 log = logging.getLogger(__name__)
 
 
@@ -64,7 +66,7 @@ def replicate(arguments: argparse.Namespace) -> None:
     try:
         replication.resume()
         while True:
-            time.sleep(replication.landing_job.interval_seconds)
+            time.sleep(_RESTART_CHECK_SECONDS)
             for failed in replication.restart_failed():
                 log.error("restarted %s after: %s", failed.job, failed.failure)
     finally:

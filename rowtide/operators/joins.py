@@ -13,6 +13,11 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # What a hash table needs for a row, besides its values.
 _ROW_OVERHEAD_BYTES = 64
 
+# A key is salted if it has about this many rows or more, and is among the most frequent ones.
+HOT_KEY_ROWS = 10_000
+_MAX_SALTED_KEYS = 100
+_SAMPLED_SHARE = 0.01
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "left"
@@ -34,6 +39,31 @@ def lookup(
     return rows.join(keyed, matches, how).drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` for stored rows among which null keys, or copies of one row, can be hot.
+
+    Adaptive execution measures compressed bytes, and copies compress to almost nothing. So a sample
+    names the hot keys first; their rows are spread over all tasks, and each task gets their rows of
+    the table. The sample only decides where rows meet, never which of them do.
+    """
+    refs = [quoted(name) for name in on]
+    key_hash = F.xxhash64(F.struct(*refs).cast(rows.select(*refs).schema.toNullable()))
+    counts = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(key_hash).count()
+    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLED_SHARE)
+    hot = [hashed for hashed, _ in frequent.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]
+    if not hot:
+        return lookup(rows, table, on, how)
+
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(key_hash.isin(hot), tasks).otherwise(1)
+    # Unlike a random salt, the number of a row's input split survives the retry of a task.
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(spread, copied, [*on, "_salt"], how).drop("_salt")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure rows that are cheap to compute again, and have them broadcast only if they fit."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.ordering import LOG_ORDER
 from rowtide.operators.decode import row_image
-from rowtide.operators.joins import lookup
+from rowtide.operators.joins import salted_lookup
 from rowtide.operators.latest import earliest_per_key, latest_per_key
 from rowtide.operators.reconcile import compare_by_key
 from rowtide.plans.tables import TableSpec
@@ -37,7 +37,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, spec: TableSpec) -> Dat
     row = F.struct(*spec.refs)
     packed = with_cleared_flag(changes).select(*spec.key_refs, row.alias("_new"), "_op", "_cleared")
     kept = (
-        lookup(target, packed, spec.key_names)
+        salted_lookup(target, packed, spec.key_names)
         .where("_cleared IS NOT TRUE")
         .select(F.coalesce("_new", row).alias("_new"))
     )

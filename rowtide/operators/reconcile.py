@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowtide.execution import union_all
 from rowtide.functions.columns import differing_fields, floor_to, named, none_null
-from rowtide.operators.joins import lookup
+from rowtide.operators.joins import lookup, salted_lookup
 from rowtide.plans.tables import TableSpec
 
 MAX_SAMPLE_ROWS = 1_000_000
@@ -122,12 +122,11 @@ def with_ranges_reloaded(
     source: DataFrame, target: DataFrame, spec: TableSpec, width: int, ranges: DataFrame
 ) -> DataFrame:
     """The target with the source's rows in place of its own in each ``range_start`` given."""
-
-    def part_of(rows: DataFrame, how: str) -> DataFrame:
-        placed = rows.withColumn("_range", floor_to(spec.key_refs[0], width))
-        return lookup(placed, ranges, {"range_start": "_range"}, how).select(*spec.refs)
-
-    return part_of(target, "left_anti").unionByName(part_of(source, "left_semi"))
+    own_range = floor_to(spec.key_refs[0], width)
+    reloaded = ranges.select(F.col("range_start").alias("_range"))
+    kept = salted_lookup(target.withColumn("_range", own_range), reloaded, ["_range"], "left_anti")
+    fresh = lookup(source.withColumn("_range", own_range), reloaded, ["_range"], "left_semi")
+    return kept.unionByName(fresh).select(*spec.refs)
 
 
 def estimate_drift(

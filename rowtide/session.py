@@ -15,8 +15,6 @@ DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A small cached batch should not be spread over every shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Write a few partition folders side by side instead of sorting whole envelopes first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Stream state grows with the keys, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,11 +22,13 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Settings that only take effect before a session starts.
+# Further settings for sessions that this library starts itself.
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Beyond 2,000 partitions Spark otherwise averages block sizes, which hides a hot join key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the call site of every expression slows down plans that are rebuilt per batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One batch of each of several tables generates more classes than the default of 100.
@@ -42,12 +42,12 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Give the session each of ``DEFAULTS`` that its owner has not set."""
-    for key, value in DEFAULTS.items():
+    """Give the session ``DEFAULTS`` and a fitting number of shuffle partitions, unless set."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(200, 3 * cores)
+    for key, value in {**DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
 
 

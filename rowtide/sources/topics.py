@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 from rowtide.functions.times import utc_time
 from rowtide.plans.records import RECORD_SCHEMA
 
-# A batch gives each core at most this many bytes of files, so a long backlog is committed in steps.
+# A batch gives each core at most this much, so that a long backlog is committed in steps.
 BATCH_BYTES_PER_CORE = 256 * 2**20
+BATCH_MESSAGES_PER_CORE = 1_000_000
 
 #: Topic to partition to the first offset to read.
 StartOffsets = Mapping[str, Mapping[int, int]]
@@ -24,7 +25,11 @@ StartOffsets = Mapping[str, Mapping[int, int]]
 
 @dataclass(frozen=True)
 class FlushLimits:
-    """When landing writes out what it has buffered: per task, at whichever limit comes first."""
+    """When landing writes out what has arrived.
+
+    A landed file holds at most ``records``. Kafka messages wait until there are that many, or for
+    ``seconds``. Recorded files are picked up every ``seconds``, up to ``bytes`` of them per core.
+    """
 
     records: int = 10_000
     seconds: float = 60
@@ -37,6 +42,9 @@ class Topics(Protocol):
     ) -> DataFrame:
         """The records of the named topics, or of all, as a stream."""
 
+    def poll_seconds(self, limits: FlushLimits) -> float:
+        """How often a running job must look for records to keep to the limits."""
+
 
 @dataclass(frozen=True)
 class RecordedTopics:
@@ -66,6 +74,9 @@ class RecordedTopics:
         start = starts[F.col("topic")][F.col("partition_no").cast("string")]
         return records.where(start.isNull() | (F.col("offset_no") >= start))
 
+    def poll_seconds(self, limits: FlushLimits) -> float:
+        return limits.seconds
+
 
 @dataclass(frozen=True)
 class KafkaTopics:
@@ -81,11 +92,13 @@ class KafkaTopics:
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def options(self, topics: Sequence[str] | None, limits: FlushLimits | None) -> dict[str, str]:
+        cores = self.spark.sparkContext.defaultParallelism
         options = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "startingOffsets": json.dumps(self.start_offsets) if self.start_offsets else "earliest",
             # Lets Spark split the offsets of a hot partition over several tasks.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(cores * BATCH_MESSAGES_PER_CORE),
         }
         if topics is None:
             options["subscribePattern"] = "[^_].*"  # the broker's own topics start with _
@@ -102,6 +115,10 @@ class KafkaTopics:
         reader = self.spark.readStream.format("kafka").options(**self.options(topics, limits))
         return records_of_messages(reader.load())
 
+    def poll_seconds(self, limits: FlushLimits) -> float:
+        # The source itself holds a batch back until it is full or old enough.
+        return min(1, limits.seconds)
+
 
 def records_of_messages(messages: DataFrame) -> DataFrame:
     """The rows of Spark's Kafka source as records."""

@@ -16,7 +16,7 @@ from rowtide.execution import small_table
 from rowtide.functions.columns import ColumnOrName
 from rowtide.functions.ordering import Order, sort_key
 from rowtide.operators.decode import HEADER, SOURCE_POS
-from rowtide.operators.joins import lookup
+from rowtide.operators.joins import salted_lookup
 from rowtide.operators.latest import last_events
 from rowtide.operators.merge import apply_changes, net_of_batches, with_cleared_flag
 from rowtide.plans.records import RECORD_SCHEMA
@@ -185,8 +185,8 @@ class GuardedTarget:
         live = self.deciding.read().where("_op <> 'd'")
         version = self.deciding.table.current()
         if self._initial.exists() and not version.marks.get(_REBUILT):
-            decided = version.read().select(*self.spec.key_refs)
-            untouched = lookup(self._initial.read(), decided, self.spec.key_names, "left_anti")
+            initial, decided = self._initial.read(), version.read().select(*self.spec.key_refs)
+            untouched = salted_lookup(initial, decided, self.spec.key_names, "left_anti")
             live = live.unionByName(untouched, allowMissingColumns=True)
         unstored = (field for field in self.spec.schema if field.name not in version.schema.names)
         nulls = {field.name: F.lit(None).cast(field.dataType) for field in unstored}

@@ -46,6 +46,7 @@ class Replication:
         self.landing = Landing(spark, f"{folder}/landing")
         records = source.stream([spec.topic for spec in specs], limits)
         self.landing_job = self.landing.job(records, [spec.id for spec in specs], limits)
+        self.landing_job.interval_seconds = source.poll_seconds(limits)
 
         def prepare(spec: TableSpec) -> tuple[GuardedTarget, StreamJob]:
             target = GuardedTarget(spark, f"{folder}/targets/{spec.id}", spec, order, cut_text)

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from rowtide.execution import small_table
 from rowtide.operators import joins
-from rowtide.operators.joins import lookup, with_keys_in
+from rowtide.operators.joins import lookup, salted_lookup, with_keys_in
 from tests.support.results import bag, final_plan, rows_of, settings
 
 AS_IF_LARGE = {
@@ -29,6 +29,17 @@ def test_a_hot_key_is_split_even_against_a_table_that_was_just_grouped(spark):
     assert "skew=true" in plan
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_salting_spreads_copies_and_null_keys_and_changes_no_result(spark, how):
+    key = F.expr("int(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END)")
+    rows = spark.range(0, 60_000, 1, 32).select(key.alias("k"))
+    table = spark.range(1, 60_000, 2).select(F.col("id").alias("k"), F.lit("odd").alias("label"))
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        salted = salted_lookup(rows, table, ["k"], how)
+        assert rows_of(salted) == rows_of(rows.join(table, "k", how))
+        assert max(rows_of(salted.select(F.spark_partition_id())).values()) < 20_000 / 3
+
+
 @pytest.mark.parametrize(
     ("count", "width", "is_broadcast"), [(10, 3, True), (200, 3, False), (10, 1000, False)]
 )

@@ -42,6 +42,7 @@ def test_kafka_options(spark):
     assert json.loads(options["startingOffsets"]) == {"a": {"0": 4}}
     assert options["subscribe"] == "a,b"
     assert (options["minOffsetsPerTrigger"], options["maxTriggerDelay"]) == ("10000", "60000ms")
+    assert broker.poll_seconds(FlushLimits()) < FlushLimits.seconds
 
 
 def test_kafka_messages_become_records(spark):
