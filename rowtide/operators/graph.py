@@ -2,53 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.joins import lookup
-from rowtide.storage.scratch import Scratch
+from rowtide.storage.scratch import Scratch, stored
 
-# A task looks at this many Arrow batches of edges at a time: a million edges by default.
-_BATCHES_PER_CHUNK = 100
+#: How many edges a task joins up in memory at a time.
+EDGES_PER_CHUNK = 1_000_000
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that an edge from ``a`` to ``b`` ties to another, with its ``component``.
+
+    A component is named after its least node. Each pass merges every node into the one with the
+    least hash that it is seen to reach, at worst a neighbour. A fresh hash per pass shrinks any
+    graph, even a chain of ascending ids, by a constant factor (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). The last pass has one chunk of edges left.
+    """
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.save(edges.select("a", "b").where("a <> b"))
+        labelings = []
+        while edges.count() > EDGES_PER_CHUNK:
+            labelings.append(scratch.save(_least_reached(edges, seed=len(labelings))))
+            contracted = scratch.save(_contract(edges, labelings[-1]))
+            scratch.drop(edges)
+            edges = contracted
+
+        labels = _label_chunks(edges.coalesce(1), rank=F.col)
+        if labelings:
+            # Later passes hold ever fewer nodes, so composing from the end joins small tables first.
+            for earlier in reversed(labelings):
+                labels = _relabel(earlier, labels)
+            labels = scratch.save(labels)
+            least = labels.groupBy("label").agg(F.min("node").alias("least"))
+            labels = lookup(labels, least, ["label"]).select("node", "least")
+        return stored(labels.toDF("node", "component"))
 
 
 def connected_members(holdings: DataFrame) -> DataFrame:
     """Group members that share a token, directly or through other members.
 
     ``holdings`` has ``member`` and ``token``; a null token links nothing. The result has each
-    ``member`` once, and a ``component`` that is equal exactly for connected members.
+    ``member`` once, with the least member connected to it as its ``component``.
 
     The holders of a token are tied to its least holder rather than to each other, so a token that
-    millions hold gives millions of edges and not their square. Each pass then merges every node
-    into the one with the least hash that it is seen to reach, at worst a neighbour. A fresh hash
-    per pass shrinks any graph, even a chain of ascending ids, by a constant factor (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    millions hold gives millions of edges and not their square.
     """
-    scratch = Scratch(holdings.sparkSession)
-    holdings = scratch.save(holdings.select("member", "token").distinct())
-    linking = holdings.where("token IS NOT NULL")
-    hubs = linking.groupBy("token").agg(F.min("member").alias("b"), F.count("*").alias("holders"))
-    stars = lookup(linking, hubs.where("holders > 1"), ["token"], "inner")
-    edges = scratch.save(stars.select(F.col("member").alias("a"), "b").where("a <> b"))
-
-    labelings = [holdings.selectExpr("member AS node", "member AS label").distinct()]
-    while not edges.isEmpty():
-        labelings.append(scratch.save(_least_reached(edges, seed=len(labelings))))
-        contracted = scratch.save(_contract(edges, labelings[-1]))
-        scratch.drop(edges)
-        edges = contracted
-
-    # Later passes hold ever fewer nodes, so composing from the end joins small tables first.
-    composed = labelings.pop()
-    while labelings:
-        composed = _relabel(labelings.pop(), composed)
-    return composed.toDF("member", "component")
+    with Scratch(holdings.sparkSession) as scratch:
+        holdings = scratch.save(holdings.select("member", "token").distinct())
+        linking = holdings.where("token IS NOT NULL")
+        hubs = linking.groupBy("token").agg(F.min("member").alias("b"), F.count("*").alias("n"))
+        stars = lookup(linking, hubs.where("n > 1"), ["token"], "inner")
+        components = connected_components(stars.withColumnRenamed("member", "a"))
+        labelled = lookup(holdings.select("member").distinct(), components, {"node": "member"})
+        return stored(labelled.selectExpr("member", "coalesce(component, member) AS component"))
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -58,23 +72,41 @@ def follow_links(links: DataFrame) -> DataFrame:
     cycle. Each pass doubles the hops covered. Among paths that end, the shortest open one always
     ends in the next pass, so a pass that ends none has only cycles left.
     """
-    scratch = Scratch(links.sparkSession)
-    paths = scratch.save(links.selectExpr("origin", "destination", "1L AS hops", "false AS ended"))
-    still_open, were_open = paths.count(), None
-    while still_open not in (0, were_open):
-        longer = scratch.save(_doubled(paths))
-        scratch.drop(paths)
-        paths = longer
-        still_open, were_open = paths.where("NOT ended").count(), still_open
-    return paths.selectExpr(
-        "origin", "IF(ended, destination, NULL) AS destination", "IF(ended, hops, NULL) AS hops"
-    )
+    with Scratch(links.sparkSession) as scratch:
+        first_hops = links.selectExpr("origin", "destination", "1L AS hops", "false AS ended")
+        paths = scratch.save(first_hops)
+        still_open, were_open = paths.count(), None
+        while still_open not in (0, were_open):
+            longer = scratch.save(_doubled(paths))
+            scratch.drop(paths)
+            paths = longer
+            still_open, were_open = paths.where("NOT ended").count(), still_open
+        ends = [F.when(F.col("ended"), F.col(name)).alias(name) for name in ("destination", "hops")]
+        return stored(paths.select("origin", *ends))
 
 
 def _least_reached(edges: DataFrame, seed: int) -> DataFrame:
     """Label each node with the least-hashed one that it reaches within any chunk of the edges."""
+    rank = partial(F.xxhash64, F.lit(seed))
+    labels = _label_chunks(edges, rank)
+    return labels.groupBy("node").agg(F.min_by("label", rank("label")).alias("label"))
+
+
+def _label_chunks(edges: DataFrame, rank: Callable[[str], Column]) -> DataFrame:
+    """Per chunk of edges, label each node with the least-ranked one connected to it."""
+    chunk_size = EDGES_PER_CHUNK
 
     # These are defined here so that they are shipped by value to executors without this package.
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in filter(len, batches):
+            held.append(batch)
+            if sum(map(len, held)) >= chunk_size:
+                yield pa.concat_batches(held)
+                held = []
+        if held:
+            yield pa.concat_batches(held)
+
     def least_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
         """Hook each edge's greater root onto the lesser and flatten, until no edge joins two."""
         root = np.arange(node_count)
@@ -84,22 +116,18 @@ def _least_reached(edges: DataFrame, seed: int) -> DataFrame:
                 root = root[root]
         return root
 
-    def label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in map(pa.concat_batches, batched(batches, _BATCHES_PER_CHUNK)):
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
             ends = pa.concat_arrays([chunk["a"], chunk["b"]])
-            hashes = np.concatenate([chunk["hash_a"], chunk["hash_b"]])
-            # Nodes are numbered in the order of their hashes.
-            nodes = ends.take(np.argsort(hashes)).unique()
+            ranks = pa.concat_arrays([chunk["rank_a"], chunk["rank_b"]])
+            # Nodes are numbered in the order of their ranks.
+            nodes = ends.take(pc.sort_indices(ranks)).unique()
             a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
             labels = nodes.take(least_connected(a, b, len(nodes)))
             yield pa.record_batch({"node": nodes, "label": labels})
 
-    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    return (
-        hashed.mapInArrow(label_chunks, edges.toDF("node", "label").schema)
-        .groupBy("node")
-        .agg(F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label"))
-    )
+    ranked = edges.withColumns({f"rank_{end}": rank(end) for end in "ab"})
+    return ranked.mapInArrow(label, edges.toDF("node", "label").schema)
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:

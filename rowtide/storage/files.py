@@ -64,12 +64,15 @@ class FileSystem:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
+        self.publish_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, unless it already exists."""
         system, location = self._locate(path)
         draft = self._path_class(f"{path}.{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(location) or not system.rename(draft, location):

@@ -30,14 +30,27 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 class Scratch:
-    """Intermediate tables. Writing one cuts its lineage and tells the planner its true size."""
+    """Intermediate tables. Writing one cuts its lineage and tells the planner its true size.
+
+    As a context manager it removes all its tables at the end of the block, so a result that
+    depends on them must leave the block through ``stored``.
+    """
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._files = FileSystem(spark)
-        self._folder = run_folder(spark, "scratch")
+        self._folder = self._files.new_folder(f"{shared_folder(spark)}/scratch")
         self._saved: dict[DataFrame, str] = {}
 
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._files.remove_if_own(self._folder)
+
+    def new_folder(self) -> str:
+        return self._files.qualified(self._files.new_folder(self._folder))
+
     def save(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         folder = self._files.new_folder(self._folder)
         rows.write.partitionBy(*partition_by).parquet(folder)
@@ -48,3 +61,8 @@ class Scratch:
     def drop(self, saved: DataFrame) -> None:
         """Remove a table that ``save`` returned and that nothing will read again."""
         self._files.remove_if_own(self._saved.pop(saved))
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows as a table of their own in the shared folder."""
+    return Scratch(rows.sparkSession).save(rows)

@@ -37,7 +37,7 @@ def test_members_are_grouped_through_chains_stars_and_tangles(spark, monkeypatch
     tangle = [(random.randrange(2000, 2300), f"t{random.randrange(300)}") for _ in range(350)]
     holdings = [*chain, *star, *tangle, *tangle, (-1, None), (-2, None), (2**63 - 1, "link0")]
 
-    monkeypatch.setattr(graph, "_BATCHES_PER_CHUNK", 1)
+    monkeypatch.setattr(graph, "EDGES_PER_CHUNK", edges_per_chunk)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_chunk)}):
         frame = small_table(spark, holdings, "member bigint, token string")
         labelled = graph.connected_members(frame).collect()
@@ -46,6 +46,7 @@ def test_members_are_grouped_through_chains_stars_and_tangles(spark, monkeypatch
     for member, component in labelled:
         groups[component].add(member)
     assert set(map(frozenset, groups.values())) == groups_by_search(holdings)
+    assert all(component == min(members) for component, members in groups.items())
     assert len(labelled) == len({member for member, _ in holdings})
 
 
