@@ -11,7 +11,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_FACTOR = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_FACTOR = np.uint64(0x94D049BB133111EB)
 
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+#: Masks for the lowest 0 to 8 bytes of an integer.
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -74,11 +75,16 @@ def as_binaries(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.Arr
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def eight_bytes_from(data: np.ndarray) -> np.ndarray:
+    """For each place in ``data``, the next eight bytes as a little-endian integer."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, read eight bytes at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-    heads = eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    eight_from = eight_bytes_from(data)
+    heads = eight_from[starts] & LOW_BYTES[np.minimum(lengths, 8)]
     hashes = mix(heads + lengths.astype(np.uint64) * GOLDEN)
 
     long = np.flatnonzero(lengths > 8)
@@ -86,7 +92,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
         counts = (lengths[long] - 1) >> 3
         steps = ranges(1, counts) << 3
         left = np.minimum(np.repeat(lengths[long], counts) - steps, 8)
-        blocks = eight_from[np.repeat(starts[long], counts) + steps] & _LOW_BYTES[left]
+        blocks = eight_from[np.repeat(starts[long], counts) + steps] & LOW_BYTES[left]
         blocks += steps.astype(np.uint64) * _FIRST_FACTOR
         hashes[long] += np.add.reduceat(mix(blocks), offsets_of(counts)[:-1])
     return hashes

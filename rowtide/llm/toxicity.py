@@ -1,8 +1,9 @@
 """A toxicity classifier that is penalised for reacting to the names of groups.
 
-A text's features are its words and their stems. The model is a noisy OR: each feature that is
-present adds evidence, none takes any away, and the score is ``1 - exp(-evidence)``. So one insult
-counts the same in a book as in a line, and padding cannot hide it.
+A text's features are its words and their stems. The model is a noisy OR: features add evidence,
+none takes any away, and the score is ``1 - exp(-evidence)``. A feature has one weight for being
+present and one for its density. So a plain insult counts in a book as in a line, while a word that
+clean texts also use counts only where it is frequent.
 
 Where abuse mostly targets some group, a plain fit learns the group's name as abuse. Training
 therefore also swaps identity terms in the labelled sentences, and pays for any change in their
@@ -23,12 +24,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.execution import cached, union_all
-from rowtide.llm.arrays import distinct, mix, owners_of, span_hashes
+from rowtide.llm.arrays import LOW_BYTES, distinct, eight_bytes_from, mix, owners_of
 from rowtide.llm.identity_terms import IDENTITY_TERMS, IdentitySwapper
 from rowtide.llm.tasks import Batches, Columns, map_batches, prepare_workers, slices
-from rowtide.llm.words import plain_words
+from rowtide.llm.words import Words, plain_words
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = range(4, 9)
+# A feature's density is full where it occurs once in this many words.
+_DENSE_WORDS = 50
+# How fast the prices of a feature's two weights fall as its likelihood ratio rises.
+_PRICE_POWERS = (5, 3)
 _SIEVE_SIZE = 1 << 20
 _PAIRS_PER_BATCH = 1024
 _LEAST_WEIGHT = 1e-6
@@ -36,7 +41,7 @@ _LEAST_WEIGHT = 1e-6
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the ``features``, their ``weights``, and the evidence of any text.
+    """The sorted hashes of the ``features``, their two ``weights``, and the evidence of any text.
 
     Every row is scored on its own and on its whole text, whatever its other columns hold. Null and
     empty texts have only the ``base`` evidence. No rows give no rows.
@@ -57,8 +62,7 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         evidence = [np.zeros(0)]
         for batch in slices([pa.record_batch({"text": texts})]):
-            rows, columns = _known_features(batch["text"], self.features)
-            evidence.append(np.bincount(rows, self.weights[columns], len(batch)))
+            evidence.append(_design(batch["text"], self.features).times(self.weights.ravel()))
         return -np.expm1(-self.base - np.concatenate(evidence))
 
     def _score_column(self, documents: DataFrame) -> Column:
@@ -78,15 +82,17 @@ class ToxicityTrainer:
     Executors count the features and choose the ``max_features`` that best mark toxic texts. Only
     the examples' rows of those features leave them, and no text does. ``counterfactual_weight``
     sets the price of a change in evidence between a sentence and its swapped versions.
+    ``shrinkage`` prices the presence and the density weight of a feature that only just has the
+    ``min_likelihood_ratio``. Features with better support pay far less.
     """
 
     max_examples: int = 5000
     max_features: int = 4096
-    min_likelihood_ratio: float = 15.0
+    min_likelihood_ratio: float = 5.0
     counterfactual_weight: float = 10.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
-    shrinkage: float = 0.02
-    steps: int = 400
+    shrinkage: tuple[float, float] = (300.0, 10.0)
+    steps: int = 200
 
     def fit(self, documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         """Learn from the ``text`` of the documents whose ``doc_id`` has a label ``toxic``.
@@ -97,16 +103,17 @@ class ToxicityTrainer:
         """
         with cached(self._examples(documents, labels)) as examples:
             sizes = dict(examples.groupBy("toxic").count().collect())
-            features = self._select_features(examples, sizes.get(1, 0), sizes.get(0, 0))
-            schema = "toxic int, present array<int>, absent array<int>"
+            features, ratios = self._select_features(examples, sizes.get(1, 0), sizes.get(0, 0))
+            schema = "toxic int, places array<long>, values array<double>"
             rows = map_batches(examples, partial(self._encode, features), schema)
-            table = rows.groupBy(*rows.columns).count().sort(*rows.columns).toArrow()
-        is_example = table["toxic"].is_valid()
-        weights = self._descend(
-            table.filter(is_example), table.filter(pc.invert(is_example)), len(features)
-        )
-        used = np.flatnonzero(weights[:-1] > _LEAST_WEIGHT)
-        return ToxicityModel(features[used], weights[used], float(weights[-1]))
+            table = rows.groupBy(*rows.columns).count().withColumn("order", F.xxhash64("*"))
+            table = table.toArrow().sort_by("order")
+
+        prices = (self.min_likelihood_ratio / ratios[:, None]) ** _PRICE_POWERS * self.shrinkage
+        fitted = self._descend(table.drop_null(), table.filter(table["toxic"].is_null()), prices)
+        weights = fitted[:-1].reshape(-1, 2)
+        is_used = (weights > _LEAST_WEIGHT).any(axis=1)
+        return ToxicityModel(features[is_used], weights[is_used], float(fitted[-1]))
 
     def _examples(self, documents: DataFrame, labels: DataFrame) -> DataFrame:
         texts = documents.select("doc_id", "text")
@@ -124,8 +131,10 @@ class ToxicityTrainer:
         chosen = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic")
         return chosen.agg(F.max("text").alias("text")).drop("doc_id")
 
-    def _select_features(self, examples: DataFrame, toxic: int, clean: int) -> np.ndarray:
-        """Features at least twice as common in toxic texts, by the likelihood ratio of that."""
+    def _select_features(
+        self, examples: DataFrame, toxic: int, clean: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Features at least twice as common in toxic texts, and the likelihood ratio of that."""
         counted = map_batches(examples, _count_features, "feature long, toxic long, texts long")
         counts = counted.groupBy("feature").agg(
             F.sum("toxic").alias("hits"), F.sum(F.col("texts") - F.col("toxic")).alias("misses")
@@ -135,42 +144,33 @@ class ToxicityTrainer:
         ratio = 2 * (apart - _log_likelihood(hits + misses, toxic + clean))
         telling = counts.where(hits * clean > 2 * misses * toxic).withColumn("ratio", ratio)
         best = telling.where(F.col("ratio") >= self.min_likelihood_ratio)
-        best = best.sort(F.desc("ratio"), "feature").limit(self.max_features)
-        return np.sort(best.toArrow()["feature"].to_numpy().view(np.uint64))
+        best = best.sort(F.desc("ratio"), "feature").limit(self.max_features).toArrow()
+        features = best["feature"].to_numpy().view(np.uint64)
+        return np.sort(features), best["ratio"].to_numpy()[np.argsort(features)]
 
     def _encode(self, features: np.ndarray, batches: Batches) -> Iterator[Columns]:
-        """A row per example, and without a label one per swap: what it takes and what it brings."""
+        """A row per example, and without a label one per swap, with the change that it makes."""
         swapper = IdentitySwapper(self.identity_terms)
         for batch in slices(batches):
-            present = _feature_sets(batch["text"], features)
-            yield {
-                "toxic": batch["toxic"],
-                "present": list(map(sorted, present)),
-                "absent": [[]] * len(batch),
-            }
+            yield {"toxic": batch["toxic"]} | _design(batch["text"], features).as_lists()
             naming = batch["text"].filter(pc.match_substring_regex(batch["text"], swapper.pattern))
             pairs = chain.from_iterable(map(swapper.pairs, naming.to_pylist()))
             for some in batched(pairs, _PAIRS_PER_BATCH):
-                sides = (_feature_sets(pa.array(side), features) for side in zip(*some))
-                changed = [(said, swapped) for said, swapped in zip(*sides) if said != swapped]
-                yield {
-                    "toxic": [None] * len(changed),
-                    "present": [sorted(said - swapped) for said, swapped in changed],
-                    "absent": [sorted(swapped - said) for said, swapped in changed],
-                }
-
-    def _descend(self, examples: pa.Table, swaps: pa.Table, size: int) -> np.ndarray:
+                said, swapped = (_design(pa.array(side), features) for side in zip(*some))
+                yield {"toxic": [None] * len(some)} | said.minus(swapped).as_lists()
+
+    def _descend(self, examples: pa.Table, swaps: pa.Table, prices: np.ndarray) -> np.ndarray:
         """Minimise log loss and penalties by resilient descent. The last weight is the base."""
         labels, counts = examples["toxic"].to_numpy(), examples["count"].to_numpy()
-        design, changes = _Sparse(examples, size), _Sparse(swaps, size)
+        design, changes = (_Sparse.from_lists(table, prices.size) for table in (examples, swaps))
         swap_prices = 2 * self.counterfactual_weight * swaps["count"].to_numpy()
 
-        weights = np.full(size + 1, 0.01)
-        rates, last = np.full(size + 1, 0.1), np.zeros(size + 1)
+        weights = np.full(prices.size + 1, 0.01)
+        rates, last = np.full_like(weights, 0.1), np.zeros_like(weights)
         for _ in range(self.steps):
             evidence = design.times(weights[:-1]) + weights[-1]
             pull = counts * np.where(labels == 1, np.exp(-evidence) / np.expm1(-evidence), 1)
-            gradient = design.transposed_times(pull) + self.shrinkage * weights[:-1]
+            gradient = prices.ravel() * weights[:-1] + design.transposed_times(pull)
             gradient += changes.transposed_times(swap_prices * changes.times(weights[:-1]))
             # One imagined clean text keeps the base finite.
             signs = np.sign(np.append(gradient, pull.sum() + 1))
@@ -179,56 +179,74 @@ class ToxicityTrainer:
         return weights
 
 
+@dataclass(frozen=True)
 class _Sparse:
-    """A matrix with 1 in each row's ``present`` columns and -1 in its ``absent`` ones."""
-
-    def __init__(self, table: pa.Table, width: int) -> None:
-        sides = [table[name].combine_chunks() for name in ("present", "absent")]
-        self._rows = np.concatenate([side.value_parent_indices().to_numpy() for side in sides])
-        self._columns = np.concatenate([side.flatten().to_numpy() for side in sides])
-        self._values = np.repeat([1.0, -1.0], [len(side.flatten()) for side in sides])
-        self._height, self._width = table.num_rows, width
+    """A matrix by its filled cells, in the order of their rows."""
+
+    rows: np.ndarray
+    places: np.ndarray
+    values: np.ndarray
+    height: int
+    width: int
+
+    @classmethod
+    def from_lists(cls, table: pa.Table, width: int) -> _Sparse:
+        places, values = (table[name].combine_chunks() for name in ("places", "values"))
+        cells = (places.value_parent_indices(), places.flatten(), values.flatten())
+        return cls(*(part.to_numpy() for part in cells), table.num_rows, width)
+
+    def as_lists(self) -> dict[str, pa.Array]:
+        offsets = np.searchsorted(self.rows, np.arange(self.height + 1))
+        cells = {"places": self.places, "values": self.values}
+        return {name: pa.ListArray.from_arrays(offsets, part) for name, part in cells.items()}
+
+    def minus(self, other: _Sparse) -> _Sparse:
+        numbers = [side.rows * self.width + side.places for side in (self, other)]
+        cells, owners = np.unique(np.concatenate(numbers), return_inverse=True)
+        values = np.bincount(owners, np.append(self.values, -other.values)).astype(float)
+        rows, places = np.divmod(cells[values != 0], self.width)
+        return _Sparse(rows, places, values[values != 0], self.height, self.width)
 
     def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, self._values * vector[self._columns], self._height)
+        return np.bincount(self.rows, self.values * vector[self.places], self.height)
 
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self._columns, self._values * vector[self._rows], self._width)
+        return np.bincount(self.places, self.values * vector[self.rows], self.width)
 
 
-def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of each word and of each of its stems, with repeats."""
-    words = plain_words(texts)
-    owners = owners_of(words.offsets)
+    owners, heads = owners_of(words.offsets), eight_bytes_from(words.data)[words.starts]
     rows, hashes = [owners], [words.hashes()]
     for size in _STEM_BYTES:
         long = np.flatnonzero(words.lengths >= size)
         rows.append(owners[long])
-        hashes.append(mix(span_hashes(words.data, words.starts[long], np.full(len(long), size))))
+        hashes.append(mix(heads[long] & LOW_BYTES[size], seed=-size))
     return np.concatenate(rows), np.concatenate(hashes)
 
 
-def _known_features(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row with the place of each of the sorted ``features`` that it has, once."""
-    rows, hashes = _word_features(texts)
+def _design(texts: pa.Array, features: np.ndarray) -> _Sparse:
+    """A row per text, with the presence and the density of each of the sorted ``features``."""
+    words = plain_words(texts)
+    rows, hashes = _word_features(words)
     sieve, low_bits = np.zeros(_SIEVE_SIZE, bool), np.uint64(_SIEVE_SIZE - 1)
     sieve[features & low_bits] = True
     likely = np.flatnonzero(sieve[(hashes & low_bits).view(np.int64)])
-    places = np.searchsorted(features[:-1], hashes[likely])
-    cells = (rows[likely] * len(features) + places)[features[places] == hashes[likely]]
-    return np.divmod(distinct(cells), max(1, len(features)))
-
+    numbers = np.searchsorted(features[:-1], hashes[likely])
+    cells = (rows[likely] * len(features) + numbers)[features[numbers] == hashes[likely]]
+    cells, counts = np.unique(cells, return_counts=True)
 
-def _feature_sets(texts: pa.Array, features: np.ndarray) -> list[set[int]]:
-    rows, columns = _known_features(texts, features)
-    per_row = np.split(columns, np.searchsorted(rows, np.arange(1, len(texts))))
-    return [set(columns.tolist()) for columns in per_row]
+    rows, numbers = np.divmod(cells, len(features))
+    density = np.minimum(1, counts * _DENSE_WORDS / np.diff(words.offsets)[rows])
+    places = (2 * numbers[:, None] + np.arange(2)).ravel()
+    values = np.column_stack([np.ones(len(rows)), density]).ravel()
+    return _Sparse(np.repeat(rows, 2), places, values, len(texts), 2 * len(features))
 
 
 def _count_features(batches: Batches) -> Iterator[Columns]:
     """In how many ``texts`` each feature occurs, and how many of them are ``toxic``."""
     for batch in slices(batches, size=2 << 20):
-        rows, hashes = _word_features(batch["text"])
+        rows, hashes = _word_features(plain_words(batch["text"]))
         features, numbers = np.unique(hashes, return_inverse=True)
         numbers, rows = np.divmod(distinct(numbers * len(batch) + rows), len(batch))
         is_toxic = batch["toxic"].to_numpy()[rows] == 1
