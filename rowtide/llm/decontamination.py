@@ -65,7 +65,7 @@ class Decontaminator:
     Windows are checked from a latent cosine of ``min_cosine``, or in proportion less for items that
     are shorter than a window.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, each for one pass over the corpus.
+    The benchmark is broadcast in blocks of about ``block_bytes``, each for one pass of the search.
 
     Null texts and texts without words leak nothing. Items with fewer than ``min_item_words`` would
     match by chance and are not looked for. Rows with the same id and text count once, in either

@@ -151,5 +151,5 @@ def _filled_rows(matrix: np.ndarray) -> Iterator[Columns]:
 def _spectrum(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The eigenvalues that stand out from rounding, in descending order, and their vectors."""
     values, vectors = np.linalg.eigh((symmetric + symmetric.T) / 2)
-    kept = np.flatnonzero(values > _TOLERANCE * abs(values[-1]))[::-1]
+    kept = np.flatnonzero(values > _TOLERANCE * values.max(initial=0))[::-1]
     return values[kept], vectors[:, kept]

@@ -10,7 +10,7 @@ worded AS (
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, unnest(list_transform(
         range(1, greatest(len(words) - 4, 1) + 1),
-        start -> array_to_string(words[start : start + 4], ' '))) AS shingle
+        lambda start: array_to_string(words[start : start + 4], ' '))) AS shingle
     FROM worded WHERE len(words) > 0),
 sizes AS MATERIALIZED (
     SELECT doc_id, count(shingle) AS n_shingles

@@ -34,7 +34,7 @@ _SLICE_BYTES = 4 << 20
 class UnigramModel:
     """The log probability of each piece.
 
-    A character that is no piece counts as its UTF-8 bytes with ``byte_fallback``, else as one token.
+    A character that is no piece counts as its UTF-8 bytes with ``byte_fallback``, else as one.
     """
 
     scores: Mapping[str, float]
