@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         labels = _label_chunks(edges.coalesce(1), rank=F.col)
         if labelings:
-            # Later passes hold ever fewer nodes, so composing from the end joins small tables first.
+            # Later passes hold ever fewer nodes, so going backwards joins small tables first.
             for earlier in reversed(labelings):
                 labels = _relabel(earlier, labels)
             labels = scratch.save(labels)
