@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rowtide.execution import union_all
 from rowtide.llm.arrays import offsets_of, owners_of, ranges
 from rowtide.llm.documents import IDENTITY, identified, without
-from rowtide.llm.latent_space import fit_latent_space, row_sums, term_rows, unit_rows
+from rowtide.llm.latent_space import TERMS, fit_latent_space, row_sums, term_rows, unit_rows
 from rowtide.llm.tasks import Batches, Columns, map_batches, slices
 from rowtide.llm.words import plain_words
 from rowtide.storage.scratch import stored
@@ -31,6 +31,7 @@ from rowtide.storage.scratch import stored
 _STRIDE = 8
 _WINDOW, _PROBE = 2 * _STRIDE, 3 * _STRIDE
 _TILE = 512
+_TINY = 1e-6
 _FINDING = ("item_id", "cosine", "matched_words", "item_words", "has_answer")
 _SCHEMA = (
     "doc_id long, version long, item_id long, cosine double, matched_words int, item_words int, "
@@ -62,8 +63,8 @@ class Decontaminator:
     Half the item's length on top may stand between those words. If the item's ``answer_column``
     is given and its words stand there too, ``min_share_with_answer`` is enough. At least
     ``min_matched_words`` must match, or all of a shorter item. Case and punctuation do not count.
-    Windows are checked from a latent cosine of ``min_cosine``, or in proportion less for items that
-    are shorter than a window.
+    A window is checked if its cosine is ``closeness`` times that of an ill-placed verbatim copy,
+    which comes to about 0.5.
 
     The benchmark is broadcast in blocks of about ``block_bytes``, each for one pass of the search.
 
@@ -77,7 +78,7 @@ class Decontaminator:
     min_share_with_answer: float = 0.4
     min_matched_words: int = 10
     min_item_words: int = 4
-    min_cosine: float = 0.5
+    closeness: float = 0.65
     dimensions: int = 64
     power_iterations: int = 0
     block_bytes: int = 8 << 20
@@ -128,9 +129,9 @@ class Decontaminator:
         words = np.concatenate([np.zeros(0, np.uint64), *(item.words for item in items)])
         covered = words[ranges(offsets_of(lengths)[owners] + starts, sizes)]
         terms, _ = term_rows(covered, offsets_of(sizes), _PROBE)
-        floors = self.min_cosine * np.sqrt(np.minimum(sizes / _WINDOW, 1), dtype=np.float32)
-        vectors = unit_rows(row_sums(term_vectors, terms)) / floors[:, None]
-        return _Probes(items, owners, vectors, floors)
+        vectors = unit_rows(row_sums(term_vectors, terms))
+        floors = self.closeness * _verbatim_cosines(terms, vectors, term_vectors)
+        return _Probes(items, owners, vectors / floors[:, None], floors)
 
     def _search(
         self, term_vectors: Broadcast, probes: Broadcast, batches: Batches
@@ -196,6 +197,19 @@ def common_subsequences(wanted: Sequence[int], texts: Sequence[Sequence[int]]) -
         yield len(wanted) - column.bit_count()
 
 
+def _verbatim_cosines(terms: np.ndarray, probes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The cosine of each probe's best window, at the worst offset and amid unrelated rare words."""
+    noise, cosines = np.einsum("ij,ij->i", vectors, vectors), []
+    noise = noise.sum() / max(1, np.count_nonzero(noise))
+    for start in range(-_STRIDE, _WINDOW):
+        inside = terms[:, max(0, start) : start + _WINDOW]
+        sums, unrelated = row_sums(vectors, inside), _WINDOW - (inside != TERMS).sum(axis=1)
+        lengths = np.sqrt((sums**2).sum(axis=1) + unrelated * noise)
+        cosines.append((sums * probes).sum(axis=1) / np.maximum(lengths, _TINY))
+    by_offset = np.reshape(cosines, (len(cosines) // _STRIDE, _STRIDE, len(probes))).max(axis=0)
+    return np.maximum(by_offset.min(axis=0), _TINY).astype(np.float32)
+
+
 def _close_pairs(windows: np.ndarray, probes: np.ndarray) -> Iterator[tuple[int, int, float]]:
     """The pairs with a product of 1 or more, computed tile by tile."""
     for top in range(0, len(windows), _TILE):

@@ -1,17 +1,18 @@
 """Latent semantic analysis of a whole corpus, by a distributed randomised SVD.
 
-The matrix has a row per passage and a column per hashed term, with TF-IDF weights. It is never
-stored. Each task multiplies its own rows by a thin random matrix and back, and the sum of these
-products, whose size is fixed, gives the singular vectors (Halko, Martinsson and Tropp, "Finding
-structure with randomness", 2011).
+The matrix has a row per passage and a column per hashed term, with binary TF-IDF weights. It is
+never stored. Each task multiplies its own rows by a thin random matrix and back, and the sum of
+these products, whose size is fixed, gives the singular vectors (Halko, Martinsson and Tropp,
+"Finding structure with randomness", 2011).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rowtide.llm.arrays import as_binaries, bytes_of, offsets_of, ranges
@@ -31,24 +32,16 @@ _TASKS_PER_CORE = 2
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's ``idf``, and the ``singular_values`` and right ``singular_vectors``."""
+    """The decomposition, and the ``term_vectors`` whose sum places any text in the space."""
 
-    idf: np.ndarray
     singular_values: np.ndarray
     singular_vectors: np.ndarray
-
-    def term_vectors(self) -> np.ndarray:
-        """Each term's latent direction, with its IDF as its length.
-
-        A truncated SVD shrinks rare terms to almost nothing, yet they are what tells passages
-        apart. At full length they keep their say, and terms that occur together stay close.
-        """
-        return (unit_rows(self.singular_vectors) * self.idf[:, None]).astype(np.float32)
+    term_vectors: np.ndarray
 
 
 def fit_latent_space(texts: DataFrame, dimensions: int, power_iterations: int = 0) -> LatentSpace:
-    """Decompose the passages of every ``text``, in two passes and one per power iteration."""
-    counts = _summed(texts, _passage_counts, rows=1)[0]
+    """Decompose the passages of every ``text``, in three passes and one per power iteration."""
+    counts = _summed(texts, _count_passages, (1, TERMS + 1))[0]
     idf = np.log1p(counts[TERMS] / np.maximum(counts, 1)) * (counts > 0)
     idf[TERMS] = 0
 
@@ -62,7 +55,21 @@ def fit_latent_space(texts: DataFrame, dimensions: int, power_iterations: int =
     projected = product @ (vectors / np.sqrt(values))
     values, vectors = _spectrum(projected.T @ projected)
     singular_values = np.sqrt(values[:dimensions])
-    return LatentSpace(idf, singular_values, projected @ vectors[:, :dimensions] / singular_values)
+    singular_vectors = projected @ vectors[:, :dimensions] / singular_values
+
+    # Truncation shrinks rare terms to almost nothing, yet they are what tells passages apart. So a
+    # term keeps only its direction, which is close to those that it occurs with, and its IDF.
+    term_vectors = _whitened(texts, unit_rows(singular_vectors) * idf[:, None])
+    return LatentSpace(singular_values, singular_vectors, term_vectors.astype(np.float32))
+
+
+def passages_of(texts: pa.Array) -> np.ndarray:
+    """A row per passage with each of its terms once, so that a stuttering text has no more say."""
+    words = plain_words(texts)
+    terms, _ = term_rows(words.hashes(), words.offsets, PASSAGE_WORDS)
+    terms.sort(axis=1)
+    np.putmask(terms[:, 1:], terms[:, 1:] == terms[:, :-1], TERMS)
+    return terms
 
 
 def term_rows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,45 +96,60 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
 
 
-def _passage_counts(passages: np.ndarray, total: np.ndarray) -> None:
+def _count_passages(passages: np.ndarray, total: np.ndarray) -> None:
     """Count the passages that have each term, and in the filler's place all passages."""
-    ordered = np.sort(passages.astype(np.int32), axis=1)
-    is_first = np.diff(ordered, axis=1, prepend=-1) != 0
-    counts = np.bincount(ordered[is_first], minlength=TERMS + 1)
+    counts = np.bincount(passages.ravel(), minlength=TERMS + 1)
     counts[TERMS] = len(passages)
     total[0] += counts
 
 
 def _gram_product(texts: DataFrame, matrix: np.ndarray) -> np.ndarray:
-    """``C' C matrix``, where C counts each term in each passage."""
-    shared = texts.sparkSession.sparkContext.broadcast(matrix.astype(np.float32))
+    """``C' C matrix``, where C tells which passage has which term."""
+    width = matrix.shape[1]
+    even = np.pad(matrix.astype(np.float32), [(0, 0), (0, width % 2)])
+    shared = texts.sparkSession.sparkContext.broadcast(even)
+
+    def add(passages: np.ndarray, total: np.ndarray) -> None:
+        # Scattering is the main cost. Seen as complex numbers, two columns go in one sweep.
+        sums = row_sums(shared.value, passages).astype(np.float64).view(np.complex128)
+        for pair, addends in zip(total.view(np.complex128), sums.T, strict=True):
+            np.add.at(pair, passages.ravel(), np.repeat(addends, PASSAGE_WORDS))
+
+    pairs = _summed(texts, add, (even.shape[1] // 2, 2 * (TERMS + 1)))
+    shared.destroy()
+    return np.hstack(pairs.reshape(-1, TERMS + 1, 2))[:, :width]
+
+
+def _whitened(texts: DataFrame, vectors: np.ndarray) -> np.ndarray:
+    """Rescale the axes so that passages spread evenly, or all of one language would seem alike."""
+    if not vectors.size:
+        return vectors
+    shared = texts.sparkSession.sparkContext.broadcast(vectors.astype(np.float32))
 
     def add(passages: np.ndarray, total: np.ndarray) -> None:
-        sums, terms = row_sums(shared.value, passages).T.astype(np.float64), passages.ravel()
-        for column, weights in zip(total, sums, strict=True):
-            np.add.at(column, terms, np.repeat(weights, PASSAGE_WORDS))
+        points = unit_rows(row_sums(shared.value, passages))
+        total += points.T @ points
 
-    product = _summed(texts, add, rows=matrix.shape[1]).T
+    spreads, axes = _spectrum(_summed(texts, add, (vectors.shape[1],) * 2))
     shared.destroy()
-    return product
+    return vectors @ (axes * np.sqrt(spreads[0] / spreads))
 
 
 def _summed(
-    texts: DataFrame, add: Callable[[np.ndarray, np.ndarray], None], rows: int
+    texts: DataFrame, add: Callable[[np.ndarray, np.ndarray], None], shape: tuple[int, int]
 ) -> np.ndarray:
     """Let each task ``add`` its passages to a matrix of its own, and sum these row by row."""
 
     def accumulate(batches: Batches) -> Iterator[Columns]:
-        total = np.zeros((rows, TERMS + 1))
+        total = np.zeros(shape)
         for batch in slices(batches, size=_SLICE_BYTES):
-            words = plain_words(batch["text"])
-            add(term_rows(words.hashes(), words.offsets, PASSAGE_WORDS)[0], total)
+            add(passages_of(batch["text"]), total)
         yield from _filled_rows(total)
 
-    def gathered(batches: Iterable) -> np.ndarray:
-        total = np.zeros((rows, TERMS + 1))
+    def gathered(batches: Batches) -> np.ndarray:
+        total = np.zeros(shape)
         for batch in batches:
-            values = bytes_of(batch["values"])[0].view(np.float32).reshape(-1, TERMS + 1)
+            values = bytes_of(batch["values"])[0].view(np.float32).reshape(-1, shape[1])
             for row, addend in zip(batch["row"].to_pylist(), values, strict=True):
                 total[row] += addend
         return total
@@ -136,7 +158,7 @@ def _summed(
     tasks = _TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism
     partial = map_batches(texts.select("text").coalesce(tasks), accumulate, schema)
     reduced = map_batches(
-        partial.repartitionById(min(rows, tasks), "row"),
+        partial.repartitionById(min(shape[0], tasks), "row"),
         lambda batches: _filled_rows(gathered(batches)),
         schema,
     )

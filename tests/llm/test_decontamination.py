@@ -41,8 +41,8 @@ def test_the_decomposition_agrees_with_a_dense_one(spark, tiny_dir):
 
     words = plain_words(pa.array([text for _, text in rows]))
     passages, _ = term_rows(words.hashes(), words.offsets, PASSAGE_WORDS)
-    counts = np.stack([np.bincount(terms, minlength=TERMS + 1)[:TERMS] for terms in passages])
-    matrix = counts * np.log1p(len(counts) / np.maximum((counts > 0).sum(axis=0), 1))
+    has = np.stack([np.bincount(terms, minlength=TERMS + 1)[:TERMS] > 0 for terms in passages])
+    matrix = has * np.log1p(len(has) / np.maximum(has.sum(axis=0), 1))
     values, left = np.linalg.eigh(matrix @ matrix.T)
     assert np.allclose(space.singular_values[:3], np.sqrt(values[::-1][:3]), rtol=0.03)
     first = left[:, -1] @ matrix / np.sqrt(values[-1])
