@@ -91,7 +91,7 @@ class Decontaminator:
         """
         context = documents.sparkSession.sparkContext
         space = fit_latent_space(documents, self.dimensions, self.power_iterations)
-        term_vectors = space.term_vectors()
+        term_vectors = space.term_vectors
         shared, texts = context.broadcast(term_vectors), identified(documents)
         searches = []
         for items in self._blocks(benchmark):
