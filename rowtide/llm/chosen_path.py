@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.execution import union_all
-from rowtide.llm.arrays import bytes_of, mix, unite
+from rowtide.llm.arrays import bytes_of, mix, run_offsets, unite
 from rowtide.llm.shingles import SIGNATURE_SIZE
 from rowtide.llm.tasks import Batches, Columns, map_batches, map_groups
 from rowtide.operators.joins import lookup
@@ -36,7 +36,8 @@ class ChosenPaths:
 
     Nodes are counted every ``stride`` levels, and those with over ``leaf_size`` members branch on,
     up to ``strides`` times. The recall holds at that greatest depth. Most pairs meet after one
-    stride, or are more similar, and are missed far less often.
+    stride, or are more similar, and are missed far less often. Spark branches the nodes with over
+    ``task_size`` members, and the subtree of any other node is grown within one task.
     """
 
     threshold: float
@@ -44,6 +45,7 @@ class ChosenPaths:
     leaf_size: int = 512
     stride: int = 4
     strides: int = 3
+    task_size: int = 16_384
 
     def __post_init__(self) -> None:
         if not (0.5 <= self.threshold <= 1 and 0 < self.recall < 1):
@@ -66,46 +68,41 @@ class ChosenPaths:
         odds = self._agreement_odds
         return next(n for n in count(1) if odds @ (1 - survives) ** n <= 1 - self.recall)
 
-    def leaves(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
-        """Each ``node`` with each ``member``, its ``size`` and its ``least`` member.
+    def subtrees(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
+        """The nodes that fit a task or lie at the greatest depth, with a row per ``member``.
 
-        ``sets`` has ``member`` and ``signature``. Only two integers per row are shuffled, and nodes
-        of one member, which are most, end there. Small nodes with the same members count once.
+        ``sets`` has ``member`` and ``signature``. The result also has each ``node``'s ``size``,
+        ``least`` member and ``strides_left``. Only two integers per row are shuffled, and nodes of
+        one member, which are most, end there. Leaves with the same members count once.
         """
         roots = F.array(*map(F.lit, mix(np.arange(self.trees)).view(np.int64).tolist()))
-        frontier, leaves = sets.select("member", "signature", roots.alias("nodes")), []
-        is_small = F.col("size") <= self.leaf_size
+        frontier, found = sets.select("member", "signature", roots.alias("nodes")), []
+        fits = F.col("size") <= self.task_size
         for strides_left in reversed(range(self.strides)):
             branched = scratch.save(map_batches(frontier, self._descend, "node long, member long"))
-            nodes = branched.groupBy("node").agg(
-                F.count("*").alias("size"),
-                F.min("member").alias("least"),
-                F.bit_xor("member").alias("content"),
-            )
-            content = F.when(is_small, F.col("content")).otherwise(F.col("node"))
-            shared = nodes.where("size > 1").groupBy(content.alias("content"), "size", "least")
-            shared = shared.agg(F.min("node").alias("node")).drop("content")
-            placed = scratch.save(lookup(branched, shared, ["node"], "inner"))
+            placed = scratch.save(lookup(branched, self._shared_nodes(branched), ["node"], "inner"))
             scratch.drop(branched)
-            if not strides_left or placed.where(~is_small).isEmpty():
-                return union_all([*leaves, placed])
-            leaves.append(placed.where(is_small))
-            crowded = placed.where(~is_small).groupBy("member")
+            placed = placed.withColumn("strides_left", F.lit(strides_left))
+            found.append(placed.where(fits) if strides_left else placed)
+            if placed.where(~fits).isEmpty():
+                break
+            crowded = placed.where(~fits).groupBy("member")
             frontier = crowded.agg(F.collect_list("node").alias("nodes"))
             frontier = frontier.join(sets.select("member", "signature"), "member")
-        raise ValueError("at least one stride is needed")
+        return union_all(found)
 
-    def candidate_edges(self, leaves: DataFrame, sets: DataFrame) -> DataFrame:
+    def candidate_edges(self, subtrees: DataFrame, sets: DataFrame) -> DataFrame:
         """Edges ``a`` to ``b`` that connect every two members of a leaf whose sketches agree.
 
-        A leaf gives fewer edges than it has members. The members of one that never got small agree
+        A subtree gives fewer edges than it has members. Those of a node that never got small agree
         in so many tokens already that they are all connected.
         """
-        is_small = F.col("size") <= self.leaf_size
-        sketches = sets.select("member", F.substring("signature", 1, SIGNATURE_SIZE).alias("sketch"))
-        small = leaves.where(is_small).select("node", "member").join(sketches, "member")
-        compared = map_groups(small, "node", self._compare, "a long, b long")
-        crowded = leaves.where(~is_small).selectExpr("member AS a", "least AS b")
+        fits, is_leaf = F.col("size") <= self.task_size, F.col("size") <= self.leaf_size
+        planes = F.substring("signature", 1, F.when(is_leaf, 1).otherwise(2) * SIGNATURE_SIZE)
+        signed = subtrees.where(fits).join(sets.select("member", "signature"), "member")
+        needed = signed.select("node", "member", "strides_left", planes.alias("signature"))
+        compared = map_groups(needed, "node", self._compare, "a long, b long")
+        crowded = subtrees.where(~fits).selectExpr("member AS a", "least AS b")
         return compared.unionByName(crowded).distinct()
 
     def branch(
@@ -131,6 +128,16 @@ class ChosenPaths:
             [math.comb(size, k) * odds**k * (1 - odds) ** (size - k) for k in range(size + 1)]
         )
 
+    def _shared_nodes(self, branched: DataFrame) -> DataFrame:
+        nodes = branched.groupBy("node").agg(
+            F.count("*").alias("size"),
+            F.min("member").alias("least"),
+            F.bit_xor("member").alias("content"),
+        )
+        content = F.when(F.col("size") <= self.leaf_size, F.col("content")).otherwise(F.col("node"))
+        alike = nodes.where("size > 1").groupBy(content.alias("content"), "size", "least")
+        return alike.agg(F.min("node").alias("node")).drop("content")
+
     def _descend(self, batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             nodes, rows = self.branch(
@@ -141,23 +148,45 @@ class ChosenPaths:
             yield {"node": nodes.view(np.int64), "member": batch["member"].take(rows)}
 
     def _compare(self, batches: Batches) -> Iterator[Columns]:
-        """Compare each row with the next of its leaf, then the one after, unless connected."""
         for batch in batches:
-            nodes = batch["node"].to_numpy()
-            sketches = bytes_of(batch["sketch"])[0].reshape(-1, SIGNATURE_SIZE)
+            data, offsets = bytes_of(batch["signature"])
+            planes, sketch_of = data.reshape(-1, SIGNATURE_SIZE), offsets[:-1] // SIGNATURE_SIZE
             members, numbers = np.unique(batch["member"].to_numpy(), return_inverse=True)
-            roots, rows = np.arange(len(members)), np.arange(len(nodes))
-            for gap in count(1):
-                rows = rows[rows + gap < len(nodes)]
-                if not len(rows := rows[nodes[rows] == nodes[rows + gap]]):
-                    break
-                apart = rows[roots[numbers[rows]] != roots[numbers[rows + gap]]]
-                agrees = (sketches[apart] == sketches[apart + gap]).view(np.uint64)
-                alike = apart[np.bitwise_count(agrees).sum(axis=1) >= self.min_agreement]
-                roots = unite(roots, numbers[alike], numbers[alike + gap])
+            roots, strides_left = np.arange(len(members)), batch["strides_left"].to_numpy()
+            nodes, rows = batch["node"].to_numpy(), np.arange(len(batch))
+            for depth in range(self.strides):
+                runs = run_offsets(nodes)
+                is_leaf = np.repeat(np.diff(runs) <= self.leaf_size, np.diff(runs))
+                leaves = rows[is_leaf]
+                roots = self._unite_alike(
+                    roots, nodes[is_leaf], numbers[leaves], planes[sketch_of[leaves]]
+                )
+                is_last = ~is_leaf & (strides_left[rows] == depth)
+                firsts = np.repeat(rows[runs[:-1]], np.diff(runs))
+                roots = unite(roots, numbers[rows[is_last]], numbers[firsts[is_last]])
+
+                nodes, rows = nodes[~is_leaf & ~is_last], rows[~is_leaf & ~is_last]
+                tokens = from_planes(planes[sketch_of[rows, None] + np.arange(2)])
+                nodes, moved = self.branch(nodes, np.arange(len(rows)), tokens)
+                nodes, rows = np.sort(nodes), rows[moved[np.argsort(nodes)]]
             tied = np.flatnonzero(roots != np.arange(len(members)))
             yield {"a": members[tied], "b": members[roots[tied]]}
 
+    def _unite_alike(
+        self, roots: np.ndarray, leaves: np.ndarray, numbers: np.ndarray, sketches: np.ndarray
+    ) -> np.ndarray:
+        """Compare each row with the next of its leaf, then the one after, unless connected."""
+        rows = np.arange(len(leaves))
+        for gap in range(1, self.leaf_size):
+            rows = rows[rows + gap < len(leaves)]
+            if not len(rows := rows[leaves[rows] == leaves[rows + gap]]):
+                break
+            apart = rows[roots[numbers[rows]] != roots[numbers[rows + gap]]]
+            agrees = (sketches[apart] == sketches[apart + gap]).view(np.uint64)
+            alike = apart[np.bitwise_count(agrees).sum(axis=1) >= self.min_agreement]
+            roots = unite(roots, numbers[alike], numbers[alike + gap])
+        return roots
+
 
 def to_planes(tokens: np.ndarray) -> np.ndarray:
     """Signatures as all low bytes, then all high bytes. The first half alone is the sketch."""

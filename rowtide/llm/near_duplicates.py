@@ -3,7 +3,7 @@
 1. Documents with equal sets are tied to the first of them, which stands in for all.
 2. Chosen-path trees connect the sets whose sketches agree into candidate groups.
 3. Each group's texts are sent to one task, which links them by their exact similarity.
-4. A group too large for that is dealt into blocks. Its leaves whose members are still not all
+4. A group too large for that is dealt into blocks. Its tree nodes whose members are still not all
    connected after that are then compared exactly, block against block.
 
 No step lists the pairs of a group: each returns a spanning forest of what it linked.
@@ -89,8 +89,8 @@ class NearDuplicates:
         copied = sets.where("rows > 1").selectExpr("digest", "doc_id AS b")
         copies = lookup(filled.selectExpr("digest", "doc_id AS a"), copied, ["digest"], "inner")
 
-        leaves = self.paths.leaves(sets, scratch)
-        groups = connected_components(self.paths.candidate_edges(leaves, sets))
+        subtrees = self.paths.subtrees(sets, scratch)
+        groups = connected_components(self.paths.candidate_edges(subtrees, sets))
         members = scratch.save(self._weighed(groups, sets))
         wanted = broadcast_if_small(members.select("member"))
         texts = texts.join(wanted, "member", "left_semi").distinct()
@@ -99,7 +99,7 @@ class NearDuplicates:
         split = members.where("blocks > 1")
         if not split.isEmpty():
             links = scratch.save(links)
-            cells = _open_cells(leaves, split, connected_components(links), scratch)
+            cells = _open_cells(subtrees, split, connected_components(links), scratch)
             links = links.unionByName(self._confirmed(texts, cells))
         return sketches, connected_components(union_all([copies.select("a", "b"), links]))
 
@@ -148,22 +148,22 @@ def _first_cells(members: DataFrame) -> DataFrame:
 
 
 def _open_cells(
-    leaves: DataFrame, members: DataFrame, known: DataFrame, scratch: Scratch
+    subtrees: DataFrame, members: DataFrame, known: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """Cells in which each member outside its leaf's main class meets all others of that leaf.
+    """Cells in which each member outside its node's main class meets all others of that node.
 
     Members of the main class are connected already and need not meet each other.
     """
     classes = lookup(members, known, {"node": "doc_id"}).select(
         "member", "group", "weight", F.coalesce("component", "doc_id").alias("class")
     )
-    rows = leaves.join(classes, "member").withColumn("leaf", F.xxhash64("node", "group"))
-    rows = scratch.save(rows.select("leaf", "member", "weight", "class"))
+    rows = subtrees.join(classes, "member").withColumn("node", F.xxhash64("node", "group"))
+    rows = scratch.save(rows.select("node", "member", "weight", "class"))
 
-    per_class = rows.groupBy("leaf", "class").agg(F.sum("weight").alias("weight"))
+    per_class = rows.groupBy("node", "class").agg(F.sum("weight").alias("weight"))
     main_weight = F.max("weight")
     # A cell holds two blocks, so each gets half the weight.
-    plans = per_class.groupBy("leaf").agg(
+    plans = per_class.groupBy("node").agg(
         F.max(F.struct("weight", "class"))["class"].alias("main"),
         F.ceil(2 * main_weight).cast("long").alias("inner"),
         F.ceil(2 * (F.sum("weight") - main_weight)).cast("long").alias("outer"),
@@ -171,8 +171,8 @@ def _open_cells(
     is_main, inner, outer = F.col("class") == F.col("main"), F.col("inner"), F.col("outer")
     block = F.when(is_main, outer + F.pmod("member", inner)).otherwise(F.pmod("member", outer))
     partners = F.sequence(F.lit(0), F.when(is_main, outer).otherwise(outer + inner) - 1)
-    met = lookup(rows, plans.where("outer > 0"), ["leaf"], "inner").select(
-        "leaf", "member", block.alias("own"), F.explode(partners).alias("other")
+    met = lookup(rows, plans.where("outer > 0"), ["node"], "inner").select(
+        "node", "member", block.alias("own"), F.explode(partners).alias("other")
     )
-    cell = F.xxhash64("leaf", F.least("own", "other"), F.greatest("own", "other"))
+    cell = F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))
     return met.where("own <> other").select("member", cell.alias("cell"))
