@@ -7,30 +7,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rowtide.execution import cached, run_for_each, run_together
 from rowtide.operators import change_table
 from rowtide.operators.change_table import Position
 from rowtide.operators.encode import snapshot_records, to_records
-from rowtide.plans.records import RECORD_SCHEMA
 from rowtide.plans.tables import TableId, TableSpec
 from rowtide.sources.database import SourceDatabase
 from rowtide.storage.incremental import distinct_rows
+from rowtide.storage.log import RecordLog
 from rowtide.storage.table import ParquetTable, Segment
 
 SNAPSHOT_MARK = "snapshot"
 POSITION_MARK = "position"
 
-#: A record before the broker has given it a place.
-PUBLISHED_SCHEMA = StructType(
-    [RECORD_SCHEMA[name] for name in ("topic", "record_key", "record_content")]
-)
-
 
 def publish_snapshot(
     database: SourceDatabase, specs: Sequence[TableSpec], folder: str, require_still: bool = False
-) -> dict[TableId, ParquetTable]:
+) -> dict[TableId, RecordLog]:
     """Write each table as snapshot events to ``folder/<topic>``, replacing an earlier snapshot.
 
     The position is read before any row, so replaying the changes after it repairs whatever was
@@ -38,18 +32,19 @@ def publish_snapshot(
     No topic is committed before all are written.
     """
     point = database.now()
-    topics = {spec.id: ParquetTable(database.spark, f"{folder}/{spec.topic}") for spec in specs}
+    topics = {spec.id: RecordLog(database.spark, f"{folder}/{spec.topic}") for spec in specs}
 
     def stage(spec: TableSpec) -> Segment:
         records = snapshot_records(database.read(spec), spec, point.ts_ms, point.commit_lsn)
-        return topics[spec.id].stage(records)
+        return topics[spec.id].stage_messages(records)
 
     segments = run_for_each(database.spark, specs, stage)
     if require_still and database.now().commit_lsn != point.commit_lsn:
         raise RuntimeError("the source changed while its snapshot was read")
     marks = {SNAPSHOT_MARK: point._asdict()}
     for topic, segment in zip(topics.values(), segments, strict=True):
-        topic.commit(topic.current(), [segment], marks=marks, schema=PUBLISHED_SCHEMA)
+        topic.buffer(segment, marks=marks, replacing=True)
+        topic.flush()
     return topics
 
 
@@ -64,12 +59,12 @@ class ChangeCapture:
         self._spark = spark
         self._spec = spec
         self._quarantine_path = f"{folder}/quarantine/{spec.topic}"
-        self.topic = ParquetTable(spark, f"{folder}/{spec.topic}").create(PUBLISHED_SCHEMA)
+        self.topic = RecordLog(spark, f"{folder}/{spec.topic}")
 
     @property
     def position(self) -> Position | None:
         """The position of the last change sent."""
-        stored = self.topic.current().marks.get(POSITION_MARK)
+        stored = self.topic.table.current().marks.get(POSITION_MARK)
         return stored and Position(*stored)
 
     def quarantined(self) -> DataFrame:
@@ -84,9 +79,12 @@ class ChangeCapture:
     ) -> DataFrame:
         """Publish what follows the stored position, and return the records written.
 
-        ``start_after`` only counts while no position is stored.
+        ``start_after`` only counts while no position is stored. The change table's own columns may
+        have the names that the source database gives them.
         """
-        base, start = self.topic.current(), self.position or start_after
+        self.topic.flush()
+        sent_before, start = self.topic.flushed, self.position or start_after
+        change_rows = change_table.from_native_names(change_rows)
         pending = change_table.after_position(change_rows, start or Position())
         if start and commit_times is not None:
             commit_times = change_table.in_lsn_range(commit_times, from_lsn=start.commit_lsn)
@@ -95,12 +93,12 @@ class ChangeCapture:
             end = change_table.last_position(events)
             segment, _ = run_together(
                 self._spark,
-                lambda: self.topic.stage(self._records(events, commit_times)),
+                lambda: self.topic.stage_messages(self._records(events, commit_times)),
                 lambda: self._set_aside(changes.where("op IS NULL").drop("op")),
             )
-        self.topic.commit(base, [*base.segments, segment], marks={POSITION_MARK: end or start})
-        self.topic.compact_recent()
-        return base.read([segment])
+        self.topic.buffer(segment, marks={POSITION_MARK: end or start})
+        self.topic.flush()
+        return self.topic.read(after=sent_before)
 
     def _records(self, events: DataFrame, commit_times: DataFrame | None) -> DataFrame:
         if commit_times is not None:

@@ -2,52 +2,76 @@
 
 from __future__ import annotations
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.execution import run_together
 from rowtide.functions.ordering import BROKER_POSITION
-from rowtide.operators.decode import of_tables
-from rowtide.operators.joins import lookup, salted_lookup
+from rowtide.operators.joins import broadcast_if_small, lookup
 from rowtide.operators.retention import deleted_keys, record_owners
-from rowtide.storage.scratch import Scratch
+from rowtide.storage.incremental import IncrementalTable
+from rowtide.storage.log import RecordLog
+from rowtide.storage.scratch import Scratch, stored
 from rowtide.storage.table import ParquetTable
-from rowtide.storage.targets import Target
+from rowtide.storage.targets import GuardedTarget, Target
+
+log = logging.getLogger(__name__)
+
+
+class Erasure(NamedTuple):
+    """A row per erased key, and the folders of earlier runs that may still hold such keys."""
+
+    erased: DataFrame
+    folders_to_remove: list[str]
 
 
-def erase_deleted(landing: ParquetTable, target: Target, report: ParquetTable) -> DataFrame:
-    """Rewrite both tables without the keys whose last event is a delete.
+def erase_deleted(
+    landing: RecordLog,
+    target: Target | GuardedTarget,
+    report: ParquetTable,
+    quarantine: IncrementalTable | None = None,
+) -> Erasure:
+    """Rewrite the tables without the keys whose last event is a delete.
 
-    Appends to ``report``, and returns, one row per erased key with what was removed. The landing
-    table is committed last, so a run that fails can be repeated from the same evidence. The
-    replaced files remain until they are purged; ``unused_folders`` of each table lists them.
+    The landing table is committed last, so a run that fails can be repeated from the same evidence.
+    ``report`` gains a row of totals, which names no key.
+
+    Replaced files that this run wrote are removed at once. The library never removes any others, so
+    the erasure is complete only when the returned folders have been removed too.
     """
-    spec, scratch, base = target.spec, Scratch(landing.spark), landing.current()
-    records, rows = base.read(), target.read()
-
-    owners = scratch.save(record_owners(records, spec))
-    held = rows.groupBy(*spec.key_refs).agg(F.count("*").alias("rows_held"))
-    findings = deleted_keys(owners, spec).join(held, spec.key_names, "left")
-    reported = report.append(
-        findings.select(
-            *spec.key_refs,
-            "deleted_at_ms",
-            F.col("records_owned").alias("records_removed"),
-            F.zeroifnull("rows_held").alias("target_rows_removed"),
+    spec, position = target.spec, list(BROKER_POSITION)
+    with Scratch(landing.spark) as scratch:
+        owners = scratch.save(record_owners(landing.read(), spec))
+        held = target.read().groupBy(*spec.key_refs).agg(F.count("*").alias("rows_held"))
+        erased = stored(
+            deleted_keys(owners, spec)
+            .join(held, spec.key_names, "left")
+            .select(
+                *spec.key_refs,
+                "deleted_at_ms",
+                F.col("records_owned").alias("records_removed"),
+                F.zeroifnull("rows_held").alias("target_rows_removed"),
+            )
         )
-    )
-    erased = report.current().read(reported)
-
-    keys = erased.select(*spec.key_refs)
-    on_owner = dict(zip(spec.key_names, spec.keys_in("key"), strict=True))
-    doomed = lookup(owners, keys, on_owner, "left_semi").select(*BROKER_POSITION)
-    kept = of_tables(records, [spec]).join(doomed, list(BROKER_POSITION), "left_anti")
-    other_topics = records.where(F.col("topic") != spec.topic)
-    segment, _ = run_together(
-        landing.spark,
-        lambda: landing.stage(other_topics.unionByName(kept)),
-        lambda: target.replace(salted_lookup(rows, keys, spec.key_names, "left_anti")),
-    )
-    landing.commit(base, [segment])
-    scratch.drop(owners)
-    return erased
+        keys = erased.select(*spec.key_refs)
+        on_owner = dict(zip(spec.key_names, spec.keys_in("key"), strict=True))
+
+        def cleansed(records: DataFrame, their_owners: DataFrame) -> DataFrame:
+            doomed = lookup(their_owners, keys, on_owner, "left_semi").select(position)
+            return lookup(records, broadcast_if_small(doomed), position, "left_anti")
+
+        rewritten = [*target.erase(keys), landing.table]
+        if quarantine is not None:
+            set_aside = quarantine.read()
+            quarantine.replace(cleansed(set_aside, record_owners(set_aside, spec)))
+            rewritten.append(quarantine.table)
+        landing.rewrite(cleansed(landing.rows(), owners))
+
+    totals = (F.sum(name).alias(name) for name in ("records_removed", "target_rows_removed"))
+    report.append(erased.agg(F.now().alias("erased_at"), F.count("*").alias("keys"), *totals))
+    left = [folder for table in rewritten for folder in table.purge()]
+    for folder in left:
+        log.warning("%s is from an earlier run and may still hold erased rows", folder)
+    return Erasure(erased, left)

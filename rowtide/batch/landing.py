@@ -1,16 +1,22 @@
-"""Catching a landing table up from the offsets that an earlier landing job committed."""
+"""Batch work on landing tables: catching one up from committed offsets, and shrinking one."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.execution import run_together
+from rowtide.functions.ordering import LOG_ORDER, Order
 from rowtide.functions.times import utc_time
-from rowtide.operators.counting import count_records
+from rowtide.operators.counting import count_records, without_copies
 from rowtide.operators.monitor import with_start_offsets
 from rowtide.operators.pruning import skipping_older_files
-from rowtide.plans.records import PARTITION, POSITION, RECORD_COLUMNS, RECORD_SCHEMA
+from rowtide.operators.retention import compacted
+from rowtide.plans.records import PARTITION, RECORD_COLUMNS
+from rowtide.plans.tables import TableSpec
+from rowtide.storage.log import RecordLog
 from rowtide.storage.table import ParquetTable
 
 
@@ -18,7 +24,7 @@ class CommittedLanding:
     """Landing in batch runs, from a log of committed offsets rather than from a checkpoint."""
 
     def __init__(self, spark: SparkSession, folder: str, earlier_commits: DataFrame) -> None:
-        self.records = ParquetTable(spark, f"{folder}/records").create(RECORD_SCHEMA)
+        self.records = RecordLog(spark, f"{folder}/records")
         self._runs = ParquetTable(spark, f"{folder}/offsets")
         self._earlier_commits = earlier_commits
 
@@ -35,27 +41,35 @@ class CommittedLanding:
         The offsets are committed after the records. Records that a crash between the two, or a
         rewind, brings back are recognised by their position and not landed again.
         """
-        runs, landed, commits = self._runs.current(), self.records.current(), self.commits()
+        runs, commits = self._runs.current(), self.commits()
         placed = with_start_offsets(records, commits)
         pending = skipping_older_files(placed.where("is_pending"))
-        pending = pending.select(*RECORD_COLUMNS).distinct()
-        if landed.segments:
-            pending = pending.join(landed.read(), list(POSITION), "left_anti")
+        pending = without_copies(self.records.unseen(pending.select(*RECORD_COLUMNS)))
 
         # A clock that is behind must not make this run's commits lose to older ones.
         now = commits.select(F.greatest(F.max("committed_at"), utc_time(F.now()))).scalar()
         report = _progress(placed).withColumn("committed_at", now)
         _, run = run_together(
             records.sparkSession,
-            lambda: self.records.append(pending),
+            lambda: self.records.buffer(self.records.stage(pending)),
             lambda: self._runs.stage(report),
         )
+        self.records.flush()
         runs = self._runs.commit(runs, [*runs.segments, run], schema=report.schema)
-        self.records.compact_recent()
         self._runs.compact_recent()
         return runs.read([run]).drop("committed_at")
 
 
+def compact_log(
+    landing: RecordLog, spec: TableSpec, keep: timedelta, order: Order = LOG_ORDER
+) -> datetime | None:
+    """Keep the last ``keep`` of arrivals and each key's last older event. Returns the horizon."""
+    if (newest := landing.read().select(F.max("append_time")).first()[0]) is None:
+        return None
+    landing.rewrite(compacted(landing.rows(), spec, newest - keep, order))
+    return newest - keep
+
+
 def _progress(placed: DataFrame) -> DataFrame:
     partition = [*PARTITION, "start_offset"]
     sides = count_records(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import batched
 from typing import TypeVar
 
@@ -58,11 +58,16 @@ def events_per_table(records: DataFrame, *specs: TableSpec) -> list[DataFrame]:
 
 def column_counts(spark: SparkSession, targets: Sequence[Target]) -> DataFrame:
     """Per target and column, the exact numbers of rows, nulls and distinct values."""
-    # A weightless cell per column makes an empty target report zeros.
-    blanks = [(str(each.spec.id), name, None, 0) for each in targets for name in each.spec.names]
+    return count_values(spark, {target.spec: target.read() for target in targets})
+
+
+def count_values(spark: SparkSession, tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """The same for any rows of each table."""
+    # A weightless cell per column makes an empty table report zeros.
+    blanks = [(str(spec.id), name, None, 0) for spec in tables for name in spec.names]
     schema = "table_id string, column_name string, value string, weight bigint"
     return (
-        union_all([small_table(spark, blanks, schema), *map(_cells, targets)])
+        union_all([small_table(spark, blanks, schema), *map(_cells, tables, tables.values())])
         .groupBy("table_id", "column_name")
         .agg(
             F.sum("weight").alias("row_count"),
@@ -72,10 +77,10 @@ def column_counts(spark: SparkSession, targets: Sequence[Target]) -> DataFrame:
     )
 
 
-def _cells(target: Target) -> DataFrame:
-    texts = {column.name: value_text(column.ref, column) for column in target.spec.columns}
-    cells = target.read().select(*named(texts)).unpivot([], None, "column_name", "value")
-    return cells.withColumns({"table_id": F.lit(str(target.spec.id)), "weight": F.lit(1)})
+def _cells(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    texts = {column.name: value_text(column.ref, column) for column in spec.columns}
+    cells = rows.select(*named(texts)).unpivot([], None, "column_name", "value")
+    return cells.withColumns({"table_id": F.lit(str(spec.id)), "weight": F.lit(1)})
 
 
 def _for_each_table(
@@ -86,16 +91,11 @@ def _for_each_table(
 ) -> list[Loaded]:
     """Decode the records and split them by topic once, so that each table reads only its own."""
     spark, passes = records.sparkSession, list(batched(specs, _TABLES_PER_PASS))
-    scratch = Scratch(spark)
-    saved = [
-        scratch.save(decode_jointly(records, tables).where(F.col("op").isin(*ops)), "topic")
-        for tables in passes
-    ]
-    decoded = {spec: rows for tables, rows in zip(passes, saved, strict=True) for spec in tables}
-    try:
+    with Scratch(spark) as scratch:
+        decoded = {}
+        for tables in passes:
+            rows = decode_jointly(records, tables).where(F.col("op").isin(*ops))
+            decoded |= dict.fromkeys(tables, scratch.save(rows, "topic"))
         return run_for_each(
             spark, specs, lambda spec: load(events_among(decoded[spec], spec), spec)
         )
-    finally:
-        for rows in saved:
-            scratch.drop(rows)

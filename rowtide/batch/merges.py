@@ -6,27 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.batch.capture import POSITION_MARK
+from rowtide.execution import cached
 from rowtide.functions import times
-from rowtide.functions.ordering import MERGE_ORDER
+from rowtide.functions.ordering import BROKER_POSITION, MERGE_ORDER
 from rowtide.operators import change_table
-from rowtide.operators.decode import CHANGES, events_of, row_image
-from rowtide.operators.latest import latest_per_key
+from rowtide.operators.decode import CHANGES, decode, events_of, row_image
+from rowtide.operators.latest import last_events, latest_per_key
 from rowtide.operators.pruning import skipping_older_files
+from rowtide.operators.validate import with_bad_columns
+from rowtide.plans.records import RECORD_COLUMNS
+from rowtide.storage.incremental import IncrementalTable, distinct_rows
 from rowtide.storage.targets import Target
 
 ARRIVAL_DAY_FEED = "arrival_day"
 
 
+class CastError(ValueError):
+    """A change holds a value that is not of its column's type."""
+
+
 def merge_arrival_days(records: DataFrame, target: Target) -> Target:
     """Merge changes one UTC day of arrival after the other; a later day always overwrites.
 
-    Each day is committed with its number, and the next run reads only the days after the last one.
-    So give it complete days.
+    Each day is committed with its number, and the next run goes on from the last one. That day may
+    not have been over, so its changes stay apart from the rows and are replaced by that run.
     """
     spec = target.spec
     if (last_day := target.table.current().marks.get(ARRIVAL_DAY_FEED)) is not None:
-        next_midnight = times.time_of_millis(F.lit((last_day + 1) * times.DAY_MS))
-        records = skipping_older_files(records.where(F.col("append_time") >= next_midnight))
+        midnight = times.time_of_millis(F.lit(last_day * times.DAY_MS))
+        records = skipping_older_files(records.where(F.col("append_time") >= midnight))
     dated = records.withColumn("_day", F.unix_date(F.col("append_time").cast("date")))
     daily_changes = latest_per_key(
         events_of(dated, spec, CHANGES),
@@ -34,7 +42,7 @@ def merge_arrival_days(records: DataFrame, target: Target) -> Target:
         MERGE_ORDER,
         [*row_image(spec), F.col("op").alias("_op"), "_day"],
     )
-    return target.merge_batches(daily_changes, ARRIVAL_DAY_FEED, "_day").compact()
+    return target.merge_batches(daily_changes, ARRIVAL_DAY_FEED, "_day").compact(keep_open=True)
 
 
 def merge_change_table(change_rows: DataFrame, target: Target) -> Target:
@@ -44,3 +52,26 @@ def merge_change_table(change_rows: DataFrame, target: Target) -> Target:
     if end := change_table.last_position(change_table.with_outcome(pending)):
         target.merge(change_table.last_changes(pending, target.spec), marks={POSITION_MARK: end})
     return target.compact()
+
+
+def merge_strictly(
+    records: DataFrame, target: Target, rejects_path: str, stop_on_error: bool = False
+) -> IncrementalTable:
+    """Merge each key's newest change, but let no bad value reach the target as a null.
+
+    Records with such a value go to the table of rejects, which is returned, with their raw content
+    and their ``bad_columns``. With ``stop_on_error`` the first of them raises ``CastError``
+    instead, and nothing is written.
+    """
+    spec = target.spec
+    changes = decode(records, spec).where(F.col("op").isin(*CHANGES))
+    with cached(with_bad_columns(changes, spec)) as checked:
+        bad = checked.where("bad_columns <> ''").select(*RECORD_COLUMNS, "bad_columns")
+        if stop_on_error and (first := bad.sort(*BROKER_POSITION).first()):
+            place = f"partition {first.partition_no}, offset {first.offset_no} of {first.topic}"
+            raise CastError(f"cannot cast {first.bad_columns} at {place}")
+        rejects = distinct_rows(records.sparkSession, rejects_path, bad.schema)
+        rejects.add(bad.distinct())
+        sound = checked.where("bad_columns = '' AND has_key")
+        target.merge(last_events(sound, spec, order=MERGE_ORDER)).compact()
+    return rejects

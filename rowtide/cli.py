@@ -7,7 +7,8 @@ import inspect
 import json
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Container, Sequence
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -17,9 +18,10 @@ from rowtide.execution import run_for_each
 from rowtide.jobs import all_jobs
 from rowtide.plans.tables import TableId
 from rowtide.session import build_session
-from rowtide.streaming.replication import Replication
+from rowtide.streaming.control import Control
 
-_RESTART_CHECK_SECONDS = 60
+_CONTROL_SECONDS = 5
+_CONTROL_CHECKS_PER_RESTART = 12
 
 log = logging.getLogger(__name__)
 
@@ -59,14 +61,15 @@ def replicate(arguments: argparse.Namespace) -> None:
     config = ReplicationConfig.load(arguments.config)
     replication = config.replication(_session(arguments))
     for name in arguments.replay:
-        replication.merges[_table(name, config, replication)].reset_positions()
+        replication.merges[_table(name, config, replication.targets)].reset_positions()
     if arguments.once:
         replication.catch_up()
         return
     try:
-        replication.resume()
         while True:
-            time.sleep(_RESTART_CHECK_SECONDS)
+            for _ in range(_CONTROL_CHECKS_PER_RESTART):
+                replication.resume()
+                time.sleep(_CONTROL_SECONDS)
             for failed in replication.restart_failed():
                 log.error("restarted %s after: %s", failed.job, failed.failure)
     finally:
@@ -74,25 +77,79 @@ def replicate(arguments: argparse.Namespace) -> None:
 
 
 def status(arguments: argparse.Namespace) -> None:
+    """Show each table's stored state, progress and last failure, also while it runs elsewhere."""
+    _, control = _control(arguments)
+    for table, each in sorted(control.status().items()):
+        print(f"{table}: {each.state}, {each.merged_flush} of {each.landed_flush} flushes merged")
+        if each.last_failure:
+            print("    last failure:", each.last_failure)
+
+
+def counts(arguments: argparse.Namespace) -> None:
     """Count each configured table's landed, quarantined and live rows."""
     replication = ReplicationConfig.load(arguments.config).replication(_session(arguments))
     replication.progress().orderBy("table_id").show(len(replication.targets), truncate=False)
 
 
+def add(arguments: argparse.Namespace) -> None:
+    """Have a running replication take up the tables that its file has gained."""
+    config, control = _control(arguments)
+    control.add(*config.specs(_session(arguments)))
+
+
+def pause(arguments: argparse.Namespace) -> None:
+    """Halt one table's merge. Its records go on landing, and its target stays readable."""
+    _steer(arguments, Control.pause)
+
+
+def resume(arguments: argparse.Namespace) -> None:
+    """Let a paused table merge again."""
+    _steer(arguments, Control.resume)
+
+
+def remove(arguments: argparse.Namespace) -> None:
+    """Take a table off the stored list. Its landing table and target are kept."""
+    _steer(arguments, Control.remove)
+
+
+def bootstrap(arguments: argparse.Namespace) -> None:
+    """Load a stopped table's landed snapshot rows, without reading its changes."""
+    config = ReplicationConfig.load(arguments.config)
+    replication = config.replication(_session(arguments))
+    replication.bootstrap(_table(arguments.table, config, replication.targets))
+
+
+def erase(arguments: argparse.Namespace) -> None:
+    """Erase a stopped table's deleted keys, and list the old folders that must be removed too."""
+    config = ReplicationConfig.load(arguments.config)
+    replication = config.replication(_session(arguments))
+    erasure = replication.erase_deleted(_table(arguments.table, config, replication.targets))
+    for folder in erasure.folders_to_remove:
+        print(folder)
+
+
 def resync(arguments: argparse.Namespace) -> None:
     """Rebuild a stopped target from its landing table, with the configured columns and order."""
     config = ReplicationConfig.load(arguments.config)
     replication = config.replication(_session(arguments))
-    replication.resync(_table(arguments.table, config, replication))
+    replication.resync(_table(arguments.table, config, replication.targets))
 
 
 def compact(arguments: argparse.Namespace) -> None:
     """Rewrite each stopped target as one segment, and list the folders that none needs any more."""
     spark = _session(arguments)
-    targets = ReplicationConfig.load(arguments.config).replication(spark).targets.values()
-    run_for_each(spark, targets, lambda target: target.deciding.compact())
-    for target in targets:
-        for folder in target.deciding.table.unused_folders():
+    replication = ReplicationConfig.load(arguments.config).replication(spark)
+
+    def compact_table(table: TableId) -> list[str]:
+        target = replication.targets[table].deciding
+        target.compact()
+        replication.targets[table].on_commit()
+        if arguments.keep_hours is not None:
+            replication.compact_landing(table, timedelta(hours=arguments.keep_hours))
+        return target.table.unused_folders() + replication.landing.log(table).table.unused_folders()
+
+    for folders in run_for_each(spark, replication.targets, compact_table):
+        for folder in folders:
             print(folder)
 
 
@@ -100,7 +157,7 @@ def export(arguments: argparse.Namespace) -> None:
     """Write a target's live rows to a new folder of plain Parquet files."""
     config = ReplicationConfig.load(arguments.config)
     replication = config.replication(_session(arguments))
-    target = replication.targets[_table(arguments.table, config, replication)]
+    target = replication.targets[_table(arguments.table, config, replication.targets)]
     target.read().write.parquet(arguments.path)
 
 
@@ -109,24 +166,29 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     parsers = {}
-    for command in (list_jobs, run, replicate, status, resync, compact, export):
+    on_table = (pause, resume, remove, bootstrap, resync, erase, export)
+    on_config = (replicate, status, counts, add, compact, *on_table)
+    for command in (list_jobs, run, *on_config):
         name, summary = command.__name__.removeprefix("list_"), command.__doc__
         parsers[name] = commands.add_parser(name, help=summary, description=summary)
         parsers[name].set_defaults(command=command)
+        if command in on_config:
+            parsers[name].add_argument("config", type=Path, help="TOML file of the replication")
+        if command in on_table:
+            parsers[name].add_argument("table")
 
     parsers["run"].add_argument("job", choices=all_jobs(), metavar="job")
     parsers["run"].add_argument("data_dir")
     parsers["run"].add_argument("parameters", nargs="*", type=_parameter, metavar="name=value")
     parsers["run"].add_argument("--save", metavar="PATH", help="write the result to a new folder")
     parsers["run"].add_argument("--rows", type=int, default=20, help="rows to show otherwise")
-    for name in ("replicate", "status", "resync", "compact", "export"):
-        parsers[name].add_argument("config", type=Path, help="TOML file of the replication")
     parsers["replicate"].add_argument("--once", action="store_true", help="catch up and exit")
     parsers["replicate"].add_argument(
         "--replay", action="append", default=[], metavar="TABLE", help="merge it from the start"
     )
-    parsers["resync"].add_argument("table")
-    parsers["export"].add_argument("table")
+    parsers["compact"].add_argument(
+        "--keep-hours", type=int, help="also shrink the landing tables to so many hours"
+    )
     parsers["export"].add_argument("path")
     return parser
 
@@ -146,8 +208,18 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(arguments.master)
 
 
-def _table(name: str, config: ReplicationConfig, replication: Replication) -> TableId:
+def _control(arguments: argparse.Namespace) -> tuple[ReplicationConfig, Control]:
+    config = ReplicationConfig.load(arguments.config)
+    return config, Control(_session(arguments), config.folder)
+
+
+def _steer(arguments: argparse.Namespace, action: Callable[[Control, TableId], None]) -> None:
+    config, control = _control(arguments)
+    action(control, _table(arguments.table, config, control.listed()))
+
+
+def _table(name: str, config: ReplicationConfig, known: Container[TableId]) -> TableId:
     table = TableId.parse(name, config.server, config.default_db)
-    if table not in replication.targets:
+    if table not in known:
         raise ConfigError(f"{table} is not replicated")
     return table

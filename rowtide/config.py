@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 from rowtide.functions.ordering import CHANGES_FIRST, LOG_ORDER, MERGE_ORDER, POSITION_ORDER
 from rowtide.plans.catalog import plan_replication
 from rowtide.plans.tables import ColumnSpec, TableId, TableSpec
-from rowtide.sources.topics import FlushLimits, KafkaTopics, RecordedTopics, Topics
+from rowtide.sources.topics import KafkaTopics, RecordedTopics, Topics
+from rowtide.streaming.landing import FlushLimits
 from rowtide.streaming.replication import Replication
 
 ORDERS = {
@@ -37,6 +38,7 @@ class ReplicationConfig:
     catalog: str | None = None
     order: str = "processing_time"
     cut_text: bool = False
+    target_schema: str | None = None
     flush: Mapping[str, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -60,6 +62,7 @@ class ReplicationConfig:
             order=ORDERS[self.order],
             cut_text=self.cut_text,
             limits=_build(FlushLimits, **self.flush),
+            target_schema=self.target_schema,
         )
 
     def topics(self, spark: SparkSession) -> Topics:
@@ -78,7 +81,9 @@ class ReplicationConfig:
                 unlisted.append(table)
         if unlisted and self.catalog:
             plan = plan_replication(unlisted, spark.read.parquet(self.catalog))
-            specs, unlisted = [*specs, *plan.described], plan.undescribed
+            if plan.reasons:
+                raise ConfigError("; ".join(f"{key}: {why}" for key, why in plan.reasons.items()))
+            specs, unlisted = [*specs, *plan.described], []
         if unfit := [*unlisted, *(spec.id for spec in specs if not spec.keys)]:
             raise ConfigError(f"no key columns are known for {', '.join(map(str, unfit))}")
         return specs

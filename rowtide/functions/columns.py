@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -40,6 +41,14 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, list(conditions) or [F.lit(True)])
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether some condition holds; false if there are none. Many still make a shallow tree."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+
+
 def none_null(values: Iterable[ColumnOrName]) -> Column:
     return all_of(F.isnotnull(value) for value in values)
 
@@ -62,3 +71,14 @@ def floor_to(number: ColumnOrName, step: int) -> Column:
 def floor_div(number: ColumnOrName, step: int) -> Column:
     """Integer division towards minus infinity."""
     return F.call_function("div", floor_to(number, step), F.lit(step))
+
+
+def rank_among(number: Column, ascending: Sequence[int]) -> Column:
+    """How many of the sorted integers are not above the number, by binary search."""
+    edges = F.from_json(F.lit(json.dumps(list(ascending))), "array<bigint>")
+    steps = [1 << bit for bit in reversed(range(len(ascending).bit_length() or 1))]
+
+    def advance(rank: Column, step: Column) -> Column:
+        return F.when(F.get(edges, rank + step - 1) <= number, rank + step).otherwise(rank)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -30,6 +30,16 @@ MERGE_ORDER: Order = (f"{_PROCESSING_TIME} + source_ts_ms", *SOURCE_POSITION, *B
 #: The same, for sources that send a numeric log position. Needs the ``source_pos`` column.
 POSITION_ORDER: Order = (f"{_PROCESSING_TIME} + source_pos", *SOURCE_POSITION, *BROKER_POSITION)
 
+#: The order of a change table's rows, in which a delete, an insert and an update at one position
+#: follow each other like that. Needs the ``total_order`` column.
+CHANGE_TABLE_ORDER: Order = (
+    "commit_lsn",
+    "change_lsn",
+    "total_order",
+    "instr('dcu', op)",
+    *BROKER_POSITION,
+)
+
 #: Put before an order, this lets snapshot rows fill a table while any change outranks them.
 CHANGES_FIRST: Order = ("op <> 'r'",)
 

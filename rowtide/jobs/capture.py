@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.batch.capture import PUBLISHED_SCHEMA, ChangeCapture, publish_snapshot
+from rowtide.batch.capture import ChangeCapture, publish_snapshot
 from rowtide.execution import small_table, union_all
 from rowtide.functions.columns import ColumnOrName
 from rowtide.functions.lsn import lsn_text
@@ -16,6 +16,7 @@ from rowtide.jobs.tables import CUSTOMERS, DEFAULT_DB, ORDERS, SERVER
 from rowtide.operators import change_table
 from rowtide.operators.decode import TOTAL_ORDER, both_images, decode, read_envelopes, row_image
 from rowtide.operators.monitor import stored_positions
+from rowtide.plans.records import RECORD_SCHEMA
 from rowtide.plans.tables import TableSpec
 from rowtide.sources.database import ExtractedDatabase, JdbcDatabase, SnapshotPoint
 
@@ -50,26 +51,36 @@ def snapshot_from_live_database(
     out_dir: str | None = None,
     jdbc_urls: Mapping[str, str] | None = None,
     jdbc_properties: Mapping[str, str] | None = None,
+    require_still: bool = True,
 ) -> DataFrame:
     """Snapshot the captured tables in parallel, at one log position per database.
 
     ``jdbc_urls`` maps database names to connections. Without it the ``src_`` extracts in
-    ``data_dir`` stand in for the shop database. Returns one row per published event.
+    ``data_dir`` stand in for the shop database. Connections read at different moments, so a
+    database whose log moved meanwhile is not published, unless ``require_still`` is switched off
+    because the changes since the position will be merged anyway.
+
+    Returns a row per published event, and for each listed table left out one with why ``skipped``.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    specs = inputs.plan().described
-    topics = {}
+    plan, topics = inputs.plan(), {}
+    specs = plan.described
     for db, url in (jdbc_urls or {}).items():
         database = JdbcDatabase(spark, url, jdbc_properties or {})
-        topics |= publish_snapshot(database, [spec for spec in specs if spec.id.db == db], folder)
+        own = [spec for spec in specs if spec.id.db == db]
+        topics |= publish_snapshot(database, own, folder, require_still)
     if not jdbc_urls:
         shop = _extracted_shop(inputs, specs)
         topics = publish_snapshot(shop, [spec for spec in specs if spec.id in shop.paths], folder)
 
-    published = [small_table(spark, [], PUBLISHED_SCHEMA), *(t.read() for t in topics.values())]
-    return read_envelopes(union_all(published)).select(
+    published = [small_table(spark, [], RECORD_SCHEMA), *(t.read() for t in topics.values())]
+    events = read_envelopes(union_all(published)).select(
         "topic", "record_key", "op", "source_ts_ms", "commit_lsn"
     )
+    unread = (spec.id for spec in specs if spec.id not in topics)
+    reasons = {**plan.reasons, **dict.fromkeys(unread, "there is no connection or extract for it")}
+    skipped = [(table.topic, reason) for table, reason in reasons.items()]
+    return union_all([events, small_table(spark, skipped, "topic string, skipped string")])
 
 
 def capture_change_table(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.jobs.tables import CUSTOMERS, DEFAULT_DB, ORDERS, SERVER
+from rowtide.operators.discovery import declared_scales
 from rowtide.plans.catalog import ReplicationPlan, listed_tables, plan_replication
 from rowtide.plans.records import RECORD_SCHEMA
 from rowtide.plans.tables import TableId
@@ -63,7 +64,10 @@ class Inputs(Extracts):
         return listed_tables(self.read("captured_tables"), SERVER, DEFAULT_DB)
 
     def plan(self) -> ReplicationPlan:
-        return plan_replication(self.captured(), self.read("source_columns"))
+        catalog = self.read("source_columns")
+        return plan_replication(
+            self.captured(), catalog, lambda table: declared_scales(self.records, table)
+        )
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

@@ -11,8 +11,10 @@ from rowtide.jobs.inputs import Inputs, output_folder
 from rowtide.jobs.tables import CUSTOMERS, REPLICATED_TABLES, SERVER
 from rowtide.operators import discovery
 from rowtide.operators.decode import both_images, decode, decode_keys
+from rowtide.operators.definitions import table_definitions, with_image_counts
 from rowtide.operators.validate import rejected, value_problems, with_reason
 from rowtide.plans.records import POSITION
+from rowtide.storage.scratch import stored
 from rowtide.storage.table import ParquetTable
 
 
@@ -76,3 +78,18 @@ def schema_drift_vs_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns that tables have gained or lost since the catalog was read."""
     inputs = Inputs(spark, data_dir)
     return discovery.drift_from_catalog(inputs.records, inputs.read("source_columns"), SERVER)
+
+
+def table_definition_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the announced table definitions, and count the row images that do not fit theirs."""
+    records = Inputs(spark, data_dir).records
+    return with_image_counts(stored(table_definitions(records, SERVER)), records).select(
+        "table_id",
+        "valid_from_ms",
+        "valid_to_ms",
+        "change_type",
+        "added_columns",
+        "dropped_columns",
+        "records",
+        "misfits",
+    )

@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.batch.landing import CommittedLanding
-from rowtide.functions.ordering import BROKER_POSITION
 from rowtide.jobs.inputs import Inputs, output_folder
 from rowtide.jobs.tables import CUSTOMERS
 from rowtide.operators.counting import count_records
 from rowtide.plans.records import PARTITION, POSITION
-from rowtide.sources.topics import FlushLimits, KafkaTopics, StartOffsets
-from rowtide.streaming.landing import UNROUTED, Landing, text_copy
-from rowtide.streaming.stateful import first_seen
+from rowtide.sources.topics import KafkaTopics, StartOffsets
+from rowtide.streaming.landing import FlushLimits, Landing, LandingJob, TextCopy
 
 
 def land_topics(
@@ -31,11 +29,11 @@ def land_topics(
     Returns each landed record once, with its landing table or null.
     """
     inputs, landing = Inputs(spark, data_dir), Landing(spark, output_folder(spark, out_dir))
-    limits = FlushLimits(flush_records, flush_seconds, flush_bytes)
-    landing.job(inputs.topics.stream(limits=limits), inputs.captured(), limits).catch_up()
-    landed = landing.read().select(
+    tables, limits = inputs.captured(), FlushLimits(flush_records, flush_seconds, flush_bytes)
+    LandingJob(landing, inputs.topics.stream(), tables, limits).catch_up()
+    landed = landing.read(tables).select(
         *POSITION,
-        F.nullif("landing_table", F.lit(UNROUTED)).alias("landing_table"),
+        "landing_table",
         "record_key",
         F.octet_length("record_content").cast("long").alias("content_bytes"),
     )
@@ -57,11 +55,10 @@ def land_from_live_broker(
     inputs, landing = Inputs(spark, data_dir), Landing(spark, output_folder(spark, out_dir))
     broker = KafkaTopics(spark, bootstrap_servers) if bootstrap_servers else inputs.topics
     subscription = replace(broker, start_offsets=start_offsets or {})
-    tables, limits = inputs.captured(), FlushLimits()
-    records = subscription.stream([table.topic for table in tables], limits)
-    landing.job(records, tables, limits).catch_up()
+    tables = inputs.captured()
+    LandingJob(landing, subscription.stream([table.topic for table in tables]), tables).catch_up()
     return count_records(
-        landing.read(),
+        landing.read(tables),
         ["landing_table", *PARTITION],
         first_offset=(F.min, "offset_no"),
         last_offset=(F.max, "offset_no"),
@@ -83,11 +80,11 @@ def tee_topic_to_text(spark: SparkSession, data_dir: str, out_dir: str | None =
     The text branch follows the landing table, so the two cannot disagree. Returns the hash of each
     distinct line in the files and how often it occurs.
     """
-    folder, limits = output_folder(spark, out_dir), FlushLimits()
-    records = Inputs(spark, data_dir).topics.stream([CUSTOMERS.topic], limits)
+    folder = output_folder(spark, out_dir)
+    records = Inputs(spark, data_dir).topics.stream([CUSTOMERS.topic])
     landing = Landing(spark, f"{folder}/landing")
-    landing.job(first_seen(records, BROKER_POSITION), [CUSTOMERS.id], limits).catch_up()
-    text = text_copy(landing.stream(CUSTOMERS.id), f"{folder}/text")
-    text.catch_up()
+    LandingJob(landing, records, [CUSTOMERS.id], once=True).catch_up()
+    text = TextCopy(spark, landing.stream(CUSTOMERS.id), f"{folder}/text")
+    text.job.catch_up()
     by_hash = text.read().groupBy(F.sha2("line", 256).alias("line_sha256"))
     return by_hash.agg(F.count("*").alias("occurrences"))

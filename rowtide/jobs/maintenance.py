@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.batch.erasure import erase_deleted
+from rowtide.batch.landing import compact_log
 from rowtide.functions.ordering import BROKER_POSITION
 from rowtide.functions.times import time_literal
 from rowtide.jobs.inputs import EXTRACTED_AT_MS, Inputs, output_folder
 from rowtide.jobs.tables import CUSTOMERS, ORDERS
 from rowtide.operators.audit import absent_from_snapshot
-from rowtide.operators.decode import CHANGES, events_of, of_tables
+from rowtide.operators.decode import CHANGES, events_of
 from rowtide.operators.encode import as_landed, rows_to_records
 from rowtide.operators.merge import undoing
 from rowtide.operators.reconcile import compare_ranges, repair_changes, with_ranges_reloaded
-from rowtide.operators.retention import compacted
-from rowtide.plans.records import RECORD_SCHEMA
+from rowtide.storage.log import RecordLog
+from rowtide.storage.ranges import intervals_from
 from rowtide.storage.scratch import Scratch
 from rowtide.storage.table import ParquetTable
 from rowtide.storage.targets import Target
+from rowtide.streaming.landing import Landing
 
 
 def rollback_orders(
@@ -60,12 +63,14 @@ def reload_order_ranges(
 
     Unlike a merge of repair events, this also removes repeated rows.
     """
-    inputs, scratch = Inputs(spark, data_dir), Scratch(spark)
+    inputs = Inputs(spark, data_dir)
     target = Target(spark, output_folder(spark, out_dir), ORDERS).create(inputs.path("brz_orders"))
-    source, held = inputs.read("src_orders"), target.read()
-    stale = scratch.save(compare_ranges(source, held, ORDERS, width).where("NOT in_sync"))
-    target.replace(with_ranges_reloaded(source, held, ORDERS, width, stale))
-    scratch.drop(stale)
+    source = inputs.read("src_orders")
+    with Scratch(spark) as scratch:
+        compared = compare_ranges(source, target.read(), ORDERS, width)
+        stale = scratch.save(compared.where("NOT in_sync"))
+        reload = partial(with_ranges_reloaded, source, spec=ORDERS, width=width, ranges=stale)
+        target.rewrite(intervals_from(stale, "range_start", width), reload)
     return target.read()
 
 
@@ -82,11 +87,8 @@ def compact_landing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_hours: int = 48
 ) -> DataFrame:
     """Shrink the customers' landing table to its recent records and each id's last older event."""
-    records = of_tables(Inputs(spark, data_dir).records, [CUSTOMERS])
-    newest = records.select(F.max("append_time")).first()[0]
-    horizon = newest and newest - timedelta(hours=keep_hours)
-    landing = ParquetTable(spark, output_folder(spark, out_dir))
-    landing.replace(compacted(records, CUSTOMERS, horizon))
+    landing = _customers_landing(Inputs(spark, data_dir), output_folder(spark, out_dir))
+    horizon = compact_log(landing, CUSTOMERS, timedelta(hours=keep_hours))
     is_recent = (F.col("append_time") >= time_literal(horizon)).alias("is_recent")
     return landing.read().select(*BROKER_POSITION, "append_time", "record_key", is_recent)
 
@@ -96,7 +98,12 @@ def erase_deleted_customers(
 ) -> DataFrame:
     """Remove every record and replica row of deleted customers, and report what was removed."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    landing = ParquetTable(spark, f"{folder}/landing")
-    landing.create(RECORD_SCHEMA, inputs.path("topic_records"))
+    landing = _customers_landing(inputs, folder)
     target = Target(spark, f"{folder}/target", CUSTOMERS).create(inputs.path("brz_customers"))
-    return erase_deleted(landing, target, ParquetTable(spark, f"{folder}/erased"))
+    return erase_deleted(landing, target, ParquetTable(spark, f"{folder}/erasures")).erased
+
+
+def _customers_landing(inputs: Inputs, folder: str) -> RecordLog:
+    """The landing table in the folder, as a replication lays it out, or else the input."""
+    landing = Landing(inputs.spark, f"{folder}/landing")
+    return landing.log(CUSTOMERS.id).start_from(inputs.path("topic_records"))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.batch.merges import merge_arrival_days, merge_change_table
-from rowtide.execution import cached
+from rowtide.batch.merges import merge_arrival_days, merge_change_table, merge_strictly
+from rowtide.execution import cached, union_all
 from rowtide.functions.ordering import BROKER_POSITION, MERGE_ORDER, POSITION_ORDER, Order
 from rowtide.jobs.inputs import Inputs, output_folder
 from rowtide.jobs.loads import FIRST_LOAD
@@ -45,7 +45,8 @@ def merge_orders_daily_batches(
 ) -> DataFrame:
     """Merge the orders' changes one arrival day after the other; a later day always overwrites.
 
-    Each day is committed with its number, and a restart goes on after the last one.
+    Each day is committed with its number, and a restart goes on from the last one, which may have
+    grown.
     """
     inputs = Inputs(spark, data_dir)
     target = Target(spark, output_folder(spark, out_dir), ORDERS).create(inputs.path("brz_orders"))
@@ -77,6 +78,25 @@ def merge_change_table_direct(
     return merge_change_table(inputs.read("customers_ct"), target).read()
 
 
+def merge_with_strict_casts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_on_error: bool = False
+) -> DataFrame:
+    """Merge the orders' changes, and set aside those with a bad value instead of merging a null.
+
+    With ``stop_on_error`` such a change fails the batch and the target stays as it was. Returns the
+    target's rows and the rejected records, told apart by ``kind``.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    target = Target(spark, f"{folder}/target", ORDERS).create(inputs.path("brz_orders"))
+    rejects = merge_strictly(inputs.records, target, f"{folder}/rejects", stop_on_error)
+    return union_all(
+        [
+            target.read().selectExpr("'target' AS kind", "*"),
+            rejects.read().selectExpr("'rejected' AS kind", *BROKER_POSITION, "bad_columns"),
+        ]
+    )
+
+
 def merge_action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what a merge would do to each changed order, without writing anything."""
     inputs = Inputs(spark, data_dir)

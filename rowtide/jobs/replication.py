@@ -3,23 +3,33 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.batch.chain import replicate_table
+from rowtide.batch.loads import count_values
 from rowtide.execution import run_for_each, small_table, union_all
-from rowtide.functions.columns import named
+from rowtide.functions.columns import named, quoted
 from rowtide.functions.ordering import LOG_ORDER, MERGE_ORDER, SNAPSHOT_THEN_CHANGES
-from rowtide.jobs.inputs import Inputs, output_folder
+from rowtide.jobs.inputs import EXTRACTED_AT_MS, Inputs, output_folder
 from rowtide.jobs.tables import CUSTOMERS, ORDERS, PARCELS, PRODUCTS, REPLICATED_TABLES, SHOP_TABLES
-from rowtide.operators.decode import CHANGES
+from rowtide.operators.decode import CHANGES, events_of
+from rowtide.operators.joins import lookup
+from rowtide.sources.database import ExtractedDatabase, SnapshotPoint
+from rowtide.storage.names import DEFAULT_TARGET_SCHEMA, unnameable
+from rowtide.storage.table import ParquetTable
 from rowtide.storage.targets import GuardedTarget, Target
 from rowtide.streaming.evolution import WideningMerge
 from rowtide.streaming.job import State, StreamJob
 from rowtide.streaming.merge import batch_wise_merge, guarded_merge
 from rowtide.streaming.replication import Replication
 
+_VIEW_COLUMNS = (
+    "table_id string, target_name string, column_name string, column_no int, column_type string"
+)
 _SHOP_COLUMNS = (
     "first_name",
     "last_name",
@@ -47,6 +57,63 @@ def replicate_database(spark: SparkSession, data_dir: str, out_dir: str | None =
     return rows.select("table_name", F.col("key").alias("id"), *_SHOP_COLUMNS)
 
 
+def replicate_from_source(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, ts_ms: int = EXTRACTED_AT_MS
+) -> DataFrame:
+    """Take customers from their snapshot and change table through a topic and landing to a target.
+
+    Returns each live row with its deciding event and the number of its events in the landing table.
+    """
+    inputs = Inputs(spark, data_dir)
+    extract = {CUSTOMERS.id: inputs.path("src_customers")}
+    replication = replicate_table(
+        ExtractedDatabase(spark, extract, SnapshotPoint(None, ts_ms)),
+        CUSTOMERS,
+        spark.read.parquet(inputs.path("customers_ct")),
+        inputs.read("commit_times"),
+        output_folder(spark, out_dir),
+    )
+    landed = events_of(replication.landing.log(CUSTOMERS.id).read(), CUSTOMERS.only())
+    counts = landed.groupBy("key.id").agg(F.count("*").alias("events_landed"))
+    deciding = {"op": "_op", "commit_lsn": "_order.commit_lsn", "source_ts_ms": "_source_ts_ms"}
+    return replication.targets[CUSTOMERS.id].read(*named(deciding)).join(counts, "id")
+
+
+def publish_named_targets(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schema: str = DEFAULT_TARGET_SCHEMA,
+) -> DataFrame:
+    """Replicate every captured table into a view ``<schema>.<table>`` that plain SQL can query.
+
+    Listed tables that get no view go, with the reason, to the table ``unpublished``. Returns each
+    view's columns with their types and counts, as read through its name.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    plan = inputs.plan()
+    keyless = {spec.id: "it has no key" for spec in plan.described if not spec.keys}
+    reasons = {**plan.reasons, **keyless, **unnameable(spec.id for spec in plan.keyed)}
+    listed = [(str(table), reason) for table, reason in reasons.items()]
+    unpublished = small_table(spark, listed, "table_id string, reason string")
+    ParquetTable(spark, f"{folder}/unpublished").replace(unpublished)
+
+    specs = [spec for spec in plan.keyed if spec.id not in reasons]
+    Replication(spark, inputs.topics, specs, folder, target_schema=schema).catch_up()
+    views = {spec: spark.table(f"{quoted(schema)}.{quoted(spec.id.name)}") for spec in specs}
+    columns = small_table(
+        spark,
+        [
+            (str(spec.id), f"{schema}.{spec.id.name}", name, number, data_type)
+            for spec, view in views.items()
+            for number, (name, data_type) in enumerate(view.dtypes, 1)
+        ],
+        _VIEW_COLUMNS,
+    )
+    counted = lookup(columns, count_values(spark, views), ["table_id", "column_name"])
+    return counted.drop("table_id")
+
+
 def replicate_parcels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replicate parcels, a table with a two-column key and the full range of source types."""
     records, folder = Inputs(spark, data_dir).topics.stream(), output_folder(spark, out_dir)
@@ -67,15 +134,17 @@ def stream_merge_customers(
 
 
 def stream_merge_orders_unguarded(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = 2 << 30
 ) -> DataFrame:
     """Merge each micro-batch of order changes into a copy of the replica, the later batch winning.
 
-    Nothing is remembered per key, so this is the cheaper merge where events arrive in order.
+    Nothing is remembered per key, so this is the cheaper merge where events arrive in order. The
+    cuts between batches decide the result, so they follow ``batch_bytes`` and not the cluster.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
     target = Target(spark, f"{folder}/target", ORDERS).create(inputs.path("brz_orders"))
-    batch_wise_merge(inputs.topics.stream(), target, folder).catch_up()
+    records = replace(inputs.topics, batch_bytes=batch_bytes).stream()
+    batch_wise_merge(records, target, folder).catch_up()
     return target.compact().read()
 
 
@@ -84,10 +153,10 @@ def stream_merge_with_new_column(
 ) -> DataFrame:
     """Replicate customers while the source gains columns, and return them with their phone."""
     records, folder = Inputs(spark, data_dir).topics.stream(), output_folder(spark, out_dir)
-    target = GuardedTarget(spark, f"{folder}/target", CUSTOMERS, LOG_ORDER)
-    WideningMerge(records, target, folder).job.catch_up()
-    phone = F.col("phone") if "phone" in target.spec.names else F.lit(None)
-    return target.read().select(*CUSTOMERS.names, phone.cast("string").alias("phone"))
+    merge = WideningMerge(records, CUSTOMERS, folder)
+    merge.job.catch_up()
+    phone = F.col("phone") if "phone" in merge.added_columns else F.lit(None)
+    return merge.read().select(*CUSTOMERS.names, phone.cast("string").alias("phone"))
 
 
 def reset_offsets_and_replay(
@@ -110,17 +179,19 @@ def job_lifecycle_status(
     """Take each captured table's job through its life cycle, and report its state and progress.
 
     A job is created suspended, catches up, and is resumed, paused, restarted and stopped. A listed
-    table that has no definition is reported as failed.
+    table that has no definition has no job, and is reported as undefined.
     """
     inputs = Inputs(spark, data_dir)
     listed = inputs.captured()
     specs = [spec for spec in REPLICATED_TABLES if spec.id in listed]
-    replication = Replication(spark, inputs.topics, specs, output_folder(spark, out_dir))
-    replication.landing_job.catch_up()
+    folder = output_folder(spark, out_dir)
+    replication = Replication(spark, inputs.topics, [*listed, *specs], folder)
+    run_for_each(spark, set(replication.landing_jobs.values()), StreamJob.catch_up)
 
     merges = replication.merges
     outcomes = dict(zip(merges, run_for_each(spark, merges.values(), _cycle), strict=True))
-    undefined = (State.FAILED, State.FAILED, "the table has no definition")
+    replication.stop()
+    undefined = (State.UNDEFINED, State.UNDEFINED, None)
     jobs = small_table(
         spark,
         [(str(table), *outcomes.get(table, undefined)) for table in listed],

@@ -32,12 +32,13 @@ def definitions() -> dict[str, str]:
     """A self-contained statement for each job that has one, by job name."""
     statements = (entry for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
     return {
-        entry.name.removesuffix(".sql"): _with_shared(entry.read_text("utf-8"))
+        entry.name.removesuffix(".sql"): with_shared(entry.read_text("utf-8"))
         for entry in sorted(statements, key=lambda entry: entry.name)
     }
 
 
-def _with_shared(statement: str) -> str:
+def with_shared(statement: str) -> str:
+    """The statement after those shared subqueries that it needs."""
     parts = [f"job_result AS (\n{statement})"]
     for name in reversed(_SHARED):
         if any(re.search(rf"(FROM|JOIN) {name}\b", part) for part in parts):

@@ -30,11 +30,11 @@ def stream_current_stock(
 
 
 def stream_dedupe_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, remember_for: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Turn the at-least-once topics into a table that holds each source change exactly once."""
     records = Inputs(spark, data_dir).topics.stream()
-    events = distinct_events(records, REPLICATED_TABLES, remember_for)
+    events = distinct_events(records, REPLICATED_TABLES)
     clean = FileJob("distinct events", events, output_folder(spark, out_dir), compression="zstd")
     clean.catch_up()
     return clean.read().select("topic", "key_text", *CHANGE_IDENTITY)
@@ -82,13 +82,21 @@ def stream_orders_view(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_match_orders_to_parcels(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, within_hours: int = 72
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    within_hours: int = 72,
+    salts: int = 4,
 ) -> DataFrame:
-    """Match new orders with the parcels that the depot created for them within a time limit."""
+    """Match new orders with the parcels that the depot created for them within a time limit.
+
+    One order's parcels are spread over ``salts`` tasks. It is part of the stream's state, so choose
+    it for the cluster before the first run and keep it.
+    """
     records = Inputs(spark, data_dir).topics.stream()
     orders = _creations(records, ORDERS).toDF("order_id", "earlier_ms")
     parcels = _creations(records, PARCELS).toDF("order_id", "parcel_no", "later_ms")
-    pairs = matched_within(orders, parcels, "order_id", within_hours * HOUR_MS).selectExpr(
+    pairs = matched_within(orders, parcels, "order_id", within_hours * HOUR_MS, salts).selectExpr(
         "order_id", "earlier_ms AS order_ts_ms", "parcel_no", "later_ms - earlier_ms AS wait_ms"
     )
     matches = FileJob("orders and parcels", pairs, output_folder(spark, out_dir))

@@ -20,7 +20,7 @@ from rowtide.operators.latest import first_copies, latest_per_key
 from rowtide.operators.sliced_window import SlicedWindow, previous, running_max
 from rowtide.plans.records import POSITION
 from rowtide.plans.tables import TableSpec
-from rowtide.storage.scratch import Scratch
+from rowtide.storage.scratch import stored
 
 
 def continuity_breaks(events: DataFrame, spec: TableSpec) -> DataFrame:
@@ -97,7 +97,7 @@ def overtaken(changes: DataFrame, spec: TableSpec) -> DataFrame:
 def absent_from_snapshot(events: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys that the log shows as live although the latest snapshot did not hold them."""
     keys, committed = spec.keys_in("key"), F.col("source_ts_ms")
-    last = Scratch(events.sparkSession).save(
+    last = stored(
         latest_per_key(
             events.where(committed.isNotNull()),
             keys,
@@ -115,7 +115,7 @@ def absent_from_snapshot(events: DataFrame, spec: TableSpec) -> DataFrame:
 def undelivered(change_rows: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """A change table's changes that the topic lacks: ``lost`` behind its head, else ``pending``."""
     identity = ["commit_lsn", "change_lsn", "op", "key"]
-    delivered = Scratch(changes.sparkSession).save(changes.select(*identity))
+    delivered = stored(changes.select(*identity))
     made = change_table.with_outcome(change_rows).select(
         *change_table.position_columns(),
         F.col("_op").alias("op"),

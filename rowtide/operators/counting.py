@@ -1,4 +1,4 @@
-"""Exact counts of distinct records without shuffling every record."""
+"""Telling records from their copies without shuffling every record."""
 
 from __future__ import annotations
 
@@ -8,7 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import ColumnOrName
-from rowtide.plans.records import PARTITION
+from rowtide.operators.joins import broadcast_if_small
+from rowtide.plans.records import PARTITION, POSITION
+
+_WORD = "shiftright(offset_no, 6)"
+_BIT = "shiftleft(1L, int(offset_no & 63))"
 
 #: ``F.min`` or ``F.max``, and the value to take it of.
 Extreme = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
@@ -20,13 +24,32 @@ def count_records(rows: DataFrame, by: Sequence[str], **extremes: Extreme) -> Da
     Offsets are dense, so each task packs 64 of them into a word of bits. Copies of a record set the
     same bit, and only words are shuffled.
     """
-    word = F.shiftright("offset_no", 6)
-    bit = F.expr("shiftleft(1L, int(offset_no & 63))")
-    words = rows.groupBy(*dict.fromkeys([*by, *PARTITION]), word).agg(
-        F.bit_or(bit).alias("_bits"),
+    words = rows.groupBy(*dict.fromkeys([*by, *PARTITION]), F.expr(_WORD)).agg(
+        F.bit_or(F.expr(_BIT)).alias("_bits"),
         *(function(value).alias(name) for name, (function, value) in extremes.items()),
     )
     return words.groupBy(*by).agg(
         F.sum(F.bit_count("_bits")).alias("records"),
         *(function(name).alias(name) for name, (function, _) in extremes.items()),
     )
+
+
+def offset_words(records: DataFrame) -> DataFrame:
+    """Per partition and ``word`` of 64 offsets, the ``bits`` of those that are present."""
+    words = records.groupBy(*PARTITION, F.expr(_WORD).alias("word"))
+    return words.agg(F.bit_or(F.expr(_BIT)).alias("bits"))
+
+
+def without_offsets(records: DataFrame, words: DataFrame) -> DataFrame:
+    """The records whose bit is not set in the distinct ``offset_words``."""
+    placed = records.withColumn("word", F.expr(_WORD))
+    checked = placed.join(broadcast_if_small(words), [*PARTITION, "word"], "left")
+    return checked.where(f"bits IS NULL OR bits & {_BIT} = 0").select(records.columns)
+
+
+def without_copies(records: DataFrame) -> DataFrame:
+    """Each record once. Positions are counted first, so only repeated contents are shuffled."""
+    repeated = records.groupBy(*POSITION).count().where("count > 1").drop("count")
+    repeated, on = broadcast_if_small(repeated), list(POSITION)
+    once = records.join(repeated, on, "left_semi").distinct()
+    return records.join(repeated, on, "left_anti").unionByName(once)

@@ -48,6 +48,8 @@ HEADER = {
 }
 SOURCE_POS = {"source_pos": Field("payload.source.pos", LongType())}
 TOTAL_ORDER = {"total_order": Field("payload.transaction.total_order", LongType())}
+#: What some orders need beyond the header.
+ORDER_FIELDS = SOURCE_POS | TOTAL_ORDER
 
 
 def of_tables(records: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:

@@ -10,8 +10,9 @@ from rowtide.execution import union_all
 from rowtide.functions.columns import named
 from rowtide.operators.counting import count_records
 from rowtide.operators.decode import Field, read_envelopes
-from rowtide.operators.parsing import parse
+from rowtide.operators.parsing import json_list
 from rowtide.plans.records import POSITION
+from rowtide.plans.tables import TableId
 
 _KINDS = ("nulls", "strings", "numbers", "booleans", "nested")
 _ANY_AFTER_IMAGE = {"after": Field("payload.after", MapType(StringType(), VariantType()))}
@@ -69,7 +70,7 @@ def schema_versions(records: DataFrame) -> DataFrame:
     )
     return (
         versions.withColumn("image", F.explode(_after_images(F.col("block"))))
-        .withColumn("columns", _json_list(F.col("image.fields"), _DESCRIPTION))
+        .withColumn("columns", json_list(F.col("image.fields"), _DESCRIPTION))
         .drop("block", "image")
     )
 
@@ -125,20 +126,20 @@ def drift_from_catalog(records: DataFrame, catalog: DataFrame, server: str) -> D
     )
 
 
-def description_of(content: Column, column_name: Column) -> Column:
-    """What one record's schema block says about a column, or null."""
-    image = F.get(_after_images(F.get_json_object(content, "$.schema.fields")), 0)
-    columns = _json_list(image["fields"], _DESCRIPTION)
-    return F.get(F.filter(columns, lambda described: described["field"] == column_name), 0)
+def declared_scales(records: DataFrame, table: TableId) -> dict[str, set[int]]:
+    """The scales that a table's schema blocks give each of its decimal columns."""
+    versions = schema_versions(records.where(F.col("topic") == table.topic))
+    scale = F.col("parameters.scale").try_cast("int")
+    columns = versions.select(F.inline("columns")).groupBy("field").agg(F.collect_set(scale))
+    return {name: set(scales) for name, scales in columns.collect()}
+
+
+def image_columns(block: Column) -> Column:
+    """The descriptions of the after image's columns, from the text of a schema block's fields."""
+    return json_list(F.get(_after_images(block), 0)["fields"], _DESCRIPTION)
 
 
 def _after_images(block: Column) -> Column:
     """A list of at most one item: the block's first entry for the after image."""
-    entries = _json_list(block, "field string, fields string")
+    entries = json_list(block, "field string, fields string")
     return F.slice(F.filter(entries, lambda entry: entry["field"] == "after"), 1, 1)
-
-
-def _json_list(text: Column, item_schema: str) -> Column:
-    """The items of a JSON list, each parsed by itself, so that an odd one spoils no other."""
-    items = F.when(text.startswith("["), parse(text, "array<string>"))
-    return F.transform(items, lambda item: parse(item, item_schema))

@@ -64,7 +64,7 @@ def keys_sharing_a_value(events: DataFrame, spec: TableSpec, column: str) -> Dat
     holdings = events.withColumn("text", F.explode(in_both_images)).select(
         F.col(f"key.{key.ref}").alias("member"), token.alias("token")
     )
-    members = Scratch(events.sparkSession).save(connected_members(holdings))
+    members = connected_members(holdings)
     groups = members.groupBy("component").agg(
         F.min("member").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -79,9 +79,14 @@ def key_change_chains(changes: DataFrame, spec: TableSpec) -> DataFrame:
     A key change is a delete and a create at the same log position. Of a key's several links the
     latest counts, then the one to the greatest key.
     """
+    with Scratch(changes.sparkSession) as scratch:
+        return follow_links(_key_changes(changes, spec, scratch)).toDF("old_id", "final_id", "hops")
+
+
+def _key_changes(changes: DataFrame, spec: TableSpec, scratch: Scratch) -> DataFrame:
     (key,) = spec.keys_in("key")
     position = ["commit_lsn", "change_lsn"]
-    halves = Scratch(changes.sparkSession).save(
+    halves = scratch.save(
         changes.where(F.col("op").isin("c", "d") & none_null(position))
         .select(*position, "op", F.col(key).alias("id"))
         .distinct()
@@ -94,10 +99,9 @@ def key_change_chains(changes: DataFrame, spec: TableSpec) -> DataFrame:
         .select(*position, F.col("id").alias("destination"), place.alias("place"))
         .where("place <= 2")
     )
-    links = latest_per_key(
+    return latest_per_key(
         lookup(deleted, created, position, "inner").where("origin <> destination"),
         ["origin"],
         (*position, "destination"),
         ["origin", "destination"],
     )
-    return follow_links(links).toDF("old_id", "final_id", "hops")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.ordering import LOG_ORDER
 from rowtide.operators.decode import row_image
-from rowtide.operators.joins import salted_lookup
+from rowtide.operators.joins import lookup, salted_lookup
 from rowtide.operators.latest import earliest_per_key, latest_per_key
 from rowtide.operators.reconcile import compare_by_key
 from rowtide.plans.tables import TableSpec
@@ -31,8 +31,8 @@ def apply_changes(target: DataFrame, changes: DataFrame, spec: TableSpec) -> Dat
     one if there is none. A change with ``_cleared`` set stands for a delete followed by itself.
 
     This is a left join plus the inserts rather than one full outer join, which Spark can neither
-    broadcast nor split. With a small batch only the target's key column is ever shuffled. The
-    changes are read twice, so they should be stored or cached.
+    broadcast nor split. With a small batch nothing of the target is shuffled but the keys that
+    match. The changes are read more than once, so they should be stored or cached.
     """
     row = F.struct(*spec.refs)
     packed = with_cleared_flag(changes).select(*spec.key_refs, row.alias("_new"), "_op", "_cleared")
@@ -41,7 +41,9 @@ def apply_changes(target: DataFrame, changes: DataFrame, spec: TableSpec) -> Dat
         .where("_cleared IS NOT TRUE")
         .select(F.coalesce("_new", row).alias("_new"))
     )
-    present = target.select(*spec.key_refs).distinct().withColumn("_present", F.lit(True))
+    held, changed = target.select(*spec.key_refs), changes.select(*spec.key_refs)
+    present = lookup(held, changed, spec.key_names, "left_semi").distinct()
+    present = present.withColumn("_present", F.lit(True))
     inserted = (
         packed.join(present, spec.key_names, "left")
         .where("_op <> 'd' AND (_cleared OR _present IS NULL)")

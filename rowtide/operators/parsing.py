@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from rowtide.functions.columns import ColumnOrName
 
+# Field names that no text can foresee, and so none can forge.
+_ITEMS, _MARKER, _FLAW = (f"_{name}_{secrets.token_hex(8)}" for name in ("items", "marker", "flaw"))
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_flaw",
+    "columnNameOfCorruptRecord": _FLAW,
 }
 
 
@@ -20,6 +25,12 @@ def parse(text: ColumnOrName, schema: DataType | str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
+def json_list(text: Column, item_schema: str) -> Column:
+    """The items of a JSON list, each parsed by itself, so that an odd one spoils no other."""
+    items = F.when(text.startswith("["), parse(text, "array<string>"))
+    return F.transform(items, lambda item: parse(item, item_schema))
+
+
 def with_json_object(
     rows: DataFrame, text: str, schema: StructType, name: str, keep_malformed: bool
 ) -> DataFrame:
@@ -30,13 +41,13 @@ def with_json_object(
     parser flags broken syntax and mistyped fields alike; the few flagged texts are parsed again
     without fields, where only syntax can fail.
     """
-    wrapped = F.concat(F.lit('{"_items":['), text, F.lit(',{"_is_marker":true}]}'))
-    item = StructType([*schema]).add("_is_marker", "boolean")
-    wrapper = StructType().add("_items", ArrayType(item)).add("_flaw", "string")
+    wrapped = F.concat(F.lit('{"' + _ITEMS + '":['), text, F.lit(',{"' + _MARKER + '":true}]}'))
+    item = StructType([*schema]).add(_MARKER, "boolean")
+    wrapper = StructType().add(_ITEMS, ArrayType(item)).add(_FLAW, "string")
 
-    is_one_value = F.expr("size(_items) = 2 AND get(_items, 1)._is_marker")
-    has_valid_syntax = F.isnull("_flaw") | parse("_flaw", "_flaw string")["_flaw"].isNull()
-    value = F.get("_items", 0)
+    is_one_value = F.expr(f"size({_ITEMS}) = 2 AND get({_ITEMS}, 1).{_MARKER}")
+    has_valid_syntax = F.isnull(_FLAW) | parse(_FLAW, f"{_FLAW} string")[_FLAW].isNull()
+    value = F.get(_ITEMS, 0)
     if_object = F.when(is_one_value & value.isNotNull() & has_valid_syntax, F.array(value))
 
     # Catalyst would copy a projected parse into every later filter; a generator runs it once.
@@ -44,5 +55,5 @@ def with_json_object(
     return (
         rows.select("*", F.inline(F.array(parse(wrapped, wrapper))))
         .select("*", explode(if_object).alias(name))
-        .drop("_items", "_flaw")
+        .drop(_ITEMS, _FLAW)
     )

@@ -1,10 +1,15 @@
-"""Reading the recent end of a large table without reading the rest."""
+"""Reading a small part of a large table without reading the rest."""
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
+
+from rowtide.functions.columns import any_of
+
+_INTERVAL_BITS = 6
 
 
 def skipping_older_files(rows: DataFrame) -> DataFrame:
@@ -20,3 +25,21 @@ def skipping_older_files(rows: DataFrame) -> DataFrame:
         return rows
     oldest = rows.select(F.unix_micros(F.min(written))).first()[0]
     return rows.where(written >= F.timestamp_micros(F.lit(oldest)))
+
+
+def around_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows in a few intervals of ``column`` that cover its values in ``keys``.
+
+    Unlike a join, this filter reaches the scan. Where files are sorted by the column, Parquet's
+    statistics then skip the row groups and pages in between.
+    """
+    value, kind = F.col(column), keys.select(column).schema[0].dataType
+    if not isinstance(kind, IntegralType | StringType):
+        return rows
+    extremes = (F.min(value), F.max(value))
+    intervals = [keys.agg(*extremes).first()]
+    low, high = intervals[0]
+    if isinstance(kind, IntegralType) and low != high:
+        shift = max(0, (high - low).bit_length() - _INTERVAL_BITS)
+        intervals = keys.groupBy(F.shiftright(value.cast("long"), shift)).agg(*extremes).collect()
+    return rows.where(any_of([value.between(low, high) for *_, low, high in intervals]))

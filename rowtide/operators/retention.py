@@ -8,25 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import none_null
-from rowtide.functions.ordering import LOG_ORDER
+from rowtide.functions.ordering import LOG_ORDER, Order
 from rowtide.functions.times import time_literal
-from rowtide.operators.decode import decode, events_of, is_event, with_record_key
+from rowtide.operators.decode import ORDER_FIELDS, decode, events_of, is_event, with_record_key
 from rowtide.operators.latest import latest_per_key
-from rowtide.operators.pruning import skipping_older_files
-from rowtide.plans.records import RECORD_COLUMNS
 from rowtide.plans.tables import TableSpec
 
 
-def compacted(records: DataFrame, spec: TableSpec, horizon: datetime | None) -> DataFrame:
-    """One table's records from the horizon on, and of older ones each key's last event.
+def compacted(rows: DataFrame, spec: TableSpec, horizon: datetime, order: Order) -> DataFrame:
+    """A landing table's rows from the horizon on, and of older ones each key's last event.
 
-    Each key's last event in log order survives, so a rebuild gives the same table as before.
+    Each key's greatest event in ``order`` survives, so a rebuild gives the same table as before.
     """
-    is_recent = F.col("append_time") >= time_literal(horizon)
-    older_events = events_of(records.where(~is_recent), spec.only())
-    last_older = latest_per_key(older_events, spec.keys_in("key"), LOG_ORDER, RECORD_COLUMNS)
-    recent = skipping_older_files(records.where(is_recent)).select(*RECORD_COLUMNS)
-    return recent.distinct().unionByName(last_older)
+    is_recent, day = F.col("append_time") >= time_literal(horizon), F.col("arrival_day")
+    older = rows.where(~is_recent & (day <= horizon.date()))
+    older_events = events_of(older, spec.only(), extra=ORDER_FIELDS)
+    last_older = latest_per_key(older_events, spec.keys_in("key"), order, rows.columns)
+    return rows.where(is_recent & (day >= horizon.date())).distinct().unionByName(last_older)
 
 
 def record_owners(records: DataFrame, spec: TableSpec) -> DataFrame:

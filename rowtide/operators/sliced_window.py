@@ -2,9 +2,8 @@
 
 ``Window.partitionBy(key)`` sorts all rows of a key in one task, and one row of a source table can
 have a third of all changes. Here the rows are cut into slices of about equal size along key and
-order, so a hot key spans many. Each function is computed within the slices. Then only the first and
-last row of each slice meet, to pass values across the cuts. The plan is a single chain, so its
-input is computed once.
+order, so a hot key spans many. Each function is computed within the slices, and completed from a
+small table that sums up the other slices of the keys that were cut.
 """
 
 from __future__ import annotations
@@ -16,9 +15,11 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import ColumnOrName
+from rowtide.functions.columns import ColumnOrName, named
+from rowtide.storage.scratch import Scratch
 
-_SLICE, _IS_FIRST, _IS_LAST = "_slice", "_first_of_slice", "_last_of_slice"
+# A piece is the rows of one key in one slice.
+_PIECE, _IS_CUT = "_piece", "_is_cut"
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_HERE = (Window.unboundedPreceding, -1)
 _EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -29,71 +30,73 @@ Function = Callable[[ColumnOrName], Column]
 class SlicedFunction(Protocol):
     """A window function in three steps."""
 
-    def within(self, rows_of_slice: WindowSpec) -> Column:
-        """The value as if the row's slice were all there is."""
+    def summary(self, order: Column) -> Column:
+        """An aggregate of a piece: all that the key's other pieces need to know of it."""
 
-    def across(self, own: Column, edges_of_key: WindowSpec) -> Column:
-        """What the first or last row of a slice learns from the key's other slices."""
+    def passed(self, summary: Column, pieces_of_key: WindowSpec) -> Column:
+        """What a piece learns from those summaries."""
 
-    def result(self, own: Column, passed: Column, rows_of_slice: WindowSpec) -> Column:
-        """The true value, from those of the two steps before."""
+    def result(self, passed: Column, rows_of_piece: WindowSpec) -> Column:
+        """The true value of a row. ``passed`` is null if its key was not cut."""
 
 
 @dataclass(frozen=True)
 class _Neighbour:
     function: Function
     value: ColumnOrName
-    edge: str
+    edge: Callable[[ColumnOrName, Column], Column]
 
-    def within(self, rows_of_slice: WindowSpec) -> Column:
-        return self.function(self.value).over(rows_of_slice)
+    def summary(self, order: Column) -> Column:
+        return self.edge(self.value, order)
 
-    def across(self, own: Column, edges_of_key: WindowSpec) -> Column:
-        return self.function(self.value).over(edges_of_key)
+    def passed(self, summary: Column, pieces_of_key: WindowSpec) -> Column:
+        return self.function(summary).over(pieces_of_key)
 
-    def result(self, own: Column, passed: Column, rows_of_slice: WindowSpec) -> Column:
-        return F.when(F.col(self.edge), passed).otherwise(own)
+    def result(self, passed: Column, rows_of_piece: WindowSpec) -> Column:
+        is_edge = self.function(F.lit(True)).over(rows_of_piece).isNull()
+        return F.when(is_edge, passed).otherwise(self.function(self.value).over(rows_of_piece))
 
 
 @dataclass(frozen=True)
 class _Accumulation:
     function: Function
     value: ColumnOrName
-    other_slices: tuple[int, int]
     combine: Callable[[Column, Column], Column]
+    own_rows: tuple[int, int] = _UP_TO_HERE
+    other_pieces: tuple[int, int] = _BEFORE_HERE
 
-    def within(self, rows_of_slice: WindowSpec) -> Column:
-        return self.function(self.value).over(rows_of_slice.rowsBetween(*_UP_TO_HERE))
+    def summary(self, order: Column) -> Column:
+        return self.function(self.value)
 
-    def across(self, own: Column, edges_of_key: WindowSpec) -> Column:
-        slice_total = F.when(F.col(_IS_LAST), own)
-        return self.function(slice_total).over(edges_of_key.rowsBetween(*self.other_slices))
+    def passed(self, summary: Column, pieces_of_key: WindowSpec) -> Column:
+        return self.function(summary).over(pieces_of_key.rowsBetween(*self.other_pieces))
 
-    def result(self, own: Column, passed: Column, rows_of_slice: WindowSpec) -> Column:
-        return self.combine(own, F.first(passed).over(rows_of_slice.rowsBetween(*_UP_TO_HERE)))
+    def result(self, passed: Column, rows_of_piece: WindowSpec) -> Column:
+        own = self.function(self.value).over(rows_of_piece.rowsBetween(*self.own_rows))
+        return self.combine(passed, own)
 
 
 def previous(value: ColumnOrName) -> SlicedFunction:
-    return _Neighbour(F.lag, value, _IS_FIRST)
+    return _Neighbour(F.lag, value, F.max_by)
 
 
 def following(value: ColumnOrName) -> SlicedFunction:
-    return _Neighbour(F.lead, value, _IS_LAST)
+    return _Neighbour(F.lead, value, F.min_by)
 
 
 def running_sum(value: ColumnOrName) -> SlicedFunction:
     """The sum up to and including the row. ``value`` must not be null."""
-    return _Accumulation(F.sum, value, _BEFORE_HERE, lambda own, rest: own + F.zeroifnull(rest))
+    return _Accumulation(F.sum, value, lambda before, own: F.zeroifnull(before) + own)
 
 
 def running_max(value: ColumnOrName) -> SlicedFunction:
     """The greatest value up to and including the row."""
-    return _Accumulation(F.max, value, _BEFORE_HERE, F.greatest)
+    return _Accumulation(F.max, value, F.greatest)
 
 
 def whole_key(function: Function, value: ColumnOrName) -> SlicedFunction:
     """``F.sum``, ``F.min`` or ``F.max`` over all rows of the key."""
-    return _Accumulation(function, value, _EVERYTHING, lambda _, overall: overall)
+    return _Accumulation(function, value, F.coalesce, _EVERYTHING, _EVERYTHING)
 
 
 @dataclass(frozen=True)
@@ -101,38 +104,47 @@ class SlicedWindow:
     """Rows grouped by ``keys`` and sorted by ``order``, nulls first. No two rows may tie.
 
     Slices are sampled ranges, unless ``slice_by`` numbers them: a value that rises with the order
-    and that only a bounded number of a key's rows can share. That saves a shuffle.
+    and that only a bounded number of a key's rows can share. Sampled slices differ from run to run,
+    so they are written down at once, to ``scratch`` if one is given.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice_by: Column | None = None
+    scratch: Scratch | None = None
 
     def annotate(self, rows: DataFrame, **functions: SlicedFunction) -> DataFrame:
-        """Add the named columns. The slices stay, so the result can be filtered and annotated."""
-        rows_of_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-        # Edge rows of all of a key's slices share a partition; inner rows stay with their slice.
-        unless_edge = F.when(~F.col(_IS_FIRST) & ~F.col(_IS_LAST), F.col(_SLICE))
-        edges_of_key = Window.partitionBy(*self.keys, unless_edge).orderBy(_SLICE, _IS_LAST)
-
-        within = {
-            _IS_FIRST: F.lag(F.lit(True)).over(rows_of_slice).isNull(),
-            _IS_LAST: F.lead(F.lit(True)).over(rows_of_slice).isNull(),
+        """Add the named columns. The result can be filtered and annotated without a new shuffle."""
+        rows, order = self._sliced(rows), F.struct(*self.order)
+        steps = {f"_passed_{name}": function for name, function in functions.items()}
+        pieces_of_key = Window.partitionBy(f"{_PIECE}.key").orderBy(f"{_PIECE}.slice")
+        passed = (
+            rows.where(_IS_CUT)
+            .groupBy(_PIECE)
+            .agg(*named({name: step.summary(order) for name, step in steps.items()}))
+            .withColumns({at: step.passed(F.col(at), pieces_of_key) for at, step in steps.items()})
+        )
+        # Naming the flag here lets a later filter on it pass below the window.
+        rows_of_piece = Window.partitionBy(_PIECE, _IS_CUT).orderBy(*self.order)
+        results = {
+            name: function.result(F.col(at), rows_of_piece)
+            for name, (at, function) in zip(functions, steps.items(), strict=True)
         }
-        across, results = {}, {}
-        for name, function in functions.items():
-            own, passed = f"_own_{name}", f"_passed_{name}"
-            within[own] = function.within(rows_of_slice)
-            across[passed] = function.across(F.col(own), edges_of_key)
-            results[name] = function.result(F.col(own), F.col(passed), rows_of_slice)
-
-        steps = self._sliced(rows).withColumns(within).withColumns(across).withColumns(results)
-        return steps.drop(*within, *across)
+        return rows.join(passed, _PIECE, "left").withColumns(results).drop(*steps)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        if _SLICE in rows.columns:
+        if _PIECE in rows.columns:
             return rows
+
+        def piece(slice_no: Column) -> Column:
+            return F.struct(F.struct(*self.keys).alias("key"), slice_no.alias("slice"))
+
         if self.slice_by is not None:
-            return rows.withColumn(_SLICE, self.slice_by)
+            return rows.withColumns({_PIECE: piece(self.slice_by), _IS_CUT: F.lit(True)})
         ranges = rows.repartitionByRange(*self.keys, *self.order)
-        return ranges.withColumn(_SLICE, F.spark_partition_id())
+        scratch = self.scratch or Scratch(rows.sparkSession)
+        sliced = scratch.save(ranges.withColumn(_PIECE, piece(F.spark_partition_id())))
+        # Only the first and the last key of a slice can go on in another: two keys per slice.
+        ends = sliced.groupBy(f"{_PIECE}.slice").agg(F.array(F.min(_PIECE), F.max(_PIECE)))
+        cut = ends.select(F.explode(F.array_distinct(ends[1])), F.lit(True)).toDF(_PIECE, _IS_CUT)
+        return sliced.join(F.broadcast(cut), _PIECE, "left")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import quoted
+from rowtide.functions.columns import any_of, names_where, quoted
 from rowtide.operators.counting import count_records
 from rowtide.operators.decode import ALL_OPS, decode_jointly
 from rowtide.operators.parsing import parse
@@ -41,6 +41,32 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").select(*RECORD_COLUMNS, "reason").distinct()
 
 
+def with_bad_columns(decoded: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add ``bad_columns``: those of the after image or the old key that were sent but read as null.
+
+    Only a record with a null in an image is parsed again to tell. Only those with a bad column keep
+    their raw content, so the result is small enough to cache.
+    """
+    images = {each.name: ["after", "before"][: 1 + each.key] for each in spec.columns}
+
+    def is_null(image: str, name: str) -> Column:
+        return F.isnotnull(image) & F.col(image)[name].isNull()
+
+    has_null = any_of([is_null(image, name) for name in images for image in images[name]])
+    untyped = "payload struct<before: map<string, string>, after: map<string, string>>"
+    sent = F.when(has_null, parse("record_content", untyped)["payload"])
+    is_bad = {
+        name: any_of([is_null(at, name) & F.col("_sent")[at][name].isNotNull() for at in places])
+        for name, places in images.items()
+    }
+    return (
+        decoded.withColumn("_sent", sent)
+        .withColumn("bad_columns", names_where(is_bad))
+        .withColumn("record_content", F.when(F.col("bad_columns") != "", F.col("record_content")))
+        .drop("_sent")
+    )
+
+
 def value_problems(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Count the values in events' after images that a target would not hold as they were meant.
 

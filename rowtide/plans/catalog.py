@@ -3,28 +3,36 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowtide.execution import collect_at_most
+from rowtide.plans.source_types import source_type
 from rowtide.plans.tables import ColumnSpec, TableId, TableSpec
 
 MAX_TABLES = 10_000
 MAX_CATALOG_COLUMNS = 1_000_000
 
+#: For a table, the scales that its records declare for each decimal column.
+DeclaredScales = Callable[[TableId], Mapping[str, set[int]]]
+
+_PRECISION_AND_SCALE = re.compile(r"\(\s*\d+\s*,\s*(\d+)\s*\)")
+
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ReplicationPlan:
-    """The listed tables, split by whether the catalog describes them."""
+    """The listed tables, split by whether the catalog describes them, and if not why not."""
 
     described: tuple[TableSpec, ...]
     undescribed: tuple[TableId, ...]
+    reasons: Mapping[TableId, str]
 
     @property
     def keyed(self) -> list[TableSpec]:
@@ -38,26 +46,49 @@ def listed_tables(captured: DataFrame, server: str, default_db: str) -> list[Tab
     return sorted({TableId.parse(row.table_ref, server, default_db) for row in rows})
 
 
-def plan_replication(tables: Sequence[TableId], catalog: DataFrame) -> ReplicationPlan:
-    """Look the tables up in a catalog that has one row per source column. Names match exactly."""
+def plan_replication(
+    tables: Sequence[TableId], catalog: DataFrame, declared_scales: DeclaredScales | None = None
+) -> ReplicationPlan:
+    """Look the tables up in a catalog that has one row per source column. Names match exactly.
+
+    A decimal travels as a count of its smallest unit, so a guessed scale would be off by a power of
+    ten. If the catalog has none, the records must declare exactly one, or the table is refused.
+    """
     is_listed = F.concat_ws(".", "db_name", "schema_name", "table_name").isin(*map(str, tables))
     rows = collect_at_most(catalog.where(is_listed), MAX_CATALOG_COLUMNS, "catalog columns")
     columns = defaultdict(dict)
     for row in sorted(rows, key=lambda row: (row.ordinal_no, row.column_name)):
-        columns[row.db_name, row.schema_name, row.table_name][row.column_name] = ColumnSpec(
-            row.column_name,
-            row.type_name,
-            size=row.column_size,
-            scale=row.asDict().get("column_scale") or 0,
-            key=row.is_key,
-            nullable=row.is_nullable,
-        )
-
-    described, undescribed = [], []
+        columns[row.db_name, row.schema_name, row.table_name][row.column_name] = row
+
+    described, reasons = [], {}
     for table in tables:
-        if found := columns.get((table.db, table.schema, table.name)):
-            described.append(TableSpec(table, tuple(found.values())))
+        found = columns[table.db, table.schema, table.name]
+        scales = {name: _scale_of(row) for name, row in found.items()}
+        if declared_scales and None in scales.values():
+            for name, declared in declared_scales(table).items():
+                if scales.get(name, 0) is None and len(declared) == 1:
+                    (scales[name],) = declared
+        if not found:
+            reasons[table] = "the catalog does not describe it"
+        elif unscaled := [name for name, scale in scales.items() if scale is None]:
+            reasons[table] = f"no single scale is known for {', '.join(unscaled)}"
         else:
-            log.warning("%s is listed for capture, but the catalog does not describe it", table)
-            undescribed.append(table)
-    return ReplicationPlan(tuple(described), tuple(undescribed))
+            described.append(TableSpec(table, tuple(map(_column, found.values(), scales.values()))))
+    for table, reason in reasons.items():
+        log.warning("%s is listed for capture, but %s", table, reason)
+    return ReplicationPlan(tuple(described), tuple(reasons), reasons)
+
+
+def _column(row: Row, scale: int) -> ColumnSpec:
+    return ColumnSpec(
+        row.column_name, row.type_name, row.column_size, scale, row.is_key, row.is_nullable
+    )
+
+
+def _scale_of(row: Row) -> int | None:
+    """None for a decimal column whose scale the catalog does not tell."""
+    if (scale := row.asDict().get("column_scale")) is not None:
+        return scale
+    if spelled := _PRECISION_AND_SCALE.search(row.type_name):
+        return int(spelled[1])
+    return None if source_type(row.type_name).data_type is None else 0

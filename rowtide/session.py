@@ -15,6 +15,8 @@ DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A small cached batch should not be spread over every shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Writing to a few folders at once saves sorting whole records by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Stream state grows with the keys, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,72 +1,97 @@
-"""Streams of broker records, from a Kafka cluster or from a recording of one."""
+"""Streams of broker records, from a Kafka cluster, a recording of one, or a record log."""
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rowtide.functions.times import utc_time
-from rowtide.plans.records import RECORD_SCHEMA
+from rowtide.plans.records import RECORD_COLUMNS, RECORD_SCHEMA
+from rowtide.storage.files import FileSystem
+from rowtide.storage.log import RecordLog
 
 # A batch gives each core at most this much, so that a long backlog is committed in steps.
 BATCH_BYTES_PER_CORE = 256 * 2**20
 BATCH_MESSAGES_PER_CORE = 1_000_000
+_FLUSHES_PER_BATCH = 256
+# By default Spark skips a new file whose time is over a week behind the newest it has seen.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 #: Topic to partition to the first offset to read.
 StartOffsets = Mapping[str, Mapping[int, int]]
 
 
 @dataclass(frozen=True)
-class FlushLimits:
-    """When landing writes out what has arrived.
+class Feed:
+    """The flushes of a record log, in the place of a streaming DataFrame."""
 
-    A landed file holds at most ``records``. Kafka messages wait until there are that many, or for
-    ``seconds``. Recorded files are picked up every ``seconds``, up to ``bytes`` of them per core.
-    """
+    log: RecordLog
+    steps: tuple[Callable[[DataFrame], DataFrame], ...] = ()
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Feed:
+        return replace(self, steps=(*self.steps, step))
+
+    def notices(self) -> DataFrame:
+        """A stream of the ``flush_no`` of each flush."""
+        FileSystem(self.log.spark).make_folder(self.log.notices_path)
+        reader = self.log.spark.readStream.schema("flush_no long").options(**_ANY_FILE_AGE)
+        reader = reader.options(pathGlobFilter="*.json", maxFilesPerTrigger=_FLUSHES_PER_BATCH)
+        return reader.json(self.log.notices_path)
 
-    records: int = 10_000
-    seconds: float = 60
-    bytes: int = 5_000_000
+    def rows(self, flushes: Sequence[int]) -> DataFrame:
+        spanned = self.log.rows(min(flushes) - 1, max(flushes))
+        records = spanned.where(F.col("flush_no").isin(*flushes)).select(*RECORD_COLUMNS)
+        return reduce(lambda rows, step: step(rows), self.steps, records)
+
+
+Stream = DataFrame | Feed
 
 
 class Topics(Protocol):
-    def stream(
-        self, topics: Sequence[str] | None = None, limits: FlushLimits | None = None
-    ) -> DataFrame:
+    def stream(self, topics: Sequence[str] | None = None) -> Stream:
         """The records of the named topics, or of all, as a stream."""
 
-    def poll_seconds(self, limits: FlushLimits) -> float:
-        """How often a running job must look for records to keep to the limits."""
+
+@dataclass(frozen=True)
+class PublishedTopic:
+    """A topic that this library's own capture writes."""
+
+    log: RecordLog
+
+    def stream(self, topics: Sequence[str] | None = None) -> Feed:
+        return Feed(self.log).transform(partial(_of_topics, topics))
 
 
 @dataclass(frozen=True)
 class RecordedTopics:
     """Records in Parquet: a single file, or a folder that gains files. A record may be repeated.
 
-    A partition that ``start_offsets`` does not list is read from its beginning.
+    A partition that ``start_offsets`` does not list is read from its beginning. A batch has about
+    ``batch_bytes`` of files, by default more on a larger cluster. Set it for a job whose result
+    depends on where batches are cut.
     """
 
     spark: SparkSession
     path: str
     start_offsets: StartOffsets = field(default_factory=dict)
+    batch_bytes: int | None = None
 
-    def stream(
-        self, topics: Sequence[str] | None = None, limits: FlushLimits | None = None
-    ) -> DataFrame:
+    def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
         # A file stream wants a folder, but it accepts a single file that is named by a pattern.
         escaped = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", self.path.rstrip("/"))
         pattern = re.sub(r"[^/]+$", r"{\g<0>}", escaped)
-        bytes_per_core = limits.bytes if limits else BATCH_BYTES_PER_CORE
-        records = stream_parquet(self.spark, pattern, RECORD_SCHEMA, bytes_per_core)
-        if topics is not None:
-            records = records.where(F.col("topic").isin(*topics))
+        cores = self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.schema(RECORD_SCHEMA).options(
+            maxBytesPerTrigger=self.batch_bytes or cores * BATCH_BYTES_PER_CORE, **_ANY_FILE_AGE
+        )
+        records = _of_topics(topics, reader.parquet(pattern))
         if not self.start_offsets:
             return records
         listed = F.lit(json.dumps(self.start_offsets))
@@ -74,9 +99,6 @@ class RecordedTopics:
         start = starts[F.col("topic")][F.col("partition_no").cast("string")]
         return records.where(start.isNull() | (F.col("offset_no") >= start))
 
-    def poll_seconds(self, limits: FlushLimits) -> float:
-        return limits.seconds
-
 
 @dataclass(frozen=True)
 class KafkaTopics:
@@ -91,7 +113,7 @@ class KafkaTopics:
     start_offsets: StartOffsets = field(default_factory=dict)
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def options(self, topics: Sequence[str] | None, limits: FlushLimits | None) -> dict[str, str]:
+    def options(self, topics: Sequence[str] | None) -> dict[str, str]:
         cores = self.spark.sparkContext.defaultParallelism
         options = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
@@ -104,21 +126,12 @@ class KafkaTopics:
             options["subscribePattern"] = "[^_].*"  # the broker's own topics start with _
         else:
             options["subscribe"] = ",".join(topics)
-        if limits:
-            options["minOffsetsPerTrigger"] = str(limits.records)
-            options["maxTriggerDelay"] = f"{int(limits.seconds * 1000)}ms"
         return {**options, **self.extra_options}
 
-    def stream(
-        self, topics: Sequence[str] | None = None, limits: FlushLimits | None = None
-    ) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.options(topics, limits))
+    def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
+        reader = self.spark.readStream.format("kafka").options(**self.options(topics))
         return records_of_messages(reader.load())
 
-    def poll_seconds(self, limits: FlushLimits) -> float:
-        # The source itself holds a batch back until it is full or old enough.
-        return min(1, limits.seconds)
-
 
 def records_of_messages(messages: DataFrame) -> DataFrame:
     """The rows of Spark's Kafka source as records."""
@@ -132,11 +145,5 @@ def records_of_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, bytes_per_core: int = BATCH_BYTES_PER_CORE
-) -> DataFrame:
-    """New Parquet files as a stream, in batches whose size grows with the cluster."""
-    batch_bytes = bytes_per_core * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    # By default Spark skips a new file whose time is over a week behind the newest it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+def _of_topics(topics: Sequence[str] | None, records: DataFrame) -> DataFrame:
+    return records if topics is None else records.where(F.col("topic").isin(*topics))

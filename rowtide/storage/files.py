@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
+from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -55,6 +57,14 @@ class FileSystem:
             system.delete(location, True)
             self._own_folders.discard(folder)
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a finished folder its final name."""
+        system, location = self._locate(path)
+        new_location = self._path_class(new_path)
+        system.mkdirs(new_location.getParent())
+        if not system.rename(location, new_location):
+            raise OSError(f"cannot rename {path} to {new_path}")
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)
@@ -110,5 +120,15 @@ class Journal:
         self._files.publish_text(self._entry(number), text)
         self._last = (number, json.loads(text))
 
+    def update(self, change: Callable[[dict], dict]) -> dict:
+        """Add what ``change`` makes of the last document, if it differs. Retries on a conflict."""
+        while True:
+            number, document = self.last()
+            changed = json.loads(json.dumps(change(document)))
+            with suppress(ConcurrentWriteError):
+                if changed != document:
+                    self.write(number + 1, changed)
+                return changed
+
     def _entry(self, number: int) -> str:
         return f"{self._folder}/{number:012d}.json"

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from rowtide.functions.columns import quoted
 from rowtide.operators.joins import broadcast_if_small, with_keys_in
 from rowtide.operators.latest import latest_per_key
+from rowtide.operators.pruning import around_keys
 from rowtide.storage.table import Batch, Combine, Marks, ParquetTable
 
 # A first segment that is this many times larger than all others is worth keeping out of a shuffle.
@@ -23,18 +24,32 @@ _BULK_FACTOR = 10
 
 
 class IncrementalTable:
-    """Holds ``combine`` of all rows that were ever added."""
+    """Holds ``combine`` of all rows that were ever added, in files sorted by any ``sort_by``."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, combine: Combine
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        combine: Combine,
+        sort_by: str | None = None,
     ) -> None:
         self.table = ParquetTable(spark, path).create(schema)
         self.combine = combine
+        self._sort_by = sort_by
 
     def add(self, rows: DataFrame, batch: Batch | None = None, marks: Marks | None = None) -> None:
         """Commit rows that are already combined. A batch that was committed before is skipped."""
-        self.table.append(rows, batch, marks)
-        self.table.compact_recent(self.combine)
+        self.table.append(self._sorted(rows), batch, marks)
+        self.table.compact_recent(self._combined_in_ranges)
+
+    def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Make combined rows the whole content. If the write fails, the old content stays."""
+        self.table.replace(self._sorted(rows), marks)
+
+    def stored_around(self, keys: DataFrame) -> DataFrame:
+        """Rows not yet combined, from the parts of the files that can hold these sort values."""
+        return around_keys(self.table.read(), keys, self._sort_by)
 
     def is_empty(self) -> bool:
         return not self.table.current().segments
@@ -47,22 +62,39 @@ class IncrementalTable:
         """Combine everything into one segment, which readers then scan as it is."""
         base = self.table.current()
         if len(base.segments) > 1:
-            self.table.commit(base, [self.table.stage(self.read())])
+            self.table.commit(base, [self.table.stage(self._combined_in_ranges(base.read()))])
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows
+
+    def _combined_in_ranges(self, rows: DataFrame) -> DataFrame:
+        combined = self.combine(rows)
+        if not self._sort_by:
+            return combined
+        # The hash lets the rows of one hot value span several ranges.
+        return self._sorted(combined.repartitionByRange(self._sort_by, F.xxhash64("*")))
 
 
-def distinct_rows(spark: SparkSession, path: str, schema: StructType) -> IncrementalTable:
+def distinct_rows(
+    spark: SparkSession, path: str, schema: StructType, sort_by: str | None = None
+) -> IncrementalTable:
     """A table that holds each row once, however many batches bring it."""
-    return IncrementalTable(spark, path, schema, lambda rows: rows.distinct())
+    return IncrementalTable(spark, path, schema, lambda rows: rows.distinct(), sort_by)
 
 
 class UpsertTable(IncrementalTable):
     """Holds, for each value of ``keys``, the row with the greatest ``_order``."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        sort_by: str | None = None,
     ) -> None:
-        super().__init__(spark, path, schema, self._newest)
         self._key_refs = [quoted(key) for key in keys]
+        super().__init__(spark, path, schema, self._newest, sort_by or self._key_refs[0])
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, one per key, that outrank all stored ones. ``_order`` must be a bigint."""
@@ -82,9 +114,10 @@ class UpsertTable(IncrementalTable):
         return bulk.join(touched, is_touched, "left_anti").unionByName(self.combine(contested))
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that match ``keys``, a cached frame of some or all of the key columns."""
-        rows = self.table.read()
-        return rows if self.is_empty() else self.combine(with_keys_in(rows, keys))
+        """The rows that match ``keys``, a cached frame of the first or all key columns."""
+        if self.is_empty():
+            return self.table.read()
+        return self.combine(with_keys_in(self.stored_around(keys), keys))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._key_refs, ("_order",), ["*"])

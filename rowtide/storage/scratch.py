@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.session import is_local
@@ -33,7 +36,7 @@ class Scratch:
     """Intermediate tables. Writing one cuts its lineage and tells the planner its true size.
 
     As a context manager it removes all its tables at the end of the block, so a result that
-    depends on them must leave the block through ``stored``.
+    depends on them must leave the block through ``stored``. Otherwise they go when Python exits.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -41,12 +44,14 @@ class Scratch:
         self._files = FileSystem(spark)
         self._folder = self._files.new_folder(f"{shared_folder(spark)}/scratch")
         self._saved: dict[DataFrame, str] = {}
+        atexit.register(self._release)
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._files.remove_if_own(self._folder)
+        atexit.unregister(self._release)
+        self._release()
 
     def new_folder(self) -> str:
         return self._files.qualified(self._files.new_folder(self._folder))
@@ -62,7 +67,12 @@ class Scratch:
         """Remove a table that ``save`` returned and that nothing will read again."""
         self._files.remove_if_own(self._saved.pop(saved))
 
+    def _release(self) -> None:
+        # At exit the JVM may be gone already.
+        with suppress(Py4JError, ConnectionError):
+            self._files.remove_if_own(self._folder)
+
 
 def stored(rows: DataFrame) -> DataFrame:
-    """The rows as a table of their own in the shared folder."""
+    """The rows as a table of their own in the shared folder, for as long as Python runs."""
     return Scratch(rows.sparkSession).save(rows)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 from collections import deque
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -28,8 +28,11 @@ Combine = Callable[[DataFrame], DataFrame]
 
 
 class Segment(NamedTuple):
+    """A folder of rows. ``span`` is the least and greatest value that they are arranged by."""
+
     path: str
     size: int
+    span: tuple[int, int] | None = None
 
 
 class Batch(NamedTuple):
@@ -60,7 +63,21 @@ class Version:
         paths = [segment.path for segment in (self.segments if segments is None else segments)]
         if not paths:
             return small_table(self.table.spark, [], self.schema)
-        return self.table.spark.read.schema(self.schema).parquet(*paths)
+        # Each segment is a root of partition folders of its own.
+        reader = self.table.spark.read.option("ignoreInvalidPartitionPaths", True)
+        return reader.schema(self.schema).parquet(*paths)
+
+    def outgrown(self, skip: int = 0) -> int | None:
+        """From where to rewrite the segments as one, if those after the first ``skip`` are many.
+
+        A segment is only rewritten once as much data has come after it, so a small batch never
+        causes a rewrite of a large table.
+        """
+        sizes = [segment.size for segment in self.segments]
+        if len(sizes) - skip <= MAX_SEGMENTS:
+            return None
+        starts = (at for at in range(skip, len(sizes) - 1) if sizes[at] <= sum(sizes[at + 1 :]))
+        return next(starts, len(sizes) - 2)
 
 
 class ParquetTable:
@@ -86,8 +103,8 @@ class ParquetTable:
             return Version(self, 0, None, (), {})
         schema = StructType.fromJson(commit["schema"])
         segments = tuple(
-            Segment(f"{self.path}/{path}" if path.startswith("data/") else path, size)
-            for path, size in commit["segments"]
+            Segment(self._absolute(path), size, tuple(span) or None)
+            for path, size, *span in commit["segments"]
         )
         return Version(self, number, schema, segments, commit["marks"])
 
@@ -128,19 +145,12 @@ class ParquetTable:
         return [segment]
 
     def compact_recent(self, combine: Combine | None = None, skip: int = 0) -> None:
-        """Keep the segments after the first ``skip`` few, by rewriting the newest ones as one.
-
-        A segment is only rewritten once as much data has come after it, so a small batch never
-        causes a rewrite of a large table.
-        """
+        """Keep the segments after the first ``skip`` few, by rewriting the newest ones as one."""
         base = self.current()
-        sizes = [segment.size for segment in base.segments]
-        if len(sizes) - skip <= MAX_SEGMENTS:
-            return
-        outgrown = (at for at in range(skip, len(sizes) - 1) if sizes[at] <= sum(sizes[at + 1 :]))
-        start = next(outgrown, len(sizes) - 2)
-        rows = base.read(base.segments[start:])
-        self.commit(base, [*base.segments[:start], self.stage(combine(rows) if combine else rows)])
+        if (start := base.outgrown(skip)) is not None:
+            rows = base.read(base.segments[start:])
+            combined = self.stage(combine(rows) if combine else rows)
+            self.commit(base, [*base.segments[:start], combined])
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Segment:
         """Write a segment that readers do not see until a commit names it."""
@@ -157,6 +167,16 @@ class ParquetTable:
             if name.startswith(f"{by}=")
         }
 
+    def discard(self, staged: Segment) -> None:
+        """Remove a segment that this object staged and will not commit."""
+        self._files.remove_if_own(staged.path)
+
+    def adopt(self, written: str) -> Segment:
+        """Stage a folder that this run has just written elsewhere on the same file system."""
+        folder = self._files.new_folder(f"{self.path}/data")
+        self._files.rename(written, folder)
+        return self._segment_at(folder)
+
     def commit(
         self,
         base: Version,
@@ -170,26 +190,43 @@ class ParquetTable:
         commit = {
             "schema": (schema or base.schema).toNullable().jsonValue(),
             # Paths inside the table are kept relative, so that it can be copied or moved.
-            "segments": [(path.removeprefix(f"{self.path}/"), size) for path, size in segments],
+            "segments": [
+                (path.removeprefix(f"{self.path}/"), size, *(span or ()))
+                for path, size, span in segments
+            ],
             "marks": {**base.marks, **(marks or {}), **batch_mark},
         }
         self._commits.write(base.number + 1, commit)
-        self._retire([old for old in base.segments if old not in segments])
+        self._retire(set(base.segments) - set(segments))
         schema = StructType.fromJson(commit["schema"])
         return Version(self, base.number + 1, schema, tuple(segments), commit["marks"])
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer reads, for whoever manages retention."""
-        data = f"{self.path}/data"
-        names = self._files.names_in(data) if self._files.exists(data) else []
-        paths = (segment.path for segment in self.current().segments)
-        used = {path.removeprefix(f"{data}/").partition("/")[0] for path in paths}
-        return [f"{data}/{name}" for name in names if name not in used]
+        used = {segment.path for segment in self.current().segments}
+        parents = {path.rpartition("/")[0] for path in used} | {f"{self.path}/data"}
+        own = (parent for parent in sorted(parents) if parent.startswith(f"{self.path}/data"))
+        needed = used | parents
+        return [
+            f"{parent}/{name}"
+            for parent in filter(self._files.exists, own)
+            for name in self._files.names_in(parent)
+            if f"{parent}/{name}" not in needed and name != "_SUCCESS"
+        ]
+
+    def purge(self) -> list[str]:
+        """Remove at once what this object wrote and replaced. Returns what earlier runs left."""
+        for folder in self.unused_folders():
+            self._files.remove_if_own(folder)
+        return self.unused_folders()
+
+    def _absolute(self, path: str) -> str:
+        return f"{self.path}/{path}" if path.startswith("data/") else path
 
     def _segment_at(self, path: str) -> Segment:
         return Segment(self._files.qualified(path), self._files.size_of(path))
 
-    def _retire(self, segments: Sequence[Segment]) -> None:
+    def _retire(self, segments: Iterable[Segment]) -> None:
         now = time.monotonic()
         self._replaced.extend((now, segment.path) for segment in segments)
         while self._replaced and now - self._replaced[0][0] >= self._retention_seconds:

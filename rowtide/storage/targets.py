@@ -6,7 +6,8 @@ remembers the deciding event of every key, so events may come in any order and a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +16,20 @@ from pyspark.sql.types import StructField, StructType
 from rowtide.execution import small_table
 from rowtide.functions.columns import ColumnOrName
 from rowtide.functions.ordering import Order, sort_key
-from rowtide.operators.decode import HEADER, SOURCE_POS
-from rowtide.operators.joins import salted_lookup
+from rowtide.operators.decode import HEADER, ORDER_FIELDS
+from rowtide.operators.joins import lookup, salted_lookup
 from rowtide.operators.latest import last_events
 from rowtide.operators.merge import apply_changes, net_of_batches, with_cleared_flag
 from rowtide.plans.records import RECORD_SCHEMA
-from rowtide.plans.tables import ColumnSpec, TableSpec
+from rowtide.plans.tables import TableSpec
 from rowtide.storage.incremental import UpsertTable
-from rowtide.storage.table import Batch, Marks, ParquetTable, Segment, Version
+from rowtide.storage.ranges import place_of, range_count, stage_ranges, touched_by
+from rowtide.storage.table import Batch, Combine, Marks, ParquetTable, Segment, Version
 
 # The mark that tells where a target's segments of changes begin; null while it has only rows.
 _FIRST_CHANGES = "first_segment_of_changes"
+# The mark that names the feed whose last batch is the last segment, and may still be replaced.
+_OPEN_FEED = "open_feed"
 # The mark that tells that a guarded target's initial rows no longer count.
 _REBUILT = "rebuilt"
 # The mark that tells by which order a guarded target's stored events were chosen.
@@ -36,7 +40,8 @@ class Target:
     """A typed table that enforces nothing, so that it may hold null and repeated keys.
 
     A merge commits the batch's changes behind the rows, and reading applies them. ``compact``
-    writes the outcome back, so a run of many batches rewrites the table once.
+    writes the outcome back. The rows of a large table lie in segments by key range, and only the
+    ranges that hold a changed key are read and rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
@@ -59,20 +64,20 @@ class Target:
         rows = version.read(version.segments[:first_changes]).select(*self.spec.refs)
         if first_changes is None:
             return rows
-        batches = version.segments[first_changes:]
-        changes = version.read(batches)
-        return apply_changes(rows, self._net(changes) if len(batches) > 1 else changes, self.spec)
+        changes = self._net_of(version, version.segments[first_changes:])
+        return apply_changes(rows, changes, self.spec)
 
     def replace(self, rows: DataFrame) -> Target:
         """Create the table or replace its content. If the write fails, the old content stays."""
-        self._replace(self.table.current(), rows)
+        base, marks = self.table.current(), {_FIRST_CHANGES: None, _OPEN_FEED: None}
+        self.table.commit(base, self._stage_rows(rows), marks=marks, schema=self._schema)
         return self
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Target:
         """Add rows by column name, unless ``batch`` was committed before."""
         base = self.create().compact().table.current()
         if not base.holds(batch):
-            self.table.commit(base, [*base.segments, self.table.stage(self._typed(rows))], batch)
+            self.table.commit(base, [*base.segments, *self._stage_rows(rows)], batch)
         return self
 
     def merge(
@@ -82,35 +87,84 @@ class Target:
         base = self.create().table.current()
         if not base.holds(batch):
             segment = self.table.stage(self._numbered(changes, base, F.lit(0)))
-            merged = self._commit_changes(base, segment, batch, marks)
+            marks = {**(marks or {}), _OPEN_FEED: None}
+            merged = self._commit_changes(base, base.segments, segment, batch, marks)
             self.table.compact_recent(self._net, skip=merged.marks[_FIRST_CHANGES])
         return self
 
     def merge_batches(self, changes: DataFrame, feed: str, number: str) -> Target:
         """Merge the batches that the integer column ``number`` tells apart, lowest first.
 
-        All are written in one pass, and each is then committed by itself with its mark. Batches up
-        to the feed's last committed one are skipped.
+        All are written in one pass, and each is then committed by itself with its mark. Batches
+        before the feed's last committed one are skipped. That one may have grown since, so it is
+        replaced, provided that ``compact`` was told to keep it open.
         """
         version = self.create().table.current()
         if feed in version.marks:
-            changes = changes.where(F.col(number) > version.marks[feed])
+            changes = changes.where(F.col(number) >= version.marks[feed])
         numbered = self._numbered(changes, version, F.col(number))
         staged = self.table.stage_each(numbered.withColumn("_no", F.col("_batch.number")), "_no")
         for batch_number, segment in sorted(staged.items()):
-            version = self._commit_changes(version, segment, Batch(feed, batch_number))
+            batch = Batch(feed, batch_number)
+            is_open = version.holds(batch) and version.marks.get(_OPEN_FEED) == feed
+            earlier = version.segments[:-1] if is_open else version.segments
+            version = self._commit_changes(version, earlier, segment, batch, {_OPEN_FEED: feed})
         return self
 
-    def compact(self) -> Target:
-        """Write the outcome of all merges back as plain rows."""
+    def compact(self, keep_open: bool = False) -> Target:
+        """Write the outcome of all merges back as plain rows, or of all but an open last batch."""
         base = self.table.current()
-        if base.marks.get(_FIRST_CHANGES) is not None:
-            self._replace(base, self.read())
+        start = base.marks.get(_FIRST_CHANGES)
+        end = len(base.segments) - bool(keep_open and base.marks.get(_OPEN_FEED))
+        if start is not None and start < end:
+            batches, place = base.segments[start:end], place_of(self.spec)
+            changed = base.read(batches).select(place.alias("low"), place.alias("high"))
+            merge = partial(apply_changes, changes=self._net_of(base, batches), spec=self.spec)
+            self._rewrite(base, changed, merge, slice(start, end))
         return self
 
-    def _replace(self, base: Version, rows: DataFrame) -> None:
-        segment = self.table.stage(self._typed(rows))
-        self.table.commit(base, [segment], marks={_FIRST_CHANGES: None}, schema=self._schema)
+    def rewrite(self, intervals: DataFrame, change: Combine) -> Target:
+        """Replace the ranges that the intervals touch by what ``change`` makes of their rows.
+
+        ``intervals`` has ``low`` and ``high``, both included, as values of ``place_of``.
+        """
+        base = self.compact().table.current()
+        self._rewrite(base, intervals, change, slice(len(base.segments), len(base.segments)))
+        return self
+
+    def erase(self, keys: DataFrame) -> list[ParquetTable]:
+        """Remove all rows of the distinct keys. Returns the tables rewritten."""
+        place, on = place_of(self.spec), self.spec.key_names
+        intervals = keys.select(place.alias("low"), place.alias("high"))
+        self.rewrite(intervals, lambda rows: salted_lookup(rows, keys, on, "left_anti"))
+        return [self.table]
+
+    def _rewrite(self, base: Version, intervals: DataFrame, change: Combine, folded: slice) -> None:
+        """Rewrite the touched ranges, and drop the ``folded`` segments of changes behind them."""
+        held, still_open = base.segments[: folded.start], base.segments[folded.stop :]
+        touched = touched_by(held, intervals)
+        untouched = sorted(set(held) - set(touched))
+        rows = change(base.read(touched).select(*self.spec.refs))
+        count = range_count(sum(segment.size for segment in (*touched, *base.segments[folded])))
+        if untouched or count > 1:
+            written = stage_ranges(self.table, self._typed(rows), place_of(self.spec), count)
+        else:
+            written = self._stage_rows(rows)
+        marks = {_FIRST_CHANGES: None, _OPEN_FEED: None}
+        if still_open:
+            marks = {_FIRST_CHANGES: len(untouched) + len(written)}
+        self.table.commit(base, [*untouched, *written, *still_open], marks=marks)
+
+    def _stage_rows(self, rows: DataFrame) -> list[Segment]:
+        """Rows of unknown size are written as they come, and sorted if they prove to be many."""
+        typed = self._typed(rows)
+        whole = self.table.stage(typed)
+        if (count := range_count(whole.size)) == 1 or not self.spec.keys:
+            return [whole]
+        written = self.table.spark.read.schema(typed.schema).parquet(whole.path)
+        ranges = stage_ranges(self.table, written, place_of(self.spec), count)
+        self.table.discard(whole)
+        return ranges
 
     def _typed(self, rows: DataFrame, *extra: ColumnOrName) -> DataFrame:
         casts = (F.col(column.ref).cast(column.data_type) for column in self.spec.columns)
@@ -123,13 +177,21 @@ class Target:
     def _net(self, changes: DataFrame) -> DataFrame:
         return net_of_batches(changes, self.spec, "_batch")
 
+    def _net_of(self, version: Version, batches: Sequence[Segment]) -> DataFrame:
+        changes = version.read(batches)
+        return self._net(changes) if len(batches) > 1 else changes
+
     def _commit_changes(
-        self, base: Version, segment: Segment, batch: Batch | None, marks: Marks | None = None
+        self,
+        base: Version,
+        earlier: Sequence[Segment],
+        segment: Segment,
+        batch: Batch | None,
+        marks: Marks,
     ) -> Version:
-        marks = dict(marks or {})
         if base.marks.get(_FIRST_CHANGES) is None:
-            marks[_FIRST_CHANGES] = len(base.segments)
-        return self.table.commit(base, [*base.segments, segment], batch, marks)
+            marks = {**marks, _FIRST_CHANGES: len(earlier)}
+        return self.table.commit(base, [*earlier, segment], batch, marks)
 
 
 class GuardedTarget:
@@ -144,6 +206,8 @@ class GuardedTarget:
         self, spark: SparkSession, path: str, spec: TableSpec, order: Order, cut_text: bool = False
     ) -> None:
         self.spec = spec
+        #: Called after each commit, and again for a batch that is retried.
+        self.on_commit: Callable[[], None] = lambda: None
         self._order = order
         self._cut_text = cut_text
         self._initial = ParquetTable(spark, f"{path}/initial")
@@ -164,21 +228,24 @@ class GuardedTarget:
         """Commit a batch of events, after adding any columns that the definition has gained."""
         if tuple(self.deciding.table.current().marks.get(_ORDER, self._order)) != self._order:
             raise ValueError(f"{self.spec.id} was merged in another order and needs a rebuild")
-        self.widen([])
+        self._widen()
         self.deciding.add(self.winners(events), batch, {_ORDER: self._order})
+        self.on_commit()
 
     def rebuild(self, events: DataFrame) -> GuardedTarget:
         """Replace the content by the outcome of a whole log. If that fails, the old one stays."""
-        self.deciding.table.replace(self.winners(events), {_REBUILT: True, _ORDER: self._order})
+        self.deciding.replace(self.winners(events), {_REBUILT: True, _ORDER: self._order})
+        self.on_commit()
         return self
 
-    def widen(self, added: Sequence[ColumnSpec], marks: Marks | None = None) -> None:
-        """Add columns without touching a row; older rows read null in them."""
-        self.spec = self.spec.widened(added)
-        base = self.deciding.table.current()
-        if not set(self.spec.names) <= set(base.schema.names):
-            schema = self._stored_schema()
-            self.deciding.table.commit(base, base.segments, marks=marks, schema=schema)
+    def erase(self, keys: DataFrame) -> list[ParquetTable]:
+        """Forget the distinct keys, their deletes included. Returns the tables rewritten."""
+        self.deciding.replace(lookup(self.deciding.read(), keys, self.spec.key_names, "left_anti"))
+        if self._initial.exists():
+            initial = self._initial.read()
+            self._initial.replace(salted_lookup(initial, keys, self.spec.key_names, "left_anti"))
+        self.on_commit()
+        return [self.deciding.table, self._initial]
 
     def read(self, *hidden: ColumnOrName) -> DataFrame:
         """The live rows, and any of the deciding events' hidden columns."""
@@ -192,6 +259,12 @@ class GuardedTarget:
         nulls = {field.name: F.lit(None).cast(field.dataType) for field in unstored}
         return live.withColumns(nulls).select(*self.spec.refs, *hidden)
 
+    def _widen(self) -> None:
+        """Add columns without touching a row; older rows read null in them."""
+        base = self.deciding.table.current()
+        if not set(self.spec.names) <= set(base.schema.names):
+            self.deciding.table.commit(base, base.segments, schema=self._stored_schema())
+
     def _hidden_columns(self) -> list[Column]:
         return [
             F.col("source_ts_ms").alias("_source_ts_ms"),
@@ -200,7 +273,7 @@ class GuardedTarget:
         ]
 
     def _stored_schema(self) -> StructType:
-        header = (StructField(name, kind) for name, (_, kind) in (HEADER | SOURCE_POS).items())
+        header = (StructField(name, kind) for name, (_, kind) in (HEADER | ORDER_FIELDS).items())
         event = StructType([*RECORD_SCHEMA, *header]).add("after", self.spec.schema)
         no_events = small_table(self._initial.spark, [], event)
         hidden = no_events.select(F.col("op").alias("_op"), *self._hidden_columns()).schema

@@ -3,78 +3,143 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict
+import zlib
+from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from rowtide.execution import collect_at_most
-from rowtide.functions.ordering import BROKER_POSITION
-from rowtide.operators.decode import events_of, of_tables
-from rowtide.operators.discovery import description_of
-from rowtide.operators.latest import earliest_per_key
+from rowtide.functions.columns import named
+from rowtide.functions.ordering import LOG_ORDER, Order
+from rowtide.functions.wire import from_wire, json_type
+from rowtide.operators.decode import ORDER_FIELDS, events_of
+from rowtide.operators.discovery import image_columns
 from rowtide.operators.parsing import parse
-from rowtide.plans.source_types import type_name_of_wire
-from rowtide.plans.tables import ColumnSpec
+from rowtide.plans.source_types import source_type, type_name_of_wire
+from rowtide.plans.tables import ColumnSpec, TableSpec
 from rowtide.storage.table import Batch
 from rowtide.storage.targets import GuardedTarget
-from rowtide.streaming.job import BatchJob
+from rowtide.streaming.job import BatchJob, on_cached_rows
 
-MAX_NEW_COLUMNS = 1024
-_ADDED_MARK = "added_columns"
+# The mark that lists, per discovered field, every type and scale that it was sent with.
+_FIELDS_MARK = "discovered_fields"
+_IMAGE = ColumnSpec("_wider_image", "varchar")
+_TEXT = ("varchar", 0)
+_SCALES = {str(scale): scale for scale in range(39)}
 
 log = logging.getLogger(__name__)
 
 
 class WideningMerge:
-    """Merges a stream into a target and adds each field that an after image newly holds.
+    """Merges a stream into a target that gains a column for each field that after images bring.
 
-    A new column gets the type that its record's schema block gives it, and is text without one.
-    Adding it changes only the target's schema, so no row is rewritten.
+    An image with such fields is stored as the JSON text that was sent, and typed when it is read.
+    So neither a new column nor a change of its type rewrites a row or loses a value. A column has
+    the type that all its records' schema blocks give it, and is text if they differ or are silent.
+    Columns and types depend on the set of records alone, not on their order or on batch cuts.
     """
 
-    def __init__(self, records: DataFrame, target: GuardedTarget, folder: str) -> None:
-        self.target = target
-        target.widen([each for each in self.added_columns if each.name not in target.spec.names])
-        own = of_tables(records, [target.spec])
-        self.job = BatchJob(f"widen {target.spec.id}", own, folder, self._apply, replay_safe=True)
+    def __init__(
+        self, records: DataFrame, spec: TableSpec, folder: str, order: Order = LOG_ORDER
+    ) -> None:
+        spark, self._spec = records.sparkSession, spec
+        self.target = GuardedTarget(spark, f"{folder}/target", spec.widened([_IMAGE]), order)
+        handler, events = on_cached_rows(self._apply), self._events(records)
+        self.job = BatchJob(f"widen {spec.id}", events, folder, handler, replay_safe=True)
 
     @property
-    def added_columns(self) -> list[ColumnSpec]:
-        """The log of added columns, oldest first. It is committed with the target's schema."""
-        marks = self.target.deciding.table.current().marks
-        return [ColumnSpec(**entry) for entry in marks.get(_ADDED_MARK, [])]
-
-    def _apply(self, records: DataFrame, batch: Batch) -> None:
-        if added := self._new_columns(records):
-            self.target.widen(added, {_ADDED_MARK: list(map(asdict, self.added_columns + added))})
-        for column in added:
-            log.warning("%s gains column %s %s", self.target.spec.id, column.name, column.type_name)
-        self.target.merge(events_of(records, self.target.spec), batch)
-
-    def _new_columns(self, records: DataFrame) -> list[ColumnSpec]:
-        stored, field = self.target.deciding.table.current().schema.names, F.col("field")
-        untyped = parse("record_content", "payload struct<after: map<string, string>>")
-        unknown = F.array_except(F.map_keys(untyped["payload"]["after"]), F.lit(stored))
-        candidates = records.withColumn("field", F.explode(unknown))
-        sightings = events_of(candidates, self.target.spec.only())
-        first = earliest_per_key(sightings, [field], BROKER_POSITION, [field, "record_content"])
-        described = first.select(field, description_of(F.col("record_content"), field))
-
-        # Parquet has no place for an empty name, or for names that differ only in case.
-        taken, added = {"", *map(str.lower, stored)}, []
-        for name, entry in sorted(collect_at_most(described, MAX_NEW_COLUMNS, "new columns")):
-            if name.lower() in taken:
-                log.warning("%s cannot have a column named %r", self.target.spec.id, name)
-            else:
-                taken.add(name.lower())
-                added.append(_column_described(name, entry))
-        return added
-
-
-def _column_described(name: str, entry: Row | None) -> ColumnSpec:
-    if entry is None:
-        return ColumnSpec(name, "varchar")
-    scale = (entry.parameters and entry.parameters.scale) or ""
-    type_name = type_name_of_wire(entry.type, entry.name)
-    return ColumnSpec(name, type_name, scale=int(scale) if scale.isdecimal() else 0)
+    def added_columns(self) -> dict[str, ColumnSpec]:
+        """The column of each discovered field."""
+        fields = self.target.deciding.table.current().marks.get(_FIELDS_MARK, {})
+        columns = {}
+        for field, name in _column_names(fields, self._spec.names).items():
+            type_name, scale = fields[field][0] if len(fields[field]) == 1 else _TEXT
+            columns[field] = ColumnSpec(name, type_name, scale=scale)
+        return columns
+
+    def read(self) -> DataFrame:
+        """The live rows: the definition's columns, then the added ones by name."""
+        rows, added = self.target.read(), self.added_columns
+        if not added:
+            return rows.select(*self._spec.refs)
+        sent = StructType([StructField(field, json_type(each)) for field, each in added.items()])
+        # Spark cannot tell fields apart by case, so they are renamed by position before use.
+        numbered = StructType([StructField(f"_{at}", f.dataType) for at, f in enumerate(sent)])
+        raw = F.inline(F.array(parse(_IMAGE.name, sent).cast(numbered)))
+        typed = {
+            column.name: from_wire(F.col(name), column)
+            for name, column in zip(numbered.names, added.values(), strict=True)
+        }
+        known = F.struct(*self._spec.refs).alias("known")
+        return rows.select(known, raw).select("known.*", *named(typed))
+
+    def _events(self, records: DataFrame) -> DataFrame:
+        """Events with the names of their ``unknown`` fields and, if any, their image and block."""
+        texts = "schema struct<fields: string>, payload struct<after: string>"
+        names = F.when(F.col("has_after"), F.json_object_keys("payload.after"))
+        is_wider = F.size("unknown") > 0
+        image = F.when(is_wider, F.col("payload.after"))
+        return (
+            events_of(records, self._spec, extra=ORDER_FIELDS)
+            .select("*", F.inline(F.array(parse("record_content", texts))))
+            .withColumn("unknown", F.array_except(names, F.lit(self._spec.names)))
+            .withColumn("after", F.col("after").withField(_IMAGE.name, image))
+            .withColumn("block", F.when(is_wider, F.col("schema.fields")))
+            .drop("record_content", "schema", "payload")
+        )
+
+    def _apply(self, events: DataFrame, batch: Batch) -> None:
+        table, before = self.target.deciding.table, self.added_columns
+        base = table.current()
+        known = base.marks.get(_FIELDS_MARK, {})
+        fields = known | {
+            field: sorted(map(list, kinds | set(map(tuple, known.get(field, [])))))
+            for field, kinds in _sightings(events).items()
+        }
+        if fields != known:
+            table.commit(base, base.segments, marks={_FIELDS_MARK: fields})
+        for field, column in self.added_columns.items():
+            if column != before.get(field):
+                news = "changes column" if field in before else "gains column"
+                log.warning("%s %s %s %s", self._spec.id, news, column.name, column.type_name)
+        self.target.merge(events, batch)
+
+
+def _sightings(events: DataFrame) -> dict[str, set[tuple[str, int]]]:
+    """The types that each unknown field was sent with. Only distinct blocks are taken apart."""
+    shapes = events.where(F.size("unknown") > 0).select("unknown", "block").distinct()
+    fields = shapes.select("unknown", image_columns(F.col("block")).alias("described")).select(
+        "described", F.explode("unknown").alias("name")
+    )
+    entry = F.get(F.filter("described", lambda each: each["field"] == F.col("name")), 0)
+    kinds = defaultdict(set)
+    for name, description in fields.select("name", entry).distinct().collect():
+        kinds[name].add(_kind_of(description))
+    return kinds
+
+
+def _kind_of(description: Row | None) -> tuple[str, int]:
+    if description is None:
+        return _TEXT
+    type_name = type_name_of_wire(description.type, description.name)
+    if source_type(type_name).data_type is not None:
+        return type_name, 0
+    scale = _SCALES.get(description.parameters and description.parameters.scale)
+    return _TEXT if scale is None else (type_name, scale)
+
+
+def _column_names(fields: Iterable[str], defined: Iterable[str]) -> dict[str, str]:
+    """Each field's own name, or with a hash of it if it is empty or taken but for its case.
+
+    Among fields that differ only in case, the one in lower case has the first claim.
+    """
+    taken, names = {"", *map(str.lower, defined)}, {}
+    for field in sorted(fields, key=lambda field: (field.lower(), field != field.lower(), field)):
+        name = field
+        while name.lower() in taken:
+            name = f"{name}_{zlib.crc32(field.encode()):08x}"
+        taken.add(name.lower())
+        names[field] = name
+    return names

@@ -14,6 +14,7 @@ from rowtide.operators.latest import first_copies
 from rowtide.operators.sliced_window import SlicedWindow, following, running_sum, whole_key
 from rowtide.plans.tables import TableSpec
 from rowtide.storage.incremental import UpsertTable
+from rowtide.storage.scratch import Scratch
 from rowtide.storage.table import Batch
 from rowtide.streaming.job import BatchJob, on_cached_rows
 
@@ -38,8 +39,9 @@ class VersionHistory:
             .add("ended_by", "string")
             .add("_order", "long")
         )
+        identity, first_key = ["key", *CHANGE_IDENTITY], spec.keys_in("key")[0]
         self._events = UpsertTable(
-            records.sparkSession, f"{folder}/history", schema, ["key", *CHANGE_IDENTITY]
+            records.sparkSession, f"{folder}/history", schema, identity, sort_by=first_key
         )
         handler = on_cached_rows(self._apply)
         self.job = BatchJob(f"history of {spec.id}", events, folder, handler, replay_safe=True)
@@ -58,9 +60,9 @@ class VersionHistory:
     def _apply(self, events: DataFrame, batch: Batch) -> None:
         arrivals = events.withColumn("versions_before", F.lit(None).cast("long"))
         if self._events.is_empty():
-            self._events.overwrite(_renumbered(arrivals), batch)
+            self._renumber(arrivals, batch)
             return
-        stored = self._events.table.read()
+        stored = self._events.stored_around(events)
         with cached(_tail_starts(stored, events)) as starts:
             # Cutting comes before combining, so that a hot key's long past is never shuffled.
             tails = self._events.combine(
@@ -69,8 +71,11 @@ class VersionHistory:
                 )
             )
             before = (F.col("version_no") - _opened_versions()).alias("versions_before")
-            rewritten = _renumbered(arrivals.unionByName(tails.select(*_EVENT, before)))
-            self._events.overwrite(rewritten, batch)
+            self._renumber(arrivals.unionByName(tails.select(*_EVENT, before)), batch)
+
+    def _renumber(self, tails: DataFrame, batch: Batch) -> None:
+        with Scratch(tails.sparkSession) as scratch:
+            self._events.overwrite(_renumbered(tails, scratch), batch)
 
 
 def _tail_starts(stored: DataFrame, events: DataFrame) -> DataFrame:
@@ -84,9 +89,9 @@ def _tail_starts(stored: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def _renumbered(tails: DataFrame) -> DataFrame:
+def _renumbered(tails: DataFrame, scratch: Scratch) -> DataFrame:
     changes = first_copies(tails, ["key"], "key", "after", versions_before=F.min("versions_before"))
-    numbered = SlicedWindow(["key"], LOG_ORDER).annotate(
+    numbered = SlicedWindow(["key"], LOG_ORDER, scratch=scratch).annotate(
         changes,
         before_tail=whole_key(F.min, "versions_before"),
         within_tail=running_sum(_opened_versions()),

@@ -6,14 +6,17 @@ import threading
 import time
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from enum import StrEnum
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowtide.execution import cached
+from rowtide.sources.topics import Feed, Stream
 from rowtide.storage.files import FileSystem, Journal
 from rowtide.storage.table import Batch
 
@@ -29,6 +32,7 @@ class State(StrEnum):
     PAUSED = "paused"  # halted between two batches
     STOPPED = "stopped"
     FAILED = "failed"
+    UNDEFINED = "undefined"  # a listed table that has no definition, and so no job
 
 
 class Status(NamedTuple):
@@ -82,6 +86,14 @@ class StreamJob:
         if was_running:
             self.resume()
 
+    def settle(self) -> None:
+        """Wait until a running job has processed everything that is there now, or has failed."""
+        # The first wait can end on a look at the source that began before it.
+        for _ in range(2):
+            if self.state is State.RUNNING:
+                with suppress(StreamingQueryException):
+                    self._query.processAllAvailable()
+
     def pause(self) -> None:
         """Let the batch in progress finish, then halt."""
         batch_before = self.status().last_batch
@@ -149,31 +161,19 @@ class StreamJob:
 
 
 class FileJob(StreamJob):
-    """Appends a stream to files in ``path``. Spark's file sink commits each batch exactly once."""
+    """Appends a stream to Parquet in ``path``. Spark's file sink commits each batch once."""
 
-    def __init__(
-        self,
-        name: str,
-        stream: DataFrame,
-        folder: str,
-        file_format: str = "parquet",
-        partition_by: str | None = None,
-        **options: str | int,
-    ) -> None:
+    def __init__(self, name: str, stream: DataFrame, folder: str, **options: str | int) -> None:
         super().__init__(name, stream, folder)
-        self.path = rows_path(folder)
-        self._format = file_format
-        self._partition_by = [partition_by] if partition_by else []
+        self.path = f"{folder}/rows"
         self._options = options
 
     def read(self) -> DataFrame:
         """The rows of all committed batches."""
-        reader = self._stream.sparkSession.read.schema(self._stream.schema)
-        return reader.load(self.path, self._format, **self._options)
+        return self._stream.sparkSession.read.schema(self._stream.schema).parquet(self.path)
 
     def _writer(self, feed: str) -> DataStreamWriter:
-        writer = self._stream.writeStream.format(self._format).partitionBy(*self._partition_by)
-        return writer.options(path=self.path, **self._options)
+        return self._stream.writeStream.format("parquet").options(path=self.path, **self._options)
 
 
 class BatchJob(StreamJob):
@@ -182,15 +182,23 @@ class BatchJob(StreamJob):
     def __init__(
         self,
         name: str,
-        stream: DataFrame,
+        stream: Stream,
         folder: str,
         handler: BatchHandler,
         *,
         replay_safe: bool = False,
     ) -> None:
-        super().__init__(name, stream, folder, replay_safe=replay_safe)
+        self._feed = stream if isinstance(stream, Feed) else None
+        followed = self._feed.notices() if self._feed else stream
+        super().__init__(name, followed, folder, replay_safe=replay_safe)
         self._handler = handler
         self._handling = threading.Lock()
+        self._progress = Journal(self._files, f"{self._folder}/progress")
+
+    @property
+    def last_flush(self) -> int:
+        """Up to which flush the job has handled the log that it follows."""
+        return self._progress.last()[1].get("flush_no", 0)
 
     def _writer(self, feed: str) -> DataStreamWriter:
         writer = self._stream.writeStream.outputMode("update")
@@ -198,7 +206,11 @@ class BatchJob(StreamJob):
 
     def _handle(self, feed: str, rows: DataFrame, number: int) -> None:
         with self._handling:
-            self._handler(rows, Batch(feed, number))
+            if self._feed is None:
+                self._handler(rows, Batch(feed, number))
+            elif flushes := [notice.flush_no for notice in rows.collect()]:
+                self._handler(self._feed.rows(flushes), Batch(feed, number))
+                self._progress.update(lambda _: {"flush_no": max(flushes)})
 
     def _halt(self, state: State) -> None:
         super()._halt(state)
@@ -207,11 +219,6 @@ class BatchJob(StreamJob):
             pass
 
 
-def rows_path(folder: str) -> str:
-    """Where the ``FileJob`` in a folder writes."""
-    return f"{folder}/rows"
-
-
 def on_cached_rows(handler: BatchHandler) -> BatchHandler:
     """Wrap a handler that reads its batch more than once. Batches without rows are skipped."""
 

@@ -2,76 +2,193 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import threading
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.execution import run_for_each, union_all
 from rowtide.functions.names import landing_table_of
-from rowtide.plans.records import RECORD_COLUMNS, RECORD_SCHEMA
+from rowtide.operators.counting import without_copies
+from rowtide.plans.records import RECORD_SCHEMA
 from rowtide.plans.tables import TableId
-from rowtide.sources.topics import FlushLimits, stream_parquet
+from rowtide.sources.topics import Feed, Stream
 from rowtide.storage.files import FileSystem
-from rowtide.streaming.job import FileJob, rows_path
+from rowtide.storage.log import FOLDER_COLUMN, RecordLog, laid_out
+from rowtide.storage.table import Batch, Segment
+from rowtide.streaming.job import BatchJob, State
 
 #: The folder of records whose topic is not captured. No landing table's name lacks an underscore.
 UNROUTED = "unrouted"
 
-_LANDED_SCHEMA = StructType([*RECORD_SCHEMA]).add("landing_table", "string")
+_MAX_POLL_SECONDS = 5
 
 
-def route(records: DataFrame, tables: Iterable[TableId]) -> DataFrame:
-    """Add each record's ``landing_table``, or ``UNROUTED``."""
-    is_captured = F.col("topic").isin([table.topic for table in tables])
-    landing_table = F.when(is_captured, landing_table_of("topic")).otherwise(UNROUTED)
-    return records.select(*RECORD_COLUMNS, landing_table.alias("landing_table"))
+@dataclass(frozen=True)
+class FlushLimits:
+    """A table's buffered records become visible as soon as they reach any one of these.
+
+    ``bytes`` counts their contents, and ``seconds`` runs from when the first was buffered. The
+    limits start a flush and do not cap it, so a backlog lands in large files. A job that catches up
+    or halts has nothing more to wait for, and flushes at once.
+    """
+
+    records: int = 10_000
+    seconds: float = 60
+    bytes: int = 5_000_000
+
+    @property
+    def poll_seconds(self) -> float:
+        return min(self.seconds, _MAX_POLL_SECONDS)
 
 
 class Landing:
-    """The landing tables, one subfolder each."""
+    """The landing tables, each a record log in a folder of its own."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._folder = folder
-        self.path = rows_path(folder)
-        # With the sink's log in place from the start, readers only ever see committed files.
-        FileSystem(spark).make_folder(f"{self.path}/_spark_metadata")
-
-    def job(self, records: DataFrame, tables: Iterable[TableId], limits: FlushLimits) -> FileJob:
-        """The job that lands a stream. It does not shuffle: each task writes what it reads."""
-        job = FileJob(
-            "landing",
-            route(records, tables),
-            self._folder,
-            partition_by="landing_table",
-            maxRecordsPerFile=limits.records,
-            compression="zstd",
-        )
-        job.interval_seconds = limits.seconds
-        return job
-
-    def read(self, table: TableId | None = None) -> DataFrame:
-        """Everything landed, or one table's records, for which only its folder is read."""
-        return _only(table, self._spark.read.schema(_LANDED_SCHEMA).parquet(self.path))
-
-    def stream(self, table: TableId | None = None) -> DataFrame:
-        """The same as a stream of newly landed records."""
-        return _only(table, stream_parquet(self._spark, self.path, _LANDED_SCHEMA))
-
-
-def text_copy(records: DataFrame, folder: str) -> FileJob:
-    """Records as lines of UTF-8 text files: line breaks become spaces, and a tombstone ``null``."""
-    line = F.col("record_content")
-    for line_break in ("\r", "\n"):
-        line = F.replace(line, F.lit(line_break), F.lit(" "))
-    lines = records.select(F.coalesce(line, F.lit("null")).alias("line"))
-    return FileJob("text copy", lines, folder, "text", lineSep="\n")
-
-
-def _only(table: TableId | None, landed: DataFrame) -> DataFrame:
-    if table is None:
-        return landed
-    # Tables of the same name in two databases share a landing table.
-    is_own = (F.col("landing_table") == table.landing_table) & (F.col("topic") == table.topic)
-    return landed.where(is_own).drop("landing_table")
+        self.spark = spark
+        self.folder = folder
+        self.unrouted = RecordLog(spark, f"{folder}/{UNROUTED}")
+        self._logs: dict[TableId, RecordLog] = {}
+
+    def log(self, table: TableId) -> RecordLog:
+        if table not in self._logs:
+            # Tables of the same name in two databases share a landing table's name.
+            path = f"{self.folder}/{table.landing_table}/{table.topic}"
+            self._logs[table] = RecordLog(self.spark, path, table.topic)
+        return self._logs[table]
+
+    def stream(self, table: TableId) -> Feed:
+        """One table's records as they are flushed."""
+        return Feed(self.log(table))
+
+    def read(self, tables: Iterable[TableId]) -> DataFrame:
+        """These tables' records with their ``landing_table``, and the unrouted ones with null."""
+        name = landing_table_of("topic")
+        landed = (self.log(table).read().withColumn("landing_table", name) for table in tables)
+        no_name = F.lit(None).cast("string")
+        return union_all([self.unrouted.read().withColumn("landing_table", no_name), *landed])
+
+
+class LandingJob(BatchJob):
+    """Lands a stream without a shuffle: one pass writes each table's records to its own folder.
+
+    With ``once``, a record that the stream repeats, however much later, is landed only once.
+    """
+
+    def __init__(
+        self,
+        landing: Landing,
+        records: Stream,
+        tables: Iterable[TableId],
+        limits: FlushLimits = FlushLimits(),
+        *,
+        name: str = "landing",
+        once: bool = False,
+    ) -> None:
+        super().__init__(name, records, f"{landing.folder}/jobs/{name}", self._land)
+        self.interval_seconds = limits.poll_seconds
+        self._logs = {None: landing.unrouted, **{each.topic: landing.log(each) for each in tables}}
+        self._limits = limits
+        self._once = once
+        self._is_catching_up = False
+        self._buffered: Mapping[RecordLog, Counter] = defaultdict(Counter)
+        self._timers: dict[RecordLog, threading.Timer] = {}
+
+    def settle(self) -> None:
+        super().settle()
+        self._flush_now(*self._logs.values())
+
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        self._is_catching_up = "availableNow" in trigger
+        self._flush_now(*self._logs.values())
+        return super()._start(**trigger)
+
+    def _halt(self, state: State) -> None:
+        super()._halt(state)
+        self._flush_now(*self._timers)
+
+    def _land(self, records: DataFrame, batch: Batch) -> None:
+        logs = list(self._logs.values())
+        if self._once:
+            records = without_copies(records)
+            for log in filter(lambda log: log.table.exists(), logs):
+                records = log.unseen(records)
+        numbers = ((topic, number) for number, topic in enumerate(self._logs) if topic)
+        by_topic = F.create_map(*map(F.lit, chain(*numbers))).cast("map<string, int>")
+        log_no = F.zeroifnull(F.try_element_at(by_topic, F.col("topic")))
+        rows = laid_out(records, F.lit([log.flushed + 1 for log in logs])[log_no])
+
+        def hand_over(name: str) -> None:
+            log = logs[int(name.removeprefix("log_no="))]
+            if not log.table.current().holds(batch):
+                self._buffer(log, log.table.adopt(f"{incoming}/{name}"), batch)
+
+        incoming = self._files.new_folder(f"{self._folder}/incoming")
+        try:
+            writer = rows.withColumn("log_no", log_no).write.partitionBy("log_no", FOLDER_COLUMN)
+            writer.parquet(incoming, compression="zstd")
+            names = [name for name in self._files.names_in(incoming) if name.startswith("log_no=")]
+            run_for_each(records.sparkSession, names, hand_over)
+        finally:
+            self._files.remove_if_own(incoming)
+
+    def _buffer(self, log: RecordLog, segment: Segment, batch: Batch) -> None:
+        log.buffer(segment, batch)
+        if self._is_catching_up or self._is_full(log, segment):
+            self._flush(log)
+        elif log not in self._timers:
+            timer = threading.Timer(self._limits.seconds, self._flush_now, [log])
+            timer.daemon, self._timers[log] = True, timer
+            timer.start()
+
+    def _is_full(self, log: RecordLog, added: Segment) -> bool:
+        """Count a segment into the buffer, unless it is over the limit even as it is compressed."""
+        held, limits = self._buffered[log], self._limits
+        if added.size >= max(limits.bytes, FlushLimits.bytes):
+            return True
+        records = log.spark.read.schema(RECORD_SCHEMA).parquet(added.path)
+        count, size = records.agg(F.count("*"), F.sum(F.octet_length("record_content"))).first()
+        held.update(records=count, bytes=size or 0)
+        return held["records"] >= limits.records or held["bytes"] >= limits.bytes
+
+    def _flush_now(self, *logs: RecordLog) -> None:
+        with self._handling:
+            for log in logs:
+                self._flush(log)
+
+    def _flush(self, log: RecordLog) -> None:
+        if timer := self._timers.pop(log, None):
+            timer.cancel()
+        log.flush()
+        self._buffered[log].clear()
+
+
+class TextCopy:
+    """Records as lines of UTF-8 text files: line breaks become spaces, and a tombstone ``null``.
+
+    Each batch is a folder under ``path`` that gets its name only when it is whole.
+    """
+
+    def __init__(self, spark: SparkSession, records: Stream, folder: str) -> None:
+        self._spark, self._folder, self._files = spark, folder, FileSystem(spark)
+        self.path = f"{folder}/lines"
+        self._files.make_folder(self.path)
+        self.job = BatchJob("text copy", records, folder, self._write)
+
+    def read(self) -> DataFrame:
+        return self._spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True).toDF("line")
+
+    def _write(self, records: DataFrame, batch: Batch) -> None:
+        line = F.col("record_content")
+        for line_break in ("\r", "\n"):
+            line = F.replace(line, F.lit(line_break), F.lit(" "))
+        if not self._files.exists(final := f"{self.path}/{batch.number:012d}"):
+            draft = self._files.new_folder(f"{self._folder}/incoming")
+            records.select(F.coalesce(line, F.lit("null"))).write.text(draft, lineSep="\n")
+            self._files.rename(draft, final)

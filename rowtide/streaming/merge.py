@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from pyspark.sql.types import StructType
 
 from rowtide.execution import cached, run_together
 from rowtide.functions.ordering import MERGE_ORDER
-from rowtide.operators.decode import ALL_OPS, CHANGES, SOURCE_POS, decode, is_event
+from rowtide.operators.decode import ALL_OPS, CHANGES, ORDER_FIELDS, decode, is_event
 from rowtide.operators.latest import last_events
 from rowtide.operators.validate import rejected, with_reason
 from rowtide.plans.records import RECORD_SCHEMA
 from rowtide.plans.tables import TableSpec
-from rowtide.storage.incremental import IncrementalTable, distinct_rows
+from rowtide.sources.topics import Stream
+from rowtide.storage.incremental import distinct_rows
 from rowtide.storage.table import Batch
 from rowtide.storage.targets import GuardedTarget, Target
 from rowtide.streaming.job import BatchHandler, BatchJob
@@ -23,46 +25,51 @@ from rowtide.streaming.job import BatchHandler, BatchJob
 _QUARANTINE_SCHEMA = StructType([*RECORD_SCHEMA]).add("reason", "string")
 
 
-def quarantine_table(spark: SparkSession, folder: str) -> IncrementalTable:
-    """The records that the job in ``folder`` set aside, each once and with its reason."""
-    return distinct_rows(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
+class MergeJob(BatchJob):
+    """Hands a table's events to ``merge``, and sets the other records aside in ``quarantine``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        records: Stream,
+        spec: TableSpec,
+        folder: str,
+        ops: Sequence[str],
+        merge: BatchHandler,
+        replay_safe: bool,
+    ) -> None:
+        decoded = partial(decode, spec=spec, extra=ORDER_FIELDS, keep_malformed=True)
+        stream = records.transform(decoded).transform(with_reason)
+        super().__init__(f"merge {spec.id}", stream, folder, self._split, replay_safe=replay_safe)
+        self.quarantine = distinct_rows(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
+        self._ops = ops
+        self._merge = merge
+
+    def _split(self, checked: DataFrame, batch: Batch) -> None:
+        with cached(checked):
+            is_wanted = is_event(self._ops)
+            events, rejects = checked.agg(F.count_if(is_wanted), F.count("reason")).first()
+            steps = []
+            if events:
+                steps.append(lambda: self._merge(checked.where(is_wanted), batch))
+            if rejects:
+                steps.append(lambda: self.quarantine.add(rejected(checked), batch))
+            run_together(checked.sparkSession, *steps)
 
 
 def guarded_merge(
-    records: DataFrame, target: GuardedTarget, folder: str, ops: Sequence[str] = ALL_OPS
-) -> BatchJob:
+    records: Stream, target: GuardedTarget, folder: str, ops: Sequence[str] = ALL_OPS
+) -> MergeJob:
     """Keep a target current whatever the order of arrival. The job can be replayed at any time."""
-    return _merge_job(records, target.spec, folder, ops, target.merge, replay_safe=True)
+    spark = target.deciding.table.spark
+    return MergeJob(spark, records, target.spec, folder, ops, target.merge, replay_safe=True)
 
 
-def batch_wise_merge(records: DataFrame, target: Target, folder: str) -> BatchJob:
+def batch_wise_merge(records: Stream, target: Target, folder: str) -> MergeJob:
     """Merge each batch's newest change per key, without comparing it with earlier batches."""
 
     def merge(changes: DataFrame, batch: Batch) -> None:
         target.merge(last_events(changes, target.spec, order=MERGE_ORDER), batch)
 
-    return _merge_job(records, target.spec, folder, CHANGES, merge, replay_safe=False)
-
-
-def _merge_job(
-    records: DataFrame,
-    spec: TableSpec,
-    folder: str,
-    ops: Sequence[str],
-    merge: BatchHandler,
-    replay_safe: bool,
-) -> BatchJob:
-    quarantine = quarantine_table(records.sparkSession, folder)
-
-    def handle(checked: DataFrame, batch: Batch) -> None:
-        with cached(checked):
-            events, rejects = checked.agg(F.count_if(is_event(ops)), F.count("reason")).first()
-            steps = []
-            if events:
-                steps.append(lambda: merge(checked.where(is_event(ops)), batch))
-            if rejects:
-                steps.append(lambda: quarantine.add(rejected(checked), batch))
-            run_together(checked.sparkSession, *steps)
-
-    stream = with_reason(decode(records, spec, extra=SOURCE_POS, keep_malformed=True))
-    return BatchJob(f"merge {spec.id}", stream, folder, handle, replay_safe=replay_safe)
+    spark = target.table.spark
+    return MergeJob(spark, records, target.spec, folder, CHANGES, merge, replay_safe=False)

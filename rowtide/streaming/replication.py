@@ -2,113 +2,244 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import astuple
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.batch.erasure import Erasure, erase_deleted
+from rowtide.batch.landing import compact_log
 from rowtide.execution import run_for_each, small_table, union_all
 from rowtide.functions.ordering import SNAPSHOT_THEN_CHANGES, Order
-from rowtide.operators.decode import SOURCE_POS, events_of
+from rowtide.operators.counting import count_records
+from rowtide.operators.decode import ORDER_FIELDS, SNAPSHOT, events_of
 from rowtide.plans.tables import TableId, TableSpec
-from rowtide.sources.topics import FlushLimits, Topics
+from rowtide.sources.topics import Topics
+from rowtide.storage.files import FileSystem, Journal
+from rowtide.storage.names import NamedTarget, unnameable
+from rowtide.storage.table import ParquetTable
 from rowtide.storage.targets import GuardedTarget
+from rowtide.streaming.control import Control, Listing, TableStatus
 from rowtide.streaming.job import State, Status, StreamJob
-from rowtide.streaming.landing import Landing
-from rowtide.streaming.merge import guarded_merge, quarantine_table
+from rowtide.streaming.landing import FlushLimits, Landing, LandingJob
+from rowtide.streaming.merge import MergeJob, guarded_merge
 
-_PLACES = ("landed_rows", "quarantined_rows", "live_rows")
+log = logging.getLogger(__name__)
 
 
 class Replication:
-    """One job lands the raw records of all tables, and one job per table merges them.
+    """Jobs that land the raw records of all tables, and one job per table that merges them.
 
     The broker is read once, each merge reads only its own landing table, and a failing table holds
     up no other. Snapshot rows bootstrap a target, and in the default order every change outranks
-    them, so the hand-over from snapshot to changes needs no coordination. All jobs are created
-    suspended; everything is kept under ``folder``, where a later run picks it up.
+    them, so the hand-over from snapshot to changes needs no coordination. Tables that are added
+    later get a landing job of their own, which reads their topics from the beginning.
+
+    ``tables`` are added to the stored list, which ``control`` can change from any process. With
+    ``target_schema``, each target is also a view in that schema. All jobs are created suspended;
+    everything is kept under ``folder``, where a later run picks it up.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         source: Topics,
-        specs: Sequence[TableSpec],
+        tables: Sequence[TableSpec | TableId],
         folder: str,
         *,
         order: Order = SNAPSHOT_THEN_CHANGES,
         cut_text: bool = False,
-        limits: FlushLimits | None = None,
+        limits: FlushLimits = FlushLimits(),
+        target_schema: str | None = None,
     ) -> None:
-        limits = limits or FlushLimits()
-        self._spark = spark
-        self._folder = folder
+        self._spark, self._source, self._folder = spark, source, folder
+        self._order, self._cut_text, self._limits = order, cut_text, limits
+        self._target_schema = target_schema
+        self._subscriptions = Journal(FileSystem(spark), f"{folder}/control/subscriptions")
+        self._listed: dict[TableId, Listing] = {}
+        self.control = Control(spark, folder)
         self.landing = Landing(spark, f"{folder}/landing")
-        records = source.stream([spec.topic for spec in specs], limits)
-        self.landing_job = self.landing.job(records, [spec.id for spec in specs], limits)
-        self.landing_job.interval_seconds = source.poll_seconds(limits)
-
-        def prepare(spec: TableSpec) -> tuple[GuardedTarget, StreamJob]:
-            target = GuardedTarget(spark, f"{folder}/targets/{spec.id}", spec, order, cut_text)
-            job = guarded_merge(self.landing.stream(spec.id), target, self._merge_folder(spec.id))
-            job.interval_seconds = limits.seconds
-            return target, job
-
-        prepared = run_for_each(spark, specs, prepare)
-        self.targets = {target.spec.id: target for target, _ in prepared}
-        self.merges = {target.spec.id: job for target, job in prepared}
+        self.landing_jobs: dict[TableId, LandingJob] = {}
+        self.targets: dict[TableId, GuardedTarget] = {}
+        self.merges: dict[TableId, MergeJob] = {}
+        self.control.add(*tables)
+        self._take_up_tables()
 
     @property
     def jobs(self) -> list[StreamJob]:
-        return [self.landing_job, *self.merges.values()]
+        return [*self._landings(), *self.merges.values()]
 
     def catch_up(self) -> None:
-        """Land and merge everything that the topics hold now."""
-        self.landing_job.catch_up()
-        run_for_each(self._spark, self.merges.values(), StreamJob.catch_up)
+        """Land everything that the topics hold now, and merge it unless its table is paused."""
+        self._take_up_tables()
+        try:
+            for jobs in (self._landings(), self._unpaused_merges()):
+                run_for_each(self._spark, jobs, StreamJob.catch_up)
+        finally:
+            self._report()
 
     def resume(self) -> None:
+        """Run in the background as the stored list says. Call it again to follow its changes."""
+        self._take_up_tables()
+        wanted = [*self._landings(), *self._unpaused_merges()]
         for job in self.jobs:
-            job.resume()
+            if job not in wanted:
+                job.pause()
+            elif job.state is not State.FAILED:
+                job.resume()
+        self._report()
+
+    def settle(self) -> None:
+        """Wait until the running jobs have handled everything that the topics hold now."""
+        for jobs in (self._landings(), self.merges.values()):
+            run_for_each(self._spark, jobs, lambda job: job.settle())
+        self._report()
 
     def stop(self) -> None:
+        self._report()
         for job in self.jobs:
             job.stop()
+        self._report()
 
     def restart_failed(self) -> list[Status]:
         """Start each failed job again, and return what it had failed with."""
+        self._report()
         failures = []
-        for job in self.jobs:
+        for job in (*self._landings(), *self._unpaused_merges()):
             if job.state is State.FAILED:
                 failures.append(job.status())
                 job.restart()
         return failures
 
+    def bootstrap(self, table: TableId) -> None:
+        """Load the landed snapshot rows alone, to have a target before its backlog is merged."""
+        target, snapshots = self._halted_target(table), self.landing.log(table).snapshots()
+        target.merge(events_of(snapshots, target.spec, SNAPSHOT, extra=ORDER_FIELDS))
+
     def resync(self, table: TableId) -> None:
         """Rebuild a target from everything in its landing table."""
-        if self.merges[table].state is State.RUNNING:
-            raise RuntimeError(f"stop the merge of {table} before rebuilding it")
-        target = self.targets[table]
-        target.rebuild(events_of(self.landing.read(table), target.spec, extra=SOURCE_POS))
+        target = self._halted_target(table)
+        target.rebuild(events_of(self.landing.log(table).read(), target.spec, extra=ORDER_FIELDS))
+
+    def compact_landing(self, table: TableId, keep: timedelta) -> None:
+        """Shrink a landing table to its recent records and each key's deciding older event."""
+        spec = self._halted_target(table, self.landing_jobs[table]).spec
+        compact_log(self.landing.log(table), spec, keep, self._order)
+
+    def erase_deleted(self, table: TableId) -> Erasure:
+        """Remove the keys that the source has deleted from landing, target and quarantine."""
+        target = self._halted_target(table, self.landing_jobs[table])
+        report = ParquetTable(self._spark, f"{self._folder}/erasures/{table}")
+        return erase_deleted(self.landing.log(table), target, report, self.merges[table].quarantine)
 
     def status(self) -> list[Status]:
         return [job.status() for job in self.jobs]
 
     def quarantined(self, table: TableId) -> DataFrame:
-        return quarantine_table(self._spark, self._merge_folder(table)).read()
+        return self.merges[table].quarantine.read()
 
     def progress(self) -> DataFrame:
         """Per ``table_id``, how many rows are landed, quarantined and live."""
-        tables = [(str(table), None) for table in self.targets]
-        labelled = [small_table(self._spark, tables, "table_id string, place string")]
-        for table, target in self.targets.items():
-            contents = (self.landing.read(table), self.quarantined(table), target.read())
-            labelled += [
-                rows.select(F.lit(str(table)).alias("table_id"), F.lit(place).alias("place"))
-                for place, rows in zip(_PLACES, contents, strict=True)
-            ]
-        counts = (F.count_if(F.col("place") == place).alias(place) for place in _PLACES)
-        return union_all(labelled).groupBy("table_id").agg(*counts)
-
-    def _merge_folder(self, table: TableId) -> str:
-        return f"{self._folder}/merges/{table}"
+        return self._tally(
+            landed_rows=lambda table: self.landing.log(table).read().groupBy().count(),
+            quarantined_rows=lambda table: self.quarantined(table).groupBy().count(),
+            live_rows=lambda table: self.targets[table].read().groupBy().count(),
+        )
+
+    def backlog(self) -> DataFrame:
+        """Per ``table_id``: distinct ``landed_records``, ``pending_events`` and ``target_rows``."""
+
+        def pending(table: TableId) -> DataFrame:
+            unmerged = self.landing.log(table).read(after=self.merges[table].last_flush)
+            return count_records(events_of(unmerged, self.targets[table].spec.only()), [])
+
+        return self._tally(
+            landed_records=lambda table: count_records(self.landing.log(table).read(), []),
+            pending_events=pending,
+            target_rows=lambda table: self.targets[table].read().groupBy().count(),
+        )
+
+    def _tally(self, **counters: Callable[[TableId], DataFrame]) -> DataFrame:
+        schema = ", ".join(["table_id string", *(f"{name} long" for name in counters)])
+        counts = (
+            count(table).toDF(name).withColumn("table_id", F.lit(str(table)))
+            for table in self.targets
+            for name, count in counters.items()
+        )
+        totals = (F.zeroifnull(F.sum(name)).alias(name) for name in counters)
+        labelled = union_all([small_table(self._spark, [], schema), *counts])
+        return labelled.groupBy("table_id").agg(*totals)
+
+    def _take_up_tables(self) -> None:
+        """Create the jobs of newly listed or redefined tables, and stop those of the others."""
+        self._listed = self.control.listed()
+        specs = {table: each.spec for table, each in self._listed.items() if each.spec}
+        for table in [each for each in self.targets if self.targets[each].spec != specs.get(each)]:
+            self.merges.pop(table).stop()
+            del self.targets[table]
+        new = [spec for table, spec in specs.items() if table not in self.targets]
+        if not new:
+            return
+        self._subscribe(list(specs))
+        refused = unnameable(specs)
+        prepared = run_for_each(self._spark, new, lambda spec: self._prepare(spec, refused))
+        for spec, (target, job) in zip(new, prepared, strict=True):
+            self.targets[spec.id], self.merges[spec.id] = target, job
+
+    def _subscribe(self, tables: list[TableId]) -> None:
+        """A landing job keeps the topics that it began with, as its position covers only those."""
+
+        def with_new_group(stored: dict) -> dict:
+            known = {TableId(*table) for group in stored.values() for table in group}
+            new = [astuple(table) for table in tables if table not in known]
+            return {**stored, f"landing-{len(stored) + 1}": new} if new else stored
+
+        for name, members in self._subscriptions.update(with_new_group).items():
+            group = [TableId(*table) for table in members]
+            if group[0] not in self.landing_jobs:
+                records = self._source.stream([table.topic for table in group])
+                job = LandingJob(self.landing, records, group, self._limits, name=name)
+                self.landing_jobs |= dict.fromkeys(group, job)
+
+    def _prepare(
+        self, spec: TableSpec, refused: Mapping[TableId, str]
+    ) -> tuple[GuardedTarget, MergeJob]:
+        path = f"{self._folder}/targets/{spec.id}"
+        target = GuardedTarget(self._spark, path, spec, self._order, self._cut_text)
+        if self._target_schema and spec.id in refused:
+            log.warning("%s gets no view: %s", spec.id, refused[spec.id])
+        elif self._target_schema:
+            NamedTarget(target, self._target_schema)
+        records = self.landing.stream(spec.id)
+        job = guarded_merge(records, target, f"{self._folder}/merges/{spec.id}")
+        job.interval_seconds = self._limits.poll_seconds
+        return target, job
+
+    def _landings(self) -> list[LandingJob]:
+        return list(dict.fromkeys(self.landing_jobs[table] for table in self.targets))
+
+    def _unpaused_merges(self) -> list[MergeJob]:
+        return [job for table, job in self.merges.items() if not self._listed[table].is_paused]
+
+    def _halted_target(self, table: TableId, *other_jobs: StreamJob) -> GuardedTarget:
+        for job in (self.merges[table], *other_jobs):
+            if job.state is State.RUNNING:
+                raise RuntimeError(f"stop {job.name} first")
+        return self.targets[table]
+
+    def _report(self) -> None:
+        self.control.report({table: self._status_of(table) for table in self._listed})
+
+    def _status_of(self, table: TableId) -> TableStatus:
+        if table not in self.merges:
+            return TableStatus(State.UNDEFINED)
+        merge = self.merges[table].status()
+        failure = merge.failure or self.landing_jobs[table].status().failure
+        state = State.FAILED if failure else merge.state
+        if self._listed[table].is_paused and state in (State.SUSPENDED, State.STOPPED):
+            state = State.PAUSED
+        landed = self.landing.log(table).flushed
+        return TableStatus(state, landed, self.merges[table].last_flush, failure)

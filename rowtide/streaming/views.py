@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.execution import cached, run_for_each, union_all
+from rowtide.execution import cached, run_for_each, run_together, union_all
 from rowtide.functions.columns import named, quoted
 from rowtide.functions.ordering import LOG_ORDER
 from rowtide.operators.decode import decode_jointly, events_among, events_of
 from rowtide.operators.joins import lookup, with_keys_in
 from rowtide.plans.tables import TableSpec
-from rowtide.storage.incremental import IncrementalTable, UpsertTable
+from rowtide.storage.incremental import IncrementalTable, UpsertTable, distinct_rows
+from rowtide.storage.scratch import Scratch
 from rowtide.storage.table import Batch
 from rowtide.storage.targets import GuardedTarget
 from rowtide.streaming.job import BatchJob, on_cached_rows
@@ -75,8 +77,54 @@ class Link:
         return name
 
 
+class _Parent:
+    """The replica that a link points to, and an index of the rows that ever pointed to each key."""
+
+    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, link: Link) -> None:
+        self.link, self._child = link, spec
+        self.replica = GuardedTarget(spark, folder, link.parent.only(*link.columns), LOG_ORDER)
+        self._pointer = spec.only(link.foreign_key)
+        self._referrers = distinct_rows(
+            spark, f"{folder}/referrers", self._pointer.schema, quoted(link.foreign_key)
+        )
+
+    def note_referrers(self, rows: DataFrame, batch: Batch) -> None:
+        self._referrers.add(rows.select(*self._pointer.refs), batch)
+
+    def changed_by(self, winners: DataFrame) -> DataFrame:
+        """The keys whose shown columns these events change, under the foreign key's name."""
+        stored = self.replica.deciding
+        before = stored.read_matching(winners.select(quoted(self.link.parent_key)))
+        old, new = self._shown(before), self._shown(stored.combine(before.unionByName(winners)))
+        states = old.unionByName(new).groupBy(*map(quoted, old.columns))
+        one_sided = states.agg(F.count("*").alias("_sides")).where("_sides = 1")
+        return one_sided.select(quoted(self.link.parent_key)).distinct().toDF(self.link.foreign_key)
+
+    def referrers_of(self, keys: DataFrame) -> DataFrame:
+        return with_keys_in(self._referrers.stored_around(keys), keys).select(*self._child.key_refs)
+
+    def attach(self, rows: DataFrame, winners: DataFrame, wanted: DataFrame | None) -> DataFrame:
+        """Add the shown columns as of these events, reading only what ``wanted`` points to."""
+        stored, foreign_key = self.replica.deciding, quoted(self.link.foreign_key)
+        if wanted is None:
+            before = stored.table.read()
+        else:
+            keys = wanted.select(foreign_key).toDF(self.link.parent_key).distinct()
+            before = stored.read_matching(keys)
+        live = self._shown(stored.combine(before.unionByName(winners)))
+        return lookup(rows, live, {self.link.parent_key: foreign_key})
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        columns = named({alias: quoted(name) for name, alias in self.link.columns.items()})
+        return rows.where("_op <> 'd'").select(quoted(self.link.parent_key), *columns)
+
+
 class WideView:
-    """A table's live rows beside columns of the live rows that they point to."""
+    """A table's live rows beside columns of the live rows that they point to.
+
+    A batch rewrites the rows that have an event, and those whose parent changes in a shown column.
+    All tables are sorted by what they are searched for, so it reads little more than those.
+    """
 
     def __init__(
         self, records: DataFrame, spec: TableSpec, links: Sequence[Link], folder: str
@@ -84,57 +132,54 @@ class WideView:
         spark = records.sparkSession
         self._spec = spec
         self._main = GuardedTarget(spark, f"{folder}/replica", spec, LOG_ORDER)
-        self._parents: list[tuple[Link, GuardedTarget]] = []
+        self._parents = [
+            _Parent(spark, f"{folder}/parents/{link.foreign_key}", spec, link) for link in links
+        ]
         schema = spec.schema
         for link in links:
-            path, shown = f"{folder}/parents/{link.foreign_key}", link.parent.only(*link.columns)
-            self._parents.append((link, GuardedTarget(spark, path, shown, LOG_ORDER)))
             for name, alias in link.columns.items():
-                schema.add(alias, shown.column(name).data_type)
+                schema.add(alias, link.parent.column(name).data_type)
         schema.add("_op", "string").add("_order", "long")
-        self._view = UpsertTable(spark, f"{folder}/view", schema, spec.key_names)
+        self.rows = UpsertTable(spark, f"{folder}/view", schema, spec.key_names)
 
         decoded = decode_jointly(records, _needed_columns(spec, links))
         handler = on_cached_rows(self._apply)
         self.job = BatchJob(f"view of {spec.id}", decoded, folder, handler, replay_safe=True)
 
     def read(self) -> DataFrame:
-        return self._view.read().where("_op <> 'd'").drop("_op", "_order")
+        return self.rows.read().where("_op <> 'd'").drop("_op", "_order")
 
     def _apply(self, decoded: DataFrame, batch: Batch) -> None:
-        """Merge the batch into all replicas, then rebuild the rows that it can have changed."""
-        replicas = [self._main, *(parent for _, parent in self._parents)]
-        events = {replica: events_among(decoded, replica.spec) for replica in replicas}
-        run_for_each(decoded.sparkSession, replicas, lambda each: each.merge(events[each], batch))
-
-        if self._view.is_empty():
-            self._view.overwrite(self._widened(self._main.deciding.read(), are_all=True), batch)
-            return
-        with (
-            cached(self._touched_keys(events)) as keys,
-            cached(self._main.deciding.read_matching(keys)) as rows,
-        ):
-            self._view.overwrite(self._widened(rows, are_all=False), batch)
-
-    def _touched_keys(self, events: Mapping[GuardedTarget, DataFrame]) -> DataFrame:
-        """The keys with an event, and those with a stored version whose parent has one."""
-        touched = [events[self._main].select("key.*")]
-        versions = self._main.deciding.table.read()
-        for link, parent in self._parents:
-            changed = events[parent].select("key.*").toDF(link.foreign_key).distinct()
-            touched.append(with_keys_in(versions, changed).select(*self._spec.key_refs))
-        return union_all(touched).distinct()
-
-    def _widened(self, rows: DataFrame, are_all: bool) -> DataFrame:
-        wide = rows.select(*self._spec.refs, "_op")
-        for link, parent in self._parents:
-            foreign_key = quoted(link.foreign_key)
-            wanted = rows.select(foreign_key).toDF(link.parent_key).distinct()
-            found = parent.deciding.read() if are_all else parent.deciding.read_matching(wanted)
-            shown = named({alias: quoted(name) for name, alias in link.columns.items()})
-            live = found.where("_op <> 'd'").select(quoted(link.parent_key), *shown)
-            wide = lookup(wide, live, {link.parent_key: foreign_key})
-        return wide
+        spark = decoded.sparkSession
+        with Scratch(spark) as scratch:
+            own, *theirs = run_for_each(
+                spark,
+                [self._main, *(parent.replica for parent in self._parents)],
+                lambda replica: scratch.save(replica.winners(events_among(decoded, replica.spec))),
+            )
+            winners = dict(zip(self._parents, theirs, strict=True))
+            notes = (partial(parent.note_referrers, own, batch) for parent in winners)
+            run_together(spark, partial(self._main.deciding.add, own, batch), *notes)
+
+            touched = None if self.rows.is_empty() else self._touched(own, winners, scratch)
+            wide = self._main.deciding.read() if touched is None else touched
+            wide = wide.select(*self._spec.refs, "_op")
+            for parent, events in winners.items():
+                wide = parent.attach(wide, events, touched)
+            self.rows.overwrite(wide, batch)
+            # The parents go last: a retry must still see what the batch changes in them.
+            run_for_each(spark, winners, lambda p: p.replica.deciding.add(winners[p], batch))
+
+    def _touched(
+        self, own: DataFrame, winners: Mapping[_Parent, DataFrame], scratch: Scratch
+    ) -> DataFrame:
+        referrers = run_for_each(
+            own.sparkSession,
+            winners,
+            lambda parent: parent.referrers_of(scratch.save(parent.changed_by(winners[parent]))),
+        )
+        keys = scratch.save(union_all([own.select(*self._spec.key_refs), *referrers]).distinct())
+        return scratch.save(self._main.deciding.read_matching(keys))
 
 
 def _needed_columns(spec: TableSpec, links: Sequence[Link]) -> list[TableSpec]:

@@ -1,7 +1,14 @@
+from decimal import Decimal
+from functools import partial
+
 import pytest
 
 from rowtide.batch import loads
+from rowtide.execution import small_table
 from rowtide.functions.ordering import LOG_ORDER
+from rowtide.jobs.inputs import INPUT_SCHEMAS
+from rowtide.operators.discovery import declared_scales
+from rowtide.plans.catalog import plan_replication
 from rowtide.plans.tables import ColumnSpec
 from rowtide.storage.table import ParquetTable
 from rowtide.storage.targets import GuardedTarget
@@ -46,3 +53,22 @@ def test_a_table_that_fails_keeps_its_rows_while_others_are_rebuilt(spark, out_d
     for spec, label in ((ITEMS, "old"), (BOXES, "new")):
         target = GuardedTarget(spark, f"{out_dir}/{spec.id}", spec, LOG_ORDER)
         assert rows_of(target.read()) == bag((1, label))
+
+
+def test_a_decimal_gets_its_scale_from_the_records_or_its_table_is_refused(spark, out_dir):
+    def described(scale):
+        column = {"field": "price", "type": "bytes", "parameters": {"scale": scale}}
+        block = {"fields": [{"field": "after", "fields": [column]}]}
+        return envelope("r", after={"price": "BNI="}, schema=block)
+
+    def plan(type_name, log):
+        entry = ("store", "dbo", "items", 1, "price", type_name, 9, None, True, False)
+        catalog = small_table(spark, [entry], INPUT_SCHEMAS["source_columns"])
+        return plan_replication([ITEMS.id], catalog, partial(declared_scales, log))
+
+    log = records(spark, described("2"))
+    (target,) = loads.bootstrap_tables(log, plan("decimal", log).described, out_dir)
+    assert rows_of(target.read()) == bag([Decimal("12.34")])
+    assert plan("numeric(9, 3)", records(spark)).described[0].columns[0].scale == 3
+    for unclear in (records(spark), records(spark, described("2"), described("3"))):
+        assert plan("decimal", unclear).reasons == {ITEMS.id: "no single scale is known for price"}

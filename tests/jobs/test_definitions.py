@@ -57,5 +57,7 @@ def test_on_empty_tables(result_of, empty_dir, job):
         assert rows_of(result) == bag((0, 0, None, None))
     elif job == "job_lifecycle_status":
         assert set(rows_of(result.select("landed_rows", "live_rows"))) == {(0, 0)}
+    elif job == "snapshot_from_live_database":
+        assert result.where("skipped IS NULL").isEmpty()
     else:
         assert result.isEmpty()

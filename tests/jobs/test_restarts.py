@@ -18,6 +18,7 @@ STREAMING_JOBS = [
     "land_from_live_broker",
     "tee_topic_to_text",
     "replicate_database",
+    "publish_named_targets",
     "replicate_parcels",
     "reset_offsets_and_replay",
     "stream_merge_customers",
@@ -40,6 +41,7 @@ REPEATABLE_JOBS = [
     "merge_customers",
     "merge_orders_daily_batches",
     "merge_change_table_direct",
+    "merge_with_strict_casts",
     "rollback_orders",
     "reload_order_ranges",
     "quarantine_bad_records",

@@ -1,6 +1,8 @@
 """What jobs write besides the rows that they return."""
 
 import json
+import os
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,25 +12,34 @@ from pyspark.sql import functions as F
 
 from rowtide.batch.capture import ChangeCapture
 from rowtide.batch.conforming import ConformedTables
-from rowtide.batch.merges import ARRIVAL_DAY_FEED, merge_arrival_days
+from rowtide.batch.merges import ARRIVAL_DAY_FEED, CastError, merge_arrival_days, merge_strictly
+from rowtide.execution import small_table
 from rowtide.functions.ordering import MERGE_ORDER
 from rowtide.functions.times import day_number, time_literal
 from rowtide.jobs import capture, conforming, history, landing, maintenance, replication
 from rowtide.jobs.inputs import EXTRACTED_AT_MS, Inputs
 from rowtide.jobs.tables import CUSTOMERS, ORDERS, STOCK
 from rowtide.operators.audit import absent_from_snapshot
+from rowtide.operators.change_table import NATIVE_COLUMNS
 from rowtide.operators.decode import CHANGES, decode, events_of, of_tables
 from rowtide.operators.latest import last_events
 from rowtide.operators.load import bootstrap, live_rows
 from rowtide.operators.merge import apply_changes
 from rowtide.operators.reconcile import repair_changes
 from rowtide.plans.records import POSITION
+from rowtide.sources import topics
+from rowtide.storage.log import RecordLog
 from rowtide.storage.table import ParquetTable
 from rowtide.storage.targets import Target
-from tests.support.records import envelope, record_table
+from rowtide.streaming.landing import Landing
+from tests.support.records import ITEMS, Broker, envelope, item, record_table, records
 from tests.support.results import assert_matches_definition, bag, rows_of
 
 
+def landed_customers(spark, out_dir):
+    return Landing(spark, f"{out_dir}/landing").log(CUSTOMERS.id).read()
+
+
 def test_a_snapshot_is_published_once_as_plain_json(spark, awkward_dir, out_dir):
     capture.capture_snapshot_orders(spark, awkward_dir, out_dir)
     published = capture.capture_snapshot_orders(spark, awkward_dir, out_dir).collect()
@@ -50,9 +61,14 @@ def test_a_bootstrap_from_a_database_snapshot_gives_the_source_back(spark, awkwa
     published = capture.snapshot_from_live_database(spark, awkward_dir, out_dir)
     assert published.select("op", "source_ts_ms", "commit_lsn").dropna().distinct().count() == 1
     for spec in (CUSTOMERS, ORDERS):
-        topic = ParquetTable(spark, f"{out_dir}/{spec.topic}").read()
+        topic = RecordLog(spark, f"{out_dir}/{spec.topic}").read()
         source = Inputs(spark, awkward_dir).read(f"src_{spec.id.name}")
         assert rows_of(bootstrap(decode(topic, spec), spec)) == rows_of(source)
+        assert topic.dropna().select(*POSITION).distinct().count() == source.count()
+
+    listed = {table.topic for table in Inputs(spark, awkward_dir).captured()}
+    skipped = published.where("skipped IS NOT NULL").select("topic")
+    assert rows_of(skipped) == bag(*zip(listed - {CUSTOMERS.topic, ORDERS.topic}))
 
 
 def test_resumed_capture_sends_each_change_once(spark, awkward_dir, out_dir):
@@ -82,7 +98,7 @@ def test_resumed_landing_survives_a_crash_before_its_commit(
     first, second = (landing.land_resume_from_commits(spark, awkward_dir, out_dir) for _ in "12")
     assert_matches_definition(first, "land_resume_from_commits", awkward_dir)
     assert second.where("records_landed > 0").isEmpty()
-    landed = rows_of(ParquetTable(spark, f"{out_dir}/records").read())
+    landed = rows_of(RecordLog(spark, f"{out_dir}/records").read())
     assert landed.total() == len(landed) == first.agg(F.sum("records_landed")).first()[0]
     assert landed <= rows_of(Inputs(spark, awkward_dir).records)
 
@@ -98,6 +114,62 @@ def test_daily_merges_go_on_after_the_last_committed_day(spark, awkward_dir, out
     assert_matches_definition(resumed.read(), "merge_orders_daily_batches", awkward_dir)
 
 
+def test_a_day_that_was_merged_in_part_is_merged_again_when_it_has_grown(spark, small_dir, out_dir):
+    inputs = Inputs(spark, small_dir)
+    target = Target(spark, out_dir, ORDERS).create(inputs.path("brz_orders"))
+    for cut in (datetime(2025, 3, 27, 10), datetime(2025, 3, 27, 15), datetime(2026, 1, 1)):
+        merge_arrival_days(inputs.records.where(F.col("append_time") < time_literal(cut)), target)
+    assert_matches_definition(target.read(), "merge_orders_daily_batches", small_dir)
+
+
+def test_a_delete_that_the_rest_of_its_day_supersedes_removes_nothing(spark, out_dir):
+    repeated = small_table(spark, [(1, "a"), (1, "b")], ITEMS.schema)
+    target = Target(spark, out_dir, ITEMS).replace(repeated)
+    day = [item("d", 1), item("u", 1, "new", ts=2)]
+    assert merge_arrival_days(records(spark, *day[:1]), target).read().isEmpty()
+    assert rows_of(merge_arrival_days(records(spark, *day), target).read()) == {(1, "new"): 2}
+
+
+@pytest.mark.parametrize(("options", "quantity"), [({}, 2), ({"batch_bytes": 1}, 1)])
+def test_the_unguarded_stream_is_cut_alike_on_any_cluster(
+    spark, tmp_path, monkeypatch, options, quantity
+):
+    broker = Broker(spark, tmp_path / "topic_records.parquet")
+    for late in (2, 1):
+        broker.send(envelope("u", after={"id": 1, "quantity": late}, ts=late), spec=ORDERS)
+    os.utime(broker.folder / "0.parquet", (1e9, 1e9))
+    small_table(spark, [], ORDERS.schema).write.parquet(str(tmp_path / "brz_orders.parquet"))
+    for bytes_per_core in (1, 2**30):
+        monkeypatch.setattr(topics, "BATCH_BYTES_PER_CORE", bytes_per_core)
+        merged = replication.stream_merge_orders_unguarded(spark, str(tmp_path), **options)
+        assert rows_of(merged.select("quantity")) == bag([quantity])
+
+
+def test_a_strict_merge_that_stops_names_the_record_and_changes_nothing(spark, out_dir):
+    sent = [item("c", 1, "a"), envelope("u", {"id": "one"}, {"id": 1}), item("c", 2, None)]
+    log, target = records(spark, *sent), Target(spark, out_dir, ITEMS).create()
+    with pytest.raises(CastError, match="cannot cast id at partition 0, offset 1"):
+        merge_strictly(log, target, f"{out_dir}/rejects", stop_on_error=True)
+    assert target.read().isEmpty()
+
+    rejects = merge_strictly(log, target, f"{out_dir}/rejects").read()
+    assert rows_of(target.read()) == bag((1, "a"), (2, None))
+    assert rows_of(rejects.select("record_content", "bad_columns")) == bag((sent[1], "id"))
+
+
+def test_the_chain_from_the_source_sends_only_what_is_new(spark, awkward_dir, tmp_path, out_dir):
+    shutil.copytree(awkward_dir, tmp_path / "in", ignore=shutil.ignore_patterns("customers_ct.*"))
+    changes = Inputs(spark, awkward_dir).read("customers_ct")
+    commits = sorted({row.start_lsn for row in changes.collect()})
+    earlier = changes.where(F.col("start_lsn") < commits[len(commits) // 2])
+    native = earlier.withColumnsRenamed({own: name for name, own in NATIVE_COLUMNS.items()})
+    native.write.parquet(str(tmp_path / "in" / "customers_ct.parquet"))
+
+    replication.replicate_from_source(spark, str(tmp_path / "in"), out_dir)
+    result = replication.replicate_from_source(spark, awkward_dir, out_dir)
+    assert_matches_definition(result, "replicate_from_source", awkward_dir)
+
+
 def test_an_unguarded_stream_of_one_batch_equals_a_batch_merge(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     changes = last_events(events_of(inputs.records, ORDERS, CHANGES), ORDERS, order=MERGE_ORDER)
@@ -132,7 +204,7 @@ def test_the_deletes_of_a_sweep_leave_nothing_to_sweep(spark, small_dir, out_dir
 
 def test_a_compacted_landing_table_rebuilds_the_same_rows(spark, awkward_dir, out_dir, tmp_path):
     report = maintenance.compact_landing(spark, awkward_dir, out_dir)
-    whole, kept = Inputs(spark, awkward_dir).records, ParquetTable(spark, out_dir).read()
+    whole, kept = Inputs(spark, awkward_dir).records, landed_customers(spark, out_dir)
     assert rows_of(kept) < rows_of(of_tables(whole, [CUSTOMERS]))
     before, after = (live_rows(events_of(log, CUSTOMERS), CUSTOMERS) for log in (whole, kept))
     assert rows_of(after) == rows_of(before)
@@ -145,14 +217,14 @@ def test_erasure_removes_what_it_reports_and_nothing_else(spark, awkward_dir, ou
     inputs = Inputs(spark, awkward_dir)
     report = maintenance.erase_deleted_customers(spark, awkward_dir, out_dir).collect()
     is_erased = F.col("id").isin([row.id for row in report])
-    records = ParquetTable(spark, f"{out_dir}/landing").read()
-    gone = inputs.records.exceptAll(records).select(*POSITION).distinct()
+    landed, records = of_tables(inputs.records, [CUSTOMERS]), landed_customers(spark, out_dir)
+    gone = landed.exceptAll(records).select(*POSITION).distinct()
 
     assert events_of(records, CUSTOMERS).select("key.id").where(is_erased).isEmpty()
     assert rows_of(gone.select("topic")) == {
         (CUSTOMERS.topic,): sum(row.records_removed for row in report)
     }
-    assert rows_of(records) == rows_of(inputs.records.join(gone, list(POSITION), "left_anti"))
+    assert rows_of(records) == rows_of(landed.join(gone, list(POSITION), "left_anti"))
     remaining = inputs.read("brz_customers").where(F.isnull("id") | ~is_erased)
     assert rows_of(Target(spark, f"{out_dir}/target", CUSTOMERS).read()) == rows_of(remaining)
     assert maintenance.erase_deleted_customers(spark, awkward_dir, out_dir).isEmpty()
@@ -186,4 +258,4 @@ def test_the_life_cycle_report_covers_every_listed_table(spark, tiny_dir):
     orders, undefined = report["shop.dbo.orders"], report["shop.dbo.refunds"]
     assert orders.states_passed == "suspended,paused,running,paused,running,stopped"
     assert orders.landed_rows == of_tables(inputs.records, [ORDERS]).count() > orders.live_rows > 0
-    assert (undefined.state, undefined.landed_rows) == ("failed", 0)
+    assert (undefined.state, undefined.landed_rows) == ("undefined", 0)

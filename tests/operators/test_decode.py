@@ -156,3 +156,10 @@ def test_a_record_gets_the_first_reason_that_applies(spark):
     checked = with_reason(decoded, suspect_events=True).select("offset_no", "reason")
     assert rows_of(checked) == bag(*enumerate(reasons.values()))
     assert with_reason(decoded).where("reason IS NOT NULL").count() == 3
+
+
+def test_a_record_cannot_pass_by_imitating_what_follows_it_in_the_parser(spark):
+    # Deliberately crafted texts: an envelope, and behind it an end of the list that it is put in.
+    whole = envelope("c", after={"id": 1})
+    crafted = [whole + ',{"_is_marker":true}]}', whole + '],"_items":[' + whole]
+    assert decode(records(spark, whole, *crafted), ITEMS).count() == 1

@@ -1,3 +1,4 @@
+import re
 from random import Random
 
 import pytest
@@ -42,9 +43,9 @@ def test_results_equal_those_of_plain_windows(spark, rows, slice_bits):
     }
     slice_by = None if slice_bits is None else F.shiftright("place", slice_bits)
     window = SlicedWindow(["k"], ["place"], slice_by)
-    actual = window.annotate(rows, **{name: sliced for name, (sliced, _) in pairs.items()})
     expected = rows.withColumns({name: plain for name, (_, plain) in pairs.items()})
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        actual = window.annotate(rows, **{name: sliced for name, (sliced, _) in pairs.items()})
         assert rows_of(actual.select(expected.columns)) == rows_of(expected)
 
 
@@ -68,3 +69,13 @@ def test_no_task_gets_much_of_a_hot_key(spark):
         rows_per_task = rows_of(right)
     assert rows_per_task.total() == 40_000
     assert max(rows_per_task.values()) < 40_000 / 8
+
+
+def test_two_annotations_shuffle_all_rows_only_once_after_slicing(rows):
+    window = SlicedWindow(["k"], ["place"])
+    once = window.annotate(rows.withColumn("payload", F.hex("value")), earlier=previous("value"))
+    twice = window.annotate(once.where("value > earlier"), number=running_sum(F.lit(1)))
+    twice.collect()
+    explain = twice.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(twice._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) ShuffleQueryStage\nOutput .*payload", plan)) == 1

@@ -49,7 +49,7 @@ def test_sparse_keys_are_read_in_equal_ranges_and_published_at_one_position(data
     assert database.rows_per_connection == [50] * 8
     assert rows_of(bootstrap(decoded, ITEMS)) == bag(*ROWS)
 
-    point = topic.current().marks[SNAPSHOT_MARK]
+    point = topic.table.current().marks[SNAPSHOT_MARK]
     positions = rows_of(decoded.select("commit_lsn", "source_ts_ms"))
     assert positions == {("00000000:00000000:0001", point["ts_ms"]): len(ROWS)}
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 
 from rowtide.execution import small_table
 from rowtide.plans.records import RECORD_SCHEMA
-from rowtide.sources.topics import FlushLimits, KafkaTopics, RecordedTopics, records_of_messages
+from rowtide.sources.topics import KafkaTopics, RecordedTopics, records_of_messages
 from rowtide.streaming.job import FileJob
 from tests.support.records import ITEMS, record_table, table
 from tests.support.results import bag, rows_of
@@ -36,13 +36,11 @@ def test_a_single_file_is_streamed_without_its_neighbours(spark, tmp_path, out_d
 
 def test_kafka_options(spark):
     broker = KafkaTopics(spark, "broker.example.test:9092")
-    assert broker.options(None, None)["startingOffsets"] == "earliest"
+    assert broker.options(None)["startingOffsets"] == "earliest"
 
-    options = replace(broker, start_offsets={"a": {0: 4}}).options(["a", "b"], FlushLimits())
+    options = replace(broker, start_offsets={"a": {0: 4}}).options(["a", "b"])
     assert json.loads(options["startingOffsets"]) == {"a": {"0": 4}}
     assert options["subscribe"] == "a,b"
-    assert (options["minOffsetsPerTrigger"], options["maxTriggerDelay"]) == ("10000", "60000ms")
-    assert broker.poll_seconds(FlushLimits()) < FlushLimits.seconds
 
 
 def test_kafka_messages_become_records(spark):

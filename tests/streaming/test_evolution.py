@@ -1,8 +1,8 @@
 from datetime import date
 from decimal import Decimal
 
-from rowtide.functions.ordering import LOG_ORDER
-from rowtide.storage.targets import GuardedTarget
+import pytest
+
 from rowtide.streaming.evolution import WideningMerge
 from tests.support.records import ITEMS, envelope, item
 from tests.support.results import bag, rows_of
@@ -14,35 +14,56 @@ DESCRIBED = [
 SCHEMA_BLOCK = {"fields": [{"field": "after", "fields": DESCRIBED}]}
 
 
-def catch_up(spark, broker, folder) -> WideningMerge:
-    target = GuardedTarget(spark, f"{folder}/target", ITEMS, LOG_ORDER)
-    merge = WideningMerge(broker.topics.stream(), target, folder)
+def catch_up(broker, folder) -> WideningMerge:
+    merge = WideningMerge(broker.topics.stream(), ITEMS, folder)
     merge.job.catch_up()
     return merge
 
 
-def test_new_fields_become_typed_columns_that_survive_a_restart(spark, broker, out_dir, caplog):
+def test_new_fields_become_typed_columns_that_survive_a_restart(broker, out_dir, caplog):
     broker.send(item("c", 1, "old"))
-    (first_segment,) = catch_up(spark, broker, out_dir).target.deciding.table.current().segments
+    (first_segment,) = catch_up(broker, out_dir).target.deciding.table.current().segments
 
     wider = {"due": 1, "price": "AIA=", "undescribed": 5}
     broker.send(*(envelope("c", after={"id": key, **wider}, schema=SCHEMA_BLOCK) for key in (2, 3)))
-    catch_up(spark, broker, out_dir)
+    catch_up(broker, out_dir)
     broker.send(item("u", 3, "plain", ts=2))
-    merge = catch_up(spark, broker, out_dir)
+    merge = catch_up(broker, out_dir)
 
-    assert rows_of(merge.target.read()) == bag(
+    assert rows_of(merge.read()) == bag(
         (1, "old", None, None, None),
         (2, None, date(1970, 1, 2), Decimal("1.28"), "5"),
         (3, "plain", None, None, None),
     )
-    assert [column.name for column in merge.added_columns] == list(wider)
+    assert list(merge.added_columns) == list(wider)
     assert caplog.text.count("gains column") == 3
     assert merge.target.deciding.table.current().segments[0] == first_segment
 
 
-def test_only_events_add_columns_and_only_under_usable_names(spark, broker, out_dir):
+def test_only_events_add_columns_and_no_name_loses_its_value(broker, out_dir):
     odd_names = {"id": 1, "Label": "x", "_op": "d", "": "y", "a.b": "kept"}
     broker.send(envelope("c", after=odd_names), envelope("x", after={"id": 2, "stray": 1}))
-    rows = catch_up(spark, broker, out_dir).target.read()
-    assert (rows.columns, rows_of(rows)) == (["id", "label", "a.b"], bag((1, None, "kept")))
+    rows = catch_up(broker, out_dir).read()
+    assert [name[:6] for name in rows.columns] == ["id", "label", "_00000", "_op", "a.b", "Label_"]
+    assert rows_of(rows) == bag((1, None, "y", "d", "kept", "x"))
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_stray_spelling_and_a_conflict_of_types_lose_nothing(broker, out_dir, step):
+    sent = [
+        (1, "Phone", "stray", "string"),
+        (2, "phone", 555, "int64"),
+        (3, "phone", "+33", "string"),
+    ]
+    for key, field, value, wire_type in sent[::step]:
+        block = {"fields": [{"field": "after", "fields": [{"field": field, "type": wire_type}]}]}
+        broker.send(envelope("c", after={"id": key, field: value}, schema=block))
+        rows = catch_up(broker, out_dir).read().drop("label")
+    assert rows.columns[1] == "phone"
+    assert rows_of(rows) == bag((1, None, "stray"), (2, "555", None), (3, "+33", None))
+
+
+def test_a_record_may_bring_any_number_of_fields(broker, out_dir):
+    fields = {f"field{number:04}": str(number) for number in range(1025)}
+    broker.send(envelope("c", after={"id": 1, **fields}))
+    assert catch_up(broker, out_dir).read().first().asDict() == {"id": 1, "label": None, **fields}

@@ -1,14 +1,17 @@
-from pathlib import Path
+from datetime import date
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from rowtide.plans.tables import TableId, TableSpec
-from rowtide.sources.topics import FlushLimits
-from rowtide.streaming.landing import UNROUTED, Landing, text_copy
-from tests.support.records import ITEMS, table
-from tests.support.results import bag, rows_of
+from rowtide.storage import table as table_module
+from rowtide.storage.table import ParquetTable
+from rowtide.streaming.landing import FlushLimits, Landing, LandingJob, TextCopy
+from tests.support.records import ITEMS, item, record_table, table
+from tests.support.results import bag, rows_of, rows_scanned, wait_until
 
-# The contents here are made up, and on purpose no envelopes: landing does not look at them.
+# The contents here are made up, and mostly no envelopes: landing does not parse them.
 
 
 def test_records_land_unchanged_in_their_table_or_are_set_aside(spark, broker, out_dir):
@@ -17,33 +20,88 @@ def test_records_land_unchanged_in_their_table_or_are_set_aside(spark, broker, o
     broker.send("other database", spec=namesake)
     broker.send("other case", spec=table(name="Items"))
     landing = Landing(spark, out_dir)
-    assert landing.read().count() == 0
-    landing.job(broker.topics.stream(), [ITEMS.id, namesake.id], FlushLimits()).catch_up()
+    assert landing.read([ITEMS.id]).count() == 0
+    LandingJob(landing, broker.topics.stream(), [ITEMS.id, namesake.id]).catch_up()
+    landed = landing.read([ITEMS.id, namesake.id])
 
-    assert rows_of(landing.read().select("landing_table", "record_content")) == bag(
+    assert rows_of(landed.select("landing_table", "record_content")) == bag(
         ("DBO_items", "{broken"),
         ("DBO_items", None),
         ("DBO_items", "other database"),
-        (UNROUTED, "other case"),
+        (None, "other case"),
     )
-    assert rows_of(landing.read(ITEMS.id).select("offset_no")) == bag([0], [1])
+    assert rows_of(landing.log(ITEMS.id).read().select("offset_no")) == bag([0], [1])
 
 
-def test_flush_limits_bound_files_and_batches(spark, broker, out_dir):
-    for _ in range(2):
-        broker.send(*"abcde")
-    limits, landing = FlushLimits(records=2, seconds=5, bytes=1), Landing(spark, out_dir)
-    job = landing.job(broker.topics.stream(limits=limits), [ITEMS.id], limits)
-    job.catch_up()
+@pytest.mark.parametrize("limits", [FlushLimits(records=3), FlushLimits(bytes=6)])
+def test_records_become_visible_when_a_table_reaches_a_limit(spark, broker, out_dir, limits):
+    landing = Landing(spark, out_dir)
+    job = LandingJob(landing, broker.topics.stream(), [ITEMS.id], limits)
+    job.interval_seconds = 0.1
+    broker.send("é", "é")
+    job.resume()
+    try:
+        wait_until(lambda: job.status().last_batch == 0)
+        assert landing.log(ITEMS.id).read().isEmpty()
+        broker.send("é")
+        wait_until(lambda: landing.log(ITEMS.id).flushed == 1, seconds=30)
+    finally:
+        job.stop()
+    landed = landing.log(ITEMS.id).read()
+    assert (landed.count(), len(landed.inputFiles())) == (3, 1)
+
+
+def test_a_lone_record_becomes_visible_in_time(spark, broker, out_dir):
+    landing = Landing(spark, out_dir)
+    job = LandingJob(landing, broker.topics.stream(), [ITEMS.id], FlushLimits(seconds=0.5))
+    broker.send("a")
+    job.resume()
+    try:
+        wait_until(lambda: landing.log(ITEMS.id).flushed == 1)
+    finally:
+        job.stop()
+
+
+def test_a_backlog_lands_in_one_file_however_low_the_limits(spark, broker, out_dir):
+    landing = Landing(spark, out_dir)
+    broker.send(*"abcde")
+    LandingJob(landing, broker.topics.stream(), [ITEMS.id], FlushLimits(2, 5, 1)).catch_up()
+    assert len(landing.log(ITEMS.id).read().inputFiles()) == 1
+
+
+def test_readers_skip_changes_other_days_and_other_tables(spark, broker, out_dir):
+    boxes, landing = table(name="boxes"), Landing(spark, out_dir)
+    job = LandingJob(landing, broker.topics.stream(), [ITEMS.id, boxes.id])
+    for spelling in ('"r"', r'"\u0072"'):
+        broker.send(item("r", 1).replace('"r"', spelling), *(item("u", key) for key in range(50)))
+        broker.send("box", spec=boxes)
+        job.catch_up()
+
+    log = landing.log(ITEMS.id)
+    assert rows_scanned(log.snapshots()) == 2
+    assert rows_scanned(log.read(after=1)) == 51
+    assert rows_scanned(log.rows().where(F.col("arrival_day") > date(2025, 3, 1))) == 0
+    assert all(path.startswith(log.table.path) for path, *_ in log.table.current().segments)
+
+
+def test_copies_are_landed_once_from_a_bit_per_offset(spark, broker, out_dir, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_SEGMENTS", 2)
+    landing = Landing(spark, out_dir)
+    job = LandingJob(landing, broker.topics.stream(), [ITEMS.id], once=True)
+    for number, first in enumerate((640, 0, 320, 1000)):
+        sent = record_table(["x"] * 640, first_offset=first)
+        pq.write_table(sent, broker.folder / f"{number}.parquet")
+        job.catch_up()
 
-    sizes = [pq.read_metadata(file).num_rows for file in Path(landing.path).rglob("*.parquet")]
-    assert sorted(sizes) == [1, 1, 2, 2, 2, 2]
-    assert (job.status().last_batch, job.interval_seconds) == (1, 5)
+    log = landing.log(ITEMS.id)
+    assert rows_of(log.read().select("offset_no")) == bag(*zip(range(1640)))
+    assert log.read(after=1, through=2).count() == 640
+    assert ParquetTable(spark, f"{log.table.path}/positions").read().count() == 1280 / 64
 
 
-def test_a_text_copy_has_one_line_per_record(broker, out_dir):
+def test_a_text_copy_has_one_line_per_record(spark, broker, out_dir):
     broker.send("two\r\nlines", "", None, "é ", "same", "same")
-    copy = text_copy(broker.topics.stream(), out_dir)
-    copy.catch_up()
+    copy = TextCopy(spark, broker.topics.stream(), out_dir)
+    copy.job.catch_up()
     lines = ["two  lines", "", "null", "é ", "same", "same"]
     assert rows_of(copy.read()) == bag(*zip(lines))

@@ -1,8 +1,14 @@
+from datetime import timedelta
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rowtide.sources.topics import FlushLimits
+from rowtide.plans.tables import ColumnSpec
+from rowtide.streaming.control import Control
 from rowtide.streaming.job import State
+from rowtide.streaming.landing import FlushLimits
 from rowtide.streaming.replication import Replication
 from tests.support.records import ITEMS, item, table
 from tests.support.results import bag, rows_of, wait_until
@@ -41,4 +47,88 @@ def test_a_failing_table_holds_up_no_other_and_can_be_restarted(broker, replicat
     assert rows_of(replication.targets[ITEMS.id].read()) == bag((1, "item"))
 
     assert [failed.job for failed in replication.restart_failed()] == ["merge store.dbo.boxes"]
+    assert replication.control.status()[BOXES.id].state is State.FAILED
     wait_until(lambda: rows_of(boxes.read()) == bag((1, "box")))
+    replication.settle()
+    repaired = replication.control.status()[BOXES.id]
+    assert repaired.state is State.RUNNING and "NoneType" in repaired.last_failure
+
+
+def test_a_table_that_is_listed_later_gets_its_earlier_records(spark, broker, out_dir):
+    broker.send(item("c", 1, "item"))
+    broker.send(item("c", 1, "box"), spec=BOXES)
+    Replication(spark, broker.topics, [ITEMS], out_dir).catch_up()
+    broker.send(item("c", 2, "crate"), spec=BOXES)
+    both = Replication(spark, broker.topics, [ITEMS, BOXES], out_dir)
+    both.catch_up()
+    assert rows_of(both.targets[BOXES.id].read()) == bag((1, "box"), (2, "crate"))
+    assert both.landing.log(ITEMS.id).read().count() == 1
+
+
+def test_a_pause_from_outside_survives_a_restart(spark, broker, out_dir, replication):
+    outside, undefined = Control(spark, out_dir), table(name="unknown").id
+    replication.resume()
+    outside.pause(ITEMS.id)
+    outside.add(undefined)
+    replication.resume()
+    broker.send(item("c", 1, "a"), "not an event")
+    replication.settle()
+    assert {key: status[:3] for key, status in outside.status().items()} == {
+        ITEMS.id: (State.PAUSED, 1, 0),
+        BOXES.id: (State.RUNNING, 0, 0),
+        undefined: (State.UNDEFINED, 0, 0),
+    }
+    replication.stop()
+
+    outside.remove(BOXES.id)
+    restarted = Replication(spark, broker.topics, [], out_dir)
+    restarted.catch_up()
+    assert rows_of(restarted.backlog()) == bag(("store.dbo.items", 2, 1, 0))
+    outside.resume(ITEMS.id)
+    restarted.catch_up()
+    assert rows_of(restarted.backlog()) == bag(("store.dbo.items", 2, 0, 1))
+
+
+def test_a_name_shows_the_live_rows_after_each_commit(spark, broker, out_dir):
+    def shown(spec):
+        Replication(spark, broker.topics, [spec], out_dir, target_schema="mirror").catch_up()
+        return rows_of(spark.newSession().sql("SELECT * FROM mirror.items"))
+
+    assert shown(ITEMS) == bag()
+    broker.send(item("r", 1, "a"), item("r", 2, "b"), item("r", 3, "c"))
+    assert shown(ITEMS) == bag((1, "a"), (2, "b"), (3, "c"))
+    broker.send(item("d", 1, ts=2), item("u", 2, "x", ts=2))
+    assert shown(ITEMS.widened([ColumnSpec("size", "int")])) == bag((2, "x", None), (3, "c", None))
+    assert not spark.catalog.getTable("mirror.items").isTemporary
+
+
+def test_a_bootstrap_loads_the_snapshot_ahead_of_the_backlog(broker, replication):
+    broker.send(item("r", 1, "old"), item("u", 1, "new", ts=2))
+    replication.landing_jobs[ITEMS.id].catch_up()
+    replication.bootstrap(ITEMS.id)
+    assert rows_of(replication.targets[ITEMS.id].read()) == bag((1, "old"))
+    replication.catch_up()
+    assert rows_of(replication.targets[ITEMS.id].read()) == bag((1, "new"))
+
+
+def test_an_erased_key_is_in_no_file_but_those_listed_for_removal(spark, broker, out_dir):
+    def files_with_key():
+        files = Path(out_dir).rglob("*.parquet")
+        return [file for file in files if "424242" in str(pq.ParquetFile(file).read().to_pylist())]
+
+    def replicated(replication, *contents):
+        broker.send(*contents)
+        replication.catch_up()
+        return replication
+
+    first = Replication(spark, broker.topics, [ITEMS], out_dir)
+    replicated(first, item("r", 424242, "gone"), item("r", 1, "stays"), item("x", 424242))
+    replicated(first, item("d", 424242, ts=2)).compact_landing(ITEMS.id, timedelta(hours=1))
+    assert len(files_with_key()) > 3
+    assert first.erase_deleted(ITEMS.id).folders_to_remove == files_with_key() == []
+
+    replicated(first, item("c", 2, "later"), item("d", 424242, ts=3))
+    second = Replication(spark, broker.topics, [ITEMS], out_dir)
+    listed = tuple(second.erase_deleted(ITEMS.id).folders_to_remove)
+    assert all(f"file:{file}".startswith(listed) for file in files_with_key())
+    assert rows_of(second.targets[ITEMS.id].read()) == bag((1, "stays"), (2, "later"))

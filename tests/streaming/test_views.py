@@ -43,3 +43,19 @@ def test_a_view_with_two_links_to_one_table_follows_that_table(broker, out_dir):
     assert labels() == bag((1, "a", "b"), (2, "b", None))
     broker.send(item("d", 10, ts=2), item("u", 20, "c", ts=2))
     assert labels() == bag((1, None, "c"), (2, "c", None))
+
+
+def test_a_parent_that_changes_in_no_shown_column_rewrites_no_row(broker, out_dir):
+    links = [Link("origin", ITEMS, {"label": "origin_label"})]
+    view = WideView(broker.topics.stream(), MOVES, links, out_dir)
+
+    def rows_written(*changes):
+        broker.send(*changes)
+        view.job.catch_up()
+        version = view.rows.table.current()
+        return version.read(version.segments[-1:]).count()
+
+    broker.send(*(move("c", key, key % 2) for key in range(20)), spec=MOVES)
+    assert rows_written(item("c", 0, "a"), item("c", 1, "b")) == 20
+    assert rows_written(item("u", 0, "x", ts=2), item("u", 0, "a", ts=3)) == 0
+    assert rows_written(item("u", 1, "c", ts=4)) == 10

@@ -39,6 +39,14 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a frame without shuffles, and count the rows that its scans took from files."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    counters = (leaves.apply(at).metrics().apply("numOutputRows") for at in range(leaves.size()))
+    return sum(counter.value() for counter in counters)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:

@@ -55,12 +55,25 @@ def test_a_configured_replication_from_start_to_export(spark, broker, config, tm
 
     main(["compact", str(config)])
     assert len(capsys.readouterr().out.splitlines()) == 2
-    main(["status", str(config)])
+    main(["counts", str(config)])
     assert "|store.dbo.items|3|0|1|" in capsys.readouterr().out.replace(" ", "")
     main(["export", str(config), "dbo.items", str(tmp_path / "export")])
     assert rows_of(spark.read.parquet(str(tmp_path / "export"))) == bag((1, "fir"))
 
 
+def test_a_table_is_paused_resumed_and_watched_by_commands(broker, config, capsys):
+    def status_after(*command):
+        main([command[0], str(config), *command[1:]])
+        main(["replicate", str(config), "--once"])
+        main(["status", str(config)])
+        return capsys.readouterr().out
+
+    broker.send(item("r", 1, "first"))
+    main(["add", str(config)])
+    assert "store.dbo.items: paused, 0 of 1 flushes" in status_after("pause", "dbo.items")
+    assert "1 of 1 flushes" in status_after("resume", "dbo.items")
+
+
 def test_a_change_of_order_is_refused_until_a_resync(spark, broker, config, tmp_path):
     broker.send(item("u", 1, "new", ts=2, processed=3), item("u", 1, "old", ts=1, processed=4))
     main(["replicate", str(config), "--once"])
@@ -87,7 +100,7 @@ def test_a_change_of_order_is_refused_until_a_resync(spark, broker, config, tmp_
 def test_mistakes_in_the_configuration_are_named(config, capsys, right, wrong, message):
     config.write_text(config.read_text().replace(right, wrong))
     with pytest.raises(SystemExit):
-        main(["status", str(config)])
+        main(["counts", str(config)])
     assert message in capsys.readouterr().err
 
 
