@@ -9,17 +9,15 @@ from __future__ import annotations
 import json
 import os
 import string
-import zlib
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from rowtide.llm.arrays import as_binaries, bytes_of, offsets_of, ranges
+from rowtide.llm.arrays import as_binaries, bytes_of, offsets_of
 from rowtide.llm.shards import open_file
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -42,16 +40,10 @@ def read_vocabulary(path: str) -> bytes:
         return file.read()
 
 
-def ids_crc32(ids: Column, id_bytes: Column) -> Column:
-    """The CRC-32 of raw ids as little-endian 32-bit integers, whatever width they are stored in."""
-
-    @F.arrow_udf("long")
-    def checksum(raw: pa.Array, widths: pa.Array) -> pa.Array:
-        rows = zip(raw.to_pylist(), widths.to_pylist(), strict=True)
-        wide = (np.frombuffer(row, f"<u{width}").astype("<u4") for row, width in rows)
-        return pa.array(list(map(zlib.crc32, wide)), pa.int64())
-
-    return checksum(ids, id_bytes)
+def widened(ids: pa.Array, id_bytes: int) -> pa.Array:
+    """Raw ids of any width as little-endian unsigned 32-bit integers, as results have them."""
+    data, offsets = bytes_of(ids)
+    return as_binaries(data.view(f"<u{id_bytes}").astype("<u4"), offsets // id_bytes)
 
 
 class SharedTokenizer:
@@ -68,6 +60,8 @@ class SharedTokenizer:
         """The ids of all texts, each followed by the end id, and their offsets. Null is empty."""
         ids, offsets = _encoder(self._definition.value).encode(texts)
         ended = np.insert(ids.astype(f"<u{self.id_bytes}"), offsets[1:], self._end_id)
+        # Arrow's allocator would otherwise hold on to the hash tables of many slices.
+        pa.default_memory_pool().release_unused()
         return ended, offsets + np.arange(len(offsets))
 
 
@@ -95,12 +89,9 @@ class Encoder:
         cuts = self._cutter.cuts(data, offsets)
         segments = as_binaries(data, cuts).dictionary_encode()
         entries = self._entries(segments.dictionary)
-        starts = self._known_offsets[entries]
-        lengths = self._known_offsets[entries + 1] - starts
-        order = segments.indices.to_numpy()
-        lengths = lengths[order]
-        ids = self._known_ids[ranges(starts[order], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, offsets)]
+        known = pa.LargeListArray.from_arrays(self._known_offsets, self._known_ids)
+        ids = known.take(entries).take(segments.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _entries(self, segments: pa.Array) -> np.ndarray:
         """Where these distinct segments are among the known ones, after encoding the new."""

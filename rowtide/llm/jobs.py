@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rowtide.llm.chat import format_conversations
 from rowtide.llm.chosen_path import ChosenPaths
 from rowtide.llm.decontamination import Decontaminator
-from rowtide.llm.encoding import ids_crc32, vocabulary_path
+from rowtide.llm.encoding import vocabulary_path
 from rowtide.llm.line_chunks import remove_repeated_chunks
 from rowtide.llm.near_duplicates import NearDuplicates
 from rowtide.llm.packing import pack_documents
@@ -44,7 +44,7 @@ def store_token_ids(
         vocabulary_path(BYTE_TOKENIZER, tokenizer_dir),
         END_ID,
     )
-    checksum = ids_crc32(F.col("ids"), F.lit(store.id_bytes)).alias("ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
     return store.fetch(store.keys(spark)).select("doc_id", "start", "n_tokens", checksum, "shard")
 
 
@@ -66,16 +66,16 @@ def pack_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack the documents into sequences of 1,024 tokens, and report where each piece went."""
-    return packed(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("id_bytes", "ids")
+    return packed(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def packed(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of these documents with their places, their ids and a checksum of those."""
     path = vocabulary_path(BYTE_TOKENIZER, tokenizer_dir)
     pieces = pack_documents(documents, path, END_ID, SEQUENCE_TOKENS)
-    checksum = ids_crc32(F.col("ids"), F.col("id_bytes")).alias("ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "id_bytes", "ids"
+        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
     )
 
 

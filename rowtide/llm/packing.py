@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm import bin_completion
 from rowtide.llm.arrays import as_binaries, offsets_of, owners_of, ranges
-from rowtide.llm.encoding import ENCODING_SLICE_BYTES, SharedTokenizer
+from rowtide.llm.encoding import ENCODING_SLICE_BYTES, SharedTokenizer, widened
 from rowtide.llm.shards import balanced_bytes
 from rowtide.llm.tasks import Batches, Columns, map_batches, slices
 
@@ -23,8 +23,7 @@ MAX_HELD_PIECES = 1 << 17
 MAX_HELD_BYTES = 64 << 20
 
 _SCHEMA = (
-    "doc_id long, piece int, start long, length long, sequence_id long, offset long, "
-    "id_bytes int, ids binary"
+    "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids binary"
 )
 _SEQUENCES_PER_POOL = 1 << 36
 
@@ -46,8 +45,8 @@ def pack_documents(
     does not depend on the input's order or partitioning.
 
     Returns per piece ``doc_id``, ``piece`` from 0, ``start`` in the document, ``length``,
-    ``sequence_id``, ``offset`` in the sequence, and ``ids`` as little-endian integers of
-    ``id_bytes`` each.
+    ``sequence_id``, ``offset`` in the sequence, and ``ids`` as little-endian unsigned 32-bit
+    integers.
 
     Every row is a document, also if it is repeated or its ``doc_id`` is null. A null or empty text
     is the end id alone. No rows give no pieces. Other columns are ignored.
@@ -91,11 +90,10 @@ class _Packer:
             if pieces.num_rows:
                 first = pieces["pool"][0].as_py() * _SEQUENCES_PER_POOL + used
                 used += int(sequences.max()) + 1
-                yield dict(zip(pieces.schema.names, pieces.columns, strict=True)) | {
-                    "sequence_id": first + sequences,
-                    "offset": offsets,
-                    "id_bytes": np.full(pieces.num_rows, self.tokenizer.id_bytes),
-                }
+                pieces = pieces.append_column("sequence_id", pa.array(first + sequences))
+                for some in slices([pieces.append_column("offset", pa.array(offsets))], "ids"):
+                    columns = dict(zip(some.schema.names, some.columns, strict=True))
+                    yield columns | {"ids": widened(some["ids"], self.tokenizer.id_bytes)}
 
     def _placed(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Sets of pieces, each with sequences numbered from 0 and the offsets in them."""

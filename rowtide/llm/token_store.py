@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm import perfect_hash
 from rowtide.llm.arrays import mix, offsets_of, run_offsets
-from rowtide.llm.encoding import ENCODING_SLICE_BYTES, SharedTokenizer
+from rowtide.llm.encoding import ENCODING_SLICE_BYTES, SharedTokenizer, widened
 from rowtide.llm.shards import Manifest, create_file, open_file, range_bounds, sorted_ranges
 from rowtide.llm.tasks import Batches, Columns, map_batches, map_groups, slices
 
@@ -37,7 +37,7 @@ _SLOT = np.dtype([("fingerprint", "<u4"), ("shard", "<u4"), ("offset", "<u8"), (
 _PLACE = ("shard", "offset", "n_tokens")
 _PLACE_SCHEMA = "doc_id long, shard int, offset long, n_tokens long"
 _PART_SEED, _FINGERPRINT_SEED = 3, 4
-_IDS_PER_BATCH = 2 << 20
+_IDS_PER_BATCH = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,8 @@ class TokenStore:
         """Look up each distinct ``doc_id`` in the index and read its ids; unknown ones give no row.
 
         Returns ``doc_id``, ``shard``, ``offset`` in that shard, ``n_tokens``, ``start`` among the
-        ids of the whole store, and the raw ``ids``. Only keys and places are shuffled.
+        ids of the whole store, and the ``ids`` as little-endian unsigned 32-bit integers. Only keys
+        and places are shuffled.
         """
 
         def route(batches: Batches) -> Iterator[Columns]:
@@ -166,7 +167,8 @@ class TokenStore:
                 for start, end in pairwise(portions):
                     some = {name: rows[name].to_numpy()[start:end] for name in rows.schema.names}
                     spans = np.stack([some["n_tokens"], some["offset"]], axis=1) * self.id_bytes
-                    ids = [file.read_at(size, offset) for size, offset in spans.tolist()]
+                    raw = [file.read_at(size, offset) for size, offset in spans.tolist()]
+                    ids = widened(pa.array(raw), self.id_bytes)
                     yield some | {"start": some["before"] + some["offset"], "ids": ids}
 
     def _parts_of(self, keys: np.ndarray) -> np.ndarray:

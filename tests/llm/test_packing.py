@@ -89,7 +89,7 @@ def test_odd_rows_are_packed_alike_in_any_order(spark):
     result = packed(rows, 1)
     pieces = result.collect()
     assert bag(*pieces) == rows_of(packed(rows[::-1], 4))
-    assert bag(*((*piece[:3], *np.frombuffer(piece.ids, "<u2")) for piece in pieces)) == bag(
+    assert bag(*((*piece[:3], *np.frombuffer(piece.ids, "<u4")) for piece in pieces)) == bag(
         *((key, no, start, *ids) for key, text in rows for no, start, ids in pieces_of(text, 32))
     )
     assert {row.sequence_id: row.ids for row in assemble_sequences(result).collect()} == {

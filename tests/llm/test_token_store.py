@@ -61,7 +61,7 @@ def test_odd_rows_make_the_round_trip_through_many_shards(spark, tmp_path):
     fetched = store.fetch(wanted).collect()
     assert sorted(row.doc_id for row in fetched) == list(expected)
     for row in fetched:
-        ids = np.frombuffer(row.ids, store.id_type).tolist()
+        ids = np.frombuffer(row.ids, "<u4").tolist()
         assert ids == expected[row.doc_id] == stream[row.start : row.start + row.n_tokens]
 
 
