@@ -13,19 +13,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from rowtide.llm.arrays import as_binaries, bytes_of, offsets_of
+from rowtide.llm.lexicon import MAX_REMEMBERED, Lexicon
 from rowtide.llm.shards import open_file
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 #: Larger slices repeat more of their words, and need about 25 times their size in memory.
 ENCODING_SLICE_BYTES = 4 << 20
-#: A worker remembers the ids of this many segments, in about 40 bytes each.
-MAX_REMEMBERED = 1_500_000
 
 _SEGMENTS_PER_CALL = 2048
 
@@ -60,8 +58,6 @@ class SharedTokenizer:
         """The ids of all texts, each followed by the end id, and their offsets. Null is empty."""
         ids, offsets = _encoder(self._definition.value).encode(texts)
         ended = np.insert(ids.astype(f"<u{self.id_bytes}"), offsets[1:], self._end_id)
-        # Arrow's allocator would otherwise hold on to the hash tables of many slices.
-        pa.default_memory_pool().release_unused()
         return ended, offsets + np.arange(len(offsets))
 
 
@@ -76,54 +72,28 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-        self._max_remembered = max_remembered
-        self._known = pa.array([], pa.large_binary())
-        self._known_ids = np.zeros(0, np.uint32)
-        self._known_offsets = np.zeros(1, np.int64)
+        self._lexicon = Lexicon(self._encode_segments, max_remembered)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._cutter is None:
             return self._encode_whole(texts)
         data, offsets = bytes_of(texts)
         cuts = self._cutter.cuts(data, offsets)
-        segments = as_binaries(data, cuts).dictionary_encode()
-        entries = self._entries(segments.dictionary)
-        known = pa.LargeListArray.from_arrays(self._known_offsets, self._known_ids)
-        ids = known.take(entries).take(segments.indices)
+        ids = self._lexicon.values_of(as_binaries(data, cuts))
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
-    def _entries(self, segments: pa.Array) -> np.ndarray:
-        """Where these distinct segments are among the known ones, after encoding the new."""
-        if len(self._known) > self._max_remembered:
-            # Frequent words were met early, so the older half is the more useful one.
-            self._known = self._known[: self._max_remembered // 2]
-            self._known_offsets = self._known_offsets[: len(self._known) + 1]
-            self._known_ids = self._known_ids[: self._known_offsets[-1]]
-        places = pc.index_in(self._known, segments).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(places >= 0)
-        entries = np.full(len(segments), -1)
-        entries[places[hits]] = hits
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._known) + np.arange(len(new))
-        if len(new):
-            self._learn(segments.take(new))
-        return entries
-
-    def _learn(self, segments: pa.Array) -> None:
-        words, ids = segments.cast(pa.large_string()), []
-        for start in range(0, len(words), _SEGMENTS_PER_CALL):
-            some = words[start : start + _SEGMENTS_PER_CALL].to_numpy(zero_copy_only=False)
+    def _encode_segments(self, segments: pa.Array) -> pa.Array:
+        ids = [np.zeros(0, np.uint32)]
+        for start in range(0, len(segments), _SEGMENTS_PER_CALL):
+            some = segments[start : start + _SEGMENTS_PER_CALL].to_numpy(zero_copy_only=False)
             (encoded,) = self._tokenizer.encode_batch_fast(
                 [some.tolist()], is_pretokenized=True, add_special_tokens=False
             )
             ids.append(np.array(encoded.ids, np.uint32))
         ids = np.concatenate(ids)
         # A token spells one byte per character, which tells where each segment's tokens end.
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), bytes_of(segments)[1][1:])
-        self._known = pa.concat_arrays([self._known, segments])
-        self._known_offsets = np.concatenate([self._known_offsets, len(self._known_ids) + ends])
-        self._known_ids = np.concatenate([self._known_ids, ids])
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), bytes_of(segments)[1])
+        return pa.LargeListArray.from_arrays(offsets, ids)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [
