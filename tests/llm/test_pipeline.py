@@ -1,3 +1,5 @@
+import re
+from importlib import resources
 from random import Random
 
 import pytest
@@ -47,3 +49,12 @@ def test_clean_rows_pass_all_stages(spark, tiny_dir, rows):
     outputs = outputs_of_stages(spark, frame, tiny_dir)
     assert rows_of(outputs["decontamination"]) == rows_of(frame)
     assert outputs["packing"].where("piece = 0").count() == len(rows)
+
+
+def test_the_example_in_the_readme_runs(spark, tiny_dir, out_dir):
+    readme = resources.files("rowtide.llm").joinpath("README.md").read_text("utf-8")
+    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    names = {"spark": spark, "data_dir": tiny_dir, "folder": out_dir}
+    exec(example, names)
+    texts = dict(stored_rows(tiny_dir, "documents", "doc_id", "text"))
+    assert names["ids"].tolist() == ids_of(texts[0])
