@@ -72,7 +72,8 @@ class IncrementalTable:
         if not self._sort_by:
             return combined
         # The hash lets the rows of one hot value span several ranges.
-        return self._sorted(combined.repartitionByRange(self._sort_by, F.xxhash64("*")))
+        row_hash = F.xxhash64(*map(quoted, combined.columns))
+        return self._sorted(combined.repartitionByRange(self._sort_by, row_hash))
 
 
 def distinct_rows(

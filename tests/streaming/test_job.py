@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from rowtide.functions.ordering import LOG_ORDER
 from rowtide.storage.targets import GuardedTarget, Target
 from rowtide.streaming.job import BatchJob, State
-from rowtide.streaming.merge import batch_wise_merge, guarded_merge, quarantine_table
+from rowtide.streaming.merge import batch_wise_merge, guarded_merge
 from tests.support.records import ITEMS, item
 from tests.support.results import bag, rows_of, wait_until
 
@@ -112,10 +112,10 @@ def test_an_unguarded_merge_lets_the_later_batch_win_and_refuses_a_replay(spark,
         job.reset_positions()
 
 
-def test_a_batch_without_events_is_quarantined_and_not_merged(spark, broker, target, job, out_dir):
+def test_a_batch_without_events_is_quarantined_and_not_merged(broker, target, job):
     # Made-up damage: a cut-off envelope, an unknown operation and a missing key.
     broker.send(None, item("c", 1)[:20], item("x", 1), item("c", None))
     job.catch_up()
     assert target.deciding.is_empty()
-    set_aside = quarantine_table(spark, out_dir).read().select("offset_no", "reason")
+    set_aside = job.quarantine.read().select("offset_no", "reason")
     assert rows_of(set_aside) == bag((1, "malformed"), (2, "bad_op"), (3, "no_key"))
