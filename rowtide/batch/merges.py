@@ -50,8 +50,8 @@ def merge_change_table(change_rows: DataFrame, target: Target) -> Target:
     applied = change_table.Position(*target.table.current().marks.get(POSITION_MARK, ()))
     pending = change_table.after_position(change_rows, applied)
     if end := change_table.last_position(change_table.with_outcome(pending)):
-        target.merge(change_table.last_changes(pending, target.spec), marks={POSITION_MARK: end})
-    return target.compact()
+        target.apply(change_table.last_changes(pending, target.spec), {POSITION_MARK: end})
+    return target
 
 
 def merge_strictly(
@@ -73,5 +73,5 @@ def merge_strictly(
         rejects = distinct_rows(records.sparkSession, rejects_path, bad.schema)
         rejects.add(bad.distinct())
         sound = checked.where("bad_columns = '' AND has_key")
-        target.merge(last_events(sound, spec, order=MERGE_ORDER)).compact()
+        target.apply(last_events(sound, spec, order=MERGE_ORDER))
     return rejects

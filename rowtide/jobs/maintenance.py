@@ -39,7 +39,7 @@ def rollback_orders(
     changes = events_of(inputs.records, ORDERS, CHANGES, before=True)
     in_period = changes.where(F.col("source_ts_ms").between(from_ms, until_ms - 1))
     target = Target(spark, output_folder(spark, out_dir), ORDERS).create(inputs.path("brz_orders"))
-    return target.merge(undoing(in_period, ORDERS)).compact().read()
+    return target.apply(undoing(in_period, ORDERS)).read()
 
 
 def repair_events_from_diff(

@@ -37,7 +37,7 @@ def merge_customers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     changes = events_of(inputs.records, CUSTOMERS, CHANGES)
     target = Target(spark, output_folder(spark, out_dir), CUSTOMERS)
     target.create(inputs.path("brz_customers"))
-    return target.merge(last_events(changes, CUSTOMERS, order=MERGE_ORDER)).compact().read()
+    return target.apply(last_events(changes, CUSTOMERS, order=MERGE_ORDER)).read()
 
 
 def merge_orders_daily_batches(
@@ -61,8 +61,8 @@ def bootstrap_then_merge_orders(
     events = events_of(Inputs(spark, data_dir).records, ORDERS).drop("record_content")
     with cached(events):
         target.append(bootstrap(events, ORDERS, one_per_key=True), FIRST_LOAD)
-        target.merge(last_events(events.where(is_event(CHANGES)), ORDERS, order=MERGE_ORDER))
-    return target.compact().read()
+        target.apply(last_events(events.where(is_event(CHANGES)), ORDERS, order=MERGE_ORDER))
+    return target.read()
 
 
 def merge_change_table_direct(

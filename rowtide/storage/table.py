@@ -132,17 +132,16 @@ class ParquetTable:
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, marks: Marks | None = None
-    ) -> list[Segment]:
-        """Add rows by column name, unless ``batch`` was committed before. Returns what it added."""
+    ) -> None:
+        """Add rows by column name, unless ``batch`` was committed before."""
         base = self.current()
         if base.holds(batch):
-            return []
+            return
         schema = base.schema or rows.schema
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"cannot append columns {rows.columns} to {schema.names}")
         segment = self.stage(rows.to(schema))
         self.commit(base, [*base.segments, segment], batch, marks, schema)
-        return [segment]
 
     def compact_recent(self, combine: Combine | None = None, skip: int = 0) -> None:
         """Keep the segments after the first ``skip`` few, by rewriting the newest ones as one."""

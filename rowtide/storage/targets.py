@@ -7,6 +7,7 @@ remembers the deciding event of every key, so events may come in any order and a
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,8 @@ from rowtide.storage.table import Batch, Combine, Marks, ParquetTable, Segment,
 _FIRST_CHANGES = "first_segment_of_changes"
 # The mark that names the feed whose last batch is the last segment, and may still be replaced.
 _OPEN_FEED = "open_feed"
+# The mark that has the number of a commit and the digest of the changes that it applied.
+_APPLIED = "applied"
 # The mark that tells that a guarded target's initial rows no longer count.
 _REBUILT = "rebuilt"
 # The mark that tells by which order a guarded target's stored events were chosen.
@@ -92,6 +95,22 @@ class Target:
             self.table.compact_recent(self._net, skip=merged.marks[_FIRST_CHANGES])
         return self
 
+    def apply(self, changes: DataFrame, marks: Marks | None = None) -> Target:
+        """Merge and compact in one commit. The same changes again, right after, write nothing."""
+        base, marks = self.create().compact().table.current(), dict(marks or {})
+        staged = self.table.stage(self._numbered(changes, base, F.lit(0)))
+        try:
+            # Hashing skips nulls, so their places are hashed as well.
+            content = (*self.spec.refs, *map(F.isnull, self.spec.refs), "_op", "_cleared")
+            digest = base.read([staged]).agg(F.bit_xor(F.xxhash64(*content))).first()[0]
+            if {**base.marks, **marks, _APPLIED: [base.number, digest]} != base.marks:
+                marks = {**base.marks, **marks, _APPLIED: [base.number + 1, digest]}
+                merged = replace(base, segments=(*base.segments, staged), marks=marks)
+                self._fold(merged, slice(len(base.segments), len(merged.segments)))
+        finally:
+            self.table.discard(staged)
+        return self
+
     def merge_batches(self, changes: DataFrame, feed: str, number: str) -> Target:
         """Merge the batches that the integer column ``number`` tells apart, lowest first.
 
@@ -117,10 +136,7 @@ class Target:
         start = base.marks.get(_FIRST_CHANGES)
         end = len(base.segments) - bool(keep_open and base.marks.get(_OPEN_FEED))
         if start is not None and start < end:
-            batches, place = base.segments[start:end], place_of(self.spec)
-            changed = base.read(batches).select(place.alias("low"), place.alias("high"))
-            merge = partial(apply_changes, changes=self._net_of(base, batches), spec=self.spec)
-            self._rewrite(base, changed, merge, slice(start, end))
+            self._fold(base, slice(start, end))
         return self
 
     def rewrite(self, intervals: DataFrame, change: Combine) -> Target:
@@ -139,6 +155,12 @@ class Target:
         self.rewrite(intervals, lambda rows: salted_lookup(rows, keys, on, "left_anti"))
         return [self.table]
 
+    def _fold(self, base: Version, folded: slice) -> None:
+        batches, place = base.segments[folded], place_of(self.spec)
+        changed = base.read(batches).select(place.alias("low"), place.alias("high"))
+        merge = partial(apply_changes, changes=self._net_of(base, batches), spec=self.spec)
+        self._rewrite(base, changed, merge, folded)
+
     def _rewrite(self, base: Version, intervals: DataFrame, change: Combine, folded: slice) -> None:
         """Rewrite the touched ranges, and drop the ``folded`` segments of changes behind them."""
         held, still_open = base.segments[: folded.start], base.segments[folded.stop :]

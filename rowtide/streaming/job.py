@@ -36,6 +36,8 @@ class State(StrEnum):
 
 
 class Status(NamedTuple):
+    """The ``recent_rows`` of a job that follows a record log are that log's flushes."""
+
     job: str
     state: State
     last_batch: int | None

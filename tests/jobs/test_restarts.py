@@ -108,3 +108,9 @@ def test_a_crash_between_two_tables_of_one_batch(
 def test_a_second_run_changes_nothing(spark, awkward_dir, out_dir, job):
     all_jobs()[job](spark, awkward_dir, out_dir)
     assert_matches_definition(all_jobs()[job](spark, awkward_dir, out_dir), job, awkward_dir)
+
+
+def test_a_repeated_merge_leaves_no_further_files(spark, awkward_dir, out_dir):
+    for _ in range(3):
+        all_jobs()["merge_customers"](spark, awkward_dir, out_dir)
+    assert len(list(Path(out_dir, "data").iterdir())) == 1
