@@ -9,7 +9,7 @@ from decimal import Decimal
 from itertools import pairwise
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.execution import collect_at_most
@@ -17,6 +17,8 @@ from rowtide.functions.lsn import lsn_text
 from rowtide.plans.source_types import Encoding
 from rowtide.plans.tables import TableId, TableSpec
 
+_SAMPLED_PER_CONNECTION = 1000
+
 
 class SnapshotPoint(NamedTuple):
     """The last commit that a snapshot is known to hold, and the time it was taken."""
@@ -59,6 +61,7 @@ class JdbcDatabase:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 32
     position_query: str = "SELECT sys.fn_cdc_get_max_lsn() AS lsn"
+    sample_clause: str = "TABLESAMPLE (1 PERCENT)"
 
     def now(self) -> SnapshotPoint:
         commit_lsn = self._query(self.position_query).select(lsn_text("lsn")).first()[0]
@@ -89,10 +92,18 @@ class JdbcDatabase:
         return self.load(f"({query}) answer")
 
     def _upper_bounds(self, table: str, column: str) -> list:
+        """From a sample of the table's pages. Only a table too small for that is sorted whole."""
+        tiles = self._tiles(f"{table} {self.sample_clause}", column)
+        if sum(tile.size for tile in tiles) < _SAMPLED_PER_CONNECTION * self.connections:
+            tiles = self._tiles(table, column)
+        return [tile.bound for tile in tiles[:-1]]
+
+    def _tiles(self, rows: str, column: str) -> list[Row]:
         tile = f"NTILE({self.connections}) OVER (ORDER BY {column})"
-        tiles = f"SELECT {column} AS bound, {tile} AS tile FROM {table} WHERE {column} IS NOT NULL"
-        ends = self._query(f"SELECT tile, MAX(bound) AS bound FROM ({tiles}) tiles GROUP BY tile")
-        return [bound for _, bound in sorted(collect_at_most(ends, self.connections, "tiles"))[:-1]]
+        tiles = f"SELECT {column} AS bound, {tile} AS tile FROM {rows} WHERE {column} IS NOT NULL"
+        summary = "tile, MAX(bound) AS bound, COUNT(*) AS size"
+        ends = self._query(f"SELECT {summary} FROM ({tiles}) tiles GROUP BY tile")
+        return sorted(collect_at_most(ends, self.connections, "tiles"))
 
 
 def range_predicates(column: str, upper_bounds: Sequence) -> list[str]:

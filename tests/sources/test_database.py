@@ -1,4 +1,4 @@
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import duckdb
 import pyarrow as pa
@@ -64,3 +64,10 @@ def test_a_snapshot_that_must_be_still_is_not_published_if_the_log_moved(databas
     with pytest.raises(RuntimeError, match="changed while"):
         publish_snapshot(database, [ITEMS], out_dir, require_still=True)
     assert not ParquetTable(database.spark, f"{out_dir}/{ITEMS.topic}").exists()
+
+
+def test_a_large_table_is_split_from_a_sample(database):
+    database.engine.execute("INSERT INTO dbo.items SELECT -range - 1, 'z' FROM range(200000)")
+    sampled = replace(database, sample_clause="TABLESAMPLE bernoulli(10 PERCENT) REPEATABLE (1)")
+    assert sampled.read(ITEMS).count() == 200_000 + len(ROWS)
+    assert 20_000 < min(sampled.rows_per_connection) < max(sampled.rows_per_connection) < 30_000
