@@ -20,11 +20,12 @@ from rowtide.storage.scratch import Scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop those that score 0.5 or more.
+    """Learn from the folder's labelled documents, and drop the rows that score 0.5 or more.
 
     Null and empty texts have no evidence against them. Without toxic labels, all documents stay.
     """
-    return ToxicityTrainer().fit(docs, read_table(spark, sf_dir, "labels")).drop_toxic(docs)
+    texts, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return ToxicityTrainer().fit(texts, labels).drop_toxic(docs)
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
