@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_right
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +17,8 @@ from rowtide.storage.table import ParquetTable, Segment
 
 #: The size that a range should have on disk.
 RANGE_BYTES = 256 << 20
-#: Where rows without a key are placed.
-LOWEST = -(2**63)
+#: The ends of all places. Rows without a key have the lowest.
+LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 
 def place_of(spec: TableSpec) -> Column:
@@ -31,26 +31,67 @@ def place_of(spec: TableSpec) -> Column:
 def intervals_from(rows: DataFrame, start: str, width: int) -> DataFrame:
     """The intervals of ``width`` keys from each ``start``. Null stands for rows without a key."""
     low = F.coalesce(start, F.lit(LOWEST))
-    high = F.coalesce(F.try_add(low, F.lit(width - 1)), F.lit(~LOWEST))
+    high = F.coalesce(F.try_add(low, F.lit(width - 1)), F.lit(HIGHEST))
     return rows.select(low.alias("low"), high.alias("high"))
 
 
 def range_count(size: int) -> int:
-    return max(1, math.ceil(size / RANGE_BYTES))
-
-
-def stage_ranges(table: ParquetTable, rows: DataFrame, place: Column, count: int) -> list[Segment]:
-    """Write rows as that many segments, each with the span of its places."""
-    placed = rows.withColumns({"_place": place, "_split": F.spark_partition_id()})
-    # The input split breaks ties, so that the copies of a hot key can span several ranges.
-    ordered = placed.repartitionByRange(count, "_place", "_split").sortWithinPartitions("_place")
-    numbered = ordered.drop("_place", "_split").withColumn("_range", F.spark_partition_id())
-    if not (staged := table.stage_each(numbered, "_range")):
-        return []
-    folder = next(iter(staged.values())).path.rpartition("/")[0]
-    written = table.spark.read.schema(numbered.schema).parquet(folder)
-    spans = written.groupBy("_range").agg(F.min(place), F.max(place)).collect()
-    return [staged[number]._replace(span=(low, high)) for number, low, high in sorted(spans)]
+    """A range may grow to twice its size before it is split."""
+    return max(1, size // RANGE_BYTES)
+
+
+@dataclass(frozen=True)
+class KeyRanges:
+    """Writes typed rows of a table as segments that each have the span of their places."""
+
+    table: ParquetTable
+    spec: TableSpec
+
+    def stage(self, rows: DataFrame, like: Sequence[Segment] = ()) -> list[Segment]:
+        """Cut the rows where the segments ``like`` begin, and split what comes out too large.
+
+        Keeping the old cuts means that no new range reaches across one that was not rewritten.
+        """
+        if lows := _lows(like):
+            numbered = rows.withColumn("_range", rank_among(place_of(self.spec), lows[1:]))
+            written = self._stage_numbered(_spread(numbered, F.col("_range")))
+        else:
+            written = [self.table.stage(rows)]
+        return [part for segment in written for part in self._split(segment)]
+
+    def _split(self, segment: Segment) -> list[Segment]:
+        if (count := range_count(segment.size)) == 1 or not self.spec.keys:
+            return [segment]
+        rows = self.table.spark.read.schema(self.spec.schema).parquet(segment.path)
+        ranges = _spread(rows, place_of(self.spec), count)
+        parts = self._stage_numbered(ranges.withColumn("_range", F.spark_partition_id()))
+        self.table.discard(segment)
+        return parts
+
+    def _stage_numbered(self, numbered: DataFrame) -> list[Segment]:
+        place = place_of(self.spec)
+        staged = self.table.stage_each(numbered.sortWithinPartitions("_range", place), "_range")
+        if not staged:
+            return []
+        folder = next(iter(staged.values())).path.rpartition("/")[0]
+        written = self.table.spark.read.schema(numbered.schema).parquet(folder)
+        spans = written.groupBy("_range").agg(F.min(place), F.max(place)).collect()
+        return [staged[number]._replace(span=(low, high)) for number, low, high in sorted(spans)]
+
+
+def responsible_for(segments: Sequence[Segment], intervals: DataFrame) -> list[Segment]:
+    """The segments that hold, or are to take in, a place of any interval."""
+    lows = _lows(segments)
+    ends = dict(zip(lows, [*(low - 1 for low in lows[1:]), HIGHEST], strict=False))
+
+    def up_to_the_next(segment: Segment) -> Segment:
+        if not segment.span:
+            return segment
+        low, high = segment.span
+        return segment._replace(span=(LOWEST if low == lows[0] else low, max(high, ends[low])))
+
+    paths = {each.path for each in touched_by(list(map(up_to_the_next, segments)), intervals)}
+    return [segment for segment in segments if segment.path in paths]
 
 
 def touched_by(segments: Sequence[Segment], intervals: DataFrame) -> list[Segment]:
@@ -62,7 +103,7 @@ def touched_by(segments: Sequence[Segment], intervals: DataFrame) -> list[Segmen
     spans = [segment.span for segment in segments if segment.span]
     if not spans:
         return list(segments)
-    edges = sorted({edge for low, high in spans for edge in (low, high + 1) if edge < -LOWEST})
+    edges = sorted({edge for low, high in spans for edge in (low, high + 1) if edge <= HIGHEST})
     first, last = (rank_among(F.col(end), edges) for end in ("low", "high"))
     reach = dict(intervals.groupBy(first.alias("slot")).agg(F.max(last)).collect())
     furthest = list(accumulate((reach.get(slot, -1) for slot in range(len(edges) + 1)), max))
@@ -71,3 +112,13 @@ def touched_by(segments: Sequence[Segment], intervals: DataFrame) -> list[Segmen
         return furthest[bisect_right(edges, high)] >= bisect_right(edges, low)
 
     return [segment for segment in segments if not segment.span or is_touched(*segment.span)]
+
+
+def _lows(segments: Sequence[Segment]) -> list[int]:
+    return sorted({segment.span[0] for segment in segments if segment.span})
+
+
+def _spread(rows: DataFrame, by: Column, *count: int) -> DataFrame:
+    """Partition by range. The input split breaks ties, so a hot value spans several tasks."""
+    tied = rows.withColumn("_split", F.spark_partition_id())
+    return tied.repartitionByRange(*count, by, "_split").drop("_split")

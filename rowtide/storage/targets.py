@@ -24,7 +24,7 @@ from rowtide.operators.merge import apply_changes, net_of_batches, with_cleared_
 from rowtide.plans.records import RECORD_SCHEMA
 from rowtide.plans.tables import TableSpec
 from rowtide.storage.incremental import UpsertTable
-from rowtide.storage.ranges import place_of, range_count, stage_ranges, touched_by
+from rowtide.storage.ranges import KeyRanges, place_of, responsible_for
 from rowtide.storage.table import Batch, Combine, Marks, ParquetTable, Segment, Version
 
 # The mark that tells where a target's segments of changes begin; null while it has only rows.
@@ -50,6 +50,7 @@ class Target:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spec = spec
         self.table = ParquetTable(spark, path)
+        self._ranges = KeyRanges(self.table, spec)
         self._schema = (
             spec.schema.add("_op", "string")
             .add("_cleared", "boolean")
@@ -73,25 +74,23 @@ class Target:
     def replace(self, rows: DataFrame) -> Target:
         """Create the table or replace its content. If the write fails, the old content stays."""
         base, marks = self.table.current(), {_FIRST_CHANGES: None, _OPEN_FEED: None}
-        self.table.commit(base, self._stage_rows(rows), marks=marks, schema=self._schema)
+        segments = self._ranges.stage(self._typed(rows))
+        self.table.commit(base, segments, marks=marks, schema=self._schema)
         return self
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Target:
         """Add rows by column name, unless ``batch`` was committed before."""
         base = self.create().compact().table.current()
         if not base.holds(batch):
-            self.table.commit(base, [*base.segments, *self._stage_rows(rows)], batch)
+            self.table.commit(base, [*base.segments, *self._ranges.stage(self._typed(rows))], batch)
         return self
 
-    def merge(
-        self, changes: DataFrame, batch: Batch | None = None, marks: Marks | None = None
-    ) -> Target:
+    def merge(self, changes: DataFrame, batch: Batch | None = None) -> Target:
         """Commit at most one change per key, unless ``batch`` was committed before."""
         base = self.create().table.current()
         if not base.holds(batch):
             segment = self.table.stage(self._numbered(changes, base, F.lit(0)))
-            marks = {**(marks or {}), _OPEN_FEED: None}
-            merged = self._commit_changes(base, base.segments, segment, batch, marks)
+            merged = self._commit_changes(base, base.segments, segment, batch, {_OPEN_FEED: None})
             self.table.compact_recent(self._net, skip=merged.marks[_FIRST_CHANGES])
         return self
 
@@ -164,30 +163,15 @@ class Target:
     def _rewrite(self, base: Version, intervals: DataFrame, change: Combine, folded: slice) -> None:
         """Rewrite the touched ranges, and drop the ``folded`` segments of changes behind them."""
         held, still_open = base.segments[: folded.start], base.segments[folded.stop :]
-        touched = touched_by(held, intervals)
+        touched = responsible_for(held, intervals)
         untouched = sorted(set(held) - set(touched))
         rows = change(base.read(touched).select(*self.spec.refs))
-        count = range_count(sum(segment.size for segment in (*touched, *base.segments[folded])))
-        if untouched or count > 1:
-            written = stage_ranges(self.table, self._typed(rows), place_of(self.spec), count)
-        else:
-            written = self._stage_rows(rows)
+        written = self._ranges.stage(self._typed(rows), like=held)
         marks = {_FIRST_CHANGES: None, _OPEN_FEED: None}
         if still_open:
             marks = {_FIRST_CHANGES: len(untouched) + len(written)}
         self.table.commit(base, [*untouched, *written, *still_open], marks=marks)
 
-    def _stage_rows(self, rows: DataFrame) -> list[Segment]:
-        """Rows of unknown size are written as they come, and sorted if they prove to be many."""
-        typed = self._typed(rows)
-        whole = self.table.stage(typed)
-        if (count := range_count(whole.size)) == 1 or not self.spec.keys:
-            return [whole]
-        written = self.table.spark.read.schema(typed.schema).parquet(whole.path)
-        ranges = stage_ranges(self.table, written, place_of(self.spec), count)
-        self.table.discard(whole)
-        return ranges
-
     def _typed(self, rows: DataFrame, *extra: ColumnOrName) -> DataFrame:
         casts = (F.col(column.ref).cast(column.data_type) for column in self.spec.columns)
         return rows.select(*casts, *extra)

@@ -1,3 +1,4 @@
+from itertools import chain
 from pathlib import Path
 from random import Random
 
@@ -56,11 +57,22 @@ def test_a_small_merge_neither_reads_nor_rewrites_other_ranges(spark, out_dir, m
     assert rows_of(merged) == bag(*merged_row_by_row(rows, changes))
 
 
+def test_merges_at_both_ends_leave_the_ranges_apart(spark, out_dir, monkeypatch):
+    counts = iter([6])
+    monkeypatch.setattr(ranges, "range_count", lambda size: next(counts, 1))
+    target = Target(spark, out_dir, ITEMS).replace(spark.range(600).selectExpr("id", "'v' label"))
+    added = [(key, "new", "c") for key in (-1, *range(1000, 1100))]
+    target.apply(small_table(spark, added, CHANGE_SCHEMA))
+    ends = list(chain(*sorted(segment.span for segment in target.table.current().segments)))
+    assert ends == sorted(ends) and (len(ends), ends[0], ends[-1]) == (12, -1, 1099)
+
+
 @pytest.mark.parametrize(
     "job", ["merge_orders_daily_batches", "rollback_orders", "reload_order_ranges"]
 )
 def test_jobs_give_the_same_rows_from_many_ranges(spark, awkward_dir, out_dir, monkeypatch, job):
-    monkeypatch.setattr("rowtide.storage.targets.range_count", lambda size: 5)
+    counts = iter([5])
+    monkeypatch.setattr(ranges, "range_count", lambda size: next(counts, 1))
     for _ in range(2):
         assert_matches_definition(all_jobs()[job](spark, awkward_dir, out_dir), job, awkward_dir)
 
