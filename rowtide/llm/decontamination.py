@@ -156,9 +156,9 @@ class Decontaminator:
             row, item = rows[window], probes.items[probes.owners[probe]]
             text = hashes[words.offsets[row] : words.offsets[row + 1]]
             start = int(window - stride_offsets[row]) * _STRIDE
-            if verdict := self._confirm(item, text, start):
-                cosine = float(product * probes.floors[probe])
-                yield row, item.item_id, cosine, verdict[0], len(item.words), verdict[1]
+            if evidence := self._confirm(item, text, start):
+                (matched, has_answer), cosine = evidence, float(product * probes.floors[probe])
+                yield row, item.item_id, cosine, matched, len(item.words), has_answer
 
     def _confirm(self, item: _Item, text: np.ndarray, start: int) -> tuple[int, bool] | None:
         """If the item leaks around ``start``: how many words match, and whether the answer does."""

@@ -79,14 +79,14 @@ def page_record(
     }
     if not original:
         return Record(fields, http_head + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(date, original["page_id"], payload_digest),
         "WARC-Refers-To-Target-URI": _target(original["page_id"], original["url"]),
         "WARC-Refers-To-Date": date,
         ORIGINAL_PAGE_FIELD: str(original["page_id"]),
     }
-    return Record(fields | reference, http_head)
+    return Record(fields | pointer, http_head)
 
 
 def read_records(stream: BinaryIO) -> Iterator[Record]:
