@@ -7,9 +7,10 @@ and each node holds the forward score of its prefix, computed once for all words
 from __future__ import annotations
 
 import math
-from array import array
+import pickle
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,13 @@ from sentencepiece import SentencePieceProcessor
 
 from rowtide.llm.arrays import offsets_of
 from rowtide.llm.encoding import read_vocabulary
+from rowtide.llm.lexicon import MAX_REMEMBERED, Lexicon
 from rowtide.llm.tasks import Batches, Columns, map_batches, slices
 
 #: The sign that SentencePiece vocabularies have for the space before a word.
 WORD_START = "▁"
+#: A trie is started afresh beyond this size, at which it still fits the processor's cache.
+MAX_NODES = 50_000
 
 _UNKNOWN_PENALTY = 10.0
 _CODE_POINT_BITS = 21
@@ -63,27 +67,35 @@ class UnigramModel:
 class ScoredTrie:
     """Pre-tokens by prefix. A node has its prefix's best score and the tokens that reach it."""
 
-    def __init__(self, model: UnigramModel) -> None:
+    def __init__(self, model: UnigramModel, max_nodes: int = MAX_NODES) -> None:
         # Every ending of a piece is listed, so the search for longer pieces knows when to stop.
         endings = {piece[at:]: -math.inf for piece in model.scores for at in range(1, len(piece))}
         self._endings = endings | dict(model.scores)
         self._unknown_score = min(model.scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self._byte_fallback = model.byte_fallback
-        self.clear()
+        self._max_nodes = max_nodes
+        self._clear()
 
     def __len__(self) -> int:
         return len(self._scores)
 
-    def clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._scores, self._counts = array("d", [0.0]), array("i", [0])
-        self._terminal_counts: dict[str, int] = {}
-
     def count(self, pre_token: str) -> int:
         """The number of tokens in the pre-token's most likely segmentation."""
-        if (count := self._terminal_counts.get(pre_token)) is None:
-            count = self._terminal_counts[pre_token] = self._counts[self._insert(pre_token)]
-        return count
+        if len(self._scores) > self._max_nodes:
+            self._clear()
+        return self._counts[self._insert(pre_token)]
+
+    def count_words(self, words: pa.Array) -> pa.Array:
+        """The same for words. Sorted, all with one prefix come before the trie is started anew."""
+        order = pc.sort_indices(words).to_numpy()
+        ordered = words.take(order).to_numpy(zero_copy_only=False)
+        counts = np.zeros(len(words), np.int32)
+        counts[order] = [self.count(WORD_START + word) for word in ordered]
+        return pa.array(counts)
+
+    def _clear(self) -> None:
+        self._children: dict[int, int] = {}
+        self._scores, self._counts = [0.0], [0]
 
     def _insert(self, pre_token: str) -> int:
         node, path, children = 0, [0], self._children
@@ -113,39 +125,41 @@ class ScoredTrie:
         return len(scores) - 1
 
 
-def count_tokens(documents: DataFrame, model: UnigramModel, max_nodes: int = 600_000) -> DataFrame:
+def count_tokens(
+    documents: DataFrame, model: UnigramModel, max_nodes: int = MAX_NODES
+) -> DataFrame:
     """Per row its ``doc_id``, ``n_pre_tokens`` and ``n_tokens``, without any shuffle.
 
     A text is split at each space, and each part with the word-start sign before it is a pre-token.
-    Each task keeps one trie, and starts it afresh beyond ``max_nodes``, which changes no count.
+    Each worker stores the counts of its trie's terminals, and inserts only the pre-tokens that are
+    new to it. Both have bounds, which change no count.
 
     Null and empty texts have no tokens. Every row is counted on its own, also if it is repeated or
     its id is null. No rows give no rows. Other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(pickle.dumps(model))
 
     def count(batches: Batches) -> Iterator[Columns]:
-        trie = None
         for batch in slices(batches, size=_SLICE_BYTES):
-            trie = trie or ScoredTrie(shared.value)
             words, offsets = _split(batch["text"])
-            counts = np.zeros(len(words.dictionary), np.int64)
-            for index, word in enumerate(words.dictionary.to_numpy(zero_copy_only=False)):
-                if len(trie) > max_nodes:
-                    trie.clear()
-                counts[index] = trie.count(WORD_START + word)
+            counts = _terminal_counts(shared.value, max_nodes).values_of(words).to_numpy()
             yield {
                 "doc_id": batch["doc_id"],
                 "n_pre_tokens": np.diff(offsets),
-                "n_tokens": np.diff(offsets_of(counts[words.indices.to_numpy()])[offsets]),
+                "n_tokens": np.diff(offsets_of(counts)[offsets]),
             }
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     return map_batches(rows, count, "doc_id long, n_pre_tokens long, n_tokens long")
 
 
-def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+@lru_cache(maxsize=1)
+def _terminal_counts(pickled_model: bytes, max_nodes: int) -> Lexicon:
+    """One store per Python worker, so that later tasks profit from the words of earlier ones."""
+    return Lexicon(ScoredTrie(pickle.loads(pickled_model), max_nodes).count_words, MAX_REMEMBERED)
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     spaced = pc.replace_substring(pc.if_else(pc.equal(texts, ""), None, texts), WORD_START, " ")
     split = pc.split_pattern(spaced, " ")
-    lengths = split.value_lengths().fill_null(0).to_numpy()
-    return split.flatten().dictionary_encode(), offsets_of(lengths)
+    return split.flatten(), offsets_of(split.value_lengths().fill_null(0).to_numpy())
