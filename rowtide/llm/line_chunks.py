@@ -70,7 +70,7 @@ class Chunker:
 def repeated_chunks(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
     """For each document that repeats chunks, its identity and the ``repeats`` in order.
 
-    Each has its first ``line`` from 0 and its number of ``lines``. Only hashes are shuffled to find
+    Each has its first ``line`` and its ``last``, counted from 0. Only hashes are shuffled to find
     the suspects. Then their bytes are grouped, so a collision of hashes removes nothing.
     """
     schema = "doc_id long, version long, line int, lines int, filled int, hash long"
@@ -79,14 +79,20 @@ def repeated_chunks(documents: DataFrame, chunker: Chunker = Chunker()) -> DataF
         chunks = scratch.save(chunks.where(F.col("filled") >= chunker.min_lines).drop("filled"))
         place = F.xxhash64(*IDENTITY, "line")
         spread = chunks.groupBy("hash").agg((F.min(place) < F.max(place)).alias("is_shared"))
+        chunk = F.struct("line", (F.col("line") + F.col("lines") - 1).alias("last"))
         suspects = scratch.save(
             lookup(chunks, spread.where("is_shared"), ["hash"], "left_semi")
             .groupBy(*IDENTITY)
-            .agg(F.sort_array(F.collect_set(F.struct("line", "lines"))).alias("suspects"))
+            .agg(F.sort_array(F.collect_set(chunk)).alias("suspects"))
         )
         firsts = _first_occurrences(documents, suspects)
         is_same = all_of(F.col(key).eqNullSafe(F.col(f"owner.{key}")) for key in IDENTITY)
-        repeats = F.array_except("suspects", F.coalesce("firsts", F.array())).alias("repeats")
+        # Spark subtracts arrays of numbers by hashing, but arrays of structs pair by pair.
+        ends = (
+            F.array_except(f"suspects.{end}", F.coalesce(f"firsts.{end}", F.array())).alias(end)
+            for end in ("line", "last")
+        )
+        repeats = F.arrays_zip(*ends).alias("repeats")
         found = suspects.join(firsts, is_same, "left").select(*IDENTITY, repeats)
         return stored(found.where(F.size("repeats") > 0))
 
@@ -119,7 +125,7 @@ def _first_occurrences(documents: DataFrame, suspects: DataFrame) -> DataFrame:
 
     def with_content(lines: Column) -> Column:
         def read(chunk: Column) -> Column:
-            content = F.array_join(F.slice(lines, chunk["line"] + 1, chunk["lines"]), "\n")
+            content = _text_of(lines, _line_numbers(chunk))
             return F.struct(content.cast("binary").alias("content"), chunk.alias("chunk"))
 
         return F.transform("suspects", read)
@@ -133,8 +139,14 @@ def _first_occurrences(documents: DataFrame, suspects: DataFrame) -> DataFrame:
 
 
 def _without(lines: Column, chunks: Column) -> Column:
-    """The lines in the gaps before, between and after the chunks."""
-    starts = F.array_prepend(F.transform(chunks, lambda chunk: chunk["line"] + chunk["lines"]), 0)
-    ends = F.array_append(chunks["line"], F.size(lines))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
-    return F.array_join(F.flatten(gaps), "\n")
+    removed = F.flatten(F.transform(chunks, _line_numbers))
+    return _text_of(lines, F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed))
+
+
+def _line_numbers(chunk: Column) -> Column:
+    return F.sequence(chunk["line"], chunk["last"])
+
+
+def _text_of(lines: Column, numbers: Column) -> Column:
+    """Picks lines one by one, since ``slice`` would copy all of them for every chunk."""
+    return F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")

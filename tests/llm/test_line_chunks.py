@@ -81,3 +81,9 @@ def test_odd_rows(spark):
     kept = remove_repeated_chunks(frame, drop_emptied=True)
     assert rows_of(kept) == rows_of(documents(spark, stay))
     assert remove_repeated_chunks(documents(spark, [])).isEmpty()
+
+
+def test_a_text_that_repeats_itself_at_length_shrinks_to_its_first_chunks(spark):
+    rows = [(1, "a\nb\nc\nd\n" * 50_000)]
+    (result,) = remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text").collect()
+    assert [tuple(result)] == stripped_one_by_one(rows) and len(result.text) < 40
