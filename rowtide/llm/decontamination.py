@@ -152,13 +152,17 @@ class Decontaminator:
         windows = sums.copy()
         np.add(sums[:-1], sums[1:], out=windows[:-1], where=(rows[:-1] == rows[1:])[:, None])
 
-        for window, probe, product in _close_pairs(unit_rows(windows), probes.vectors):
-            row, item = rows[window], probes.items[probes.owners[probe]]
-            text = hashes[words.offsets[row] : words.offsets[row + 1]]
-            start = int(window - stride_offsets[row]) * _STRIDE
-            if evidence := self._confirm(item, text, start):
-                (matched, has_answer), cosine = evidence, float(product * probes.floors[probe])
-                yield row, item.item_id, cosine, matched, len(item.words), has_answer
+        settled = set()
+        for window, probe, cosine in _close_pairs(unit_rows(windows), probes):
+            row, owner = rows[window], probes.owners[probe]
+            if (row, owner) in settled:
+                continue
+            item, text = probes.items[owner], hashes[words.offsets[row] : words.offsets[row + 1]]
+            if evidence := self._confirm(item, text, int(window - stride_offsets[row]) * _STRIDE):
+                matched, has_answer = evidence
+                yield row, item.item_id, float(cosine), matched, len(item.words), has_answer
+                if evidence == (len(item.words), len(item.answer) > 0):
+                    settled.add((row, owner))
 
     def _confirm(self, item: _Item, text: np.ndarray, start: int) -> tuple[int, bool] | None:
         """If the item leaks around ``start``: how many words match, and whether the answer does."""
@@ -210,14 +214,19 @@ def _verbatim_cosines(terms: np.ndarray, probes: np.ndarray, vectors: np.ndarray
     return np.maximum(by_offset.min(axis=0), _TINY).astype(np.float32)
 
 
-def _close_pairs(windows: np.ndarray, probes: np.ndarray) -> Iterator[tuple[int, int, float]]:
-    """The pairs with a product of 1 or more, computed tile by tile."""
+def _close_pairs(windows: np.ndarray, probes: _Probes) -> Iterator[tuple[int, int, float]]:
+    """Each close window and probe with their cosine, closest first. Computed tile by tile."""
+    found = []
     for top in range(0, len(windows), _TILE):
-        for left in range(0, len(probes), _TILE):
-            products = windows[top : top + _TILE] @ probes[left : left + _TILE].T
-            for cell in np.flatnonzero(products >= 1).tolist():
-                window, probe = divmod(cell, products.shape[1])
-                yield top + window, left + probe, products[window, probe]
+        for left in range(0, len(probes.vectors), _TILE):
+            products = windows[top : top + _TILE] @ probes.vectors[left : left + _TILE].T
+            down, across = np.divmod(np.flatnonzero(products >= 1), products.shape[1])
+            cosines = products[down, across] * probes.floors[left + across]
+            found.append((top + down, left + across, cosines))
+    if found:
+        columns = list(map(np.concatenate, zip(*found, strict=True)))
+        order = np.argsort(-columns[-1])
+        yield from zip(*(column[order] for column in columns), strict=True)
 
 
 def _hashed(texts: pa.ChunkedArray) -> list[np.ndarray]:
