@@ -3,8 +3,9 @@
 1. Documents with equal sets are tied to the first of them, which stands in for all.
 2. Chosen-path trees connect the sets whose sketches agree into candidate groups.
 3. Each group's texts are sent to one task, which links them by their exact similarity.
-4. A group too large for that is dealt into blocks. Its tree nodes whose members are still not all
-   connected after that are then compared exactly, block against block.
+4. A group too large for that is dealt into blocks. The members that this leaves outside its main
+   class are then compared, block against block, with all others of the group or, if they are very
+   many, with all others of their tree nodes.
 
 No step lists the pairs of a group: each returns a spanning forest of what it linked.
 """
@@ -41,7 +42,8 @@ class NearDuplicates:
     """Links documents whose sets of ``width``-word shingles have the similarity of ``paths``.
 
     Words are what stands between ASCII white space, with A to Z in lower case. A task compares
-    about ``block_documents`` documents or ``block_shingles`` shingles at a time.
+    about ``block_documents`` documents or ``block_shingles`` shingles at a time. Members outside a
+    group's main class count as very many if they fill over ``max_outer_blocks`` half blocks.
 
     A null text, or one without words, has an empty set and links to nothing. Rows that share a
     ``doc_id`` are one document, which has the links of all its texts. Rows without an id link to
@@ -52,6 +54,7 @@ class NearDuplicates:
     width: int = 5
     block_documents: int = 4096
     block_shingles: int = 3_000_000
+    max_outer_blocks: int = 24
 
     def components(self, documents: DataFrame) -> DataFrame:
         """Per distinct ``doc_id``: ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -99,8 +102,8 @@ class NearDuplicates:
         split = members.where("blocks > 1")
         if not split.isEmpty():
             links = scratch.save(links)
-            cells = _open_cells(subtrees, split, connected_components(links), scratch)
-            links = links.unionByName(self._confirmed(texts, cells))
+            nodes = scratch.save(self._unsettled(subtrees, split, connected_components(links)))
+            links = links.unionByName(self._confirmed(texts, _open_cells(nodes)))
         return sketches, connected_components(union_all([copies.select("a", "b"), links]))
 
     def _weighed(self, groups: DataFrame, sets: DataFrame) -> DataFrame:
@@ -114,6 +117,21 @@ class NearDuplicates:
         blocks = members.groupBy("group").agg(F.ceil(F.sum("weight")).cast("long").alias("blocks"))
         return lookup(members, blocks, ["group"], "inner")
 
+    def _unsettled(self, subtrees: DataFrame, members: DataFrame, known: DataFrame) -> DataFrame:
+        """The members of split groups with their ``class`` so far, by the ``node`` to meet in.
+
+        A member lies in dozens of tree nodes. While few are outside the main class, it is cheaper
+        to treat their whole group as one node.
+        """
+        classes = lookup(members, known, {"node": "doc_id"}).selectExpr(
+            "member", "group AS node", "weight", "coalesce(component, doc_id) AS class"
+        )
+        tight = _half_blocks(classes).where(F.col("outer") <= self.max_outer_blocks).select("node")
+        loose = lookup(classes, tight, ["node"], "left_anti").withColumnRenamed("node", "group")
+        in_trees = subtrees.join(loose, "member").withColumn("node", F.xxhash64("node", "group"))
+        whole = lookup(classes, tight, ["node"], "left_semi")
+        return whole.unionByName(in_trees.select(whole.columns))
+
     def _confirmed(self, texts: DataFrame, cells: DataFrame) -> DataFrame:
         gathered = texts.join(cells, "member").select("cell", "doc_id", "text")
         return map_groups(gathered, "cell", self._link, "a long, b long")
@@ -147,32 +165,27 @@ def _first_cells(members: DataFrame) -> DataFrame:
     return placed.select("member", F.xxhash64("group", "block").alias("cell"))
 
 
-def _open_cells(
-    subtrees: DataFrame, members: DataFrame, known: DataFrame, scratch: Scratch
-) -> DataFrame:
+def _open_cells(rows: DataFrame) -> DataFrame:
     """Cells in which each member outside its node's main class meets all others of that node.
 
     Members of the main class are connected already and need not meet each other.
     """
-    classes = lookup(members, known, {"node": "doc_id"}).select(
-        "member", "group", "weight", F.coalesce("component", "doc_id").alias("class")
+    is_main, inner, outer = F.col("class") == F.col("main"), F.col("inner"), F.col("outer")
+    block = F.when(is_main, outer + F.pmod("member", inner)).otherwise(F.pmod("member", outer))
+    partners = F.sequence(F.lit(0), F.when(is_main, outer).otherwise(outer + inner) - 1)
+    met = lookup(rows, _half_blocks(rows).where("outer > 0"), ["node"], "inner").select(
+        "node", "member", block.alias("own"), F.explode(partners).alias("other")
     )
-    rows = subtrees.join(classes, "member").withColumn("node", F.xxhash64("node", "group"))
-    rows = scratch.save(rows.select("node", "member", "weight", "class"))
+    cell = F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))
+    return met.where("own <> other").select("member", cell.alias("cell"))
+
 
+def _half_blocks(rows: DataFrame) -> DataFrame:
+    """Per node its ``main`` class, and the half blocks that it and the ``outer`` members fill."""
     per_class = rows.groupBy("node", "class").agg(F.sum("weight").alias("weight"))
     main_weight = F.max("weight")
-    # A cell holds two blocks, so each gets half the weight.
-    plans = per_class.groupBy("node").agg(
+    return per_class.groupBy("node").agg(
         F.max(F.struct("weight", "class"))["class"].alias("main"),
         F.ceil(2 * main_weight).cast("long").alias("inner"),
         F.ceil(2 * (F.sum("weight") - main_weight)).cast("long").alias("outer"),
     )
-    is_main, inner, outer = F.col("class") == F.col("main"), F.col("inner"), F.col("outer")
-    block = F.when(is_main, outer + F.pmod("member", inner)).otherwise(F.pmod("member", outer))
-    partners = F.sequence(F.lit(0), F.when(is_main, outer).otherwise(outer + inner) - 1)
-    met = lookup(rows, plans.where("outer > 0"), ["node"], "inner").select(
-        "node", "member", block.alias("own"), F.explode(partners).alias("other")
-    )
-    cell = F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))
-    return met.where("own <> other").select("member", cell.alias("cell"))

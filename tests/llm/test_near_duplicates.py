@@ -15,6 +15,7 @@ from tests.llm.support import documents, edited, invented_words, least_reachable
 from tests.support.results import bag, rows_of, run_sql
 
 THOROUGH = ChosenPaths(0.8, recall=0.99999)
+CROWDED = replace(THOROUGH, leaf_size=6, strides=2, task_size=20)
 
 
 def components_of_all_pairs(texts: list[str]) -> list[tuple]:
@@ -38,10 +39,10 @@ def test_the_job_agrees_with_its_sql(spark, small_dir):
     "finder",
     [
         NearDuplicates(THOROUGH),
-        NearDuplicates(replace(THOROUGH, leaf_size=6)),
-        NearDuplicates(replace(THOROUGH, leaf_size=6, strides=2, task_size=20), block_documents=24),
+        NearDuplicates(replace(THOROUGH, leaf_size=6), block_documents=24),
+        NearDuplicates(CROWDED, block_documents=24, max_outer_blocks=0),
     ],
-    ids=["whole groups", "deep subtrees", "crowded nodes and split groups"],
+    ids=["whole groups", "deep subtrees and split groups", "crowded nodes and loose groups"],
 )
 def test_crowds_and_chains_around_the_threshold(spark, finder):
     random = Random(3)
