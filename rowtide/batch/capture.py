@@ -36,7 +36,7 @@ def publish_snapshot(
 
     def stage(spec: TableSpec) -> Segment:
         records = snapshot_records(database.read(spec), spec, point.ts_ms, point.commit_lsn)
-        return topics[spec.id].stage_messages(records)
+        return topics[spec.id].stage_messages(records, is_snapshot=True)
 
     segments = run_for_each(database.spark, specs, stage)
     if require_still and database.now().commit_lsn != point.commit_lsn:
@@ -90,10 +90,10 @@ class ChangeCapture:
             commit_times = change_table.in_lsn_range(commit_times, from_lsn=start.commit_lsn)
         with cached(change_table.pair_up(pending, self._spec)) as changes:
             events = changes.where("op IS NOT NULL")
-            end = change_table.last_position(events)
+            end, messages = change_table.last_position(events), self._records(events, commit_times)
             segment, _ = run_together(
                 self._spark,
-                lambda: self.topic.stage_messages(self._records(events, commit_times)),
+                lambda: self.topic.stage_messages(messages, is_snapshot=False),
                 lambda: self._set_aside(changes.where("op IS NULL").drop("op")),
             )
         self.topic.buffer(segment, marks={POSITION_MARK: end or start})

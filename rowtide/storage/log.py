@@ -94,7 +94,7 @@ class RecordLog:
         """Write records for the next flush."""
         return self.table.stage(laid_out(records, F.lit(self.flushed + 1)), [FOLDER_COLUMN])
 
-    def stage_messages(self, messages: DataFrame) -> Segment:
+    def stage_messages(self, messages: DataFrame, is_snapshot: bool) -> Segment:
         """The same for records that have no position yet. Each task writes one partition."""
         first = (self.flushed + 1) * _OFFSETS_PER_FLUSH
         position = {
@@ -102,7 +102,8 @@ class RecordLog:
             "offset_no": first + F.monotonically_increasing_id() % _OFFSETS_PER_FLUSH,
             "append_time": utc_time(F.now()),
         }
-        return self.stage(messages.withColumns(position))
+        rows = laid_out(messages.withColumns(position), F.lit(self.flushed + 1))
+        return self.table.stage(rows.withColumn(FOLDER_COLUMN, F.lit(is_snapshot)), [FOLDER_COLUMN])
 
     def buffer(
         self,
