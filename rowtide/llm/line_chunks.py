@@ -15,9 +15,14 @@ from rowtide.functions.columns import all_of, through
 from rowtide.llm.arrays import GOLDEN, bytes_of, mix, offsets_of, owners_of, ranges, span_hashes
 from rowtide.llm.documents import IDENTITY, identified, join_findings
 from rowtide.llm.tasks import Batches, Columns, map_batches, slices
+from rowtide.llm.words import spaced_words
 from rowtide.operators.joins import lookup
 from rowtide.storage.scratch import Scratch, stored
 
+# A span is a chunk's first line and, in these low bits, its number of lines. Spark subtracts arrays
+# of numbers by hashing, but arrays of structs pair by pair.
+_LENGTH_BITS = 32
+
 
 @dataclass(frozen=True)
 class Chunker:
@@ -26,29 +31,44 @@ class Chunker:
     The hash covers the last ``window`` lines. A cut thus depends on nearby lines only, and a
     passage is cut alike wherever it stands. Chunks have ``min_lines`` lines at least, unless the
     text is shorter, and about ``2 * min_lines - 1`` on average.
+
+    Where lines are paragraphs, a passage has few of them and seldom holds a whole chunk. Wordy
+    stretches therefore get finer chunks as well, which overlap the others: each ``min_lines`` lines
+    in a row that have over ``run_words`` words, and each line that has over ``line_words``.
     """
 
     min_lines: int = 2
     window: int = 2
+    run_words: float = 20
+    line_words: float = 50
 
     def chunks(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """Per chunk: its ``row``, first ``line``, number of ``lines`` and of ``filled`` ones."""
+        """Per chunk: its ``row``, first ``line``, ``lines``, ``hash`` and if it ``is_telling``."""
         split = pc.split_pattern(texts.fill_null(""), "\n")
         lines, counts = split.flatten(), split.value_lengths().to_numpy()
         rows, numbers = owners_of(offsets_of(counts)), ranges(0, counts)
         data, offsets = bytes_of(lines)
         hashes = span_hashes(data, offsets[:-1], np.diff(offsets))
+        words_before = spaced_words(lines).offsets
+        filled_before = offsets_of(np.diff(words_before) > 0)
 
         follows_cut = np.roll(self._is_cut(hashes, numbers, counts[rows]), 1)
-        starts = np.flatnonzero(follows_cut | (numbers == 0))
-        sizes = np.diff(starts, append=len(lines))
-        is_filled = pc.match_substring_regex(lines, r"\S").cast(pa.int32()).to_numpy()
+        cuts = np.append(np.flatnonzero(follows_cut | (numbers == 0)), len(lines))
+        runs = np.flatnonzero(numbers + self.min_lines <= counts[rows])
+        runs = runs[words_before[runs + self.min_lines] - words_before[runs] > self.run_words]
+        paragraphs = np.flatnonzero(np.diff(words_before) > self.line_words)
+        starts = np.concatenate([cuts[:-1], runs, paragraphs])
+        ends = np.concatenate([cuts[1:], runs + self.min_lines, paragraphs + 1])
+
+        sizes = ends - starts
+        placed = mix(hashes[ranges(starts, sizes)] ^ mix(ranges(0, sizes)))
+        has_lines = filled_before[ends] - filled_before[starts] >= self.min_lines
         return {
             "row": rows[starts],
             "line": numbers[starts],
             "lines": sizes,
-            "filled": np.add.reduceat(is_filled, starts),
-            "hash": np.add.reduceat(mix(hashes ^ mix(ranges(0, sizes))), starts).view(np.int64),
+            "hash": np.add.reduceat(placed, offsets_of(sizes)[:-1]).view(np.int64),
+            "is_telling": has_lines | (words_before[ends] - words_before[starts] > self.line_words),
         }
 
     def describe(self, batches: Batches) -> Iterator[Columns]:
@@ -70,29 +90,26 @@ class Chunker:
 def repeated_chunks(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
     """For each document that repeats chunks, its identity and the ``repeats`` in order.
 
-    Each has its first ``line`` and its ``last``, counted from 0. Only hashes are shuffled to find
-    the suspects. Then their bytes are grouped, so a collision of hashes removes nothing.
+    Each has its first ``line`` and its ``last``, counted from 0, and may overlap the next. Only
+    hashes are shuffled to find the suspects. Then their bytes are grouped, so a collision of hashes
+    removes nothing.
     """
-    schema = "doc_id long, version long, line int, lines int, filled int, hash long"
+    schema = "doc_id long, version long, line long, lines int, hash long, is_telling boolean"
+    span = (F.shiftleft("line", _LENGTH_BITS) + F.col("lines")).alias("span")
     with Scratch(documents.sparkSession) as scratch:
         chunks = map_batches(identified(documents), chunker.describe, schema)
-        chunks = scratch.save(chunks.where(F.col("filled") >= chunker.min_lines).drop("filled"))
-        place = F.xxhash64(*IDENTITY, "line")
+        chunks = scratch.save(chunks.where("is_telling").select(*IDENTITY, span, "hash"))
+        place = F.xxhash64(*IDENTITY, "span")
         spread = chunks.groupBy("hash").agg((F.min(place) < F.max(place)).alias("is_shared"))
-        chunk = F.struct("line", (F.col("line") + F.col("lines") - 1).alias("last"))
         suspects = scratch.save(
             lookup(chunks, spread.where("is_shared"), ["hash"], "left_semi")
             .groupBy(*IDENTITY)
-            .agg(F.sort_array(F.collect_set(chunk)).alias("suspects"))
+            .agg(F.sort_array(F.collect_set("span")).alias("suspects"))
         )
         firsts = _first_occurrences(documents, suspects)
         is_same = all_of(F.col(key).eqNullSafe(F.col(f"owner.{key}")) for key in IDENTITY)
-        # Spark subtracts arrays of numbers by hashing, but arrays of structs pair by pair.
-        ends = (
-            F.array_except(f"suspects.{end}", F.coalesce(f"firsts.{end}", F.array())).alias(end)
-            for end in ("line", "last")
-        )
-        repeats = F.arrays_zip(*ends).alias("repeats")
+        later = F.array_except("suspects", F.coalesce("firsts", F.array()))
+        repeats = F.transform(later, _chunk_at).alias("repeats")
         found = suspects.join(firsts, is_same, "left").select(*IDENTITY, repeats)
         return stored(found.where(F.size("repeats") > 0))
 
@@ -102,13 +119,14 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """The documents, each ``text`` without the chunks that already stood elsewhere.
 
-    Of equal chunks the one in the least ``doc_id`` stays, and there the first. Chunks with fewer
-    than ``min_lines`` lines that are not blank always stay. With ``drop_emptied``, a document that
+    Of equal chunks the one in the least ``doc_id`` counts as the original, and there the first. So
+    the first occurrence of every line stays. A chunk with fewer than ``min_lines`` lines that are
+    not blank only goes if it has over ``line_words`` words. With ``drop_emptied``, a document that
     loses all its text goes too.
 
-    Null, empty and one-line texts are unchanged. Rows with the same id and text are one document
-    and get the same result; texts that share an id are taken in the order of their hashes, and a
-    null id comes first. No rows give no rows. All other columns are kept as they are.
+    Null and empty texts are unchanged. Rows with the same id and text are one document and get the
+    same result; texts that share an id are taken in the order of their hashes, and a null id comes
+    first. No rows give no rows. All other columns are kept as they are.
     """
     joined = join_findings(documents, repeated_chunks(documents, chunker), "left")
     is_changed = F.col("repeats").isNotNull()
@@ -124,9 +142,9 @@ def _first_occurrences(documents: DataFrame, suspects: DataFrame) -> DataFrame:
     """Per ``owner``, those of its suspects that are the ``firsts`` with their bytes."""
 
     def with_content(lines: Column) -> Column:
-        def read(chunk: Column) -> Column:
-            content = _text_of(lines, _line_numbers(chunk))
-            return F.struct(content.cast("binary").alias("content"), chunk.alias("chunk"))
+        def read(span: Column) -> Column:
+            content = _text_of(lines, _line_numbers(_chunk_at(span)))
+            return F.struct(content.cast("binary").alias("content"), span.alias("span"))
 
         return F.transform("suspects", read)
 
@@ -134,8 +152,8 @@ def _first_occurrences(documents: DataFrame, suspects: DataFrame) -> DataFrame:
         F.struct(*IDENTITY).alias("owner"),
         F.inline(through(F.split("row.text", "\n"), with_content)),
     )
-    firsts = occurrences.groupBy("content").agg(F.min(F.struct("owner", "chunk")).alias("first"))
-    return firsts.select("first.*").groupBy("owner").agg(F.collect_list("chunk").alias("firsts"))
+    firsts = occurrences.groupBy("content").agg(F.min(F.struct("owner", "span")).alias("first"))
+    return firsts.select("first.*").groupBy("owner").agg(F.collect_list("span").alias("firsts"))
 
 
 def _without(lines: Column, chunks: Column) -> Column:
@@ -143,6 +161,11 @@ def _without(lines: Column, chunks: Column) -> Column:
     return _text_of(lines, F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed))
 
 
+def _chunk_at(span: Column) -> Column:
+    line, lines = F.shiftright(span, _LENGTH_BITS), span % (1 << _LENGTH_BITS)
+    return F.struct(line.cast("int").alias("line"), (line + lines - 1).cast("int").alias("last"))
+
+
 def _line_numbers(chunk: Column) -> Column:
     return F.sequence(chunk["line"], chunk["last"])
 

@@ -1,7 +1,10 @@
+import math
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from random import Random
 
 import pyarrow as pa
+import pytest
 
 from rowtide.llm import jobs
 from rowtide.llm.line_chunks import Chunker, remove_repeated_chunks
@@ -26,11 +29,18 @@ def chunks_of(text: str, chunker: Chunker = Chunker()) -> list[tuple[str, ...]]:
 def stripped_one_by_one(rows) -> list[tuple[int, str]]:
     seen, result = set(), []
     for doc_id, text in sorted(rows):
-        kept = []
-        for chunk in chunks_of(text):
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk) < 2:
-                kept += chunk
+        split, removed = text.split("\n"), set()
+        words = [len(line.split()) for line in split]
+        coarse = chunks_of(text, Chunker(run_words=math.inf, line_words=math.inf))
+        spans = set(pairwise(accumulate(map(len, coarse), initial=0)))
+        spans |= {(at, at + 2) for at, pair in enumerate(pairwise(words)) if sum(pair) > 20}
+        spans |= {(at, at + 1) for at, count in enumerate(words) if count > 50}
+        for start, end in sorted(spans):
+            chunk, counts = tuple(split[start:end]), words[start:end]
+            if chunk in seen and (sum(map(bool, counts)) >= 2 or sum(counts) > 50):
+                removed.update(range(start, end))
             seen.add(chunk)
+        kept = (line for at, line in enumerate(split) if at not in removed)
         result.append((doc_id, "\n".join(kept)))
     return result
 
@@ -60,6 +70,18 @@ def test_a_shared_passage_goes_wherever_it_stands_and_own_lines_stay(spark):
         assert removed <= set(FOOTER) and len(removed) > 20
 
 
+@pytest.mark.parametrize("sizes", [(51,), (3, 48), (20, 20, 20), (12, 11, 14, 10, 13)])
+def test_a_passage_of_few_long_lines_goes_whole_wherever_the_cuts_fall(spark, sizes):
+    random = Random(3)
+    passage, heading = [prose(random, size) for size in sizes], prose(random, 50)
+    before = {key: [heading, *lines(key, 1 + key % 5)] for key in range(30)}
+    after = {key: lines(key + 99, key % 4) for key in before}
+    rows = [(key, "\n".join(before[key] + passage + after[key])) for key in before]
+    own = [(key, "\n".join(before[key] + after[key])) for key in before]
+    result = remove_repeated_chunks(documents(spark, rows))
+    assert rows_of(result.select("doc_id", "text")) == bag(rows[0], *own[1:])
+
+
 def test_colliding_hashes_remove_nothing_more(spark):
     @dataclass(frozen=True)
     class Colliding(Chunker):
