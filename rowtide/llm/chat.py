@@ -20,6 +20,8 @@ UNKNOWN_ROLE = "unknown"
 
 _LANES = ("prefix_0", "prefix_1")
 _PREFIX = ["position", *_LANES]
+_TURN = ["conv_id", "turn", "digest"]
+_DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -42,17 +44,21 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``text`` and ``trained_spans``: the ``start`` and
     ``end``, in characters from 0, of each text of the trained role with its closing mark. A part
-    covers ``turns_per_part`` turn numbers, so a usual conversation is the one row of part 0, and an
-    endless one is spread over rows whose texts follow each other.
+    has up to ``turns_per_part`` turns, however they are numbered. So a usual conversation is the
+    one row of part 0, and an endless one is spread over rows whose texts follow each other.
 
     A null role reads as ``unknown``, a null text as empty, and a null turn as turn 0. Repeated rows
     count once. Different turns with one number all stay, in the order of their digests. Rows
     without a conversation are left out. No rows give no rows. Other columns are ignored.
     """
-    turns = _normalized(turns, turns_per_part)
-    kept = _maximal_parts(turns.drop("role", "text"))
+    turns = _normalized(turns)
+    with Scratch(turns.sparkSession) as scratch:
+        prefixes = _prefixes(turns.select(_TURN), turns_per_part, scratch)
+        kept = stored(_maximal_parts(prefixes))
+        overflow = stored(prefixes.where("part > 0").select(*_TURN, "part"))
+    placed = lookup(turns, overflow, _TURN).withColumn("part", F.zeroifnull("part"))
     ordered = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
-    parts = turns.groupBy("conv_id", "part").agg(ordered.alias("turns"))
+    parts = placed.groupBy("conv_id", "part").agg(ordered.alias("turns"))
     return parts.join(kept, ["conv_id", "part"], "left_semi").select(
         "conv_id",
         "part",
@@ -62,7 +68,7 @@ def format_conversations(
     )
 
 
-def _normalized(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _normalized(turns: DataFrame) -> DataFrame:
     filled = turns.where("conv_id IS NOT NULL").select(
         "conv_id",
         F.zeroifnull(F.col("turn").cast("long")).alias("turn"),
@@ -70,34 +76,35 @@ def _normalized(turns: DataFrame, turns_per_part: int) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
     )
     content = F.concat_ws(":", F.length("role").cast("string"), "role", "text")
-    return filled.withColumns(
-        {"part": floor_div("turn", turns_per_part), "digest": F.unhex(F.sha2(content, 256))}
-    )
+    return filled.withColumn("digest", F.unhex(F.sha2(content, 256)).substr(1, _DIGEST_BYTES))
 
 
-def _maximal_parts(turns: DataFrame) -> DataFrame:
-    """The parts of the conversations whose whole hash is no other's hash of a proper prefix.
+def _prefixes(turns: DataFrame, turns_per_part: int, scratch: Scratch) -> DataFrame:
+    """Each turn with its ``position``, its ``part`` and the hash of its conversation up to there.
 
     A prefix's hash is the running sum of a hash of each turn with its position, in two lanes of 64
-    bits. Sums can be taken part by part, so no task needs a whole conversation.
+    bits. Sums can be taken slice by slice, so no task needs a whole conversation.
     """
-    along = SlicedWindow(["conv_id"], ["turn", "digest"], slice_by=F.col("part"))
+    along = SlicedWindow(["conv_id"], ["turn", "digest"], scratch=scratch)
     rolling = {
         lane: running_sum(F.xxhash64(F.lit(lane), "position", "digest").cast("decimal(19,0)"))
         for lane in _LANES
     }
-    with Scratch(turns.sparkSession) as scratch:
-        numbered = along.annotate(
-            turns.distinct(), position=running_sum(F.lit(1)), length=whole_key(F.sum, F.lit(1))
-        )
-        hashed = along.annotate(numbered, **rolling)
-        prefixes = scratch.save(hashed.select("conv_id", "part", "length", *_PREFIX))
-
-        whole = prefixes.where("position = length").groupBy(_PREFIX)
-        continued = prefixes.where("position < length").select(_PREFIX).distinct()
-        maximal = whole.agg(F.min("conv_id").alias("conv_id")).join(continued, _PREFIX, "left_anti")
-        parts = prefixes.select("conv_id", "part").distinct()
-        return stored(lookup(parts, maximal.select("conv_id"), ["conv_id"], "left_semi"))
+    numbered = along.annotate(
+        turns.distinct(), position=running_sum(F.lit(1)), length=whole_key(F.sum, F.lit(1))
+    )
+    part = floor_div(F.col("position") - 1, turns_per_part).alias("part")
+    hashed = along.annotate(numbered, **rolling)
+    return scratch.save(hashed.select(*_TURN, part, "length", *_PREFIX))
+
+
+def _maximal_parts(prefixes: DataFrame) -> DataFrame:
+    """The parts of the conversations whose whole hash is no other's hash of a proper prefix."""
+    whole = prefixes.where("position = length").groupBy(_PREFIX)
+    continued = prefixes.where("position < length").select(_PREFIX).distinct()
+    maximal = whole.agg(F.min("conv_id").alias("conv_id")).join(continued, _PREFIX, "left_anti")
+    parts = prefixes.select("conv_id", "part").distinct()
+    return lookup(parts, maximal.select("conv_id"), ["conv_id"], "left_semi")
 
 
 def _heading(turn: Column, template: ChatTemplate) -> Column:

@@ -56,6 +56,16 @@ def test_snapshots_copies_and_branches_collapse_whatever_their_numbering(spark,
     assert joined_parts(result) == expected
 
 
+def test_parts_count_turns_whether_their_numbers_are_sparse_or_all_alike(spark):
+    timed = [(1, 1_740_000_000_000 + 9000 * no, "user", f"at {no}") for no in range(5)]
+    unnumbered = [(2, None, "user", f"line {no}") for no in range(2500)]
+    result = format_conversations(turns(spark, timed + unnumbered), BRIEF)
+    sizes = bag((1, 0, 5), (2, 0, 1024), (2, 1, 1024), (2, 2, 452))
+    assert rows_of(result.select("conv_id", "part", "n_turns")) == sizes
+    said = joined_parts(result)[2].split("|")[:-1]
+    assert sorted(said) == sorted(f"<user>{text}" for *_, text in unnumbered)
+
+
 def test_odd_turns_and_the_spans_to_train_on(spark):
     long = "é" * 100_000
     rows = [(1, None, None, "hi"), (1, 1, "assistant", None), (1, 2, "assistant", long)]
