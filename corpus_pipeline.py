@@ -3,10 +3,15 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns that they were given. Nulls, repeated rows, empty
 tables and further columns are handled as each stage's operator states.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUT_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +20,9 @@ from rowtide.llm.decontamination import Decontaminator
 from rowtide.llm.jobs import packed, read_table
 from rowtide.llm.line_chunks import remove_repeated_chunks
 from rowtide.llm.near_duplicates import NearDuplicates
+from rowtide.llm.stages import StageFolder
 from rowtide.llm.toxicity import ToxicityTrainer
+from rowtide.session import build_session
 from rowtide.storage.scratch import Scratch
 
 
@@ -76,3 +83,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             scratch.drop(written)
         written = docs
     return docs
+
+
+def resume(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep each stage's table in ``out_dir``, and skip those that are there."""
+    folder = StageFolder(spark, out_dir, sf_dir, [name for name, _ in STAGES])
+    docs, outputs = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        if not folder.has(name):
+            folder.write(name, stage(spark, docs, sf_dir))
+        outputs[name] = docs = folder.read(name)
+    return outputs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("out_dir", help="folder for each stage's table; give it again to resume")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, output in resume(spark, arguments.data_dir, arguments.out_dir).items():
+        print(f"{name}: {output.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,7 @@ from importlib import resources
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from rowtide.llm.jobs import read_table
@@ -51,6 +52,29 @@ def test_clean_rows_pass_all_stages(spark, tiny_dir, rows):
     assert outputs["packing"].where("piece = 0").count() == len(rows)
 
 
+def test_a_failed_run_resumes_at_the_stage_that_failed(
+    spark, tiny_dir, small_dir, out_dir, monkeypatch, capsys
+):
+    def failing(spark, docs, data_dir):
+        return docs.where("doc_id < 100 OR raise_error('disk full')")
+
+    def use(*stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(["lines", "packing"], stages)))
+
+    use(corpus_pipeline.strip_repeated_lines, corpus_pipeline.pack)
+    expected = rows_of(corpus_pipeline.run(spark, tiny_dir))
+    use(corpus_pipeline.strip_repeated_lines, failing)
+    with pytest.raises(PySparkException, match="disk full"):
+        corpus_pipeline.main([tiny_dir, out_dir])
+
+    use(failing, corpus_pipeline.pack)
+    corpus_pipeline.main([tiny_dir, out_dir])
+    assert rows_of(spark.read.parquet(f"{out_dir}/packing")) == expected
+    assert f"packing: {expected.total()} rows" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="another run"):
+        corpus_pipeline.main([small_dir, out_dir])
+
+
 def test_the_example_in_the_readme_runs(spark, tiny_dir, out_dir):
     readme = resources.files("rowtide.llm").joinpath("README.md").read_text("utf-8")
     (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
