@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,7 +14,8 @@ from rowtide.sources.topics import KafkaTopics
 from tests.support.records import item
 from tests.support.results import bag, rows_of
 
-EXAMPLE = Path(__file__).parents[1] / "examples" / "replication.toml"
+CHECKOUT = Path(__file__).parents[1]
+EXAMPLE = CHECKOUT / "examples" / "replication.toml"
 
 
 @pytest.fixture
@@ -74,6 +77,23 @@ def test_a_table_is_paused_resumed_and_watched_by_commands(broker, config, capsy
     assert "1 of 1 flushes" in status_after("resume", "dbo.items")
 
 
+def test_a_second_process_pauses_a_running_table_and_sees_its_state(spark, broker, config):
+    def elsewhere(command, *rest):
+        line = [sys.executable, "-m", "rowtide", "--master", "local[1]", command, config, *rest]
+        return subprocess.check_output(line, cwd=CHECKOUT, text=True, timeout=120)
+
+    broker.send(item("r", 1, "first"))
+    replication = ReplicationConfig.load(config).replication(spark)
+    replication.catch_up()
+    try:
+        replication.resume()
+        elsewhere("pause", "dbo.items")
+        replication.resume()
+        assert "store.dbo.items: paused, 1 of 1 flushes" in elsewhere("status")
+    finally:
+        replication.stop()
+
+
 def test_a_change_of_order_is_refused_until_a_resync(spark, broker, config, tmp_path):
     broker.send(item("u", 1, "new", ts=2, processed=3), item("u", 1, "old", ts=1, processed=4))
     main(["replicate", str(config), "--once"])
