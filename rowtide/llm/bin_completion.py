@@ -74,7 +74,10 @@ class _Search:
         self._steps_left = max_steps
 
     def improvements(self, bins_to_beat: int) -> Iterator[list[Bin]]:
-        """Ever better packings. Branches that waste too much to beat the last one are cut."""
+        """Ever better packings. Branches that waste too much to beat the last one are cut.
+
+        If the steps run out, best fit finishes the branch in hand, so that its bins are not lost.
+        """
         spare = (bins_to_beat - 1) * self._capacity - self._total
         chosen: list[Bin] = []
         levels = [self._completions(spare)]
@@ -95,6 +98,9 @@ class _Search:
                 yield list(chosen)
                 spare -= (bins_to_beat - len(chosen)) * self._capacity
                 bins_to_beat = len(chosen)
+        finished = chosen + best_fit_decreasing(self._counts.elements(), self._capacity)
+        if len(finished) < bins_to_beat:
+            yield finished
 
     def _completions(self, spare: int) -> Iterator[Bin]:
         """The undominated bins that hold the largest item: the fullest first, then the shortest."""
@@ -107,20 +113,25 @@ class _Search:
                         yield completed
 
     def _fillings(self, held: Bin, room: int, length: int) -> Iterator[Bin]:
-        """``held`` followed by ``length`` more items, in descending order, that sum to ``room``."""
-        pending = [(held, room, length, held[-1])]
+        """``held`` followed by ``length`` more items, in descending order, that sum to ``room``.
+
+        The most even fillings come first. They save the small items for the last bins, which the
+        search could not complete without them.
+        """
+        pending = [(held, room, length, 0)]
         while pending and self._steps_left > 0:
             self._steps_left -= 1
-            held, room, length, at_most = pending.pop()
+            held, room, length, at_least = pending.pop()
             if not length:
                 if not room:
                     yield held
                 continue
-            at = bisect_right(self._sizes, min(at_most, room - (length - 1) * self._sizes[0]))
-            if at and (size := self._sizes[at - 1]) * length >= room:
-                pending.append((held, room, length, size - 1))
+            at = bisect_left(self._sizes, max(at_least, -(-room // length)))
+            at_most = min(held[-1], room - (length - 1) * self._sizes[0])
+            if at < len(self._sizes) and (size := self._sizes[at]) <= at_most:
+                pending.append((held, room, length, size + 1))
                 if self._counts[size] > held.count(size):
-                    pending.append(((*held, size), room - size, length - 1, size))
+                    pending.append(((*held, size), room - size, length - 1, 0))
 
     def _is_dominated(self, completed: Bin, waste: int) -> bool:
         """Whether an item left out fits in addition, or in place of some that are no larger."""

@@ -65,6 +65,14 @@ def test_the_search_beats_best_fit_and_falls_back_on_it():
     assert len(bin_completion.pack(sizes, 100, max_steps=10**6)) == 900
 
 
+def test_thousands_of_mixed_sizes_reach_the_bound_that_best_fit_misses():
+    random = Random(1)
+    sizes = [min(1024, 1 + int(random.lognormvariate(5.6, 0.5))) for _ in range(7000)]
+    least = bin_completion.lower_bound(sizes, 1024)
+    assert len(bin_completion.best_fit_decreasing(sizes, 1024)) > least + 5
+    assert len(bin_completion.pack(sizes, 1024, max_steps=500_000)) == least
+
+
 def test_the_job_packs_every_token_close_to_the_bound(spark, small_dir):
     expected = [
         (doc_id, number, start, len(ids), crc_of(ids))
