@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -73,6 +73,7 @@ class ScoredTrie:
         self._endings = endings | dict(model.scores)
         self._unknown_score = min(model.scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self._byte_fallback = model.byte_fallback
+        self._longest_piece = max(map(len, model.scores), default=1)
         self._max_nodes = max_nodes
         self._clear()
 
@@ -81,6 +82,8 @@ class ScoredTrie:
 
     def count(self, pre_token: str) -> int:
         """The number of tokens in the pre-token's most likely segmentation."""
+        if len(pre_token) > self._max_nodes:
+            return self._count_overlong(pre_token)
         if len(self._scores) > self._max_nodes:
             self._clear()
         return self._counts[self._insert(pre_token)]
@@ -106,7 +109,17 @@ class ScoredTrie:
             path.append(node)
         return node
 
-    def _score_next(self, pre_token: str, path: list[int]) -> int:
+    def _count_overlong(self, pre_token: str) -> int:
+        """Walk a path that would not fit, and keep only the nodes that a piece can start from."""
+        self._clear()
+        for end in range(1, len(pre_token) + 1):
+            self._score_next(pre_token[end - len(self) : end], range(len(self)))
+            del self._scores[: -self._longest_piece], self._counts[: -self._longest_piece]
+        tokens = self._counts[-1]
+        self._clear()
+        return tokens
+
+    def _score_next(self, pre_token: str, path: Sequence[int]) -> int:
         """Add the node after ``path``: the best of an ancestor's score plus a piece from there."""
         scores, piece_score, end = self._scores, self._endings.get, len(path)
         source, tokens = path[-1], 1

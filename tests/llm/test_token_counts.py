@@ -1,10 +1,13 @@
+import tracemalloc
+from random import Random
+
 import pytest
 from tokenizers.models import Unigram
 
 from rowtide.llm import jobs
 from rowtide.llm.encoding import vocabulary_path
 from rowtide.llm.token_counts import WORD_START, ScoredTrie, UnigramModel, count_tokens
-from tests.llm.support import ODD_TEXTS, documents, stored_rows
+from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows
 from tests.support.results import bag, rows_of
 
 
@@ -38,6 +41,17 @@ def test_odd_rows_with_any_bound_on_the_trie(spark, model, max_nodes):
     assert count_tokens(documents(spark, []), model).isEmpty()
 
 
+def test_a_long_text_without_spaces_is_counted_whole_in_little_memory(model):
+    text = prose(Random(1), 15_000).replace(" ", "").replace("ab", "語")
+    trie = ScoredTrie(model)
+    tracemalloc.start()
+    tokens = trie.count(WORD_START + text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [(0, 1, tokens)] == counted_by_the_library(model, [(0, text)])
+    assert peak < 4 * len(text)
+
+
 def test_prefixes_are_scored_once_and_the_likeliest_split_beats_the_shortest():
     scores = {"a": -1.0, "b": -1.0, "c": -1.0, "ab": -1.5, "abc": -9.0}
     trie = ScoredTrie(UnigramModel(scores, byte_fallback=False))
