@@ -12,6 +12,7 @@ evidence (Garg et al., "Counterfactual fairness in text classification through r
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -82,8 +83,11 @@ class ToxicityTrainer:
     Executors count the features and choose the ``max_features`` that best mark toxic texts. Only
     the examples' rows of those features leave them, and no text does. ``counterfactual_weight``
     sets the price of a change in evidence between a sentence and its swapped versions.
-    ``shrinkage`` prices the presence and the density weight of a feature that only just has the
-    ``min_likelihood_ratio``. Features with better support pay far less.
+
+    More toxic examples hold more words that seem telling by chance. So the likelihood ratio that a
+    feature needs rises from ``min_likelihood_ratio`` with the logarithm of their number.
+    ``shrinkage`` prices the presence and the density weight of a feature that only just has that
+    ratio. Features with better support pay far less.
     """
 
     max_examples: int = 5000
@@ -103,13 +107,15 @@ class ToxicityTrainer:
         """
         with cached(self._examples(documents, labels)) as examples:
             sizes = dict(examples.groupBy("toxic").count().collect())
-            features, ratios = self._select_features(examples, sizes.get(1, 0), sizes.get(0, 0))
+            toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
+            least_ratio = max(self.min_likelihood_ratio, 2 * math.log(max(1, toxic)))
+            features, ratios = self._select_features(examples, toxic, clean, least_ratio)
             schema = "toxic int, places array<long>, values array<double>"
             rows = map_batches(examples, partial(self._encode, features), schema)
             table = rows.groupBy(*rows.columns).count().withColumn("order", F.xxhash64("*"))
             table = table.toArrow().sort_by("order")
 
-        prices = (self.min_likelihood_ratio / ratios[:, None]) ** _PRICE_POWERS * self.shrinkage
+        prices = (least_ratio / ratios[:, None]) ** _PRICE_POWERS * self.shrinkage
         fitted = self._descend(table.drop_null(), table.filter(table["toxic"].is_null()), prices)
         weights = fitted[:-1].reshape(-1, 2)
         is_used = (weights > _LEAST_WEIGHT).any(axis=1)
@@ -132,7 +138,7 @@ class ToxicityTrainer:
         return chosen.agg(F.max("text").alias("text")).drop("doc_id")
 
     def _select_features(
-        self, examples: DataFrame, toxic: int, clean: int
+        self, examples: DataFrame, toxic: int, clean: int, least_ratio: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """Features at least twice as common in toxic texts, and the likelihood ratio of that."""
         counted = map_batches(examples, _count_features, "feature long, toxic long, texts long")
@@ -143,7 +149,7 @@ class ToxicityTrainer:
         apart = _log_likelihood(hits, toxic) + _log_likelihood(misses, clean)
         ratio = 2 * (apart - _log_likelihood(hits + misses, toxic + clean))
         telling = counts.where(hits * clean > 2 * misses * toxic).withColumn("ratio", ratio)
-        best = telling.where(F.col("ratio") >= self.min_likelihood_ratio)
+        best = telling.where(F.col("ratio") >= least_ratio)
         best = best.sort(F.desc("ratio"), "feature").limit(self.max_features).toArrow()
         features = best["feature"].to_numpy().view(np.uint64)
         return np.sort(features), best["ratio"].to_numpy()[np.argsort(features)]
