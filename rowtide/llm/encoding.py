@@ -17,13 +17,15 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from rowtide.llm.arrays import as_binaries, bytes_of, offsets_of
-from rowtide.llm.lexicon import MAX_REMEMBERED, Lexicon
+from rowtide.llm.lexicon import Lexicon
 from rowtide.llm.shards import open_file
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 #: Larger slices repeat more of their words, and need about 25 times their size in memory.
-ENCODING_SLICE_BYTES = 4 << 20
+ENCODING_SLICE_BYTES = 1 << 20
+#: How many segments a worker remembers, in about 50 bytes each, which it holds between jobs too.
+MAX_REMEMBERED = 400_000
 
 _SEGMENTS_PER_CALL = 2048
 

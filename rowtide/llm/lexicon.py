@@ -8,9 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: How many words a worker remembers, in 20 to 50 bytes each.
-MAX_REMEMBERED = 1_500_000
-
 
 class Lexicon:
     """Remembers what ``compute`` returns for words. Forgetting costs time and changes no result."""

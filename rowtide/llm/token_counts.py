@@ -21,13 +21,15 @@ from sentencepiece import SentencePieceProcessor
 
 from rowtide.llm.arrays import offsets_of
 from rowtide.llm.encoding import read_vocabulary
-from rowtide.llm.lexicon import MAX_REMEMBERED, Lexicon
+from rowtide.llm.lexicon import Lexicon
 from rowtide.llm.tasks import Batches, Columns, map_batches, slices
 
 #: The sign that SentencePiece vocabularies have for the space before a word.
 WORD_START = "▁"
 #: A trie is started afresh beyond this size, at which it still fits the processor's cache.
 MAX_NODES = 50_000
+#: How many counts a worker remembers, in about 20 bytes each.
+MAX_REMEMBERED = 1_500_000
 
 _UNKNOWN_PENALTY = 10.0
 _CODE_POINT_BITS = 21
