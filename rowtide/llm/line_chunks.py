@@ -35,6 +35,8 @@ class Chunker:
     Where lines are paragraphs, a passage has few of them and seldom holds a whole chunk. Wordy
     stretches therefore get finer chunks as well, which overlap the others: each ``min_lines`` lines
     in a row that have over ``run_words`` words, and each line that has over ``line_words``.
+
+    Blank lines count for none of this. A chunk only takes along those that lie inside it.
     """
 
     min_lines: int = 2
@@ -46,15 +48,17 @@ class Chunker:
         """Per chunk: its ``row``, first ``line``, ``lines``, ``hash`` and if it ``is_telling``."""
         split = pc.split_pattern(texts.fill_null(""), "\n")
         lines, counts = split.flatten(), split.value_lengths().to_numpy()
-        rows, numbers = owners_of(offsets_of(counts)), ranges(0, counts)
+        words = np.diff(spaced_words(lines).offsets)
+        filled = np.flatnonzero(words)
+        rows, places = owners_of(offsets_of(counts))[filled], ranges(0, counts)[filled]
+        totals = np.bincount(rows)
+        numbers, words_before = ranges(0, totals), offsets_of(words[filled])
         data, offsets = bytes_of(lines)
-        hashes = span_hashes(data, offsets[:-1], np.diff(offsets))
-        words_before = spaced_words(lines).offsets
-        filled_before = offsets_of(np.diff(words_before) > 0)
+        hashes = span_hashes(data, offsets[filled], np.diff(offsets)[filled])
 
-        follows_cut = np.roll(self._is_cut(hashes, numbers, counts[rows]), 1)
-        cuts = np.append(np.flatnonzero(follows_cut | (numbers == 0)), len(lines))
-        runs = np.flatnonzero(numbers + self.min_lines <= counts[rows])
+        follows_cut = np.roll(self._is_cut(hashes, numbers, totals[rows]), 1)
+        cuts = np.append(np.flatnonzero(follows_cut | (numbers == 0)), len(filled))
+        runs = np.flatnonzero(numbers + self.min_lines <= totals[rows])
         runs = runs[words_before[runs + self.min_lines] - words_before[runs] > self.run_words]
         paragraphs = np.flatnonzero(np.diff(words_before) > self.line_words)
         starts = np.concatenate([cuts[:-1], runs, paragraphs])
@@ -62,11 +66,11 @@ class Chunker:
 
         sizes = ends - starts
         placed = mix(hashes[ranges(starts, sizes)] ^ mix(ranges(0, sizes)))
-        has_lines = filled_before[ends] - filled_before[starts] >= self.min_lines
+        has_lines = sizes >= self.min_lines
         return {
             "row": rows[starts],
-            "line": numbers[starts],
-            "lines": sizes,
+            "line": places[starts],
+            "lines": places[ends - 1] - places[starts] + 1,
             "hash": np.add.reduceat(placed, offsets_of(sizes)[:-1]).view(np.int64),
             "is_telling": has_lines | (words_before[ends] - words_before[starts] > self.line_words),
         }
@@ -122,7 +126,7 @@ def remove_repeated_chunks(
     Of equal chunks the one in the least ``doc_id`` counts as the original, and there the first. So
     the first occurrence of every line stays. A chunk with fewer than ``min_lines`` lines that are
     not blank only goes if it has over ``line_words`` words. With ``drop_emptied``, a document that
-    loses all its text goes too.
+    loses all its text goes too. Blank lines inside a chunk are not compared, and go with it.
 
     Null and empty texts are unchanged. Rows with the same id and text are one document and get the
     same result; texts that share an id are taken in the order of their hashes, and a null id comes
@@ -143,7 +147,9 @@ def _first_occurrences(documents: DataFrame, suspects: DataFrame) -> DataFrame:
 
     def with_content(lines: Column) -> Column:
         def read(span: Column) -> Column:
-            content = _text_of(lines, _line_numbers(_chunk_at(span)))
+            numbers = _line_numbers(_chunk_at(span))
+            filled = F.filter(numbers, lambda number: F.get(lines, number).rlike(r"\S"))
+            content = _text_of(lines, filled)
             return F.struct(content.cast("binary").alias("content"), span.alias("span"))
 
         return F.transform("suspects", read)

@@ -30,15 +30,17 @@ def stripped_one_by_one(rows) -> list[tuple[int, str]]:
     seen, result = set(), []
     for doc_id, text in sorted(rows):
         split, removed = text.split("\n"), set()
-        words = [len(line.split()) for line in split]
-        coarse = chunks_of(text, Chunker(run_words=math.inf, line_words=math.inf))
+        places = [at for at, line in enumerate(split) if line.split()]
+        filled = [split[at] for at in places]
+        words = [len(line.split()) for line in filled]
+        coarse = chunks_of("\n".join(filled), Chunker(run_words=math.inf, line_words=math.inf))
         spans = set(pairwise(accumulate(map(len, coarse), initial=0)))
         spans |= {(at, at + 2) for at, pair in enumerate(pairwise(words)) if sum(pair) > 20}
         spans |= {(at, at + 1) for at, count in enumerate(words) if count > 50}
         for start, end in sorted(spans):
-            chunk, counts = tuple(split[start:end]), words[start:end]
+            chunk, counts = tuple(filled[start:end]), words[start:end]
             if chunk in seen and (sum(map(bool, counts)) >= 2 or sum(counts) > 50):
-                removed.update(range(start, end))
+                removed.update(range(places[start], places[end - 1] + 1))
             seen.add(chunk)
         kept = (line for at, line in enumerate(split) if at not in removed)
         result.append((doc_id, "\n".join(kept)))
@@ -82,6 +84,19 @@ def test_a_passage_of_few_long_lines_goes_whole_wherever_the_cuts_fall(spark, si
     assert rows_of(result.select("doc_id", "text")) == bag(rows[0], *own[1:])
 
 
+@pytest.mark.parametrize("gaps", [["\n\n"], ["\n\n", "\n \t\r\n\n", "\n"]])
+def test_paragraphs_go_whole_with_the_blank_lines_between_them(spark, gaps):
+    random = Random(4)
+    passage, rows, own = [prose(random, 40) for _ in range(3)], [], []
+    for key in range(30):
+        gap = gaps[key % len(gaps)]
+        before, after = gap.join(lines(key + 50, key % 5)), gap.join(lines(key + 99, key % 4))
+        rows.append((key, f"{before}\n\n{gap.join(passage)}\n{after}"))
+        own.append((key, f"{before}\n\n{after}"))
+    result = remove_repeated_chunks(documents(spark, rows))
+    assert rows_of(result.select("doc_id", "text")) == bag(rows[0], *own[1:])
+
+
 def test_colliding_hashes_remove_nothing_more(spark):
     @dataclass(frozen=True)
     class Colliding(Chunker):
