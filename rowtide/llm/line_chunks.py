@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import all_of, through
@@ -19,9 +19,9 @@ from rowtide.llm.words import spaced_words
 from rowtide.operators.joins import lookup
 from rowtide.storage.scratch import Scratch, stored
 
-# A span is a chunk's first line and, in these low bits, its number of lines. Spark subtracts arrays
-# of numbers by hashing, but arrays of structs pair by pair.
+# A span is a chunk's first line and, in these low bits, its number of lines.
 _LENGTH_BITS = 32
+_PLACE = (*IDENTITY, "span")
 
 
 @dataclass(frozen=True)
@@ -32,9 +32,9 @@ class Chunker:
     passage is cut alike wherever it stands. Chunks have ``min_lines`` lines at least, unless the
     text is shorter, and about ``2 * min_lines - 1`` on average.
 
-    Where lines are paragraphs, a passage has few of them and seldom holds a whole chunk. Wordy
-    stretches therefore get finer chunks as well, which overlap the others: each ``min_lines`` lines
-    in a row that have over ``run_words`` words, and each line that has over ``line_words``.
+    A passage seldom begins and ends at a cut. So there are finer chunks as well, which overlap the
+    others: each line that has over ``line_words`` words, and as a *link* each ``min_lines`` lines
+    in a row. Repeated links count once an overlapping run of them has over ``run_words`` words.
 
     Blank lines count for none of this. A chunk only takes along those that lie inside it.
     """
@@ -45,7 +45,10 @@ class Chunker:
     line_words: float = 50
 
     def chunks(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """Per chunk: its ``row``, first ``line``, ``lines``, ``hash`` and if it ``is_telling``."""
+        """Per chunk: its ``row``, first ``line``, ``lines``, ``hash`` and if it ``is_telling``.
+
+        It holds its text's words from ``word`` up to ``end_word``. ``is_link`` marks the links.
+        """
         split = pc.split_pattern(texts.fill_null(""), "\n")
         lines, counts = split.flatten(), split.value_lengths().to_numpy()
         words = np.diff(spaced_words(lines).offsets)
@@ -58,19 +61,22 @@ class Chunker:
 
         follows_cut = np.roll(self._is_cut(hashes, numbers, totals[rows]), 1)
         cuts = np.append(np.flatnonzero(follows_cut | (numbers == 0)), len(filled))
-        runs = np.flatnonzero(numbers + self.min_lines <= totals[rows])
-        runs = runs[words_before[runs + self.min_lines] - words_before[runs] > self.run_words]
+        links = np.flatnonzero(numbers + self.min_lines <= totals[rows])
         paragraphs = np.flatnonzero(np.diff(words_before) > self.line_words)
-        starts = np.concatenate([cuts[:-1], runs, paragraphs])
-        ends = np.concatenate([cuts[1:], runs + self.min_lines, paragraphs + 1])
+        starts = np.concatenate([links, cuts[:-1], paragraphs])
+        ends = np.concatenate([links + self.min_lines, cuts[1:], paragraphs + 1])
 
         sizes = ends - starts
         placed = mix(hashes[ranges(starts, sizes)] ^ mix(ranges(0, sizes)))
         has_lines = sizes >= self.min_lines
+        first_words = words_before[starts - numbers[starts]]
         return {
             "row": rows[starts],
             "line": places[starts],
             "lines": places[ends - 1] - places[starts] + 1,
+            "word": words_before[starts] - first_words,
+            "end_word": words_before[ends] - first_words,
+            "is_link": np.arange(len(starts)) < len(links),
             "hash": np.add.reduceat(placed, offsets_of(sizes)[:-1]).view(np.int64),
             "is_telling": has_lines | (words_before[ends] - words_before[starts] > self.line_words),
         }
@@ -94,28 +100,32 @@ class Chunker:
 def repeated_chunks(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
     """For each document that repeats chunks, its identity and the ``repeats`` in order.
 
-    Each has its first ``line`` and its ``last``, counted from 0, and may overlap the next. Only
-    hashes are shuffled to find the suspects. Then their bytes are grouped, so a collision of hashes
-    removes nothing.
+    Each is a run of overlapping chunks, with its first ``line`` and its ``last``, counted from 0.
+    Only hashes are shuffled to find the suspects. Then their bytes are grouped, so a collision of
+    hashes removes nothing.
     """
-    schema = "doc_id long, version long, line long, lines int, hash long, is_telling boolean"
+    schema = (
+        "doc_id long, version long, line long, lines int, word int, end_word int, hash long, "
+        "is_link boolean, is_telling boolean"
+    )
     span = (F.shiftleft("line", _LENGTH_BITS) + F.col("lines")).alias("span")
     with Scratch(documents.sparkSession) as scratch:
-        chunks = map_batches(identified(documents), chunker.describe, schema)
-        chunks = scratch.save(chunks.where("is_telling").select(*IDENTITY, span, "hash"))
-        place = F.xxhash64(*IDENTITY, "span")
+        chunks = map_batches(identified(documents), chunker.describe, schema).where("is_telling")
+        chunks = scratch.save(chunks.select(*IDENTITY, span, "word", "end_word", "is_link", "hash"))
+        place = F.xxhash64(*_PLACE)
         spread = chunks.groupBy("hash").agg((F.min(place) < F.max(place)).alias("is_shared"))
         suspects = scratch.save(
             lookup(chunks, spread.where("is_shared"), ["hash"], "left_semi")
             .groupBy(*IDENTITY)
-            .agg(F.sort_array(F.collect_set("span")).alias("suspects"))
+            .agg(F.collect_set(F.struct("span", "word", "end_word", "is_link")).alias("chunks"))
+            .withColumn("suspects", F.array_distinct("chunks.span"))
         )
-        firsts = _first_occurrences(documents, suspects)
-        is_same = all_of(F.col(key).eqNullSafe(F.col(f"owner.{key}")) for key in IDENTITY)
-        later = F.array_except("suspects", F.coalesce("firsts", F.array()))
-        repeats = F.transform(later, _chunk_at).alias("repeats")
-        found = suspects.join(firsts, is_same, "left").select(*IDENTITY, repeats)
-        return stored(found.where(F.size("repeats") > 0))
+        firsts = _first_occurrences(documents, suspects.drop("chunks"))
+        is_same = all_of(F.col(key).eqNullSafe(F.col(f"first.{key}")) for key in _PLACE)
+        later = suspects.select(*IDENTITY, F.inline("chunks")).join(firsts, is_same, "left_anti")
+        runs = _runs(later).where((F.col("words") > chunker.run_words) | ~F.col("only_links"))
+        repeats = F.sort_array(F.collect_list(F.struct("line", "last")))
+        return stored(runs.groupBy(*IDENTITY).agg(repeats.alias("repeats")))
 
 
 def remove_repeated_chunks(
@@ -127,6 +137,7 @@ def remove_repeated_chunks(
     the first occurrence of every line stays. A chunk with fewer than ``min_lines`` lines that are
     not blank only goes if it has over ``line_words`` words. With ``drop_emptied``, a document that
     loses all its text goes too. Blank lines inside a chunk are not compared, and go with it.
+    A repeated passage of ``min_lines`` lines or more and over ``run_words`` words goes whole.
 
     Null and empty texts are unchanged. Rows with the same id and text are one document and get the
     same result; texts that share an id are taken in the order of their hashes, and a null id comes
@@ -143,7 +154,7 @@ def remove_repeated_chunks(
 
 
 def _first_occurrences(documents: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Per ``owner``, those of its suspects that are the ``firsts`` with their bytes."""
+    """Of all suspects with the same bytes, the identity and span of the ``first``."""
 
     def with_content(lines: Column) -> Column:
         def read(span: Column) -> Column:
@@ -155,11 +166,29 @@ def _first_occurrences(documents: DataFrame, suspects: DataFrame) -> DataFrame:
         return F.transform("suspects", read)
 
     occurrences = join_findings(documents.select("doc_id", "text"), suspects, "inner").select(
-        F.struct(*IDENTITY).alias("owner"),
-        F.inline(through(F.split("row.text", "\n"), with_content)),
+        *IDENTITY, F.inline(through(F.split("row.text", "\n"), with_content))
+    )
+    firsts = occurrences.groupBy("content").agg(F.min(F.struct(*_PLACE)).alias("first"))
+    return firsts.select("first")
+
+
+def _runs(chunks: DataFrame) -> DataFrame:
+    """Unite the chunks that overlap: ``line``, ``last``, ``words`` and if it has ``only_links``."""
+    in_order = Window.partitionBy(*IDENTITY).orderBy("span")
+    reach = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("word") >= F.zeroifnull(reach), F.col("word"))
+    chunk = _chunk_at(F.col("span"))
+    return (
+        chunks.withColumn("opening", opening)
+        .withColumn("run", F.max("opening").over(in_order))
+        .groupBy(*IDENTITY, "run")
+        .agg(
+            F.min(chunk["line"]).alias("line"),
+            F.max(chunk["last"]).alias("last"),
+            (F.max("end_word") - F.min("word")).alias("words"),
+            F.bool_and("is_link").alias("only_links"),
+        )
     )
-    firsts = occurrences.groupBy("content").agg(F.min(F.struct("owner", "span")).alias("first"))
-    return firsts.select("first.*").groupBy("owner").agg(F.collect_list("span").alias("firsts"))
 
 
 def _without(lines: Column, chunks: Column) -> Column:

@@ -23,7 +23,8 @@ ROWS = [(key, "\n".join(lines(key, key % 7) + FOOTER + lines(key + 99, 3))) for
 
 def chunks_of(text: str, chunker: Chunker = Chunker()) -> list[tuple[str, ...]]:
     found, split = chunker.chunks(pa.array([text])), text.split("\n")
-    return [tuple(split[at : at + size]) for at, size in zip(found["line"], found["lines"])]
+    spans = zip(found["line"][~found["is_link"]], found["lines"][~found["is_link"]])
+    return [tuple(split[at : at + size]) for at, size in spans]
 
 
 def stripped_one_by_one(rows) -> list[tuple[int, str]]:
@@ -33,15 +34,22 @@ def stripped_one_by_one(rows) -> list[tuple[int, str]]:
         places = [at for at, line in enumerate(split) if line.split()]
         filled = [split[at] for at in places]
         words = [len(line.split()) for line in filled]
-        coarse = chunks_of("\n".join(filled), Chunker(run_words=math.inf, line_words=math.inf))
+        coarse = chunks_of("\n".join(filled), Chunker(line_words=math.inf))
         spans = set(pairwise(accumulate(map(len, coarse), initial=0)))
-        spans |= {(at, at + 2) for at, pair in enumerate(pairwise(words)) if sum(pair) > 20}
         spans |= {(at, at + 1) for at, count in enumerate(words) if count > 50}
-        for start, end in sorted(spans):
+        runs, certain = [], set()
+        for start, end in sorted(spans | {(at, at + 2) for at in range(len(filled) - 1)}):
             chunk, counts = tuple(filled[start:end]), words[start:end]
             if chunk in seen and (sum(map(bool, counts)) >= 2 or sum(counts) > 50):
-                removed.update(range(places[start], places[end - 1] + 1))
+                if not runs or start not in runs[-1]:
+                    runs.append(set())
+                runs[-1].update(range(start, end))
+                if (start, end) in spans:
+                    certain.add(start)
             seen.add(chunk)
+        for run in runs:
+            if run & certain or sum(words[at] for at in run) > 20:
+                removed.update(range(places[min(run)], places[max(run)] + 1))
         kept = (line for at, line in enumerate(split) if at not in removed)
         result.append((doc_id, "\n".join(kept)))
     return result
@@ -69,7 +77,7 @@ def test_a_shared_passage_goes_wherever_it_stands_and_own_lines_stay(spark):
     assert result == dict(stripped_one_by_one(ROWS)) and result[2] == ROWS[0][1]
     for doc_id, text in ROWS[1:]:
         removed = set(text.split("\n")) - set(result[doc_id].split("\n"))
-        assert removed <= set(FOOTER) and len(removed) > 20
+        assert removed == set(FOOTER)
 
 
 @pytest.mark.parametrize("sizes", [(51,), (3, 48), (20, 20, 20), (12, 11, 14, 10, 13)])
@@ -97,6 +105,25 @@ def test_paragraphs_go_whole_with_the_blank_lines_between_them(spark, gaps):
     assert rows_of(result.select("doc_id", "text")) == bag(rows[0], *own[1:])
 
 
+@pytest.mark.parametrize(("count", "words"), [(6, 9), (10, 10), (21, 1)])
+def test_a_passage_of_short_lines_goes_whole(spark, count, words):
+    random = Random(5)
+    passage = [prose(random, words) for _ in range(count)]
+    around = [(lines(key + 50, key % 5), lines(key + 99, key % 4)) for key in range(30)]
+    rows = list(enumerate("\n".join(before + passage + after) for before, after in around))
+    own = list(enumerate("\n".join(before + after) for before, after in around))
+    result = remove_repeated_chunks(documents(spark, rows))
+    assert rows_of(result.select("doc_id", "text")) == bag(rows[0], *own[1:])
+
+
+def test_a_run_inside_a_chunk_needs_over_twenty_words(spark):
+    random = Random(6)
+    short, long = (f"{prose(random, 10)}\n{prose(random, size)}" for size in (10, 11))
+    stay = [(1, f"a\n{short}"), (2, f"b\n{short}"), (3, f"c\n{long}")]
+    result = remove_repeated_chunks(documents(spark, [*stay, (4, f"d\n{long}")]))
+    assert rows_of(result.select("doc_id", "text")) == bag(*stay, (4, "d"))
+
+
 def test_colliding_hashes_remove_nothing_more(spark):
     @dataclass(frozen=True)
     class Colliding(Chunker):
