@@ -1,8 +1,8 @@
 """Finding benchmark items, verbatim or reworded, inside the documents of a training corpus.
 
 Every window of every document is placed in the corpus's latent space and compared by cosine with
-the passages of the items. Around each close window, the longest common subsequence with the item,
-and the presence of its answer, decide.
+the passages of the items. Around each close window, the longest common subsequence with the item or
+with a passage of it, and the presence of its answer, decide.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -63,8 +64,9 @@ class Decontaminator:
     Half the item's length on top may stand between those words. If the item's ``answer_column``
     is given and its words stand there too, ``min_share_with_answer`` is enough. At least
     ``min_matched_words`` must match, or all of a shorter item. Case and punctuation do not count.
-    A window is checked if its cosine is ``closeness`` times that of an ill-placed verbatim copy,
-    which comes to about 0.5.
+    However long the item, ``min_passage_words`` of any 24 of its words in a row are a leak too, if
+    they stand in order within 36. A window is checked if its cosine is ``closeness`` times that of
+    an ill-placed verbatim copy, which comes to about 0.5.
 
     The benchmark is broadcast in blocks of about ``block_bytes``, each for one pass of the search.
 
@@ -82,6 +84,7 @@ class Decontaminator:
     dimensions: int = 64
     power_iterations: int = 0
     block_bytes: int = 8 << 20
+    min_passage_words: int = 22
 
     def leaks(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """A row per document and leaked ``item_id``, with the evidence of the best match.
@@ -118,10 +121,10 @@ class Decontaminator:
             yield [item for item in map(_Item, *columns) if len(item.words) >= self.min_item_words]
 
     def _probes(self, items: list[_Item], term_vectors: np.ndarray) -> _Probes:
-        """Cover each item with evenly spread passages that overlap by a stride or more."""
+        """Cover each item with evenly spread passages, so that each window of it lies in one."""
         lengths = np.array([len(item.words) for item in items], np.int64)
         spare = np.maximum(lengths - _PROBE, 0)
-        counts = -(-spare // _WINDOW) + 1
+        counts = -(-spare // _STRIDE) + 1
         owners = owners_of(offsets_of(counts))
         starts = ranges(0, counts) * spare[owners] // np.maximum(counts[owners] - 1, 1)
         sizes = np.minimum(lengths[owners], _PROBE)
@@ -175,13 +178,32 @@ class Decontaminator:
         needed = max(math.ceil(share * length), min(length, self.min_matched_words))
 
         wanted, around = item.words.tolist(), around.tolist()
-        if sum(map(set(around).__contains__, wanted)) < needed:
+        present = sum(map(set(around).__contains__, wanted))
+        if self.min_passage_words <= min(present, needed) and self._quotes(wanted, text, start):
+            needed = self.min_passage_words
+        if present < needed:
             return None
         step = max(1, length // 8)
         starts = range(0, max(1, len(around) - span + step), step)
         matched = max(common_subsequences(wanted, [around[at : at + span] for at in starts]))
         return (matched, has_answer) if matched >= needed else None
 
+    def _quotes(self, wanted: list[int], text: np.ndarray, start: int) -> bool:
+        """Whether nearly all of any passage of ``wanted`` stands around ``start``."""
+        span = _PROBE + _PROBE // 2
+        near = text[max(0, start - span) : start + _WINDOW + span].tolist()
+        present = list(accumulate(map(set(near).__contains__, wanted), initial=0))
+        for first, (before, through) in enumerate(zip(present, present[_PROBE:])):
+            if through - before < self.min_passage_words:
+                continue
+            passage = wanted[first : first + _PROBE]
+            if max(common_subsequences(passage, [near])) < self.min_passage_words:
+                continue
+            stretches = [near[at : at + span] for at in range(max(1, len(near) - span + 1))]
+            if any(n >= self.min_passage_words for n in common_subsequences(passage, stretches)):
+                return True
+        return False
+
 
 def common_subsequences(wanted: Sequence[int], texts: Sequence[Sequence[int]]) -> Iterator[int]:
     """The length of each text's longest common subsequence with ``wanted``.

@@ -92,6 +92,21 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert leaked_pairs(finder, documents(spark, rows), items) == bag((1, 7))
 
 
+def test_a_long_quote_from_anywhere_in_a_longer_item_is_a_leak(spark):
+    random = Random(5)
+    short, long = (prose(random, size).split(" ") for size in (59, 300))
+    quotes = [(1, " ".join(short[10:45])), (2, " ".join(long[60:239]))]
+    quotes += [(2, " ".join(long[at : at + 24])) for at in range(277)]
+    quotes.append((2, edited(random, " ".join(long[100:130]), 2)))
+    harmless = [" ".join(long[50:71]), " ".join(reversed(long[50:100]))]
+    harmless.append(" ".join(f"{word} {prose(random, 1)}" for word in long[50:100]))
+    planted = enumerate([*(quote for _, quote in quotes), *harmless])
+    rows = [(key, f"{prose(random, key % 37)} {text} {prose(random, 80)}") for key, text in planted]
+    items = benchmark(spark, [(1, " ".join(short), None), (2, " ".join(long), None)])
+    found = leaked_pairs(Decontaminator(), documents(spark, rows), items)
+    assert found == bag(*enumerate(item_id for item_id, _ in quotes))
+
+
 def test_odd_rows(spark):
     item, short = prose(Random(1), 30), "only five words stand here"
     clean = [*enumerate(ODD_TEXTS), (None, "clean"), (20, "shares its id"), (23, "one")]
