@@ -80,6 +80,9 @@ class ToxicityModel:
 class ToxicityTrainer:
     """Fits on the ``max_examples`` documents of each class with the least hashes of their ids.
 
+    The examples are weighted back to their classes' shares of all labelled documents, so that the
+    sample does not shift the scores.
+
     Executors count the features and choose the ``max_features`` that best mark toxic texts. Only
     the examples' rows of those features leave them, and no text does. ``counterfactual_weight``
     sets the price of a change in evidence between a sentence and its swapped versions.
@@ -105,13 +108,15 @@ class ToxicityTrainer:
         counts once, with the greatest of each. Without toxic examples every score is near 0. Other
         columns are ignored.
         """
-        with cached(self._examples(documents, labels)) as examples:
+        known = _labelled(documents, labels)
+        with cached(self._examples(documents, known)) as examples:
             sizes = dict(examples.groupBy("toxic").count().collect())
             toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
             least_ratio = max(self.min_likelihood_ratio, 2 * math.log(max(1, toxic)))
             features, ratios = self._select_features(examples, toxic, clean, least_ratio)
-            schema = "toxic int, places array<long>, values array<double>"
-            rows = map_batches(examples, partial(self._encode, features), schema)
+            schema = "toxic int, weight double, places array<long>, values array<double>"
+            encode = partial(self._encode, features, _class_weights(known, sizes))
+            rows = map_batches(examples, encode, schema)
             table = rows.groupBy(*rows.columns).count().withColumn("order", F.xxhash64("*"))
             table = table.toArrow().sort_by("order")
 
@@ -121,15 +126,8 @@ class ToxicityTrainer:
         is_used = (weights > _LEAST_WEIGHT).any(axis=1)
         return ToxicityModel(features[is_used], weights[is_used], float(fitted[-1]))
 
-    def _examples(self, documents: DataFrame, labels: DataFrame) -> DataFrame:
+    def _examples(self, documents: DataFrame, known: DataFrame) -> DataFrame:
         texts = documents.select("doc_id", "text")
-        known = (
-            labels.select("doc_id", F.col("toxic").cast("int"))
-            .where("toxic IN (0, 1)")
-            .groupBy("doc_id")
-            .agg(F.max("toxic").alias("toxic"))
-            .join(texts.select("doc_id").distinct(), "doc_id")
-        )
         sample = union_all(
             known.where(F.col("toxic") == label).sort(F.xxhash64("doc_id")).limit(self.max_examples)
             for label in (0, 1)
@@ -154,22 +152,29 @@ class ToxicityTrainer:
         features = best["feature"].to_numpy().view(np.uint64)
         return np.sort(features), best["ratio"].to_numpy()[np.argsort(features)]
 
-    def _encode(self, features: np.ndarray, batches: Batches) -> Iterator[Columns]:
+    def _encode(
+        self, features: np.ndarray, class_weights: dict[int, float], batches: Batches
+    ) -> Iterator[Columns]:
         """A row per example, and without a label one per swap, with the change that it makes."""
         swapper = IdentitySwapper(self.identity_terms)
         for batch in slices(batches):
-            yield {"toxic": batch["toxic"]} | _design(batch["text"], features).as_lists()
-            naming = batch["text"].filter(pc.match_substring_regex(batch["text"], swapper.pattern))
-            pairs = chain.from_iterable(map(swapper.pairs, naming.to_pylist()))
-            for some in batched(pairs, _PAIRS_PER_BATCH):
-                said, swapped = (_design(pa.array(side), features) for side in zip(*some))
-                yield {"toxic": [None] * len(some)} | said.minus(swapped).as_lists()
+            weights = [class_weights[label] for label in batch["toxic"].to_pylist()]
+            design = _design(batch["text"], features)
+            yield {"toxic": batch["toxic"], "weight": weights} | design.as_lists()
+            naming = batch.filter(pc.match_substring_regex(batch["text"], swapper.pattern))
+            for label, weight in class_weights.items():
+                texts = naming["text"].filter(pc.equal(naming["toxic"], label))
+                pairs = chain.from_iterable(map(swapper.pairs, texts.to_pylist()))
+                for some in batched(pairs, _PAIRS_PER_BATCH):
+                    said, swapped = (_design(pa.array(side), features) for side in zip(*some))
+                    marks = {"toxic": [None] * len(some), "weight": [weight] * len(some)}
+                    yield marks | said.minus(swapped).as_lists()
 
     def _descend(self, examples: pa.Table, swaps: pa.Table, prices: np.ndarray) -> np.ndarray:
         """Minimise log loss and penalties by resilient descent. The last weight is the base."""
-        labels, counts = examples["toxic"].to_numpy(), examples["count"].to_numpy()
+        labels, counts = examples["toxic"].to_numpy(), _weighted_counts(examples)
         design, changes = (_Sparse.from_lists(table, prices.size) for table in (examples, swaps))
-        swap_prices = 2 * self.counterfactual_weight * swaps["count"].to_numpy()
+        swap_prices = 2 * self.counterfactual_weight * _weighted_counts(swaps)
 
         weights = np.full(prices.size + 1, 0.01)
         rates, last = np.full_like(weights, 0.1), np.zeros_like(weights)
@@ -220,6 +225,31 @@ class _Sparse:
         return np.bincount(self.places, self.values * vector[self.rows], self.width)
 
 
+def _labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that has a document and a label, with its greatest ``toxic``."""
+    return (
+        labels.select("doc_id", F.col("toxic").cast("int"))
+        .where("toxic IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"))
+        .join(documents.select("doc_id").distinct(), "doc_id")
+    )
+
+
+def _class_weights(known: DataFrame, sampled: dict[int, int]) -> dict[int, float]:
+    """Each class's labelled count over its sampled count, scaled so that the least is 1.
+
+    Unscaled, they would grow with the corpus and drown the shrinkage, while the sample stays as is.
+    """
+    labelled = dict(known.groupBy("toxic").count().collect())
+    weights = {label: labelled[label] / count for label, count in sampled.items()}
+    return {label: weight / min(weights.values()) for label, weight in weights.items()}
+
+
+def _weighted_counts(rows: pa.Table) -> np.ndarray:
+    return rows["count"].to_numpy() * rows["weight"].to_numpy()
+
+
 def _word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of each word and of each of its stems, with repeats."""
     owners, heads = owners_of(words.offsets), eight_bytes_from(words.data)[words.starts]

@@ -71,6 +71,17 @@ def test_the_penalty_spares_neutral_mentions_and_still_catches_abuse(spark):
     assert fair.scores(abusive).min() > 0.9
 
 
+def test_a_capped_sample_scores_like_all_the_labels(spark):
+    # Made-up texts: "rat" is in half the toxic ones, yet two in three texts with it are clean.
+    marked = [("idiot", 1), ("rat", 1), *[("rat", 0)] * 2, *[("fine", 0)] * 16] * 1000
+    frame = documents(spark, enumerate(text for text, _ in marked))
+    marks = labels(spark, enumerate(label for _, label in marked))
+    texts = pa.array(["rat", "idiot", "fine"])
+    for cap in (1000, 4000, len(marked)):
+        scores = ToxicityTrainer(max_examples=cap).fit(frame, marks).scores(texts)
+        assert np.allclose(scores, [1 / 3, 1, 0], atol=0.06)
+
+
 def test_swaps_stay_within_a_kind_of_group_and_touch_whole_words_only():
     pairs = list(IdentitySwapper(IDENTITY_TERMS).pairs("A transit map. A Sikh cook! Rain."))
     assert {said for said, _ in pairs} == {" A Sikh cook"}
