@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import ColumnOrName
+from rowtide.functions.columns import ColumnOrName, named
 from rowtide.operators.joins import broadcast_if_small
 from rowtide.plans.records import PARTITION, POSITION
 
@@ -34,10 +34,22 @@ def count_records(rows: DataFrame, by: Sequence[str], **extremes: Extreme) -> Da
     )
 
 
-def offset_words(records: DataFrame) -> DataFrame:
-    """Per partition and ``word`` of 64 offsets, the ``bits`` of those that are present."""
-    words = records.groupBy(*PARTITION, F.expr(_WORD).alias("word"))
-    return words.agg(F.bit_or(F.expr(_BIT)).alias("bits"))
+def offset_words(records: DataFrame, *by: str, **aggregates: Column) -> DataFrame:
+    """Per group, partition and ``word`` of 64 offsets, the ``bits`` of those that are present.
+
+    Any aggregates are taken over the records of each word.
+    """
+    words = records.groupBy(*by, *PARTITION, F.expr(_WORD).alias("word"))
+    return words.agg(F.bit_or(F.expr(_BIT)).alias("bits"), *named(aggregates))
+
+
+def last_in_word(number: str) -> Column:
+    """An aggregate for ``offset_words``: the last offset by an integer column, then by offset.
+
+    Both are combined into one number, as Spark would sort all rows to aggregate by a struct.
+    """
+    rank = F.col(number).cast("decimal(19, 0)") * 64 + F.expr("offset_no & 63")
+    return F.max_by("offset_no", rank)
 
 
 def without_offsets(records: DataFrame, words: DataFrame) -> DataFrame:

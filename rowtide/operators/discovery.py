@@ -8,7 +8,8 @@ from pyspark.sql.types import MapType, StringType, VariantType
 
 from rowtide.execution import union_all
 from rowtide.functions.columns import named
-from rowtide.operators.counting import count_records
+from rowtide.functions.ordering import BROKER_POSITION
+from rowtide.operators.counting import count_records, last_in_word, offset_words
 from rowtide.operators.decode import Field, read_envelopes
 from rowtide.operators.parsing import json_list
 from rowtide.plans.records import POSITION
@@ -59,19 +60,36 @@ def schema_versions(records: DataFrame) -> DataFrame:
 
     Columns: ``columns``, the list of descriptions; ``records``; ``first_ts_ms``; and ``newest``,
     the commit time and broker position of the last record. Every record repeats its block, so
-    records are grouped by its text and only the few distinct texts are taken apart.
+    records are grouped by its digest and only the few distinct texts are held and taken apart.
     """
-    blocks = read_envelopes(records, _SCHEMA_BLOCK)
-    versions = count_records(
-        blocks.where("source_ts_ms IS NOT NULL AND block IS NOT NULL"),
-        ["topic", "block"],
-        first_ts_ms=(F.min, "source_ts_ms"),
-        newest=(F.max, F.struct("source_ts_ms", "partition_no", "offset_no")),
+    # A record's position and text go in separate rows, so that a task holds each text only once.
+    position_or_text = F.expr("stack(2, partition_no, offset_no, NULL, NULL, NULL, block)")
+    halves = (
+        read_envelopes(records, _SCHEMA_BLOCK)
+        .where("source_ts_ms IS NOT NULL AND block IS NOT NULL")
+        .withColumn("digest", F.sha2("block", 256))
+        .select(
+            "topic", "digest", "source_ts_ms", position_or_text.alias(*BROKER_POSITION, "block")
+        )
+    )
+    words = offset_words(
+        halves,
+        "digest",
+        "block",
+        first_ts_ms=F.min("source_ts_ms"),
+        source_ts_ms=F.max("source_ts_ms"),
+        offset_no=last_in_word("source_ts_ms"),
+    )
+    versions = words.groupBy("topic", "digest").agg(
+        F.max("block").alias("block"),
+        F.sum(F.bit_count("bits")).alias("records"),
+        F.min("first_ts_ms").alias("first_ts_ms"),
+        F.max(F.struct("source_ts_ms", *BROKER_POSITION)).alias("newest"),
     )
     return (
         versions.withColumn("image", F.explode(_after_images(F.col("block"))))
         .withColumn("columns", json_list(F.col("image.fields"), _DESCRIPTION))
-        .drop("block", "image")
+        .drop("digest", "block", "image")
     )
 
 

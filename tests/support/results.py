@@ -47,6 +47,22 @@ def rows_scanned(frame: DataFrame) -> int:
     return sum(counter.value() for counter in counters)
 
 
+def memory_held(frame: DataFrame) -> int:
+    """Run a frame, and find the most bytes that the tasks of one sort or aggregate held in all."""
+    frame.collect()
+    most, steps = 0, [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        elif step.metrics().contains("peakMemory"):
+            most = max(most, step.metrics().apply("peakMemory").value())
+        steps.extend(step.children().apply(at) for at in range(step.children().size()))
+    return most
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
