@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.execution import small_table
-from rowtide.operators.discovery import described_columns, schema_versions
+from rowtide.operators.discovery import described_columns, drift_from_catalog, schema_versions
 from rowtide.plans.records import RECORD_SCHEMA
 from tests.support.records import ITEMS, item
 from tests.support.results import bag, memory_held, rows_of
@@ -31,6 +31,12 @@ def in_one_task(spark, content, step=1):
     )
 
 
+def drift_of(spark, log):
+    columns = "db_name string, schema_name string, table_name string, column_name string"
+    catalog = small_table(spark, [("store", "dbo", "items", "id")], columns)
+    return drift_from_catalog(log, catalog, "lab").drop("topic")
+
+
 @pytest.mark.parametrize("step", [1, 1000], ids=["dense offsets", "sparse offsets"])
 def test_a_schema_block_is_not_held_once_per_record(spark, step):
     narrow, wide = (
@@ -58,3 +64,25 @@ def test_versions_count_copies_once_and_keep_extreme_times_exact(spark):
     assert rows_of(versions) == bag(
         ("late", 3, most - 1, most, 0, most - 1), ("early", 2, least, least + 1, 0, 0)
     )
+
+
+def test_finding_drift_does_not_hold_a_schema_block_per_record(spark):
+    narrow, wide = (
+        drift_of(spark, in_one_task(spark, describing("label", width=width))) for width in (0, WIDE)
+    )
+    assert memory_held(wide) - memory_held(narrow) < RECORDS * WIDE / 10
+    assert rows_of(wide) == bag(("label", "added", 1, 1), ("id", "dropped", None, None))
+
+
+def test_the_current_columns_go_by_time_then_partition_then_offset(spark):
+    log = placed(
+        spark,
+        (2, 900, describing("id", "earlier", ts=4)),
+        (0, 900, describing("id", "lower_partition", ts=5)),
+        (1, 1, describing("id", "lower_offset", ts=5)),
+        (1, 3, describing("id", "lower_offset", ts=4)),
+        (1, 0, describing("id", "current", ts=5)),
+        (1, 2, describing("id", "current", ts=5)),
+        (3, 7, describing("id", "current", ts=2)),
+    )
+    assert rows_of(drift_of(spark, log)) == bag(("current", "added", 2, 5))
