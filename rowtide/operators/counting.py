@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import ColumnOrName, named
+from rowtide.functions.columns import ColumnOrName, all_of, named
 from rowtide.operators.joins import broadcast_if_small
 from rowtide.plans.records import PARTITION, POSITION
 
@@ -52,6 +52,18 @@ def last_in_word(number: str) -> Column:
     return F.max_by("offset_no", rank)
 
 
+def at_offsets(records: DataFrame, words: DataFrame, *by: str) -> DataFrame:
+    """The records whose bit is set in the distinct ``offset_words`` of their group.
+
+    Records only stream past the words, even where those are too many to broadcast. Nulls are equal.
+    """
+    aliases = {name: f"_{name}" for name in (*by, *PARTITION, "word")}
+    words = broadcast_if_small(words.withColumnsRenamed(aliases), otherwise="shuffle_hash")
+    matches = all_of(F.equal_null(*pair) for pair in aliases.items())
+    checked = records.withColumn("word", F.expr(_WORD)).join(words, matches)
+    return checked.where(f"offset_no IS NULL OR bits & {_BIT} <> 0").select(records.columns)
+
+
 def without_offsets(records: DataFrame, words: DataFrame) -> DataFrame:
     """The records whose bit is not set in the distinct ``offset_words``."""
     placed = records.withColumn("word", F.expr(_WORD))

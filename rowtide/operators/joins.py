@@ -64,11 +64,16 @@ def salted_lookup(
     return lookup(spread, copied, [*on, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure rows that are cheap to compute again, and have them broadcast only if they fit."""
+def broadcast_if_small(rows: DataFrame, otherwise: str | None = None) -> DataFrame:
+    """Measure rows that are cheap to compute again, and have them broadcast only if they fit.
+
+    ``otherwise`` is a join hint for the case that they do not.
+    """
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     size = rows.select(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    if size <= MAX_BROADCAST_BYTES:
+        return F.broadcast(rows)
+    return rows.hint(otherwise) if otherwise else rows
 
 
 def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:

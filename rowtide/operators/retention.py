@@ -10,21 +10,29 @@ from pyspark.sql import functions as F
 from rowtide.functions.columns import none_null
 from rowtide.functions.ordering import LOG_ORDER, Order
 from rowtide.functions.times import time_literal
+from rowtide.operators.counting import at_offsets, offset_words, without_copies
 from rowtide.operators.decode import ORDER_FIELDS, decode, events_of, is_event, with_record_key
 from rowtide.operators.latest import latest_per_key
+from rowtide.plans.records import POSITION
 from rowtide.plans.tables import TableSpec
+from rowtide.storage.scratch import stored
 
 
 def compacted(rows: DataFrame, spec: TableSpec, horizon: datetime, order: Order) -> DataFrame:
     """A landing table's rows from the horizon on, and of older ones each key's last event.
 
     Each key's greatest event in ``order`` survives, so a rebuild gives the same table as before.
+    Only the positions of events compete, so that their contents need not be sorted by key.
     """
     is_recent, day = F.col("append_time") >= time_literal(horizon), F.col("arrival_day")
     older = rows.where(~is_recent & (day <= horizon.date()))
     older_events = events_of(older, spec.only(), extra=ORDER_FIELDS)
-    last_older = latest_per_key(older_events, spec.keys_in("key"), order, rows.columns)
-    return rows.where(is_recent & (day >= horizon.date())).distinct().unionByName(last_older)
+    place = [*POSITION, "flush_no"]
+    # An event that landed in several flushes stays in the first of them.
+    last_older = latest_per_key(older_events, spec.keys_in("key"), (*order, "-flush_no"), place)
+    recent = rows.where(is_recent & (day >= horizon.date())).select(place)
+    kept = stored(offset_words(recent.unionByName(last_older), "flush_no"))
+    return without_copies(at_offsets(rows, kept, "flush_no"))
 
 
 def record_owners(records: DataFrame, spec: TableSpec) -> DataFrame:
